@@ -6,7 +6,7 @@ WITH asked AS (
     SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY sk) AS place,
         count(*) OVER (PARTITION BY request_id) AS found, holiday_date, holiday_name, s.holiday_type
     FROM asked a JOIN holiday_store s USING (calendar_id, pk)
-    WHERE (month_no IS NULL OR starts_with(sk, printf('HOLIDAY#%d-%02d', year_no, month_no)))
+    WHERE (a.month_no IS NULL OR starts_with(sk, printf('HOLIDAY#%d-%02d', year_no, a.month_no)))
         AND (a.holiday_type IS NULL OR a.holiday_type = s.holiday_type)
         AND (region_code IS NULL OR regions IS NULL OR list_contains(regions, 'ALL') OR list_contains(regions, region_code))
 )

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Each comes as two functions. One takes a streaming DataFrame from any source and returns a writer, for
-the caller to give a checkpoint and a trigger. The other, named ``stream_...``, feeds it a stored table
+Each comes as two functions. One takes a streaming DataFrame from any source and returns a job, for the
+caller to start with a checkpoint and a trigger. The other, named ``stream_...``, feeds it a stored table
 in several batches and returns the final result. All effects are labelled with their batch, so a batch
 that is replayed after a stop neither loses nor repeats anything.
 """

@@ -1,8 +1,9 @@
 """Streaming jobs over the records that publishers push."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daymark.functions.places import sorted_or_nationwide
 from daymark.functions.text import comma_joined
@@ -12,13 +13,14 @@ from daymark.operators.holidays.items import ITEM_KEY, STORE
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
+from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
 from daymark.streaming.sinks import LiveTable, batch_label, computed_once
 
 SAME_HOLIDAY = ["calendar_id", "country", "holiday_date", "holiday_name", "regions"]
 
 
-def _accept(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, table: str) -> DataFrame:
+def _accept(spark: SparkSession, output: str, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's usable records to ``table`` and the others to ``invalid_records``; return the former."""
     usable, label = F.col("problem").isNull(), batch_label(batch_id)
     with computed_once(batch) as records:
@@ -29,9 +31,9 @@ def _accept(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, t
     return accepted
 
 
-def pass_on_new_holidays(feed: DataFrame, output: str) -> DataStreamWriter:
+def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
     """Append each distinct holiday to ``distinct_holidays`` in the batch that first brings it."""
-    return (
+    first_seen = (
         check_records(feed)
         .withColumn("regions", comma_joined(F.array_distinct(sorted_or_nationwide("regions"))))
         .select(*SAME_HOLIDAY, "record_id", "date_text", "problem")
@@ -39,8 +41,8 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> DataStreamWriter:
         .withColumn("_invalid_id", F.when(F.col("problem").isNotNull(), F.col("record_id")))
         .dropDuplicates([*SAME_HOLIDAY, "_invalid_id"])
         .drop("_invalid_id")
-        .writeStream.foreachBatch(lambda batch, number: _accept(feed.sparkSession, batch, number, output, "distinct_holidays"))
     )
+    return StreamingJob(first_seen, partial(_accept, feed.sparkSession, output, "distinct_holidays"))
 
 
 def stream_holiday_dedup(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -54,25 +56,25 @@ def live_store(spark: SparkSession, output: str) -> LiveTable:
     return LiveTable(spark, f"{output}/live_holiday_store", ITEM_KEY, schema_of(STORE))
 
 
-def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> DataStreamWriter:
+def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> StreamingJob:
     """Apply records, arriving in order of their ids, to a copy of ``store``; ``merge_effects`` logs what they did."""
     spark = feed.sparkSession
     table = live_store(spark, output)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        records = _accept(spark, batch, batch_id, output, "accepted_records")
+        records = _accept(spark, output, "accepted_records", batch, batch_id)
         found = table.read(batch_id)
         found = store if found is None else found
         applied = OutputTable(spark, f"{output}/merge_effects").write(revisions.apply_in_order(records, found), batch_label(batch_id))
         table.update(revisions.revised_items(applied, found), batch_id, initial=store)
 
-    return check_records(feed.drop("note").dropDuplicates(["record_id"])).writeStream.foreachBatch(merge)
+    return StreamingJob(check_records(feed.drop("note").dropDuplicates(["record_id"])), merge)
 
 
 def stream_holiday_merge(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Every item that received a record, with what the records did to it, after streaming the whole feed."""
 
-    def merge(feed: DataFrame, folder: str) -> DataStreamWriter:
+    def merge(feed: DataFrame, folder: str) -> StreamingJob:
         return merge_into_store(feed, folder, read_table(spark, source, STORE))
 
     output = replay(spark, source, "holiday_feed", F.col("record_id"), merge, output, batches)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daymark.functions.columns import holds, translate
 from daymark.functions.instants import DAY, FIVE_MINUTES, HOUR, period_number, period_start, shifted, start_of_period
@@ -10,6 +9,7 @@ from daymark.operators.monitoring import alarms, metrics, run_log
 from daymark.operators.usage.calls import is_server_error
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
+from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
 from daymark.streaming.sinks import LiveTable, batch_label
 from daymark.streaming.usage import ALLOWED_DELAY
@@ -32,7 +32,7 @@ def dashboard_statistics(spark: SparkSession, output: str) -> LiveTable:
     return LiveTable(spark, f"{output}/dashboard_statistics", ["metric_name", "period_start", "period_seconds"])
 
 
-def keep_dashboard_statistics(points: DataFrame, output: str) -> DataStreamWriter:
+def keep_dashboard_statistics(points: DataFrame, output: str) -> StreamingJob:
     """Keep each metric's statistics per period over all resources. Late samples revise their period."""
     table = dashboard_statistics(points.sparkSession, output)
     seconds = translate("metric_name", DASHBOARD_PERIODS, FIVE_MINUTES)
@@ -63,9 +63,9 @@ class ErrorAlarms:
         self._errors = OutputTable(spark, f"{output}/recent_errors")
         self._progress = OutputTable(spark, f"{output}/progress")
 
-    def watch(self, events: DataFrame) -> DataStreamWriter:
-        """A writer that logs each change of state as soon as it is certain."""
-        return events.select("event_id", "endpoint", "ts", "received_at", "status_code").writeStream.foreachBatch(self._advance)
+    def watch(self, events: DataFrame) -> StreamingJob:
+        """The job that logs each change of state as soon as it is certain."""
+        return StreamingJob(events.select("event_id", "endpoint", "ts", "received_at", "status_code"), self._advance)
 
     def finish(self) -> DataFrame:
         """Declare the stream ended, so that the open periods are judged too, and return the whole log."""
@@ -106,13 +106,13 @@ class ErrorAlarms:
 def stream_error_alarms(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Every time an endpoint's server-error alarm was raised or cleared, after streaming all calls."""
 
-    def watch(events: DataFrame, folder: str) -> DataStreamWriter:
+    def watch(events: DataFrame, folder: str) -> StreamingJob:
         return ErrorAlarms(spark, folder).watch(events)
 
     return ErrorAlarms(spark, replay(spark, source, "usage_events", F.col("received_at"), watch, output, batches)).finish()
 
 
-def keep_job_status(runs: DataFrame, output: str) -> DataStreamWriter:
+def keep_job_status(runs: DataFrame, output: str) -> StreamingJob:
     """Keep ``job_status`` current. The latest run of any job is the clock, so silent jobs fall due too.
 
     Only each job's runs since its last success are carried along, which is all a late run can affect.
@@ -125,7 +125,7 @@ def keep_job_status(runs: DataFrame, output: str) -> DataStreamWriter:
         recent = recent_runs.write(run_log.since_last_success(batch if carried is None else carried.union(batch)), label)
         status.write(run_log.job_status(recent, now=recent.agg(F.max("start_time")).scalar()), label)
 
-    return runs.select(*run_log.JOB, "start_time", "run_status").writeStream.foreachBatch(refresh)
+    return StreamingJob(runs.select(*run_log.JOB, "start_time", "run_status"), refresh)
 
 
 def stream_overdue_jobs(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:

@@ -1,51 +1,21 @@
 """Feeding a stored table to a streaming job in the order its rows arrived."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daymark.session import scratch_folder
 from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
+from daymark.streaming.jobs import StreamingJob
 
 BATCHES = 3
 
-# State that grows with the data belongs on the executors' disks, with only its changes uploaded.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _QUANTILE_ERROR = 0.01
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open, for as long as it takes to start a query."""
-    open_settings = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
-
-
-def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Let a streaming job process all that has arrived since its checkpoint, then stop."""
-    with _state_settings(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder: str) -> list[str]:
     """Cut the rows, once, into folders of consecutive arrival, and return those not yet delivered."""
     deliveries = OutputTable(rows.sparkSession, folder)
@@ -54,7 +24,7 @@ def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder:
         shares = [number / batches for number in range(1, batches)]
         bounds = rows.select(order.alias("arrival")).approxQuantile("arrival", shares, _QUANTILE_ERROR)
         number = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
-        numbered = rows.withColumn("delivery", F.format_string("%06d", number))
+        numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), len(str(batches)), "0"))
         deliveries.write(numbered, "all", partition_by=["delivery"], rebalance=False)
     return filesystem.find(rows.sparkSession, f"{deliveries.writes()[-1].folder}/delivery=*")
 
@@ -64,27 +34,40 @@ def replay(
     source: str,
     table: str,
     arrival: Column,
-    job: Callable[[DataFrame, str], DataStreamWriter],
+    define_job: Callable[[DataFrame, str], StreamingJob],
     output: str | None = None,
     batches: int = BATCHES,
 ) -> str:
     """Stream an input table through a job in about equal batches, and return the job's output folder.
 
-    A copy of the table is cut by ``arrival`` into deliveries, each of as many files as it needs. One
-    after the other they are moved into the folder that the stream watches, and the job is run until it
-    has caught up. Calling again with the same ``output`` resumes where that stopped.
+    A copy of the table is cut by ``arrival`` into deliveries, each of as many files as it needs. They
+    are moved one by one into the folder that the stream watches, at the end of a batch, when the stream
+    is not looking and so cannot see half of one. Calling again with the same ``output`` resumes.
     """
     if batches < 1:
         raise ValueError("A stream needs at least one batch.")
     output = output or scratch_folder(spark, f"stream-{table}")
-    inbox = f"{output}/inbox"
-    writer = job(spark.readStream.schema(schema_of(table)).parquet(f"{inbox}/*"), output)
-    waiting = _waiting_deliveries(read_table(spark, source, table), arrival, batches, f"{output}/deliveries")
-    if not waiting:
-        # An empty delivery finishes an interrupted batch, and gives an empty table its empty result.
-        read_table(spark, source, table).limit(0).write.mode("ignore").parquet(f"{inbox}/end")
-        drain(spark, writer, f"{output}/checkpoint")
-    for delivery in waiting:
-        filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
-        drain(spark, writer, f"{output}/checkpoint")
+    rows, inbox = read_table(spark, source, table), f"{output}/inbox"
+    waiting = _waiting_deliveries(rows, arrival, batches, f"{output}/deliveries")
+    if not waiting and not filesystem.find(spark, f"{inbox}/*"):
+        # An empty table still makes one batch, so that the job's tables come to exist.
+        rows.limit(0).write.parquet(f"{inbox}/empty")
+
+    def deliver_next() -> None:
+        if waiting:
+            delivery = waiting.pop(0)
+            filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
+
+    deliver_next()
+    job = define_job(spark.readStream.schema(schema_of(table)).parquet(f"{inbox}/*"), output)
+
+    def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
+        job.handle(batch, batch_id)
+        deliver_next()
+
+    query = job._replace(handle=handle_and_deliver).start(f"{output}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return output

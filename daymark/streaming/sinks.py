@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daymark.operators.keyed import last_per_key, upsert
 from daymark.operators.tallies import union_all
 from daymark.sources.outputs import OutputTable, Schema
+from daymark.streaming.jobs import StreamingJob
 
 _WHOLE = "-whole"
 
@@ -72,11 +72,11 @@ class LiveTable:
             changes = upsert(initial if found is None else found, changes, self.keys)
         OutputTable(self.spark, self.path).write(changes, label)
 
-    def follow(self, aggregated: DataFrame) -> DataStreamWriter:
-        """A writer that keeps this table equal to a streaming aggregation."""
+    def follow(self, aggregated: DataFrame) -> StreamingJob:
+        """The job that keeps this table equal to a streaming aggregation."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             with computed_once(batch) as changes:
                 self.update(changes, batch_id)
 
-        return aggregated.writeStream.outputMode("update").foreachBatch(apply)
+        return StreamingJob(aggregated, apply, "update")

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daymark.functions.columns import first_match, or_zero
 from daymark.functions.instants import HOUR, MINUTE, in_micros, micros_between, period_number, period_start, utc_date
@@ -15,6 +14,7 @@ from daymark.operators.usage.metering import RETENTION_DAYS
 from daymark.operators.usage.token_bucket import STANDARD_PLAN, UsagePlan, throttle, whole_tokens
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
+from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
 from daymark.streaming.sinks import LiveTable, batch_label, computed_once
 
@@ -47,7 +47,7 @@ def usage_counters(spark: SparkSession, output: str) -> LiveTable:
     return LiveTable(spark, f"{output}/usage_counters", ["user_id", "period_kind", "period_start"])
 
 
-def keep_usage_counters(events: DataFrame, output: str, horizon: timedelta | None = None) -> DataStreamWriter:
+def keep_usage_counters(events: DataFrame, output: str, horizon: timedelta | None = None) -> StreamingJob:
     """Keep each user's calls, bytes and last call per UTC day and month."""
     table, day = usage_counters(events.sparkSession, output), utc_date("ts")
     periods = F.create_map(F.lit("day"), day, F.lit("month"), F.trunc(day, "month"))
@@ -68,7 +68,7 @@ def stream_usage_counters(spark: SparkSession, source: str, output: str | None =
     return usage_counters(spark, _replay_calls(spark, source, keep_usage_counters, output, batches)).read()
 
 
-def route_by_delay(events: DataFrame, output: str, horizon: timedelta | None = None) -> DataStreamWriter:
+def route_by_delay(events: DataFrame, output: str, horizon: timedelta | None = None) -> StreamingJob:
     """Append calls to ``on_time_calls`` or ``late_calls``; those already past retention are only counted."""
     spark, delay, timeliness = events.sparkSession, micros_between("ts", "received_at"), F.col("timeliness")
     kind = first_match(
@@ -91,7 +91,7 @@ def route_by_delay(events: DataFrame, output: str, horizon: timedelta | None = N
                 lambda: append("arrival_counts", counts),
             )
 
-    return first_deliveries(events, horizon).withColumn("timeliness", kind).writeStream.foreachBatch(route)
+    return StreamingJob(first_deliveries(events, horizon).withColumn("timeliness", kind), route)
 
 
 def stream_late_usage(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -118,7 +118,7 @@ def _decide_on_arrival(calls: DataFrame, buckets: DataFrame | None, plan: UsageP
 
 def throttle_on_arrival(
     events: DataFrame, output: str, plan: UsagePlan = STANDARD_PLAN, horizon: timedelta | None = None
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Append each keyed call's decision to ``decisions``, carrying every key's bucket from batch to batch.
 
     The buckets are kept in a table rather than as per-key state, which would hand all of a busy key's
@@ -136,7 +136,7 @@ def throttle_on_arrival(
         buckets.update(last.select("api_key", F.col("level").alias("held"), F.col("clock").alias("held_at")), batch_id)
 
     keyed = events.where(F.col("api_key").isNotNull()).select(*_ARRIVAL_ORDER, "api_key", "ts")
-    return first_deliveries(keyed, horizon).writeStream.foreachBatch(decide)
+    return StreamingJob(first_deliveries(keyed, horizon), decide)
 
 
 def stream_token_bucket(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:

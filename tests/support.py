@@ -1,16 +1,19 @@
 """Building small tables, and comparing results with what is expected."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import RUN_COUNTERS, SCHEMAS
 
 Row = dict[str, Any]
@@ -29,6 +32,26 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, label: str | None = None, after_writing: bool = False) -> Iterator[None]:
+    """Stop any job when it comes to write that output table, under any label or the given one."""
+    write = OutputTable.write
+
+    def write_or_stop(self, rows, own_label, *arguments, **options):
+        stops = self.path.endswith(f"/{table}") and label in (None, own_label)
+        written = write(self, rows, own_label, *arguments, **options) if after_writing or not stops else None
+        if stops:
+            raise Stopped(table)
+        return written
+
+    with patch.object(OutputTable, "write", write_or_stop):
+        yield
+
+
 def at(text: str) -> datetime:
     """The instant that the ISO text names in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
