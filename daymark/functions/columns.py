@@ -49,6 +49,16 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def floor_multiple(value: ColumnOrName, step: int) -> Column:
+    """The greatest multiple of ``step`` that is not above the whole number."""
+    return column(value) - F.pmod(value, F.lit(step))
+
+
+def floor_quotient(dividend: ColumnOrName, divisor: int) -> Column:
+    """Exact whole-number division, rounded down."""
+    return quotient(floor_multiple(dividend, divisor), divisor)
+
+
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The quotient of two non-negative whole numbers, rounded half up without floating point."""
     return quotient(dividend * 2 + divisor, F.nullif(divisor * 2, F.lit(0)))
@@ -74,6 +84,15 @@ def is_finite(value: ColumnOrName) -> Column:
     return (column(value) > float("-inf")) & (column(value) < float("inf"))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a generator of one row, for a costly column that rows are then filtered on.
+
+    Spark pushes a filter below a projection by copying the expression into it, which evaluates it
+    twice. It does not push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def literal_rows(rows: Iterable[Mapping[str, Any]], fields: str) -> Column:
     """A constant array of structs with the declared ``fields``, ready for ``inline``."""
     return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")

@@ -32,15 +32,15 @@ def day_calendar(spark: SparkSession, years: range, country: str, region: str) -
     The table grows with the years alone, and the only running total is over one row per year.
     """
     year, closed = F.col("holiday_year"), F.col("_closed")
-    year_rows = spark.range(years.start, years.stop, numPartitions=1).select(F.col("id").cast("int").alias("holiday_year"))
+    days_of_year = F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))
     position = workdays.position_of("day")
     return (
-        statutory_holidays(year_rows, [country])
+        statutory_holidays(spark, [country], years.start, years.stop - 1)
         .where(applies_to("regions", F.lit(region)))
         .groupBy(year)
         .agg(workdays.closed_positions(F.collect_list("holiday_date")).alias("_closed"))
         .withColumn("_closed_before", or_zero(F.sum(F.array_size(closed)).over(earlier([], year))))
-        .withColumn("day", F.explode(F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))))
+        .withColumn("day", F.explode(days_of_year))
         .select(
             "day",
             ((F.weekday("day") < workdays.WEEKDAYS) & ~F.array_contains(closed, position)).alias("is_business_day"),

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import literal_rows
+from daymark.functions.columns import evaluated_once, literal_rows
 from daymark.functions.dates import day_name, each_year, is_weekend
 from daymark.functions.keys import holiday_key, year_key
 from daymark.functions.recurrence import rule_date
 from daymark.operators.holidays.items import described
+from daymark.operators.joins import broadcast_if_small
+from daymark.sources.tables import spread
 from daymark.vocabulary import NATIONWIDE
 
 Rule = dict[str, Any]
@@ -21,7 +23,9 @@ MONDAY, TUESDAY = 1, 2
 _PARAMETERS = ("month_no", "day_no", "weekday_no", "nth", "easter_offset")
 _RULE_FIELDS = ", ".join(
     [
-        "holiday_name: string, holiday_type: string, regions: array<string>, is_fixed: boolean, rule_kind: string",
+        *(f"{name}: string" for name in ("country", "holiday_name", "holiday_type", "rule_kind")),
+        "regions: array<string>",
+        "is_fixed: boolean",
         *(f"{name}: int" for name in _PARAMETERS),
     ]
 )
@@ -102,19 +106,21 @@ STATUTORY_RULES: dict[str, Sequence[Rule]] = {
 def expand_rules(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """One dated holiday per rule and year in which it yields one; broken rules yield nothing."""
     return (
-        rules.withColumn("rule_year", each_year(first_year, last_year))
-        .withColumn("holiday_date", rule_date(F.col("rule_year")))
+        spread(rules, "rule_id")
+        .withColumn("rule_year", each_year(first_year, last_year))
+        .withColumn("holiday_date", evaluated_once(rule_date(F.col("rule_year"))))
         .where(F.col("holiday_date").isNotNull())
         .withColumns({"day_of_week": day_name("holiday_date"), "is_weekend": is_weekend("holiday_date")})
         .drop("rule_kind", *_PARAMETERS)
     )
 
 
-def statutory_holidays(years: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """Each row, which names a ``holiday_year``, with each statutory holiday of the countries in it."""
+def statutory_holidays(spark: SparkSession, countries: Sequence[str], first_year: int, last_year: int) -> DataFrame:
+    """Each statutory holiday of the countries in each of the years."""
     rules = ({**rule, "country": country} for country in countries for rule in STATUTORY_RULES[country])
     return (
-        years.select("*", F.inline(literal_rows(rules, f"country: string, {_RULE_FIELDS}")))
+        spark.range(first_year, last_year + 1, numPartitions=1)
+        .select(F.col("id").cast("int").alias("holiday_year"), F.inline(literal_rows(rules, _RULE_FIELDS)))
         .withColumn("holiday_date", rule_date(F.col("holiday_year")))
         .drop("rule_kind", *_PARAMETERS)
     )
@@ -127,13 +133,13 @@ def statutory_counts(country: str, first_year: int, last_year: int) -> tuple[int
     return national * years, (len(rules) - national) * years
 
 
-def calendar_years(store: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """One row per calendar of the table and ``holiday_year`` of the range."""
-    return store.select("calendar_id").distinct().withColumn("holiday_year", each_year(first_year, last_year))
+def statutory_items(
+    store: DataFrame, countries: Sequence[str], first_year: int, last_year: int, run_time: datetime
+) -> DataFrame:
+    """The statutory holidays as items, in their first version, for every calendar of the table.
 
-
-def statutory_items(years: DataFrame, countries: Sequence[str], run_time: datetime) -> DataFrame:
-    """The statutory holidays of those ``calendar_years`` as items in their first version."""
+    They are the same for all calendars, so they are worked out once and only copied.
+    """
     attributes = {
         "pk": year_key("country", "holiday_year"),
         "sk": holiday_key("holiday_date", "holiday_name", "regions"),
@@ -141,4 +147,14 @@ def statutory_items(years: DataFrame, countries: Sequence[str], run_time: dateti
         "item_version": F.lit(1),
         "last_updated": F.lit(run_time),
     }
-    return described(statutory_holidays(years, countries).withColumns(attributes))
+    spark = store.sparkSession
+    items = described(statutory_holidays(spark, countries, first_year, last_year).withColumns(attributes))
+    item_count = sum(sum(statutory_counts(country, first_year, last_year)) for country in countries)
+    return (
+        store.select("calendar_id")
+        .distinct()
+        # The ids are few bytes and would be left to one task, but each is about to become many rows.
+        .repartition(spark.sparkContext.defaultParallelism, "calendar_id")
+        .withColumn("holiday_year", each_year(first_year, last_year))
+        .join(broadcast_if_small(items, item_count), "holiday_year")
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import first_failure
+from daymark.functions.columns import evaluated_once, first_failure
 from daymark.functions.dates import parse_date
 from daymark.functions.keys import holiday_key, year_key
 from daymark.functions.places import sorted_or_nationwide
@@ -17,7 +17,7 @@ def check_records(feed: DataFrame) -> DataFrame:
     """Parse each record's date and name its first ``problem``, null if it is usable."""
     required = {"bad_date": "holiday_date", "no_name": "holiday_name", "no_country": "country"}
     problem = first_failure({problem: F.col(name).isNotNull() for problem, name in required.items()})
-    return feed.withColumn("holiday_date", parse_date("date_text")).withColumn("problem", problem)
+    return feed.withColumn("holiday_date", evaluated_once(parse_date("date_text"))).withColumn("problem", problem)
 
 
 def usable_records(feed: DataFrame, first_year: int, last_year: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import first_match
+from daymark.functions.columns import first_match, floor_multiple
 from daymark.operators.holidays.feed import with_item_keys
 from daymark.operators.holidays.items import ITEM_KEY, STORE, described
 from daymark.operators.joins import lookup
@@ -29,7 +29,7 @@ def apply_in_order(records: DataFrame, store: DataFrame) -> DataFrame:
     sequenced = earlier_max(
         keyed,
         ITEM_KEY,
-        F.col("record_id") - F.pmod("record_id", F.lit(_IDS_PER_SLICE)),
+        floor_multiple("record_id", _IDS_PER_SLICE),
         ["record_id"],
         F.struct("record_id", says.alias("says")),
         "_previous",

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import holds, or_zero
+from daymark.functions.columns import floor_multiple, holds, or_zero
 from daymark.functions.instants import MICROS_PER_SECOND, in_micros, micros_between, shifted, utc_date
 from daymark.operators.joins import lookup
 
@@ -78,7 +78,7 @@ def success_gaps(runs: DataFrame, as_of: datetime, longest: timedelta = LONGEST_
         mark(F.lit(True), F.col("first_success"), F.col("last_success")),
     )
     gaps = (
-        past.groupBy(*JOB, (F.unix_micros(start) - F.pmod(F.unix_micros(start), F.lit(in_micros(longest)))).alias("span"))
+        past.groupBy(*JOB, floor_multiple(F.unix_micros(start), in_micros(longest)).alias("span"))
         .agg(F.min(start).alias("first_run"), F.min(success).alias("first_success"), F.max(success).alias("last_success"))
         .withColumn("opens_job", is_first_span)
         .select(*JOB, F.inline(marks))

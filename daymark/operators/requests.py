@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import first_failure, first_match, holds, translate
+from daymark.functions.columns import evaluated_once, first_failure, first_match, holds, translate
 from daymark.functions.dates import parse_date
 from daymark.functions.places import country_code
 from daymark.functions.text import empty_to_null, is_filled, parse_integer, parse_numeral
@@ -41,7 +41,7 @@ def _validated(requests: DataFrame, values: Mapping[str, Column], checks: Mappin
     accepted = F.col("error_code").isNull()
     return (
         requests.withColumns(dict(values))
-        .withColumn("error_code", first_failure(checks))
+        .withColumn("error_code", evaluated_once(first_failure(checks)))
         .select("request_id", "calendar_id", "error_code", *(F.when(accepted, F.col(v)).alias(v) for v in values))
     )
 
@@ -108,7 +108,7 @@ def validate_point_requests(requests: DataFrame) -> DataFrame:
     return (
         of_kind(requests, "zone_point")
         .withColumns({"latitude": parse_numeral("lat"), "longitude": parse_numeral("lng"), **place_parameters()})
-        .withColumn("error_code", first_failure(checks))
+        .withColumn("error_code", evaluated_once(first_failure(checks)))
         .select("request_id", "calendar_id", "ts", "country", "region_code", "error_code", *coordinates)
     )
 

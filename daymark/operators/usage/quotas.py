@@ -5,7 +5,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import holds, or_zero, percentage
@@ -57,10 +57,13 @@ def key_quota_use(events: DataFrame, limit: int = KEY_DAILY_LIMIT) -> DataFrame:
 
 
 def _contested_days(calls: DataFrame) -> DataFrame:
-    """The days with limited calls in those months in which an owner could reach a limit at all."""
-    limited = F.col("tier").isin(_LIMITED_TIERS)
-    over_daily = F.col("calls") > F.col("daily")
-    over_monthly = F.sum("calls").over(so_far(_OWNER_MONTH, "day")) > F.col("monthly")
+    """An owner's days with limited calls, from the first of the month on which a limit is within reach.
+
+    ``settled`` counts the calls of the month's earlier days that are sure to have been allowed.
+    """
+    limited, month_so_far = F.col("tier").isin(_LIMITED_TIERS), so_far(_OWNER_MONTH, "day")
+    in_reach = (F.col("calls") > F.col("daily")) | (F.sum("calls").over(month_so_far) > F.col("monthly"))
+    surely_allowed = F.when(F.col("contested"), F.col("unlimited")).otherwise(F.col("calls"))
     return (
         calls.groupBy(*_OWNER_DAY)
         .agg(
@@ -69,11 +72,11 @@ def _contested_days(calls: DataFrame) -> DataFrame:
             *(F.min(F.when(limited, tier_limit(period))).alias(period) for period in ("daily", "monthly")),
         )
         .withColumn("month", F.trunc("day", "month"))
-        .withColumn("unlimited_earlier_days", or_zero(F.sum("unlimited").over(earlier(_OWNER_MONTH, "day"))))
-        .withColumn("over", holds(over_daily | over_monthly))
-        .withColumn("contested", F.bool_or("over").over(Window.partitionBy(_OWNER_MONTH)))
+        .withColumn("in_reach", holds(in_reach))
+        .withColumn("contested", F.bool_or("in_reach").over(month_so_far))
+        .withColumn("settled", or_zero(F.sum(surely_allowed).over(earlier(_OWNER_MONTH, "day"))))
         .where(F.col("contested") & F.col("daily").isNotNull())
-        .select(*_OWNER_DAY, "month", "unlimited_earlier_days")
+        .select(*_OWNER_DAY, "month", "settled")
     )
 
 
@@ -101,7 +104,7 @@ def _contenders(calls: DataFrame) -> DataFrame:
         F.unix_micros("ts").alias("micros"),
         "event_id",
         (tier_limit("daily") - F.col("unlimited_today")).alias("daily_room"),
-        (tier_limit("monthly") - F.col("unlimited_today") - F.col("unlimited_earlier_days")).alias("monthly_room"),
+        (tier_limit("monthly") - F.col("unlimited_today") - F.col("settled")).alias("monthly_room"),
     )
 
 

@@ -8,12 +8,17 @@ follows from the slot's opening *balance* and running extremes of
     demand = tokens asked for so far in the slot - tokens gained so far in the slot
 
 Overflow caps the balance by the lowest demand; each refusal hands one token back, which lifts the
-balance to the highest demand. These are window functions over a slot. Only the hand-over from one slot
-to the next is sequential, and it reads one short row per slot, however many calls the slot holds.
+balance to the highest demand. These are window functions over a slot.
+
+The hand-over from one slot to the next is sequential, but reads only one short row per slot, and blocks
+of slots do it side by side: once even an empty bucket would have overflowed, the past no longer matters.
+A last pass per key settles the slots before that point. Apart from a few per block these are slots of
+overload, so there is at most one for about every ``burst`` calls, and never more than time allows.
 
 Amounts are in millionths of a token and times in microseconds, so nothing is ever rounded.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import holds, quotient
+from daymark.functions.columns import floor_multiple, holds, quotient
 from daymark.operators.ordering import earlier, so_far
 from daymark.operators.usage.calls import distinct_calls
 
@@ -32,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKEN = 1_000_000
 
+SLOTS_PER_BLOCK = 2_048
+
 
 @dataclass(frozen=True)
 class UsagePlan:
@@ -64,17 +71,23 @@ STANDARD_PLAN = UsagePlan()
 
 
 def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Carry the balance through slots that arrive in order, and give each its opening balance."""
-    balance = 0
+    """Carry the balance along chains of slots that arrive in order, and mark the openings that are known.
+
+    A chain that starts from an unknown balance carries a lower bound, until that too overflows.
+    """
+    balance, exact = 0, False
     for slots in batches:
-        openings = []
-        inputs = (slots[name].tolist() for name in ("_rested", "_opening", "_ceiling", "_highest", "_net_gain"))
-        for rested, opening, ceiling, highest, net_gain in zip(*inputs):
-            balance = opening if rested else balance
-            openings.append(balance)
+        openings, known = [], []
+        columns = ("_starts_chain", "_known", "_opening", "_ceiling", "_highest", "_net_gain")
+        for starts_chain, is_known, opening, ceiling, highest, net_gain in zip(*(slots[c].tolist() for c in columns)):
+            if starts_chain:
+                balance, exact = (opening, True) if is_known else (-math.inf, False)
+            openings.append(balance if exact else opening)
+            known.append(exact)
+            exact = exact or balance >= ceiling
             balance = min(balance, ceiling)
-            balance = max(balance, highest + (balance - highest) % TOKEN) + net_gain
-        yield slots.assign(_opening=openings)
+            balance = max(balance, highest + (balance - highest) % TOKEN if exact else highest) + net_gain
+        yield slots.assign(_opening=openings, _known=known)
 
 
 def _ceiling(lowest_demand: Column, plan: UsagePlan) -> Column:
@@ -85,30 +98,50 @@ def _lifted(balance: Column, highest_demand: Column) -> Column:
     return F.greatest(balance, highest_demand + F.pmod(balance - highest_demand, F.lit(TOKEN)))
 
 
-def _carried_balances(calls: DataFrame, slot_keys: Sequence[str], plan: UsagePlan) -> DataFrame:
-    """The opening balance of every slot that follows another before the bucket has surely refilled."""
-    key, *slot_order = slot_keys
-    along_key = Window.partitionBy(key).orderBy(*slot_order)
-    since_previous = F.col("_slot") - F.lag("_slot").over(along_key)
-    until_next = F.lead("_slot").over(along_key) - F.col("_slot")
+def _handed_over(slots: DataFrame, slot_keys: Sequence[str], plan: UsagePlan, by_block: bool) -> DataFrame:
+    """Run the hand-over along each key, or each block of a key, leaving out slots that have no neighbour.
+
+    A block has to assume that there are slots right before and after it.
+    """
+    key, *order = slot_keys
+    slot, block_length = F.col("_slot"), plan.slot_micros * SLOTS_PER_BLOCK
+    block_start = floor_multiple(slot, block_length) if by_block else F.lit(None).cast("bigint")
+    along = Window.partitionBy(key, "_block").orderBy(*order)
+    previous, following = F.lag(slot).over(along), F.lead(slot).over(along)
     rest = plan.slot_micros + plan.refill_micros
+    rested = ~holds(slot - F.coalesce(previous, block_start - plan.slot_micros) < rest)
+    links = {
+        "_rested": rested,
+        "_known": F.col("_known") | rested,
+        "_starts_chain": F.col("_known") | rested | previous.isNull(),
+        "_ends_block": following.isNull(),
+        "_until_next": F.least(F.coalesce(following, block_start + block_length) - slot, F.lit(rest)),
+    }
     linked = (
-        calls.groupBy(*slot_keys)
-        .agg(
-            F.count("*").alias("_calls"),
-            F.min("_opening").alias("_opening"),
-            _ceiling(F.min("_demand"), plan).alias("_ceiling"),
-            F.max("_demand").alias("_highest"),
-        )
-        .repartition(key)
-        .withColumns({"_rested": ~holds(since_previous < rest), "_until_next": F.least(until_next, F.lit(rest))})
+        slots.withColumn("_block", block_start)
+        .repartition(key, "_block")
+        .withColumns(links)
         .where(~F.col("_rested") | (F.col("_until_next") < rest))
         .withColumn("_net_gain", F.col("_until_next") * plan.rate - F.col("_calls") * TOKEN)
-        .drop("_calls", "_until_next")
-        .sortWithinPartitions(*slot_keys)
+        .sortWithinPartitions(key, "_block", *order)
+    )
+    return linked.mapInPandas(_hand_over, linked.schema)
+
+
+def _carried_balances(calls: DataFrame, slot_keys: Sequence[str], plan: UsagePlan) -> DataFrame:
+    """The opening balance of every slot that follows another before the bucket has surely refilled."""
+    slots = calls.groupBy(*slot_keys).agg(
+        F.count("*").alias("_calls"),
+        F.min("_opening").alias("_opening"),
+        _ceiling(F.min("_demand"), plan).alias("_ceiling"),
+        F.max("_demand").alias("_highest"),
+        F.lit(False).alias("_known"),
     )
-    carried = linked.mapInPandas(_hand_over, linked.schema).where(~F.col("_rested"))
-    return carried.select(*slot_keys, F.col("_opening").alias("_carried"))
+    settled = F.col("_settled")
+    within_blocks = _handed_over(slots, slot_keys, plan, by_block=True).withColumn("_settled", F.col("_known"))
+    across_blocks = _handed_over(within_blocks.where(~settled | F.col("_ends_block")), slot_keys, plan, by_block=False)
+    carried = within_blocks.where(settled).unionByName(across_blocks.where(~settled))
+    return carried.where(~F.col("_rested")).select(*slot_keys, F.col("_opening").alias("_carried"))
 
 
 def throttle(

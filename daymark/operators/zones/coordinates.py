@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import named
+from daymark.functions.columns import evaluated_once, named
 from daymark.functions.instants import wall_clock
 from daymark.operators.joins import BROADCAST_ROWS, lookup
 from daymark.operators.zones.offsets import with_offsets, zone_directory
@@ -44,7 +44,7 @@ def with_first_box(points: DataFrame, boxes: DataFrame, broadcast_rows: int = BR
     tiled = points.withColumns(dict(zip(_TILE, (_tile(F.col("latitude")), _tile(F.col("longitude"))))))
     if index.count() <= broadcast_rows:
         packed = index.groupBy(_TILE).agg(F.sort_array(F.collect_list("_box")).alias("_boxes"))
-        first = F.get(F.filter("_boxes", _contains_point), 0)
+        first = evaluated_once(F.get(F.filter("_boxes", _contains_point), 0))
         return tiled.join(F.broadcast(packed), _TILE, "left").select(*points.columns, first.alias("box"))
     first = F.min(F.when(_contains_point(F.col("_box")), F.col("_box")))
     return lookup(tiled, index, _TILE).groupBy(points.columns).agg(first.alias("box"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.keys import under_years
 from daymark.functions.text import comma_joined
-from daymark.operators.calendars.rules import calendar_years, statutory_counts, statutory_items
+from daymark.operators.calendars.rules import statutory_counts, statutory_items
 from daymark.operators.holidays import deduplication, inventory, maintenance
 from daymark.operators.holidays.items import ITEM_KEY, STORE, put_items, with_outcome
 from daymark.operators.keyed import delete_keys
@@ -78,7 +78,7 @@ def statutory_calendar_load(
     run = Run.start(spark, "statutory_calendar_load", source, output, run_time, years, country)
     years = years or served_years(run.time)
     store = run.current(STORE)
-    items = statutory_items(calendar_years(store, *years), [country], run.time)
+    items = statutory_items(store, [country], *years, run.time)
     loaded = run.record("statutory_items", with_outcome(items, store))
     written = run.write(STORE, put_items(store, loaded.where("is_change")))
     verified = run.record("load_verifications", inventory.verify_load(written, country, *years))
@@ -103,7 +103,7 @@ def starter_calendar_seed(
     """
     run = Run.start(spark, "starter_calendar_seed", source, output, run_time, years, tuple(countries))
     store = run.current(STORE)
-    items = statutory_items(calendar_years(store, *(years or served_years(run.time))), countries, run.time)
+    items = statutory_items(store, countries, *(years or served_years(run.time)), run.time)
     filled = store.select("calendar_id", "pk").distinct()
     seeded = run.record("seeded_items", conform(delete_keys(items, filled, filled.columns), STORE))
     run.write(STORE, store.union(seeded))
@@ -145,6 +145,6 @@ def purge_and_reload_workflow(
     run = Run.start(spark, "purge_and_reload", source, output, run_time, years, country)
     years = years or served_years(run.time)
     store = run.current(STORE)
-    items = conform(statutory_items(calendar_years(store, *years), [country], run.time), STORE)
+    items = conform(statutory_items(store, [country], *years, run.time), STORE)
     written = run.write(STORE, store.where(~maintenance.is_purged(country, *years)).union(items))
     return maintenance.compare_years(store, written, country, *years)

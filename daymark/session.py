@@ -64,5 +64,5 @@ def in_parallel(*actions: Callable[[], Any]) -> list[Any]:
     All of them have ended by the time a failure is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(SparkSession.active())(action)) for action in actions]
     return [action.result() for action in running]

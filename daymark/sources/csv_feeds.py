@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions import dates
-from daymark.functions.columns import first_failure, named, translate
+from daymark.functions.columns import evaluated_once, first_failure, named, translate
 from daymark.functions.csv_text import csv_fields, csv_records, unquoted
 from daymark.functions.text import is_filled, matches_whole, strip
 from daymark.sources.documents import NATIONAL_CSV, STATE_CSV, answered
@@ -126,16 +126,18 @@ def read_positional_lines(files: DataFrame) -> DataFrame:
     This is the layout the unified feed is defined on: headers are not looked at, and every comma
     separates, quoted or not. Lines without three fields or a real date are left out.
     """
-    fields = F.split("line", ",", 4)
-    date, name, jurisdiction = (strip(F.get(fields, place)) for place in range(3))
+    date, name, jurisdiction = (strip(F.get("fields", place)) for place in range(3))
     values = {
-        "holiday_date": dates.parse_date(date, (dates.COMPACT, dates.ISO)),
+        "holiday_date": evaluated_once(dates.parse_date("date", (dates.COMPACT, dates.ISO))),
         "holiday_name": strip(name, '"'),
         "jurisdiction": jurisdiction,
     }
     return (
         answered(files, NATIONAL_CSV)
         .select("file_id", "calendar_id", "url", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+        .withColumn("fields", evaluated_once(F.split("line", ",", 4)))
+        .where((F.col("line_no") > 0) & (F.array_size("fields") >= 3))
+        .withColumn("date", date)
         .select("file_id", "line_no", "calendar_id", "url", *named(values))
-        .where((F.col("line_no") > 0) & F.col("holiday_date").isNotNull() & F.col("jurisdiction").isNotNull())
+        .where(F.col("holiday_date").isNotNull())
     )

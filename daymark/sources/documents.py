@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import first_failure
-from daymark.sources.tables import conform
+from daymark.sources.tables import conform, spread
 
 NATIONAL_CSV = "national_csv"
 STATE_CSV = "state_csv"
@@ -32,14 +32,8 @@ def fetch_failure() -> Column:
 
 
 def answered(files: DataFrame, *kinds: str) -> DataFrame:
-    """The sources of these kinds that answered with success, ready to be parsed.
-
-    Parsing costs far more than reading, so documents packed into fewer files than there are cores
-    are dealt out first. Larger tables are parsed where they are read.
-    """
-    documents = of_kind(files, *kinds).where(F.col("http_status") == HTTP_OK)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, "file_id") if len(files.inputFiles()) < cores else documents
+    """The sources of these kinds that answered with success, spread over the cores for parsing."""
+    return spread(of_kind(files, *kinds).where(F.col("http_status") == HTTP_OK), "file_id")
 
 
 def read_documents(sources: DataFrame, folder: str) -> DataFrame:

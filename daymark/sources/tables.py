@@ -184,6 +184,15 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(f"{source}/{table}.parquet")
 
 
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal rows out ahead of work that costs far more than reading them, if they come from few files.
+
+    A table of at least one file per core is left where it is read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if len(rows.inputFiles()) < cores else rows
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give rows exactly the columns of a declared table; those they lack are null."""
     present = set(rows.columns)

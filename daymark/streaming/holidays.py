@@ -1,7 +1,5 @@
 """Streaming jobs over the records that publishers push."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +13,31 @@ from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, batch_label, computed_once
+from daymark.streaming.sinks import LiveTable, append_unseen, batch_label, computed_once
 
 SAME_HOLIDAY = ["calendar_id", "country", "holiday_date", "holiday_name", "regions"]
 
 
-def _accept(spark: SparkSession, output: str, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch's usable records to ``table`` and the others to ``invalid_records``; return the former."""
-    usable, label = F.col("problem").isNull(), batch_label(batch_id)
-    with computed_once(batch) as records:
-        accepted, _ = in_parallel(
-            lambda: OutputTable(spark, f"{output}/{table}").write(records.where(usable).drop("problem", "date_text"), label),
-            lambda: OutputTable(spark, f"{output}/invalid_records").write(records.where(~usable), label),
-        )
-    return accepted
+def _usable(records: DataFrame) -> DataFrame:
+    return records.where(F.col("problem").isNull()).drop("problem", "date_text")
+
+
+def _invalid(records: DataFrame) -> DataFrame:
+    return records.where(F.col("problem").isNotNull())
 
 
 def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
-    """Append each distinct holiday to ``distinct_holidays`` in the batch that first brings it."""
+    """Append each distinct holiday to ``distinct_holidays`` in the batch that first brings it.
+
+    Unusable records go to ``invalid_records``. The state is one key per distinct holiday.
+    """
+    passed, invalid = (OutputTable(feed.sparkSession, f"{output}/{log}") for log in ("distinct_holidays", "invalid_records"))
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        with computed_once(batch) as records:
+            in_parallel(lambda: passed.write(_usable(records), label), lambda: invalid.write(_invalid(records), label))
+
     first_seen = (
         check_records(feed)
         .withColumn("regions", comma_joined(F.array_distinct(sorted_or_nationwide("regions"))))
@@ -42,7 +47,7 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
         .dropDuplicates([*SAME_HOLIDAY, "_invalid_id"])
         .drop("_invalid_id")
     )
-    return StreamingJob(first_seen, partial(_accept, feed.sparkSession, output, "distinct_holidays"))
+    return StreamingJob(first_seen, pass_on)
 
 
 def stream_holiday_dedup(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -57,18 +62,25 @@ def live_store(spark: SparkSession, output: str) -> LiveTable:
 
 
 def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> StreamingJob:
-    """Apply records, arriving in order of their ids, to a copy of ``store``; ``merge_effects`` logs what they did."""
-    spark = feed.sparkSession
-    table = live_store(spark, output)
+    """Apply records, arriving in order of their ids, to a copy of ``store``.
+
+    ``merge_effects`` logs what they did, and ``invalid_records`` those that could not be applied.
+    """
+    table = live_store(feed.sparkSession, output)
+    logs = ("received_records", "invalid_records", "merge_effects")
+    received, invalid, effects = (OutputTable(feed.sparkSession, f"{output}/{log}") for log in logs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        records = _accept(spark, output, "accepted_records", batch, batch_id)
-        found = table.read(batch_id)
-        found = store if found is None else found
-        applied = OutputTable(spark, f"{output}/merge_effects").write(revisions.apply_in_order(records, found), batch_label(batch_id))
+        label = batch_label(batch_id)
+        records = append_unseen(received, batch, batch_id, "record_id", F.col("record_id"))
+        found = table.read(batch_id) if batch_id else store
+        applied, _ = in_parallel(
+            lambda: effects.write(revisions.apply_in_order(_usable(records), found), label),
+            lambda: invalid.write(_invalid(records), label),
+        )
         table.update(revisions.revised_items(applied, found), batch_id, initial=store)
 
-    return StreamingJob(check_records(feed.drop("note").dropDuplicates(["record_id"])), merge)
+    return StreamingJob(check_records(feed.drop("note")), merge)
 
 
 def stream_holiday_merge(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs that watch the service: dashboard statistics, error alarms and overdue jobs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, batch_label
-from daymark.streaming.usage import ALLOWED_DELAY
+from daymark.streaming.sinks import LiveTable, batch_label, computed_once
+from daymark.streaming.usage import ALLOWED_DELAY, replay_calls
 
 # The period at which dashboards show a metric, where it is not five minutes.
 DASHBOARD_PERIODS = {
@@ -32,12 +34,25 @@ def dashboard_statistics(spark: SparkSession, output: str) -> LiveTable:
     return LiveTable(spark, f"{output}/dashboard_statistics", ["metric_name", "period_start", "period_seconds"])
 
 
-def keep_dashboard_statistics(points: DataFrame, output: str) -> StreamingJob:
-    """Keep each metric's statistics per period over all resources. Late samples revise their period."""
+def keep_dashboard_statistics(points: DataFrame, output: str, lateness: timedelta | None = None) -> StreamingJob:
+    """Keep each metric's statistics per period over all resources. Late samples revise their period.
+
+    The state is one row per metric and period. Given a ``lateness``, a watermark closes periods once
+    they are at least that far behind the stream, and samples for them are dropped from then on.
+    """
     table = dashboard_statistics(points.sparkSession, output)
     seconds = translate("metric_name", DASHBOARD_PERIODS, FIVE_MINUTES)
-    placed = metrics.usable_samples(points).withColumns({"period_seconds": seconds, "period_start": period_start("ts", seconds)})
-    return table.follow(metrics.with_mean(placed.groupBy(*table.keys).agg(*metrics.statistics())))
+    period = {"period_seconds": seconds, "period_start": period_start("ts", seconds)}
+    samples = metrics.usable_samples(points).withColumns(period)
+    if lateness is not None:
+        delay = lateness + timedelta(seconds=max(DASHBOARD_PERIODS.values()))
+        samples = samples.withWatermark("period_start", f"{delay.total_seconds():.6f} seconds")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as changes:
+            table.update(changes, batch_id)
+
+    return StreamingJob(metrics.with_mean(samples.groupBy(*table.keys).agg(*metrics.statistics())), refresh, "update")
 
 
 def stream_metric_rollup(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -55,6 +70,7 @@ class ErrorAlarms:
     time could not do this: one call stamped in the future would close periods that are still filling.
     """
 
+    COLUMNS = ("event_id", "endpoint", "ts", "received_at", "status_code")
     _ERRORS = "event_id bigint, endpoint string, period bigint"
     _PROGRESS = "first_open bigint"
 
@@ -65,7 +81,7 @@ class ErrorAlarms:
 
     def watch(self, events: DataFrame) -> StreamingJob:
         """The job that logs each change of state as soon as it is certain."""
-        return StreamingJob(events.select("event_id", "endpoint", "ts", "received_at", "status_code"), self._advance)
+        return StreamingJob(events.select(*self.COLUMNS), self._advance)
 
     def finish(self) -> DataFrame:
         """Declare the stream ended, so that the open periods are judged too, and return the whole log."""
@@ -109,7 +125,7 @@ def stream_error_alarms(spark: SparkSession, source: str, output: str | None = N
     def watch(events: DataFrame, folder: str) -> StreamingJob:
         return ErrorAlarms(spark, folder).watch(events)
 
-    return ErrorAlarms(spark, replay(spark, source, "usage_events", F.col("received_at"), watch, output, batches)).finish()
+    return ErrorAlarms(spark, replay_calls(spark, source, watch, output, batches, ErrorAlarms.COLUMNS)).finish()
 
 
 def keep_job_status(runs: DataFrame, output: str) -> StreamingJob:

@@ -1,6 +1,6 @@
 """Feeding a stored table to a streaming job in the order its rows arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daymark.session import scratch_folder
 from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import read_table, schema_of
+from daymark.sources.tables import read_table
 from daymark.streaming.jobs import StreamingJob
 
 BATCHES = 3
@@ -37,17 +37,19 @@ def replay(
     define_job: Callable[[DataFrame, str], StreamingJob],
     output: str | None = None,
     batches: int = BATCHES,
+    columns: Sequence[str] = ("*",),
 ) -> str:
     """Stream an input table through a job in about equal batches, and return the job's output folder.
 
-    A copy of the table is cut by ``arrival`` into deliveries, each of as many files as it needs. They
-    are moved one by one into the folder that the stream watches, at the end of a batch, when the stream
-    is not looking and so cannot see half of one. Calling again with the same ``output`` resumes.
+    The ``columns`` that the job needs, with their declared types, are cut by ``arrival`` into deliveries,
+    each of as many files as it takes. These are moved one by one into the folder that the stream watches,
+    at the end of a batch, when the stream is not looking and so cannot see half of one. Calling again
+    with the same ``output`` resumes.
     """
     if batches < 1:
         raise ValueError("A stream needs at least one batch.")
     output = output or scratch_folder(spark, f"stream-{table}")
-    rows, inbox = read_table(spark, source, table), f"{output}/inbox"
+    rows, inbox = read_table(spark, source, table).select(*columns), f"{output}/inbox"
     waiting = _waiting_deliveries(rows, arrival, batches, f"{output}/deliveries")
     if not waiting and not filesystem.find(spark, f"{inbox}/*"):
         # An empty table still makes one batch, so that the job's tables come to exist.
@@ -59,7 +61,7 @@ def replay(
             filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
 
     deliver_next()
-    job = define_job(spark.readStream.schema(schema_of(table)).parquet(f"{inbox}/*"), output)
+    job = define_job(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"), output)
 
     def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
         job.handle(batch, batch_id)

@@ -1,16 +1,15 @@
 """Tables that micro-batches write to exactly once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.operators.keyed import last_per_key, upsert
+from daymark.operators.keyed import delete_keys, last_per_key, upsert
 from daymark.operators.tallies import union_all
 from daymark.sources.outputs import OutputTable, Schema
-from daymark.streaming.jobs import StreamingJob
 
 _WHOLE = "-whole"
 
@@ -22,18 +21,34 @@ def batch_label(batch_id: int) -> str:
 
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch in full and keep it while it is written to one or more tables.
+    """Compute the micro-batch of a stateful stream in full, and keep it while it is being written.
 
     Stateful operators only commit when their batch is computed, and that must happen even if a
     replay finds all writes done already.
     """
-    batch.persist().count()
+    batch.persist().write.format("noop").mode("append").save()
     try:
         yield batch
     finally:
         batch.unpersist()
 
 
+def append_unseen(log: OutputTable, batch: DataFrame, batch_id: int, row_id: str, arrival: Column) -> DataFrame:
+    """Append those rows of a batch to a log that it does not hold yet, and return them.
+
+    The log itself is the memory of what has been seen, so copies may come any time apart without
+    every id being held as streaming state for good. ``arrival`` is a whole number that copies share
+    and that mostly rises; Parquet's statistics on it skip all of the log that the batch cannot repeat.
+    """
+    label = batch_label(batch_id)
+    rows = batch.distinct().withColumn("arrival", arrival)
+    seen = log.read(log.writes(before=label), rows.schema)
+    if seen is not None:
+        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+        rows = delete_keys(rows, seen.where(F.col("arrival").between(first, last)), [row_id])
+    return log.write(rows, label).drop("arrival")
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A keyed table that is current after every batch without being rewritten by each.
@@ -51,6 +66,12 @@ class LiveTable:
     def _label(self, batch_id: int) -> str:
         return batch_label(batch_id) + ("" if batch_id % self.rewrite_every else _WHOLE)
 
+    def _merged(self, whole: DataFrame, later: Sequence[DataFrame]) -> DataFrame:
+        if len(later) == 1:
+            return upsert(whole, later[0], self.keys)
+        changes = union_all(*(rows.withColumn("_order", F.lit(place)) for place, rows in enumerate(later)))
+        return upsert(whole, last_per_key(changes, self.keys, ["_order"]).drop("_order"), self.keys)
+
     def read(self, before_batch: int | None = None) -> DataFrame | None:
         """The whole table as it is now or as a batch found it; None until the first batch has written."""
         table = OutputTable(self.spark, self.path)
@@ -58,25 +79,25 @@ class LiveTable:
         if not writes:
             return None
         start = max(place for place, write in enumerate(writes) if write.label.endswith(_WHOLE))
-        whole, *later = (table.read([write], self.schema) for write in writes[start:])
-        if not later:
-            return whole
-        changes = union_all(*(rows.withColumn("_order", F.lit(place)) for place, rows in enumerate(later)))
-        return upsert(whole, last_per_key(changes, self.keys, ["_order"]).drop("_order"), self.keys)
+        whole = table.read([writes[start]], self.schema)
+        later = [table.read([write], whole.schema) for write in writes[start + 1 :]]
+        return self._merged(whole, later) if later else whole
 
     def update(self, changes: DataFrame, batch_id: int, initial: DataFrame | None = None) -> None:
-        """Upsert a batch's changed rows. ``initial`` is what the table holds before the first batch."""
+        """Apply a batch's changes, one row per key. ``initial`` is what the table holds before the first."""
         label = self._label(batch_id)
         if label.endswith(_WHOLE):
-            found = self.read(batch_id)
-            changes = upsert(initial if found is None else found, changes, self.keys)
+            found = self.read(batch_id) if batch_id else initial
+            changes = changes if found is None else self._merged(found, [changes])
         OutputTable(self.spark, self.path).write(changes, label)
 
-    def follow(self, aggregated: DataFrame) -> StreamingJob:
-        """The job that keeps this table equal to a streaming aggregation."""
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            with computed_once(batch) as changes:
-                self.update(changes, batch_id)
+@dataclass(frozen=True)
+class LiveTotals(LiveTable):
+    """A live table whose changes add to the rows instead of replacing them, by the aggregate of each column."""
+
+    aggregates: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
-        return StreamingJob(aggregated, apply, "update")
+    def _merged(self, whole: DataFrame, later: Sequence[DataFrame]) -> DataFrame:
+        totals = (aggregate(name).alias(name) for name, aggregate in self.aggregates.items())
+        return union_all(whole, *later).groupBy(*self.keys).agg(*totals)

@@ -1,106 +1,118 @@
 """Streaming jobs over API calls: counters, late arrivals and throttling."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import first_match, or_zero
+from daymark.functions.columns import floor_quotient, or_zero
 from daymark.functions.instants import HOUR, MINUTE, in_micros, micros_between, period_number, period_start, utc_date
 from daymark.operators.joins import lookup
 from daymark.operators.keyed import last_per_key
 from daymark.operators.ordering import earlier_max
+from daymark.operators.tallies import union_all
 from daymark.operators.usage.metering import RETENTION_DAYS
 from daymark.operators.usage.token_bucket import STANDARD_PLAN, UsagePlan, throttle, whole_tokens
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, batch_label, computed_once
+from daymark.streaming.sinks import LiveTable, LiveTotals, append_unseen, batch_label
 
 # A call that is collected within this time of its end is on time.
 ALLOWED_DELAY = timedelta(hours=1)
 
 _ARRIVAL_ORDER = ["received_at", "event_id"]
-_TIMELINESS = ("on_time", "late", "expired")
+_TIMES = [*_ARRIVAL_ORDER, "ts"]
+_COUNTED_COLUMNS = [*_TIMES, "user_id", "bytes_sent"]
+_THROTTLED_COLUMNS = [*_TIMES, "api_key"]
 
+# The log that each kind of call goes to. Of expired calls only id and times are noted, to count them once.
+_LOG_BY_DELAY = {"on_time": "on_time_calls", "late": "late_calls", "expired": "expired_ids"}
 
-def first_deliveries(events: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """Pass each call of a stream on once.
 
-    Every id is remembered for good, so copies may arrive any time apart and nothing is dropped for
-    being late. A stream known to be at most ``horizon`` out of order in ``received_at`` can say so, and
-    ids are then forgotten after that time.
-    """
-    if horizon is None:
-        return events.dropDuplicates(["event_id"])
-    bounded = events.withWatermark("received_at", f"{in_micros(horizon)} microseconds")
-    return bounded.dropDuplicatesWithinWatermark(["event_id"])
+def replay_calls(
+    spark: SparkSession,
+    source: str,
+    define_job: Callable[[DataFrame, str], StreamingJob],
+    output: str | None,
+    batches: int,
+    columns: Sequence[str] = ("*",),
+) -> str:
+    """``replay`` the recorded calls in the order they were received."""
+    return replay(spark, source, "usage_events", F.col("received_at"), define_job, output, batches, columns)
 
 
-def _replay_calls(spark: SparkSession, source: str, job, output: str | None, batches: int) -> str:
-    return replay(spark, source, "usage_events", F.col("received_at"), job, output, batches)
+def _append_new_calls(log: OutputTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    return append_unseen(log, batch, batch_id, "event_id", F.unix_micros("received_at"))
 
 
-def usage_counters(spark: SparkSession, output: str) -> LiveTable:
+def usage_counters(spark: SparkSession, output: str) -> LiveTotals:
     """The table that ``keep_usage_counters`` keeps."""
-    return LiveTable(spark, f"{output}/usage_counters", ["user_id", "period_kind", "period_start"])
-
-
-def keep_usage_counters(events: DataFrame, output: str, horizon: timedelta | None = None) -> StreamingJob:
-    """Keep each user's calls, bytes and last call per UTC day and month."""
-    table, day = usage_counters(events.sparkSession, output), utc_date("ts")
-    periods = F.create_map(F.lit("day"), day, F.lit("month"), F.trunc(day, "month"))
-    return table.follow(
-        first_deliveries(events.select(*_ARRIVAL_ORDER, "user_id", "ts", "bytes_sent"), horizon)
-        .select("*", F.explode(periods).alias("period_kind", "period_start"))
-        .groupBy(*table.keys)
-        .agg(
-            F.count("*").alias("calls"),
-            or_zero(F.sum("bytes_sent")).alias("total_bytes"),
-            F.max("ts").alias("last_call_at"),
+    aggregates = {"calls": F.sum, "total_bytes": F.sum, "last_call_at": F.max}
+    return LiveTotals(spark, f"{output}/usage_counters", ["user_id", "period_kind", "period_start"], aggregates=aggregates)
+
+
+def keep_usage_counters(events: DataFrame, output: str) -> StreamingJob:
+    """Keep each user's calls, bytes and last call per UTC day and month, counting every call once."""
+    counted = OutputTable(events.sparkSession, f"{output}/counted_calls")
+    counters, day = usage_counters(events.sparkSession, output), utc_date("ts")
+    periods = F.explode(F.create_map(F.lit("day"), day, F.lit("month"), F.trunc(day, "month")))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        increments = (
+            _append_new_calls(counted, batch, batch_id)
+            .select("*", periods.alias("period_kind", "period_start"))
+            .groupBy(*counters.keys)
+            .agg(
+                F.count("*").alias("calls"),
+                or_zero(F.sum("bytes_sent")).alias("total_bytes"),
+                F.max("ts").alias("last_call_at"),
+            )
         )
-    )
+        counters.update(increments, batch_id)
+
+    return StreamingJob(events.select(_COUNTED_COLUMNS), count)
 
 
-def stream_usage_counters(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_usage_counters(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Each user's daily and monthly counters after streaming all calls."""
-    return usage_counters(spark, _replay_calls(spark, source, keep_usage_counters, output, batches)).read()
+    output = replay_calls(spark, source, keep_usage_counters, output, batches, _COUNTED_COLUMNS)
+    return usage_counters(spark, output).read()
 
 
-def route_by_delay(events: DataFrame, output: str, horizon: timedelta | None = None) -> StreamingJob:
-    """Append calls to ``on_time_calls`` or ``late_calls``; those already past retention are only counted."""
-    spark, delay, timeliness = events.sparkSession, micros_between("ts", "received_at"), F.col("timeliness")
-    kind = first_match(
-        [(delay <= in_micros(ALLOWED_DELAY), "on_time"), (delay < in_micros(timedelta(days=RETENTION_DAYS)), "late")],
-        "expired",
-    )
+def route_by_delay(events: DataFrame, output: str) -> StreamingJob:
+    """Append each call once to ``on_time_calls`` or ``late_calls``, unless it is already past retention."""
+    logs = {kind: OutputTable(events.sparkSession, f"{output}/{log}") for kind, log in _LOG_BY_DELAY.items()}
+    delay = micros_between("ts", "received_at")
+    on_time, expired = delay <= in_micros(ALLOWED_DELAY), delay >= in_micros(timedelta(days=RETENTION_DAYS))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        def append(table: str, rows: DataFrame) -> None:
-            OutputTable(spark, f"{output}/{table}").write(rows, batch_label(batch_id))
-
-        with computed_once(batch) as calls:
-            counts = calls.groupBy(period_start("ts", HOUR).alias("hour_start")).agg(
-                *(F.count_if(timeliness == each).alias(f"{each}_calls") for each in _TIMELINESS),
-                F.unix_millis(F.timestamp_micros(F.max(delay))).alias("max_delay_ms"),
-            )
-            in_parallel(
-                lambda: append("on_time_calls", calls.where(timeliness == "on_time").drop("timeliness")),
-                lambda: append("late_calls", calls.where(timeliness == "late").drop("timeliness")),
-                lambda: append("arrival_counts", counts),
-            )
+        parts = {
+            "on_time": batch.where(on_time),
+            "late": batch.where(~on_time & ~expired),
+            "expired": batch.where(expired).select(_TIMES),
+        }
+        in_parallel(*(partial(_append_new_calls, logs[kind], calls, batch_id) for kind, calls in parts.items()))
 
-    return StreamingJob(first_deliveries(events, horizon).withColumn("timeliness", kind), route)
+    return StreamingJob(events, route)
 
 
 def stream_late_usage(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Per hour, how many calls came on time, late or past retention, after streaming them all."""
-    counts = OutputTable(spark, f"{_replay_calls(spark, source, route_by_delay, output, batches)}/arrival_counts").log()
-    return counts.groupBy("hour_start").agg(
-        *(F.sum(f"{each}_calls").alias(f"{each}_calls") for each in _TIMELINESS),
-        F.max("max_delay_ms").alias("max_delay_ms"),
+    output = replay_calls(spark, source, route_by_delay, output, batches)
+    logs = (
+        OutputTable(spark, f"{output}/{log}").log("ts timestamp, received_at timestamp").withColumn("kind", F.lit(kind))
+        for kind, log in _LOG_BY_DELAY.items()
     )
+    counts = (F.count_if(F.col("kind") == kind).alias(f"{kind}_calls") for kind in _LOG_BY_DELAY)
+    longest = F.max(micros_between("ts", "received_at"))
+    hours = union_all(*logs).groupBy(period_start("ts", HOUR).alias("hour_start"))
+    return hours.agg(*counts, floor_quotient(longest, 1_000).alias("max_delay_ms"))
 
 
 def _decide_on_arrival(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan) -> DataFrame:
@@ -116,32 +128,31 @@ def _decide_on_arrival(calls: DataFrame, buckets: DataFrame | None, plan: UsageP
     return decided.select("api_key", *_ARRIVAL_ORDER, "allowed", "level", "clock")
 
 
-def throttle_on_arrival(
-    events: DataFrame, output: str, plan: UsagePlan = STANDARD_PLAN, horizon: timedelta | None = None
-) -> StreamingJob:
+def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDARD_PLAN) -> StreamingJob:
     """Append each keyed call's decision to ``decisions``, carrying every key's bucket from batch to batch.
 
     The buckets are kept in a table rather than as per-key state, which would hand all of a busy key's
     calls to one task.
     """
     spark = events.sparkSession
+    seen, decisions = (OutputTable(spark, f"{output}/{log}") for log in ("keyed_calls", "decisions"))
     buckets = LiveTable(spark, f"{output}/buckets", ["api_key"], "api_key string, held bigint, held_at bigint")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as arrived:
-            calls = OutputTable(spark, f"{output}/keyed_calls").write(arrived, batch_label(batch_id))
-        decided = _decide_on_arrival(calls, buckets.read(batch_id), plan)
-        written = OutputTable(spark, f"{output}/decisions").write(decided, batch_label(batch_id))
-        last = last_per_key(written, ["api_key"], _ARRIVAL_ORDER)
+        calls = _append_new_calls(seen, batch, batch_id)
+        decided = decisions.write(_decide_on_arrival(calls, buckets.read(batch_id), plan), batch_label(batch_id))
+        last = last_per_key(decided.drop("allowed"), ["api_key"], _ARRIVAL_ORDER)
         buckets.update(last.select("api_key", F.col("level").alias("held"), F.col("clock").alias("held_at")), batch_id)
 
-    keyed = events.where(F.col("api_key").isNotNull()).select(*_ARRIVAL_ORDER, "api_key", "ts")
-    return StreamingJob(first_deliveries(keyed, horizon), decide)
+    return StreamingJob(events.where(F.col("api_key").isNotNull()).select(_THROTTLED_COLUMNS), decide)
 
 
-def stream_token_bucket(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_token_bucket(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Each API key's allowed and throttled calls and its last bucket level, after streaming all calls."""
-    decisions = OutputTable(spark, f"{_replay_calls(spark, source, throttle_on_arrival, output, batches)}/decisions").log()
+    output = replay_calls(spark, source, throttle_on_arrival, output, batches, _THROTTLED_COLUMNS)
+    decisions = OutputTable(spark, f"{output}/decisions").log()
     arrival, throttled = F.struct(*_ARRIVAL_ORDER), ~F.col("allowed")
     return decisions.groupBy("api_key").agg(
         F.count_if("allowed").alias("allowed_calls"),

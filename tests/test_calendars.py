@@ -45,7 +45,7 @@ SPANS = [
 @pytest.fixture
 def statutory(spark):
     calendar = spark.range(1).toDF("calendar_id")
-    return rules.statutory_items(rules.calendar_years(calendar, 2023, 2025), ["AU"], REPORTING_TIME)
+    return rules.statutory_items(calendar, ["AU"], 2023, 2025, REPORTING_TIME)
 
 
 def _requests(make_table, kind, columns, cases):

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from daymark.operators.usage import token_bucket
 from daymark.operators.usage.token_bucket import UsagePlan
 from daymark.plans.usage.limits import call_authorization, token_bucket_throttle
 from daymark.streaming.usage import stream_token_bucket
@@ -92,6 +93,7 @@ def test_authorization_equals_a_replay(spark, request, tables):
     assert_rows(call_authorization(spark, source), _replay_quotas(source))
 
 
+@pytest.mark.parametrize("slots_per_block", [7, token_bucket.SLOTS_PER_BLOCK])
 @pytest.mark.parametrize(
     ("tables", "plan"),
     [
@@ -102,8 +104,9 @@ def test_authorization_equals_a_replay(spark, request, tables):
         ("bursts", UsagePlan(150, 1)),
     ],
 )
-def test_throttling_equals_a_replay(spark, request, settings, tables, plan):
+def test_throttling_equals_a_replay(spark, request, settings, monkeypatch, tables, plan, slots_per_block):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(token_bucket, "SLOTS_PER_BLOCK", slots_per_block)
     source = request.getfixturevalue(tables)
     replayed = _replay_buckets(_calls(source, "ts", "event_id"), plan)
     expected = [(call["event_id"], call["api_key"], allowed, left) for call, allowed, left in replayed]

@@ -56,12 +56,14 @@ def test_counters_take_copies_and_late_calls_in_any_batch(spark, awkward, output
     assert_table(usage.usage_counters(spark, output).read(), run_sql(awkward, statement("stream_usage_counters")))
 
 
-def test_a_horizon_still_drops_the_copies_within_it(spark, output, feed, make_table):
-    call = {"event_id": 1, "user_id": 7, "ts": at("2025-03-01"), "received_at": at("2025-03-01")}
-    job = partial(usage.keep_usage_counters, horizon=timedelta(hours=1))
-    for _ in range(2):
-        feed("usage_events", job, make_table("usage_events", [call]))
-    assert tuples_of(usage.usage_counters(spark, output).read(), "period_kind", "calls") == [("day", 1), ("month", 1)]
+@pytest.mark.parametrize(("lateness", "counted"), [(None, 2), (timedelta(hours=1), 1)])
+def test_a_late_sample_revises_its_period_unless_that_was_closed(spark, output, feed, make_table, lateness, counted):
+    job = partial(monitoring.keep_dashboard_statistics, lateness=lateness)
+    for days in (["2025-03-01", "2025-03-09"], ["2025-03-01"]):
+        points = [{"resource_id": 1, "metric_name": "Errors", "ts": at(day), "metric_value": 1.0} for day in days]
+        feed("metric_points", job, make_table("metric_points", points))
+    periods = tuples_of(monitoring.dashboard_statistics(spark, output).read(), "period_start", "samples")
+    assert periods == [(at("2025-03-01"), counted), (at("2025-03-09"), 1)]
 
 
 def test_job_status_takes_runs_that_arrive_late(spark, awkward, output, feed):
