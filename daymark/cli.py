@@ -38,7 +38,7 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("source", help="the folder of the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing its first rows")
+        command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing a few rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             default = now if parameter.name in _CLOCK_PARAMETERS else parameter.default
             option = f"--{parameter.name.replace('_', '-')}"

@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import ColumnOrName, column, quotient, translate
+from daymark.functions.columns import ColumnOrName, column, quotient
 
 
 def _within(value: ColumnOrName, lowest: int, highest: int) -> Column:
     return F.when(column(value).between(lowest, highest), column(value))
 
 
-def _first_of_month(year: Column, month: ColumnOrName) -> Column:
+def first_of_month(year: ColumnOrName, month: ColumnOrName) -> Column:
+    """The first day of that month, or null if there is no such month."""
     return F.make_date(year, _within(month, 1, 12), F.lit(1))
 
 
@@ -34,32 +35,18 @@ def easter_relative(year: Column, days: ColumnOrName) -> Column:
     return F.date_add(easter_sunday(year), _within(days, -366, 366))
 
 
-def fixed_day(year: Column, month: ColumnOrName, day: ColumnOrName) -> Column:
-    """That day of that month, or null in a year without it."""
-    return _in_same_month(_first_of_month(year, month), _within(day, 1, 31) - 1)
+def fixed_day(first: Column, day: ColumnOrName) -> Column:
+    """That day of the month that begins on ``first``, or null if it has no such day."""
+    return _in_same_month(first, _within(day, 1, 31) - 1)
 
 
-def nth_weekday(year: Column, month: ColumnOrName, weekday: ColumnOrName, nth: ColumnOrName) -> Column:
-    """Occurrence ``nth`` of the weekday in the month, or null if the month has fewer."""
-    first = _first_of_month(year, month)
+def nth_weekday(first: Column, weekday: ColumnOrName, nth: ColumnOrName) -> Column:
+    """Occurrence ``nth`` of the weekday in the month that begins on ``first``, or null if it has fewer."""
     to_first_occurrence = F.pmod(_within(weekday, 1, 7) - 1 - F.weekday(first), F.lit(7))
     return _in_same_month(first, to_first_occurrence + (_within(nth, 1, 5) - 1) * 7)
 
 
-def last_weekday(year: Column, month: ColumnOrName, weekday: ColumnOrName) -> Column:
-    """The last occurrence of the weekday in the month."""
-    last = F.last_day(_first_of_month(year, month))
+def last_weekday(first: Column, weekday: ColumnOrName) -> Column:
+    """The last occurrence of the weekday in the month that begins on ``first``."""
+    last = F.last_day(first)
     return F.date_sub(last, F.pmod(F.weekday(last) + 1 - _within(weekday, 1, 7), F.lit(7)))
-
-
-def rule_date(year: Column) -> Column:
-    """The date that a row with the columns of ``holiday_rules`` yields in ``year``, if any."""
-    return translate(
-        "rule_kind",
-        {
-            "fixed": fixed_day(year, "month_no", "day_no"),
-            "easter": easter_relative(year, "easter_offset"),
-            "nth_weekday": nth_weekday(year, "month_no", "weekday_no", "nth"),
-            "last_weekday": last_weekday(year, "month_no", "weekday_no"),
-        },
-    )

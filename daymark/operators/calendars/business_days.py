@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions import workdays
-from daymark.functions.columns import bit, named
+from daymark.functions.columns import bit, evaluated_once, named
 from daymark.functions.dates import is_weekend
 from daymark.functions.keys import keyed_country, year_key
 from daymark.functions.places import applies_everywhere, nationwide
@@ -28,12 +28,8 @@ def _dates_by_region(store: DataFrame) -> DataFrame:
     """The holiday dates filed under each region code of a calendar and country, and under any."""
     regions = F.when(applies_everywhere("regions"), nationwide()).otherwise(F.col("regions"))
     return (
-        store.select(
-            "calendar_id",
-            keyed_country("pk", "holiday_date").alias("country"),
-            F.explode(F.array_append(regions, _ANY_REGION)).alias("_filed_under"),
-            "holiday_date",
-        )
+        store.withColumn("country", evaluated_once(keyed_country("pk", "holiday_date")))
+        .withColumn("_filed_under", F.explode(F.array_append(regions, _ANY_REGION)))
         .groupBy("calendar_id", "country", "_filed_under")
         .agg(F.collect_set("holiday_date").alias("_dates"))
     )
@@ -145,7 +141,11 @@ def working_days_by_month(store: DataFrame) -> DataFrame:
     first, last = F.col("month_start"), F.last_day("month_start")
     weekdays = workdays.position_of(last) - workdays.position_of(F.date_sub(first, 1))
     holidays = F.bit_count(F.coalesce("_bits", F.lit(0)))
-    split = {"weekend_days": F.dayofmonth(last) - weekdays, "holiday_days": holidays, "working_days": weekdays - holidays}
+    split = {
+        "weekend_days": F.dayofmonth(last) - weekdays,
+        "holiday_days": holidays,
+        "working_days": weekdays - holidays,
+    }
     return (
         store.where(F.col("pk") == year_key("country", F.year(day)))
         .withColumns(facts)

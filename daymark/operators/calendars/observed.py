@@ -37,7 +37,8 @@ def substitute_days(store: DataFrame) -> DataFrame:
     numbered = (
         holidays.where(on_weekend)
         .join(starts, _DAY)
-        .withColumn("_number", F.col("_start") + F.row_number().over(Window.partitionBy(_DAY).orderBy("holiday_name")) - 1)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(_DAY).orderBy("holiday_name")))
+        .withColumn("_number", F.col("_start") + F.col("_place") - 1)
     )
     return (
         lookup(numbered, closed, _CALENDAR)

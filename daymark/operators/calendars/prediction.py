@@ -1,6 +1,6 @@
 """Learning each holiday's recurrence rule from its stored dates."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions import recurrence
@@ -9,15 +9,21 @@ SERIES = ["calendar_id", "country", "holiday_name"]
 FEWEST_TRAINING_YEARS = 2
 
 
-def _continuations(day: Column, year: Column) -> Column:
-    """Where the day would fall in ``year`` under each kind of rule it fits; likelier kinds come first."""
-    month, weekday = F.month(day), F.weekday(day) + 1
-    in_last_week = F.month(F.date_add(day, 7)) != month
-    return F.array(
+def _with_candidates(days: DataFrame, year: int) -> DataFrame:
+    """One row for each ``_kind`` of rule that a ``_day`` fits, likelier kinds first, and its date in ``year``."""
+    day, first, weekday = F.col("_day"), F.col("_first_of_month"), F.weekday("_day") + 1
+    in_last_week = F.month(F.date_add(day, 7)) != F.month(day)
+    continuations = F.array(
         F.add_months(day, (year - F.year(day)) * 12),
-        recurrence.nth_weekday(year, month, weekday, F.ceil(F.dayofmonth(day) / 7).cast("int")),
-        recurrence.easter_relative(year, F.datediff(day, recurrence.easter_sunday(F.year(day)))),
-        F.when(in_last_week, recurrence.last_weekday(year, month, weekday)),
+        recurrence.nth_weekday(first, weekday, F.ceil(F.dayofmonth(day) / 7).cast("int")),
+        recurrence.easter_relative(F.lit(year), "_from_easter"),
+        F.when(in_last_week, recurrence.last_weekday(first, weekday)),
+    )
+    return (
+        days.withColumn("_first_of_month", recurrence.first_of_month(F.lit(year), F.month(day)))
+        .withColumn("_from_easter", F.datediff(day, recurrence.easter_sunday(F.year(day))))
+        .select("*", F.posexplode(continuations).alias("_kind", "_candidate"))
+        .where(F.year("_candidate") == year)
     )
 
 
@@ -42,8 +48,7 @@ def predict_dates(store: DataFrame, year: int) -> DataFrame:
             }
         )
         .where(is_training & (F.col("training_years") >= FEWEST_TRAINING_YEARS))
-        .select(*known, day, F.posexplode(_continuations(day, F.lit(year))).alias("_kind", "_candidate"))
-        .where(F.year("_candidate") == year)
+        .transform(_with_candidates, year)
         .groupBy(*known, "_kind", "_candidate")
         .agg(F.count("*").alias("_votes"), F.max(day).alias("_latest"))
         .groupBy(known)

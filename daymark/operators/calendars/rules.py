@@ -7,10 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import evaluated_once, literal_rows
+from daymark.functions import recurrence
+from daymark.functions.columns import evaluated_once, literal_rows, translate
 from daymark.functions.dates import day_name, each_year, is_weekend
 from daymark.functions.keys import holiday_key, year_key
-from daymark.functions.recurrence import rule_date
 from daymark.operators.holidays.items import described
 from daymark.operators.joins import broadcast_if_small
 from daymark.sources.tables import spread
@@ -19,6 +19,7 @@ from daymark.vocabulary import NATIONWIDE
 Rule = dict[str, Any]
 
 MONDAY, TUESDAY = 1, 2
+STATUTORY_SOURCE = "direct_load"
 
 _PARAMETERS = ("month_no", "day_no", "weekday_no", "nth", "easter_offset")
 _RULE_FIELDS = ", ".join(
@@ -53,7 +54,8 @@ def last(weekday: int, month: int) -> Rule:
 
 def holiday(name: str, when: Rule, regions: str = NATIONWIDE, kind: str = "public", is_fixed: bool = True) -> Rule:
     """A named holiday of the space-separated ``regions``; ``is_fixed`` is the flag its items are to carry."""
-    return {"holiday_name": name, "holiday_type": kind, "regions": sorted(regions.split()), "is_fixed": is_fixed, **when}
+    codes = sorted(regions.split())
+    return {"holiday_name": name, "holiday_type": kind, "regions": codes, "is_fixed": is_fixed, **when}
 
 
 # The statutory holidays of each curated country.
@@ -103,27 +105,34 @@ STATUTORY_RULES: dict[str, Sequence[Rule]] = {
 }
 
 
-def expand_rules(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """One dated holiday per rule and year in which it yields one; broken rules yield nothing."""
+def _dated(rules: DataFrame, year: str) -> DataFrame:
+    """Replace each rule's parameters by the ``holiday_date`` they yield in its ``year``, if they yield one."""
+    first = F.col("_first_of_month")
+    by_kind = {
+        "fixed": recurrence.fixed_day(first, "day_no"),
+        "easter": recurrence.easter_relative(F.col(year), "easter_offset"),
+        "nth_weekday": recurrence.nth_weekday(first, "weekday_no", "nth"),
+        "last_weekday": recurrence.last_weekday(first, "weekday_no"),
+    }
     return (
-        spread(rules, "rule_id")
-        .withColumn("rule_year", each_year(first_year, last_year))
-        .withColumn("holiday_date", evaluated_once(rule_date(F.col("rule_year"))))
+        rules.withColumn("_first_of_month", recurrence.first_of_month(year, "month_no"))
+        .withColumn("holiday_date", evaluated_once(translate("rule_kind", by_kind)))
         .where(F.col("holiday_date").isNotNull())
-        .withColumns({"day_of_week": day_name("holiday_date"), "is_weekend": is_weekend("holiday_date")})
-        .drop("rule_kind", *_PARAMETERS)
+        .drop("_first_of_month", "rule_kind", *_PARAMETERS)
     )
 
 
+def expand_rules(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """One dated holiday per rule and year in which it yields one; broken rules yield nothing."""
+    holidays = _dated(spread(rules, "rule_id").withColumn("rule_year", each_year(first_year, last_year)), "rule_year")
+    return holidays.withColumns({"day_of_week": day_name("holiday_date"), "is_weekend": is_weekend("holiday_date")})
+
+
 def statutory_holidays(spark: SparkSession, countries: Sequence[str], first_year: int, last_year: int) -> DataFrame:
     """Each statutory holiday of the countries in each of the years."""
     rules = ({**rule, "country": country} for country in countries for rule in STATUTORY_RULES[country])
-    return (
-        spark.range(first_year, last_year + 1, numPartitions=1)
-        .select(F.col("id").cast("int").alias("holiday_year"), F.inline(literal_rows(rules, _RULE_FIELDS)))
-        .withColumn("holiday_date", rule_date(F.col("holiday_year")))
-        .drop("rule_kind", *_PARAMETERS)
-    )
+    years = spark.range(first_year, last_year + 1, numPartitions=1).selectExpr("int(id) as holiday_year")
+    return _dated(years.select("*", F.inline(literal_rows(rules, _RULE_FIELDS))), "holiday_year")
 
 
 def statutory_counts(country: str, first_year: int, last_year: int) -> tuple[int, int]:
@@ -143,7 +152,7 @@ def statutory_items(
     attributes = {
         "pk": year_key("country", "holiday_year"),
         "sk": holiday_key("holiday_date", "holiday_name", "regions"),
-        "data_source": F.lit("direct_load"),
+        "data_source": F.lit(STATUTORY_SOURCE),
         "item_version": F.lit(1),
         "last_updated": F.lit(run_time),
     }

@@ -72,7 +72,10 @@ def fix_region_case(store: DataFrame, run_time: datetime, author: str = CLEANUP_
     """Upper-case the regions; items that this changes are stamped and flagged ``case_fixed``."""
     fixed = F.col("case_fixed")
     return store.withColumn("case_fixed", in_scope() & (miscased_count("regions") > 0)).withColumns(
-        {"regions": F.when(fixed, upper_cased("regions")).otherwise(F.col("regions")), **_stamp(fixed, run_time, author)}
+        {
+            "regions": F.when(fixed, upper_cased("regions")).otherwise(F.col("regions")),
+            **_stamp(fixed, run_time, author),
+        }
     )
 
 
@@ -161,4 +164,8 @@ def issue_totals(store: DataFrame) -> DataFrame:
         "sourceless_items": F.col("data_source").isNull(),
     }
     repeated = _repeated_national_holidays(store)
-    return tally(["calendar_id"], (store.where(in_scope()), of_items), (repeated, {"duplicated_national_holidays": True}))
+    return tally(
+        ["calendar_id"],
+        (store.where(in_scope()), of_items),
+        (repeated, {"duplicated_national_holidays": True}),
+    )

@@ -58,7 +58,11 @@ def source_report(sources: DataFrame, records: DataFrame) -> DataFrame:
 def fetch_summary(sources: DataFrame, winners: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per calendar of a ``source_report``: how much was fetched, kept and loaded, and what it covers."""
     failure = F.col("failure")
-    fetched = {"sources_ok": failure.isNull(), "sources_failed": failure.isNotNull(), "total_fetched": F.col("row_count")}
+    fetched = {
+        "sources_ok": failure.isNull(),
+        "sources_failed": failure.isNotNull(),
+        "total_fetched": F.col("row_count"),
+    }
     counts = tally(["calendar_id"], (sources, fetched), (winners, {"total_unique": True}), (loaded, {"loaded": True}))
     coverage = loaded.groupBy("calendar_id").agg(
         comma_joined(F.sort_array(F.collect_set("holiday_year"))).alias("years_covered"),

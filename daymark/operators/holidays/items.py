@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daymark.functions.dates import date_parts
 from daymark.functions.keys import year_index_keys
 from daymark.functions.places import country_name
-from daymark.operators.keyed import upsert
+from daymark.operators.keyed import delete_keys, upsert
 from daymark.sources.tables import SCHEMAS, conform
 
 STORE = "holiday_store"
@@ -30,21 +30,17 @@ def described(holidays: DataFrame) -> DataFrame:
     )
 
 
-def with_outcome(items: DataFrame, store: DataFrame | None) -> DataFrame:
-    """Say of each item whether writing it has ``inserted`` or ``replaced`` one.
+def with_outcome(items: DataFrame, store: DataFrame) -> DataFrame:
+    """Say of each item whether writing it has ``inserted`` or ``replaced`` one."""
+    taken = store.select(*ITEM_KEY, F.lit("replaced").alias("outcome"))
+    return items.join(taken, ITEM_KEY, "left").fillna({"outcome": "inserted"})
 
-    ``is_change`` is false if the stored item differs in nothing but the time it was written.
-    """
-    if store is None:
-        return items.withColumns({"outcome": F.lit("inserted"), "is_change": F.lit(True)})
-    content = F.struct(*(name for name in SCHEMAS[STORE] if name in items.columns and name != "last_updated"))
-    stored = conform(store, STORE).select(*ITEM_KEY, content.alias("_stored"))
-    outcome = F.when(F.col("_stored").isNull(), "inserted").otherwise("replaced")
-    return (
-        items.join(stored, ITEM_KEY, "left")
-        .withColumns({"outcome": outcome, "is_change": ~content.eqNullSafe(F.col("_stored"))})
-        .drop("_stored")
-    )
+
+def changed_items(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """The items that are not yet stored just so, leaving aside when they were written."""
+    content = F.struct(*(name for name in SCHEMAS[STORE] if name not in (*ITEM_KEY, "last_updated")))
+    wanted, found = (conform(rows, STORE).withColumn("_content", content) for rows in (items, stored))
+    return delete_keys(wanted, found, [*ITEM_KEY, "_content"]).drop("_content")
 
 
 def put_items(store: DataFrame | None, items: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def compare_years(before: DataFrame, after: DataFrame, country: str, first_year:
     )
     was, now = (F.col("holiday_date").isNotNull() & (F.col(items) > 0) for items in ("items_before", "items_after"))
     items = {name: F.col(name) for name in ("items_before", "items_after", "national_after")}
-    return tally(year, (by_date, {**items, "dates_kept": was & now, "dates_lost": was & ~now, "dates_gained": now & ~was}))
+    dates = {"dates_kept": was & now, "dates_lost": was & ~now, "dates_gained": now & ~was}
+    return tally(year, (by_date, items | dates))
 
 
 def plan_key_migration(store: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def recommendation(approved: Column) -> Column:
 
 
 def _is_complete() -> Column:
-    return F.col("holiday_date").isNotNull() & is_filled("holiday_name") & is_filled("country") & is_filled("holiday_type")
+    described = is_filled("holiday_name") & is_filled("country") & is_filled("holiday_type")
+    return F.col("holiday_date").isNotNull() & described
 
 
 def weighted_score(points: Mapping[str, Column], records: Column, weights: Mapping[str, int] = WEIGHTS) -> Column:

@@ -36,9 +36,13 @@ def apply_in_order(records: DataFrame, store: DataFrame) -> DataFrame:
     )
     locked = stored.isNotNull() & stored["item_version"].isNull()
     current = F.when(locked | previous.isNull(), stored["says"]).otherwise(previous["says"])
-    effect = first_match([(current.isNull(), "inserts"), (current == says, "unchanged"), (locked, "conflicts")], "updates")
+    effect = first_match(
+        [(current.isNull(), "inserts"), (current == says, "unchanged"), (locked, "conflicts")], default="updates"
+    )
     compared = store.select(*ITEM_KEY, F.struct(says.alias("says"), "item_version").alias("_stored"))
-    judged = lookup(sequenced, compared, ITEM_KEY).select(*keyed.columns, "_stored.item_version", effect.alias("_effect"))
+    judged = lookup(sequenced, compared, ITEM_KEY).select(
+        *keyed.columns, "_stored.item_version", effect.alias("_effect")
+    )
     counts = {name: F.count_if(F.col("_effect") == name) for name in EFFECTS}
     first_version = F.when(F.col("inserts") > 0, 1).otherwise(F.col("item_version"))
     return (

@@ -13,8 +13,11 @@ SALTED_KEYS = 10_000
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its known row count allows; else it is shuffled as usual."""
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+    """Have a narrow table broadcast if its known row count allows, and else shuffled.
+
+    This is for generated tables, whose size Spark would guess from the few rows they grew out of.
+    """
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -128,5 +128,6 @@ def alarm_episodes(points: DataFrame, rules: Mapping[str, AlarmRule] = ALARM_RUL
         .groupBy(*series, "episode")
         .agg(F.min(start).alias("start"), F.sum("length").alias("periods"), F.sum("empty").alias("empty_periods"))
         .where(F.col("periods") >= needed)
-        .select(*series, *(start_of_period(at, seconds).alias(n) for n, at in instants.items()), "periods", "empty_periods")
+        .withColumns({name: start_of_period(number, seconds) for name, number in instants.items()})
+        .select(*series, *instants, "periods", "empty_periods")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import holds, named
 from daymark.operators.joins import lookup
 from daymark.operators.monitoring.run_log import JOB, duration_seconds, succeeded
+from daymark.session import materialize
 
 # A run is flagged when a measure lies this many robust standard deviations from what is normal.
 ANOMALY_THRESHOLD = 4.0
@@ -29,11 +30,36 @@ def _log_scale(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
 
-def _norm(value: Column) -> Column:
+def _norm(value: Column, fewest: int) -> Column:
     """Median and spread, from quartile sketches: a few outliers do not move them, and they merge."""
-    quartiles = F.percentile_approx(_log_scale(value), [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
     spread = (quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION
-    return F.when(F.count(value) >= FEWEST_RUNS, F.struct(quartiles[1].alias("median"), spread.alias("spread")))
+    return F.when(F.count(value) >= fewest, F.struct(quartiles[1].alias("median"), spread.alias("spread")))
+
+
+def _reading(measure: str, value: Column) -> Column:
+    """A run's value of one measure, with the median and spread that it is to be held against."""
+    own, of_type = F.col(f"_job_{measure}"), F.col(f"_type_{measure}")
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        value.cast("double").alias("observed"),
+        F.coalesce(own["median"], of_type["median"]).alias("median"),
+        F.greatest(f"_within_{measure}", F.when(own.isNull(), of_type["spread"])).alias("spread"),
+    )
+
+
+def _finding(reading: Column) -> Column:
+    """How unusual a reading is, as a struct that sorts by that score; null if that cannot be said."""
+    observed, median = reading["observed"], reading["median"]
+    # Small counts vary by chance alone, by about the inverse root of their size.
+    spread = F.greatest(reading["spread"], F.exp(-F.abs(median) / 2) / 2, F.lit(LEAST_SPREAD))
+    fields = {
+        "anomaly_score": F.abs(_log_scale(observed) - median) / spread,
+        "measure": reading["measure"],
+        "observed": observed,
+        "expected": F.signum(median) * F.expm1(F.abs(median)),
+    }
+    return F.when(observed.isNotNull() & median.isNotNull(), F.struct(*named(fields)))
 
 
 def score_runs(runs: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -42,33 +68,18 @@ def score_runs(runs: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFra
     What is normal is learned from completed runs, on a log scale so that a tenth is as unusual as
     tenfold. The level is the job's own. The spread is the one typical of jobs of its type, because a
     job's own handful of runs cannot tell noise from an outlier. A job with too few runs is compared with
-    all runs of its type.
+    the other jobs of its type.
     """
     measures = _measures()
-    completed = runs.where(succeeded())
-    of_job = completed.groupBy(JOB).agg(*(_norm(value).alias(f"_job_{name}") for name, value in measures.items()))
-    of_type = completed.groupBy("run_type").agg(*(_norm(value).alias(f"_type_{name}") for name, value in measures.items()))
-    typical_spread = of_job.groupBy("run_type").agg(
-        *(F.percentile_approx(f"_job_{name}.spread", 0.5, _SKETCH_ACCURACY).alias(f"_spread_{name}") for name in measures)
-    )
-
-    def finding(name: str, value: Column) -> Column:
-        own, general = F.col(f"_job_{name}"), F.col(f"_type_{name}")
-        median = F.coalesce(own["median"], general["median"])
-        spread = F.when(own.isNull(), general["spread"]).otherwise(F.col(f"_spread_{name}"))
-        # Small counts vary by chance alone, by about the inverse root of their size.
-        noise = F.greatest(spread, F.lit(LEAST_SPREAD), F.exp(-F.abs(median) / 2) / 2)
-        fields = {
-            "anomaly_score": F.abs(_log_scale(value) - median) / noise,
-            "measure": F.lit(name),
-            "observed": value.cast("double"),
-            "expected": F.round(F.signum(median) * F.expm1(F.abs(median)), 3),
-        }
-        return F.when(fields["anomaly_score"].isNotNull(), F.struct(*named(fields)))
-
+    job_norms = {f"_job_{name}": _norm(_log_scale(value), FEWEST_RUNS) for name, value in measures.items()}
+    type_norms = {f"_type_{name}": _norm(F.col(f"_job_{name}.median"), 1) for name in measures}
+    type_norms |= {f"_within_{name}": _norm(F.col(f"_job_{name}.spread"), 1)["median"] for name in measures}
+    of_job = materialize(runs.where(succeeded()).groupBy(JOB).agg(*named(job_norms)), "job-norms")
+    of_type = of_job.groupBy("run_type").agg(*named(type_norms))
+    readings = F.array(*(_reading(name, value) for name, value in measures.items()))
     return (
-        lookup(lookup(runs, of_job, JOB), of_type.join(typical_spread, "run_type"), ["run_type"])
-        .withColumn("_worst", F.greatest(*(finding(name, value) for name, value in measures.items())))
+        lookup(lookup(runs, of_job, JOB), of_type, ["run_type"])
+        .withColumn("_worst", F.array_max(F.transform(readings, _finding)))
         .select("run_id", *JOB, "start_time", "run_status", "_worst.*")
         .withColumn("is_anomaly", holds(F.col("anomaly_score") >= threshold))
     )

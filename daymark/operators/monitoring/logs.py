@@ -49,7 +49,8 @@ def count_countries(log: DataFrame) -> DataFrame:
 
 def busiest_keys(log: DataFrame, count: int = 10) -> DataFrame:
     """The API keys that appear in the most lines."""
-    lines = log.where(F.col("message").contains("x-api-key")).select(quoted_value("message", "x-api-key").alias("api_key"))
+    header = "x-api-key"
+    lines = log.where(F.col("message").contains(header)).select(quoted_value("message", header).alias("api_key"))
     return top(_line_counts(lines, "api_key").dropna(), _most_frequent_first("api_key"), count, "key_rank")
 
 

@@ -53,7 +53,8 @@ def daily_history(runs: DataFrame) -> DataFrame:
 
 def fetch_metrics(runs: DataFrame) -> DataFrame:
     """Government fetches as metric samples of their calendar: whether each failed, and how long it took."""
-    values = [(F.col("run_status") == FAILED).cast("double").alias("FetchFailures"), duration_seconds().alias("FetchSeconds")]
+    failed = (F.col("run_status") == FAILED).cast("double")
+    values = [failed.alias("FetchFailures"), duration_seconds().alias("FetchSeconds")]
     series = [F.col("calendar_id").alias("resource_id"), F.col("start_time").alias("ts")]
     return select_runs(runs, "government_fetch").unpivot(series, values, "metric_name", "metric_value")
 
@@ -79,7 +80,11 @@ def success_gaps(runs: DataFrame, as_of: datetime, longest: timedelta = LONGEST_
     )
     gaps = (
         past.groupBy(*JOB, floor_multiple(F.unix_micros(start), in_micros(longest)).alias("span"))
-        .agg(F.min(start).alias("first_run"), F.min(success).alias("first_success"), F.max(success).alias("last_success"))
+        .agg(
+            F.min(start).alias("first_run"),
+            F.min(success).alias("first_success"),
+            F.max(success).alias("last_success"),
+        )
         .withColumn("opens_job", is_first_span)
         .select(*JOB, F.inline(marks))
         .where(F.col("first").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import ColumnOrName, named, or_zero
-from daymark.session import shared_folder
+from daymark.session import materialize
 
 # Blocks of a trailing window are this many spans long, so that few rows are needed in two blocks.
 _SPANS_PER_BLOCK = 64
@@ -111,11 +111,8 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -
 
 def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 by a distributed sort. One count per partition is collected."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    # The checkpoint pins the sampled partition bounds that the numbering depends on.
-    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # Writing the rows out pins the sampled partition bounds that the numbering depends on.
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ranking")
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     first_ranks = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))

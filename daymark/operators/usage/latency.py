@@ -36,7 +36,8 @@ def endpoint_latency(events: DataFrame) -> DataFrame:
 
 def cache_effect(events: DataFrame) -> DataFrame:
     """Per endpoint: mean and p99 of direct and of cached calls, and by what percentage the cache cuts them."""
-    calls = distinct_calls(_timed(events).where(F.col("from_cache").isNotNull()), "endpoint", "from_cache", "response_ms")
+    comparable = _timed(events).where(F.col("from_cache").isNotNull())
+    calls = distinct_calls(comparable, "endpoint", "from_cache", "response_ms")
     sides = {"direct": ~F.col("from_cache"), "cached": F.col("from_cache")}
 
     def of_side(side: str, statistic: str) -> Column:
@@ -44,7 +45,10 @@ def cache_effect(events: DataFrame) -> DataFrame:
 
     columns = {f"{side}_calls": or_zero(of_side(side, "samples")) for side in sides}
     columns |= {f"{side}_{statistic}": of_side(side, statistic) for statistic in ("avg", "p99") for side in sides}
-    reductions = {f"{name}_reduction": (1 - F.try_divide(f"cached_{name}", f"direct_{name}")) * 100 for name in ("avg", "p99")}
+    reductions = {
+        f"{statistic}_reduction": (1 - F.try_divide(f"cached_{statistic}", f"direct_{statistic}")) * 100
+        for statistic in ("avg", "p99")
+    }
     statistics = exact_statistics(calls, ["endpoint", "from_cache"], "response_ms", [99])
     return statistics.groupBy("endpoint").agg(*named(columns)).withColumns(reductions)
 

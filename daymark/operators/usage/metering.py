@@ -1,6 +1,6 @@
 """Usage items, their retention, and totals by user, tier and endpoint. Days and months are UTC."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ _SKETCH_PRECISION = 14
 def usage_items(events: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """One keyed item per user and millisecond; of the ``calls`` sharing it, the last received is kept."""
     details = ["endpoint", "status_code", "response_ms", "bytes_sent"]
-    calls = distinct_calls(events, "user_id", "received_at", "tier", *details, ts=F.timestamp_millis(F.unix_millis("ts")))
+    millisecond = F.timestamp_millis(F.unix_millis("ts"))
+    calls = distinct_calls(events, "user_id", "received_at", "tier", *details, ts=millisecond)
     return last_per_key(calls, ["user_id", "ts"], ["received_at", "event_id"], calls=F.count("*")).select(
         key("USER", "user_id").alias("pk"),
         key("USAGE", iso_millis("ts")).alias("sk"),
@@ -35,6 +36,12 @@ def usage_items(events: DataFrame, retention_days: int = RETENTION_DAYS) -> Data
     )
 
 
+def items_of_day(items: DataFrame, day: date, user_id: int | None = None) -> DataFrame:
+    """The usage items of one day, of all users or one. Only that day's partition is read."""
+    of_day = items.where(F.col("usage_day") == F.lit(day))
+    return of_day if user_id is None else of_day.where(F.col("pk") == key("USER", F.lit(user_id)))
+
+
 def is_retained(as_of: datetime, retention_days: int = RETENTION_DAYS) -> Column:
     """Whether a call is still within retention, as a plain comparison that reaches the scan."""
     return F.col("ts") > F.lit(as_of - timedelta(days=retention_days))
@@ -105,7 +112,8 @@ def estimate_active_users(events: DataFrame, days: int = ACTIVE_USER_DAYS) -> Da
 def traffic_by_period(events: DataFrame, period_seconds: int = FIVE_MINUTES) -> DataFrame:
     """Calls, client and server errors and mean latency per endpoint and period."""
     return (
-        distinct_calls(events, "endpoint", "status_code", "response_ms", period_start=period_start("ts", period_seconds))
+        distinct_calls(events, "endpoint", "status_code", "response_ms", "ts")
+        .withColumn("period_start", period_start("ts", period_seconds))
         .groupBy("endpoint", "period_start")
         .agg(
             F.count("*").alias("calls"),

@@ -90,7 +90,7 @@ def _contenders(calls: DataFrame) -> DataFrame:
     tier = F.col("tier")
     counters = {"unlimited_today": ~tier.isin(_LIMITED_TIERS), **{name: tier == name for name in _LIMITED_TIERS}}
     counted = running_counts(
-        lookup(calls, _contested_days(calls), _OWNER_DAY, "inner"),
+        lookup(calls, materialize(_contested_days(calls), "contested-days"), _OWNER_DAY, "inner"),
         _OWNER_DAY,
         period_number("ts", FIVE_MINUTES),
         ["ts", "event_id"],
@@ -129,7 +129,8 @@ def enforce_quotas(callers: DataFrame) -> DataFrame:
 
     That makes each decision depend on all earlier ones of the owner's month. But a tier that is
     refused once stays refused for the day, so it is enough to find these cut-offs, among the few calls
-    that can be one, and to compare every call with its own.
+    that can be one, and to compare every call with its own. Contested days and cut-offs are written
+    out before they are joined, so that Spark sees how few they are and spares the calls a shuffle.
     """
     calls = materialize(callers.withColumn("day", utc_date("ts")), "callers")
     place = F.struct(F.unix_micros("ts").alias("micros"), "event_id")
@@ -140,4 +141,5 @@ def enforce_quotas(callers: DataFrame) -> DataFrame:
         .select(*_OWNER_DAY, "tier", F.struct("micros", "event_id").alias("cutoff"))
     )
     decision = F.coalesce("refusal", F.when(place >= F.col("cutoff"), "quota_exceeded").otherwise("allowed"))
-    return lookup(calls, cutoffs, [*_OWNER_DAY, "tier"]).select("event_id", "owner_id", "tier", decision.alias("decision"))
+    decided = lookup(calls, materialize(cutoffs, "quota-cutoffs"), [*_OWNER_DAY, "tier"])
+    return decided.select("event_id", "owner_id", "tier", decision.alias("decision"))

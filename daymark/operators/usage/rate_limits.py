@@ -25,7 +25,9 @@ def seconds_over_rate(events: DataFrame) -> DataFrame:
     )
 
 
-def source_loads(events: DataFrame, limit: int = SOURCE_LIMIT, window_seconds: int = SOURCE_WINDOW_SECONDS) -> DataFrame:
+def source_loads(
+    events: DataFrame, limit: int = SOURCE_LIMIT, window_seconds: int = SOURCE_WINDOW_SECONDS
+) -> DataFrame:
     """Each address's highest number of calls in a trailing window, and when it went over the limit."""
     per_second = (
         distinct_calls(events.where(F.col("source_ip").isNotNull()), "source_ip", second=F.unix_seconds("ts"))
@@ -56,7 +58,10 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     caller, slice_keys = ["user_id", "tier"], ["user_id", "tier", "slice"]
     end = F.unix_micros("ts")
     start = end - F.col("response_ms").cast("bigint") * 1_000
-    edges = F.array(*(F.struct(at.alias("at"), F.lit(change).alias("change")) for at, change in ((start, 1), (end, -1))))
+    edges = F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("change")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change")),
+    )
     slices = (
         distinct_calls(events.where(F.col("response_ms") > 0), "user_id", "ts", "response_ms", tier=enforced_tier())
         .select(*caller, F.inline(edges))

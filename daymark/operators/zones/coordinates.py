@@ -47,7 +47,7 @@ def with_first_box(points: DataFrame, boxes: DataFrame, broadcast_rows: int = BR
         first = evaluated_once(F.get(F.filter("_boxes", _contains_point), 0))
         return tiled.join(F.broadcast(packed), _TILE, "left").select(*points.columns, first.alias("box"))
     first = F.min(F.when(_contains_point(F.col("_box")), F.col("_box")))
-    return lookup(tiled, index, _TILE).groupBy(points.columns).agg(first.alias("box"))
+    return lookup(tiled, index.hint("merge"), _TILE).groupBy(points.columns).agg(first.alias("box"))
 
 
 def resolve_points(requests: DataFrame, boxes: DataFrame, fallback: bool = True) -> DataFrame:

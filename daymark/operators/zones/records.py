@@ -10,7 +10,7 @@ from daymark.functions.columns import first_failure, first_match, holds, named,
 from daymark.functions.instants import HOUR
 from daymark.functions.keys import country_key, key
 from daymark.functions.places import country_code, country_name
-from daymark.functions.text import is_filled
+from daymark.functions.text import empty_to_null
 from daymark.operators.joins import lookup, salted_join
 from daymark.operators.keyed import last_per_key
 from daymark.operators.requests import of_kind
@@ -64,7 +64,7 @@ def seed_items(feed: DataFrame) -> DataFrame:
 
 
 def audit_offsets(feed: DataFrame, year: int) -> DataFrame:
-    """Judge each record's stated offset against its zone's standard and summer offsets of that year."""
+    """Compare each record's stated offset with its zone's standard and summer offsets of that year."""
     seasons = seasonal_offsets(F.lit(year))
     zones = zone_directory(feed.sparkSession).select(
         "timezone", F.least(*seasons).alias("standard_offset"), F.greatest(*seasons).alias("summer_offset")
@@ -93,12 +93,13 @@ def search_records(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """
     criteria = {name: country_code(name) if name == "country" else F.col(name) for name in SEARCH_CRITERIA}
     asked = of_kind(requests, "zone_search").select(
-        "request_id", "ts", "calendar_id", *(F.coalesce(value, F.lit("")).alias(f"_{n}") for n, value in criteria.items())
+        "request_id",
+        "ts",
+        "calendar_id",
+        *(F.coalesce(value, F.lit("")).alias(f"_{name}") for name, value in criteria.items()),
     )
     search = ["calendar_id", *(f"_{name}" for name in SEARCH_CRITERIA)]
-    choices = (
-        (F.when(is_filled(name), F.col(name)).alias(f"_{name}"), F.lit("").alias(f"_{name}")) for name in SEARCH_CRITERIA
-    )
+    choices = ([value.alias(f"_{name}") for value in (empty_to_null(name), F.lit(""))] for name in SEARCH_CRITERIA)
     filed = (
         feed.where(F.col("country").isNotNull())
         .join(zone_directory(feed.sparkSession), "timezone")

@@ -23,7 +23,7 @@ def holiday_lookup(
 ) -> DataFrame:
     """The holidays that answer each valid request; the others go to ``rejected_requests`` with their error."""
     run = Run.start(spark, "holiday_lookup", source, output, run_time)
-    checked = requests.validate_holiday_requests(run.read("api_requests"), run.time.year)
+    checked = run.write("holiday_requests", requests.validate_holiday_requests(run.read("api_requests"), run.time.year))
     accepted = F.col("error_code").isNull()
     run.record("rejected_requests", checked.where(~accepted).select("request_id", "calendar_id", "error_code"))
     return find_holidays(checked.where(accepted), run.current(STORE))

@@ -32,6 +32,10 @@ class Load(NamedTuple):
     store: DataFrame
 
 
+def _sources(run: Run) -> DataFrame:
+    return of_kind(run.read("source_files"), *READERS)
+
+
 def _parse(run: Run, *kinds: str) -> DataFrame:
     """Parse every source of these kinds once, and keep the records for all later steps."""
     files = run.read("source_files")
@@ -48,8 +52,8 @@ def _load(run: Run, current_year: int) -> Load:
     records, store = _parse(run, *READERS), run.current(STORE)
     items = government.government_items(government.prefer_state_rows(csv_feeds.usable(records)), current_year, run.time)
     sources, loaded, _ = in_parallel(
-        lambda: run.record("source_reports", government.source_report(of_kind(run.read("source_files"), *READERS), records)),
-        lambda: run.record("government_items", with_outcome(items, store).drop("is_change")),
+        lambda: run.record("source_reports", government.source_report(_sources(run), records)),
+        lambda: run.record("government_items", with_outcome(items, store)),
         lambda: run.record("skipped_records", csv_feeds.skipped(records)),
     )
     return Load(records, sources, loaded, run.write(STORE, put_items(store, loaded)))
@@ -96,12 +100,13 @@ def government_refresh_workflow(
 ) -> DataFrame:
     """Load the government files, score the table as written, and tell each calendar how it went."""
     run = Run.start(spark, "government_refresh", source, output, run_time, current_year, threshold)
-    with run.reporting_failure(of_kind(run.read("source_files"), *READERS)):
+    with run.reporting_failure(_sources(run)):
         load = _load(run, current_year or run.time.year)
     winners = government.prefer_state_rows(csv_feeds.usable(load.records))
     scores = score_and_publish(run, load.store, threshold).select("calendar_id", "quality_score")
     score = or_zero("quality_score")
     summary = government.fetch_summary(load.sources, winners, load.items).join(scores, "calendar_id", "left")
-    report = run.record("government_reports", summary.withColumns({"quality_score": score, "accepted": score >= threshold}))
+    decision = {"quality_score": score, "accepted": score >= threshold}
+    report = run.record("government_reports", summary.withColumns(decision))
     run.notify(report, F.when(F.col("accepted"), "success").otherwise("failure"))
     return report

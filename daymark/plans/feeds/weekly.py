@@ -145,7 +145,7 @@ def holiday_store_upsert(
     store = run.current(STORE)
     items = feed.latest_items(feed.usable_records(run.read("holiday_feed"), *(years or _last_and_this_year(run))))
     kept = delete_keys(store, items, ITEM_KEY).withColumn("outcome", F.lit("kept"))
-    return run.write(STORE, union_all(kept, with_outcome(items, store).drop("is_change"))).select(
+    return run.write(STORE, union_all(kept, with_outcome(items, store))).select(
         *ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", "country", "is_fixed", "outcome", "record_id"
     )
 
@@ -171,13 +171,13 @@ def weekly_refresh_workflow(
         )
     valid_holiday = validation.passes(validation.holiday_checks(iso_text("holiday_date")))
     valid_zone = validation.passes(validation.zone_checks(F.col("utc_offset")))
-    score = F.col("quality_score")
+    scores, score = score_and_publish(run, holidays.keyed, threshold), F.col("quality_score")
     counts = tally(
         ["calendar_id"],
         (calendars, {}),
         (holidays.extract, {"holidays_staged": True, "holidays_valid": valid_holiday}),
         (zones.extract, {"zones_staged": True, "zones_valid": valid_zone}),
-        (score_and_publish(run, holidays.keyed, threshold), {"store_items": F.col("total_records"), "quality_score": score}),
+        (scores, {"store_items": F.col("total_records"), "quality_score": score}),
     )
     decision = {"quality_score": score.cast("int"), "recommendation": quality.recommendation(score >= threshold)}
     report = run.record("weekly_reports", counts.withColumns(decision))

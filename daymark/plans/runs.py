@@ -77,7 +77,9 @@ class Run:
         written = self.table(table).latest(schema_of(table) if is_input else None, before=self.id)
         return self.read(table) if written is None and is_input else written
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet") -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
+    ) -> DataFrame:
         """Write a table's next version, or a log's next entry, and return the rows as written."""
         return self.table(table, format).write(rows, self.id, partition_by)
 
@@ -97,7 +99,8 @@ class Run:
 
     def mark_success(self, records: DataFrame) -> None:
         """Write the marker that tells consumers that everything else has been written."""
-        self.record("success_markers", records.agg(F.lit("SUCCESS").alias("status"), F.count("*").alias("record_count")))
+        marker = records.agg(F.lit("SUCCESS").alias("status"), F.count("*").alias("record_count"))
+        self.record("success_markers", marker)
 
     @contextmanager
     def reporting_failure(self, calendars: DataFrame) -> Iterator[None]:
@@ -105,7 +108,8 @@ class Run:
         try:
             yield
         except Exception as error:
-            failed = calendars.select("calendar_id").distinct().withColumn("error", F.lit(f"{type(error).__name__}: {error}"))
+            reason = F.lit(f"{type(error).__name__}: {error}".splitlines()[0])
+            failed = calendars.select("calendar_id").distinct().withColumn("error", reason)
             try:
                 self.step("failure").notify(failed, "failure")
             except Exception:

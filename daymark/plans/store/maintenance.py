@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from daymark.functions.keys import under_years
 from daymark.functions.text import comma_joined
-from daymark.operators.calendars.rules import statutory_counts, statutory_items
+from daymark.operators.calendars.rules import STATUTORY_SOURCE, statutory_counts, statutory_items
 from daymark.operators.holidays import deduplication, inventory, maintenance
-from daymark.operators.holidays.items import ITEM_KEY, STORE, put_items, with_outcome
+from daymark.operators.holidays.items import ITEM_KEY, STORE, changed_items, put_items, with_outcome
 from daymark.operators.keyed import delete_keys
 from daymark.operators.tallies import tally
 from daymark.plans.runs import REPORTING_TIME, Run, Years, served_years
@@ -42,7 +42,9 @@ def store_deduplication(
     run = Run.start(spark, "store_deduplication", source, output, run_time)
     table, _ = deduplicate(run, run.current(STORE))
     regions = comma_joined("regions").alias("regions")
-    return table.select(*ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", regions, "item_version", "merged_from")
+    return table.select(
+        *ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", regions, "item_version", "merged_from"
+    )
 
 
 def legacy_key_migration(
@@ -80,7 +82,8 @@ def statutory_calendar_load(
     store = run.current(STORE)
     items = statutory_items(store, [country], *years, run.time)
     loaded = run.record("statutory_items", with_outcome(items, store))
-    written = run.write(STORE, put_items(store, loaded.where("is_change")))
+    changed = changed_items(loaded, store.where(F.col("data_source") == STATUTORY_SOURCE))
+    written = run.write(STORE, put_items(store, changed))
     verified = run.record("load_verifications", inventory.verify_load(written, country, *years))
     national, regional = statutory_counts(country, *years)
     if not verified.where((F.col("national_holidays") < national) | (F.col("state_holidays") < regional)).isEmpty():

@@ -31,7 +31,8 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
 
     Unusable records go to ``invalid_records``. The state is one key per distinct holiday.
     """
-    passed, invalid = (OutputTable(feed.sparkSession, f"{output}/{log}") for log in ("distinct_holidays", "invalid_records"))
+    passed = OutputTable(feed.sparkSession, f"{output}/distinct_holidays")
+    invalid = OutputTable(feed.sparkSession, f"{output}/invalid_records")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
@@ -50,7 +51,9 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
     return StreamingJob(first_seen, pass_on)
 
 
-def stream_holiday_dedup(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_holiday_dedup(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Each distinct holiday of the feed once, after streaming all its records."""
     output = replay(spark, source, "holiday_feed", F.col("record_id"), pass_on_new_holidays, output, batches)
     return OutputTable(spark, f"{output}/distinct_holidays").log()
@@ -83,7 +86,9 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
     return StreamingJob(check_records(feed.drop("note")), merge)
 
 
-def stream_holiday_merge(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_holiday_merge(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Every item that received a record, with what the records did to it, after streaming the whole feed."""
 
     def merge(feed: DataFrame, folder: str) -> StreamingJob:
@@ -92,4 +97,5 @@ def stream_holiday_merge(spark: SparkSession, source: str, output: str | None =
     output = replay(spark, source, "holiday_feed", F.col("record_id"), merge, output, batches)
     effects = OutputTable(spark, f"{output}/merge_effects").log()
     totals = effects.groupBy(ITEM_KEY).agg(*(F.sum(name).alias(name) for name in revisions.EFFECTS))
-    return live_store(spark, output).read().select(*ITEM_KEY, *revisions.REVISABLE, "item_version").join(totals, ITEM_KEY)
+    items = live_store(spark, output).read()
+    return items.select(*ITEM_KEY, *revisions.REVISABLE, "item_version").join(totals, ITEM_KEY)

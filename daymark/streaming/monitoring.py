@@ -55,7 +55,9 @@ def keep_dashboard_statistics(points: DataFrame, output: str, lateness: timedelt
     return StreamingJob(metrics.with_mean(samples.groupBy(*table.keys).agg(*metrics.statistics())), refresh, "update")
 
 
-def stream_metric_rollup(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_metric_rollup(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The dashboards' statistics after streaming all metric samples."""
     output = replay(spark, source, "metric_points", F.col("ts"), keep_dashboard_statistics, output, batches)
     return dashboard_statistics(spark, output).read()
@@ -116,10 +118,13 @@ class ErrorAlarms:
         if after is not None:
             changes = changes.where(period < after.scalar())
         changed_at = start_of_period(period + 1, FIVE_MINUTES).alias("changed_at")
-        self.log.write(changes.select("endpoint", changed_at, "new_state", F.col("count").alias("server_errors")), label)
+        server_errors = F.col("count").alias("server_errors")
+        self.log.write(changes.select("endpoint", changed_at, "new_state", server_errors), label)
 
 
-def stream_error_alarms(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_error_alarms(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Every time an endpoint's server-error alarm was raised or cleared, after streaming all calls."""
 
     def watch(events: DataFrame, folder: str) -> StreamingJob:
@@ -138,13 +143,16 @@ def keep_job_status(runs: DataFrame, output: str) -> StreamingJob:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         carried = recent_runs.latest(batch.schema, before=label)
-        recent = recent_runs.write(run_log.since_last_success(batch if carried is None else carried.union(batch)), label)
+        known = batch if carried is None else carried.union(batch)
+        recent = recent_runs.write(run_log.since_last_success(known), label)
         status.write(run_log.job_status(recent, now=recent.agg(F.max("start_time")).scalar()), label)
 
     return StreamingJob(runs.select(*run_log.JOB, "start_time", "run_status"), refresh)
 
 
-def stream_overdue_jobs(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_overdue_jobs(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Each job's last success and whether it is overdue, after streaming all run records."""
     output = replay(spark, source, "etl_runs", F.col("start_time"), keep_job_status, output, batches)
     return OutputTable(spark, f"{output}/job_status").latest()

@@ -52,7 +52,8 @@ def _append_new_calls(log: OutputTable, batch: DataFrame, batch_id: int) -> Data
 def usage_counters(spark: SparkSession, output: str) -> LiveTotals:
     """The table that ``keep_usage_counters`` keeps."""
     aggregates = {"calls": F.sum, "total_bytes": F.sum, "last_call_at": F.max}
-    return LiveTotals(spark, f"{output}/usage_counters", ["user_id", "period_kind", "period_start"], aggregates=aggregates)
+    keys = ["user_id", "period_kind", "period_start"]
+    return LiveTotals(spark, f"{output}/usage_counters", keys, aggregates=aggregates)
 
 
 def keep_usage_counters(events: DataFrame, output: str) -> StreamingJob:

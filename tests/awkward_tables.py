@@ -24,7 +24,10 @@ DATES = [
     *(date(2023, 12, 31), date(2024, 2, 29), date(2024, 12, 31), date(2025, 1, 1), date(2026, 12, 27)),
     *(date(2026, 12, 28), date(2027, 12, 25), date(2028, 1, 1), date(1969, 12, 28)),
 ]
-BAD_DATES = [None, "", "2025-02-29", "2025-1-1", " 2025-04-25", "2025-04-25\n", "2025-04-25T00:00", "0000-01-01", "2025"]
+BAD_DATES = [
+    *("2025-02-29", "0000-01-01", "2025-1-1", "2025"),
+    *(" 2025-04-25", "2025-04-25\n", "2025-04-25T00:00", "", None),
+]
 COUNTRIES = [*["AU"] * 12, "UK", "UK", "DE", "GB", "au", "AU ", "A/U=#", "007", "", None]
 ASKED_COUNTRIES = [*["AU"] * 8, "au", "gb", "UK", "DE", "FR", "XX", " AU", "", None]
 REGIONS = [*STATES, *STATES, "ALL", "all", "nsw", "Vic", "NSW ", "XX", "süd", "", None]
@@ -39,6 +42,9 @@ ZONES = [
 ]
 CITIES = ["Perth", "Brisbane", "perth", "Köln", "", None]
 NUMBERS = ["true", "True", "NaN", "Infinity", "1e999", "1d", "0x10", " 5", "5\n", "٥", ".", "-", "1.2.3", "", None]
+YEAR_TEXTS = ["2025", "2026", "+02025"] * 8 + ["2015", "2014", "2036", "2025.0", "9" * 30, "", None]
+DAYS_TEXTS = ["1", "-1", "+5", "-7", "365", "-365", "0" * 30 + "2"] * 6 + ["366", "-00", *NUMBERS]
+REQUEST_KINDS = ["holidays", "add_days", "days_between", "zone_point", "zone_search", "revoke_key"]
 
 # Instants at which days, months, retention and summer time change, and one before 1970.
 EDGES = [
@@ -171,7 +177,8 @@ def _csv_document(random: Random, kind: str) -> str:
     if national:
         usual = ["Date", "Holiday Name", "Jurisdiction"]
         return _csv(random, random.choice([usual, usual, [*usual, "Information"], usual[::-1], usual[:2]]), value)
-    return _csv(random, random.sample(["DATE", "Day", "holiday_date", "Name", "significance", " name", "Area"], 3), value)
+    headers = ["DATE", "Day", "holiday_date", "Name", "significance", " name", "Area"]
+    return _csv(random, random.sample(headers, 3), value)
 
 
 def _json_document(random: Random, kind: str) -> str:
@@ -183,7 +190,8 @@ def _json_document(random: Random, kind: str) -> str:
             return random.choice(odd_values)
         if kind == "holiday_json":
             day = _date_text(random) if dirt else "2024-02-29"
-            members = {"date": day, "name": random.choice(NAMES), "type": random.choice(TYPES), "regions": _regions(random)}
+            members = {"date": day, "name": random.choice(NAMES), "type": random.choice(TYPES)}
+            members["regions"] = _regions(random)
         else:
             members = {"timezone": random.choice(ZONES), "city": random.choice(CITIES), "lat": -33.5, "lng": 151}
             members["utcOffset"] = random.choice([9.5, 0, 36000])
@@ -198,7 +206,8 @@ def _json_document(random: Random, kind: str) -> str:
 
 def _source_file(random: Random, number: int) -> Row:
     kind = random.choice(["national_csv", "state_csv", "holiday_json", "zone_json"])
-    labels = ["2025", "2025", "2026", "2024", "20255", "2025\n", None] if kind == "national_csv" else ["nsw", "VIC", "", None]
+    years = ["2025", "2025", "2026", "2024", "20255", "2025\n", None]
+    labels = years if kind == "national_csv" else ["nsw", "VIC", "", None]
     body = (_csv_document if kind.endswith("csv") else _json_document)(random, kind)
     return {
         "file_id": number,
@@ -223,18 +232,18 @@ def _request(random: Random, number: int) -> Row:
 
     return {
         "request_id": number,
-        "request_kind": random.choice(["holidays", "add_days", "days_between", "zone_point", "zone_search", "revoke_key"]),
+        "request_kind": random.choice(REQUEST_KINDS),
         "ts": _instant(random),
         "user_id": random.randint(1, 4),
         "calendar_id": random.choice([1, 1, 2, 2, 3, 99]),
         "country": random.choice(ASKED_COUNTRIES),
         "region_code": random.choice([None, random.choice(REGIONS)]),
-        "year_text": random.choice(["2025", "2026", "+02025"] * 8 + ["2015", "2014", "2036", "2025.0", "9" * 30, "", None]),
+        "year_text": random.choice(YEAR_TEXTS),
         "month_text": random.choice([None, None, "", "4", "012", random.choice(["0", "13", *NUMBERS])]),
         "holiday_type": random.choice([None, random.choice(TYPES)]),
         "start_text": day(),
         "end_text": day(),
-        "days_text": random.choice(["1", "-1", "+5", "-7", "365", "-365", "0" * 30 + "2"] * 6 + ["366", "-00", *NUMBERS]),
+        "days_text": random.choice(DAYS_TEXTS),
         "lat": degrees(90),
         "lng": degrees(180),
         "timezone": random.choice([None, None, random.choice(ZONES)]),
@@ -285,14 +294,16 @@ def _calls(random: Random) -> list[Row]:
 def _log_line(random: Random, number: int) -> Row:
     names = ["Timeout", "timeout", "Überlauf", "", 5, None, {"name": "Inner"}]
     error = random.choice([{"name": random.choice(names)}] * 6 + ["Timeout", [{"name": "Listed"}], None])
-    fields = {"level": random.choice(["ERROR", "error"]), "error": error, "query": {"country": random.choice(COUNTRIES)}}
+    query = {"country": random.choice(COUNTRIES)}
+    fields = {"level": random.choice(["ERROR", "error"]), "error": error, "query": query}
     fields |= {"country": "DE", "headers": {"x-api-key": f"made-up-{random.randint(1, 14)}"}}
     text = json.dumps(fields, separators=random.choice([(",", ":"), (",", ":"), (", ", ": ")]), ensure_ascii=False)
+    malformed = [text[:-9], f"{text} and more", f"[{text}]", json.dumps(text), "ERROR", None]
     return {
         "log_id": number,
         "ts": _instant(random),
         "service": random.choice(["holidays", "business-days", "timezone", "authorizer", "fetcher"]),
-        "message": random.choice([text] * 5 + [text[:-9], f"{text} and more", f"[{text}]", json.dumps(text), "ERROR", None]),
+        "message": random.choice([text] * 5 + malformed),
         "duration_ms": random.choice([1000, 1000.5, 2500, float("nan"), float("inf"), None]),
     }
 
@@ -318,7 +329,7 @@ def _run(random: Random, number: int) -> Row:
         "calendar_id": random.randint(1, 25),
         "run_type": random.choice(["holiday_etl", "government_fetch", ""]),
         "start_time": start,
-        "end_time": random.choice([start, start - TICK, start + timedelta(seconds=1.5), start + timedelta(minutes=14), None]),
+        "end_time": random.choice([*(start + timedelta(seconds=seconds) for seconds in (0, -1e-6, 1.5, 840)), None]),
         "run_status": random.choice(["completed", "completed", "Completed", "failed", "running", None]),
         "counters": random.choice([counters, counters, None]),
     }
@@ -376,6 +387,8 @@ def generate(seed: int) -> dict[str, list[Row]]:
         "metric_points": [_sample(random) for _ in range(2500)],
         "etl_runs": rows(_run, 400),
         "orders": [{"o_orderkey": number, "o_orderdate": shipping_day()} for number in range(300)],
-        "lineitem": redelivered([{"l_orderkey": random.randint(20, 320), "l_shipdate": shipping_day()} for _ in range(900)]),
+        "lineitem": redelivered(
+            [{"l_orderkey": random.randint(20, 320), "l_shipdate": shipping_day()} for _ in range(900)]
+        ),
     }
     return {name: random.sample(table, len(table)) for name, table in tables.items()}

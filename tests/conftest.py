@@ -16,9 +16,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, so that any dependence on the session's zone shows."""
+    """A session that refuses joins without a key, in a zone far from UTC so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",

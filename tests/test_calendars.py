@@ -50,7 +50,8 @@ def statutory(spark):
 
 def _requests(make_table, kind, columns, cases):
     common = {"request_kind": kind, "calendar_id": 0, "country": "AU", "region_code": "NSW"}
-    return make_table("api_requests", [{**common, "request_id": n, **dict(zip(columns, case))} for n, case in enumerate(cases)])
+    rows = [{**common, "request_id": number, **dict(zip(columns, case))} for number, case in enumerate(cases)]
+    return make_table("api_requests", rows)
 
 
 def test_known_walks_over_the_statutory_calendar(make_table, statutory):
@@ -102,7 +103,11 @@ def _series_dates(source):
 
 
 def _follows_a_rule(days):
-    views = (lambda d: (d.month, d.day), lambda d: (d.month, d.weekday(), (d.day - 1) // 7), lambda d: d - easter(d.year))
+    views = (
+        lambda day: (day.month, day.day),
+        lambda day: (day.month, day.weekday(), (day.day - 1) // 7),
+        lambda day: day - easter(day.year),
+    )
     return any(len({view(day) for day in days}) == 1 for view in views)
 
 
@@ -134,5 +139,6 @@ def test_predictions_hold_on_the_held_out_year(spark, sample):
 
 def test_predictions_do_not_look_at_the_year_they_predict(spark, sample):
     store = read_table(spark, sample, "holiday_store")
-    blind, informed = (prediction.predict_dates(items, 2027) for items in (store.where(F.year("holiday_date") < 2027), store))
+    informed = prediction.predict_dates(store, 2027)
+    blind = prediction.predict_dates(store.where(F.year("holiday_date") < 2027), 2027)
     assert tuples_of(blind.drop("actual_date")) == tuples_of(informed.drop("actual_date"))

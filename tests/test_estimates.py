@@ -45,8 +45,10 @@ def test_estimated_users_are_near_the_true_numbers(spark, source):
 def test_sketches_keep_their_error_when_groups_outgrow_them(spark):
     size = 300_000
     columns = {"endpoint": F.lit("/holidays"), "tier": F.lit("free"), "ts": F.lit(at("2025-03-01"))}
-    events = spark.range(size).withColumns({**columns, **dict.fromkeys(("event_id", "user_id", "response_ms"), F.col("id"))})
-    (percentiles,), (users,) = rows_of(latency.estimate_percentiles(events)), rows_of(metering.estimate_active_users(events))
+    columns |= dict.fromkeys(("event_id", "user_id", "response_ms"), F.col("id"))
+    events = spark.range(size).withColumns(columns)
+    (percentiles,) = rows_of(latency.estimate_percentiles(events))
+    (users,) = rows_of(metering.estimate_active_users(events))
     assert all(abs(percentiles[f"p{p}_ms"] - size * p / 100) <= size / 1000 for p in latency.PERCENTS)
     assert abs(users["daily_users"] - size) <= 0.03 * size
 
@@ -56,7 +58,8 @@ def test_planted_anomalies_are_found_and_little_else(spark, make_source):
     for calendar in range(40):
         size = random.choice([50, 2_000, 1_000_000])
         for week in range(15):
-            values = {"extracted": size * random.uniform(0.9, 1.1), "duration_seconds": random.uniform(200, 400), "errors": 0}
+            values = {"extracted": size * random.uniform(0.9, 1.1), "duration_seconds": random.uniform(200, 400)}
+            values["errors"] = 0
             run_id, start = f"{calendar}-{week}", at("2025-03-03") + timedelta(weeks=week)
             if random.random() < 0.05:
                 planted[run_id] = measure = random.choice(list(values))

@@ -67,7 +67,8 @@ def test_csv_round_trips_whatever_the_fields_hold(evaluate):
 
     tables = [[[field() for _ in range(random.randint(1, 4))] for _ in range(random.randint(0, 5))] for _ in range(300)]
     tables.append([['"' * 50_000, "x" * 50_000], ["y"] * 20_000])
-    parsed = F.transform(csv_text.csv_records(VALUE), lambda line: F.transform(csv_text.csv_fields(line), csv_text.unquoted))
+    records = csv_text.csv_records(VALUE)
+    parsed = F.transform(records, lambda record: F.transform(csv_text.csv_fields(record), csv_text.unquoted))
     assert evaluate(parsed, map(written, tables)) == tables
 
 
@@ -89,7 +90,8 @@ def test_upper_case_is_unicodes_full_mapping(evaluate):
 
 
 def test_a_key_names_a_country_only_under_the_dates_own_year(evaluate):
-    partitions = ["COUNTRY#AU#2025", "COUNTRY#A#B#2025", "COUNTRY#AU#2024", "COUNTRY#2025", "COUNTRY#AU", "country#AU#2025"]
+    partitions = ["COUNTRY#AU#2025", "COUNTRY#A#B#2025"]
+    partitions += ["COUNTRY#AU#2024", "COUNTRY#2025", "COUNTRY#AU", "country#AU#2025"]
     assert evaluate(keys.keyed_country(VALUE, F.lit(date(2025, 1, 1))), partitions) == ["AU", "A#B", *[None] * 4]
 
 

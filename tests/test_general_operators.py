@@ -35,7 +35,8 @@ def test_earlier_max_equals_a_window_over_the_group(skewed):
 
 def test_trailing_sums_reach_across_blocks(skewed):
     plain = F.sum("value").over(Window.partitionBy("key").orderBy("id").rangeBetween(-6, 0))
-    assert_rows(ordering.trailing_sum(skewed, ["key"], "id", 7, F.col("value"), "sum"), tuples_of(skewed.select("*", plain)))
+    summed = ordering.trailing_sum(skewed, ["key"], "id", 7, F.col("value"), "sum")
+    assert_rows(summed, tuples_of(skewed.select("*", plain)))
 
 
 def test_ranks_run_on_across_partitions(skewed, settings):
@@ -55,7 +56,8 @@ def test_a_lookup_between_two_aggregations_is_still_split(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(90_000, numPartitions=8).withColumn("key", key)
     table = spark.range(50).groupBy(F.col("id").cast("int").cast("bigint").alias("key")).count()
     totals = joins.lookup(rows, table, ["key"]).groupBy("key").agg(F.sum("count"), F.max("id"))
     assert (0, 30_000, 89_997) in [tuple(row) for row in totals.collect()]

@@ -116,14 +116,16 @@ def test_a_failed_load_is_reported_and_stops_the_later_stages(run, table):
     with stopping_at(STORE), pytest.raises(Stopped):
         run("unified_refresh_workflow")
     notices = rows_of(table("notices").log())
-    assert {(row["notice"], json.loads(row["details"])["error"].split(":")[0]) for row in notices} == {("failure", "Stopped")}
+    told = {(row["notice"], json.loads(row["details"])["error"]) for row in notices}
+    assert told == {("failure", f"Stopped: {STORE}")}
     assert not table(STORE).writes() and not table("deduplication_plans").writes()
 
 
 def test_unified_load_stamps_its_items_and_logs_its_counters(run, table):
     outcomes = dict(run("unified_holiday_etl").groupBy("outcome").count().collect())
     (write,) = table(STORE).writes()
-    assert table(STORE).latest().where(F.col("etl_run_id") == write.label).count() == outcomes["new"] + outcomes["updated"]
+    stamped = table(STORE).latest().where(F.col("etl_run_id") == write.label)
+    assert stamped.count() == outcomes["new"] + outcomes["updated"]
     log = table("run_log").log()
     assert _total(log, "counters.transformed") == sum(outcomes.values())
     assert _total(log, "counters.errors") > 0
@@ -139,7 +141,8 @@ def test_government_load_accounts_for_every_source_and_adds_nothing_twice(run, t
     assert {failure for (failure,) in tuples_of(report, "failure")} == {None, "no_answer", "http_error", "no_body"}
     problems = {problem for (problem,) in tuples_of(table("skipped_records").log(), "problem")}
     assert problems >= {"bad_label", "no_date_column", "no_name_column", "short_record", "bad_date", "too_old"}
-    assert tuples_of(run("government_feed_load", run_time=NEXT_DAY).groupBy("outcome").count()) == [("replaced", loaded)]
+    again = run("government_feed_load", run_time=NEXT_DAY)
+    assert tuples_of(again.groupBy("outcome").count()) == [("replaced", loaded)]
     assert table(STORE).latest().where(F.col("last_updated") == NEXT_DAY).count() == loaded
 
 
@@ -177,7 +180,8 @@ def test_a_cleanup_marks_what_it_stamps_and_is_audited_once(run, table):
 
 def test_quick_repair_finds_nothing_left_that_it_could_fix(run, table):
     run("quick_store_repair")
-    before, after = (table("repair_counts").log().where(F.col("job_name") == f"{when}_repair") for when in ("before", "after"))
+    counts = table("repair_counts").log()
+    before, after = (counts.where(F.col("job_name") == step) for step in ("before_repair", "after_repair"))
     for issue in ("miscased_items", "sourceless_items"):
         assert _total(before, issue) > _total(after, issue) == 0
     assert _total(before, "duplicated_national_holidays") == _total(after, "duplicated_national_holidays") > 0
@@ -217,5 +221,6 @@ def test_retention_writes_each_kept_call_once(run, table):
 
 def test_every_holiday_request_is_answered_or_set_aside(run, table, awkward):
     answered = run("holiday_lookup").select("request_id").distinct()
-    asked = sorted((row["request_id"],) for row in stored_rows(awkward, "api_requests") if row["request_kind"] == "holidays")
+    requests = stored_rows(awkward, "api_requests")
+    asked = sorted((row["request_id"],) for row in requests if row["request_kind"] == "holidays")
     assert tuples_of(answered.union(table("rejected_requests").log().select("request_id"))) == asked

@@ -39,7 +39,8 @@ def _replay_quotas(source):
     keys = {key["api_key"]: key for key in sorted(stored_rows(source, "api_keys"), key=lambda key: -key["key_id"])}
     used = Counter()
     for call in _calls(source, "ts", "event_id"):
-        holder = {**call, "is_active": True, "expires_at": None} if call["api_key"] is None else keys.get(call["api_key"])
+        signed_in = {**call, "is_active": True, "expires_at": None}
+        holder = signed_in if call["api_key"] is None else keys.get(call["api_key"])
         if holder is None:
             yield call["event_id"], None, None, "unknown_key"
         elif not holder["is_active"]:

@@ -1,7 +1,6 @@
 """Output tables, documents read from files, the shared folder and the command line."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -42,7 +41,8 @@ def test_configured_sources_are_read_from_saved_files(spark, tmp_path):
     files = documents.read_documents(configured, str(tmp_path))
     assert_rows(files.select("file_id", documents.fetch_failure()), [(1, None), (2, "http_error")])
     rows = csv_feeds.usable(csv_feeds.read_state_records(files))
-    assert tuples_of(rows, "holiday_date", "holiday_name", "region_code") == [(date(2025, 11, 4), "Melbourne Cup Day", "VIC")]
+    read = tuples_of(rows, "holiday_date", "holiday_name", "region_code")
+    assert read == [(date(2025, 11, 4), "Melbourne Cup Day", "VIC")]
 
 
 def _session_on(master, folder):

@@ -1,16 +1,22 @@
 """Every result that SQL can state equals what that SQL gives in another engine."""
 
+from functools import partial
+
 import pytest
 
 from daymark.catalog import entry_points
 from daymark.plans.statements import has_statement, statement
+from daymark.session import in_parallel
 from tests.support import assert_table, run_sql
 
 STATED = {name: job for name, job in entry_points().items() if has_statement(name)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_statement(spark, source, name):
-    expected = run_sql(source, statement(name))
-    assert expected.num_rows > 0
-    assert_table(STATED[name](spark, source), expected)
+def test_result_equals_its_statement(spark, sample, awkward, name):
+    def compare(source):
+        expected = run_sql(source, statement(name))
+        assert expected.num_rows > 0
+        assert_table(STATED[name](spark, source), expected)
+
+    in_parallel(partial(compare, sample), partial(compare, awkward))

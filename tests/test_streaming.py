@@ -70,7 +70,8 @@ def test_job_status_takes_runs_that_arrive_late(spark, awkward, output, feed):
     runs, recent = read_table(spark, awkward, "etl_runs"), F.col("start_time") > at("2025-05-01")
     for part in (recent & ~F.col("run_id").startswith("a"), ~recent, recent & F.col("run_id").startswith("a")):
         feed("etl_runs", monitoring.keep_job_status, runs.where(part))
-    assert_table(OutputTable(spark, f"{output}/job_status").latest(), run_sql(awkward, statement("stream_overdue_jobs")))
+    status = OutputTable(spark, f"{output}/job_status").latest()
+    assert_table(status, run_sql(awkward, statement("stream_overdue_jobs")))
 
 
 def test_an_alarm_is_logged_once_no_call_can_change_it(spark, output, feed, make_table):

@@ -42,8 +42,10 @@ def test_staged_zones_equal_enriching_each_record_by_itself(spark, source):
 
 
 def test_boxes_too_many_to_broadcast_give_the_same_answers(spark, source):
-    points, boxes = validate_point_requests(read_table(spark, source, "api_requests")), read_table(spark, source, "zone_boxes")
-    joined, broadcast = coordinates.with_first_box(points, boxes, broadcast_rows=0), coordinates.with_first_box(points, boxes)
+    points = validate_point_requests(read_table(spark, source, "api_requests"))
+    boxes = read_table(spark, source, "zone_boxes")
+    broadcast = coordinates.with_first_box(points, boxes)
+    joined = coordinates.with_first_box(points, boxes, broadcast_rows=0)
     assert tuples_of(joined, "request_id", "box.box_id") == tuples_of(broadcast, "request_id", "box.box_id")
 
 
@@ -61,6 +63,6 @@ def test_crowded_cells_get_the_same_answers_as_quiet_ones(spark, awkward):
 def test_hits_do_not_prolong_a_cells_answer(spark):
     days = [0, 29, 30, 59, 61, 61]
     rows = [(n, JANUARY + timedelta(day), 0.001 * (n % 2), 0.0, f"zone {n % 2}") for n, day in enumerate(days)]
-    points = spark.createDataFrame(rows, "request_id bigint, ts timestamp, latitude double, longitude double, timezone string")
+    points = spark.createDataFrame(rows, ["request_id", "ts", "latitude", "longitude", "timezone"])
     answers = tuples_of(cell_cache.answer_by_cell(points), "request_id", "answered_by", "differs")
     assert answers == [(0, 0, False), (1, 0, True), (2, 2, False), (3, 2, True), (4, 4, False), (5, 4, True)]
