@@ -18,28 +18,28 @@ _MOST_DAYS_A_YEAR = 366
 _FEWEST_BUSINESS_DAYS_A_YEAR = 240
 
 
-def _year_span(dates: DataFrame) -> range:
-    """The years from the earliest through the latest date of a one-column table."""
+def _years_of(dates: DataFrame) -> set[int]:
+    """The years that occur in a one-column table of dates; however long the table, they are few."""
     (day,) = dates.columns
-    first, last = dates.agg(F.year(F.min(day)), F.year(F.max(day))).first()
-    return range(0) if first is None else range(first, last + 1)
+    return {year for (year,) in dates.dropna().select(F.year(day)).distinct().collect()}
 
 
-def day_calendar(spark: SparkSession, years: range, country: str, region: str) -> DataFrame:
+def day_calendar(spark: SparkSession, years: set[int], country: str, region: str) -> DataFrame:
     """One row per ``day`` of the years, with ``is_business_day`` and a ``business_no``.
 
-    That number counts the business days through the day, so differences of it are business-day spans.
-    The table grows with the years alone, and the only running total is over one row per year.
+    That number counts the business days through the day, also those of any years in between, so its
+    differences are business-day spans. The only running total is over one row per year.
     """
     year, closed = F.col("holiday_year"), F.col("_closed")
     days_of_year = F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))
     position = workdays.position_of("day")
     return (
-        statutory_holidays(spark, [country], years.start, years.stop - 1)
+        statutory_holidays(spark, [country], min(years, default=1), max(years, default=0))
         .where(applies_to("regions", F.lit(region)))
         .groupBy(year)
         .agg(workdays.closed_positions(F.collect_list("holiday_date")).alias("_closed"))
         .withColumn("_closed_before", or_zero(F.sum(F.array_size(closed)).over(earlier([], year))))
+        .where(year.isin(sorted(years)))
         .withColumn("day", F.explode(days_of_year))
         .select(
             "day",
@@ -56,8 +56,8 @@ def due_dates(
     if days < 1:
         raise ValueError("A due date lies at least one business day after the order.")
     dated = orders.select("o_orderkey", F.col("o_orderdate").cast("date").alias("order_date"))
-    ordered_in = _year_span(dated.select("order_date"))
-    years = range(ordered_in.start, ordered_in.stop + days // _FEWEST_BUSINESS_DAYS_A_YEAR + 1)
+    years_ahead = range(days // _FEWEST_BUSINESS_DAYS_A_YEAR + 2)
+    years = {year + ahead for year in _years_of(dated.select("order_date")) for ahead in years_ahead}
     calendar = day_calendar(orders.sparkSession, years, country, region)
     weekdays = workdays.position_of("due_date") - workdays.position_of("order_date")
     terms = (
@@ -84,7 +84,7 @@ def lead_times(
     """
     dated = orders.select("o_orderkey", F.col("o_orderdate").cast("date").alias("ordered"))
     shipments = lines.select(F.col("l_orderkey").alias("o_orderkey"), F.col("l_shipdate").cast("date").alias("shipped"))
-    years = _year_span(dated.select("ordered").union(shipments.select("shipped")))
+    years = _years_of(dated.select("ordered").union(shipments.select("shipped")))
     calendar = day_calendar(orders.sparkSession, years, country, region).select(
         "day", F.struct("business_no", "is_business_day").alias("entry")
     )

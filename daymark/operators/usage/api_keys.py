@@ -52,21 +52,26 @@ def identify_callers(events: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def add_key_usage(keys: DataFrame, events: DataFrame) -> DataFrame:
-    """The key table with the calls made while a key was usable added to it, and counted as ``new_calls``."""
-    calls = distinct_calls(events.where(F.col("api_key").isNotNull()), "api_key", "ts")
-    usage = (
-        lookup(calls, _keys_by_text(keys), ["api_key"], "inner")
-        .where(is_usable(F.col("ts")))
-        .groupBy("key_id")
-        .agg(F.count("*").alias("new_calls"), F.max("ts").alias("_last_call"))
-    )
+def key_uses(keys: DataFrame, events: DataFrame) -> DataFrame:
+    """The events made with a key while it was usable, each with that ``key_id``."""
+    keyed = lookup(events, _keys_by_text(keys), ["api_key"], "inner")
+    return keyed.where(is_usable(F.col("ts"))).select("event_id", "key_id", "ts")
+
+
+def add_key_usage(keys: DataFrame, uses: DataFrame) -> DataFrame:
+    """Bring the key table up to date with all distinct ``key_uses`` so far.
+
+    Each key notes how many of them it includes, and only the ``new_calls`` beyond these are added.
+    """
+    totals = uses.groupBy("key_id").agg(F.count("*").alias("_calls"), F.max("ts").alias("_last_call"))
+    new_calls = or_zero("_calls") - or_zero("metered_calls")
     updates = {
-        "new_calls": or_zero("new_calls"),
-        "usage_count": or_zero("usage_count") + or_zero("new_calls"),
+        "new_calls": new_calls,
+        "metered_calls": or_zero("_calls"),
+        "usage_count": or_zero("usage_count") + new_calls,
         "last_used_at": F.greatest("last_used_at", "_last_call"),
     }
-    return keys.join(usage, "key_id", "left").withColumns(updates).drop("_last_call")
+    return keys.join(totals, "key_id", "left").withColumns(updates).drop("_calls", "_last_call")
 
 
 def revocations(requests: DataFrame) -> DataFrame:

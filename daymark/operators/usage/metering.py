@@ -47,16 +47,16 @@ def is_retained(as_of: datetime, retention_days: int = RETENTION_DAYS) -> Column
     return F.col("ts") > F.lit(as_of - timedelta(days=retention_days))
 
 
-def retention_report(events: DataFrame, retained: Column) -> DataFrame:
-    """Per day: how many calls are kept and how many expire."""
-    return (
-        distinct_calls(events, "ts")
-        .groupBy(utc_date("ts").alias("usage_day"))
-        .agg(
-            F.count_if(retained).alias("kept_calls"),
-            F.count_if(~retained).alias("expired_calls"),
-            F.min(F.when(retained, F.col("ts"))).alias("oldest_kept"),
-        )
+def retention_report(kept_calls: DataFrame, expired_events: DataFrame) -> DataFrame:
+    """Per day: how many calls were kept and how many expired."""
+    kept = F.col("kept")
+    calls = kept_calls.select("ts", F.lit(True).alias("kept")).union(
+        distinct_calls(expired_events, "ts").select("ts", F.lit(False))
+    )
+    return calls.groupBy(utc_date("ts").alias("usage_day")).agg(
+        F.count_if(kept).alias("kept_calls"),
+        F.count_if(~kept).alias("expired_calls"),
+        F.min(F.when(kept, F.col("ts"))).alias("oldest_kept"),
     )
 
 

@@ -73,7 +73,8 @@ STANDARD_PLAN = UsagePlan()
 def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Carry the balance along chains of slots that arrive in order, and mark the openings that are known.
 
-    A chain that starts from an unknown balance carries a lower bound, until that too overflows.
+    A slot caps the balance at its ceiling, lifts it to its highest demand and adds its net gain up to the
+    next slot. A chain that starts from an unknown balance carries a lower bound, until that too overflows.
     """
     balance, exact = 0, False
     for slots in batches:
@@ -86,7 +87,9 @@ def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known.append(exact)
             exact = exact or balance >= ceiling
             balance = min(balance, ceiling)
-            balance = max(balance, highest + (balance - highest) % TOKEN if exact else highest) + net_gain
+            # Refusals hand back whole tokens, so the fraction of a token survives the lift.
+            fraction = (balance - highest) % TOKEN if exact else 0
+            balance = max(balance, highest + fraction) + net_gain
         yield slots.assign(_opening=openings, _known=known)
 
 

@@ -16,7 +16,7 @@ from daymark.session import scratch_folder
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import SCHEMAS, read_table, schema_of
 
-# Jobs never read the clock. Without a run time of their own they work as of the close of this half-year.
+# No result depends on the clock. Jobs that are given no run time work as of the close of this half-year.
 REPORTING_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 Years = tuple[int, int]
@@ -35,7 +35,7 @@ class Run:
 
     Its ``id`` follows from the job, run time, source and options, and labels everything it writes.
     Starting the same run again skips the writes that had finished, so a stopped run resumes and a
-    finished one changes nothing. The source folder is only ever read.
+    finished one changes nothing. Input files are only ever read.
     """
 
     spark: SparkSession
@@ -61,7 +61,7 @@ class Run:
 
     def read(self, table: str) -> DataFrame:
         """An input table."""
-        return read_table(self.spark, self.source, table)
+        return read_table(self.spark, self.source, table, before=self.id)
 
     def table(self, name: str, format: str = "parquet") -> OutputTable:
         """An output table."""
@@ -80,8 +80,12 @@ class Run:
     def write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
     ) -> DataFrame:
-        """Write a table's next version, or a log's next entry, and return the rows as written."""
-        return self.table(table, format).write(rows, self.id, partition_by)
+        """Write a table's next version, or a log's next entry, and return the rows as written.
+
+        A partitioned write is rebalanced, which gives each folder few files yet lets tasks share a big one.
+        """
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        return self.table(table, format).write(laid_out, self.id, partition_by)
 
     def record(self, log: str, rows: DataFrame) -> DataFrame:
         """Append rows to a log under this run's id and time, and return them as written."""

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daymark.operators.keyed import upsert
 from daymark.operators.usage import api_keys, metering
@@ -33,8 +34,8 @@ def usage_retention(
     """Write the calls still within retention to ``retained_calls``; returns what was kept and expired per day."""
     run = Run.start(spark, "usage_retention", source, output, run_time, retention_days)
     events, retained = run.read("usage_events"), metering.is_retained(run.time, retention_days)
-    run.write("retained_calls", events.where(retained).distinct())
-    return metering.retention_report(events, retained)
+    kept = run.write("retained_calls", events.where(retained).distinct())
+    return metering.retention_report(kept, events.where(~retained))
 
 
 def monthly_usage(spark: SparkSession, source: str) -> DataFrame:
@@ -57,11 +58,13 @@ def key_usage_update(
 ) -> DataFrame:
     """Add the source's calls to each key's usage count and last-used time, in a new version of ``api_keys``.
 
-    Repeating a run counts nothing twice. A new run takes all calls of its source as new.
+    Counted calls are noted in ``key_uses``, so no run counts one that another has, stopped or not.
     """
     run = Run.start(spark, "key_usage_update", source, output, run_time)
-    keys = run.write("api_keys", api_keys.add_key_usage(run.current("api_keys"), run.read("usage_events")))
-    return keys.select("key_id", "user_id", "new_calls", "usage_count", "last_used_at")
+    keys, log = run.current("api_keys"), run.table("key_uses")
+    uses = log.append_unseen(api_keys.key_uses(keys, run.read("usage_events")), run.id, "event_id", F.unix_micros("ts"))
+    updated = run.write("api_keys", api_keys.add_key_usage(keys, log.log(uses.schema)))
+    return updated.select("key_id", "user_id", "new_calls", "usage_count", "last_used_at")
 
 
 def key_revocation(

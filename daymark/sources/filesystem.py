@@ -1,6 +1,6 @@
-"""The two file operations that Spark's readers and writers lack, on any file system Spark can reach."""
+"""The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,6 +14,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files the rows are read from, without fetching every name into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Move a folder to a place that is still free."""
     filesystem, origin = _locate(spark, path)

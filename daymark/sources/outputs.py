@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.sources import filesystem
@@ -22,12 +23,17 @@ Schema = StructType | str | None
 
 
 class Write(NamedTuple):
-    """A finished write, kept in a folder named ``<number>.<label>.<attempt>``."""
+    """A finished write, kept in a folder named ``<number>.<label>.<attempt>[_<last_arrival>]``."""
 
     number: int
     label: str
     folder: str
 
+    def may_hold_arrivals_from(self, first: int) -> bool:
+        """False only if the folder's name says that all its rows arrived earlier."""
+        _attempt, _, last_arrival = self.folder.rpartition(".")[2].partition("_")
+        return not last_arrival or int(last_arrival) >= first
+
 
 @dataclass(frozen=True)
 class OutputTable:
@@ -42,27 +48,44 @@ class OutputTable:
         finished = []
         for marker in filesystem.find(self.spark, f"{self.path}/*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, *label, _attempt = folder.rpartition("/")[2].split(".")
-            if ".".join(label) == before:
+            number, _, rest = folder.rpartition("/")[2].partition(".")
+            label = rest.rpartition(".")[0]
+            if label == before:
                 break
-            finished.append(Write(int(number), ".".join(label), folder))
+            finished.append(Write(int(number), label, folder))
         return finished
 
-    def write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
-        """Write the rows unless this label is already finished, and return what is stored under it.
-
-        Rebalancing a partitioned write gives each folder few files, yet lets tasks share a crowded one.
-        """
+    def write(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), last_arrival: int | None = None
+    ) -> DataFrame:
+        """Write the rows unless this label is already finished, and return what is stored under it."""
         finished = self.writes()
         own = next((write for write in finished if write.label == label), None)
         if own is None:
             number = finished[-1].number + 1 if finished else 1
-            own = Write(number, label, f"{self.path}/{number:09d}.{label}.{uuid.uuid4().hex[:8]}")
-            laid_out = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-            writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            attempt = uuid.uuid4().hex[:8] + ("" if last_arrival is None else f"_{last_arrival}")
+            own = Write(number, label, f"{self.path}/{number:09d}.{label}.{attempt}")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.format(self.format).partitionBy(*partition_by).save(own.folder)
         return self.read([own], rows.schema).select(rows.columns)
 
+    def append_unseen(self, rows: DataFrame, label: str, row_id: str, arrival: Column) -> DataFrame:
+        """Append those rows that the log does not hold yet, each once, and return them.
+
+        The log itself is the memory of what has been seen, so copies may come any time apart without
+        every id being held as streaming state for good. ``arrival`` is a whole number that copies share
+        and that mostly rises. Writes that ended before these rows began are not even opened, so the cost
+        follows the batch and not the history.
+        """
+        unseen, last = rows.distinct().withColumn("arrival", arrival), None
+        if earlier := self.writes(before=label):
+            first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+            overlapping = [write for write in earlier if first is not None and write.may_hold_arrivals_from(first)]
+            if overlapping:
+                seen = self.read(overlapping, unseen.schema).where(F.col("arrival").between(first, last))
+                unseen = unseen.join(seen, row_id, "left_anti")
+        return self.write(unseen, label, last_arrival=last).select(rows.columns)
+
     def read(self, writes: Sequence[Write], schema: Schema = None) -> DataFrame | None:
         """The rows of some writes, or None if there are none."""
         if not writes:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.sources import filesystem
+from daymark.sources.outputs import OutputTable
+
 RUN_COUNTERS = (
     "extracted",
     "transformed",
@@ -40,6 +43,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "tier": "string",
         "usage_limit": "bigint",
         "usage_count": "bigint",
+        # How much of the count this library has added; reads as null from older tables.
+        "metered_calls": "bigint",
     },
     "api_requests": {
         "request_id": "bigint",
@@ -179,9 +184,15 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a table of the source folder with its declared schema; no file is opened to infer one."""
-    return spark.read.schema(schema_of(table)).parquet(f"{source}/{table}.parquet")
+def read_table(spark: SparkSession, source: str, table: str, before: str | None = None) -> DataFrame:
+    """Read a table of the source folder with its declared schema; no file is opened to infer one.
+
+    If jobs have used the folder for their output too, this is the last version they wrote there, or
+    the last one ``before`` a given run.
+    """
+    schema = schema_of(table)
+    version = OutputTable(spark, f"{source}/{table}").latest(schema, before)
+    return spark.read.schema(schema).parquet(f"{source}/{table}.parquet") if version is None else version
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
@@ -190,7 +201,7 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     A table of at least one file per core is left where it is read.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, row_id) if filesystem.count_input_files(rows) < cores else rows
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, append_unseen, batch_label, computed_once
+from daymark.streaming.sinks import LiveTable, batch_label, computed_once
 
 SAME_HOLIDAY = ["calendar_id", "country", "holiday_date", "holiday_name", "regions"]
 
@@ -75,7 +75,7 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        records = append_unseen(received, batch, batch_id, "record_id", F.col("record_id"))
+        records = received.append_unseen(batch, label, "record_id", F.col("record_id"))
         found = table.read(batch_id) if batch_id else store
         applied, _ = in_parallel(
             lambda: effects.write(revisions.apply_in_order(_usable(records), found), label),

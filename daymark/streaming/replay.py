@@ -25,7 +25,7 @@ def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder:
         bounds = rows.select(order.alias("arrival")).approxQuantile("arrival", shares, _QUANTILE_ERROR)
         number = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
         numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), len(str(batches)), "0"))
-        deliveries.write(numbered, "all", partition_by=["delivery"], rebalance=False)
+        deliveries.write(numbered, "all", partition_by=["delivery"])
     return filesystem.find(rows.sparkSession, f"{deliveries.writes()[-1].folder}/delivery=*")
 
 

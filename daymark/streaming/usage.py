@@ -19,7 +19,7 @@ from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, LiveTotals, append_unseen, batch_label
+from daymark.streaming.sinks import LiveTable, LiveTotals, batch_label
 
 # A call that is collected within this time of its end is on time.
 ALLOWED_DELAY = timedelta(hours=1)
@@ -46,7 +46,7 @@ def replay_calls(
 
 
 def _append_new_calls(log: OutputTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    return append_unseen(log, batch, batch_id, "event_id", F.unix_micros("received_at"))
+    return log.append_unseen(batch, batch_label(batch_id), "event_id", F.unix_micros("received_at"))
 
 
 def usage_counters(spark: SparkSession, output: str) -> LiveTotals:
@@ -118,14 +118,13 @@ def stream_late_usage(spark: SparkSession, source: str, output: str | None = Non
 
 def _decide_on_arrival(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan) -> DataFrame:
     """Throttle a batch. A key's clock is its latest call time so far, so a late call earns no tokens."""
-    made_at = F.unix_micros("ts")
+    made_at, minute = F.unix_micros("ts"), period_number("received_at", MINUTE)
+    clocked = earlier_max(calls, ["api_key"], minute, _ARRIVAL_ORDER, made_at, "clock")
+    clock = F.greatest("clock", made_at)
     if buckets is not None:
-        calls, made_at = lookup(calls, buckets, ["api_key"]), F.greatest(made_at, "held_at")
-    minute = period_number("received_at", MINUTE)
-    clocked = earlier_max(calls, ["api_key"], minute, _ARRIVAL_ORDER, made_at, "clock").withColumns(
-        {"clock": F.greatest("clock", made_at), "minute": minute}
-    )
-    decided = throttle(clocked.drop("ts"), _ARRIVAL_ORDER, plan, cut_by=["minute"])
+        clocked, clock = lookup(clocked, buckets, ["api_key"]), F.greatest(clock, "held_at")
+    clocked = clocked.withColumns({"clock": clock, "minute": minute}).drop("ts")
+    decided = throttle(clocked, _ARRIVAL_ORDER, plan, cut_by=["minute"])
     return decided.select("api_key", *_ARRIVAL_ORDER, "allowed", "level", "clock")
 
 

@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
     """A session that refuses joins without a key, in a zone far from UTC so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many small queries once each, for which the optimising compiler does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -1,7 +1,7 @@
 """Business days, substitute days and predicted dates."""
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from dateutil.easter import easter
@@ -12,7 +12,7 @@ from daymark.operators.requests import validate_add_requests, validate_span_requ
 from daymark.plans.calendars.derived import holiday_date_prediction, observed_holidays
 from daymark.plans.runs import REPORTING_TIME
 from daymark.sources.tables import read_table
-from tests.support import assert_rows, at, rows_of, stored_rows, tuples_of
+from tests.support import assert_rows, rows_of, stored_rows, tuples_of
 
 # start, days, region, weekends included: end, total days, weekend days, holidays skipped
 WALKS = [
@@ -68,12 +68,19 @@ def test_known_spans_over_the_statutory_calendar(make_table, statutory):
 
 
 def test_a_long_payment_term_gets_the_years_it_needs(make_table):
-    orders = make_table("orders", [{"o_orderkey": 1, "o_orderdate": at("2023-12-31").replace(tzinfo=None)}])
+    orders = make_table("orders", [{"o_orderkey": 1, "o_orderdate": datetime(2023, 12, 31)}])
     # Germany has 253 business days in 2024 and 252 in 2025.
     due = fact_dates.due_dates(orders, days=253 + 252 + 1, country="DE")
     assert tuples_of(due, "due_date", "holiday_days") == [(date(2026, 1, 2), 19)]
 
 
+def test_lead_times_count_the_years_that_no_row_falls_in(make_table):
+    ordered, shipped = datetime(2023, 12, 31), datetime(2026, 1, 2)
+    orders = make_table("orders", [{"o_orderkey": 1, "o_orderdate": ordered}])
+    lines = make_table("lineitem", [{"l_orderkey": 1, "l_shipdate": day} for day in (shipped, datetime.min)])
+    assert_rows(fact_dates.lead_times(orders, lines, country="DE"), [(1, 2, 1, 253 + 252 + 1, 253 + 252 + 1)])
+
+
 def test_substitute_days_equal_handing_them_out_one_by_one(spark, source):
     holidays = defaultdict(set)
     for item in stored_rows(source, "holiday_store"):

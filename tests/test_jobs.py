@@ -209,8 +209,24 @@ def test_daily_validation_alerts_the_calendars_that_fail(run, table):
     assert _total(table("metrics").log(), "metric_value") == _total(report, "issues_found")
 
 
-def test_repeating_a_key_update_counts_no_call_twice(run):
-    assert tuples_of(run("key_usage_update")) == tuples_of(run("key_usage_update"))
+def test_no_later_run_counts_a_call_twice_or_loses_one(run, awkward):
+    with stopping_at("api_keys"), pytest.raises(Stopped):
+        run("key_usage_update")
+    first = run("key_usage_update", run_time=NEXT_DAY)
+    assert_table(first, run_sql(awkward, statement("key_usage_update")))
+    again = run("key_usage_update", run_time=NEXT_DAY + timedelta(1))
+    assert tuples_of(again) == tuples_of(first.withColumn("new_calls", F.lit(0)))
+
+
+def test_reports_see_what_jobs_wrote_into_the_source_folder(spark, make_source):
+    items = [{"calendar_id": 1, "pk": pk, "sk": "DATE#2025-01-01"} for pk in ("COUNTRY#AU", "COUNTRY#UK")]
+    folder = make_source(holiday_store=items)
+    with stopping_at("purge_reports"), pytest.raises(Stopped):
+        JOBS["country_purge"](spark, folder, output=folder)
+    JOBS["country_purge"](spark, folder, output=folder)
+    assert tuples_of(OutputTable(spark, f"{folder}/purge_reports").log(), "deleted_items") == [(1,)]
+    assert tuples_of(JOBS["store_spot_sample"](spark, folder), "pk") == [("COUNTRY#UK",)]
+    assert len(stored_rows(folder, STORE)) == len(items)
 
 
 def test_retention_writes_each_kept_call_once(run, table):

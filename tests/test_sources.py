@@ -32,6 +32,15 @@ def test_a_label_is_written_once(spark, output):
     assert_rows(table.log(), [(0,)])
 
 
+def test_a_log_takes_each_row_once_and_opens_only_writes_it_may_be_in(spark, output):
+    log = OutputTable(spark, output)
+    deliveries = [([-3, -3], [-3]), ([-2, -1], [-2, -1]), ([], []), ([-1, 5], [5]), ([-3, -2, 5, 6], [6])]
+    for number, (arrived, new) in enumerate(deliveries):
+        rows = spark.createDataFrame(list(zip(arrived)), "id bigint")
+        assert_rows(log.append_unseen(rows, f"batch-{number}", "id", F.col("id")), zip(new))
+    assert [write.may_hold_arrivals_from(6) for write in log.writes()] == [True, False, True, False, True]
+
+
 def test_configured_sources_are_read_from_saved_files(spark, tmp_path):
     (tmp_path / "vic 2025.csv").write_text("Day,Holiday\r\n4/11/2025,Melbourne Cup Day\r\n", encoding="utf-8-sig")
     configured = spark.createDataFrame(

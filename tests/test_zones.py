@@ -49,6 +49,19 @@ def test_boxes_too_many_to_broadcast_give_the_same_answers(spark, source):
     assert tuples_of(joined, "request_id", "box.box_id") == tuples_of(broadcast, "request_id", "box.box_id")
 
 
+def test_the_first_box_that_holds_a_point_answers_edges_included(spark, make_source):
+    columns = ("box_id", "min_lat", "max_lat", "min_lng", "max_lng", "timezone")
+    boxes = [(2, 40.0, 70.0, -20.0, 30.0, "Europe/Berlin"), (1, 48.0, 60.0, -10.0, 2.0, "Europe/London")]
+    points = [("51.5074", "-0.1278"), ("60", "2"), ("60", "2.0001"), ("0", "0"), ("91", "0")]
+    requests = [{"request_kind": "zone_point", "lat": lat, "lng": lng} for lat, lng in points]
+    source = make_source(
+        zone_boxes=[dict(zip(columns, box)) for box in boxes],
+        api_requests=[{"request_id": number, **request} for number, request in enumerate(requests)],
+    )
+    zones = [zone for _, zone in tuples_of(timezone_lookup(spark, source), "request_id", "timezone")]
+    assert zones == ["Europe/London", "Europe/London", "Europe/Berlin", "UTC", None]
+
+
 def test_without_the_fallback_a_point_outside_every_box_has_no_zone(spark, make_source):
     source = make_source(api_requests=[{"request_id": 1, "request_kind": "zone_point", "lat": "0", "lng": "0"}])
     assert_rows(timezone_lookup(spark, source, fallback=False), [(1, "unresolved", 0.0, 0.0, None, None, None, None)])
