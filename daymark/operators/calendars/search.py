@@ -8,10 +8,7 @@ from daymark.functions.dates import is_weekend
 from daymark.functions.keys import year_key
 from daymark.functions.places import applies_to
 from daymark.operators.joins import lookup, salted_join
-from daymark.operators.ordering import running_counts
-
-# Sort keys begin with the date, so this many leading characters cut a year into ordered days.
-_DATED_KEY_LENGTH = len("HOLIDAY#yyyy-MM-dd")
+from daymark.operators.ordering import number_in_groups
 
 
 def find_holidays(requests: DataFrame, store: DataFrame) -> DataFrame:
@@ -39,9 +36,8 @@ def find_holidays(requests: DataFrame, store: DataFrame) -> DataFrame:
         .where(question["holiday_type"].isNull() | (question["holiday_type"] == F.col("holiday_type")))
         .select(question, "sk", *shown)
     )
-    by_day = F.left("sk", F.lit(_DATED_KEY_LENGTH))
-    answers = running_counts(matches, ["_question"], by_day, ["sk"], {"seq_no": F.lit(True)}, size="match_count")
-    return salted_join(asked, answers.drop("sk"), ["_question"], "request_id").select(
+    answers = number_in_groups(matches, ["_question"], ["sk"], "seq_no", size="match_count")
+    return salted_join(asked, answers.drop("sk"), ["_question"], "request_id", "seq_no").select(
         "request_id",
         or_zero("seq_no").cast("int").alias("seq_no"),
         or_zero("match_count").alias("match_count"),

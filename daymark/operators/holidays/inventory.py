@@ -8,7 +8,7 @@ from daymark.functions.keys import under_years
 from daymark.functions.places import is_nationwide, nationwide
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays.items import is_holiday
-from daymark.operators.ordering import first_per_group, running_counts
+from daymark.operators.ordering import first_per_group, number_in_groups
 
 SAMPLE_SIZE = 100
 
@@ -73,11 +73,6 @@ def year_index(store: DataFrame) -> DataFrame:
     """Number each calendar's dated items of a year in date order, across all countries."""
     shown = ["holiday_date", "country", "holiday_name", "pk", "sk"]
     index_year = F.coalesce("holiday_year", F.year("holiday_date")).alias("index_year")
-    numbered = running_counts(
-        store.where(F.col("holiday_date").isNotNull()).select("calendar_id", index_year, *shown),
-        keys=["calendar_id", "index_year"],
-        slice_by=F.col("holiday_date"),
-        order=[F.asc_nulls_last("country"), "pk", "sk"],
-        counters={"seq_no": F.lit(True)},
-    )
-    return numbered.select("calendar_id", "index_year", F.col("seq_no").cast("int"), *shown)
+    dated = store.where(F.col("holiday_date").isNotNull()).select("calendar_id", index_year, *shown)
+    year, order = ["calendar_id", "index_year"], ["holiday_date", F.asc_nulls_last("country"), "pk", "sk"]
+    return number_in_groups(dated, year, order, "seq_no", size="_items").select(*year, "seq_no", *shown)

@@ -15,7 +15,7 @@ REVISABLE = ("holiday_type", "is_fixed")
 EFFECTS = ("inserts", "updates", "unchanged", "conflicts")
 
 # Record ids are distinct, so a slice of this many ids holds at most this many records.
-_IDS_PER_SLICE = 1 << 20
+_IDS_PER_SLICE = 1 << 16
 
 
 def apply_in_order(records: DataFrame, store: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.operators.tallies import tally
+
 # Narrow tables up to this many rows take some tens of megabytes and may be broadcast.
 BROADCAST_ROWS = 500_000
 
-# A key that is not among this many most frequent ones has too small a share to need salting.
-SALTED_KEYS = 10_000
+# Salting aims to leave no task more than one part in this many. So it needs no more salts for a key
+# than that, and no more keys: any other is too rare to matter.
+SALTED_PARTS = 10_000
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -33,33 +36,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    how: str = "left",
-    rows_per_salt: int = 10_000,
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, partner_id: str, per_salt: int = 2_000
 ) -> DataFrame:
-    """An inner or left join in which each row finds many partners.
+    """A left join in which a key may have very many rows, very many partners, or both.
 
-    Adaptive execution goes by input bytes and does not see that a key's output explodes. Here the
-    rows of a frequent key are dealt over as many salts as their number calls for, and only that key's
-    partners are repeated. The broadcast holds two numbers for each of at most ``SALTED_KEYS`` keys.
+    Adaptive execution goes by input bytes and does not see that a key's output explodes. Here each
+    side of a crowded key is dealt over as many salts as its size calls for and repeated for the salts of
+    the other, so that a pair of salts joins only about ``per_salt`` rows of each. The broadcast holds
+    the two salt counts of at most ``SALTED_PARTS`` keys.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    frequent = F.broadcast(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(SALTED_KEYS)
+    salt_counts = {side: F.least(F.ceil(F.col(side) / per_salt), F.lit(SALTED_PARTS)) for side in ("_left", "_right")}
+    pairs = F.col("_left") * F.col("_right")
+    crowded = F.broadcast(
+        tally(keys, (rows, {"_left": True}), (partners, {"_right": True}))
+        .withColumns(salt_counts)
+        .where(pairs > 1)
+        .orderBy(pairs.desc(), *keys)
+        .limit(SALTED_PARTS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        counted = side.select("*", key_hash).join(frequent, "_key_hash", "left")
-        return counted.withColumn("_salt", salt).drop("_salts")
+    def salted(side: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
+        return (
+            side.join(crowded, list(keys), "left")
+            .fillna(1, [own, other])
+            .withColumn(f"{own}_salt", F.pmod(F.xxhash64(own_id), own))
+            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
 
-    dealt = salted(rows, F.pmod(F.xxhash64(row_id), salts))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, ["_key_hash", "_salt", *keys], how).drop("_key_hash", "_salt")
+    salts = ["_left_salt", "_right_salt"]
+    left = salted(rows, row_id, "_left", "_right")
+    right = salted(partners, partner_id, "_right", "_left").drop(*salt_counts).withColumn("_matched", F.lit(True))
+    # A key with several salts on the right has partners, even if one of those salts got none.
+    joined = left.join(right, [*keys, *salts], "left").where(F.col("_matched") | (F.col("_right") == 1))
+    return joined.drop(*salts, *salt_counts, "_matched")

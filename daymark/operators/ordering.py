@@ -1,12 +1,14 @@
 """Ranks and running totals that do not bring a whole group to one task, as a plain window would."""
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import ColumnOrName, named, or_zero
+from daymark.functions.columns import ColumnOrName, or_zero
+from daymark.operators.joins import lookup
 from daymark.session import materialize
 
 # Blocks of a trailing window are this many spans long, so that few rows are needed in two blocks.
@@ -32,27 +34,23 @@ def running_counts(
     slice_by: Column,
     order: Sequence[ColumnOrName],
     counters: Mapping[str, Column],
-    size: str | None = None,
 ) -> DataFrame:
     """For each named condition, count the group's rows that meet it, through the current row.
 
-    Rows are taken in order of ``slice_by`` and, within a slice, of ``order``; neither the slice nor
-    the keys may be null. Only a slice is ever sorted in one task. What the earlier slices contribute
-    comes from one pre-aggregated row for each. ``size`` names a further column for the group's size.
+    Rows are taken in order of ``slice_by``, such as their minute, and within a slice of ``order``;
+    neither the slice nor the keys may be null. Only a slice is ever sorted in one task. What the
+    earlier slices contribute comes from one pre-aggregated row for each.
     """
     sliced = rows.withColumn("_slice", slice_by)
     slice_keys = [*keys, "_slice"]
-    before = earlier(keys, "_slice")
-    whole_group = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = {size: F.sum("_rows").over(whole_group)} if size else {}
     carried = (
         sliced.groupBy(slice_keys)
-        .agg(F.count("*").alias("_rows"), *(F.count_if(test).alias(name) for name, test in counters.items()))
-        .select(*slice_keys, *named(sizes), *(F.sum(name).over(before).alias(f"_{name}") for name in counters))
+        .agg(*(F.count_if(test).alias(name) for name, test in counters.items()))
+        .select(*slice_keys, *(F.sum(name).over(earlier(keys, "_slice")).alias(f"_{name}") for name in counters))
     )
     within_slice = so_far(slice_keys, *order)
     totals = {name: or_zero(f"_{name}") + F.count_if(test).over(within_slice) for name, test in counters.items()}
-    return sliced.join(carried, slice_keys).withColumns(totals).select(*rows.columns, *counters, *sizes)
+    return sliced.join(carried, slice_keys).withColumns(totals).select(*rows.columns, *counters)
 
 
 def earlier_max(
@@ -109,12 +107,31 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 by a distributed sort. One count per partition is collected."""
+def _with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's ``_position``, from 0, by a distributed sort. One count per partition is collected."""
     # Writing the rows out pins the sampled partition bounds that the numbering depends on.
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ranking")
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    first_ranks = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
-    rank = F.get(F.lit(first_ranks), partition) + F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.select(*rows.columns, rank.cast("int").alias(name))
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), partition)
+    return placed.withColumn("_position", start + F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1))
+
+
+def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1."""
+    return _with_position(rows, order).select(*rows.columns, (F.col("_position") + 1).cast("int").alias(name))
+
+
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, size: str
+) -> DataFrame:
+    """Number each group's rows from 1, and give each its group's ``size``. The keys must not be null.
+
+    All rows are sorted by ranges of about equal size, which cut through a crowded group wherever its
+    rows happen to lie. A row's number is its distance from the first of its group.
+    """
+    placed = _with_position(rows, [F.xxhash64(*keys), *keys, *order])
+    groups = placed.groupBy(*keys).agg(F.min("_position").alias("_first"), F.count("*").alias(size))
+    number = (F.col("_position") - F.col("_first") + 1).cast("int")
+    return lookup(placed, groups, keys).select(*rows.columns, number.alias(name), size)

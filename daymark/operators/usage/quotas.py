@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import holds, or_zero, percentage
-from daymark.functions.instants import FIVE_MINUTES, period_number, utc_date
+from daymark.functions.instants import MINUTE, period_number, utc_date
 from daymark.operators.joins import lookup
 from daymark.operators.keyed import last_per_key
 from daymark.operators.ordering import earlier, running_counts, so_far
@@ -92,7 +92,7 @@ def _contenders(calls: DataFrame) -> DataFrame:
     counted = running_counts(
         lookup(calls, materialize(_contested_days(calls), "contested-days"), _OWNER_DAY, "inner"),
         _OWNER_DAY,
-        period_number("ts", FIVE_MINUTES),
+        period_number("ts", MINUTE),
         ["ts", "event_id"],
         counters,
     )

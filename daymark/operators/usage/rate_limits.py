@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import or_zero
-from daymark.functions.instants import FIVE_MINUTES, period_number, start_of_period, utc_date
+from daymark.functions.instants import FIVE_MINUTES, MINUTE, period_number, start_of_period, utc_date
 from daymark.operators.ordering import earlier, so_far, trailing_sum
 from daymark.operators.usage.calls import distinct_calls, enforced_tier, tier_limit
 
@@ -52,7 +52,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     """The most calls that a user had running at once under a tier, per day on which they started.
 
     Every start adds one and every end takes one away, so no call is compared with another. Each
-    five-minute slice is swept by itself, giving its net change and its highest point; the slices
+    one-minute slice is swept by itself, giving its net change and its highest point; the slices
     before it then say how many calls were already running.
     """
     caller, slice_keys = ["user_id", "tier"], ["user_id", "tier", "slice"]
@@ -65,7 +65,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     slices = (
         distinct_calls(events.where(F.col("response_ms") > 0), "user_id", "ts", "response_ms", tier=enforced_tier())
         .select(*caller, F.inline(edges))
-        .withColumn("slice", period_number(F.timestamp_micros("at"), FIVE_MINUTES))
+        .withColumn("slice", period_number(F.timestamp_micros("at"), MINUTE))
         # Ends sort before starts of the same instant: calls that only touch do not overlap.
         .withColumn("level", F.sum("change").over(so_far(slice_keys, "at", "change")))
         .groupBy(slice_keys)
@@ -74,7 +74,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     return (
         slices.withColumn("peak", F.col("highest") + or_zero(F.sum("change").over(earlier(caller, "slice"))))
         .where(F.col("peak").isNotNull())
-        .groupBy(*caller, utc_date(start_of_period(F.col("slice"), FIVE_MINUTES)).alias("usage_day"))
+        .groupBy(*caller, utc_date(start_of_period(F.col("slice"), MINUTE)).alias("usage_day"))
         .agg(F.max("peak").alias("peak_concurrent"))
         .withColumn("concurrent_limit", tier_limit("concurrent"))
         .withColumn("exceeded", F.col("peak_concurrent") > F.col("concurrent_limit"))

@@ -105,9 +105,10 @@ def search_records(requests: DataFrame, feed: DataFrame) -> DataFrame:
         .join(zone_directory(feed.sparkSession), "timezone")
         .select("*", F.inline(F.array(*(F.struct(*choice) for choice in product(*choices)))))
         .select(*search, "record_id", *SEARCH_CRITERIA, "rules_id")
+        .dropna(subset=search)
     )
-    counted = lookup(filed, filed.groupBy(search).count(), search, "inner")
-    return salted_join(asked, counted, search, "request_id").select(
+    counted = lookup(filed, filed.groupBy(search).count(), search)
+    return salted_join(asked, counted, search, "request_id", "record_id").select(
         "request_id",
         "record_id",
         or_zero("count").alias("match_count"),

@@ -23,8 +23,8 @@ def skewed(spark):
 
 def test_running_counts_equal_a_window_over_the_group(skewed):
     even, group = F.col("value") % 2 == 0, Window.partitionBy("key")
-    counted = ordering.running_counts(skewed, ["key"], F.floor(F.col("id") / 70), ["id"], {"evens": even}, size="size")
-    plain = skewed.select("*", F.count_if(even).over(group.orderBy("id")), F.count("*").over(group))
+    counted = ordering.running_counts(skewed, ["key"], F.floor(F.col("id") / 70), ["id"], {"evens": even})
+    plain = skewed.select("*", F.count_if(even).over(group.orderBy("id")))
     assert_rows(counted, tuples_of(plain))
 
 
@@ -47,6 +47,13 @@ def test_ranks_run_on_across_partitions(skewed, settings):
     assert ordering.rank_all(skewed.limit(0), order, "rank").isEmpty()
 
 
+def test_groups_are_numbered_across_partitions(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"})
+    group, order = Window.partitionBy("key"), [F.desc("value"), "id"]
+    plain = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    assert_rows(ordering.number_in_groups(skewed, ["key"], order, "number", "size"), tuples_of(plain))
+
+
 def test_a_lookup_between_two_aggregations_is_still_split(spark, settings):
     settings(
         {
@@ -64,11 +71,15 @@ def test_a_lookup_between_two_aggregations_is_still_split(spark, settings):
     assert re.search(r"Join\(skew=true\)", totals._jdf.queryExecution().executedPlan().toString())
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_crowded_key(skewed, settings):
+@pytest.mark.parametrize(("row_count", "partner_count", "per_salt"), [(3000, 21, 50), (6, 3000, 50), (30, 21, 1)])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_crowded_key(
+    skewed, settings, row_count, partner_count, per_salt
+):
     settings({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    partners = skewed.where("id between 0 and 20").select("key", F.col("id").alias("partner"))
-    salted = joins.salted_join(skewed, partners, ["key"], "id", rows_per_salt=50)
-    assert_rows(salted, tuples_of(skewed.join(partners, "key", "left")))
+    rows = skewed.where(F.col("id") < row_count - 1500)
+    partners = skewed.where(F.col("id") < partner_count - 1500).select("key", F.col("id").alias("partner"))
+    salted = joins.salted_join(rows, partners, ["key"], "id", "partner", per_salt)
+    assert_rows(salted, tuples_of(rows.join(partners, "key", "left")))
     places = rows_of(salted.select("key", F.spark_partition_id().alias("task")))
     assert len({row["task"] for row in places if row["key"] == 0}) > 1
 
