@@ -36,6 +36,11 @@ def holiday_key(day: ColumnOrName, name: ColumnOrName, regions: ColumnOrName | N
     return key("HOLIDAY", day, underscored(name), *ending)
 
 
+def month_prefix(year: ColumnOrName, month: ColumnOrName) -> Column:
+    """What the sort keys of a month's holidays begin with."""
+    return F.concat(key("HOLIDAY", year), F.lit("-"), F.lpad(column(month).cast("string"), 2, "0"))
+
+
 def year_index_keys(day: ColumnOrName, year: ColumnOrName) -> dict[str, Column]:
     """The keys under which a holiday is listed with those of all countries."""
     return {"index_pk": key("YEAR", year), "index_sk": key("DATE", day)}

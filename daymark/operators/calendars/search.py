@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import or_zero
 from daymark.functions.dates import is_weekend
-from daymark.functions.keys import year_key
+from daymark.functions.keys import month_prefix, year_key
 from daymark.functions.places import applies_to
+from daymark.functions.text import empty_to_null
 from daymark.operators.joins import lookup, salted_join
 from daymark.operators.ordering import number_in_groups
 
+# What a request asks. Empty text stands for a filter that is left open, so that all of it can be joined on.
+_PARTITION = ["calendar_id", "pk"]
+_QUESTION = [*_PARTITION, "_sk_prefix", "_type", "_region"]
+
 
 def find_holidays(requests: DataFrame, store: DataFrame) -> DataFrame:
     """One row per accepted request and matching item, numbered in key order; or one empty row.
@@ -17,29 +22,26 @@ def find_holidays(requests: DataFrame, store: DataFrame) -> DataFrame:
     Many requests ask the same, so each distinct question is matched, sorted and counted once, and the
     requests are joined to the finished answers.
     """
-    question, shown = F.col("_question"), ["holiday_date", "holiday_name", "holiday_type"]
-    month_prefix = F.format_string("HOLIDAY#%d-%02d", "year_no", "month_no")
+    shown = ["holiday_date", "holiday_name", "holiday_type"]
     asked = requests.select(
         "request_id",
-        F.struct(
-            "calendar_id",
-            year_key("country", "year_no").alias("pk"),
-            F.when(F.col("month_no").isNotNull(), month_prefix).otherwise("").alias("sk_prefix"),
-            "holiday_type",
-            "region_code",
-        ).alias("_question"),
-    )
-    questions = asked.select(question).distinct().select(question, "_question.calendar_id", "_question.pk")
+        "calendar_id",
+        year_key("country", "year_no").alias("pk"),
+        month_prefix("year_no", "month_no").alias("_sk_prefix"),
+        F.col("holiday_type").alias("_type"),
+        F.col("region_code").alias("_region"),
+    ).fillna("")
     matches = (
-        lookup(store, questions, ["calendar_id", "pk"], "inner")
-        .where(F.col("sk").startswith(question["sk_prefix"]) & applies_to("regions", question["region_code"]))
-        .where(question["holiday_type"].isNull() | (question["holiday_type"] == F.col("holiday_type")))
-        .select(question, "sk", *shown)
+        lookup(store, asked.select(_QUESTION).distinct(), _PARTITION, "inner")
+        .where(F.startswith("sk", "_sk_prefix"))
+        .where((F.col("_type") == "") | (F.col("_type") == F.col("holiday_type")))
+        .where(applies_to("regions", empty_to_null("_region")))
+        .select(*_QUESTION, "sk", *shown)
     )
-    answers = number_in_groups(matches, ["_question"], ["sk"], "seq_no", size="match_count")
-    return salted_join(asked, answers.drop("sk"), ["_question"], "request_id", "seq_no").select(
+    answers = number_in_groups(matches, _QUESTION, ["sk"], "seq_no", size="match_count")
+    return salted_join(asked, answers.drop("sk"), _QUESTION, "request_id", "seq_no").select(
         "request_id",
-        or_zero("seq_no").cast("int").alias("seq_no"),
+        or_zero("seq_no").alias("seq_no"),
         or_zero("match_count").alias("match_count"),
         *shown,
         is_weekend("holiday_date").alias("is_weekend"),

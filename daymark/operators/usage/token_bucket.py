@@ -1,179 +1,66 @@
-"""Exact token-bucket throttling that does not replay a key's calls one after another.
+"""Token-bucket throttling of API calls.
 
-A bucket gains tokens at a steady rate up to its capacity; a call takes one if there is one. To spread
-a busy key over many tasks, time is cut into *slots* just too short for an empty bucket to fill. Within
-a slot the bucket can overflow and later run dry, but not the other way round, so everything in it
-follows from the slot's opening *balance* and running extremes of
-
-    demand = tokens asked for so far in the slot - tokens gained so far in the slot
-
-Overflow caps the balance by the lowest demand; each refusal hands one token back, which lifts the
-balance to the highest demand. These are window functions over a slot.
-
-The hand-over from one slot to the next is sequential, but reads only one short row per slot, and blocks
-of slots do it side by side: once even an empty bucket would have overflowed, the past no longer matters.
-A last pass per key settles the slots before that point. Apart from a few per block these are slots of
-overload, so there is at most one for about every ``burst`` calls, and never more than time allows.
-
-Amounts are in millionths of a token and times in microseconds, so nothing is ever rounded.
+Each decision depends on the key's earlier ones. Ordinary keys are sorted and replayed, many to a task.
+A key with more calls than one task should take goes through ``token_slots``, which gives the same
+decisions at more cost per call but spreads the key over the cluster.
 """
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from daymark.functions.columns import floor_multiple, holds, quotient
-from daymark.operators.ordering import earlier, so_far
+from daymark.functions.columns import quotient
+from daymark.functions.instants import MINUTE, period_number
+from daymark.operators.joins import lookup, split_crowded
+from daymark.operators.ordering import earlier_max
+from daymark.operators.tallies import union_all
 from daymark.operators.usage.calls import distinct_calls
+from daymark.operators.usage.token_slots import throttle_by_slots
+from daymark.operators.usage.usage_plan import STANDARD_PLAN, TOKEN, UsagePlan
+from daymark.session import materialize
 
-# Executors then run this module's pandas function without having the package installed.
+# Executors then run this module's Arrow function without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOKEN = 1_000_000
-
-SLOTS_PER_BLOCK = 2_048
-
-
-@dataclass(frozen=True)
-class UsagePlan:
-    """Calls per second, and how many may come at once."""
-
-    rate: int = 100
-    burst: int = 200
-
-    def __post_init__(self) -> None:
-        if self.rate < 1 or self.burst < 1:
-            raise ValueError("Rate and burst must be at least 1.")
-
-    @property
-    def capacity(self) -> int:
-        """What a full bucket holds."""
-        return self.burst * TOKEN
-
-    @property
-    def slot_micros(self) -> int:
-        """The longest time in which a bucket gains no more than its capacity less one token."""
-        return max(1, (self.capacity - TOKEN) // self.rate)
-
-    @property
-    def refill_micros(self) -> int:
-        """The time after which any bucket is full."""
-        return -(-self.capacity // self.rate)
-
-
-STANDARD_PLAN = UsagePlan()
-
-
-def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Carry the balance along chains of slots that arrive in order, and mark the openings that are known.
-
-    A slot caps the balance at its ceiling, lifts it to its highest demand and adds its net gain up to the
-    next slot. A chain that starts from an unknown balance carries a lower bound, until that too overflows.
-    """
-    balance, exact = 0, False
-    for slots in batches:
-        openings, known = [], []
-        columns = ("_starts_chain", "_known", "_opening", "_ceiling", "_highest", "_net_gain")
-        for starts_chain, is_known, opening, ceiling, highest, net_gain in zip(*(slots[c].tolist() for c in columns)):
-            if starts_chain:
-                balance, exact = (opening, True) if is_known else (-math.inf, False)
-            openings.append(balance if exact else opening)
-            known.append(exact)
-            exact = exact or balance >= ceiling
-            balance = min(balance, ceiling)
-            # Refusals hand back whole tokens, so the fraction of a token survives the lift.
-            fraction = (balance - highest) % TOKEN if exact else 0
-            balance = max(balance, highest + fraction) + net_gain
-        yield slots.assign(_opening=openings, _known=known)
-
-
-def _ceiling(lowest_demand: Column, plan: UsagePlan) -> Column:
-    return lowest_demand + (plan.capacity - TOKEN)
-
-
-def _lifted(balance: Column, highest_demand: Column) -> Column:
-    return F.greatest(balance, highest_demand + F.pmod(balance - highest_demand, F.lit(TOKEN)))
-
-
-def _handed_over(slots: DataFrame, slot_keys: Sequence[str], plan: UsagePlan, by_block: bool) -> DataFrame:
-    """Run the hand-over along each key, or each block of a key, leaving out slots that have no neighbour.
-
-    A block has to assume that there are slots right before and after it.
-    """
-    key, *order = slot_keys
-    slot, block_length = F.col("_slot"), plan.slot_micros * SLOTS_PER_BLOCK
-    block_start = floor_multiple(slot, block_length) if by_block else F.lit(None).cast("bigint")
-    along = Window.partitionBy(key, "_block").orderBy(*order)
-    previous, following = F.lag(slot).over(along), F.lead(slot).over(along)
-    rest = plan.slot_micros + plan.refill_micros
-    rested = ~holds(slot - F.coalesce(previous, block_start - plan.slot_micros) < rest)
-    links = {
-        "_rested": rested,
-        "_known": F.col("_known") | rested,
-        "_starts_chain": F.col("_known") | rested | previous.isNull(),
-        "_ends_block": following.isNull(),
-        "_until_next": F.least(F.coalesce(following, block_start + block_length) - slot, F.lit(rest)),
-    }
-    linked = (
-        slots.withColumn("_block", block_start)
-        .repartition(key, "_block")
-        .withColumns(links)
-        .where(~F.col("_rested") | (F.col("_until_next") < rest))
-        .withColumn("_net_gain", F.col("_until_next") * plan.rate - F.col("_calls") * TOKEN)
-        .sortWithinPartitions(key, "_block", *order)
-    )
-    return linked.mapInPandas(_hand_over, linked.schema)
-
-
-def _carried_balances(calls: DataFrame, slot_keys: Sequence[str], plan: UsagePlan) -> DataFrame:
-    """The opening balance of every slot that follows another before the bucket has surely refilled."""
-    slots = calls.groupBy(*slot_keys).agg(
-        F.count("*").alias("_calls"),
-        F.min("_opening").alias("_opening"),
-        _ceiling(F.min("_demand"), plan).alias("_ceiling"),
-        F.max("_demand").alias("_highest"),
-        F.lit(False).alias("_known"),
-    )
-    settled = F.col("_settled")
-    within_blocks = _handed_over(slots, slot_keys, plan, by_block=True).withColumn("_settled", F.col("_known"))
-    across_blocks = _handed_over(within_blocks.where(~settled | F.col("_ends_block")), slot_keys, plan, by_block=False)
-    carried = within_blocks.where(settled).unionByName(across_blocks.where(~settled))
-    return carried.where(~F.col("_rested")).select(*slot_keys, F.col("_opening").alias("_carried"))
-
-
-def throttle(
-    calls: DataFrame, order: Sequence[str], plan: UsagePlan = STANDARD_PLAN, cut_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add to each call whether it is ``allowed`` and the bucket's ``level`` after it.
-
-    Calls have an ``api_key`` and a ``clock`` in microseconds that never falls along ``order``. Buckets
-    start full, unless the calls also bring their key's ``held`` level at the clock ``held_at``.
-    ``cut_by`` names further columns that never fall along ``order``; they cut slots smaller, for
-    clocks that can stand still.
-    """
-    slot_keys = ["api_key", "_slot", *cut_by]
-    into_slot = F.pmod("clock", F.lit(plan.slot_micros))
-    opening = F.lit(plan.capacity).cast("bigint")
-    if "held" in calls.columns:
-        waited = F.least(F.col("_slot") - F.col("held_at"), F.lit(plan.refill_micros))
-        opening = F.least(opening, F.col("held") + waited * plan.rate)
-    through_call, before_call = so_far(slot_keys, *order), earlier(slot_keys, *order)
-    slotted = calls.withColumn("_slot", F.col("clock") - into_slot).withColumns(
-        {"_opening": opening, "_demand": F.count("*").over(through_call) * TOKEN - into_slot * plan.rate}
-    )
-    demand = F.col("_demand")
-    balance = F.least(F.coalesce("_carried", "_opening"), _ceiling(F.min(demand).over(through_call), plan))
-    return slotted.join(_carried_balances(slotted, slot_keys, plan), slot_keys, "left").select(
-        *calls.columns,
-        (_lifted(balance, F.max(demand).over(before_call)) >= demand).alias("allowed"),
-        (_lifted(balance, F.max(demand).over(through_call)) - demand).alias("level"),
+# A key's calls are only replayed in one task if there are at most this many.
+REPLAY_LIMIT = 200_000
+
+ARRIVAL_ORDER = ["received_at", "event_id"]
+
+
+def _replay(batches: Iterator[pa.RecordBatch], rate: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Take tokens for calls that arrive key by key and in order."""
+    current_key, level, clock = None, 0, 0
+    for calls in batches:
+        decisions = []
+        columns = (calls[name].to_numpy(zero_copy_only=False) for name in ("api_key", "made_at", "held", "held_at"))
+        for key, made_at, held, held_at in zip(*(values.tolist() for values in columns)):
+            if key != current_key:
+                current_key, level, clock = key, held, held_at
+            if made_at > clock:
+                level, clock = min(capacity, level + (made_at - clock) * rate), made_at
+            allowed = level >= TOKEN
+            level -= TOKEN * allowed
+            decisions.append((clock, allowed, level))
+        for name, values in zip(("clock", "allowed", "level"), zip(*decisions)):
+            calls = calls.append_column(name, pa.array(values))
+        yield calls
+
+
+def _throttle_by_replay(calls: DataFrame, order: Sequence[str], plan: UsagePlan) -> DataFrame:
+    held, held_at = (F.col(name) if name in calls.columns else F.lit(None) for name in ("held", "held_at"))
+    opened = calls.withColumns(
+        {"held": F.coalesce(held, F.lit(plan.capacity)), "held_at": F.coalesce(held_at, "made_at")}
     )
+    schema = StructType([*opened.schema, *StructType.fromDDL("clock bigint, allowed boolean, level bigint")])
+    in_order = opened.repartition("api_key").sortWithinPartitions("api_key", *order)
+    return in_order.mapInArrow(partial(_replay, rate=plan.rate, capacity=plan.capacity), schema)
 
 
 def whole_tokens(level: Column) -> Column:
@@ -183,6 +70,34 @@ def whole_tokens(level: Column) -> Column:
 
 def throttle_recorded_calls(events: DataFrame, plan: UsagePlan = STANDARD_PLAN) -> DataFrame:
     """Decide each call that has a key, taking a key's calls in the order they were made."""
-    calls = distinct_calls(events.where(F.col("api_key").isNotNull()), "api_key", clock=F.unix_micros("ts"))
-    decided = throttle(calls, ["clock", "event_id"], plan)
+    made_at = F.unix_micros("ts")
+    ordinary, busy = split_crowded(events.where(F.col("api_key").isNotNull()), ["api_key"], REPLAY_LIMIT)
+    decided = _throttle_by_replay(distinct_calls(ordinary, "api_key", made_at=made_at), ["made_at", "event_id"], plan)
+    if busy is not None:
+        clocked = distinct_calls(busy, "api_key", clock=made_at)
+        decided = union_all(decided, throttle_by_slots(clocked, ["clock", "event_id"], plan))
     return decided.select("event_id", "api_key", "allowed", whole_tokens(F.col("level")).alias("tokens_left"))
+
+
+def _throttle_busy_arrivals(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan) -> DataFrame:
+    minute, clock = period_number("received_at", MINUTE), F.greatest("clock", "made_at")
+    clocked = earlier_max(calls, ["api_key"], minute, ARRIVAL_ORDER, F.col("made_at"), "clock")
+    if buckets is not None:
+        own_buckets = materialize(buckets.join(calls.select("api_key").distinct(), "api_key"), "busy-buckets")
+        clocked, clock = lookup(clocked, own_buckets, ["api_key"]), F.greatest(clock, "held_at")
+    return throttle_by_slots(clocked.withColumns({"clock": clock, "minute": minute}), ARRIVAL_ORDER, plan, ["minute"])
+
+
+def throttle_arrivals(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan = STANDARD_PLAN) -> DataFrame:
+    """Decide distinct keyed calls in the order they were received, and give each its ``level`` and ``clock``.
+
+    A key's clock is its latest call time so far, so a late call earns no tokens. ``buckets`` has the level
+    that each key seen before ``held`` at its last clock, ``held_at``.
+    """
+    timed = calls.select("api_key", *ARRIVAL_ORDER, F.unix_micros("ts").alias("made_at"))
+    ordinary, busy = split_crowded(timed, ["api_key"], REPLAY_LIMIT)
+    opened = ordinary if buckets is None else ordinary.join(buckets, "api_key", "left")
+    decided = _throttle_by_replay(opened, ARRIVAL_ORDER, plan)
+    if busy is not None:
+        decided = union_all(decided, _throttle_busy_arrivals(busy, buckets, plan))
+    return decided.select("api_key", *ARRIVAL_ORDER, "allowed", "level", "clock")

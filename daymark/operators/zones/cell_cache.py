@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.instants import in_micros
-from daymark.operators.joins import lookup
+from daymark.operators.joins import lookup, split_crowded
 from daymark.session import materialize
 
 CELLS_PER_DEGREE = 100
@@ -75,13 +75,10 @@ def answer_by_cell(
         ),
         "cell-requests",
     )
-    crowded = materialize(requests.groupBy(CELL).count().where(F.col("count") > gather_limit), "crowded-cells")
-    if crowded.isEmpty():
-        chains = _chains_by_folding(requests, in_micros(lifetime))
-    else:
-        in_crowded = materialize(lookup(requests, crowded, CELL, "left_semi"), "crowded-requests")
-        quiet_chains = _chains_by_folding(lookup(requests, crowded, CELL, "left_anti"), in_micros(lifetime))
-        chains = quiet_chains.unionByName(_chains_by_passes(in_crowded, in_micros(lifetime)))
+    quiet, crowded = split_crowded(requests, CELL, gather_limit)
+    chains = _chains_by_folding(quiet, in_micros(lifetime))
+    if crowded is not None:
+        chains = chains.unionByName(_chains_by_passes(materialize(crowded, "crowded-requests"), in_micros(lifetime)))
     miss = F.col("_miss")
     return (
         lookup(requests, chains, CELL)

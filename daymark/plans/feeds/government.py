@@ -22,6 +22,12 @@ READERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     STATE_CSV: csv_feeds.read_state_records,
 }
 
+FETCH_METRICS = {
+    "DataFetchSuccess": ("sources_ok", "Count"),
+    "DataFetchError": ("sources_failed", "Count"),
+    "HolidaysLoaded": ("loaded", "Count"),
+}
+
 
 class Load(NamedTuple):
     """What a load has written, read back."""
@@ -108,5 +114,8 @@ def government_refresh_workflow(
     summary = government.fetch_summary(load.sources, winners, load.items).join(scores, "calendar_id", "left")
     decision = {"quality_score": score, "accepted": score >= threshold}
     report = run.record("government_reports", summary.withColumns(decision))
-    run.notify(report, F.when(F.col("accepted"), "success").otherwise("failure"))
+    in_parallel(
+        lambda: run.step("fetch").publish_metrics(report, FETCH_METRICS),
+        lambda: run.notify(report, F.when(F.col("accepted"), "success").otherwise("failure")),
+    )
     return report

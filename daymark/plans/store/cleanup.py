@@ -13,6 +13,13 @@ from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.session import in_parallel, materialize
 from daymark.sources.tables import read_table
 
+CLEANUP_METRICS = {
+    "HolidaysScanned": ("total_records", "Count"),
+    "CaseInconsistenciesFixed": ("case_fixes", "Count"),
+    "HolidaysConsolidated": ("holidays_consolidated", "Count"),
+    "MetadataAdded": ("metadata_added", "Count"),
+}
+
 
 def _plan_folds(run: Run, store: DataFrame) -> DataFrame:
     return run.record("cleanup_folds", cleanup.plan_national_folds(store, run.time))
@@ -28,7 +35,8 @@ def store_cleanup(
     """Fix region case, fold per-state copies of national holidays, and fill in missing lineage.
 
     The issues and the planned folds are logged first; a dry run stops there. Otherwise the cleaned
-    ``holiday_store`` and a report in ``cleanup_audit`` follow. Returns the table as the run leaves it.
+    ``holiday_store``, a report in ``cleanup_audit`` and its ``metrics`` follow. Returns the table as the run
+    leaves it.
     """
     run = Run.start(spark, "store_cleanup", source, output, run_time)
     table = store = run.current(STORE)
@@ -39,7 +47,8 @@ def store_cleanup(
     )
     if not dry_run:
         table = run.write(STORE, cleanup.clean(store, folds, run.time))
-        run.record("cleanup_audit", cleanup.audit_report(store, folds, table))
+        report = run.record("cleanup_audit", cleanup.audit_report(store, folds, table))
+        run.publish_metrics(report, CLEANUP_METRICS)
     lists = (comma_joined(name).alias(name) for name in ("regions", "original_regions"))
     return table.select(*ITEM_KEY, "holiday_date", "holiday_name", *lists, "data_source", "last_updated")
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.operators.usage import quotas, rate_limits
 from daymark.operators.usage.api_keys import identify_callers
-from daymark.operators.usage.token_bucket import UsagePlan, throttle_recorded_calls
+from daymark.operators.usage.token_bucket import throttle_recorded_calls
+from daymark.operators.usage.usage_plan import UsagePlan
 from daymark.sources.tables import read_table
 
 

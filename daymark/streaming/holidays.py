@@ -10,13 +10,16 @@ from daymark.operators.holidays.feed import check_records
 from daymark.operators.holidays.items import ITEM_KEY, STORE
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import read_table, schema_of
+from daymark.sources.tables import SCHEMAS, read_table, schema_of
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
 from daymark.streaming.sinks import LiveTable, batch_label, computed_once
 
 SAME_HOLIDAY = ["calendar_id", "country", "holiday_date", "holiday_name", "regions"]
 
+# Notes are long, and no job here looks at them.
+_COLUMNS = [name for name in SCHEMAS["holiday_feed"] if name != "note"]
+
 
 def _usable(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNull()).drop("problem", "date_text")
@@ -55,7 +58,7 @@ def stream_holiday_dedup(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Each distinct holiday of the feed once, after streaming all its records."""
-    output = replay(spark, source, "holiday_feed", F.col("record_id"), pass_on_new_holidays, output, batches)
+    output = replay(spark, source, "holiday_feed", F.col("record_id"), pass_on_new_holidays, output, batches, _COLUMNS)
     return OutputTable(spark, f"{output}/distinct_holidays").log()
 
 
@@ -83,7 +86,7 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
         )
         table.update(revisions.revised_items(applied, found), batch_id, initial=store)
 
-    return StreamingJob(check_records(feed.drop("note")), merge)
+    return StreamingJob(check_records(feed.select(_COLUMNS)), merge)
 
 
 def stream_holiday_merge(
@@ -94,7 +97,7 @@ def stream_holiday_merge(
     def merge(feed: DataFrame, folder: str) -> StreamingJob:
         return merge_into_store(feed, folder, read_table(spark, source, STORE))
 
-    output = replay(spark, source, "holiday_feed", F.col("record_id"), merge, output, batches)
+    output = replay(spark, source, "holiday_feed", F.col("record_id"), merge, output, batches, _COLUMNS)
     effects = OutputTable(spark, f"{output}/merge_effects").log()
     totals = effects.groupBy(ITEM_KEY).agg(*(F.sum(name).alias(name) for name in revisions.EFFECTS))
     items = live_store(spark, output).read()

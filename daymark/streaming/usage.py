@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import floor_quotient, or_zero
-from daymark.functions.instants import HOUR, MINUTE, in_micros, micros_between, period_number, period_start, utc_date
-from daymark.operators.joins import lookup
+from daymark.functions.instants import HOUR, in_micros, micros_between, period_start, utc_date
 from daymark.operators.keyed import last_per_key
-from daymark.operators.ordering import earlier_max
 from daymark.operators.tallies import union_all
 from daymark.operators.usage.metering import RETENTION_DAYS
-from daymark.operators.usage.token_bucket import STANDARD_PLAN, UsagePlan, throttle, whole_tokens
+from daymark.operators.usage.token_bucket import ARRIVAL_ORDER, throttle_arrivals, whole_tokens
+from daymark.operators.usage.usage_plan import STANDARD_PLAN, UsagePlan
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.streaming.jobs import StreamingJob
@@ -24,8 +23,7 @@ from daymark.streaming.sinks import LiveTable, LiveTotals, batch_label
 # A call that is collected within this time of its end is on time.
 ALLOWED_DELAY = timedelta(hours=1)
 
-_ARRIVAL_ORDER = ["received_at", "event_id"]
-_TIMES = [*_ARRIVAL_ORDER, "ts"]
+_TIMES = [*ARRIVAL_ORDER, "ts"]
 _COUNTED_COLUMNS = [*_TIMES, "user_id", "bytes_sent"]
 _THROTTLED_COLUMNS = [*_TIMES, "api_key"]
 
@@ -116,18 +114,6 @@ def stream_late_usage(spark: SparkSession, source: str, output: str | None = Non
     return hours.agg(*counts, floor_quotient(longest, 1_000).alias("max_delay_ms"))
 
 
-def _decide_on_arrival(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan) -> DataFrame:
-    """Throttle a batch. A key's clock is its latest call time so far, so a late call earns no tokens."""
-    made_at, minute = F.unix_micros("ts"), period_number("received_at", MINUTE)
-    clocked = earlier_max(calls, ["api_key"], minute, _ARRIVAL_ORDER, made_at, "clock")
-    clock = F.greatest("clock", made_at)
-    if buckets is not None:
-        clocked, clock = lookup(clocked, buckets, ["api_key"]), F.greatest(clock, "held_at")
-    clocked = clocked.withColumns({"clock": clock, "minute": minute}).drop("ts")
-    decided = throttle(clocked, _ARRIVAL_ORDER, plan, cut_by=["minute"])
-    return decided.select("api_key", *_ARRIVAL_ORDER, "allowed", "level", "clock")
-
-
 def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDARD_PLAN) -> StreamingJob:
     """Append each keyed call's decision to ``decisions``, carrying every key's bucket from batch to batch.
 
@@ -140,8 +126,8 @@ def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDA
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         calls = _append_new_calls(seen, batch, batch_id)
-        decided = decisions.write(_decide_on_arrival(calls, buckets.read(batch_id), plan), batch_label(batch_id))
-        last = last_per_key(decided.drop("allowed"), ["api_key"], _ARRIVAL_ORDER)
+        decided = decisions.write(throttle_arrivals(calls, buckets.read(batch_id), plan), batch_label(batch_id))
+        last = last_per_key(decided.drop("allowed"), ["api_key"], ARRIVAL_ORDER)
         buckets.update(last.select("api_key", F.col("level").alias("held"), F.col("clock").alias("held_at")), batch_id)
 
     return StreamingJob(events.where(F.col("api_key").isNotNull()).select(_THROTTLED_COLUMNS), decide)
@@ -153,7 +139,7 @@ def stream_token_bucket(
     """Each API key's allowed and throttled calls and its last bucket level, after streaming all calls."""
     output = replay_calls(spark, source, throttle_on_arrival, output, batches, _THROTTLED_COLUMNS)
     decisions = OutputTable(spark, f"{output}/decisions").log()
-    arrival, throttled = F.struct(*_ARRIVAL_ORDER), ~F.col("allowed")
+    arrival, throttled = F.struct(*ARRIVAL_ORDER), ~F.col("allowed")
     return decisions.groupBy("api_key").agg(
         F.count_if("allowed").alias("allowed_calls"),
         F.count_if(throttled).alias("throttled_calls"),

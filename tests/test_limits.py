@@ -7,8 +7,8 @@ from random import Random
 
 import pytest
 
-from daymark.operators.usage import token_bucket
-from daymark.operators.usage.token_bucket import UsagePlan
+from daymark.operators.usage import token_bucket, token_slots
+from daymark.operators.usage.usage_plan import UsagePlan
 from daymark.plans.usage.limits import call_authorization, token_bucket_throttle
 from daymark.streaming.usage import stream_token_bucket
 from daymark.vocabulary import TIERS
@@ -55,6 +55,20 @@ def _replay_quotas(source):
             yield call["event_id"], owner, tier, "allowed" if allowed else "quota_exceeded"
 
 
+@pytest.fixture
+def throttle_by(settings, monkeypatch):
+    """Choose how keys are throttled, and let them straddle Arrow batches."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    replay_limits = {"replay": token_bucket.REPLAY_LIMIT, "mixed": 500, "slots": 0, "slots in short blocks": 0}
+
+    def choose(method):
+        monkeypatch.setattr(token_bucket, "REPLAY_LIMIT", replay_limits[method])
+        if method == "slots in short blocks":
+            monkeypatch.setattr(token_slots, "SLOTS_PER_BLOCK", 7)
+
+    return choose
+
+
 @pytest.fixture(scope="module")
 def bursts(tmp_path_factory):
     """Calls that drain buckets and then pause for just about the time it takes to refill them."""
@@ -94,7 +108,7 @@ def test_authorization_equals_a_replay(spark, request, tables):
     assert_rows(call_authorization(spark, source), _replay_quotas(source))
 
 
-@pytest.mark.parametrize("slots_per_block", [7, token_bucket.SLOTS_PER_BLOCK])
+@pytest.mark.parametrize("method", ["replay", "slots", "slots in short blocks"])
 @pytest.mark.parametrize(
     ("tables", "plan"),
     [
@@ -105,9 +119,8 @@ def test_authorization_equals_a_replay(spark, request, tables):
         ("bursts", UsagePlan(150, 1)),
     ],
 )
-def test_throttling_equals_a_replay(spark, request, settings, monkeypatch, tables, plan, slots_per_block):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    monkeypatch.setattr(token_bucket, "SLOTS_PER_BLOCK", slots_per_block)
+def test_throttling_equals_a_replay(spark, request, throttle_by, tables, plan, method):
+    throttle_by(method)
     source = request.getfixturevalue(tables)
     replayed = _replay_buckets(_calls(source, "ts", "event_id"), plan)
     expected = [(call["event_id"], call["api_key"], allowed, left) for call, allowed, left in replayed]
@@ -115,8 +128,18 @@ def test_throttling_equals_a_replay(spark, request, settings, monkeypatch, table
     assert_rows(token_bucket_throttle(spark, source, plan.rate, plan.burst), expected)
 
 
-@pytest.mark.parametrize(("tables", "batches"), [("sample", 2), ("awkward", 3), ("bursts", 5)])
-def test_throttling_on_arrival_equals_a_replay(spark, request, tables, batches):
+@pytest.mark.parametrize(
+    ("tables", "batches", "method"),
+    [
+        ("sample", 2, "mixed"),
+        ("awkward", 3, "replay"),
+        ("awkward", 3, "slots"),
+        ("bursts", 5, "replay"),
+        ("bursts", 5, "slots in short blocks"),
+    ],
+)
+def test_throttling_on_arrival_equals_a_replay(spark, request, throttle_by, tables, batches, method):
+    throttle_by(method)
     source = request.getfixturevalue(tables)
     decisions = defaultdict(list)
     for call, allowed, left in _replay_buckets(_calls(source, "received_at", "event_id"), UsagePlan()):
