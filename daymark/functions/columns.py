@@ -1,7 +1,7 @@
 """Small building blocks for other expressions."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -93,6 +93,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to the value, which is computed once however often, or inside whatever loop, it is used."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def literal_rows(rows: Iterable[Mapping[str, Any]], fields: str) -> Column:
     """A constant array of structs with the declared ``fields``, ready for ``inline``."""
     return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")

@@ -107,15 +107,31 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
+def _sorted_in_ranges(rows: DataFrame, order: Sequence[ColumnOrName], weight: Column) -> DataFrame:
+    """Sort all rows, and add each one's ``_range``, its ``_place`` there and the weight ``_ahead`` of that range.
+
+    One total per range is collected.
+    """
+    # Writing the rows out pins the sampled bounds of the ranges.
+    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    own_range = F.shiftright("_id", _PLACE_BITS).cast("int")
+    totals = dict(placed.groupBy(own_range).agg(F.sum(weight)).collect())
+    starts = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    ahead = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), own_range)
+    place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
+    return placed.withColumns({"_range": own_range, "_place": place, "_ahead": ahead})
+
+
 def _with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's ``_position``, from 0, by a distributed sort. One count per partition is collected."""
-    # Writing the rows out pins the sampled partition bounds that the numbering depends on.
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
-    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), partition)
-    return placed.withColumn("_position", start + F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1))
+    """Add each row's ``_position``, from 0, by a distributed sort."""
+    return _sorted_in_ranges(rows, order, F.lit(1)).withColumn("_position", F.col("_ahead") + F.col("_place"))
+
+
+def total_before(rows: DataFrame, order: Sequence[ColumnOrName], weight: str, name: str) -> DataFrame:
+    """Give each row the sum of ``weight``, a whole number, over all rows before it."""
+    within_range = or_zero(F.sum(weight).over(earlier(["_range"], "_place")))
+    placed = _sorted_in_ranges(rows, order, F.col(weight))
+    return placed.select(*rows.columns, (F.col("_ahead") + within_range).alias(name))
 
 
 def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -1,14 +1,24 @@
 """The Spark session, the shared working folder, and running several Spark actions at once."""
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -20,6 +30,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders made inside the innermost open ``scratch_scope``.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``settings`` override them."""
@@ -48,21 +64,70 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/daymark/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a table in the shared folder.
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that goes when the enclosing ``scratch_scope``, if there is one, ends."""
+    path = scratch_folder(spark, purpose)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are made inside the block when it ends.
+
+    Results read those tables, so write or collect them before leaving the block.
+    """
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for path in made:
+            filesystem.remove(spark, path)
+
+
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once and return them as a table in the shared folder, written with any ``options``.
 
     Unlike a cache the table survives lost executors, and readers get column pruning and true sizes.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    path = temporary_folder(rows.sparkSession, purpose)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python, whether or not it is installed there."""
+    context = spark.sparkContext
+    with _shipping:
+        if context in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, code in _modules(resources.files(__package__), __package__):
+                archive.writestr(name, code)
+        path = f"{scratch_folder(spark, 'code')}.zip"
+        filesystem.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(filesystem.qualified(spark, path))
+        _shipped_to.add(context)
+
+
 def in_parallel(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
     All of them have ended by the time a failure is raised.
     """
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(SparkSession.active())(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]

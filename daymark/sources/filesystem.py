@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +16,30 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a table is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def count_input_files(rows: DataFrame) -> int:
     """How many files the rows are read from, without fetching every name into Python."""
     return len(rows._jdf.inputFiles())
