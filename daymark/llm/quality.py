@@ -6,13 +6,14 @@ noise, tables and keyword lists all lie far out. Only DataFrame operations are u
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import evaluated_once, holds, let, named
+from daymark.functions.columns import evaluated_once, holds, let, named, or_zero
 from daymark.llm.rows import text_or_empty, unused_name, with_fields
 from daymark.operators.joins import broadcast_if_small
 from daymark.operators.ordering import first_per_group
@@ -21,17 +22,21 @@ from daymark.session import materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
-# The bins of the character histogram: small letters and those without case, white space, the punctuation of
-# prose, capitals and digits. One more bin takes everything else.
-_CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s\p{Z}", r""".,;:'"()\-\p{Pi}\p{Pf}。、，""", r"\p{Lu}\p{Lt}", r"\p{N}")
-_N_CLASSES = len(_CHARACTER_CLASSES) + 1
+# The bins of the character histogram: small letters and those without case; white space; the rarer classes,
+# which are the punctuation of prose, capitals and digits; and everything else.
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_RARER_CLASSES = (r"""[.,;:'"()\-\p{Pi}\p{Pf}。、，]""", r"[\p{Lu}\p{Lt}]", r"\p{N}")
+_N_CLASSES = len(_RARER_CLASSES) + 3
 
 # A language's commonest words are its short function words, so these are the runs of letters that may be one.
 _SHORT_WORD = r"(?<!\p{L})\p{L}{1,5}+(?!\p{L})"
 
-# References are medians over this many folds of the corpus. Copies share a fold and so spoil only that one.
+# Word rates are medians over this many folds of the corpus. Copies share a fold and so spoil only that one.
 _FOLDS = 5
 
+# A window's place takes this many bits of its sort key, below those of its hash.
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -39,8 +44,10 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.30
+    max_class_distance: float = 0.12
+    max_word_distance: float = 0.28
+    # This many characters may be of any class, so that an address or a number does not sink a short text.
+    stray_chars: int = 32
     # The guards: a histogram is judged only from this many characters or words, against a reference of this many.
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
@@ -55,6 +62,10 @@ def _shares(counts: Column) -> Column:
     return let(counts, lambda own: let(_total(own), lambda total: F.transform(own, lambda n: F.try_divide(n, total))))
 
 
+def _with_remainder(counts: Column, whole: Column) -> Column:
+    return let(counts, lambda own: F.concat(own, F.array(F.greatest(whole - _total(own), F.lit(0.0)))))
+
+
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
     """The distance of two histograms over the same bins, which need not sum to one; null if either is all zero."""
 
@@ -73,14 +84,19 @@ def _short_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_SHORT_WORD), 0)
 
 
-def _class_counts(text: Column, classes: Sequence[str] = _CHARACTER_CLASSES) -> Column:
-    """Count classes by deleting one after the other, so that only the first has to read the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
-    )
+def _class_counts(text: Column) -> Column:
+    """The character histogram. Small letters and spaces are deleted first, in long runs, which leaves little."""
+
+    def counts(rest: Column, spaces: Column) -> Column:
+        small_letters = F.length(text) - F.length(rest) - spaces
+        white_space = spaces + F.regexp_count(rest, F.lit(r"[\s\p{Z}]"))
+        known = F.array(small_letters, white_space, *(F.regexp_count(rest, F.lit(own)) for own in _RARER_CLASSES))
+        return _with_remainder(known, F.length(text))
+
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    # ASCII has a pass of its own because Unicode classes are many times slower to match.
+    remainder = F.regexp_replace(F.regexp_replace(text, "[ a-z]+", ""), _SMALL_LETTERS, "")
+    return let(remainder, lambda rest: let(n_spaces, partial(counts, rest)))
 
 
 def _common_word_counts(text: Column, n_words: Column, common_words: Column) -> Column:
@@ -89,7 +105,7 @@ def _common_word_counts(text: Column, n_words: Column, common_words: Column) ->
         _short_words(text),
         lambda words: F.transform(common_words, lambda word: F.size(words) - F.size(F.array_remove(words, word))),
     )
-    return let(counts, lambda own: F.array_append(own, F.greatest(n_words - _total(own), F.lit(0)).cast("int")))
+    return _with_remainder(counts, n_words)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -97,19 +113,36 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
 
 
+def _twins(values: Column, match: Callable[[Column, Column], Column]) -> Column:
+    """The values, some of them twice, that ``match`` a neighbour once they are sorted."""
+
+    def pairs(in_order: Column) -> Column:
+        second = F.filter(F.sequence(F.lit(1), F.size(in_order) - 1), lambda n: match(in_order[n - 1], in_order[n]))
+        found = F.flatten(F.transform(second, lambda n: F.slice(in_order, n, 2)))
+        return F.when(F.size(in_order) > 1, found).otherwise(F.slice(in_order, 1, 0))
+
+    return let(F.sort_array(values), pairs)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
-    n_windows = F.size(words) - 2
-    places = F.sequence(F.lit(0), n_windows - 1)
-    phrases = F.transform(places, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2]))
-    in_order = F.sort_array(F.arrays_zip(phrases.alias("phrase"), places.alias("at")))
+    """How many words lie in a three-word window that occurs twice.
+
+    Numbers sort far faster than texts, so only the windows whose hashes repeat have their words compared.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def covered(windows: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda n: windows[n].phrase == windows[n - 1].phrase)
-        twins = F.transform(repeats, lambda n: F.array(*(windows[m].at + k for m in (n - 1, n) for k in range(3))))
-        return F.size(F.array_distinct(F.flatten(twins)))
+    def spelled_out(key: Column) -> Column:
+        at = key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
-    return F.when(n_windows > 1, let(in_order, covered)).otherwise(0)
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    keys = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS).bitwiseOR(at))
+    suspects = F.array_distinct(_twins(keys, lambda a, b: F.shiftrightunsigned(a.bitwiseXOR(b), _PLACE_BITS) == 0))
+    repeats = _twins(F.transform(suspects, spelled_out), lambda a, b: a.phrase == b.phrase)
+    covered = F.flatten(F.transform(F.array_distinct(repeats.at), lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _text_counts(text: Column) -> Column:
@@ -126,72 +159,81 @@ def _text_counts(text: Column) -> Column:
     return let(_words(text), counts)
 
 
-def _fold_counts(docs: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``fold``, the count ``n`` of each short ``word``, and under numbers those of the classes.
+def _corpus_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three tallies ``n`` per ``lang`` and ``fold``, from one pass.
 
-    The empty word counts all words.
+    They count the documents in which a class has each share, all words, and each short word.
     """
-    text = text_or_empty()
-    totals = F.array_append(_class_counts(text), F.regexp_count(text, F.lit(_WORD)))
-    bins = F.concat(F.lit([*map(str, range(_N_CLASSES)), ""]), _short_words(text))
-    fold = F.pmod(F.xxhash64(text), F.lit(_FOLDS))
-    return (
-        docs.select(*named({"lang": text_or_empty("lang"), "fold": fold, "totals": totals, "bins": bins}))
-        .select("lang", "fold", "totals", F.posexplode_outer("bins").alias("place", "word"))
-        .groupBy("lang", "fold", "word")
-        .agg(F.sum(F.coalesce(F.get("totals", "place"), F.lit(1))).alias("n"))
-    )
+    text, kind = text_or_empty(), F.col("kind")
+    shares = F.transform(_shares(_class_counts(text)), lambda share: F.round(share, 3).cast("string"))
+    described = {
+        "lang": text_or_empty("lang"),
+        "fold": F.pmod(F.xxhash64(text), F.lit(_FOLDS)),
+        "n_words": F.regexp_count(text, F.lit(_WORD)),
+        "values": F.concat(shares, F.lit([""]), _short_words(text)),
+    }
+    counts = materialize(
+        docs.select(*named(described))
+        .select("lang", "fold", "n_words", F.posexplode_outer("values").alias("place", "value"))
+        .groupBy("lang", "fold", F.least("place", F.lit(_N_CLASSES + 1)).alias("kind"), "value")
+        .agg(F.sum(F.when(F.col("place") == _N_CLASSES, F.col("n_words")).otherwise(1)).alias("n")),
+        "corpus-counts",
+    ).where("n > 0")
+    return counts.where(kind < _N_CLASSES), counts.where(kind == _N_CLASSES), counts.where(kind > _N_CLASSES)
 
 
 def learn_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
     """The usual histograms of each ``lang``, from all its documents. Those without one count as a language.
 
-    A row has the language's ``n_words``, its ``class_rates``, its ``common_words`` and their ``word_rates``,
-    all rates being per word of text.
+    A row has the language's ``n_words``, its ``class_shares``, its ``common_words`` and their ``word_rates``.
+    All are medians, so that neither junk nor a flood of copies becomes the norm.
     """
-    counts = materialize(_fold_counts(docs), "fold-counts").where("n > 0")
-    folds = counts.where("word = ''").select("lang", "fold", F.col("n").alias("fold_words"))
-    languages = folds.groupBy("lang").agg(F.count("*").alias("n_folds"), F.sum("fold_words").alias("n_words"))
+    shares, folds, words = _corpus_counts(docs)
+    languages = folds.groupBy("lang").agg(F.count("*").alias("n_folds"), F.sum("n").alias("n_words"))
+    classes = (
+        shares.groupBy("lang", "kind")
+        .agg(F.percentile(F.col("value").cast("double"), 0.5, F.col("n")).alias("share"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("kind", "share")))["share"].alias("class_shares"))
+    )
     # Folds that lack a word have no row for it, and would come last among its descending rates.
     median = F.coalesce(F.get("rates", F.floor(F.col("n_folds") / 2).cast("int")), F.lit(0.0))
     rates = (
-        counts.where("word != ''")
-        .join(folds, ["lang", "fold"])
-        .join(languages, "lang")
-        .groupBy("lang", "n_folds", "n_words", "word")
+        words.join(folds.select("lang", "fold", F.col("n").alias("fold_words")), ["lang", "fold"])
+        .groupBy("lang", F.col("value").alias("word"))
         .agg(F.sort_array(F.collect_list(F.col("n") / F.col("fold_words")), asc=False).alias("rates"))
-        .select("lang", "n_words", "word", median.alias("rate"), F.col("word").rlike("^[0-9]").alias("is_class"))
+        .join(languages, "lang")
+        .withColumn("rate", median)
     )
-    ranked = first_per_group(rates, ["lang", "is_class"], [F.desc("rate"), "word"], n_common_words + _N_CLASSES, "rank")
-    is_common = ~F.col("is_class") & (F.col("rank") <= n_common_words)
-    of_class = F.map_from_entries(F.collect_list(F.when(F.col("is_class"), F.struct("word", "rate"))))
-    common = F.sort_array(F.collect_list(F.when(is_common, F.struct("rank", "word", "rate"))))
-    references = ranked.groupBy("lang", "n_words").agg(
-        F.array(*(F.coalesce(of_class[str(n)], F.lit(0.0)) for n in range(_N_CLASSES))).alias("class_rates"),
-        common["word"].alias("common_words"),
-        common["rate"].alias("word_rates"),
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "word", "rate")))
+    common = (
+        first_per_group(rates, ["lang"], [F.desc("rate"), "word"], n_common_words, "rank")
+        .groupBy("lang")
+        .agg(by_rank["word"].alias("common_words"), by_rank["rate"].alias("word_rates"))
     )
-    return materialize(references, "language-references")
+    return materialize(languages.drop("n_folds").join(classes, "lang").join(common, "lang", "left"), "references")
 
 
 def _distances(text: Column, n_words: Column, reference: Column, rules: QualityRules) -> Column:
     is_sound = reference.n_words >= rules.min_reference_words
-    word_rates = F.array_append(reference.word_rates, F.greatest(1 - _total(reference.word_rates), F.lit(0.0)))
-    of_classes = jensen_shannon_distance(_class_counts(text), reference.class_rates)
-    of_words = jensen_shannon_distance(_common_word_counts(text, n_words, reference.common_words), word_rates)
+    word_counts = _common_word_counts(text, n_words, reference.common_words)
+    of_words = jensen_shannon_distance(word_counts, _with_remainder(reference.word_rates, F.lit(1)))
+    of_classes = jensen_shannon_distance(_class_counts(text), reference.class_shares)
     return F.struct(
         F.when(is_sound & (F.length(text) >= rules.min_chars_to_compare), of_classes).alias("of_classes"),
-        F.when(is_sound & (n_words >= rules.min_words_to_compare), of_words).alias("of_words"),
+        F.when(is_sound & (reference.lang != "") & (n_words >= rules.min_words_to_compare), of_words).alias("of_words"),
     )
 
 
 def _verdict(counts: Column, distances: Column, n_common_words: Column, rules: QualityRules) -> Column:
     n_words = counts.n_words
     base_failed = (n_words < rules.min_words) | (100 * counts.n_repeat_words > rules.max_repeated_percent * n_words)
-    # By chance alone, n words over k + 1 bins diverge by about k / (8 n ln 2). Twice that is allowed on top.
-    by_chance = F.try_divide(n_common_words, 4 * math.log(2) * n_words)
-    odd_classes = holds(distances.of_classes > rules.max_class_distance)
-    odd_words = holds(distances.of_words > F.sqrt(rules.max_word_distance**2 + by_chance))
+    # Short texts get an allowance on the squared distance. A share s of foreign characters adds about s / 2 to it.
+    # Chance adds about k / (8 n ln 2) for n words over k + 1 bins, and twice that is allowed.
+    for_strays = F.try_divide(F.lit(rules.stray_chars), 2 * counts.word_chars)
+    for_chance = F.try_divide(n_common_words, 4 * math.log(2) * n_words)
+    odd_classes = holds(distances.of_classes > F.sqrt(rules.max_class_distance**2 + for_strays))
+    odd_words = holds(distances.of_words > F.sqrt(rules.max_word_distance**2 + for_chance))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return F.struct(
         *(counts[name].alias(name) for name in names),
@@ -204,7 +246,7 @@ def _verdict(counts: Column, distances: Column, n_common_words: Column, rules: Q
 
 def _with_verdict(docs: DataFrame, references: DataFrame | None, rules: QualityRules, name: str) -> DataFrame:
     references = learn_references(docs) if references is None else references
-    n_values = references.agg(F.sum(F.size("common_words") + _N_CLASSES)).first()[0] or 0
+    n_values = references.agg(F.sum(or_zero(F.array_size("common_words")) + _N_CLASSES)).first()[0] or 0
     known = broadcast_if_small(references.select(F.struct("*").alias(name)), n_values)
     text, reference = text_or_empty(), F.col(name)
 
@@ -223,8 +265,8 @@ def assess(docs: DataFrame, references: DataFrame | None = None, rules: QualityR
     too few or too many repeated words; the verdict ``kept``; and ``class_distance`` and ``word_distance``.
 
     A distance is null and counts for nothing where the text is too short to compare or its language has no
-    sound reference. Null and empty texts have no words and fail. Long texts are read whole, and repeated rows
-    are judged alike.
+    sound reference; the words of a text without a language are not compared. Null and empty texts have no words
+    and fail. Long texts are read whole, and repeated rows are judged alike.
     """
     verdict = unused_name(docs, "_verdict")
     return with_fields(_with_verdict(docs, references, rules, verdict), F.col(verdict)).drop(verdict)

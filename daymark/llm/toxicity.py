@@ -64,8 +64,7 @@ class Training:
     examples_per_class: int = 20_000
     # The regression sees the features whose log-count ratios are most significantly above zero.
     n_features: int = 4_096
-    penalty: float = 3e-4
-    lasso_share: float = 0.8
+    penalty: float = 1e-4
     iterations: int = 60
     ngrams: NGrams = NGrams()
 
@@ -167,12 +166,7 @@ def _regress(
     as_vector = CountVectorizerModel.from_vocabulary(places, inputCol="present", outputCol="flags")
     scale = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="flags", outputCol="features")
     regression = LogisticRegression(
-        labelCol="toxic",
-        weightCol="weight",
-        regParam=training.penalty,
-        elasticNetParam=training.lasso_share,
-        maxIter=training.iterations,
-        standardization=False,
+        labelCol="toxic", weightCol="weight", regParam=training.penalty, maxIter=training.iterations, standardization=False
     )
     weighted = rows.withColumn("weight", F.lit(class_weights)[F.col("toxic")])
     fitted = regression.fit(scale.transform(as_vector.transform(weighted)))
