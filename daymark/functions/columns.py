@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first case whose condition is true."""
     (condition, value), *others = cases

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.columns import unused_name
 from daymark.operators.tallies import tally
 from daymark.session import materialize
 
@@ -32,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     their partitioning. A table that was just grouped by the keys would prevent that. Joining on the
     keys' hash as well gives the join shuffles of its own.
     """
-    hashed = {"_key_hash": F.xxhash64(*keys)}
+    hashed = {unused_name(rows, "_key_hash"): F.xxhash64(*keys)}
     return rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *keys], how).drop(*hashed)
 
 
