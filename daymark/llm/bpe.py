@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.rows import per_text, text_or_empty, unused_name, with_fields
+from daymark.functions.columns import unused_name
+from daymark.llm.rows import per_text, text_or_empty, with_fields
 from daymark.llm.tokenizer import ID_TYPE, Tokenizer
 from daymark.operators.joins import lookup
 from daymark.session import materialize

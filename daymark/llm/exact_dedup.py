@@ -16,15 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.llm.rows import text_or_empty, unused_name
+from daymark.functions.columns import unused_name
+from daymark.functions.text import ASCII_WHITE_SPACE
+from daymark.llm.rows import text_or_empty
 from daymark.operators.joins import broadcast_if_small, lookup
 from daymark.session import materialize, temporary_folder
 
 KEY_BITS = 62
 
-# What texts may differ in and still be equal.
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
-
 _BUCKETS_PER_OWNER = 8
 _SMALLEST_BUCKET = 32
 
@@ -34,7 +33,7 @@ _ROW_BYTES = 100
 
 def content_of(text: Column) -> Column:
     """The text without ASCII white space; null counts as empty."""
-    return reduce(lambda rest, blank: F.replace(rest, F.lit(blank)), _WHITE_SPACE, F.coalesce(text, F.lit("")))
+    return reduce(lambda rest, blank: F.replace(rest, F.lit(blank)), ASCII_WHITE_SPACE, F.coalesce(text, F.lit("")))
 
 
 def _key(content: Column, key_bits: int) -> Column:

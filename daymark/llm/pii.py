@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.columns import unused_name
 from daymark.llm.identifiers import Span, entity_of, find_identifiers
-from daymark.llm.rows import per_text, text_or_empty, unused_name, with_fields
+from daymark.llm.rows import per_text, text_or_empty, with_fields
 from daymark.operators.joins import broadcast_if_small, lookup
 from daymark.session import materialize
 

@@ -13,8 +13,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import evaluated_once, holds, let, named, or_zero
-from daymark.llm.rows import text_or_empty, unused_name, with_fields
+from daymark.functions.columns import evaluated_once, holds, let, named, or_zero, unused_name
+from daymark.llm.rows import text_or_empty, with_fields
 from daymark.operators.joins import broadcast_if_small
 from daymark.operators.ordering import first_per_group
 from daymark.session import materialize
