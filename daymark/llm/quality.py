@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import evaluated_once, holds, let, named, or_zero, unused_name
+from daymark.functions.columns import evaluated_once, let, named, or_zero, unused_name
 from daymark.llm.rows import text_or_empty, with_fields
 from daymark.operators.joins import broadcast_if_small
 from daymark.operators.ordering import first_per_group
@@ -44,10 +44,11 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_class_distance: float = 0.12
-    max_word_distance: float = 0.28
+    # Each distance may reach its limit only if the other is nil: their squared shares of the limits add up.
+    max_class_distance: float = 0.16
+    max_word_distance: float = 0.36
     # This many characters may be of any class, so that an address or a number does not sink a short text.
-    stray_chars: int = 32
+    stray_chars: int = 48
     # The guards: a histogram is judged only from this many characters or words, against a reference of this many.
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
@@ -232,13 +233,13 @@ def _verdict(counts: Column, distances: Column, n_common_words: Column, rules: Q
     # Chance adds about k / (8 n ln 2) for n words over k + 1 bins, and twice that is allowed.
     for_strays = F.try_divide(F.lit(rules.stray_chars), 2 * counts.word_chars)
     for_chance = F.try_divide(n_common_words, 4 * math.log(2) * n_words)
-    odd_classes = holds(distances.of_classes > F.sqrt(rules.max_class_distance**2 + for_strays))
-    odd_words = holds(distances.of_words > F.sqrt(rules.max_word_distance**2 + for_chance))
+    class_share = distances.of_classes**2 / (rules.max_class_distance**2 + for_strays)
+    word_share = distances.of_words**2 / (rules.max_word_distance**2 + for_chance)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return F.struct(
         *(counts[name].alias(name) for name in names),
         base_failed.alias("base_failed"),
-        (~base_failed & ~odd_classes & ~odd_words).alias("kept"),
+        (~base_failed & (or_zero(class_share) + or_zero(word_share) <= 1)).alias("kept"),
         distances.of_classes.alias("class_distance"),
         distances.of_words.alias("word_distance"),
     )
