@@ -39,26 +39,43 @@ class ChatTemplate:
     learnt_role: str = "assistant"
 
 
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest")
+
+
+def _oversized(groups: DataFrame, limit: int) -> DataFrame:
+    """The groups whose ``size`` exceeds the limit. There are seldom any, and joining them then costs nothing."""
+    found = materialize(groups.where(F.col("size") > limit), "oversized-groups")
+    return broadcast_if_small(found, found.count())
+
+
 def _in_sections(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """The turns with their ``digest`` and the ``section`` that names their part; sections sort as turns do."""
-    role = F.coalesce(F.col("role"), F.lit(template.missing_role))
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, text_or_empty()), 256)
-    numbered = turns.where(F.isnotnull("conv_id")).select(
+    """The turns without nulls, and with the ``section`` that names their part. Sections sort as turns do."""
+    turns = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
-        digest.alias("digest"),
-        role.alias("role"),
+        F.coalesce(F.col("role"), F.lit(template.missing_role)).alias("role"),
         text_or_empty().alias("text"),
     )
-    numbered = numbered.withColumn("block", quotient(F.col("turn"), turns_per_part))
+    digest, size = _digest(F.col("role"), F.col("text")), F.col("size")
+    runaways = _oversized(turns.groupBy("conv_id").agg(F.count("*").alias("size")), turns_per_part)
+    block = F.when(size.isNotNull(), quotient(F.col("turn"), turns_per_part)).alias("block")
     # A block of turn numbers is overfull only if many different rows share numbers. It is cut by turn and digest.
-    sizes = numbered.groupBy("conv_id", "block").agg(F.count_distinct("turn", F.xxhash64("role", "text")).alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > 2 * turns_per_part), "crowded-turns")
-    along = F.conv(F.substring("digest", 1, 8), 16, 10).cast("double") / 2**32
-    cut = F.struct("turn", F.floor(along * F.col("size") / turns_per_part).alias("share"))
-    section = F.struct("block", F.when(F.isnotnull("size"), cut).alias("cut"))
-    sized = numbered.join(broadcast_if_small(crowded, crowded.count()), ["conv_id", "block"], "left")
-    return sized.select("conv_id", section.alias("section"), "turn", "digest", "role", "text")
+    blocks = turns.join(runaways, "conv_id").groupBy("conv_id", block)
+    crowded = _oversized(blocks.agg(F.count_distinct("turn", digest).alias("size")), 2 * turns_per_part)
+    along = F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("double") / 2**32
+    cut = F.when(size.isNotNull(), F.struct("turn", F.floor(along * size / turns_per_part).alias("share")))
+    return (
+        turns.join(runaways, "conv_id", "left")
+        .select(*turns.columns, block)
+        .join(crowded, ["conv_id", "block"], "left")
+        .select(*turns.columns, F.struct("block", cut.alias("cut")).alias("section"))
+    )
+
+
+def _in_order(turns: Column) -> Column:
+    ranked = F.transform(turns, lambda own: F.struct(own.turn, _digest(own.role, own.text), own.alias("said")))
+    return F.sort_array(ranked)["said"]
 
 
 def _with_signatures(parts: DataFrame) -> DataFrame:
@@ -85,7 +102,7 @@ def _with_signatures(parts: DataFrame) -> DataFrame:
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The ``part`` numbers of the conversations that no longer one begins with, their ``n_turns`` and ``n_copies``."""
-    digests = F.sort_array(F.collect_set(F.struct("turn", F.unhex("digest").alias("digest"))))["digest"]
+    digests = F.sort_array(F.collect_set(F.struct("turn", _digest(F.col("role"), F.col("text")))))["digest"]
     conversation = Window.partitionBy("conv_id")
     places = {
         "part": F.row_number().over(conversation.orderBy("section")) - 1,
@@ -136,13 +153,13 @@ def format_conversations(
     ``conv_id`` belong to no conversation and are left out.
     """
     turns = _in_sections(turns, template, turns_per_part)
-    gathered = turns.groupBy(_PART).agg(F.collect_set(F.struct("turn", "digest", "role", "text")).alias("turns"))
+    gathered = turns.groupBy(_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
     text, spans = _rendered(F.col("turns"), template)
     markers = F.lit([marker for marker in (template.before_role, template.end_of_turn) if marker.strip()])
     has_markers = F.exists("turns", lambda turn: F.exists(markers, lambda marker: F.contains(turn.text, marker)))
     return (
         gathered.join(_maximal_parts(turns), _PART)
-        .withColumn("turns", F.sort_array("turns"))
+        .withColumn("turns", _in_order(F.col("turns")))
         .withColumns({"text": text, "learnt_spans": spans, "has_markers": has_markers})
         .select("conv_id", "part", "n_turns", "n_copies", "text", "learnt_spans", "has_markers")
     )
