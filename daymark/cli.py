@@ -8,7 +8,7 @@ from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from daymark.catalog import entry_points
-from daymark.session import build_session
+from daymark.session import build_session, scratch_scope
 
 # Parameters that mean "now". On the command line they default to the clock.
 _CLOCK_PARAMETERS = ("run_time", "as_of")
@@ -52,8 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save = options.pop("job"), options.pop("save")
     if options.get("output") and "run_time" in options:
         print(f"To resume this run, repeat it with --run-time {options['run_time'].isoformat()}")
-    result = job(build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=False)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=False)

@@ -22,7 +22,7 @@ def holiday_lookup(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """The holidays that answer each valid request; the others go to ``rejected_requests`` with their error."""
-    run = Run.start(spark, "holiday_lookup", source, output, run_time)
+    run = Run.start(spark, "holiday_lookup", source, output, run_time, reads=["api_requests", STORE])
     checked = run.write("holiday_requests", requests.validate_holiday_requests(run.read("api_requests"), run.time.year))
     accepted = F.col("error_code").isNull()
     run.record("rejected_requests", checked.where(~accepted).select("request_id", "calendar_id", "error_code"))

@@ -26,7 +26,7 @@ def holiday_json_landing(
     a folder named by the run and its time. ``unreadable_files`` and ``invalid_dates`` say what was left
     behind. Returns every record with its lineage.
     """
-    run = Run.start(spark, "holiday_json_landing", source, output, run_time)
+    run = Run.start(spark, "holiday_json_landing", source, output, run_time, reads=["source_files"])
     files = run.read("source_files")
     elements, _ = in_parallel(
         lambda: run.write("holiday_elements", json_feeds.read_holiday_records(files)),
@@ -46,7 +46,7 @@ def zone_json_ingest(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Read zone documents of both layouts into the typed table ``zone_records``, reporting unreadable ones."""
-    run = Run.start(spark, "zone_json_ingest", source, output, run_time)
+    run = Run.start(spark, "zone_json_ingest", source, output, run_time, reads=["source_files"])
     elements = run.write("zone_elements", json_feeds.read_zone_records(run.read("source_files")))
     records, _ = in_parallel(
         lambda: run.write("zone_records", json_feeds.objects(elements)),
@@ -79,7 +79,8 @@ def raw_schema_drift(
     New and retyped fields update ``schema_catalog``. Fields that have vanished stay in it and are logged
     in ``missing_fields``, since readers of old documents still need them.
     """
-    run = Run.start(spark, "raw_schema_drift", source, output, run_time, new_since)
+    tables = ["source_files", "schema_catalog"]
+    run = Run.start(spark, "raw_schema_drift", source, output, run_time, new_since, reads=tables)
     elements = json_feeds.read_elements(run.read("source_files"), HOLIDAY_JSON, ZONE_JSON)
     drift = run.record("schema_drift", validation.schema_drift(elements, new_since))
     field = ["calendar_id", "file_kind", "field_name"]

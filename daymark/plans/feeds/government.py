@@ -69,14 +69,16 @@ def national_csv_parse(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Parse the national CSV files into holiday rows; what is left out goes to ``skipped_records``."""
-    return _parse_and_report(Run.start(spark, "national_csv_parse", source, output, run_time), NATIONAL_CSV)
+    run = Run.start(spark, "national_csv_parse", source, output, run_time, reads=["source_files"])
+    return _parse_and_report(run, NATIONAL_CSV)
 
 
 def state_csv_parse(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Parse the states' CSV files into holiday rows; bad records and files go to ``skipped_records``."""
-    return _parse_and_report(Run.start(spark, "state_csv_parse", source, output, run_time), STATE_CSV)
+    run = Run.start(spark, "state_csv_parse", source, output, run_time, reads=["source_files"])
+    return _parse_and_report(run, STATE_CSV)
 
 
 def government_feed_load(
@@ -90,7 +92,8 @@ def government_feed_load(
 
     Failed sources and bad records are skipped and reported. Returns the items written.
     """
-    run = Run.start(spark, "government_feed_load", source, output, run_time, current_year)
+    tables = ["source_files", STORE]
+    run = Run.start(spark, "government_feed_load", source, output, run_time, current_year, reads=tables)
     return _load(run, current_year or run.time.year).items.select(
         *ITEM_KEY, "holiday_date", "holiday_name", "holiday_year", "region_code", "data_source", "outcome"
     )
@@ -105,7 +108,8 @@ def government_refresh_workflow(
     threshold: int = quality.MONTHLY_THRESHOLD,
 ) -> DataFrame:
     """Load the government files, score the table as written, and tell each calendar how it went."""
-    run = Run.start(spark, "government_refresh", source, output, run_time, current_year, threshold)
+    tables = ["source_files", STORE]
+    run = Run.start(spark, "government_refresh", source, output, run_time, current_year, threshold, reads=tables)
     with run.reporting_failure(_sources(run)):
         load = _load(run, current_year or run.time.year)
     winners = government.prefer_state_rows(csv_feeds.usable(load.records))

@@ -83,7 +83,8 @@ def unified_holiday_etl(
 
     Appends each calendar's counters to ``run_log`` and ``metrics``. Returns every holiday's outcome.
     """
-    return _load(Run.start(spark, "unified_holiday_etl", source, output, run_time)).plan.select(
+    run = Run.start(spark, "unified_holiday_etl", source, output, run_time, reads=["source_files", STORE])
+    return _load(run).plan.select(
         "calendar_id", "holiday_date", "holiday_name", "pk", "sk", "outcome", "item_version", "previous_etl_run_id"
     )
 
@@ -96,7 +97,7 @@ def unified_refresh_workflow(
     threshold: int = quality.MONTHLY_THRESHOLD,
 ) -> DataFrame:
     """Load, deduplicate and score, and tell each calendar how it went. A failed load ends the run."""
-    run = Run.start(spark, "unified_refresh", source, output, run_time, threshold)
+    run = Run.start(spark, "unified_refresh", source, output, run_time, threshold, reads=["source_files", STORE])
     load = _load(run.step("load"))
     store, merges = deduplicate(run.step("deduplication"), load.store)
     scores = run.record("unified_scores", quality.score_consolidation(store, threshold))

@@ -79,7 +79,8 @@ def holiday_etl(
     Replaces ``staged_holidays`` and its JSON copy ``holiday_extract``, upserts the keyed table, and
     writes a success marker last. Returns the staged records.
     """
-    run = Run.start(spark, "holiday_etl", source, output, run_time, years, keyed_table)
+    tables = ["holiday_feed", keyed_table]
+    run = Run.start(spark, "holiday_etl", source, output, run_time, years, keyed_table, reads=tables)
     return _load_holidays(run, years or _last_and_this_year(run), keyed_table).staged.select(
         "record_id",
         "calendar_id",
@@ -106,7 +107,8 @@ def timezone_etl(
     upserts ``zone_store``, and writes a success marker last. Returns the staged records, saying which
     of them the keyed table kept.
     """
-    branch = _load_zones(Run.start(spark, "timezone_etl", source, output, run_time))
+    run = Run.start(spark, "timezone_etl", source, output, run_time, reads=["zone_feed", ZONE_STORE])
+    branch = _load_zones(run)
     record = ["record_id", *ZONE_KEY]
     kept = branch.keyed.select(*record, F.lit(True).alias("is_stored"))
     return (
@@ -141,7 +143,7 @@ def holiday_store_upsert(
 
     Returns the whole new table, saying of each item whether it was inserted, replaced or kept.
     """
-    run = Run.start(spark, "holiday_store_upsert", source, output, run_time, years)
+    run = Run.start(spark, "holiday_store_upsert", source, output, run_time, years, reads=["holiday_feed", STORE])
     store = run.current(STORE)
     items = feed.latest_items(feed.usable_records(run.read("holiday_feed"), *(years or _last_and_this_year(run))))
     kept = delete_keys(store, items, ITEM_KEY).withColumn("outcome", F.lit("kept"))
@@ -162,7 +164,8 @@ def weekly_refresh_workflow(
     A calendar that scores below the threshold gets an approval request among the notices. Neither that
     nor invalid records undo a load.
     """
-    run = Run.start(spark, "weekly_refresh", source, output, run_time, threshold)
+    tables = ["holiday_feed", "zone_feed", STORE, ZONE_STORE]
+    run = Run.start(spark, "weekly_refresh", source, output, run_time, threshold, reads=tables)
     calendars = union_all(*(run.read(table).select("calendar_id") for table in ("holiday_feed", "zone_feed")))
     with run.reporting_failure(calendars):
         holidays, zones = in_parallel(

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from itertools import product
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from daymark.operators.monitoring.metrics import as_metric_points
 from daymark.session import scratch_folder
+from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import SCHEMAS, read_table, schema_of
+from daymark.sources.tables import OWN_LOGS, SCHEMAS, input_path, read_table, schema_of
 
 # No result depends on the clock. Jobs that are given no run time work as of the close of this half-year.
 REPORTING_TIME = datetime(2025, 7, 1, tzinfo=UTC)
@@ -29,13 +31,28 @@ def served_years(time: datetime) -> Years:
     return time.year - 1, time.year + 2
 
 
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
+
+
+def _state_of(spark: SparkSession, tables: Sequence[str], source: str, output: str, request: str) -> list:
+    """What identifies the tables' content: their input files, and the last versions that other requests wrote."""
+    state: list = [filesystem.fingerprint(spark, [input_path(source, table) for table in tables])]
+    for folder, table in product((source, output), tables):
+        writes = OutputTable(spark, f"{folder}/{table}").writes()
+        state.append([(write.number, write.label) for write in writes if not write.label.startswith(request)][-1:])
+    return state
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of a job.
 
-    Its ``id`` follows from the job, run time, source and options, and labels everything it writes.
-    Starting the same run again skips the writes that had finished, so a stopped run resumes and a
-    finished one changes nothing. Input files are only ever read.
+    Its ``id`` follows from the job, run time, source and options, and from the state of the tables it
+    ``reads``. It labels everything the run writes. Starting the same run again skips the writes that had
+    finished, so a stopped run resumes and a finished one changes nothing. Once an input file has changed, or
+    another job has written one of the tables, it is a new run: nothing is missed, and no plan is applied to a
+    table that it was not made from. Input files are only ever read.
     """
 
     spark: SparkSession
@@ -43,24 +60,34 @@ class Run:
     source: str
     output: str
     time: datetime
+    reads: Sequence[str]
     id: str
 
     @classmethod
-    def start(cls, spark: SparkSession, job: str, source: str, output: str | None, time: datetime, *options) -> Self:
+    def start(
+        cls, spark: SparkSession, job: str, source: str, output: str | None, time: datetime, *options, reads: list[str]
+    ) -> Self:
         """Begin or resume a run. Without an ``output`` it writes to a new place in the shared folder."""
         if time.tzinfo is None:
             raise ValueError("The run time must say which time zone it is in.")
         time = time.astimezone(UTC)
-        digest = hashlib.sha256(repr((time.isoformat(), str(source), options)).encode()).hexdigest()
-        run_id = f"{job}-{time:%Y%m%dT%H%M%SZ}-{digest[:8]}"
-        return cls(spark, job, source, output or scratch_folder(spark, job), time, run_id)
+        request = f"{job}-{time:%Y%m%dT%H%M%SZ}-{_digest((time.isoformat(), str(source), options))}"
+        if not output:
+            return cls(spark, job, source, scratch_folder(spark, job), time, reads, request)
+        state = _digest(_state_of(spark, reads, source, output, request))
+        return cls(spark, job, source, output, time, reads, f"{request}-{state}")
 
     def step(self, name: str) -> Self:
         """A part of this run, whose writes are told apart from those of its other parts."""
         return replace(self, job=name, id=f"{self.id}-{name}")
 
+    def _check_declared(self, table: str) -> None:
+        if table not in self.reads:
+            raise LookupError(f"{self.job} must name {table} among the tables it reads, or it would miss changes to it.")
+
     def read(self, table: str) -> DataFrame:
         """An input table."""
+        self._check_declared(table)
         return read_table(self.spark, self.source, table, before=self.id)
 
     def table(self, name: str, format: str = "parquet") -> OutputTable:
@@ -73,6 +100,7 @@ class Run:
         That is the last version in the output folder, so jobs that share the folder build on each
         other; failing that the input table of the name; and for a table that is neither, None.
         """
+        self._check_declared(table)
         is_input = table in SCHEMAS
         written = self.table(table).latest(schema_of(table) if is_input else None, before=self.id)
         return self.read(table) if written is None and is_input else written
@@ -92,9 +120,9 @@ class Run:
         stamps = {"run_id": F.lit(self.id), "run_time": F.lit(self.time), "job_name": F.lit(self.job)}
         return self.write(log, rows.withColumns(stamps)).drop(*stamps)
 
-    def publish_metrics(self, report: DataFrame, metrics: Mapping[str, tuple[str, str]]) -> None:
+    def publish_metrics(self, report: DataFrame, metrics: Mapping[str, tuple[str, str]]) -> DataFrame:
         """Append per-calendar figures to the metric log; ``metrics`` maps names to column and unit."""
-        self.write("metrics", as_metric_points(report, metrics, self.time))
+        return self.write(OWN_LOGS["metric_points"], as_metric_points(report, metrics, self.time))
 
     def notify(self, report: DataFrame, notice: Column | str) -> None:
         """Leave a notice for each calendar of the report, with the report's figures as its details."""

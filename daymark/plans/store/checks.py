@@ -33,7 +33,7 @@ def store_quality_gate(
     threshold: int = quality.WEEKLY_THRESHOLD,
 ) -> DataFrame:
     """Score each calendar on five quality dimensions, publish them, and approve it or ask for review."""
-    run = Run.start(spark, "store_quality_gate", source, output, run_time, threshold)
+    run = Run.start(spark, "store_quality_gate", source, output, run_time, threshold, reads=[STORE])
     return score_and_publish(run, run.current(STORE), threshold)
 
 
@@ -46,7 +46,7 @@ def daily_store_validation(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Check every item for miscased regions and missing lineage, and alert each calendar that has any."""
-    run = Run.start(spark, "daily_store_validation", source, output, run_time)
+    run = Run.start(spark, "daily_store_validation", source, output, run_time, reads=[STORE])
     report = run.record("daily_validations", quality.validate_items(run.current(STORE)))
     in_parallel(
         lambda: run.publish_metrics(report, {"DataQualityIssues": ("issues_found", "Count")}),

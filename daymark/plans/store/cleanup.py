@@ -38,7 +38,7 @@ def store_cleanup(
     ``holiday_store``, a report in ``cleanup_audit`` and its ``metrics`` follow. Returns the table as the run
     leaves it.
     """
-    run = Run.start(spark, "store_cleanup", source, output, run_time)
+    run = Run.start(spark, "store_cleanup", source, output, run_time, reads=[STORE])
     table = store = run.current(STORE)
     analysis = run.step("dry_run") if dry_run else run
     folds, _ = in_parallel(
@@ -71,7 +71,7 @@ def cleanup_audit_report(
 
     It is the same run as ``store_cleanup`` of that time, less the write of the table.
     """
-    run = Run.start(spark, "store_cleanup", source, output, run_time)
+    run = Run.start(spark, "store_cleanup", source, output, run_time, reads=[STORE])
     store = run.current(STORE)
     folds = _plan_folds(run, store)
     return run.record("cleanup_audit", cleanup.audit_report(store, folds, cleanup.clean(store, folds, run.time)))
@@ -98,7 +98,7 @@ def quick_store_repair(
     The issues are counted in ``repair_counts`` before, and again on the table as written. Returns the
     Australian items.
     """
-    run = Run.start(spark, "quick_store_repair", source, output, run_time)
+    run = Run.start(spark, "quick_store_repair", source, output, run_time, reads=[STORE])
     store = run.current(STORE)
     run.step("before_repair").record("repair_counts", cleanup.issue_totals(store))
     repaired = run.write(STORE, cleanup.quick_repair(store, run.time))

@@ -39,7 +39,7 @@ def store_deduplication(
     Merged items and removals land in one version of the table, so no stop loses a holiday. Returns the
     whole new table; the counts are in ``deduplication_reports``.
     """
-    run = Run.start(spark, "store_deduplication", source, output, run_time)
+    run = Run.start(spark, "store_deduplication", source, output, run_time, reads=[STORE])
     table, _ = deduplicate(run, run.current(STORE))
     regions = comma_joined("regions").alias("regions")
     return table.select(
@@ -51,7 +51,7 @@ def legacy_key_migration(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Copy legacy-keyed holidays to the keys that lookups read, wherever those are still free."""
-    run = Run.start(spark, "legacy_key_migration", source, output, run_time)
+    run = Run.start(spark, "legacy_key_migration", source, output, run_time, reads=[STORE])
     store = run.current(STORE)
     plan = run.record("key_migrations", maintenance.plan_key_migration(store))
     run.write(STORE, store.union(conform(maintenance.migrated_copies(plan), STORE)))
@@ -77,7 +77,7 @@ def statutory_calendar_load(
     ``load_verifications``, and the run fails if a calendar holds fewer than were loaded. Returns the
     generated items.
     """
-    run = Run.start(spark, "statutory_calendar_load", source, output, run_time, years, country)
+    run = Run.start(spark, "statutory_calendar_load", source, output, run_time, years, country, reads=[STORE])
     years = years or served_years(run.time)
     store = run.current(STORE)
     items = statutory_items(store, [country], *years, run.time)
@@ -104,7 +104,7 @@ def starter_calendar_seed(
     Lookups then have an answer before any feed has delivered. Years that already have items are left
     alone. Returns the inserted items.
     """
-    run = Run.start(spark, "starter_calendar_seed", source, output, run_time, years, tuple(countries))
+    run = Run.start(spark, "starter_calendar_seed", source, output, run_time, years, tuple(countries), reads=[STORE])
     store = run.current(STORE)
     items = statutory_items(store, countries, *(years or served_years(run.time)), run.time)
     filled = store.select("calendar_id", "pk").distinct()
@@ -125,7 +125,7 @@ def country_purge(
 
     Returns the table that remains.
     """
-    run = Run.start(spark, "country_purge", source, output, run_time, years, country)
+    run = Run.start(spark, "country_purge", source, output, run_time, years, country, reads=[STORE])
     store = run.current(STORE)
     purged = maintenance.is_purged(country, *(years or served_years(run.time)))
     remaining = run.write(STORE, store.where(~purged))
@@ -145,7 +145,7 @@ def purge_and_reload_workflow(
 
     Purge and reload land in one version of the table, so no calendar is ever seen empty.
     """
-    run = Run.start(spark, "purge_and_reload", source, output, run_time, years, country)
+    run = Run.start(spark, "purge_and_reload", source, output, run_time, years, country, reads=[STORE])
     years = years or served_years(run.time)
     store = run.current(STORE)
     items = conform(statutory_items(store, [country], *years, run.time), STORE)

@@ -19,7 +19,7 @@ def usage_metering_load(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Upsert the recorded calls into ``usage_items``, partitioned by day, and return that table."""
-    run = Run.start(spark, "usage_metering_load", source, output, run_time)
+    run = Run.start(spark, "usage_metering_load", source, output, run_time, reads=["usage_events", "usage_items"])
     table = upsert(run.current("usage_items"), metering.usage_items(run.read("usage_events")), ["pk", "sk"])
     return run.write("usage_items", table, partition_by=["usage_day"]).drop("usage_day")
 
@@ -32,7 +32,7 @@ def usage_retention(
     retention_days: int = metering.RETENTION_DAYS,
 ) -> DataFrame:
     """Write the calls still within retention to ``retained_calls``; returns what was kept and expired per day."""
-    run = Run.start(spark, "usage_retention", source, output, run_time, retention_days)
+    run = Run.start(spark, "usage_retention", source, output, run_time, retention_days, reads=["usage_events"])
     events, retained = run.read("usage_events"), metering.is_retained(run.time, retention_days)
     kept = run.write("retained_calls", events.where(retained).distinct())
     return metering.retention_report(kept, events.where(~retained))
@@ -60,7 +60,7 @@ def key_usage_update(
 
     Counted calls are noted in ``key_uses``, so no run counts one that another has, stopped or not.
     """
-    run = Run.start(spark, "key_usage_update", source, output, run_time)
+    run = Run.start(spark, "key_usage_update", source, output, run_time, reads=["usage_events", "api_keys"])
     keys, log = run.current("api_keys"), run.table("key_uses")
     uses = log.append_unseen(api_keys.key_uses(keys, run.read("usage_events")), run.id, "event_id", F.unix_micros("ts"))
     updated = run.write("api_keys", api_keys.add_key_usage(keys, log.log(uses.schema)))
@@ -71,7 +71,7 @@ def key_revocation(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Apply the revocation commands to ``api_keys``; those that fit no key go to ``stray_commands``."""
-    run = Run.start(spark, "key_revocation", source, output, run_time)
+    run = Run.start(spark, "key_revocation", source, output, run_time, reads=["api_requests", "api_keys"])
     keys, commands = run.current("api_keys"), api_keys.revocations(run.read("api_requests"))
     revoked, _ = in_parallel(
         lambda: run.write("api_keys", api_keys.revoke_keys(keys, commands)),

@@ -24,6 +24,6 @@ def zone_seed_load(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Seed ``zone_store`` from the stated offsets alone, and return the table as written."""
-    run = Run.start(spark, "zone_seed_load", source, output, run_time)
+    run = Run.start(spark, "zone_seed_load", source, output, run_time, reads=["zone_feed", ZONE_STORE])
     items = seed_items(run.read("zone_feed"))
     return run.write(ZONE_STORE, upsert(run.current(ZONE_STORE), items, ZONE_KEY)).select(items.columns)

@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,6 +18,15 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files at or below the paths. No file is opened."""
+    present = [path for path in paths if find(spark, path)]
+    if not present:
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+    return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "none"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme of its file system."""
     filesystem, location = _locate(spark, path)

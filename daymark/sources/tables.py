@@ -178,12 +178,20 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "lineitem": {"l_orderkey": "bigint", "l_shipdate": "timestamp_ntz"},
 }
 
+# The loads of this library append their own runs and metrics to these logs, which extend the input tables.
+OWN_LOGS = {"etl_runs": "run_log", "metric_points": "metrics"}
+
 
 def schema_of(table: str) -> str:
     """The table's declared schema as DDL text."""
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
+def input_path(source: str, table: str) -> str:
+    """Where a source folder holds the files of a table."""
+    return f"{source}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, source: str, table: str, before: str | None = None) -> DataFrame:
     """Read a table of the source folder with its declared schema; no file is opened to infer one.
 
@@ -192,7 +200,21 @@ def read_table(spark: SparkSession, source: str, table: str, before: str | None
     """
     schema = schema_of(table)
     version = OutputTable(spark, f"{source}/{table}").latest(schema, before)
-    return spark.read.schema(schema).parquet(f"{source}/{table}.parquet") if version is None else version
+    return spark.read.schema(schema).parquet(input_path(source, table)) if version is None else version
+
+
+def read_history(spark: SparkSession, source: str, table: str, output: str | None = None) -> DataFrame:
+    """``etl_runs`` or ``metric_points``, with all that loads have logged in the source folder or in ``output``.
+
+    The source may itself be a mere output folder, which has the logs but no input table.
+    """
+    folders = {filesystem.qualified(spark, str(folder)) for folder in (source, output or source)}
+    logs = (OutputTable(spark, f"{folder}/{OWN_LOGS[table]}") for folder in sorted(folders))
+    logged = [write.folder for log in logs for write in log.writes()]
+    if not logged:
+        return read_table(spark, source, table)
+    own = spark.read.schema(schema_of(table)).parquet(*logged)
+    return own.unionByName(read_table(spark, source, table)) if filesystem.find(spark, input_path(source, table)) else own
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:

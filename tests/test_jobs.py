@@ -1,7 +1,8 @@
 """What the batch jobs leave behind, and that they can be stopped, resumed and repeated."""
 
 import json
-from datetime import timedelta
+from contextlib import suppress
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,8 @@ from daymark.plans.runs import REPORTING_TIME
 from daymark.plans.statements import statement
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
-from tests.support import Stopped, assert_table, rows_of, run_sql, stopping_at, stored_rows, tuples_of
+from daymark.vocabulary import STATES
+from tests.support import Stopped, assert_table, rows_of, run_sql, stopping_at, stored_rows, tuples_of, write_tables
 
 JOBS = entry_points()
 NEXT_DAY = REPORTING_TIME + timedelta(1)
@@ -240,3 +242,36 @@ def test_every_holiday_request_is_answered_or_set_aside(run, table, awkward):
     requests = stored_rows(awkward, "api_requests")
     asked = sorted((row["request_id"],) for row in requests if row["request_kind"] == "holidays")
     assert tuples_of(answered.union(table("rejected_requests").log().select("request_id"))) == asked
+
+
+def _record(record_id, name):
+    holiday = {"date_text": "2025-01-01", "holiday_name": name, "country": "AU", "published_at": REPORTING_TIME}
+    return {"record_id": record_id, "calendar_id": 1, **holiday}
+
+
+def test_input_that_arrived_since_an_identical_call_is_loaded(spark, tmp_path, output):
+    for records in ([_record(1, "First")], [_record(2, "Second")]):
+        loaded = JOBS["holiday_store_upsert"](spark, write_tables(tmp_path / "in", holiday_feed=records), output)
+    assert tuples_of(loaded, "holiday_name", "outcome") == [("First", "kept"), ("Second", "inserted")]
+
+
+def test_a_change_to_a_table_that_a_job_does_not_read_starts_no_new_run(spark, make_source, output, table):
+    folder = make_source(holiday_feed=[_record(1, "First")])
+    for _ in range(2):
+        JOBS["holiday_store_upsert"](spark, folder, output)
+        Path(folder, "usage_events.parquet").touch()
+    assert len(table(STORE).writes()) == 1
+
+
+@pytest.mark.parametrize(
+    ("planner", "job"), [("cleanup_audit_report", "store_cleanup"), ("store_deduplication", "store_deduplication")]
+)
+def test_a_plan_made_before_a_purge_revives_nothing(spark, make_source, output, table, planner, job):
+    day = {"calendar_id": 1, "pk": "COUNTRY#AU#2025", "holiday_date": date(2025, 12, 25), "holiday_year": 2025}
+    christmas = {**day, "holiday_name": "Christmas Day", "country": "AU"}
+    folder = make_source(holiday_store=[{**christmas, "sk": state, "regions": [state]} for state in STATES])
+    with stopping_at(STORE), suppress(Stopped):
+        JOBS[planner](spark, folder, output)
+    assert table("cleanup_folds" if job == "store_cleanup" else "deduplication_plans").log().count() == 1
+    assert JOBS["country_purge"](spark, folder, output).isEmpty()
+    assert JOBS[job](spark, folder, output).isEmpty()

@@ -1,7 +1,9 @@
 """Output tables, documents read from files, the shared folder and the command line."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -74,3 +76,14 @@ def test_the_command_line_passes_typed_options_on(spark, monkeypatch, make_sourc
     options = ["--output", output, "--run-time", "2030-01-01", "--years", "2030", "2031", "--country", "DE"]
     cli.main(["statutory_calendar_load", source, "--save", saved, *options])
     assert_rows(spark.read.parquet(saved).groupBy("pk").count(), [("COUNTRY#DE#2030", 9), ("COUNTRY#DE#2031", 9)])
+
+
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    outside = folder_of(session.materialize(spark.range(1), "outside"))
+    with session.scratch_scope(spark):
+        (inside,) = session.in_parallel(lambda: folder_of(session.materialize(spark.range(1), "inside")))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
