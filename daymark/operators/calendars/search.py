@@ -1,48 +1,63 @@
 """Which holidays apply, answered for many requests at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import or_zero
-from daymark.functions.dates import is_weekend
 from daymark.functions.keys import month_prefix, year_key
-from daymark.functions.places import applies_to
-from daymark.functions.text import empty_to_null
-from daymark.operators.joins import lookup, salted_join
+from daymark.functions.places import applies_everywhere, nationwide
+from daymark.operators.holidays.items import PARTITION, described
+from daymark.operators.joins import salted_join
+from daymark.operators.keyed import restriction_to
 from daymark.operators.ordering import number_in_groups
+from daymark.session import materialize
+
+SUMMARY = ["holiday_date", "holiday_name", "holiday_type", "is_weekend"]
+FULL_RECORD = [*SUMMARY, "day_of_week", "country", "country_name", "regions", "is_fixed"]
 
 # What a request asks. Empty text stands for a filter that is left open, so that all of it can be joined on.
-_PARTITION = ["calendar_id", "pk"]
-_QUESTION = [*_PARTITION, "_sk_prefix", "_type", "_region"]
+_QUESTION = [*PARTITION, "_month", "_type", "_region"]
+_HEADING = [*PARTITION, "_month", "_type", "_place"]
+
+
+def _or_open(values: Column) -> Column:
+    """A generator of one row for each distinct value, and one for the open filter."""
+    return F.explode(F.array_union(F.array_compact(values), F.lit([""])))
+
+
+def _filed(items: DataFrame) -> DataFrame:
+    """Each item under every heading that finds it: four, times one more than it has regions."""
+    month = F.regexp_extract("sk", "^HOLIDAY#[0-9]+-[0-9]{2}", 0)
+    places = F.when(applies_everywhere("regions"), nationwide()).otherwise(F.col("regions"))
+    return (
+        items.withColumn("_month", _or_open(F.array(month)))
+        .withColumn("_type", _or_open(F.array("holiday_type")))
+        .withColumn("_place", _or_open(places))
+    )
 
 
-def find_holidays(requests: DataFrame, store: DataFrame) -> DataFrame:
+def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = False) -> DataFrame:
     """One row per accepted request and matching item, numbered in key order; or one empty row.
 
     Many requests ask the same, so each distinct question is matched, sorted and counted once, and the
-    requests are joined to the finished answers.
+    requests are joined to the finished answers. Questions meet items on equal headings alone, so no pair is
+    looked at that does not match.
     """
-    shown = ["holiday_date", "holiday_name", "holiday_type"]
+    shown = FULL_RECORD if full_record else SUMMARY
     asked = requests.select(
         "request_id",
         "calendar_id",
         year_key("country", "year_no").alias("pk"),
-        month_prefix("year_no", "month_no").alias("_sk_prefix"),
+        month_prefix("year_no", "month_no").alias("_month"),
         F.col("holiday_type").alias("_type"),
         F.col("region_code").alias("_region"),
     ).fillna("")
-    matches = (
-        lookup(store, asked.select(_QUESTION).distinct(), _PARTITION, "inner")
-        .where(F.startswith("sk", "_sk_prefix"))
-        .where((F.col("_type") == "") | (F.col("_type") == F.col("holiday_type")))
-        .where(applies_to("regions", empty_to_null("_region")))
-        .select(*_QUESTION, "sk", *shown)
-    )
-    answers = number_in_groups(matches, _QUESTION, ["sk"], "seq_no", size="match_count")
+    # An item is filed either as nationwide or under its own regions, so looking under both finds it once.
+    places = F.when(F.col("_region") == "", F.lit([""])).otherwise(F.array_union(F.array("_region"), nationwide()))
+    probes = asked.select(_QUESTION).distinct().withColumn("_place", F.explode(places))
+    items = _filed(described(restriction_to(asked, PARTITION)(store))).select(*_HEADING, "sk", *shown)
+    matches = salted_join(probes, items, _HEADING, "_region", "sk").where(F.isnotnull("sk")).drop("_place")
+    answers = number_in_groups(materialize(matches, "matches"), _QUESTION, ["sk"], "seq_no", size="match_count")
     return salted_join(asked, answers.drop("sk"), _QUESTION, "request_id", "seq_no").select(
-        "request_id",
-        or_zero("seq_no").alias("seq_no"),
-        or_zero("match_count").alias("match_count"),
-        *shown,
-        is_weekend("holiday_date").alias("is_weekend"),
+        "request_id", or_zero("seq_no").alias("seq_no"), or_zero("match_count").alias("match_count"), *shown
     )

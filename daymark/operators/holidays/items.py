@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from daymark.functions.dates import date_parts
 from daymark.functions.keys import year_index_keys
 from daymark.functions.places import country_name
-from daymark.operators.keyed import delete_keys, upsert
+from daymark.operators.keyed import delete_keys, restriction_to, upsert
+from daymark.session import materialize
 from daymark.sources.tables import SCHEMAS, conform
 
 STORE = "holiday_store"
-ITEM_KEY = ["calendar_id", "pk", "sk"]
+PARTITION = ["calendar_id", "pk"]
+ITEM_KEY = [*PARTITION, "sk"]
 
 
 def is_holiday() -> Column:
@@ -32,7 +34,8 @@ def described(holidays: DataFrame) -> DataFrame:
 
 def with_outcome(items: DataFrame, store: DataFrame) -> DataFrame:
     """Say of each item whether writing it has ``inserted`` or ``replaced`` one."""
-    taken = store.select(*ITEM_KEY, F.lit("replaced").alias("outcome"))
+    items = materialize(items, "incoming-items")
+    taken = restriction_to(items, PARTITION)(store).select(*ITEM_KEY, F.lit("replaced").alias("outcome"))
     return items.join(taken, ITEM_KEY, "left").fillna({"outcome": "inserted"})
 
 

@@ -10,9 +10,10 @@ from daymark.functions.columns import first_match, holds, translate
 from daymark.functions.dates import day_name, is_weekend
 from daymark.functions.keys import holiday_key, year_key
 from daymark.functions.places import nationwide, state_count
-from daymark.operators.holidays.items import ITEM_KEY, described
-from daymark.operators.keyed import last_per_key
+from daymark.operators.holidays.items import ITEM_KEY, PARTITION, described
+from daymark.operators.keyed import last_per_key, restriction_to
 from daymark.operators.tallies import tally
+from daymark.session import materialize
 from daymark.sources.documents import fetch_failure
 from daymark.vocabulary import FEDERAL_COUNTRY, NATIONAL_HOLIDAYS, NATIONAL_QUORUM, NATIONWIDE, STATES
 
@@ -109,7 +110,9 @@ def plan_versioned_merge(items: DataFrame, store: DataFrame) -> DataFrame:
     if it has no match and its key is free. Anything else would overwrite data that nobody has
     compared, and is a ``conflict``. Only new and updated items are to be written.
     """
-    identity = ["calendar_id", "pk", "holiday_date", "holiday_name", "regions"]
+    items = materialize(items, "incoming-items")
+    store = restriction_to(items, PARTITION)(store)
+    identity = [*PARTITION, "holiday_date", "holiday_name", "regions"]
     compared = F.struct("holiday_type", "is_fixed", "regions")
     candidates = store.select(
         *identity[:-1],

@@ -4,12 +4,16 @@ The table is only ever filtered by the keys that change. When those are few, Spa
 the table passes through without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import ColumnOrName, first_match, named
+from daymark.operators.joins import BROADCAST_ROWS
+
+# A scan filter lists up to this many values, and beyond that gives their range.
+_LISTED_VALUES = 64
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
@@ -38,9 +42,23 @@ def upsert(table: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) ->
     return delete_keys(table, incoming, keys).unionByName(incoming, allowMissingColumns=True)
 
 
-def insert_absent(table: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with those incoming rows added whose key it lacks."""
-    return table.unionByName(delete_keys(incoming.select(table.columns), table, keys))
+def restriction_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down, where it is read, to the keys that the rows have.
+
+    What is then joined or sorted follows the size of the rows and not that of the table. The keys' values
+    reach the scan as filters. With more keys than may be broadcast, the function leaves the table whole.
+    """
+    wanted = rows.select(*keys).dropna().distinct().limit(BROADCAST_ROWS + 1).toArrow()
+
+    def restrict(table: DataFrame) -> DataFrame:
+        if wanted.num_rows > BROADCAST_ROWS:
+            return table
+        for name in keys:
+            values, own = sorted(wanted[name].unique().to_pylist()), F.col(name)
+            table = table.where(own.isin(values) if len(values) <= _LISTED_VALUES else own.between(values[0], values[-1]))
+        return table.join(F.broadcast(rows.sparkSession.createDataFrame(wanted)), list(keys), "left_semi")
+
+    return restrict
 
 
 def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], image: Mapping[str, Column]) -> DataFrame:

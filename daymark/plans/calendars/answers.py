@@ -19,14 +19,21 @@ def holiday_request_validation(spark: SparkSession, source: str, as_of: datetime
 
 
 def holiday_lookup(
-    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = REPORTING_TIME,
+    full_record: bool = False,
 ) -> DataFrame:
-    """The holidays that answer each valid request; the others go to ``rejected_requests`` with their error."""
+    """The holidays that answer each valid request; the others go to ``rejected_requests`` with their error.
+
+    The ``full_record`` adds each holiday's weekday, country, regions and whether its date is fixed.
+    """
     run = Run.start(spark, "holiday_lookup", source, output, run_time, reads=["api_requests", STORE])
     checked = run.write("holiday_requests", requests.validate_holiday_requests(run.read("api_requests"), run.time.year))
     accepted = F.col("error_code").isNull()
     run.record("rejected_requests", checked.where(~accepted).select("request_id", "calendar_id", "error_code"))
-    return find_holidays(checked.where(accepted), run.current(STORE))
+    return find_holidays(checked.where(accepted), run.current(STORE), full_record)
 
 
 def business_day_request_validation(spark: SparkSession, source: str) -> DataFrame:

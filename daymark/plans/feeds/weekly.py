@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import iso_text
@@ -31,15 +31,23 @@ def _last_and_this_year(run: Run) -> Years:
     return run.time.year - 1, run.time.year
 
 
+def _country_folder(country: Column) -> Column:
+    return F.when(matches_whole(country, "[A-Z]{2}"), country).otherwise("other")
+
+
 def _stage(run: Run, table: str, records: DataFrame, *further_partitions: str) -> DataFrame:
     """Replace a staged table, partitioned by country.
 
     A folder name cannot hold every text, and an empty one reads back as null. So ``country`` stays in
     the files, and whatever is no two-letter code shares one folder.
     """
-    folder = F.when(matches_whole("country", "[A-Z]{2}"), F.col("country")).otherwise("other")
-    staged = run.write(table, records.withColumn("country_code", folder), ["country_code", *further_partitions])
-    return staged.drop("country_code")
+    filed = records.withColumn("country_code", _country_folder(F.col("country")))
+    return run.write(table, filed, ["country_code", *further_partitions]).drop("country_code")
+
+
+def of_country(staged: DataFrame, country: str) -> DataFrame:
+    """One country's rows of ``staged_holidays`` or ``staged_zones``. Only its folder is read."""
+    return staged.where(F.col("country_code") == _country_folder(F.lit(country))).where(F.col("country") == country)
 
 
 def _finish_branch(run: Run, staged: DataFrame, extract: str, keyed_table: str, keyed: DataFrame) -> Branch:
@@ -146,8 +154,9 @@ def holiday_store_upsert(
     run = Run.start(spark, "holiday_store_upsert", source, output, run_time, years, reads=["holiday_feed", STORE])
     store = run.current(STORE)
     items = feed.latest_items(feed.usable_records(run.read("holiday_feed"), *(years or _last_and_this_year(run))))
-    kept = delete_keys(store, items, ITEM_KEY).withColumn("outcome", F.lit("kept"))
-    return run.write(STORE, union_all(kept, with_outcome(items, store))).select(
+    loaded = with_outcome(items, store)
+    kept = delete_keys(store, loaded, ITEM_KEY).withColumn("outcome", F.lit("kept"))
+    return run.write(STORE, union_all(kept, loaded)).select(
         *ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", "country", "is_fixed", "outcome", "record_id"
     )
 

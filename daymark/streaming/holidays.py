@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from daymark.functions.places import sorted_or_nationwide
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays import revisions
-from daymark.operators.holidays.feed import check_records
-from daymark.operators.holidays.items import ITEM_KEY, STORE
+from daymark.operators.holidays.feed import check_records, with_item_keys
+from daymark.operators.holidays.items import ITEM_KEY, PARTITION, STORE
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import SCHEMAS, read_table, schema_of
@@ -79,7 +79,8 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         records = received.append_unseen(batch, label, "record_id", F.col("record_id"))
-        found = table.read(batch_id) if batch_id else store
+        touched = restriction_to(with_item_keys(_usable(records)), PARTITION)
+        found = table.read(batch_id, touched) if batch_id else touched(store)
         applied, _ = in_parallel(
             lambda: effects.write(revisions.apply_in_order(_usable(records), found), label),
             lambda: invalid.write(_invalid(records), label),

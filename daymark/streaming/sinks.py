@@ -56,15 +56,20 @@ class LiveTable:
         changes = union_all(*(rows.withColumn("_order", F.lit(place)) for place, rows in enumerate(later)))
         return upsert(whole, last_per_key(changes, self.keys, ["_order"]).drop("_order"), self.keys)
 
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """The whole table as it is now or as a batch found it; None until the first batch has written."""
+    def read(
+        self, before_batch: int | None = None, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame | None:
+        """The table as it is now or as a batch found it; None until the first batch has written.
+
+        ``restrict`` may pick some of its keys, and does so before the changes are laid over the whole copy.
+        """
         table = OutputTable(self.spark, self.path)
         writes = table.writes(None if before_batch is None else self._label(before_batch))
         if not writes:
             return None
         start = max(place for place, write in enumerate(writes) if write.label.endswith(_WHOLE))
-        whole = table.read([writes[start]], self.schema)
-        later = [table.read([write], whole.schema) for write in writes[start + 1 :]]
+        whole = restrict(table.read([writes[start]], self.schema))
+        later = [restrict(table.read([write], whole.schema)) for write in writes[start + 1 :]]
         return self._merged(whole, later) if later else whole
 
     def update(self, changes: DataFrame, batch_id: int, initial: DataFrame | None = None) -> None:

@@ -47,6 +47,12 @@ def test_ranks_run_on_across_partitions(skewed, settings):
     assert ordering.rank_all(skewed.limit(0), order, "rank").isEmpty()
 
 
+def test_totals_run_on_across_partitions(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plain = skewed.select("*", F.sum("value").over(Window.orderBy("key", "id")) - F.col("value"))
+    assert_rows(ordering.total_before(skewed, ["key", "id"], "value", "total"), tuples_of(plain))
+
+
 def test_groups_are_numbered_across_partitions(skewed, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"})
     group, order = Window.partitionBy("key"), [F.desc("value"), "id"]
@@ -89,7 +95,7 @@ def test_keyed_changes_and_their_feed(spark):
     incoming = spark.createDataFrame([(2, "b"), (4, None)], old.schema)
     new = keyed.delete_keys(keyed.upsert(old, incoming, ["key"]), old.where("key = 3"), ["key"])
     assert_rows(new, [(1, "a"), (2, "b"), (4, None)])
-    assert_rows(keyed.insert_absent(old, incoming, ["key"]), [(1, "a"), (2, None), (3, "c"), (4, None)])
+    assert_rows(keyed.restriction_to(incoming, ["key"])(old), [(2, None)])
     changes = keyed.change_feed(old, new, ["key"], {"text": F.col("text")})
     assert_rows(changes, [(2, "update", None, "b"), (3, "delete", "c", None), (4, "insert", None, None)])
 
