@@ -1,68 +1,23 @@
-"""Token-bucket throttling of API calls.
+"""Token-bucket throttling of API calls, in the order they were made or the order they arrived.
 
-Each decision depends on the key's earlier ones. Ordinary keys are sorted and replayed, many to a task.
-A key with more calls than one task should take goes through ``token_slots``, which gives the same
-decisions at more cost per call but spreads the key over the cluster.
+Each decision depends on the key's earlier ones, yet no key is replayed call by call: ``token_slots`` decides
+all calls with window functions over short slots of time.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daymark.functions.columns import quotient
 from daymark.functions.instants import MINUTE, period_number
-from daymark.operators.joins import lookup, split_crowded
+from daymark.operators.joins import lookup
 from daymark.operators.ordering import earlier_max
-from daymark.operators.tallies import union_all
 from daymark.operators.usage.calls import distinct_calls
 from daymark.operators.usage.token_slots import throttle_by_slots
 from daymark.operators.usage.usage_plan import STANDARD_PLAN, TOKEN, UsagePlan
-from daymark.session import materialize
-
-# Executors then run this module's Arrow function without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A key's calls are only replayed in one task if there are at most this many.
-REPLAY_LIMIT = 200_000
 
 ARRIVAL_ORDER = ["received_at", "event_id"]
 
 
-def _replay(batches: Iterator[pa.RecordBatch], rate: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    """Take tokens for calls that arrive key by key and in order."""
-    current_key, level, clock = None, 0, 0
-    for calls in batches:
-        decisions = []
-        columns = (calls[name].to_numpy(zero_copy_only=False) for name in ("api_key", "made_at", "held", "held_at"))
-        for key, made_at, held, held_at in zip(*(values.tolist() for values in columns)):
-            if key != current_key:
-                current_key, level, clock = key, held, held_at
-            if made_at > clock:
-                level, clock = min(capacity, level + (made_at - clock) * rate), made_at
-            allowed = level >= TOKEN
-            level -= TOKEN * allowed
-            decisions.append((clock, allowed, level))
-        for name, values in zip(("clock", "allowed", "level"), zip(*decisions)):
-            calls = calls.append_column(name, pa.array(values))
-        yield calls
-
-
-def _throttle_by_replay(calls: DataFrame, order: Sequence[str], plan: UsagePlan) -> DataFrame:
-    held, held_at = (F.col(name) if name in calls.columns else F.lit(None) for name in ("held", "held_at"))
-    opened = calls.withColumns(
-        {"held": F.coalesce(held, F.lit(plan.capacity)), "held_at": F.coalesce(held_at, "made_at")}
-    )
-    schema = StructType([*opened.schema, *StructType.fromDDL("clock bigint, allowed boolean, level bigint")])
-    in_order = opened.repartition("api_key").sortWithinPartitions("api_key", *order)
-    return in_order.mapInArrow(partial(_replay, rate=plan.rate, capacity=plan.capacity), schema)
-
-
 def whole_tokens(level: Column) -> Column:
     """The whole tokens in a bucket at that level."""
     return quotient(level, TOKEN).cast("int")
@@ -70,24 +25,11 @@ def whole_tokens(level: Column) -> Column:
 
 def throttle_recorded_calls(events: DataFrame, plan: UsagePlan = STANDARD_PLAN) -> DataFrame:
     """Decide each call that has a key, taking a key's calls in the order they were made."""
-    made_at = F.unix_micros("ts")
-    ordinary, busy = split_crowded(events.where(F.col("api_key").isNotNull()), ["api_key"], REPLAY_LIMIT)
-    decided = _throttle_by_replay(distinct_calls(ordinary, "api_key", made_at=made_at), ["made_at", "event_id"], plan)
-    if busy is not None:
-        clocked = distinct_calls(busy, "api_key", clock=made_at)
-        decided = union_all(decided, throttle_by_slots(clocked, ["clock", "event_id"], plan))
+    calls = distinct_calls(events.where(F.col("api_key").isNotNull()), "api_key", clock=F.unix_micros("ts"))
+    decided = throttle_by_slots(calls, ["clock", "event_id"], plan)
     return decided.select("event_id", "api_key", "allowed", whole_tokens(F.col("level")).alias("tokens_left"))
 
 
-def _throttle_busy_arrivals(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan) -> DataFrame:
-    minute, clock = period_number("received_at", MINUTE), F.greatest("clock", "made_at")
-    clocked = earlier_max(calls, ["api_key"], minute, ARRIVAL_ORDER, F.col("made_at"), "clock")
-    if buckets is not None:
-        own_buckets = materialize(buckets.join(calls.select("api_key").distinct(), "api_key"), "busy-buckets")
-        clocked, clock = lookup(clocked, own_buckets, ["api_key"]), F.greatest(clock, "held_at")
-    return throttle_by_slots(clocked.withColumns({"clock": clock, "minute": minute}), ARRIVAL_ORDER, plan, ["minute"])
-
-
 def throttle_arrivals(calls: DataFrame, buckets: DataFrame | None, plan: UsagePlan = STANDARD_PLAN) -> DataFrame:
     """Decide distinct keyed calls in the order they were received, and give each its ``level`` and ``clock``.
 
@@ -95,9 +37,9 @@ def throttle_arrivals(calls: DataFrame, buckets: DataFrame | None, plan: UsagePl
     that each key seen before ``held`` at its last clock, ``held_at``.
     """
     timed = calls.select("api_key", *ARRIVAL_ORDER, F.unix_micros("ts").alias("made_at"))
-    ordinary, busy = split_crowded(timed, ["api_key"], REPLAY_LIMIT)
-    opened = ordinary if buckets is None else ordinary.join(buckets, "api_key", "left")
-    decided = _throttle_by_replay(opened, ARRIVAL_ORDER, plan)
-    if busy is not None:
-        decided = union_all(decided, _throttle_busy_arrivals(busy, buckets, plan))
+    minute, clock = period_number("received_at", MINUTE), F.greatest("clock", "made_at")
+    clocked = earlier_max(timed, ["api_key"], minute, ARRIVAL_ORDER, F.col("made_at"), "clock")
+    if buckets is not None:
+        clocked, clock = lookup(clocked, buckets, ["api_key"]), F.greatest(clock, "held_at")
+    decided = throttle_by_slots(clocked.withColumns({"clock": clock, "minute": minute}), ARRIVAL_ORDER, plan, ["minute"])
     return decided.select("api_key", *ARRIVAL_ORDER, "allowed", "level", "clock")

@@ -1,4 +1,4 @@
-"""Exact throttling of keys that are too busy to have their calls replayed one after another.
+"""Exact throttling that never replays a key's calls one after another.
 
 Time is cut into *slots* just too short for an empty bucket to fill. Within a slot the bucket can
 overflow and later run dry, but not the reverse, so everything in it follows from the slot's opening
@@ -13,6 +13,7 @@ The hand-over from one slot to the next is sequential, but reads only one short
 of slots do it side by side: once even an empty bucket would have overflowed, the past no longer matters.
 A last pass per key settles the slots before that point. Apart from a few per block these are slots of
 overload, so there is at most one for about every ``burst`` calls, and never more than time allows.
+Python sees no call at all, and no slot that has a pause before and after it.
 """
 
 import math

@@ -57,12 +57,10 @@ def _replay_quotas(source):
 
 @pytest.fixture
 def throttle_by(settings, monkeypatch):
-    """Choose how keys are throttled, and let them straddle Arrow batches."""
+    """Choose how long the blocks of slots are, and let them straddle Arrow batches."""
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    replay_limits = {"replay": token_bucket.REPLAY_LIMIT, "mixed": 500, "slots": 0, "slots in short blocks": 0}
 
     def choose(method):
-        monkeypatch.setattr(token_bucket, "REPLAY_LIMIT", replay_limits[method])
         if method == "slots in short blocks":
             monkeypatch.setattr(token_slots, "SLOTS_PER_BLOCK", 7)
 
@@ -108,7 +106,7 @@ def test_authorization_equals_a_replay(spark, request, tables):
     assert_rows(call_authorization(spark, source), _replay_quotas(source))
 
 
-@pytest.mark.parametrize("method", ["replay", "slots", "slots in short blocks"])
+@pytest.mark.parametrize("method", ["slots", "slots in short blocks"])
 @pytest.mark.parametrize(
     ("tables", "plan"),
     [
@@ -131,10 +129,9 @@ def test_throttling_equals_a_replay(spark, request, throttle_by, tables, plan, m
 @pytest.mark.parametrize(
     ("tables", "batches", "method"),
     [
-        ("sample", 2, "mixed"),
-        ("awkward", 3, "replay"),
+        ("sample", 2, "slots"),
         ("awkward", 3, "slots"),
-        ("bursts", 5, "replay"),
+        ("bursts", 5, "slots"),
         ("bursts", 5, "slots in short blocks"),
     ],
 )
