@@ -143,9 +143,9 @@ def statutory_counts(country: str, first_year: int, last_year: int) -> tuple[int
 
 
 def statutory_items(
-    store: DataFrame, countries: Sequence[str], first_year: int, last_year: int, run_time: datetime
+    calendars: DataFrame, countries: Sequence[str], first_year: int, last_year: int, run_time: datetime
 ) -> DataFrame:
-    """The statutory holidays as items, in their first version, for every calendar of the table.
+    """The statutory holidays as items, in their first version, for every ``calendar_id`` among the rows.
 
     They are the same for all calendars, so they are worked out once and only copied.
     """
@@ -156,11 +156,11 @@ def statutory_items(
         "item_version": F.lit(1),
         "last_updated": F.lit(run_time),
     }
-    spark = store.sparkSession
+    spark = calendars.sparkSession
     items = described(statutory_holidays(spark, countries, first_year, last_year).withColumns(attributes))
     item_count = sum(sum(statutory_counts(country, first_year, last_year)) for country in countries)
     return (
-        store.select("calendar_id")
+        calendars.select("calendar_id")
         .distinct()
         # The ids are few bytes and would be left to one task, but each is about to become many rows.
         .repartition(spark.sparkContext.defaultParallelism, "calendar_id")

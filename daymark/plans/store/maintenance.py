@@ -12,10 +12,10 @@ from daymark.operators.calendars.rules import STATUTORY_SOURCE, statutory_counts
 from daymark.operators.holidays import deduplication, inventory, maintenance
 from daymark.operators.holidays.items import ITEM_KEY, STORE, changed_items, put_items, with_outcome
 from daymark.operators.keyed import delete_keys
-from daymark.operators.tallies import tally
+from daymark.operators.tallies import tally, union_all
 from daymark.plans.runs import REPORTING_TIME, Run, Years, served_years
 from daymark.session import in_parallel
-from daymark.sources.tables import conform
+from daymark.sources.tables import SCHEMAS, conform
 from daymark.vocabulary import CURATED_COUNTRIES, FEDERAL_COUNTRY
 
 DEDUPLICATED_YEARS_AHEAD = 2
@@ -101,12 +101,14 @@ def starter_calendar_seed(
 ) -> DataFrame:
     """Give every calendar the statutory holidays of those countries and years it holds nothing for.
 
-    Lookups then have an answer before any feed has delivered. Years that already have items are left
-    alone. Returns the inserted items.
+    Lookups then have an answer before any feed has delivered. A calendar is one that any input table
+    mentions. Years that already have items are left alone. Returns the inserted items.
     """
-    run = Run.start(spark, "starter_calendar_seed", source, output, run_time, years, tuple(countries), reads=[STORE])
+    tables = [name for name, columns in SCHEMAS.items() if "calendar_id" in columns]
+    run = Run.start(spark, "starter_calendar_seed", source, output, run_time, years, tuple(countries), reads=tables)
     store = run.current(STORE)
-    items = statutory_items(store, countries, *(years or served_years(run.time)), run.time)
+    calendars = union_all(*(run.current(name).select("calendar_id") for name in tables))
+    items = statutory_items(calendars, countries, *(years or served_years(run.time)), run.time)
     filled = store.select("calendar_id", "pk").distinct()
     seeded = run.record("seeded_items", conform(delete_keys(items, filled, filled.columns), STORE))
     run.write(STORE, store.union(seeded))

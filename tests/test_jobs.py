@@ -275,3 +275,12 @@ def test_a_plan_made_before_a_purge_revives_nothing(spark, make_source, output,
     assert table("cleanup_folds" if job == "store_cleanup" else "deduplication_plans").log().count() == 1
     assert JOBS["country_purge"](spark, folder, output).isEmpty()
     assert JOBS[job](spark, folder, output).isEmpty()
+
+
+def test_a_calendar_that_only_has_requests_is_seeded_and_then_answers_them(spark, make_source):
+    asked = {"request_kind": "holidays", "calendar_id": 14, "country": "AU", "year_text": "2025"}
+    folder = make_source(api_requests=[{**asked, "request_id": 1}, {**asked, "request_id": 2, "month_text": "12"}])
+    seeded = JOBS["starter_calendar_seed"](spark, folder, output=folder, years=(2025, 2025))
+    per_year = [("COUNTRY#AU#2025", 19), ("COUNTRY#DE#2025", 9), ("COUNTRY#UK#2025", 8)]
+    assert tuples_of(seeded.groupBy("pk").count()) == per_year
+    assert tuples_of(JOBS["holiday_lookup"](spark, folder).groupBy("request_id").count()) == [(1, 19), (2, 2)]
