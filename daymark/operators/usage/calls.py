@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import ColumnOrName, column, named, translate
+from daymark.functions.instants import MINUTE, period_number
 from daymark.vocabulary import DEFAULT_TIER, TIERS
 
 
@@ -16,6 +17,11 @@ def distinct_calls(events: DataFrame, *kept: str, **derived: Column) -> DataFram
     return events.select("event_id", *kept, *named(derived)).distinct()
 
 
+def arrival_minute() -> Column:
+    """The minute in which a call was first collected, which all its copies share."""
+    return period_number("received_at", MINUTE)
+
+
 def stated_tier(tier: ColumnOrName = "tier") -> Column:
     """The tier as written, for reports; only a missing one becomes the default."""
     return F.coalesce(tier, F.lit(DEFAULT_TIER))

@@ -9,39 +9,39 @@ which is how jobs resume. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymark.functions.columns import literal_rows
 from daymark.sources import filesystem
 
 Schema = StructType | str | None
 
+# An empty file of this name, followed by two numbers, gives the first and last arrival among a write's rows.
+_ARRIVALS = "_ARRIVALS"
+
 
 class Write(NamedTuple):
-    """A finished write, kept in a folder named ``<number>.<label>.<attempt>[_<last_arrival>]``."""
+    """A finished write, kept in a folder named ``<number>.<label>.<attempt>``."""
 
     number: int
     label: str
     folder: str
 
-    def may_hold_arrivals_from(self, first: int) -> bool:
-        """False only if the folder's name says that all its rows arrived earlier."""
-        _attempt, _, last_arrival = self.folder.rpartition(".")[2].partition("_")
-        return not last_arrival or int(last_arrival) >= first
-
 
 @dataclass(frozen=True)
 class OutputTable:
-    """The table in the folder ``path``."""
+    """The table in the folder ``path``. The ``options`` are for both its reader and its writer."""
 
     spark: SparkSession
     path: str
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def writes(self, before: str | None = None) -> list[Write]:
         """The finished writes, oldest first, up to but excluding the one labelled ``before``."""
@@ -55,42 +55,65 @@ class OutputTable:
             finished.append(Write(int(number), label, folder))
         return finished
 
-    def write(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), last_arrival: int | None = None
-    ) -> DataFrame:
-        """Write the rows unless this label is already finished, and return what is stored under it."""
+    def split_at(self, label: str | None) -> tuple[list[Write], list[Write]]:
+        """The writes through the one with that label, none if there is no such write, and the writes after them."""
+        finished = self.writes()
+        count = next((place + 1 for place, write in enumerate(finished) if write.label == label), 0)
+        return finished[:count], finished[count:]
+
+    def store(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Write:
+        """Write the rows unless this label is already finished."""
         finished = self.writes()
         own = next((write for write in finished if write.label == label), None)
         if own is None:
             number = finished[-1].number + 1 if finished else 1
-            attempt = uuid.uuid4().hex[:8] + ("" if last_arrival is None else f"_{last_arrival}")
-            own = Write(number, label, f"{self.path}/{number:09d}.{label}.{attempt}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            own = Write(number, label, f"{self.path}/{number:09d}.{label}.{uuid.uuid4().hex[:8]}")
+            writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.format(self.format).partitionBy(*partition_by).save(own.folder)
-        return self.read([own], rows.schema).select(rows.columns)
+        return own
+
+    def write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """``store`` the rows, and return what is stored under the label."""
+        return self.read([self.store(rows, label, partition_by)], rows.schema).select(rows.columns)
 
     def append_unseen(self, rows: DataFrame, label: str, row_id: str, arrival: Column) -> DataFrame:
         """Append those rows that the log does not hold yet, each once, and return them.
 
         The log itself is the memory of what has been seen, so copies may come any time apart without
-        every id being held as streaming state for good. ``arrival`` is a whole number that copies share
-        and that mostly rises. Writes that ended before these rows began are not even opened, so the cost
-        follows the batch and not the history.
+        every id being held as streaming state for good. ``arrival`` is a coarse whole number, such as a
+        minute, that copies share and that mostly rises. Only the writes that span one of the rows' arrivals
+        are opened, and only for their ids, so a copy from long ago costs the one write that holds it.
         """
-        unseen, last = rows.distinct().withColumn("arrival", arrival), None
-        if earlier := self.writes(before=label):
-            first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-            overlapping = [write for write in earlier if first is not None and write.may_hold_arrivals_from(first)]
-            if overlapping:
-                seen = self.read(overlapping, unseen.schema).where(F.col("arrival").between(first, last))
-                unseen = unseen.join(seen, row_id, "left_anti")
-        return self.write(unseen, label, last_arrival=last).select(rows.columns)
+        unseen = rows.distinct().withColumn("arrival", arrival)
+        if overlapping := self._spanning(rows.select(arrival.alias("arrival")), self.writes(before=label)):
+            unseen = unseen.join(self.read(overlapping, unseen.schema).select(row_id), row_id, "left_anti")
+        appended = self.write(unseen, label)
+        folder = self.store(unseen, label).folder
+        if not filesystem.find(self.spark, f"{folder}/{_ARRIVALS}_*"):
+            first, last = appended.agg(F.min("arrival"), F.max("arrival")).first()
+            span = "1_0" if first is None else f"{first}_{last}"
+            filesystem.write_bytes(self.spark, f"{folder}/{_ARRIVALS}_{span}", b"")
+        return appended.select(rows.columns)
+
+    def _spanning(self, arrivals: DataFrame, writes: Sequence[Write]) -> list[Write]:
+        """Those of the writes that span any ``arrival``, or that were stopped before they noted their span."""
+        if not writes:
+            return []
+        notes = (name.rpartition(f"/{_ARRIVALS}_") for name in filesystem.find(self.spark, f"{self.path}/*/{_ARRIVALS}_*"))
+        spans = {folder: [int(bound) for bound in span.split("_")] for folder, _, span in notes}
+        listed = literal_rows(
+            ({"folder": folder, "first": first, "last": last} for folder, (first, last) in spans.items()),
+            "folder string, first bigint, last bigint",
+        )
+        spanning = F.filter(listed, lambda span: F.col("arrival").between(span["first"], span["last"]))
+        found = {folder for (folder,) in arrivals.distinct().select(F.explode(spanning["folder"])).distinct().collect()}
+        return [write for write in writes if write.folder in found or write.folder not in spans]
 
     def read(self, writes: Sequence[Write], schema: Schema = None) -> DataFrame | None:
         """The rows of some writes, or None if there are none."""
         if not writes:
             return None
-        return self.spark.read.load([write.folder for write in writes], self.format, schema)
+        return self.spark.read.load([write.folder for write in writes], self.format, schema, **self.options)
 
     def latest(self, schema: Schema = None, before: str | None = None) -> DataFrame | None:
         """The table as its last write left it."""

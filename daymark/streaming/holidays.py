@@ -8,6 +8,7 @@ from daymark.functions.text import comma_joined
 from daymark.operators.holidays import revisions
 from daymark.operators.holidays.feed import check_records, with_item_keys
 from daymark.operators.holidays.items import ITEM_KEY, PARTITION, STORE
+from daymark.operators.keyed import restriction_to
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import SCHEMAS, read_table, schema_of
@@ -20,6 +21,9 @@ SAME_HOLIDAY = ["calendar_id", "country", "holiday_date", "holiday_name", "regio
 # Notes are long, and no job here looks at them.
 _COLUMNS = [name for name in SCHEMAS["holiday_feed"] if name != "note"]
 
+# Records count as arriving together if their ids differ only in this many low bits.
+_ARRIVAL_BITS = 10
+
 
 def _usable(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNull()).drop("problem", "date_text")
@@ -78,7 +82,7 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        records = received.append_unseen(batch, label, "record_id", F.col("record_id"))
+        records = received.append_unseen(batch, label, "record_id", F.shiftright("record_id", _ARRIVAL_BITS))
         touched = restriction_to(with_item_keys(_usable(records)), PARTITION)
         found = table.read(batch_id, touched) if batch_id else touched(store)
         applied, _ = in_parallel(

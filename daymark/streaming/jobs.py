@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.session import scratch_scope
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State that grows with the data belongs on the executors' disks, with only its changes uploaded.
@@ -39,6 +41,11 @@ class StreamingJob(NamedTuple):
 
     def start(self, checkpoint: str, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                self.handle(batch, batch_id)
+
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle_and_tidy)
         with _defaults(self.rows.sparkSession, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)

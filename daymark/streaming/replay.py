@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from daymark.session import scratch_folder
 from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import read_table
+from daymark.sources.tables import input_path, read_table
 from daymark.streaming.jobs import StreamingJob
 
 BATCHES = 3
 
 _QUANTILE_ERROR = 0.01
 
+DefineJob = Callable[[DataFrame, str], StreamingJob]
+
 
 def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder: str) -> list[str]:
     """Cut the rows, once, into folders of consecutive arrival, and return those not yet delivered."""
@@ -29,28 +31,9 @@ def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder:
     return filesystem.find(rows.sparkSession, f"{deliveries.writes()[-1].folder}/delivery=*")
 
 
-def replay(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    arrival: Column,
-    define_job: Callable[[DataFrame, str], StreamingJob],
-    output: str | None = None,
-    batches: int = BATCHES,
-    columns: Sequence[str] = ("*",),
-) -> str:
-    """Stream an input table through a job in about equal batches, and return the job's output folder.
-
-    The ``columns`` that the job needs, with their declared types, are cut by ``arrival`` into deliveries,
-    each of as many files as it takes. These are moved one by one into the folder that the stream watches,
-    at the end of a batch, when the stream is not looking and so cannot see half of one. Calling again
-    with the same ``output`` resumes.
-    """
-    if batches < 1:
-        raise ValueError("A stream needs at least one batch.")
-    output = output or scratch_folder(spark, f"stream-{table}")
-    rows, inbox = read_table(spark, source, table).select(*columns), f"{output}/inbox"
-    waiting = _waiting_deliveries(rows, arrival, batches, f"{output}/deliveries")
+def _stream(rows: DataFrame, waiting: list[str], inbox: str, define_job: DefineJob, output: str) -> None:
+    """Run the job until it has handled the deliveries that are ``waiting`` and those already in the ``inbox``."""
+    spark = rows.sparkSession
     if not waiting and not filesystem.find(spark, f"{inbox}/*"):
         # An empty table still makes one batch, so that the job's tables come to exist.
         rows.limit(0).write.parquet(f"{inbox}/empty")
@@ -72,4 +55,50 @@ def replay(
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+def _state_of(spark: SparkSession, source: str, table: str) -> str:
+    versions = OutputTable(spark, f"{source}/{table}").writes()
+    return f"{filesystem.fingerprint(spark, [input_path(source, table)])}-{len(versions)}"
+
+
+def replay(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    arrival: Column,
+    define_job: DefineJob,
+    output: str | None = None,
+    batches: int = BATCHES,
+    columns: Sequence[Column | str] = ("*",),
+) -> str:
+    """Stream an input table through a job in about equal batches, and return the job's output folder.
+
+    The ``columns`` that the job needs, with their declared types, are cut by ``arrival`` into deliveries,
+    each of as many files as it takes. These are moved one by one into the folder that the stream watches,
+    at the end of a batch, when the stream is not looking and so cannot see half of one. All this happens in
+    the shared folder, and a replay that runs through removes its copy of the table.
+
+    Calling again with the same ``output`` resumes. If the table has changed since, that is refused.
+    """
+    if batches < 1:
+        raise ValueError("A stream needs at least one batch.")
+    rows = read_table(spark, source, table).select(*columns)
+    staging = own_staging = scratch_folder(spark, f"replay-{table}")
+    progress = OutputTable(spark, f"{output}/replay") if output else None
+    if progress:
+        state = _state_of(spark, source, table)
+        note = spark.range(1, numPartitions=1).select(F.lit(state).alias("state"), F.lit(staging).alias("staging"))
+        begun_with, staging = progress.write(note, "begun").first()
+        if begun_with != state:
+            raise RuntimeError(f"{table} has changed since it was first replayed into {output}. Use a new folder.")
+        if progress.writes()[-1].label == "ended":
+            return output
+
+    output = output or scratch_folder(spark, f"stream-{table}")
+    _stream(rows, _waiting_deliveries(rows, arrival, batches, f"{staging}/cut"), f"{staging}/inbox", define_job, output)
+    if progress:
+        progress.store(note, "ended")
+    if staging == own_staging:
+        filesystem.remove(spark, own_staging)
     return output

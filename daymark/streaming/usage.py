@@ -1,50 +1,51 @@
 """Streaming jobs over API calls: counters, late arrivals and throttling."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import floor_quotient, or_zero
 from daymark.functions.instants import HOUR, in_micros, micros_between, period_start, utc_date
-from daymark.operators.keyed import last_per_key
+from daymark.operators.keyed import last_per_key, restriction_to
 from daymark.operators.tallies import union_all
+from daymark.operators.usage.calls import arrival_minute
 from daymark.operators.usage.metering import RETENTION_DAYS
 from daymark.operators.usage.token_bucket import ARRIVAL_ORDER, throttle_arrivals, whole_tokens
 from daymark.operators.usage.usage_plan import STANDARD_PLAN, UsagePlan
 from daymark.session import in_parallel
 from daymark.sources.outputs import OutputTable
+from daymark.sources.tables import SCHEMAS, schema_of
 from daymark.streaming.jobs import StreamingJob
-from daymark.streaming.replay import BATCHES, replay
+from daymark.streaming.replay import BATCHES, DefineJob, replay
 from daymark.streaming.sinks import LiveTable, LiveTotals, batch_label
 
 # A call that is collected within this time of its end is on time.
 ALLOWED_DELAY = timedelta(hours=1)
 
+_ALL_COLUMNS = list(SCHEMAS["usage_events"])
 _TIMES = [*ARRIVAL_ORDER, "ts"]
 _COUNTED_COLUMNS = [*_TIMES, "user_id", "bytes_sent"]
 _THROTTLED_COLUMNS = [*_TIMES, "api_key"]
 
-# The log that each kind of call goes to. Of expired calls only id and times are noted, to count them once.
-_LOG_BY_DELAY = {"on_time": "on_time_calls", "late": "late_calls", "expired": "expired_ids"}
+_STORED_CALLS = ("on_time_calls", "late_calls")
 
 
 def replay_calls(
     spark: SparkSession,
     source: str,
-    define_job: Callable[[DataFrame, str], StreamingJob],
+    define_job: DefineJob,
     output: str | None,
     batches: int,
-    columns: Sequence[str] = ("*",),
+    columns: Sequence[Column | str],
 ) -> str:
     """``replay`` the recorded calls in the order they were received."""
     return replay(spark, source, "usage_events", F.col("received_at"), define_job, output, batches, columns)
 
 
 def _append_new_calls(log: OutputTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    return log.append_unseen(batch, batch_label(batch_id), "event_id", F.unix_micros("received_at"))
+    return log.append_unseen(batch, batch_label(batch_id), "event_id", arrival_minute())
 
 
 def usage_counters(spark: SparkSession, output: str) -> LiveTotals:
@@ -84,34 +85,55 @@ def stream_usage_counters(
     return usage_counters(spark, output).read()
 
 
+def _delay() -> Column:
+    return micros_between("ts", "received_at")
+
+
+def _is_expired() -> Column:
+    return _delay() >= in_micros(timedelta(days=RETENTION_DAYS))
+
+
+def _hourly(calls: DataFrame, name: str) -> DataFrame:
+    hours = calls.groupBy(period_start("ts", HOUR).alias("hour_start"))
+    return hours.agg(F.count("*").alias(name), F.max(floor_quotient(_delay(), 1_000)).alias("max_delay_ms"))
+
+
 def route_by_delay(events: DataFrame, output: str) -> StreamingJob:
-    """Append each call once to ``on_time_calls`` or ``late_calls``, unless it is already past retention."""
-    logs = {kind: OutputTable(events.sparkSession, f"{output}/{log}") for kind, log in _LOG_BY_DELAY.items()}
-    delay = micros_between("ts", "received_at")
-    on_time, expired = delay <= in_micros(ALLOWED_DELAY), delay >= in_micros(timedelta(days=RETENTION_DAYS))
+    """Append each call once to ``on_time_calls`` or ``late_calls``, unless it is already past retention.
+
+    Of such calls only hourly totals are kept, in ``expired_counts``, and in ``expired_ids`` what it takes to
+    count each once.
+    """
+    on_time_calls, late_calls, expired_ids, expired_counts = (
+        OutputTable(events.sparkSession, f"{output}/{log}") for log in (*_STORED_CALLS, "expired_ids", "expired_counts")
+    )
+    on_time = _delay() <= in_micros(ALLOWED_DELAY)
+
+    def count_expired(calls: DataFrame, batch_id: int) -> None:
+        label, ids = batch_label(batch_id), calls.select("event_id", arrival_minute().alias("arrival"))
+        unseen = expired_ids.append_unseen(ids, label, "event_id", F.col("arrival"))
+        counted = calls.select(_TIMES).distinct().join(unseen, "event_id", "left_semi")
+        expired_counts.write(_hourly(counted, "expired_calls"), label)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        parts = {
-            "on_time": batch.where(on_time),
-            "late": batch.where(~on_time & ~expired),
-            "expired": batch.where(expired).select(_TIMES),
-        }
-        in_parallel(*(partial(_append_new_calls, logs[kind], calls, batch_id) for kind, calls in parts.items()))
+        in_parallel(
+            lambda: _append_new_calls(on_time_calls, batch.where(on_time), batch_id),
+            lambda: _append_new_calls(late_calls, batch.where(~on_time & ~_is_expired()), batch_id),
+            lambda: count_expired(batch.where(_is_expired()), batch_id),
+        )
 
     return StreamingJob(events, route)
 
 
 def stream_late_usage(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Per hour, how many calls came on time, late or past retention, after streaming them all."""
-    output = replay_calls(spark, source, route_by_delay, output, batches)
-    logs = (
-        OutputTable(spark, f"{output}/{log}").log("ts timestamp, received_at timestamp").withColumn("kind", F.lit(kind))
-        for kind, log in _LOG_BY_DELAY.items()
-    )
-    counts = (F.count_if(F.col("kind") == kind).alias(f"{kind}_calls") for kind in _LOG_BY_DELAY)
-    longest = F.max(micros_between("ts", "received_at"))
-    hours = union_all(*logs).groupBy(period_start("ts", HOUR).alias("hour_start"))
-    return hours.agg(*counts, floor_quotient(longest, 1_000).alias("max_delay_ms"))
+    # Not even the replay's own copy says who made an expired call.
+    columns = [name if name in _TIMES else F.when(~_is_expired(), F.col(name)).alias(name) for name in _ALL_COLUMNS]
+    output = replay_calls(spark, source, route_by_delay, output, batches, columns)
+    stored = (_hourly(OutputTable(spark, f"{output}/{log}").log(schema_of("usage_events")), log) for log in _STORED_CALLS)
+    counts = (or_zero(F.sum(name)).alias(name) for name in (*_STORED_CALLS, "expired_calls"))
+    hours = union_all(*stored, OutputTable(spark, f"{output}/expired_counts").log()).groupBy("hour_start")
+    return hours.agg(*counts, F.max("max_delay_ms").alias("max_delay_ms"))
 
 
 def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDARD_PLAN) -> StreamingJob:
@@ -126,7 +148,8 @@ def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDA
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         calls = _append_new_calls(seen, batch, batch_id)
-        decided = decisions.write(throttle_arrivals(calls, buckets.read(batch_id), plan), batch_label(batch_id))
+        found = buckets.read(batch_id, restriction_to(calls, buckets.keys))
+        decided = decisions.write(throttle_arrivals(calls, found, plan), batch_label(batch_id))
         last = last_per_key(decided.drop("allowed"), ["api_key"], ARRIVAL_ORDER)
         buckets.update(last.select("api_key", F.col("level").alias("held"), F.col("clock").alias("held_at")), batch_id)
 

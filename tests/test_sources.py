@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -36,11 +37,19 @@ def test_a_label_is_written_once(spark, output):
 
 def test_a_log_takes_each_row_once_and_opens_only_writes_it_may_be_in(spark, output):
     log = OutputTable(spark, output)
-    deliveries = [([-3, -3], [-3]), ([-2, -1], [-2, -1]), ([], []), ([-1, 5], [5]), ([-3, -2, 5, 6], [6])]
-    for number, (arrived, new) in enumerate(deliveries):
+    deliveries = [
+        ([-3, -3], [-3], []),
+        ([-2, -1], [-2, -1], []),
+        ([], [], []),
+        ([-1, 5], [5], [2]),
+        ([-3, -2, 5, 6], [6], [1, 2, 4]),
+        ([-3, 7], [7], [1]),
+    ]
+    for number, (arrived, new, opened) in enumerate(deliveries, 1):
         rows = spark.createDataFrame(list(zip(arrived)), "id bigint")
-        assert_rows(log.append_unseen(rows, f"batch-{number}", "id", F.col("id")), zip(new))
-    assert [write.may_hold_arrivals_from(6) for write in log.writes()] == [True, False, True, False, True]
+        with patch.object(OutputTable, "read", autospec=True, side_effect=OutputTable.read) as read:
+            assert_rows(log.append_unseen(rows, f"batch-{number}", "id", F.col("id")), zip(new))
+        assert [write.number for call in read.call_args_list for write in call.args[1]] == [*opened, number]
 
 
 def test_configured_sources_are_read_from_saved_files(spark, tmp_path):

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
 from daymark.streaming import holidays, monitoring, usage
 from daymark.streaming.sinks import LiveTable
-from tests.support import assert_rows, assert_table, at, run_sql, stopping_at, stored_rows, tuples_of
+from tests.support import assert_rows, assert_table, at, run_sql, stopping_at, stored_rows, tuples_of, write_tables
 
 JOBS = entry_points()
 
@@ -37,6 +38,8 @@ def feed(spark, output):
     [
         ("stream_usage_counters", "usage_counters"),
         ("stream_late_usage", "late_calls"),
+        ("stream_late_usage", "expired_ids"),
+        ("stream_metric_rollup", "dashboard_statistics"),
         ("stream_error_alarms", "alarm_log"),
         ("stream_overdue_jobs", "recent_runs"),
         ("stream_holiday_merge", "live_holiday_store"),
@@ -49,6 +52,41 @@ def test_a_batch_replayed_after_a_stop_repeats_no_effect(spark, awkward, output,
     assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]*"))) >= 3
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [("stream_token_bucket", "decisions"), ("stream_holiday_dedup", "distinct_holidays")]
+)
+def test_a_stopped_stream_ends_as_one_that_ran_through(spark, awkward, output, job, table):
+    with stopping_at(table, label="batch-1", after_writing=True), pytest.raises(StreamingQueryException):
+        JOBS[job](spark, awkward, output)
+    resumed, unbroken = JOBS[job](spark, awkward, output), JOBS[job](spark, awkward, batches=1)
+    assert_rows(resumed.drop("record_id"), tuples_of(unbroken.drop("record_id")))
+
+
+def _call(event_id, ts, **details):
+    return {"event_id": event_id, "user_id": 1, "ts": at(ts), "received_at": at("2025-06-01"), **details}
+
+
+def test_a_replay_can_be_repeated_but_refuses_a_table_that_has_changed(spark, tmp_path, output):
+    folder = write_tables(tmp_path / "in", usage_events=[_call(1, "2025-06-01")])
+    for _ in range(2):
+        assert tuples_of(usage.stream_usage_counters(spark, folder, output), "calls") == [(1,), (1,)]
+    write_tables(tmp_path / "in", usage_events=[_call(1, "2025-06-01"), _call(2, "2025-06-01")])
+    with pytest.raises(RuntimeError, match="usage_events has changed"):
+        usage.stream_usage_counters(spark, folder, output)
+
+
+def test_nothing_in_the_output_says_who_made_an_expired_call(spark, make_source, output):
+    # The user, key and address are made up.
+    caller = {"user_id": 987_654_321, "api_key": "made-up-expired", "source_ip": "192.0.2.77"}
+    expired = _call(1, "2025-01-01 10:17:23", **caller)
+    folder = make_source(usage_events=[expired, expired, _call(2, "2025-06-01", api_key="made-up-current")])
+    hours = [(at("2025-01-01 10:00"), 0, 0, 1), (at("2025-06-01"), 1, 0, 0)]
+    assert_rows(usage.stream_late_usage(spark, folder, output).drop("max_delay_ms"), hours)
+    stored = "".join(str(pq.read_table(path).to_pylist()) for path in Path(output).rglob("*.parquet"))
+    assert "made-up-current" in stored
+    assert not any(str(trace) in stored for trace in (*caller.values(), "10, 17, 23"))
+
+
 def test_counters_take_copies_and_late_calls_in_any_batch(spark, awkward, output, feed):
     events = read_table(spark, awkward, "usage_events")
     feed("usage_events", usage.keep_usage_counters, events.where(F.col("ts") > at("2025-05-01")))
@@ -91,7 +129,7 @@ def test_an_alarm_is_logged_once_no_call_can_change_it(spark, output, feed, make
     assert_rows(alarms.finish(), [*logged, ("/holidays", at("2025-03-01 10:15"), "OK", 0)])
 
 
-def test_calls_are_stored_by_their_delay_and_expired_ones_not_at_all(spark, awkward, output):
+def test_calls_are_stored_once_by_their_delay(spark, awkward, output):
     counts = usage.stream_late_usage(spark, awkward, output)
     for table in ("on_time_calls", "late_calls"):
         stored = OutputTable(spark, f"{output}/{table}").log()
