@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -25,8 +26,10 @@ def _reading(annotation: Any) -> dict[str, Any]:
         (annotation,) = set(get_args(annotation)) - {NoneType}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
+    if get_origin(annotation) is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
     if parts := get_args(annotation):
-        return {"type": parts[0], "nargs": len(parts) if get_origin(annotation) is tuple else "+"}
+        return {**_reading(parts[0]), "nargs": len(parts) if get_origin(annotation) is tuple else "+"}
     return {"type": _instant if annotation is datetime else annotation}
 
 

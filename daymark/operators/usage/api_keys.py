@@ -59,16 +59,11 @@ def key_uses(keys: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def add_key_usage(keys: DataFrame, uses: DataFrame) -> DataFrame:
-    """Bring the key table up to date with all distinct ``key_uses`` so far.
-
-    Each key notes how many of them it includes, and only the ``new_calls`` beyond these are added.
-    """
+    """The key table with some distinct ``key_uses`` added to it as ``new_calls``."""
     totals = uses.groupBy("key_id").agg(F.count("*").alias("_calls"), F.max("ts").alias("_last_call"))
-    new_calls = or_zero("_calls") - or_zero("metered_calls")
     updates = {
-        "new_calls": new_calls,
-        "metered_calls": or_zero("_calls"),
-        "usage_count": or_zero("usage_count") + new_calls,
+        "new_calls": or_zero("_calls"),
+        "usage_count": or_zero("usage_count") + or_zero("_calls"),
         "last_used_at": F.greatest("last_used_at", "_last_call"),
     }
     return keys.join(totals, "key_id", "left").withColumns(updates).drop("_calls", "_last_call")

@@ -1,6 +1,7 @@
 """Usage items, their retention, and totals by user, tier and endpoint. Days and months are UTC."""
 
-from datetime import date, datetime, timedelta
+import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from daymark.functions.columns import bit, or_zero, percentage
 from daymark.functions.instants import DAY, FIVE_MINUTES, iso_millis, period_start, utc_date
 from daymark.functions.keys import key
 from daymark.operators.keyed import last_per_key
+from daymark.operators.tallies import tally
 from daymark.operators.usage.calls import distinct_calls, is_server_error, stated_tier
 
 RETENTION_DAYS = 90
@@ -20,14 +22,16 @@ _SKETCH_PRECISION = 14
 
 def usage_items(events: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """One keyed item per user and millisecond; of the ``calls`` sharing it, the last received is kept."""
-    details = ["endpoint", "status_code", "response_ms", "bytes_sent"]
+    details = ["endpoint", "http_method", "status_code", "response_ms", "bytes_sent", "api_key"]
     millisecond = F.timestamp_millis(F.unix_millis("ts"))
     calls = distinct_calls(events, "user_id", "received_at", "tier", *details, ts=millisecond)
     return last_per_key(calls, ["user_id", "ts"], ["received_at", "event_id"], calls=F.count("*")).select(
         key("USER", "user_id").alias("pk"),
         key("USAGE", iso_millis("ts")).alias("sk"),
+        "user_id",
         "event_id",
         *details,
+        stated_tier().alias("tier"),
         key("DATE", utc_date("ts")).alias("date_pk"),
         key("TIER", stated_tier()).alias("tier_pk"),
         (F.unix_seconds("ts") + retention_days * DAY).alias("expires_epoch"),
@@ -36,10 +40,25 @@ def usage_items(events: DataFrame, retention_days: int = RETENTION_DAYS) -> Data
     )
 
 
-def items_of_day(items: DataFrame, day: date, user_id: int | None = None) -> DataFrame:
-    """The usage items of one day, of all users or one. Only that day's partition is read."""
-    of_day = items.where(F.col("usage_day") == F.lit(day))
-    return of_day if user_id is None else of_day.where(F.col("pk") == key("USER", F.lit(user_id)))
+def has_expired(as_of: datetime) -> Column:
+    """Whether an item's time is up, as a plain comparison that lets the scan skip all other days."""
+    return F.col("expires_epoch") <= math.floor(as_of.timestamp())
+
+
+def upkeep_report(before: DataFrame, loaded: DataFrame, inserted: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day, how a run changed the table. The ``inserted`` items are those ``loaded`` ones whose key was free."""
+    counts = tally(
+        ["usage_day"],
+        (loaded, {"calls_loaded": F.col("calls"), "items_loaded": True}),
+        (before, {"items_before": True}),
+        (inserted, {"inserted": True}),
+        (after, {"items_after": True, "bytes_after": F.col("bytes_sent")}),
+    )
+    replaced = (F.col("items_loaded") - F.col("inserted")).alias("replaced")
+    expired = (F.col("items_before") + F.col("inserted") - F.col("items_after")).alias("expired")
+    return counts.select(
+        "usage_day", "calls_loaded", "items_before", "inserted", replaced, expired, "items_after", "bytes_after"
+    )
 
 
 def is_retained(as_of: datetime, retention_days: int = RETENTION_DAYS) -> Column:

@@ -1,29 +1,23 @@
-"""Keeping the usage and key tables, and totalling what each user and tier used."""
+"""Keeping the key table, and totalling and billing what each user and tier used."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.operators.keyed import upsert
-from daymark.operators.usage import api_keys, metering
+from daymark.functions.instants import MINUTE, period_number
+from daymark.operators.usage import api_keys, billing, metering
 from daymark.plans.runs import REPORTING_TIME, Run
-from daymark.session import in_parallel
+from daymark.session import in_parallel, materialize
+from daymark.sources.outputs import OutputTable
+from daymark.sources.periods import PeriodTable, periods_of
 from daymark.sources.tables import read_table
 
 # Retention runs in the morning, after the night's loads.
 RETENTION_TIME = REPORTING_TIME.replace(hour=6)
 
 
-def usage_metering_load(
-    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
-) -> DataFrame:
-    """Upsert the recorded calls into ``usage_items``, partitioned by day, and return that table."""
-    run = Run.start(spark, "usage_metering_load", source, output, run_time, reads=["usage_events", "usage_items"])
-    table = upsert(run.current("usage_items"), metering.usage_items(run.read("usage_events")), ["pk", "sk"])
-    return run.write("usage_items", table, partition_by=["usage_day"]).drop("usage_day")
-
-
 def usage_retention(
     spark: SparkSession,
     source: str,
@@ -43,6 +37,25 @@ def monthly_usage(spark: SparkSession, source: str) -> DataFrame:
     return metering.monthly_totals(read_table(spark, source, "usage_events"))
 
 
+def monthly_billing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = REPORTING_TIME,
+    prices: Mapping[str, billing.Price] = billing.PRICES,
+) -> DataFrame:
+    """Bill every month that the source has calls of, and return those invoices.
+
+    They replace the month's earlier ones in ``invoices``, where other months stay as they are.
+    """
+    run = Run.start(spark, "monthly_billing", source, output, run_time, dict(prices), reads=["usage_events", "invoices"])
+    invoices = materialize(billing.invoices(run.read("usage_events"), prices), "invoices")
+    table = PeriodTable(spark, f"{run.output}/invoices", "month_start", invoices.schema)
+    months = periods_of(invoices, "month_start")
+    table.replace(invoices, months, run.id)
+    return table.read(months, after=run.id)
+
+
 def tier_daily_usage(spark: SparkSession, source: str) -> DataFrame:
     """Calls, data transfer, endpoints and users per tier and day."""
     return metering.tier_totals(read_table(spark, source, "usage_events"))
@@ -53,17 +66,32 @@ def active_users_approx(spark: SparkSession, source: str) -> DataFrame:
     return metering.estimate_active_users(read_table(spark, source, "usage_events"))
 
 
+def _uncounted_uses(run: Run, keys: DataFrame) -> DataFrame:
+    """Note the source's new calls in ``key_uses``, and return all that this version of the keys does not include."""
+    log, minute = run.table("key_uses"), period_number("ts", MINUTE)
+    uses = api_keys.key_uses(keys, run.read("usage_events"))
+    counted_through = keys.agg(F.max("metered_through")).first()[0]
+    # Keys that were metered in the source folder bring the calls that they include along to a new output folder.
+    inherited, _ = OutputTable(run.spark, f"{run.source}/key_uses").split_at(counted_through)
+    if inherited and not log.split_at(counted_through)[0]:
+        log.append_unseen(log.read(inherited, uses.schema), counted_through, "event_id", minute)
+    log.append_unseen(uses, run.id, "event_id", minute)
+    _, uncounted = log.split_at(counted_through)
+    return log.read(uncounted, uses.schema)
+
+
 def key_usage_update(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Add the source's calls to each key's usage count and last-used time, in a new version of ``api_keys``.
 
-    Counted calls are noted in ``key_uses``, so no run counts one that another has, stopped or not.
+    Counted calls are noted in ``key_uses``, and each version of the keys says how much of that log it includes.
+    So no run counts a call that another has, stopped or not, and none adds up the log again.
     """
     run = Run.start(spark, "key_usage_update", source, output, run_time, reads=["usage_events", "api_keys"])
-    keys, log = run.current("api_keys"), run.table("key_uses")
-    uses = log.append_unseen(api_keys.key_uses(keys, run.read("usage_events")), run.id, "event_id", F.unix_micros("ts"))
-    updated = run.write("api_keys", api_keys.add_key_usage(keys, log.log(uses.schema)))
+    keys = run.current("api_keys")
+    metered = api_keys.add_key_usage(keys, _uncounted_uses(run, keys)).withColumn("metered_through", F.lit(run.id))
+    updated = run.write("api_keys", metered)
     return updated.select("key_id", "user_id", "new_calls", "usage_count", "last_used_at")
 
 

@@ -43,8 +43,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "tier": "string",
         "usage_limit": "bigint",
         "usage_count": "bigint",
-        # How much of the count this library has added; reads as null from older tables.
-        "metered_calls": "bigint",
+        # The last run whose calls the count includes; reads as null from older tables.
+        "metered_through": "string",
     },
     "api_requests": {
         "request_id": "bigint",

@@ -11,6 +11,7 @@ from daymark.functions.instants import HOUR, in_micros, micros_between, period_s
 from daymark.operators.keyed import last_per_key, restriction_to
 from daymark.operators.tallies import union_all
 from daymark.operators.usage.calls import arrival_minute
+from daymark.operators.usage.history import day_and_month
 from daymark.operators.usage.metering import RETENTION_DAYS
 from daymark.operators.usage.token_bucket import ARRIVAL_ORDER, throttle_arrivals, whole_tokens
 from daymark.operators.usage.usage_plan import STANDARD_PLAN, UsagePlan
@@ -58,13 +59,12 @@ def usage_counters(spark: SparkSession, output: str) -> LiveTotals:
 def keep_usage_counters(events: DataFrame, output: str) -> StreamingJob:
     """Keep each user's calls, bytes and last call per UTC day and month, counting every call once."""
     counted = OutputTable(events.sparkSession, f"{output}/counted_calls")
-    counters, day = usage_counters(events.sparkSession, output), utc_date("ts")
-    periods = F.explode(F.create_map(F.lit("day"), day, F.lit("month"), F.trunc(day, "month")))
+    counters = usage_counters(events.sparkSession, output)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         increments = (
             _append_new_calls(counted, batch, batch_id)
-            .select("*", periods.alias("period_kind", "period_start"))
+            .select("*", day_and_month(utc_date("ts")))
             .groupBy(*counters.keys)
             .agg(
                 F.count("*").alias("calls"),

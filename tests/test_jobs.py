@@ -50,6 +50,8 @@ def _total(rows, column):
         ("store_cleanup", "cleanup_audit"),
         ("purge_and_reload_workflow", STORE),
         ("key_revocation", "stray_commands"),
+        ("usage_table_upkeep", "upkeep_reports"),
+        ("monthly_billing", "invoices"),
     ],
 )
 def test_a_stopped_run_resumes_to_the_same_result(run, awkward, output, job, stop_before):
@@ -73,7 +75,7 @@ def test_a_stopped_run_resumes_to_the_same_result(run, awkward, output, job, sto
         ("quick_store_repair", STORE),
         ("country_purge", STORE),
         ("zone_seed_load", "zone_store"),
-        ("usage_metering_load", "usage_items"),
+        ("usage_metering_load", "usage_items/periods"),
     ],
 )
 def test_a_second_run_over_the_result_changes_no_item(run, table, job, name):

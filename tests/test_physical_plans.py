@@ -6,8 +6,12 @@ from datetime import date
 import pytest
 
 from daymark.catalog import entry_points
-from daymark.operators.usage.metering import items_of_day
+from daymark.operators.holidays.items import with_outcome
+from daymark.operators.holidays.unified import plan_versioned_merge
+from daymark.plans.feeds.weekly import of_country
+from daymark.plans.usage.items import usage_table
 from daymark.sources.outputs import OutputTable
+from daymark.sources.tables import read_table
 
 JOBS = entry_points()
 
@@ -60,6 +64,24 @@ def test_nothing_is_gathered_in_one_task_or_compared_pairwise(plan_of, job):
 
 def test_one_day_of_usage_is_read_alone(spark, awkward, output):
     JOBS["usage_metering_load"](spark, awkward, output)
-    day = items_of_day(OutputTable(spark, f"{output}/usage_items").latest(), date(2025, 5, 1), user_id=2)
-    assert re.search(r"PartitionFilters: \[[^]]*2025-05-01", _plan(day))
+    day = usage_table(spark, output).read([date(2025, 5, 1)]).where("user_id = 2")
+    assert all("/period=2025-05-01/" in path for path in day.inputFiles())
     assert day.select("pk", "date_pk").distinct().collect() == [("USER#2", "DATE#2025-05-01")]
+
+
+def test_one_country_of_a_staged_table_is_read_alone(spark, awkward, output):
+    staged = JOBS["holiday_etl"](spark, awkward, output)
+    for country, folder in (("AU", "AU"), ("au", "other")):
+        own = of_country(OutputTable(spark, f"{output}/staged_holidays").latest(), country)
+        assert re.search(rf"PartitionFilters: \[[^]]*= {folder}\)", _plan(own))
+        assert own.count() == staged.where(staged.country == country).count()
+
+
+def test_the_store_is_cut_down_to_the_touched_years_before_any_shuffle(spark, awkward, plan_of):
+    store = read_table(spark, awkward, "holiday_store")
+    items = store.where("calendar_id = 1 and pk = 'COUNTRY#AU#2025'")
+    for merge in (plan_versioned_merge, with_outcome):
+        plan = _plan(merge(items, store))
+        scans = re.findall(r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?(.*holiday_store.parquet.*)", plan)
+        assert len(scans) == plan.count("holiday_store.parquet") > 0
+        assert all("EqualTo(calendar_id,1)" in scan and "EqualTo(pk,COUNTRY#AU#2025)" in scan for scan in scans)
