@@ -24,7 +24,9 @@ def is_holiday() -> Column:
 
 def described(holidays: DataFrame) -> DataFrame:
     """Add the attributes that follow from date and country. A ``holiday_year`` already there stays."""
-    parts = {name: part for name, part in date_parts("holiday_date").items() if name not in holidays.columns}
+    parts = date_parts("holiday_date")
+    if "holiday_year" in holidays.columns:
+        del parts["holiday_year"]
     return (
         holidays.withColumns(parts)
         .withColumn("country_name", F.coalesce(country_name(F.upper("country")), "country"))

@@ -55,7 +55,8 @@ def restriction_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame]
             return table
         for name in keys:
             values, own = sorted(wanted[name].unique().to_pylist()), F.col(name)
-            table = table.where(own.isin(values) if len(values) <= _LISTED_VALUES else own.between(values[0], values[-1]))
+            can_list = len(values) <= _LISTED_VALUES
+            table = table.where(own.isin(values) if can_list else own.between(values[0], values[-1]))
         return table.join(F.broadcast(rows.sparkSession.createDataFrame(wanted)), list(keys), "left_semi")
 
     return restrict

@@ -5,9 +5,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import floor_multiple, holds, or_zero
-from daymark.functions.instants import MICROS_PER_SECOND, in_micros, micros_between, shifted, utc_date
+from daymark.functions.columns import floor_multiple, holds, or_zero, translate
+from daymark.functions.instants import (
+    HOUR,
+    MICROS_PER_SECOND,
+    in_micros,
+    micros_between,
+    period_number,
+    period_start,
+    shifted,
+    start_of_period,
+    utc_date,
+)
 from daymark.operators.joins import lookup
+from daymark.operators.monitoring.alarms import ALARM_RULES, with_sustained_breach
 
 JOB = ["calendar_id", "run_type"]
 COMPLETED, FAILED = "completed", "failed"
@@ -15,6 +26,9 @@ COMPLETED, FAILED = "completed", "failed"
 # Every job is expected to succeed at least this often.
 LONGEST_GAP = timedelta(days=30)
 
+# The types of run whose error alarm goes off sooner than that of loads, and at how many errors a period.
+ERROR_THRESHOLDS = {"government_fetch": 3}
+
 _SUMMED_COUNTERS = ("extracted", "new_records", "updated_records", "duplicates_prevented", "errors")
 
 
@@ -51,6 +65,27 @@ def daily_history(runs: DataFrame) -> DataFrame:
     )
 
 
+def hourly_health(runs: DataFrame) -> DataFrame:
+    """Each job's runs and counters per hour in which they ended, or else began, with the alarms on those counters."""
+    counters = [name for name in _SUMMED_COUNTERS if name != "updated_records"]
+    rule = ALARM_RULES["ETLErrors"]
+    periods = (
+        runs.groupBy(*JOB, period_number(F.coalesce("end_time", "start_time"), rule.period_seconds).alias("period"))
+        .agg(F.count("*").alias("runs"), *(or_zero(F.sum(f"counters.{name}")).alias(name) for name in counters))
+        .withColumn("breaching", F.col("errors") >= translate("run_type", ERROR_THRESHOLDS, rule.threshold))
+    )
+    hour = period_start(start_of_period(F.col("period"), rule.period_seconds), HOUR)
+    return (
+        with_sustained_breach(periods, JOB, rule.periods)
+        .groupBy(*JOB, hour.alias("hour_start"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("runs", *counters)),
+            (F.sum("duplicates_prevented") >= ALARM_RULES["DuplicatesPrevented"].threshold).alias("surge_alarm"),
+            F.bool_or("in_alarm").alias("error_alarm"),
+        )
+    )
+
+
 def fetch_metrics(runs: DataFrame) -> DataFrame:
     """Government fetches as metric samples of their calendar: whether each failed, and how long it took."""
     failed = (F.col("run_status") == FAILED).cast("double")

@@ -37,6 +37,7 @@ def invoices(events: DataFrame, prices: Mapping[str, Price] = PRICES) -> DataFra
         for values, kind in zip(zip(*(Price(*price) for price in prices.values())), ("double", "bigint", "double"))
     )
     last_tier = F.max_by("tier", F.struct("ts", "event_id"))
+    billed_tier = F.when(last_tier.isin(*prices), last_tier).otherwise(DEFAULT_TIER)
     beyond = F.col("calls") - included_calls
     overage_calls = F.when(beyond < 0, 0).otherwise(beyond)
     amounts = {
@@ -49,6 +50,6 @@ def invoices(events: DataFrame, prices: Mapping[str, Price] = PRICES) -> DataFra
     return (
         distinct_calls(events, "user_id", "ts", "tier")
         .groupBy("user_id", F.trunc(utc_date("ts"), "month").alias("month_start"))
-        .agg(F.when(last_tier.isin(*prices), last_tier).otherwise(DEFAULT_TIER).alias("tier"), F.count("*").alias("calls"))
+        .agg(billed_tier.alias("tier"), F.count("*").alias("calls"))
         .withColumns(amounts)
     )

@@ -7,6 +7,7 @@ from daymark.functions.columns import or_zero
 from daymark.functions.instants import utc_date
 from daymark.operators.joins import lookup
 from daymark.operators.ordering import running_counts
+from daymark.operators.tallies import union_all
 
 QUESTION = ["user_id", "period_kind", "period_start"]
 
@@ -34,5 +35,5 @@ def find_usage(questions: DataFrame, items: DataFrame) -> DataFrame:
     matches = lookup(items.select("user_id", day_and_month(F.col("usage_day")), *_SHOWN), asked, QUESTION, "inner")
     numbered = running_counts(matches, QUESTION, F.substring("sk", 1, _UP_TO_THE_HOUR), ["sk"], {"seq_no": F.lit(True)})
     sizes = asked.join(matches.groupBy(QUESTION).agg(F.count("*").alias("match_count")), QUESTION, "left")
-    answers = lookup(numbered, sizes, QUESTION).unionByName(sizes.where("match_count is null"), allowMissingColumns=True)
+    answers = union_all(lookup(numbered, sizes, QUESTION), sizes.where("match_count is null"))
     return answers.select(*QUESTION, *(or_zero(name).alias(name) for name in ("seq_no", "match_count")), *_SHOWN)

@@ -41,5 +41,6 @@ def throttle_arrivals(calls: DataFrame, buckets: DataFrame | None, plan: UsagePl
     clocked = earlier_max(timed, ["api_key"], minute, ARRIVAL_ORDER, F.col("made_at"), "clock")
     if buckets is not None:
         clocked, clock = lookup(clocked, buckets, ["api_key"]), F.greatest(clock, "held_at")
-    decided = throttle_by_slots(clocked.withColumns({"clock": clock, "minute": minute}), ARRIVAL_ORDER, plan, ["minute"])
+    clocked = clocked.withColumns({"clock": clock, "minute": minute})
+    decided = throttle_by_slots(clocked, ARRIVAL_ORDER, plan, ["minute"])
     return decided.select("api_key", *ARRIVAL_ORDER, "allowed", "level", "clock")

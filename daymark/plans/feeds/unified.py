@@ -17,8 +17,10 @@ from daymark.plans.store.maintenance import deduplicate
 from daymark.session import in_parallel
 from daymark.sources.csv_feeds import read_positional_lines
 from daymark.sources.documents import NATIONAL_CSV, of_kind
-from daymark.sources.tables import RUN_COUNTERS, conform, read_table
+from daymark.sources.tables import OWN_LOGS, RUN_COUNTERS, conform, read_table
 
+RUN_TYPE = "holiday_etl"
+SCORE_METRIC = "HolidayDataQualityScore"
 LOAD_METRICS = {
     "RecordsExtracted": ("extracted", "Count"),
     "NewRecords": ("new_records", "Count"),
@@ -43,17 +45,18 @@ def _log_run(run: Run, counters: DataFrame, elapsed: timedelta) -> DataFrame:
     """Append a row in the layout of ``etl_runs`` for each calendar, and return its counters as written."""
     entry = {
         "run_id": F.concat_ws("-", F.lit(run.id), "calendar_id"),
-        "run_type": F.lit("holiday_etl"),
+        "run_type": F.lit(RUN_TYPE),
         "start_time": F.lit(run.time),
         "end_time": F.lit(run.time + elapsed),
         "run_status": F.lit(COMPLETED),
         "counters": F.struct(*RUN_COUNTERS),
         "data_sources": F.lit("unified"),
     }
-    return run.write("run_log", conform(counters.withColumns(entry), "etl_runs")).select("calendar_id", "counters.*")
+    logged = run.write(OWN_LOGS["etl_runs"], conform(counters.withColumns(entry), "etl_runs"))
+    return logged.select("calendar_id", "counters.*")
 
 
-def _load(run: Run) -> Load:
+def _load(run: Run, timed: bool = True) -> Load:
     began = time.monotonic()
     files, store = run.read("source_files"), run.current(STORE)
     sources = of_kind(files, NATIONAL_CSV)
@@ -61,11 +64,37 @@ def _load(run: Run) -> Load:
         items = unified.unified_items(unified.consolidate_lines(_lines(files)), run.id, run.time)
         plan = run.write("merge_plans", unified.plan_versioned_merge(items, store))
         merged = run.write(STORE, put_items(store, unified.to_write(plan)))
-    counters = _log_run(run, unified.run_counters(sources, plan, store), timedelta(seconds=time.monotonic() - began))
+    elapsed = timedelta(seconds=time.monotonic() - began if timed else 0)
+    counters = _log_run(run, unified.run_counters(sources, plan, store), elapsed)
     run.publish_metrics(counters, LOAD_METRICS)
     return Load(plan, merged, counters)
 
 
+def refresh(run: Run, threshold: int, timed: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Load, deduplicate, score and notify; returns the report and the final table.
+
+    Unless it is ``timed``, the load is logged as ending at the very run time.
+    """
+    load = _load(run.step("load"), timed)
+    store, merges = deduplicate(run.step("deduplication"), load.store)
+    scores = run.record("unified_scores", quality.score_consolidation(store, threshold))
+    loaded = {name: F.col(name) for name in ("extracted", "transformed", *unified.OUTCOME_COUNTERS.values())}
+    counts = tally(
+        ["calendar_id"],
+        (load.counters, {"sources_failed": F.col("errors"), **loaded}),
+        (merges, {"groups_merged": F.col("consolidations")}),
+        (scores, {"store_items": F.col("total_records")}),
+    )
+    unscored = {"quality_score": 0.0, "recommendation": quality.REVIEW}
+    judged = counts.join(scores.select("calendar_id", *unscored), "calendar_id", "left").fillna(unscored)
+    report, _ = in_parallel(
+        lambda: run.record("unified_reports", judged),
+        lambda: run.publish_metrics(scores, {SCORE_METRIC: ("quality_score", "Percent")}),
+    )
+    run.notify(report, F.when(F.col("recommendation") == quality.APPROVE, "success").otherwise("failure"))
+    return report, store
+
+
 def unified_feed_extract(spark: SparkSession, source: str) -> DataFrame:
     """The lines of the national files, read by position, with canonical names and a region each."""
     return _lines(read_table(spark, source, "source_files"))
@@ -98,21 +127,5 @@ def unified_refresh_workflow(
 ) -> DataFrame:
     """Load, deduplicate and score, and tell each calendar how it went. A failed load ends the run."""
     run = Run.start(spark, "unified_refresh", source, output, run_time, threshold, reads=["source_files", STORE])
-    load = _load(run.step("load"))
-    store, merges = deduplicate(run.step("deduplication"), load.store)
-    scores = run.record("unified_scores", quality.score_consolidation(store, threshold))
-    loaded = {name: F.col(name) for name in ("extracted", "transformed", *unified.OUTCOME_COUNTERS.values())}
-    counts = tally(
-        ["calendar_id"],
-        (load.counters, {"sources_failed": F.col("errors"), **loaded}),
-        (merges, {"groups_merged": F.col("consolidations")}),
-        (scores, {"store_items": F.col("total_records")}),
-    )
-    unscored = {"quality_score": 0.0, "recommendation": quality.REVIEW}
-    judged = counts.join(scores.select("calendar_id", *unscored), "calendar_id", "left").fillna(unscored)
-    report, _ = in_parallel(
-        lambda: run.record("unified_reports", judged),
-        lambda: run.publish_metrics(scores, {"HolidayDataQualityScore": ("quality_score", "Percent")}),
-    )
-    run.notify(report, F.when(F.col("recommendation") == quality.APPROVE, "success").otherwise("failure"))
+    report, _store = refresh(run, threshold)
     return report

@@ -6,12 +6,7 @@ WITH calendars AS (
         UNION ALL SELECT calendar_id, false FROM holiday_store
     ) GROUP BY ALL
 ), plan AS ({{unified_merge_plan}}),
-written AS (FROM plan WHERE outcome IN ('new', 'updated')),
-loaded AS (
-    SELECT calendar_id, pk, sk, holiday_date, holiday_name, holiday_type, country, regions, item_version
-    FROM holiday_store ANTI JOIN written USING (calendar_id, pk, sk)
-    UNION ALL SELECT calendar_id, pk, sk, holiday_date, holiday_name, 'public', 'AU', listed, item_version FROM written
-), deduplicated AS (WITH holiday_store AS (FROM loaded) FROM ({{deduplicated_items}})),
+deduplicated AS ({{refreshed_items}}),
 scores AS (WITH holiday_store AS (FROM deduplicated) FROM ({{unified_quality_gate}})),
 counters AS (
     SELECT calendar_id, any_value(sources_failed) AS sources_failed, coalesce(sum(feed_rows), 0)::BIGINT AS extracted,

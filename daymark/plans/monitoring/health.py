@@ -1,4 +1,8 @@
-"""Metric statistics, alarms, and the health of the load jobs."""
+"""Metric statistics, alarms, and the health of the load jobs.
+
+Every report covers the input table together with what this library's own loads have logged, in the source folder
+or in the folder named as ``output``.
+"""
 
 from datetime import datetime
 
@@ -6,22 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.operators.monitoring import alarms, anomalies, metrics, run_log
 from daymark.plans.runs import REPORTING_TIME
-from daymark.sources.tables import read_table
+from daymark.sources.tables import read_history
 
 
-def metric_rollup(spark: SparkSession, source: str) -> DataFrame:
+def metric_rollup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every metric series as five-minute, hourly and daily statistics."""
-    return metrics.roll_up(read_table(spark, source, "metric_points"))
+    return metrics.roll_up(read_history(spark, source, "metric_points", output))
 
 
-def cache_hit_rate(spark: SparkSession, source: str) -> DataFrame:
+def cache_hit_rate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each cache's hit rate per five minutes, in alarm when it stays below 80 percent."""
-    return alarms.hit_rates(read_table(spark, source, "metric_points"))
+    return alarms.hit_rates(read_history(spark, source, "metric_points", output))
 
 
-def metric_alarm_episodes(spark: SparkSession, source: str) -> DataFrame:
+def metric_alarm_episodes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The episodes in which a metric series was in alarm under its rule."""
-    return alarms.alarm_episodes(read_table(spark, source, "metric_points"))
+    return alarms.alarm_episodes(read_history(spark, source, "metric_points", output))
 
 
 def etl_run_history(
@@ -30,23 +34,28 @@ def etl_run_history(
     run_type: str | None = None,
     status: str | None = None,
     since: datetime | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """The run log by job type, status and day, with counters and durations; all of it unless narrowed."""
-    return run_log.daily_history(run_log.select_runs(read_table(spark, source, "etl_runs"), run_type, status, since))
+    runs = read_history(spark, source, "etl_runs", output)
+    return run_log.daily_history(run_log.select_runs(runs, run_type, status, since))
 
 
-def missed_runs(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def missed_runs(
+    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME, output: str | None = None
+) -> DataFrame:
     """Every stretch of more than 30 days in which a job had no successful run."""
-    return run_log.success_gaps(read_table(spark, source, "etl_runs"), as_of)
+    return run_log.success_gaps(read_history(spark, source, "etl_runs", output), as_of)
 
 
-def etl_run_alarms(spark: SparkSession, source: str) -> DataFrame:
+def etl_run_alarms(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The episodes in which a calendar's government fetches failed or came close to their time limit."""
-    return alarms.alarm_episodes(run_log.fetch_metrics(read_table(spark, source, "etl_runs")), alarms.FETCH_ALARM_RULES)
+    runs = read_history(spark, source, "etl_runs", output)
+    return alarms.alarm_episodes(run_log.fetch_metrics(runs), alarms.FETCH_ALARM_RULES)
 
 
 def etl_run_anomaly_detection(
-    spark: SparkSession, source: str, threshold: float = anomalies.ANOMALY_THRESHOLD
+    spark: SparkSession, source: str, threshold: float = anomalies.ANOMALY_THRESHOLD, output: str | None = None
 ) -> DataFrame:
     """Every load run scored against what is normal for its job, with the unusual ones flagged for review."""
-    return anomalies.score_runs(read_table(spark, source, "etl_runs"), threshold)
+    return anomalies.score_runs(read_history(spark, source, "etl_runs", output), threshold)

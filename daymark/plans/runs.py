@@ -83,7 +83,7 @@ class Run:
 
     def _check_declared(self, table: str) -> None:
         if table not in self.reads:
-            raise LookupError(f"{self.job} must name {table} among the tables it reads, or it would miss changes to it.")
+            raise LookupError(f"{self.job} must declare that it reads {table}, or it would miss changes to it.")
 
     def read(self, table: str) -> DataFrame:
         """An input table."""
@@ -120,9 +120,9 @@ class Run:
         stamps = {"run_id": F.lit(self.id), "run_time": F.lit(self.time), "job_name": F.lit(self.job)}
         return self.write(log, rows.withColumns(stamps)).drop(*stamps)
 
-    def publish_metrics(self, report: DataFrame, metrics: Mapping[str, tuple[str, str]]) -> DataFrame:
+    def publish_metrics(self, report: DataFrame, metrics: Mapping[str, tuple[str, str]]) -> None:
         """Append per-calendar figures to the metric log; ``metrics`` maps names to column and unit."""
-        return self.write(OWN_LOGS["metric_points"], as_metric_points(report, metrics, self.time))
+        self.write(OWN_LOGS["metric_points"], as_metric_points(report, metrics, self.time))
 
     def notify(self, report: DataFrame, notice: Column | str) -> None:
         """Leave a notice for each calendar of the report, with the report's figures as its details."""

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.operators.holidays import deduplication, inventory, quality
+from daymark.operators.holidays import deduplication, history, inventory, quality
 from daymark.operators.holidays.items import STORE
 from daymark.plans.runs import REPORTING_TIME, Run, served_years
 from daymark.session import in_parallel
 from daymark.sources.tables import read_table
 from daymark.vocabulary import FEDERAL_COUNTRY
 
+ISSUES_METRIC = "DataQualityIssues"
 QUALITY_METRICS = {
     "totalRecords": ("total_records", "Count"),
     **{dimension: (dimension, "Percent") for dimension in quality.WEIGHTS},
@@ -25,6 +26,16 @@ def score_and_publish(run: Run, store: DataFrame, threshold: int) -> DataFrame:
     return scores
 
 
+def validate_and_publish(run: Run, store: DataFrame) -> DataFrame:
+    """Validate a table, log the report in ``daily_validations``, publish its issues and alert those who have any."""
+    report = run.record("daily_validations", quality.validate_items(store))
+    in_parallel(
+        lambda: run.publish_metrics(report, {ISSUES_METRIC: ("issues_found", "Count")}),
+        lambda: run.notify(report.where(~F.col("passed")), "quality_alert"),
+    )
+    return report
+
+
 def store_quality_gate(
     spark: SparkSession,
     source: str,
@@ -47,12 +58,7 @@ def daily_store_validation(
 ) -> DataFrame:
     """Check every item for miscased regions and missing lineage, and alert each calendar that has any."""
     run = Run.start(spark, "daily_store_validation", source, output, run_time, reads=[STORE])
-    report = run.record("daily_validations", quality.validate_items(run.current(STORE)))
-    in_parallel(
-        lambda: run.publish_metrics(report, {"DataQualityIssues": ("issues_found", "Count")}),
-        lambda: run.notify(report.where(~F.col("passed")), "quality_alert"),
-    )
-    return report
+    return validate_and_publish(run, run.current(STORE))
 
 
 def store_spot_sample(spark: SparkSession, source: str, size: int = inventory.SAMPLE_SIZE) -> DataFrame:
@@ -65,6 +71,11 @@ def duplicate_holiday_check(spark: SparkSession, source: str) -> DataFrame:
     return deduplication.find_duplicates(read_table(spark, source, STORE))
 
 
+def holiday_history_check(spark: SparkSession, source: str) -> DataFrame:
+    """The holidays that appeared, went missing, moved or changed regions from one year to the next."""
+    return history.compare_with_previous_years(read_table(spark, source, STORE))
+
+
 def load_verification(
     spark: SparkSession, source: str, country: str = FEDERAL_COUNTRY, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:

@@ -48,7 +48,8 @@ def monthly_billing(
 
     They replace the month's earlier ones in ``invoices``, where other months stay as they are.
     """
-    run = Run.start(spark, "monthly_billing", source, output, run_time, dict(prices), reads=["usage_events", "invoices"])
+    tables = ["usage_events", "invoices"]
+    run = Run.start(spark, "monthly_billing", source, output, run_time, dict(prices), reads=tables)
     invoices = materialize(billing.invoices(run.read("usage_events"), prices), "invoices")
     table = PeriodTable(spark, f"{run.output}/invoices", "month_start", invoices.schema)
     months = periods_of(invoices, "month_start")

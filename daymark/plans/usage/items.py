@@ -103,7 +103,7 @@ def usage_table_upkeep(
     run_times: Sequence[datetime] = UPKEEP_TIMES,
     retention_days: int = metering.RETENTION_DAYS,
 ) -> DataFrame:
-    """Catch up on a series of ``usage_table_run``, the last of which loads all that is left, and return their accounts."""
+    """Do a ``usage_table_run`` for each time, the last loading all that is left, and return their accounts."""
     times = sorted(set(run_times))
     whole = Run.start(spark, "usage_table_upkeep", source, output, times[-1], times, retention_days, reads=_TABLES)
     runs = [replace(whole.step(f"run_{number}"), time=time) for number, time in enumerate(times, 1)]

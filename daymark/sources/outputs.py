@@ -68,8 +68,8 @@ class OutputTable:
         if own is None:
             number = finished[-1].number + 1 if finished else 1
             own = Write(number, label, f"{self.path}/{number:09d}.{label}.{uuid.uuid4().hex[:8]}")
-            writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.format(self.format).partitionBy(*partition_by).save(own.folder)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.format(self.format).options(**self.options).partitionBy(*partition_by).save(own.folder)
         return own
 
     def write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -87,19 +87,20 @@ class OutputTable:
         unseen = rows.distinct().withColumn("arrival", arrival)
         if overlapping := self._spanning(rows.select(arrival.alias("arrival")), self.writes(before=label)):
             unseen = unseen.join(self.read(overlapping, unseen.schema).select(row_id), row_id, "left_anti")
-        appended = self.write(unseen, label)
-        folder = self.store(unseen, label).folder
-        if not filesystem.find(self.spark, f"{folder}/{_ARRIVALS}_*"):
+        own = self.store(unseen, label)
+        appended = self.read([own], unseen.schema)
+        if not filesystem.find(self.spark, f"{own.folder}/{_ARRIVALS}_*"):
             first, last = appended.agg(F.min("arrival"), F.max("arrival")).first()
             span = "1_0" if first is None else f"{first}_{last}"
-            filesystem.write_bytes(self.spark, f"{folder}/{_ARRIVALS}_{span}", b"")
+            filesystem.write_bytes(self.spark, f"{own.folder}/{_ARRIVALS}_{span}", b"")
         return appended.select(rows.columns)
 
     def _spanning(self, arrivals: DataFrame, writes: Sequence[Write]) -> list[Write]:
         """Those of the writes that span any ``arrival``, or that were stopped before they noted their span."""
         if not writes:
             return []
-        notes = (name.rpartition(f"/{_ARRIVALS}_") for name in filesystem.find(self.spark, f"{self.path}/*/{_ARRIVALS}_*"))
+        names = filesystem.find(self.spark, f"{self.path}/*/{_ARRIVALS}_*")
+        notes = (name.rpartition(f"/{_ARRIVALS}_") for name in names)
         spans = {folder: [int(bound) for bound in span.split("_")] for folder, _, span in notes}
         listed = literal_rows(
             ({"folder": folder, "first": first, "last": last} for folder, (first, last) in spans.items()),

@@ -55,5 +55,5 @@ class PeriodTable:
         folders = {start: folder for start, folder in self.folders(before=label).items() if start not in periods}
         for path in filesystem.find(self.spark, f"{written.folder}/period=*"):
             folders[date.fromisoformat(path.rpartition("=")[2])] = "/".join(path.split("/")[-3:])
-        index = pa.table([pa.array(folders, pa.date32()), pa.array(folders.values(), pa.string())], ["period", "folder"])
+        index = pa.table({"period": pa.array(folders, pa.date32()), "folder": pa.array(folders.values(), pa.string())})
         OutputTable(self.spark, self.path).write(self.spark.createDataFrame(index).coalesce(1), label)

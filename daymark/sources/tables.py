@@ -214,7 +214,8 @@ def read_history(spark: SparkSession, source: str, table: str, output: str | Non
     if not logged:
         return read_table(spark, source, table)
     own = spark.read.schema(schema_of(table)).parquet(*logged)
-    return own.unionByName(read_table(spark, source, table)) if filesystem.find(spark, input_path(source, table)) else own
+    has_input = filesystem.find(spark, input_path(source, table))
+    return own.unionByName(read_table(spark, source, table)) if has_input else own
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:

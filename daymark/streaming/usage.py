@@ -130,7 +130,8 @@ def stream_late_usage(spark: SparkSession, source: str, output: str | None = Non
     # Not even the replay's own copy says who made an expired call.
     columns = [name if name in _TIMES else F.when(~_is_expired(), F.col(name)).alias(name) for name in _ALL_COLUMNS]
     output = replay_calls(spark, source, route_by_delay, output, batches, columns)
-    stored = (_hourly(OutputTable(spark, f"{output}/{log}").log(schema_of("usage_events")), log) for log in _STORED_CALLS)
+    schema = schema_of("usage_events")
+    stored = (_hourly(OutputTable(spark, f"{output}/{log}").log(schema), log) for log in _STORED_CALLS)
     counts = (or_zero(F.sum(name)).alias(name) for name in (*_STORED_CALLS, "expired_calls"))
     hours = union_all(*stored, OutputTable(spark, f"{output}/expired_counts").log()).groupBy("hour_start")
     return hours.agg(*counts, F.max("max_delay_ms").alias("max_delay_ms"))

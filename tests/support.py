@@ -39,7 +39,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at(table: str, label: str | None = None, after_writing: bool = False) -> Iterator[None]:
     """Stop any job when it comes to write that output table, under any label or the given one."""
-    write = OutputTable.write
+    write = OutputTable.store
 
     def write_or_stop(self, rows, own_label, *arguments, **options):
         stops = self.path.endswith(f"/{table}") and label in (None, own_label)
@@ -48,7 +48,7 @@ def stopping_at(table: str, label: str | None = None, after_writing: bool = Fals
             raise Stopped(table)
         return written
 
-    with patch.object(OutputTable, "write", write_or_stop):
+    with patch.object(OutputTable, "store", write_or_stop):
         yield
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from daymark.catalog import entry_points
 from daymark.operators.holidays.items import STORE
+from daymark.plans.monitoring.loads import ALARMS
 from daymark.plans.runs import REPORTING_TIME
 from daymark.plans.statements import statement
+from daymark.plans.store.export import read_export
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table, schema_of
 from daymark.vocabulary import STATES
@@ -52,6 +54,7 @@ def _total(rows, column):
         ("key_revocation", "stray_commands"),
         ("usage_table_upkeep", "upkeep_reports"),
         ("monthly_billing", "invoices"),
+        ("monitored_load_workflow", "alerts"),
     ],
 )
 def test_a_stopped_run_resumes_to_the_same_result(run, awkward, output, job, stop_before):
@@ -286,3 +289,26 @@ def test_a_calendar_that_only_has_requests_is_seeded_and_then_answers_them(spark
     per_year = [("COUNTRY#AU#2025", 19), ("COUNTRY#DE#2025", 9), ("COUNTRY#UK#2025", 8)]
     assert tuples_of(seeded.groupBy("pk").count()) == per_year
     assert tuples_of(JOBS["holiday_lookup"](spark, folder).groupBy("request_id").count()) == [(1, 19), (2, 2)]
+
+
+def test_monitoring_shows_a_load_beside_the_earlier_runs_and_alerts_each_alarm_once(run, table, awkward):
+    report = run("monitored_load_workflow")
+    new_runs = report.where("quality_score is not null")
+    assert _total(run("etl_run_history"), "runs") == len(stored_rows(awkward, "etl_runs")) + new_runs.count()
+    issues = run("metric_rollup").where("metric_name = 'DataQualityIssues' and period_seconds = 3600")
+    assert _total(issues, "sum_value") == _total(new_runs, "issues_found") > 0
+    assert table("alerts").log().count() == sum(report.where(alarm).count() for alarm in ALARMS) > 0
+    run("monitored_load_workflow", run_time=NEXT_DAY)
+    alerts = tuples_of(table("alerts").log(), "calendar_id", "run_type", "hour_start", "alarm")
+    assert len(alerts) == len(set(alerts))
+
+
+def test_an_export_reads_back_without_loss_and_one_year_alone(spark, make_source, output):
+    names = [None, "", " ", '"', '""', " a,b ", "a\rb", "a\r\nb\n", "\r", "\\", '\\"', "#", "null", "\ufeffÉ\u00a0🙂"]
+    items = [{"calendar_id": 1, "pk": "COUNTRY#AU#0025", "sk": str(n), "holiday_name": x} for n, x in enumerate(names)]
+    items = [{**item, "regions": None if item["holiday_name"] is None else [item["holiday_name"]]} for item in items]
+    others = [{"calendar_id": 1, "pk": pk, "sk": "s"} for pk in ("COUNTRY#DE#2025", "COUNTRY#AU", "COUNTRY#au#2025")]
+    exported = JOBS["holiday_bulk_export"](spark, make_source(holiday_store=items + others), output)
+    assert exported.count() == len(items) + 1
+    year = read_export(spark, output).where("key_country = 'AU' and key_year = '0025'")
+    assert tuples_of(year, "sk", "holiday_name", "regions") == sorted((str(n), x, x) for n, x in enumerate(names))

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from daymark.operators.usage import token_bucket, token_slots
+from daymark.operators.usage import token_slots
 from daymark.operators.usage.usage_plan import UsagePlan
 from daymark.plans.usage.limits import call_authorization, token_bucket_throttle
 from daymark.streaming.usage import stream_token_bucket

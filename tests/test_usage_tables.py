@@ -48,7 +48,8 @@ def test_history_lists_the_day_and_the_month_of_each_request(spark, deliver):
     calls = [_call(1, "06-30 23:59:59"), _call(2, "06-01", tier="odd"), _call(3, "07-01"), _call(4, "06-02", user_id=2)]
     requests = [{"request_id": number, "user_id": 1, "ts": at("2025-06-02 12:00")} for number in (1, 2)]
     answers = usage_history_lookup(spark, deliver(usage_events=calls, api_requests=requests))
-    expected = [("day", JUNE_2, 0, 0, None, None), ("month", JUNE_1, 1, 2, 2, "odd"), ("month", JUNE_1, 2, 2, 1, "free")]
+    month = [("month", JUNE_1, 1, 2, 2, "odd"), ("month", JUNE_1, 2, 2, 1, "free")]
+    expected = [("day", JUNE_2, 0, 0, None, None), *month]
     assert tuples_of(answers, "period_kind", "period_start", "seq_no", "match_count", "event_id", "tier") == expected
 
 
