@@ -110,7 +110,8 @@ class HashIndex:
     def unseen(self, docs: DataFrame) -> DataFrame:
         """Those of some other documents whose content the index does not hold."""
         key, content = unused_name(docs, "_key"), unused_name(docs, "_content")
-        probes = docs.withColumn(content, content_of(F.col("text"))).withColumn(key, _key(F.col(content), self.key_bits))
+        probes = docs.withColumn(content, content_of(F.col("text")))
+        probes = probes.withColumn(key, _key(F.col(content), self.key_bits))
         reached = self._kept().join(probes.select(F.col(key).alias("key")).distinct(), "key", "left_semi")
         known = reached.select(F.col("key").alias(key), content_of(F.col("document.text")).alias(content))
         return probes.join(known, [key, content], "left_anti").drop(key, content)
@@ -152,7 +153,8 @@ def _chain(owned: DataFrame) -> DataFrame:
             }
         )
         .withColumn("link", F.dense_rank().over(Window.partitionBy(*page).orderBy("content")))
-        .withColumns({"digest": F.unhex(F.sha2("content", 256)), "document": F.when(F.col("is_head"), F.col("document"))})
+        .withColumn("digest", F.unhex(F.sha2("content", 256)))
+        .withColumn("document", F.when(F.col("is_head"), F.col("document")))
         .drop("owner", "slot", "content")
     )
 

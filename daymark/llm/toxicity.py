@@ -137,15 +137,15 @@ def _log_count_ratios(examples: DataFrame, sizes: dict[int, int], training: Trai
     """The features to fit, and for each the log of how much likelier toxic texts are to have it than clean ones."""
     ship_package(examples.sparkSession)
     count = partial(_count_features, ngrams=training.ngrams)
-    counts = examples.withColumn("text", F.col("text").cast("binary")).mapInArrow(count, "feature int, clean int, toxic int")
+    contents, total = examples.withColumn("text", F.col("text").cast("binary")), sum(sizes.values())
     # Two imagined texts with the feature, shared between the classes as the examples are, smooth the counts.
-    clean, toxic = (F.col(name) + 2 * sizes[label] / sum(sizes.values()) for label, name in enumerate(("clean", "toxic")))
-    ratio = F.log(toxic / sizes[1]) - F.log(clean / sizes[0])
-    seen = (F.col("clean") + F.col("toxic")) / sum(sizes.values())
+    ratio = F.log(F.col("toxic") / sizes[1] + 2 / total) - F.log(F.col("clean") / sizes[0] + 2 / total)
+    seen = (F.col("clean") + F.col("toxic")) / total
     gap = F.col("toxic") / sizes[1] - F.col("clean") / sizes[0]
     significance = F.try_divide(gap, F.sqrt(seen * (1 - seen)))
     best = (
-        counts.groupBy("feature")
+        contents.mapInArrow(count, "feature int, clean int, toxic int")
+        .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(gap > 0)
         .orderBy(significance.desc(), "feature")
@@ -166,7 +166,11 @@ def _regress(
     as_vector = CountVectorizerModel.from_vocabulary(places, inputCol="present", outputCol="flags")
     scale = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="flags", outputCol="features")
     regression = LogisticRegression(
-        labelCol="toxic", weightCol="weight", regParam=training.penalty, maxIter=training.iterations, standardization=False
+        labelCol="toxic",
+        weightCol="weight",
+        regParam=training.penalty,
+        maxIter=training.iterations,
+        standardization=False,
     )
     weighted = rows.withColumn("weight", F.lit(class_weights)[F.col("toxic")])
     fitted = regression.fit(scale.transform(as_vector.transform(weighted)))
