@@ -14,11 +14,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import unused_name
-from daymark.llm.rows import per_text, text_or_empty, with_fields
+from daymark.llm.rows import per_slice, per_text, text_or_empty, with_fields
 from daymark.llm.tokenizer import ID_TYPE, Tokenizer
 from daymark.operators.joins import lookup
 from daymark.session import materialize
@@ -85,7 +85,7 @@ def _encoded_leaves(texts: DataFrame, tokenizer: Tokenizer, leaf_chars: int) ->
     """Each distinct ``digest`` with its ``leaves`` in order. Copies of a text are dropped before the shuffle."""
     halves = per_text(partial(halve, leaf_chars=leaf_chars), "array<string>", F.col("text"))
     leaves = texts.select("digest", F.posexplode(halves).alias("place", "text")).distinct()
-    ids = per_text(lambda text: tokenizer.codec.encode(text).tobytes(), "binary", F.col("text"))
+    ids = per_slice(lambda texts: map(np.ndarray.tobytes, tokenizer.codec.encode(texts)), "binary", F.col("text"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text", "ids")))
     return leaves.withColumn("ids", ids).groupBy("digest").agg(in_order.alias("leaves"))
 
@@ -104,15 +104,15 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS,
     def result(ids: np.ndarray) -> tuple:
         return (ids, tokenizer.codec.decode(ids)) if round_trip else (ids,)
 
-    def of_text(text: str) -> tuple:
-        return result(tokenizer.codec.encode(text))
+    def of_texts(texts: list[str]) -> list[tuple]:
+        return [result(ids) for ids in tokenizer.codec.encode(texts)]
 
     def of_leaves(text: str, leaf_ids: list[bytes]) -> tuple:
         leaves = [Encoded(leaf, np.frombuffer(ids, ID_TYPE)) for leaf, ids in zip(halve(text, leaf_chars), leaf_ids)]
-        return result(concatenate(leaves, tokenizer.codec.encode).ids)
+        return result(concatenate(leaves, lambda window: tokenizer.codec.encode([window])[0]).ids)
 
-    is_long: Column = F.length(text_or_empty()) > leaf_chars
-    short_docs = with_fields(docs.where(~is_long), per_text(of_text, returns, F.col("text")))
+    is_long = F.length(text_or_empty()) > leaf_chars
+    short_docs = with_fields(docs.where(~is_long), per_slice(of_texts, returns, F.col("text")))
 
     digest, joined = unused_name(docs, "_digest"), unused_name(docs, "_joined")
     long_docs = materialize(docs.where(is_long).withColumn(digest, F.sha2("text", 256)), "long-texts")

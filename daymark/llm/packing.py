@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import quotient
 from daymark.llm.hilbert import hilbert_key
-from daymark.llm.rows import per_text
+from daymark.llm.rows import per_slice
 from daymark.llm.tokenizer import ID_TYPE, Tokenizer, pack_ids
 from daymark.operators.ordering import total_before
 from daymark.session import materialize
@@ -67,11 +67,10 @@ def pack(
         raise ValueError("A sequence must hold at least one token.")
     end = pack_ids([end_id])
 
-    def tokenize(text: str) -> tuple[bytes, int, int]:
-        ids = tokenizer.codec.encode(text)
-        return ids.tobytes() + end, len(ids) + 1, curve.key(ids)
+    def tokenize(texts: list[str]) -> list[tuple[bytes, int, int]]:
+        return [(ids.tobytes() + end, len(ids) + 1, curve.key(ids)) for ids in tokenizer.codec.encode(texts)]
 
-    tokens = per_text(tokenize, "struct<ids: binary, doc_tokens: bigint, curve_key: bigint>", F.col("text"))
+    tokens = per_slice(tokenize, "struct<ids: binary, doc_tokens: bigint, curve_key: bigint>", F.col("text"))
     tokenized = materialize(
         docs.select("doc_id", tokens.alias("tokens"))
         .select("doc_id", "tokens.*")

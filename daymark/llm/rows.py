@@ -1,6 +1,7 @@
 """Adding results to rows of text, whatever other columns those rows have."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -15,7 +16,7 @@ from daymark.functions.columns import unused_name
 from daymark.session import ship_package
 
 # How much text a Python worker turns into objects at a time, unless a single text is longer.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -36,11 +37,11 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def per_text(function: Callable[..., Any], returns: str, text: Column, *others: Column) -> Column:
-    """Call a Python function on each text, and the row's values of ``others``, over Arrow batches.
+def per_slice(function: Callable[..., Iterable], returns: str, text: Column, *others: Column) -> Column:
+    """Call a Python function on lists of texts, and of the rows' values of ``others``, for one result per row.
 
-    Spark sizes batches by rows, so they are worked off in slices of bounded bytes. A null text is passed as
-    empty, and bytes that are not UTF-8 as replacement characters.
+    Spark sizes Arrow batches by rows, so they are handed over in slices of bounded bytes. A null text is passed
+    as empty, and bytes that are not UTF-8 as replacement characters.
     """
     ship_package(SparkSession.active())
     result_type = DataType.fromDDL(returns)
@@ -50,8 +51,14 @@ def per_text(function: Callable[..., Any], returns: str, text: Column, *others:
         for batch in batches:
             columns = batch.flatten()
             for part in _slices(columns[0]):
-                rows = zip(*(column[part].to_pylist() for column in columns))
-                yield pa.array([function(utf8.decode(errors="replace"), *rest) for utf8, *rest in rows], arrow_type)
+                contents, *values = (column[part].to_pylist() for column in columns)
+                texts = [content.decode(errors="replace") for content in contents]
+                yield pa.array(list(function(texts, *values)), arrow_type)
 
     arguments = (F.coalesce(text, F.lit("")).cast("binary"), *others)
     return F.arrow_udf(apply, result_type)(F.struct(*(value.alias(f"_{n}") for n, value in enumerate(arguments))))
+
+
+def per_text(function: Callable[..., Any], returns: str, text: Column, *others: Column) -> Column:
+    """As ``per_slice``, for a function of a single row."""
+    return per_slice(partial(map, function), returns, text, *others)

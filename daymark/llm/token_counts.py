@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.rows import per_text, text_or_empty
+from daymark.llm.rows import per_slice, text_or_empty
 from daymark.llm.tokenizer import Tokenizer
 from daymark.operators.joins import lookup
 from daymark.session import materialize
@@ -29,7 +29,7 @@ def _stored_counts(cache: OutputTable, tokenizer: Tokenizer) -> DataFrame:
 def _encode_misses(docs: DataFrame, misses: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Cache entries for the ``misses``, each from the text of the one document that stands for it."""
     texts = docs.select(_content_digest(), F.xxhash64("doc_id").alias("deputy"), "text")
-    n_tokens = per_text(lambda text: len(tokenizer.codec.encode(text)), "bigint", F.col("text"))
+    n_tokens = per_slice(lambda texts: map(len, tokenizer.codec.encode(texts)), "bigint", F.col("text"))
     return (
         texts.join(misses, ["content_digest", "deputy"], "left_semi")
         .dropDuplicates(["content_digest", "deputy"])

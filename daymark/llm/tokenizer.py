@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -25,9 +26,14 @@ ID_TYPE = np.dtype("<i4")
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED_PIECE = 32
 
-# Pieces end after a Latin letter that an ASCII non-letter follows, or after a visible character that a space or
-# a line feed follows. The pre-tokenizers below always split there, so pieces can be encoded on their own.
-_PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-\x7f])|(?:\s*+\S++)+?(?=[ \n]|\Z)|.+", re.DOTALL)
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
+
+# For each byte: whether it is an ASCII letter, and whether a white-space character may end in it.
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_BLANK_ENDINGS = {character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()}
+_MAY_END_BLANK = bytes(byte in _BLANK_ENDINGS for byte in range(256))
+
+# The pre-tokenizers that always split between pieces, and the steps that treat each piece on its own.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
@@ -63,14 +69,42 @@ def _splits_between_pieces(settings: dict) -> bool:
     )
 
 
+def _piece_bounds(content: bytes) -> np.ndarray:
+    """For each place in UTF-8 text, its end included, whether one piece ends and the next begins there.
+
+    That is between a Latin letter and any other ASCII character, and between a visible character and a space
+    or line feed.
+    """
+    octets = np.frombuffer(content, np.uint8)
+    is_letter, may_end_blank = (np.frombuffer(content.translate(test), bool) for test in (_IS_LETTER, _MAY_END_BLANK))
+    ends_letter = is_letter.copy()
+    # The characters from À to ÿ share their first byte, and are letters except for × and ÷.
+    ends_letter[1:] |= (octets[:-1] == 0xC3) & (octets[1:] != 0x97) & (octets[1:] != 0xB7)
+    following, bounds = octets[1:], np.zeros(len(content) + 1, bool)
+    bounds[1:-1] = ends_letter[:-1] & (following < 0x80) & ~is_letter[1:]
+    bounds[1:-1] |= ~may_end_blank[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    return bounds
+
+
 class _PieceMemory(dict):
     """The ids of the pieces met lately. Most of a corpus is a few frequent words, which are thus encoded once."""
 
     def __init__(self, library: tokenizers.Tokenizer):
-        self._library = library
+        self._library, self._model = library, library.model
+
+    @cached_property
+    def _spelling(self) -> list[str]:
+        """How the model is handed each Latin-1 character."""
+        normalise = self._library.normalizer.normalize_str if self._library.normalizer else str
+        split = self._library.pre_tokenizer.pre_tokenize_str
+        return ["".join(part for part, _span in split(normalise(chr(code)))) for code in range(256)]
 
     def __missing__(self, piece: str) -> bytes:
-        ids = pack_ids(self._library.encode(piece, add_special_tokens=False).ids)
+        # A plain word needs no further splitting, and the model by itself is three times as fast.
+        if _LATIN_WORD.fullmatch(piece):
+            ids = pack_ids([token.id for token in self._model.tokenize(piece.translate(self._spelling))])
+        else:
+            ids = pack_ids(self._library.encode(piece, add_special_tokens=False).ids)
         if len(piece) <= _LONGEST_REMEMBERED_PIECE:
             if len(self) >= _REMEMBERED_PIECES:
                 self.clear()
@@ -91,11 +125,25 @@ class JsonCodec:
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
         self._memory = _PieceMemory(self._library)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids. No special tokens are added; one that the text spells out gets its id."""
-        can_split = self._is_piecewise and not any(token in text for token in self._added_tokens)
-        pieces = _PIECE.findall(text) if can_split else [text]
-        return np.frombuffer(b"".join(map(self._memory.__getitem__, pieces)), ID_TYPE)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Each text's ids. No special tokens are added; one that a text spells out gets its id."""
+        if not self._is_piecewise:
+            return [np.array(self._library.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts]
+        contents = [text.encode() for text in texts]
+        content, starts = b"".join(contents), np.cumsum([0, *map(len, contents)])
+        is_bound = _piece_bounds(content)
+        for text, (start, end) in zip(texts, pairwise(starts)):
+            if any(token in text for token in self._added_tokens):
+                is_bound[start:end] = False
+        is_bound[starts] = True
+        bounds = np.flatnonzero(is_bound)
+
+        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+        numbered = pieces.dictionary_encode()
+        distinct = map(self._memory.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
+        _validity, offsets, ids = pa.array(list(distinct), pa.large_binary()).take(numbered.indices).buffers()
+        text_offsets = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, starts)].tolist()
+        return [np.frombuffer(ids[start:end], ID_TYPE) for start, end in pairwise(text_offsets)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included. Ids outside the vocabulary are skipped."""
@@ -128,9 +176,9 @@ class SentencePieceCodec:
     def __init__(self, content: bytes):
         self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids, without begin or end tokens."""
-        return np.array(self._library.encode(text), ID_TYPE)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Each text's ids, without begin or end tokens."""
+        return [np.array(self._library.encode(text), ID_TYPE) for text in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids. Ids outside the vocabulary are skipped."""
