@@ -25,7 +25,7 @@ NEXT_DAY = REPORTING_TIME + timedelta(1)
 
 @pytest.fixture
 def run(spark, awkward, output):
-    return lambda job, **options: JOBS[job](spark, awkward, output, **options)
+    return lambda job, **options: JOBS[job](spark, awkward, output=output, **options)
 
 
 @pytest.fixture

@@ -121,7 +121,8 @@ def test_monthly_working_days(result):
 
 
 def test_national_csv_parse(result):
-    body = '\ufeffJurisdiction,Date,Holiday Name\r\n\r\n nat ,20260101," A, ""B"" "\r\nwa,20250229,No\r\nwa,20250303,\r\n'
+    header = "\ufeffJurisdiction,Date,Holiday Name\r\n\r\n"
+    body = header + ' nat ,20260101," A, ""B"" "\r\nwa,20250229,No\r\nwa,20250303,\r\n'
     parsed = result("national_csv_parse", source_files=_files("national_csv", "2025", body))
     expected = [(1, date(2026, 1, 1), 'A, "B"', "ALL", 2025), (3, date(2025, 3, 3), "", "WA", 2025)]
     assert_rows(parsed.drop("file_id", "calendar_id", "data_source"), expected)
