@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.markup import strip_markup
+from daymark.llm.markup import Line, strip_markup
 from daymark.llm.rows import per_text
 
 
@@ -20,12 +20,18 @@ from daymark.llm.rows import per_text
 class LineBlocks:
     """A block is ``lines`` lines. It surges from ``surge_chars`` and ``surge_share`` of the page's longest block.
 
-    The longest block always surges, so that the shortest of articles is found too.
+    The longest block always surges, so that the shortest of articles is found too. A line that the page declares
+    to be part of an article counts ``declared_weight`` times its length, and any other line of links not at all.
     """
 
     lines: int = 3
     surge_chars: int = 120
-    surge_share: float = 0.2
+    surge_share: float = 0.3
+    declared_weight: int = 8
+
+    def length(self, line: Line) -> int:
+        """What a line adds to the blocks that it is in."""
+        return len(line.text) * (self.declared_weight if line.is_declared else not line.is_links)
 
 
 def dense_ranges(lengths: Sequence[int], blocks: LineBlocks = LineBlocks()) -> Iterator[range]:
@@ -49,7 +55,7 @@ def dense_ranges(lengths: Sequence[int], blocks: LineBlocks = LineBlocks()) -> I
 def main_text(page_source: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The blocks of the page's main text in order, one to a line."""
     lines = strip_markup(page_source, blocks.lines)
-    kept = (lines[n].text for dense in dense_ranges([line.length for line in lines], blocks) for n in dense)
+    kept = (lines[n].text for dense in dense_ranges(list(map(blocks.length, lines)), blocks) for n in dense)
     return "\n".join(filter(None, kept))
 
 

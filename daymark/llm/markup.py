@@ -37,17 +37,16 @@ _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 
 class Line(NamedTuple):
-    """A block's ``text`` and the ``length`` that it counts for: none if it is mostly links outside an article."""
+    """A block's ``text``, whether the page declares it to be main content, and whether it is mostly links."""
 
     text: str
-    length: int
-
-
-BLANK = Line("", 0)
+    is_declared: bool = False
+    is_links: bool = False
 
 
 class _Element(NamedTuple):
     tag: str
+    first_line: int = 0
     in_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -69,10 +68,11 @@ def _is_furniture(tag: str, attribute_text: str, in_article: bool) -> bool:
 
 
 class _Page:
-    """The lines read so far, and the elements that are open."""
+    """The lines read so far, the number of blank lines before each, and the elements that are open."""
 
     def __init__(self, wide_gap: int):
         self.lines: list[Line] = []
+        self.gaps = [0]
         self._wide_gap = wide_gap
         self._open = [_Element("")]
         self._n_open: Counter[str] = Counter()
@@ -84,12 +84,12 @@ class _Page:
         if source and not inside.in_furniture:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source))
             self._texts.append(text)
-            if inside.in_link and not inside.in_article:
-                self._link_chars += len(text.strip())
+            self._link_chars += len(text.strip()) if inside.in_link else 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(Line(text, 0 if 2 * self._link_chars > len(text) else len(text)))
+            self.lines.append(Line(text, self._open[-1].in_article, 2 * self._link_chars > len(text)))
+            self.gaps.append(0)
         self._texts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -106,11 +106,11 @@ class _Page:
         is_wrapped = tag == "main" or (tag == "article" and outer.tag == "form")
         element = _Element(
             tag,
+            len(self.lines),
             (outer.in_furniture and not is_wrapped) or _is_furniture(tag, attributes, outer.in_article),
             outer.in_article or tag == "article",
             tag == "a" or (outer.in_link and tag not in _LAYOUT),
         )
-        self._leave_gap(element)
         self._open.append(element)
         self._n_open[tag] += 1
 
@@ -121,19 +121,30 @@ class _Page:
         while 0 <= remaining < self._n_open[tag]:
             element = self._open.pop()
             self._n_open[element.tag] -= 1
-            self._leave_gap(element)
+            if not self._open[-1].in_article:
+                margin = self._margin(element)
+                self.gaps[element.first_line] += margin
+                self.gaps[-1] += margin
+
+    def close_all(self) -> None:
+        self.end_line()
+        while len(self._open) > 1:
+            self.close(self._open[-1].tag)
 
-    def _leave_gap(self, element: _Element) -> None:
-        """A layout tag leaves a blank line, and one that bounds an article or furniture many; none in an article."""
-        if element.tag in _LAYOUT and not self._open[-1].in_article:
-            self.lines += [BLANK] * (self._wide_gap if element.in_article or element.in_furniture else 1)
+    def _margin(self, element: _Element) -> int:
+        """The blank lines on either side of an element. A box of several lines stands further off than one of one."""
+        is_box = len(self.lines) - element.first_line > 1
+        if element.tag in _LAYOUT:
+            return self._wide_gap if element.in_article else 1 + is_box
+        return self._wide_gap if element.tag == "td" and is_box else 0
 
 
 def strip_markup(page_source: str, wide_gap: int) -> list[Line]:
     """The page's lines in order, with character references decoded and white space folded.
 
-    What the markup itself declares to be hidden, or furniture such as menus, adverts and comments, leaves only
-    ``wide_gap`` blank lines. Broken markup is read as far as it goes.
+    What the markup itself declares to be hidden, or furniture such as menus, adverts and comments, is stripped
+    with it. Layout leaves up to ``wide_gap`` blank lines in a row, and none inside an article. Broken markup is
+    read as far as it goes.
     """
     page, done = _Page(wide_gap), 0
     for markup in _MARKUP.finditer(page_source):
@@ -144,5 +155,5 @@ def strip_markup(page_source: str, wide_gap: int) -> list[Line]:
         elif markup["tag"]:
             page.open(markup["tag"].lower(), markup["attributes"])
     page.add_text(page_source[done:])
-    page.end_line()
-    return page.lines
+    page.close_all()
+    return [each for gap, line in zip(page.gaps, page.lines) for each in (*[Line("")] * min(gap, wide_gap), line)]

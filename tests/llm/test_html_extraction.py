@@ -28,6 +28,19 @@ def test_density_alone_finds_the_article_of_a_page_that_names_nothing():
     assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>We use cookies.</div><div>{}</div><div><div>Pat</div><p>Nice post!</p></div><div>Imprint</div>",
+        "<table><tr><td>News of the day<td>{}<td>Weather: fine<tr><td>Imprint</table>",
+        f"<article>{{}}</article><div><p>{prose(4, 150)}</div>",
+    ],
+)
+def test_unnamed_neighbours_of_the_article_stay_out(layout):
+    article = f'<h1>Title</h1><p>{FIRST}</p><div class="advert">Buy now</div><p>The end.</p>'
+    assert main_text(layout.format(article)) == f"Title\n{FIRST}\nThe end."
+
+
 def test_declared_furniture_goes_however_dense_it_is():
     long = prose(3, 400)
     page = f"""<html class="has-sidebar"><head><title>T</title><script>x = "</p>{long}"</script><style>p {{}}</style>
