@@ -119,8 +119,8 @@ def _twins(values: Column, match: Callable[[Column, Column], Column]) -> Column:
 
     def pairs(in_order: Column) -> Column:
         second = F.filter(F.sequence(F.lit(1), F.size(in_order) - 1), lambda n: match(in_order[n - 1], in_order[n]))
-        found = F.flatten(F.transform(second, lambda n: F.slice(in_order, n, 2)))
-        return F.when(F.size(in_order) > 1, found).otherwise(F.slice(in_order, 1, 0))
+        found = F.flatten(F.transform(second, lambda n: F.array(in_order[n - 1], in_order[n])))
+        return F.when(F.size(in_order) > 1, found).otherwise(F.array())
 
     return let(F.sort_array(values), pairs)
 

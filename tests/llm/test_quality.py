@@ -56,6 +56,11 @@ def test_every_odd_row_is_judged(odd_docs):
     assert_rows(quality.assess(odd_docs).select("doc_id", *COUNTS, "_verdict"), expected)
 
 
+def test_a_long_text_that_is_all_repetition_is_counted_whole(spark, references):
+    verdict = quality.assess(documents(spark, [(1, "over and\n" * 200_000)]), references)
+    assert_rows(verdict.select(*COUNTS), [(400_000, 1_400_000, 0, 199_999, 400_000, True)])
+
+
 def test_distances_of_known_histograms(spark):
     pairs = [([1, 3], [2, 6]), ([5, 0], [0, 1]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     distances = spark.range(1).select(*(quality.jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs))
