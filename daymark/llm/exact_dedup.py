@@ -118,7 +118,10 @@ class HashIndex:
 
 
 def _route(docs: DataFrame, directory: Directory, overflow: DataFrame, owners: int, key_bits: int) -> DataFrame:
-    """Send each ``document`` to the ``owner`` of its ``bucket``, or of its ``page`` of an overflowing ``key``."""
+    """Send each ``document`` to the ``owner`` of its ``bucket``, or of its ``page`` of an overflowing ``key``.
+
+    Any page will do for a copy, so even rows with one and the same id are dealt out, by where they were read.
+    """
     unused_bits = F.lit(directory.depth) - F.col("local_depth")
     first_slot = F.call_function("shiftleft", F.call_function("shiftright", F.col("slot"), unused_bits), unused_bits)
     buckets = directory.slots.select("slot", first_slot.alias("bucket"))
@@ -129,7 +132,7 @@ def _route(docs: DataFrame, directory: Directory, overflow: DataFrame, owners: i
         .fillna(1, ["pages"])
         .withColumn("slot", F.shiftright("key", key_bits - directory.depth))
         .join(broadcast_if_small(buckets, 1 << directory.depth), "slot", "left")
-        .withColumn("page", F.pmod(F.xxhash64("document.doc_id"), "pages"))
+        .withColumn("page", F.pmod(F.xxhash64("document.doc_id", F.spark_partition_id()), "pages"))
         .withColumn("owner", ((home + F.col("page")) % owners).cast("int"))
         .repartitionById(owners, "owner")
     )

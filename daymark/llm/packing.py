@@ -82,12 +82,13 @@ def pack(
     order = ["curve_key", "doc_id", "content", "row_key"]
     positions = total_before(tokenized.drop("ids"), order, "doc_tokens", "first").select("row_key", "first")
 
-    first, after = F.col("first"), F.col("first") + F.col("doc_tokens")
+    # Measuring the ids themselves has Spark fetch them once per document, and not again for each of its pieces.
+    first, width = F.col("first"), ID_TYPE.itemsize
+    after = first + quotient(F.octet_length("ids"), width)
     sequence_start = F.col("sequence_id") * sequence_length
     begin = F.greatest(first, sequence_start)
     start, length = begin - first, F.least(after, sequence_start + sequence_length) - begin
     spanned = F.sequence(quotient(first, sequence_length), quotient(after - 1, sequence_length))
-    width = ID_TYPE.itemsize
     return (
         tokenized.join(positions, "row_key")
         .withColumn("sequence_id", F.explode(spanned))
