@@ -4,21 +4,31 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from daymark import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that turn a session and a source folder into a result."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's public functions that turn a session and a source folder into a result."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        takes_source = list(signature.parameters)[:2] == ["spark", "source"]
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and takes_source and signature.return_annotation is DataFrame:
+            found[name] = function
+    return found
+
+
+def entry_points() -> Jobs:
+    """The jobs of all modules under ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_source = list(signature.parameters)[:2] == ["spark", "source"]
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and takes_source and signature.return_annotation is DataFrame:
-                    found[name] = function
+            found |= jobs_of(import_module(module.name))
     return found

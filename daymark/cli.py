@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from daymark.catalog import entry_points
+from daymark.catalog import Jobs, entry_points
 from daymark.session import build_session, scratch_scope
 
 # Parameters that mean "now". On the command line they default to the clock.
@@ -33,10 +33,10 @@ def _reading(annotation: Any) -> dict[str, Any]:
     return {"type": _instant if annotation is datetime else annotation}
 
 
-def _parser(now: datetime) -> argparse.ArgumentParser:
+def _parser(jobs: Jobs, now: datetime) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daymark", description="Run a job or report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in entry_points().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -49,9 +49,9 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser(datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, from among ``jobs`` or else the ``entry_points``."""
+    options = vars(_parser(jobs or entry_points(), datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     if options.get("output") and "run_time" in options:
         print(f"To resume this run, repeat it with --run-time {options['run_time'].isoformat()}")

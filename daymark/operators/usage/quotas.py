@@ -1,10 +1,7 @@
 """Daily and monthly quotas: where each user stands, and which calls went over."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +11,9 @@ from daymark.operators.joins import lookup
 from daymark.operators.keyed import last_per_key
 from daymark.operators.ordering import earlier, running_counts, so_far
 from daymark.operators.usage.calls import distinct_calls, enforced_tier, tier_limit
-from daymark.session import materialize
+from daymark.session import materialize, ship_package
 from daymark.vocabulary import TIERS, UNLIMITED
 
-# Executors then run this module's pandas function without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The calls per day that the usage plan allows any one API key.
 KEY_DAILY_LIMIT = 10_000
 
@@ -132,6 +126,7 @@ def enforce_quotas(callers: DataFrame) -> DataFrame:
     that can be one, and to compare every call with its own. Contested days and cut-offs are written
     out before they are joined, so that Spark sees how few they are and spares the calls a shuffle.
     """
+    ship_package(callers.sparkSession)
     calls = materialize(callers.withColumn("day", utc_date("ts")), "callers")
     place = F.struct(F.unix_micros("ts").alias("micros"), "event_id")
     cutoffs = (

@@ -17,20 +17,16 @@ Python sees no call at all, and no slot that has a pause before and after it.
 """
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import floor_multiple, holds
 from daymark.operators.ordering import earlier, so_far
 from daymark.operators.usage.usage_plan import TOKEN, UsagePlan
-
-# Executors then run this module's pandas function without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from daymark.session import ship_package
 
 SLOTS_PER_BLOCK = 2_048
 
@@ -93,6 +89,7 @@ def _handed_over(slots: DataFrame, slot_keys: Sequence[str], plan: UsagePlan, by
         .withColumn("_net_gain", F.col("_until_next") * plan.rate - F.col("_calls") * TOKEN)
         .sortWithinPartitions(key, "_block", *order)
     )
+    ship_package(slots.sparkSession)
     return linked.mapInPandas(_hand_over, linked.schema)
 
 
