@@ -7,8 +7,9 @@ cheap for the n-grams that tell the classes apart and dear for the rest.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,18 @@ class ToxicityModel:
         """Add each whole text's ``score`` from 0 to 1. Null and empty texts get that of the intercept alone."""
         return docs.withColumn("score", per_text(self.probability, "double", F.col("text")))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a table of one row."""
+        row = {"chosen": self.features.chosen, "weights": self.weights, "intercept": self.intercept}
+        spark.createDataFrame(pa.Table.from_pylist([row | asdict(self.features.ngrams)])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that was saved."""
+        row = spark.read.parquet(path).first()
+        features = Features(NGrams(row.shortest, row.longest, row.bits), np.array(row.chosen, np.int32))
+        return cls(features, np.array(row.weights), row.intercept)
+
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The distinct texts of a bounded sample, each ``toxic`` if at least half its labels say so."""

@@ -48,6 +48,11 @@ def test_an_insult_counts_at_the_far_end_of_a_text_and_in_another_form(model):
     assert model.probability(padding) < 0.5 < model.probability(padding + "GROBNIXES")
 
 
+def test_a_saved_model_scores_alike(spark, model, output):
+    model.save(spark, output)
+    assert toxicity.ToxicityModel.load(spark, output).probability(_text(8)) == model.probability(_text(8))
+
+
 def test_every_odd_row_is_scored_by_its_text_alone(model, odd_docs, no_docs):
     expected = [(key, model.probability(text or "")) for key, text in odd_rows()]
     assert_rows(model.score(odd_docs).select("doc_id", "score"), expected)
