@@ -23,8 +23,8 @@ def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder:
     deliveries = OutputTable(rows.sparkSession, folder)
     if not deliveries.writes():
         order = arrival.cast("double")
-        shares = [number / batches for number in range(1, batches)]
-        bounds = rows.select(order.alias("arrival")).approxQuantile("arrival", shares, _QUANTILE_ERROR)
+        arrivals, shares = rows.select(order.alias("arrival")), [number / batches for number in range(1, batches)]
+        bounds = arrivals.approxQuantile("arrival", shares, _QUANTILE_ERROR) if shares else []
         number = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
         numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), len(str(batches)), "0"))
         deliveries.write(numbered, "all", partition_by=["delivery"])
