@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import unused_name
 from daymark.operators.tallies import tally
-from daymark.session import materialize
 
 # Narrow tables up to this many rows take some tens of megabytes and may be broadcast.
 BROADCAST_ROWS = 500_000
@@ -37,14 +36,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *keys], how).drop(*hashed)
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose key has at most ``limit`` of them, and the others, or None if there are no others."""
-    crowded = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit), "crowded-keys")
-    if crowded.isEmpty():
-        return rows, None
-    return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys, "left_semi")
-
-
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, partner_id: str, per_salt: int = 2_000
 ) -> DataFrame:

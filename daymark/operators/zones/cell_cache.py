@@ -10,16 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.columns import floor_quotient, holds
 from daymark.functions.instants import in_micros
-from daymark.operators.joins import lookup, split_crowded
+from daymark.operators.joins import lookup
+from daymark.operators.tallies import union_all
 from daymark.session import materialize
 
 CELLS_PER_DEGREE = 100
 ANSWER_LIFETIME = timedelta(days=30)
 
-# The requests of a cell are only ever gathered in one place if there are at most this many.
-GATHER_LIMIT = 50_000
-
 CELL = ["lat_cell", "lng_cell"]
 
 
@@ -28,41 +27,22 @@ def grid_cell(degrees: Column) -> Column:
     return F.floor(degrees * CELLS_PER_DEGREE + 0.5).cast("int")
 
 
-def _is_next_miss(request: Column, misses: Column, lifetime: int) -> Column:
-    return (F.array_size(misses) == 0) | (request["at"] >= F.try_element_at(misses, F.lit(-1))["at"] + lifetime)
-
-
-def _chains_by_folding(requests: DataFrame, lifetime: int) -> DataFrame:
-    """Follow each cell's chain through the sorted array of its requests."""
-
-    def follow(misses: Column, request: Column) -> Column:
-        return F.when(_is_next_miss(request, misses, lifetime), F.array_append(misses, request)).otherwise(misses)
+def _chains(requests: DataFrame, lifetime: int) -> DataFrame:
+    """Each cell's ``_misses``, found one ``_window`` of a lifetime after the other.
 
-    gathered = requests.groupBy(CELL).agg(F.sort_array(F.collect_list("_request")).alias("_requests"))
-    first = F.array(F.get("_requests", 0))
-    return gathered.select(*CELL, F.aggregate("_requests", first, follow).alias("_misses"))
-
-
-def _chains_by_passes(requests: DataFrame, lifetime: int) -> DataFrame:
-    """Extend all chains by one link per pass. A pass is a minimum, which any number of tasks can share."""
-    chains = materialize(requests.groupBy(CELL).agg(F.array(F.min("_request")).alias("_misses")), "cell-chains")
-    while True:
-        links = materialize(
-            lookup(requests, chains, CELL, "inner")
-            .where(_is_next_miss(F.col("_request"), F.col("_misses"), lifetime))
-            .groupBy(CELL)
-            .agg(F.min("_request").alias("_link")),
-            "cell-links",
-        )
-        if links.isEmpty():
-            return chains
-        extended = F.array_compact(F.array_append("_misses", F.col("_link")))
-        chains = materialize(chains.join(links, CELL, "left").select(*CELL, extended.alias("_misses")), "cell-chains")
+    A window has at most one miss: its first request that the miss of the window before does not answer. That
+    is a minimum, which any number of tasks can share, and each request takes part in only one.
+    """
+    request, misses = F.col("_request"), {}
+    nothing = requests.select(*CELL, request.alias("_miss")).limit(0)
+    for (window,) in sorted(requests.select("_window").distinct().collect()):
+        asked = lookup(requests.where(F.col("_window") == window), misses.get(window - 1, nothing), CELL)
+        unanswered = asked.where(~holds(request["at"] < F.col("_miss.at") + lifetime))
+        misses[window] = materialize(unanswered.groupBy(CELL).agg(F.min(request).alias("_miss")), "cell-misses")
+    return union_all(nothing, *misses.values()).groupBy(CELL).agg(F.collect_list("_miss").alias("_misses"))
 
 
-def answer_by_cell(
-    points: DataFrame, lifetime: timedelta = ANSWER_LIFETIME, gather_limit: int = GATHER_LIMIT
-) -> DataFrame:
+def answer_by_cell(points: DataFrame, lifetime: timedelta = ANSWER_LIFETIME) -> DataFrame:
     """Say for each located request which miss answers it, and whether that zone differs from its own."""
     if lifetime <= timedelta(0):
         raise ValueError("Answers must live for some time.")
@@ -72,16 +52,13 @@ def answer_by_cell(
             grid_cell(F.col("latitude")).alias("lat_cell"),
             grid_cell(F.col("longitude")).alias("lng_cell"),
             F.struct(F.unix_micros("ts").alias("at"), "request_id", "timezone").alias("_request"),
-        ),
+            floor_quotient(F.unix_micros("ts"), in_micros(lifetime)).alias("_window"),
+        ).sortWithinPartitions("_window"),
         "cell-requests",
     )
-    quiet, crowded = split_crowded(requests, CELL, gather_limit)
-    chains = _chains_by_folding(quiet, in_micros(lifetime))
-    if crowded is not None:
-        chains = chains.unionByName(_chains_by_passes(materialize(crowded, "crowded-requests"), in_micros(lifetime)))
     miss = F.col("_miss")
     return (
-        lookup(requests, chains, CELL)
+        lookup(requests, _chains(requests, in_micros(lifetime)), CELL)
         .withColumn("_miss", F.array_max(F.filter("_misses", lambda earlier: earlier <= request)))
         .select(
             request["request_id"].alias("request_id"),

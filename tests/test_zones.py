@@ -1,6 +1,7 @@
-"""Zone offsets against Python's zone database, and both ways of each spatial operator."""
+"""Zone offsets against Python's zone database, and the spatial operators against plainer ways."""
 
 from datetime import timedelta
+from random import Random
 from zoneinfo import ZoneInfo, available_timezones
 
 from pyspark.sql import functions as F
@@ -67,10 +68,16 @@ def test_without_the_fallback_a_point_outside_every_box_has_no_zone(spark, make_
     assert_rows(timezone_lookup(spark, source, fallback=False), [(1, "unresolved", 0.0, 0.0, None, None, None, None)])
 
 
-def test_crowded_cells_get_the_same_answers_as_quiet_ones(spark, awkward):
-    requests = validate_point_requests(read_table(spark, awkward, "api_requests")).where("error_code is null")
-    points = coordinates.resolve_points(requests, read_table(spark, awkward, "zone_boxes"))
-    assert_rows(cell_cache.answer_by_cell(points, gather_limit=5), tuples_of(cell_cache.answer_by_cell(points)))
+def test_crowded_and_quiet_cells_are_answered_as_by_a_replay(spark):
+    random, rows, expected, last_miss = Random(1), [], [], {}
+    for number, hours in enumerate(sorted(random.choices([*range(200), *range(400, 500)], k=600))):
+        ts, cell = JANUARY + timedelta(hours=hours), random.choice([0, random.randrange(60)])
+        if cell not in last_miss or ts >= last_miss[cell][1] + timedelta(3):
+            last_miss[cell] = number, ts
+        rows.append((number, ts, float(cell), 0.0, "zone"))
+        expected.append((number, last_miss[cell][0]))
+    points = spark.createDataFrame(rows, ["request_id", "ts", "latitude", "longitude", "timezone"])
+    assert_rows(cell_cache.answer_by_cell(points, timedelta(3)).select("request_id", "answered_by"), expected)
 
 
 def test_hits_do_not_prolong_a_cells_answer(spark):
