@@ -31,7 +31,7 @@ _N_CLASSES = len(_RARER_CLASSES) + 3
 # A language's commonest words are its short function words, so these are the runs of letters that may be one.
 _SHORT_WORD = r"(?<!\p{L})\p{L}{1,5}+(?!\p{L})"
 
-# Word rates are medians over this many folds of the corpus. Copies share a fold and so spoil only that one.
+# References are medians over this many folds of the corpus. Copies share a fold and so spoil only that one.
 _FOLDS = 5
 
 # A window's place takes this many bits of its sort key, below those of its hash.
@@ -192,8 +192,10 @@ def learn_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
     shares, folds, words = _corpus_counts(docs)
     languages = folds.groupBy("lang").agg(F.count("*").alias("n_folds"), F.sum("n").alias("n_words"))
     classes = (
-        shares.groupBy("lang", "kind")
+        shares.groupBy("lang", "kind", "fold")
         .agg(F.percentile(F.col("value").cast("double"), 0.5, F.col("n")).alias("share"))
+        .groupBy("lang", "kind")
+        .agg(F.median("share").alias("share"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("kind", "share")))["share"].alias("class_shares"))
     )

@@ -37,8 +37,8 @@ def _plain_counts(text):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    """Learnt from a corpus of which a third are copies of one piece of junk."""
-    rows = [(key, "buy now buy now #1 " * 100 if key % 3 == 0 else prose(key, 200)) for key in range(150)]
+    """Learnt from a corpus of which most rows are copies of one piece of junk."""
+    rows = [(key, "buy now buy now #1 " * 100 if key % 3 else prose(key, 200)) for key in range(1_000, 1_300)]
     return quality.learn_references(documents(spark, rows))
 
 
