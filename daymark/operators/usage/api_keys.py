@@ -55,7 +55,7 @@ def identify_callers(events: DataFrame, keys: DataFrame) -> DataFrame:
 def key_uses(keys: DataFrame, events: DataFrame) -> DataFrame:
     """The events made with a key while it was usable, each with that ``key_id``."""
     keyed = lookup(events, _keys_by_text(keys), ["api_key"], "inner")
-    return keyed.where(is_usable(F.col("ts"))).select("event_id", "key_id", "ts")
+    return keyed.where(is_usable(F.col("ts"))).select("event_id", "key_id", "ts", "received_at")
 
 
 def add_key_usage(keys: DataFrame, uses: DataFrame) -> DataFrame:

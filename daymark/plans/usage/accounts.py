@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.instants import MINUTE, period_number
 from daymark.operators.usage import api_keys, billing, metering
+from daymark.operators.usage.calls import arrival_minute
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.session import in_parallel, materialize
 from daymark.sources.outputs import OutputTable
@@ -69,7 +69,7 @@ def active_users_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def _uncounted_uses(run: Run, keys: DataFrame) -> DataFrame:
     """Note the source's new calls in ``key_uses``, and return all that this version of the keys does not include."""
-    log, minute = run.table("key_uses"), period_number("ts", MINUTE)
+    log, minute = run.table("key_uses"), arrival_minute()
     uses = api_keys.key_uses(keys, run.read("usage_events"))
     counted_through = keys.agg(F.max("metered_through")).first()[0]
     # Keys that were metered in the source folder bring the calls that they include along to a new output folder.
