@@ -124,11 +124,11 @@ def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
     def header(turn: Column) -> Column:
         return F.concat(F.lit(template.before_role), turn.role, F.lit(template.after_role))
 
-    def advance(so_far_: Column, turn: Column) -> Column:
-        start = so_far_.length + F.length(header(turn))
+    def advance(written: Column, turn: Column) -> Column:
+        start = written.length + F.length(header(turn))
         end = start + F.length(turn.text) + len(template.end_of_turn)
-        longer = F.array_append(so_far_.spans, F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn.role == template.learnt_role, longer).otherwise(so_far_.spans)
+        longer = F.array_append(written.spans, F.struct(start.alias("start"), end.alias("end")))
+        spans = F.when(turn.role == template.learnt_role, longer).otherwise(written.spans)
         return F.struct((end + len(template.after_turn)).alias("length"), spans.alias("spans"))
 
     closing = F.lit(template.end_of_turn + template.after_turn)
