@@ -14,16 +14,18 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, filterfalse
 
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import unused_name
 from daymark.llm.identifiers import Span, entity_of, find_identifiers
 from daymark.llm.rows import per_text, text_or_empty, with_fields
-from daymark.operators.joins import broadcast_if_small, lookup
+from daymark.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from daymark.session import materialize
 
 # The kind of the spans of revealing terms.
@@ -57,9 +59,12 @@ def _blanked(text: str, spans: Sequence[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _terms(text: str) -> str:
-    """The text's distinct terms, joined by spaces."""
-    return " ".join(set(map(str.lower, _TERM.findall(_blanked(text, find_identifiers(text))))))
+def _terms(text: str, wanted: Broadcast | None) -> str:
+    """The text's distinct terms, or only those in the set ``wanted``, joined by spaces."""
+    words = _blanked(text, find_identifiers(text)).casefold().split()
+    # Most words are nothing but letters, and so are terms as they stand. Only the others need the pattern.
+    terms = chain(filter(str.isalpha, words), _TERM.findall(" ".join(filterfalse(str.isalpha, words))))
+    return " ".join(set(terms) if wanted is None else wanted.value.intersection(terms))
 
 
 def _sightings(text: str, context_chars: int) -> list[tuple[bytes, bytes, str]]:
@@ -73,7 +78,7 @@ def _sightings(text: str, context_chars: int) -> list[tuple[bytes, bytes, str]]:
         # One character more is read on either side, to recognise the terms that the edge cuts through.
         low, high = span.start - context_chars, span.end + context_chars
         near = _TERM.finditer(rest, max(low - 1, 0), high + 1)
-        contexts[entity_of(text, span)].update(m[0].lower() for m in near if low <= m.start() and m.end() <= high)
+        contexts[entity_of(text, span)].update(m[0].casefold() for m in near if low <= m.start() and m.end() <= high)
     # Texts that share most of their word triples mostly share the one with the least hash too.
     words = text.encode().lower().split()
     family = min(map(xxhash.xxh64_digest, map(b" ".join, zip(words, words[1:], words[2:]))), default=b"")
@@ -90,7 +95,7 @@ def _sanitised(text: str, revealing: list[tuple[str, bool]] | None) -> tuple[lis
     masks = {span: f"[{span.kind.upper()}]" for span in identifiers}
     if is_removed := dict(revealing or ()):
         for match in _TERM.finditer(_blanked(text, identifiers)):
-            if (term := match[0].lower()) in is_removed:
+            if (term := match[0].casefold()) in is_removed:
                 masks[Span(TERM, *match.span())] = "" if is_removed[term] else _class_of(match[0])
     spans = sorted(masks, key=lambda span: span.start)
     parts, done = [], 0
@@ -122,14 +127,22 @@ def _text_key() -> Column:
     return F.xxhash64(text_or_empty())
 
 
+def _occurrences(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each candidate ``term``, the ``text_key`` of every row that has it.
+
+    If the candidates are few enough to be broadcast, no other term even leaves the Python workers.
+    """
+    listed = candidates.limit(BROADCAST_ROWS + 1).toArrow()["term"].to_pylist()
+    wanted = docs.sparkSession.sparkContext.broadcast(set(listed)) if len(listed) <= BROADCAST_ROWS else None
+    terms = F.explode(F.split(per_text(partial(_terms, wanted=wanted), "string", F.col("text")), " "))
+    found = docs.select(_text_key().alias("text_key"), "text").select("text_key", terms.alias("term"))
+    return materialize(found.join(broadcast_if_small(candidates, len(listed)), "term", "left_semi"), "occurrences")
+
+
 def _estimate(docs: DataFrame, policy: DisclosurePolicy) -> tuple[DataFrame, DataFrame]:
-    """The ``disclosure`` of each ``term`` that goes with some entity, and the ``text_key`` of each row it is in."""
+    """The ``disclosure`` of each ``term`` that goes with some entity, and the occurrences of those terms."""
     pairs = _co_occurrences(docs, policy)
-    candidates = broadcast_if_small(pairs.select("term").distinct(), pairs.count())
-    terms = F.explode(F.split(per_text(_terms, "string", F.col("text")), " "))
-    everywhere = docs.select(_text_key().alias("text_key"), "text").select("text_key", terms.alias("term"))
-    occurrences = materialize(everywhere.join(candidates, "term", "left_semi"), "occurrences")
-
+    occurrences = _occurrences(docs, pairs.select("term").distinct())
     corpus = F.lit(float(docs.count()))
     term_sightings = F.col("sightings") + F.col("count") - F.col("documents")
     information = F.log(corpus / F.col("entity_sightings"))

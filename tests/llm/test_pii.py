@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from daymark.llm import pii
 from daymark.llm.identifiers import find_identifiers
 from daymark.llm.reports import personal_data_spans
+from daymark.operators import joins
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, tuples_of
 
@@ -67,7 +68,10 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
         assert found[term] == pytest.approx(mutual_information / -math.log(10 / 200))
 
 
-def test_revealing_terms_are_removed_or_generalised_everywhere(corpus):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 1])
+def test_revealing_terms_are_removed_or_generalised_everywhere(corpus, monkeypatch, broadcast_rows):
+    for module in (pii, joins):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
     before, after = (dict(tuples_of(rows, "doc_id", "text")) for rows in (corpus, pii.sanitise(corpus)))
     assert after[0] == f"{prose(0, 60)}  of [NAME] Market: [EMAIL] {prose(20, 60)}"
     assert after[10] == "News from [NAME] Market."
