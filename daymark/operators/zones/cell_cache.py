@@ -3,8 +3,13 @@
 A request that finds no live answer is a *miss* and supplies the next one. Where a miss falls depends
 on the one before, so each cell's misses form a chain, with at most one link per lifetime. The chains
 are found first; every request then looks up its link.
+
+Time is cut into *periods* of one lifetime, and each period into *phases*. An answer runs out in the phase
+in which it was given, one period on. So the next miss lies in that same phase, or else is the very first request
+of some later one. Each phase can thus follow its own stretches of the chain, however crowded the cell is.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +18,6 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import floor_quotient, holds
 from daymark.functions.instants import in_micros
 from daymark.operators.joins import lookup
-from daymark.operators.tallies import union_all
 from daymark.session import materialize
 
 CELLS_PER_DEGREE = 100
@@ -21,29 +25,58 @@ ANSWER_LIFETIME = timedelta(days=30)
 
 CELL = ["lat_cell", "lng_cell"]
 
+# A crowded cell is split this many ways, and then leaves at most this many short rows per period.
+PHASES = 16_384
+
 
 def grid_cell(degrees: Column) -> Column:
     """The coordinate in hundredths of a degree, with halves rounded upwards."""
     return F.floor(degrees * CELLS_PER_DEGREE + 0.5).cast("int")
 
 
-def _chains(requests: DataFrame, lifetime: int) -> DataFrame:
-    """Each cell's ``_misses``, found one ``_window`` of a lifetime after the other.
+def _outlives(request: Column, misses: Column, lifetime: int) -> Column:
+    """Whether the request comes too late for the answer of the last of the misses."""
+    return request["at"] >= F.element_at(misses, -1)["at"] + lifetime
+
+
+def _stretches(requests: Column, lifetime: int) -> Column:
+    """For each period's first among a phase's sorted requests, the misses within that phase if it is one."""
+
+    def period(request: Column) -> Column:
+        return floor_quotient(request["at"], lifetime)
+
+    def extend(misses: Column, request: Column) -> Column:
+        is_next = _outlives(request, misses, lifetime) & (period(request) == period(F.element_at(misses, -1)) + 1)
+        return F.when(is_next, F.concat(misses, F.array(request))).otherwise(misses)
+
+    firsts = F.filter(requests, lambda request, n: ~holds(period(request) == period(F.get(requests, n - 1))))
+    return F.transform(firsts, lambda first: F.aggregate(requests, F.array(first), extend))
 
-    A window has at most one miss: its first request that the miss of the window before does not answer. That
-    is a minimum, which any number of tasks can share, and each request takes part in only one.
-    """
-    request, misses = F.col("_request"), {}
-    nothing = requests.select(*CELL, request.alias("_miss")).limit(0)
-    for (window,) in sorted(requests.select("_window").distinct().collect()):
-        asked = lookup(requests.where(F.col("_window") == window), misses.get(window - 1, nothing), CELL)
-        unanswered = asked.where(~holds(request["at"] < F.col("_miss.at") + lifetime))
-        misses[window] = materialize(unanswered.groupBy(CELL).agg(F.min(request).alias("_miss")), "cell-misses")
-    return union_all(nothing, *misses.values()).groupBy(CELL).agg(F.collect_list("_miss").alias("_misses"))
 
+def _chains(requests: DataFrame, lifetime: int, phases: int) -> DataFrame:
+    """Each cell's ``_misses``: its first stretch, then the first one that begins after that has run out, and so on."""
 
-def answer_by_cell(points: DataFrame, lifetime: timedelta = ANSWER_LIFETIME) -> DataFrame:
-    """Say for each located request which miss answers it, and whether that zone differs from its own."""
+    def extend(misses: Column, stretch: Column) -> Column:
+        return F.when(_outlives(stretch[0], misses, lifetime), F.concat(misses, stretch)).otherwise(misses)
+
+    phase = floor_quotient(F.pmod("_request.at", F.lit(lifetime)), math.ceil(lifetime / phases))
+    return (
+        requests.groupBy(*CELL, "_request.at")
+        .agg(F.min("_request").alias("_request"))
+        .groupBy(*CELL, phase.alias("_phase"))
+        .agg(F.sort_array(F.collect_list("_request")).alias("_requests"))
+        .select(*CELL, F.explode(_stretches(F.col("_requests"), lifetime)).alias("_stretch"))
+        .groupBy(CELL)
+        .agg(F.sort_array(F.collect_list("_stretch")).alias("_stretches"))
+        .select(*CELL, F.aggregate("_stretches", F.col("_stretches")[0], extend).alias("_misses"))
+    )
+
+
+def answer_by_cell(points: DataFrame, lifetime: timedelta = ANSWER_LIFETIME, phases: int = PHASES) -> DataFrame:
+    """Say for each located request which miss answers it, and whether that zone differs from its own.
+
+    The number of ``phases`` has no bearing on the answers.
+    """
     if lifetime <= timedelta(0):
         raise ValueError("Answers must live for some time.")
     request = F.col("_request")
@@ -52,13 +85,12 @@ def answer_by_cell(points: DataFrame, lifetime: timedelta = ANSWER_LIFETIME) ->
             grid_cell(F.col("latitude")).alias("lat_cell"),
             grid_cell(F.col("longitude")).alias("lng_cell"),
             F.struct(F.unix_micros("ts").alias("at"), "request_id", "timezone").alias("_request"),
-            floor_quotient(F.unix_micros("ts"), in_micros(lifetime)).alias("_window"),
-        ).sortWithinPartitions("_window"),
+        ),
         "cell-requests",
     )
     miss = F.col("_miss")
     return (
-        lookup(requests, _chains(requests, in_micros(lifetime)), CELL)
+        lookup(requests, _chains(requests, in_micros(lifetime), phases), CELL)
         .withColumn("_miss", F.array_max(F.filter("_misses", lambda earlier: earlier <= request)))
         .select(
             request["request_id"].alias("request_id"),

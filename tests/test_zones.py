@@ -4,6 +4,7 @@ from datetime import timedelta
 from random import Random
 from zoneinfo import ZoneInfo, available_timezones
 
+import pytest
 from pyspark.sql import functions as F
 
 from daymark.operators.requests import validate_point_requests
@@ -68,7 +69,8 @@ def test_without_the_fallback_a_point_outside_every_box_has_no_zone(spark, make_
     assert_rows(timezone_lookup(spark, source, fallback=False), [(1, "unresolved", 0.0, 0.0, None, None, None, None)])
 
 
-def test_crowded_and_quiet_cells_are_answered_as_by_a_replay(spark):
+@pytest.mark.parametrize("phases", [1, 7, cell_cache.PHASES])
+def test_crowded_and_quiet_cells_are_answered_as_by_a_replay(spark, phases):
     random, rows, expected, last_miss = Random(1), [], [], {}
     for number, hours in enumerate(sorted(random.choices([*range(200), *range(400, 500)], k=600))):
         ts, cell = JANUARY + timedelta(hours=hours), random.choice([0, random.randrange(60)])
@@ -77,7 +79,7 @@ def test_crowded_and_quiet_cells_are_answered_as_by_a_replay(spark):
         rows.append((number, ts, float(cell), 0.0, "zone"))
         expected.append((number, last_miss[cell][0]))
     points = spark.createDataFrame(rows, ["request_id", "ts", "latitude", "longitude", "timezone"])
-    assert_rows(cell_cache.answer_by_cell(points, timedelta(3)).select("request_id", "answered_by"), expected)
+    assert_rows(cell_cache.answer_by_cell(points, timedelta(3), phases).select("request_id", "answered_by"), expected)
 
 
 def test_hits_do_not_prolong_a_cells_answer(spark):
