@@ -163,6 +163,9 @@ def drop_near_duplicates(
     """
     _members, classes = _group(docs, shingle_words, max_distance)
     identity, place = unused_name(docs, "_identity"), unused_name(docs, "_place")
-    keepers = materialize(classes.groupBy("component").agg(F.min("first").alias(identity)).select(identity), "keepers")
-    once = first_per_group(docs.withColumn(identity, _identity()), [identity], [F.isnull("text")], 1, place)
+    # As structs, the two sides' identities would differ in nullability, and the texts be shuffled again for the join.
+    firsts = classes.groupBy("component").agg(F.min("first").cast("string").alias(identity))
+    keepers = materialize(firsts.select(identity), "keepers")
+    named = docs.withColumn(identity, _identity().cast("string"))
+    once = first_per_group(named, [identity], [F.isnull("text")], 1, place)
     return once.join(keepers, identity, "left_semi").drop(identity, place)

@@ -10,7 +10,7 @@ import xxhash
 from daymark.llm import simhash
 from daymark.llm.components import connected_components
 from daymark.llm.reports import near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, plan_of, prose
 from tests.support import assert_rows, tuples_of
 
 ALL_BITS = (1 << 64) - 1
@@ -94,5 +94,11 @@ def test_one_whole_row_of_each_component_stays(odd_docs):
     assert_rows(kept.select("doc_id", "_identity"), [(key, "extra") for key in (0, 3, 4, 5, 6, 7, 8, 50, 51, 51, None)])
 
 
+def test_dropping_shuffles_the_texts_once(odd_docs, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The other shuffle is that of the identities that stay.
+    assert plan_of(simhash.drop_near_duplicates(odd_docs)).count("Exchange") == 2
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert simhash.find_near_duplicates(no_docs).isEmpty()
