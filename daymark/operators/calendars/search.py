@@ -7,7 +7,7 @@ from daymark.functions.columns import or_zero
 from daymark.functions.keys import month_prefix, year_key
 from daymark.functions.places import applies_everywhere, nationwide
 from daymark.operators.holidays.items import PARTITION, described
-from daymark.operators.joins import salted_join
+from daymark.operators.joins import lookup, salted_join
 from daymark.operators.keyed import restriction_to
 from daymark.operators.ordering import number_in_groups
 from daymark.session import materialize
@@ -55,7 +55,9 @@ def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = Fal
     # An item is filed either as nationwide or under its own regions, so looking under both finds it once.
     places = F.when(F.col("_region") == "", F.lit([""])).otherwise(F.array_union(F.array("_region"), nationwide()))
     probes = asked.select(_QUESTION).distinct().withColumn("_place", F.explode(places))
-    items = _filed(described(restriction_to(asked, PARTITION)(store))).select(*_HEADING, "sk", *shown)
+    filed = _filed(described(restriction_to(asked, PARTITION)(store))).select(*_HEADING, "sk", *shown)
+    # Nobody asks for most headings, so they go before the rest are counted and salted.
+    items = materialize(lookup(filed, probes.select(_HEADING).distinct(), _HEADING, "left_semi"), "wanted-items")
     matches = salted_join(probes, items, _HEADING, "_region", "sk").where(F.isnotnull("sk")).drop("_place")
     answers = number_in_groups(materialize(matches, "matches"), _QUESTION, ["sk"], "seq_no", size="match_count")
     return salted_join(asked, answers.drop("sk"), _QUESTION, "request_id", "seq_no").select(

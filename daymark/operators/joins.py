@@ -43,18 +43,22 @@ def salted_join(
 
     Adaptive execution goes by input bytes and does not see that a key's output explodes. Here each
     side of a crowded key is dealt over as many salts as its size calls for and repeated for the salts of
-    the other, so that a pair of salts joins only about ``per_salt`` rows of each. The broadcast holds
-    the two salt counts of at most ``SALTED_PARTS`` keys.
+    the other, so that a pair of salts joins only about ``per_salt`` rows of each. The two salt counts of
+    at most ``SALTED_PARTS`` keys are collected and broadcast.
     """
     salt_counts = {side: F.least(F.ceil(F.col(side) / per_salt), F.lit(SALTED_PARTS)) for side in ("_left", "_right")}
     pairs = F.col("_left") * F.col("_right")
-    crowded = F.broadcast(
+    listed = (
         tally(keys, (rows, {"_left": True}), (partners, {"_right": True}))
         .withColumns(salt_counts)
         .where(pairs > 1)
         .orderBy(pairs.desc(), *keys)
         .limit(SALTED_PARTS)
+        .toArrow()
     )
+    if not listed.num_rows:
+        return rows.join(partners, list(keys), "left")
+    crowded = F.broadcast(rows.sparkSession.createDataFrame(listed))
 
     def salted(side: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
         return (
