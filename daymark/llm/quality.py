@@ -19,7 +19,8 @@ from daymark.operators.joins import broadcast_if_small
 from daymark.operators.ordering import first_per_group
 from daymark.session import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# White space is only the space and U+0009 to U+000D in Java's patterns.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 
 # The bins of the character histogram: small letters and those without case; white space; the rarer classes,
@@ -28,8 +29,12 @@ _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _RARER_CLASSES = (r"""[.,;:'"()\-\p{Pi}\p{Pf}。、，]""", r"[\p{Lu}\p{Lt}]", r"\p{N}")
 _N_CLASSES = len(_RARER_CLASSES) + 3
 
+# A class that spells out Latin-1 characters is matched by one table lookup, many times faster than Unicode classes.
+_SPACES_AND_SMALL_LATIN = f"[ {''.join(filter(str.islower, map(chr, range(256))))}]+"
+
 # A language's commonest words are its short function words, so these are the runs of letters that may be one.
-_SHORT_WORD = r"(?<!\p{L})\p{L}{1,5}+(?!\p{L})"
+# Each match runs on from the last, over any words of six letters or more, rather than being tried at every place.
+_SHORT_WORD = r"\G\P{L}*(?:\p{L}{6,}\P{L}*)*+(\p{L}+)"
 
 # References are medians over this many folds of the corpus. Copies share a fold and so spoil only that one.
 _FOLDS = 5
@@ -82,22 +87,24 @@ def _words(text: Column) -> Column:
 
 
 def _short_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_SHORT_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_SHORT_WORD), 1)
+
+
+def _residue(text: Column) -> Column:
+    """The text without its spaces and small letters. Little is left of prose, so the rest is cheap to count."""
+    return F.regexp_replace(F.regexp_replace(text, _SPACES_AND_SMALL_LATIN, ""), _SMALL_LETTERS, "")
 
 
-def _class_counts(text: Column) -> Column:
-    """The character histogram. Small letters and spaces are deleted first, in long runs, which leaves little."""
+def _class_counts(text: Column, residue: Column) -> Column:
+    """The character histogram."""
 
-    def counts(rest: Column, spaces: Column) -> Column:
-        small_letters = F.length(text) - F.length(rest) - spaces
-        white_space = spaces + F.regexp_count(rest, F.lit(r"[\s\p{Z}]"))
-        known = F.array(small_letters, white_space, *(F.regexp_count(rest, F.lit(own)) for own in _RARER_CLASSES))
+    def counts(spaces: Column) -> Column:
+        small_letters = F.length(text) - F.length(residue) - spaces
+        white_space = spaces + F.regexp_count(residue, F.lit(r"[\s\p{Z}]"))
+        known = F.array(small_letters, white_space, *(F.regexp_count(residue, F.lit(own)) for own in _RARER_CLASSES))
         return _with_remainder(known, F.length(text))
 
-    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    # ASCII has a pass of its own because Unicode classes are many times slower to match.
-    remainder = F.regexp_replace(F.regexp_replace(text, "[ a-z]+", ""), _SMALL_LETTERS, "")
-    return let(remainder, lambda rest: let(n_spaces, partial(counts, rest)))
+    return let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), counts)
 
 
 def _common_word_counts(text: Column, n_words: Column, common_words: Column) -> Column:
@@ -146,12 +153,12 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _text_counts(text: Column) -> Column:
+def _text_counts(text: Column, residue: Column) -> Column:
     def counts(words: Column) -> Column:
         figures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(residue, F.lit(_SYMBOL)),
             "n_dup_lines": _repeated_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
@@ -166,7 +173,8 @@ def _corpus_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     They count the documents in which a class has each share, all words, and each short word.
     """
     text, kind = text_or_empty(), F.col("kind")
-    shares = F.transform(_shares(_class_counts(text)), lambda share: F.round(share, 3).cast("string"))
+    classes = let(_residue(text), partial(_class_counts, text))
+    shares = F.transform(_shares(classes), lambda share: F.round(share, 3).cast("string"))
     described = {
         "lang": text_or_empty("lang"),
         "fold": F.pmod(F.xxhash64(text), F.lit(_FOLDS)),
@@ -217,11 +225,11 @@ def learn_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
     return materialize(languages.drop("n_folds").join(classes, "lang").join(common, "lang", "left"), "references")
 
 
-def _distances(text: Column, n_words: Column, reference: Column, rules: QualityRules) -> Column:
+def _distances(text: Column, residue: Column, n_words: Column, reference: Column, rules: QualityRules) -> Column:
     is_sound = reference.n_words >= rules.min_reference_words
     word_counts = _common_word_counts(text, n_words, reference.common_words)
     of_words = jensen_shannon_distance(word_counts, _with_remainder(reference.word_rates, F.lit(1)))
-    of_classes = jensen_shannon_distance(_class_counts(text), reference.class_shares)
+    of_classes = jensen_shannon_distance(_class_counts(text, residue), reference.class_shares)
     return F.struct(
         F.when(is_sound & (F.length(text) >= rules.min_chars_to_compare), of_classes).alias("of_classes"),
         F.when(is_sound & (reference.lang != "") & (n_words >= rules.min_words_to_compare), of_words).alias("of_words"),
@@ -253,12 +261,12 @@ def _with_verdict(docs: DataFrame, references: DataFrame | None, rules: QualityR
     known = broadcast_if_small(references.select(F.struct("*").alias(name)), n_values)
     text, reference = text_or_empty(), F.col(name)
 
-    def judge(counts: Column) -> Column:
-        distances = _distances(text, counts.n_words, reference, rules)
+    def judge(residue: Column, counts: Column) -> Column:
+        distances = _distances(text, residue, counts.n_words, reference, rules)
         return let(distances, lambda own: _verdict(counts, own, F.size(reference.common_words), rules))
 
-    with_reference = docs.join(known, text_or_empty("lang") == reference.lang, "left")
-    return with_reference.withColumn(name, evaluated_once(let(_text_counts(text), judge)))
+    verdict = let(_residue(text), lambda residue: let(_text_counts(text, residue), partial(judge, residue)))
+    return docs.join(known, text_or_empty("lang") == reference.lang, "left").withColumn(name, evaluated_once(verdict))
 
 
 def assess(docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -61,6 +61,18 @@ def test_a_long_text_that_is_all_repetition_is_counted_whole(spark, references):
     assert_rows(verdict.select(*COUNTS), [(400_000, 1_400_000, 0, 199_999, 400_000, True)])
 
 
+def test_only_ascii_white_space_parts_words(spark, references):
+    texts = [f"a{blank}b#" for blank in " \t\n\x0b\x0c\r\x1c\x85\xa0\u2028\u3000"]
+    verdicts = quality.assess(documents(spark, enumerate(texts)), references)
+    assert_rows(verdicts.select("doc_id", *COUNTS), [(key, *_plain_counts(text)) for key, text in enumerate(texts)])
+
+
+def test_short_words_are_found_in_any_script_and_after_any_run_of_long_ones(spark):
+    text = "-- Fünf5là " + "lengthy " * 50_000 + "ДЛЯ, sixsix abcde. trailing ..."
+    (reference,) = rows_of(quality.learn_references(documents(spark, [(1, text)])))
+    assert reference["common_words"] == ["abcde", "fünf", "là", "для"]
+
+
 def test_distances_of_known_histograms(spark):
     pairs = [([1, 3], [2, 6]), ([5, 0], [0, 1]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     distances = spark.range(1).select(*(quality.jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs))
