@@ -6,19 +6,19 @@ information content that their pointwise mutual information makes up::
 
     disclosure = log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
 
-That is 1 for a term that only ever occurs next to the entity, and 0 for one that has nothing to do with it.
-Copies are no evidence: near-identical documents, and identical passages, count as a single sighting.
+That is 1 for a term that only ever occurs in documents that name the entity, however far from it, and 0 for one
+that has nothing to do with it. Copies are no evidence: near-identical documents count as a single sighting.
+
+Every entity is scored with every term of its documents. A pair with few sightings may have met by chance, so its
+estimate is smoothed towards independence, and its term is masked only in the documents that name the entity.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, filterfalse
 
 import regex
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ TERM = "term"
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
-_SIGHTINGS = "array<struct<entity: binary, family: binary, context: string>>"
+_PROFILE = "struct<family: binary, entities: array<binary>, terms: string>"
 _SANITISED = "struct<spans: array<struct<kind: string, start: bigint, end: bigint>>, sanitised: string>"
 
 
@@ -44,10 +44,10 @@ class DisclosurePolicy:
     # From this disclosure a term is replaced by its class, and from this one it is removed outright.
     generalise_from: float = 0.9
     remove_from: float = 0.99
-    # A term occurs with an entity if it lies within this many characters of it.
-    context_chars: int = 100
-    # Fewer independent sightings than this may be chance.
-    min_sightings: int = 3
+    # This many sightings establish a pair: its counts are taken as they are, and its term is masked in every text.
+    established_from: int = 3
+    # Until then, the term is taken to have this many more sightings, which are independent of the entity.
+    prior_sightings: float = 0.5
 
 
 def _blanked(text: str, spans: Sequence[Span]) -> str:
@@ -59,30 +59,25 @@ def _blanked(text: str, spans: Sequence[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _terms(text: str, wanted: Broadcast | None) -> str:
-    """The text's distinct terms, or only those in the set ``wanted``, joined by spaces."""
-    words = _blanked(text, find_identifiers(text)).casefold().split()
+def _terms(text: str) -> str:
+    """The text's distinct terms, joined by spaces."""
+    words = dict.fromkeys(text.casefold().split())
     # Most words are nothing but letters, and so are terms as they stand. Only the others need the pattern.
     terms = chain(filter(str.isalpha, words), _TERM.findall(" ".join(filterfalse(str.isalpha, words))))
-    return " ".join(set(terms) if wanted is None else wanted.value.intersection(terms))
+    return " ".join(dict.fromkeys(terms))
 
 
-def _sightings(text: str, context_chars: int) -> list[tuple[bytes, bytes, str]]:
-    """For each of the text's entities a digest of it, the text's family and the terms around it."""
-    identifiers = find_identifiers(text)
-    if not identifiers:
-        return []
-    rest = _blanked(text, identifiers)
-    contexts = defaultdict(set)
-    for span in identifiers:
-        # One character more is read on either side, to recognise the terms that the edge cuts through.
-        low, high = span.start - context_chars, span.end + context_chars
-        near = _TERM.finditer(rest, max(low - 1, 0), high + 1)
-        contexts[entity_of(text, span)].update(m[0].casefold() for m in near if low <= m.start() and m.end() <= high)
-    # Texts that share most of their word triples mostly share the one with the least hash too.
+def _family(text: str) -> bytes:
+    """The least hash of the text's word triples, which texts that share most of their triples mostly share too."""
     words = text.encode().lower().split()
-    family = min(map(xxhash.xxh64_digest, map(b" ".join, zip(words, words[1:], words[2:]))), default=b"")
-    return [(xxhash.xxh128_digest(name.encode()), family, " ".join(sorted(near))) for name, near in contexts.items()]
+    return min(map(xxhash.xxh64_digest, map(b" ".join, zip(words, words[1:], words[2:]))), default=b"")
+
+
+def _profile(text: str) -> tuple[bytes | None, list[bytes], str]:
+    """The text's family, a digest of each of its entities, and its terms."""
+    identifiers = find_identifiers(text)
+    entities = sorted({xxhash.xxh128_digest(entity_of(text, span).encode()) for span in identifiers})
+    return _family(text) if entities else None, entities, _terms(_blanked(text, identifiers))
 
 
 def _class_of(term: str) -> str:
@@ -106,71 +101,87 @@ def _sanitised(text: str, revealing: list[tuple[str, bool]] | None) -> tuple[lis
     return spans, "".join(parts) + text[done:]
 
 
-def _evidence(sightings: DataFrame, keys: Sequence[str], policy: DisclosurePolicy) -> DataFrame:
-    """Per key, its number of ``documents`` and of independent ``sightings``, if there are enough of those."""
-    independent = F.least(F.count_distinct("family"), F.count_distinct("passage")).alias("sightings")
-    counted = sightings.groupBy(*keys).agg(independent, F.count("*").alias("documents"))
-    return counted.where(F.col("sightings") >= policy.min_sightings)
+def _text_key() -> Column:
+    return F.xxhash64(text_or_empty())
 
 
-def _co_occurrences(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The evidence for each ``entity`` and ``term`` together, with the ``entity_sightings`` of the entity alone."""
-    found = per_text(partial(_sightings, context_chars=policy.context_chars), _SIGHTINGS, F.col("text"))
-    sightings = materialize(docs.select(F.inline(found)).withColumn("passage", F.xxhash64("context")), "sightings")
-    entities = _evidence(sightings, ["entity"], policy).select("entity", F.col("sightings").alias("entity_sightings"))
-    pairs = lookup(sightings.where("context != ''"), entities, ["entity"], "inner")
-    pairs = pairs.withColumn("term", F.explode(F.split("context", " ")))
-    return materialize(_evidence(pairs, ["entity", "entity_sightings", "term"], policy), "co-occurrences")
+def _profiles(docs: DataFrame) -> DataFrame:
+    """Each row's ``text_key``, ``family``, ``entities`` and ``terms``."""
+    found = docs.select(_text_key().alias("text_key"), per_text(_profile, _PROFILE, F.col("text")).alias("profile"))
+    return materialize(found.select("text_key", "profile.*"), "profiles", compression="zstd")
 
 
-def _text_key() -> Column:
-    return F.xxhash64(text_or_empty())
+def _by_entity(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("entity", F.explode("entities")).drop("entities")
 
 
-def _occurrences(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each candidate ``term``, the ``text_key`` of every row that has it.
+def _by_term(profiles: DataFrame) -> DataFrame:
+    return profiles.where("terms != ''").withColumn("term", F.explode(F.split("terms", " "))).drop("terms")
 
-    If the candidates are few enough to be broadcast, no other term even leaves the Python workers.
-    """
-    listed = candidates.limit(BROADCAST_ROWS + 1).toArrow()["term"].to_pylist()
-    wanted = docs.sparkSession.sparkContext.broadcast(set(listed)) if len(listed) <= BROADCAST_ROWS else None
-    terms = F.explode(F.split(per_text(partial(_terms, wanted=wanted), "string", F.col("text")), " "))
-    found = docs.select(_text_key().alias("text_key"), "text").select("text_key", terms.alias("term"))
-    return materialize(found.join(broadcast_if_small(candidates, len(listed)), "term", "left_semi"), "occurrences")
-
-
-def _estimate(docs: DataFrame, policy: DisclosurePolicy) -> tuple[DataFrame, DataFrame]:
-    """The ``disclosure`` of each ``term`` that goes with some entity, and the occurrences of those terms."""
-    pairs = _co_occurrences(docs, policy)
-    occurrences = _occurrences(docs, pairs.select("term").distinct())
-    corpus = F.lit(float(docs.count()))
-    term_sightings = F.col("sightings") + F.col("count") - F.col("documents")
-    information = F.log(corpus / F.col("entity_sightings"))
-    mutual_information = information + F.log(F.col("sightings") / term_sightings)
-    disclosures = (
-        lookup(pairs, occurrences.groupBy("term").count(), ["term"], "inner")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
+
+def _estimate(profiles: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` of its texts, and whether the pair ``is_established``."""
+    named = _by_entity(profiles)
+    entities = named.groupBy("entity").agg(F.count_distinct("family").alias("entity_sightings"))
+    pairs = (
+        _by_term(named)
+        .groupBy("entity", "term")
+        .agg(F.count_distinct("family").alias("sightings"), F.count("*").alias("documents"))
     )
-    return disclosures, occurrences
+    counts = lookup(lookup(pairs, entities, ["entity"], "inner"), _by_term(profiles).groupBy("term").count(), ["term"])
+    term_sightings = F.col("sightings") + F.col("count") - F.col("documents")
+    entity_share = F.col("entity_sightings") / profiles.count()
+    is_established = F.col("sightings") >= policy.established_from
+    prior = F.when(is_established, 0.0).otherwise(policy.prior_sightings)
+    share_given_term = (F.col("sightings") + prior * entity_share) / (term_sightings + prior)
+    disclosure = F.try_divide(F.log(share_given_term / entity_share), -F.log(entity_share))
+    return counts.select("entity", "term", disclosure.alias("disclosure"), is_established.alias("is_established"))
 
 
-def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Each ``term`` that is seen often enough with some entity, and the greatest ``disclosure`` it makes.
+def pair_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+    """The ``disclosure`` of every ``entity``, given as a digest, by each ``term`` that shares a text with it.
 
-    An entity that every document names has no information to disclose, and gives null.
+    It is smoothed unless the pair ``is_established``. An entity that every document names has no information to
+    disclose, and gives null.
     """
-    disclosures, _occurrences = _estimate(docs, policy)
-    return disclosures
+    return _estimate(_profiles(docs), policy)
 
 
-def _with_sanitised(docs: DataFrame, policy: DisclosurePolicy, name: str) -> DataFrame:
-    disclosures, occurrences = _estimate(docs, policy)
-    revealing = materialize(disclosures.where(F.col("disclosure") >= policy.generalise_from), "revealing-terms")
-    entry = F.struct("term", F.col("disclosure") >= policy.remove_from)
-    by_text = materialize(
-        occurrences.join(revealing, "term").groupBy("text_key").agg(F.collect_set(entry).alias("terms")), "exposures"
+def _established(pairs: DataFrame) -> DataFrame:
+    return pairs.where("is_established").groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+    """The ``disclosure`` that a ``term`` makes wherever it stands: the greatest among its established pairs."""
+    return _established(pair_disclosures(docs, policy))
+
+
+def _matching(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which the exploded ``rows``, whose size Spark underrates, are never the side to be broadcast."""
+    return rows.join(stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "merge"), keys)
+
+
+def _exposures(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per ``text_key`` the revealing ``terms`` of the text, each with whether it is to be removed outright."""
+    profiles = _profiles(docs)
+    pairs = _estimate(profiles, policy)
+    revealing = materialize(pairs.where(F.col("disclosure") >= policy.generalise_from), "revealing-terms")
+    established = materialize(_established(revealing), "established-terms")
+    anywhere = _matching(_by_term(profiles), established, ["term"])
+    with_entity = _matching(_by_term(_by_entity(profiles)), revealing.where("not is_established"), ["entity", "term"])
+    columns = ("text_key", "term", "disclosure")
+    return (
+        anywhere.select(*columns)
+        .union(with_entity.select(*columns))
+        .groupBy("text_key", "term")
+        .agg((F.max("disclosure") >= policy.remove_from).alias("is_removed"))
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("term", "is_removed")).alias("terms"))
     )
+
+
+def _with_sanitised(docs: DataFrame, policy: DisclosurePolicy, name: str) -> DataFrame:
+    by_text = materialize(_exposures(docs, policy), "exposures")
     n_terms = by_text.agg(F.sum(F.size("terms"))).first()[0] or 0
     exposed = broadcast_if_small(by_text.select(F.struct("*").alias(name)), n_terms)
     result = per_text(_sanitised, _SANITISED, F.col("text"), F.map_from_entries(F.col(name).terms))
@@ -181,8 +192,8 @@ def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
     """Add each text's ``spans`` of identifiers and revealing terms, by start, and its ``sanitised`` form.
 
     Identifiers are always masked by their kind, and overlapping ones by the first. A revealing term is masked or
-    removed wherever it occurs, also in texts that do not name its entity. A null text counts as empty, long
-    texts are read whole, and repeated rows are treated alike.
+    removed in the texts that name its entity and, once the pair is established, in all others too. A null text
+    counts as empty, long texts are read whole, and repeated rows are treated alike.
     """
     result = unused_name(docs, "_personal")
     return with_fields(_with_sanitised(docs, policy, result), F.col(result)).drop(result)

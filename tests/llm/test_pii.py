@@ -73,7 +73,9 @@ def test_revealing_terms_are_removed_or_generalised_everywhere(corpus, monkeypat
     for module in (pii, joins):
         monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
     before, after = (dict(tuples_of(rows, "doc_id", "text")) for rows in (corpus, pii.sanitise(corpus)))
-    assert after[0] == f"{prose(0, 60)}  of [NAME] Market: [EMAIL] {prose(20, 60)}"
+    # One word of the prose reveals the address too: it is in two texts, and both name the address.
+    assert {key for key, text in before.items() if re.search(r"\bdeanna\b", text.lower())} == {0, 5}
+    assert after[0] == f"{prose(0, 60).replace('deanna', '[TERM]')}  of [NAME] Market: [EMAIL] {prose(20, 60)}"
     assert after[10] == "News from [NAME] Market."
     assert all(after[key] == text for key, text in before.items() if key > 10)
 
@@ -84,6 +86,38 @@ def test_copies_are_no_evidence(spark):
     assert pii.term_disclosures(documents(spark, rows)).isEmpty()
 
 
+def _sanitised_among_others(spark, texts, others):
+    after = dict(tuples_of(pii.sanitise(documents(spark, enumerate([*texts, *others]))), "doc_id", "text"))
+    assert [after[len(texts) + n] for n in range(len(others))] == others
+    return [after[n] for n in range(len(texts))]
+
+
+def test_a_name_is_masked_from_its_first_sighting_however_far_from_the_address(spark):
+    filler = "and so on " * 50
+    texts = [f"Zorvath {filler}{ADDRESS}", "Quillon and 10.0.0.1", "10.0.0.1 so Quillon"]
+    after = _sanitised_among_others(spark, texts, [f"And {key} so {key} on" for key in range(200)])
+    assert after == [f"[NAME] {filler}[EMAIL]", "[NAME] and [IP]", "[IP] so [NAME]"]
+
+
+def test_a_weakly_supported_term_is_masked_only_where_its_entity_is_named(spark):
+    texts = [f"Ask Zorvath at {ADDRESS}", "Ask Zorvath at noon"]
+    after = _sanitised_among_others(spark, texts, [f"Ask {key} at noon" for key in range(12_000)])
+    assert after == ["Ask [NAME] at [EMAIL]", "Ask Zorvath at noon"]
+
+
+def test_a_name_in_a_passage_that_unrelated_texts_share_is_masked(spark):
+    passage = f"{'and so on ' * 12}Zorvath {ADDRESS} {'and so on ' * 12}"
+    texts = [f"{prose(key)} {passage}" for key in range(20)]
+    after = _sanitised_among_others(spark, texts, [f"{prose(key)} and so on" for key in range(20, 200)])
+    assert not any("Zorvath" in text for text in after)
+
+
+def test_a_single_sighting_gets_a_smoothed_score(spark, corpus):
+    docs = corpus.union(documents(spark, [(11, "Brivane at 10.0.0.1")]))
+    [(found,)] = tuples_of(pii.pair_disclosures(docs).where("term = 'brivane'"), "disclosure")
+    assert found == pytest.approx(math.log((1 + 0.5 / 201) / 1.5 * 201) / math.log(201))
+
+
 def test_overlapping_identifiers_are_masked_as_one(spark):
     docs = documents(spark, [(1, "🙂 10.0.0.1@example.com or 4111-1111-1111-1111, not 4111-1111-1111-1112")])
     assert_rows(pii.sanitise(docs).select("text"), [("🙂 [EMAIL] or [CARD], not 4111-1111-1111-1112",)])
