@@ -70,14 +70,15 @@ def _terms(text: str) -> str:
 def _family(text: str) -> bytes:
     """The least hash of the text's word triples, which texts that share most of their triples mostly share too."""
     words = text.encode().lower().split()
-    return min(map(xxhash.xxh64_digest, map(b" ".join, zip(words, words[1:], words[2:]))), default=b"")
+    triples = zip(words, words[1:], words[2:]) if len(words) >= 3 else [words]
+    return min(map(xxhash.xxh64_digest, map(b" ".join, triples)))
 
 
-def _profile(text: str) -> tuple[bytes | None, list[bytes], str]:
+def _profile(text: str) -> tuple[bytes, list[bytes], str]:
     """The text's family, a digest of each of its entities, and its terms."""
     identifiers = find_identifiers(text)
     entities = sorted({xxhash.xxh128_digest(entity_of(text, span).encode()) for span in identifiers})
-    return _family(text) if entities else None, entities, _terms(_blanked(text, identifiers))
+    return _family(text), entities, _terms(_blanked(text, identifiers))
 
 
 def _class_of(term: str) -> str:
@@ -119,21 +120,49 @@ def _by_term(profiles: DataFrame) -> DataFrame:
     return profiles.where("terms != ''").withColumn("term", F.explode(F.split("terms", " "))).drop("terms")
 
 
+def _joined(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a stored table to ``rows`` whose size Spark underrates, without shuffling them if the table is small."""
+    return rows.join(broadcast_if_small(stored, stored.count()), keys, how)
+
+
+def _co_occurrences(profiles: DataFrame) -> DataFrame:
+    """The ``sightings`` of each ``entity`` and ``term`` together, with the ``entity_sightings`` of the entity alone."""
+    named = _by_entity(profiles)
+    families = F.count_distinct("family")
+    entities = named.groupBy("entity").agg(families.alias("entity_sightings"), F.count("*").alias("n"))
+    pairs = _by_term(_joined(named, materialize(entities, "entities"), ["entity"]))
+    keys = ("entity", "entity_sightings", "term")
+    # Most entities are in a single row, whose terms are distinct as they are.
+    single = pairs.where("n = 1").select(*keys, F.lit(1).alias("sightings"))
+    return single.union(pairs.where("n > 1").groupBy(*keys).agg(families))
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``term`` is wanted, and some others, by a Bloom filter that is small enough to be broadcast."""
+    slot = F.pmod(F.xxhash64("term"), F.lit(BROADCAST_ROWS)).alias("slot")
+    bit = F.expr("shiftleft(1L, pmod(hash(term), 64))")
+    sieve = F.broadcast(wanted.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
+    return rows.select("*", slot).join(sieve, "slot").where(bit.bitwiseAND(F.col("bits")) != 0).drop("slot", "bits")
+
+
+def _term_sightings(profiles: DataFrame, family_sizes: DataFrame) -> DataFrame:
+    """The number of families that have a ``term``, for at least every term that shares a text with an entity."""
+    copied = family_sizes.where("count > 1").select("family", F.col("family").alias("copy_of"))
+    terms = _by_term(_joined(profiles, copied, ["family"], "left"))
+    counts = _sieved(terms, _by_term(profiles.where(F.size("entities") > 0))).groupBy("term", "copy_of").count()
+    # Most texts are alone in their family. Their terms are simply added up, which takes far less shuffling.
+    families = F.when(F.isnull("copy_of"), F.col("count")).otherwise(1)
+    return counts.groupBy("term").agg(F.sum(families).alias("term_sightings"))
+
+
 def _estimate(profiles: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` of its texts, and whether the pair ``is_established``."""
-    named = _by_entity(profiles)
-    entities = named.groupBy("entity").agg(F.count_distinct("family").alias("entity_sightings"))
-    pairs = (
-        _by_term(named)
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("family").alias("sightings"), F.count("*").alias("documents"))
-    )
-    counts = lookup(lookup(pairs, entities, ["entity"], "inner"), _by_term(profiles).groupBy("term").count(), ["term"])
-    term_sightings = F.col("sightings") + F.col("count") - F.col("documents")
-    entity_share = F.col("entity_sightings") / profiles.count()
+    family_sizes = materialize(profiles.groupBy("family").count(), "family-sizes")
+    counts = lookup(_co_occurrences(profiles), _term_sightings(profiles, family_sizes), ["term"])
+    entity_share = F.col("entity_sightings") / family_sizes.count()
     is_established = F.col("sightings") >= policy.established_from
     prior = F.when(is_established, 0.0).otherwise(policy.prior_sightings)
-    share_given_term = (F.col("sightings") + prior * entity_share) / (term_sightings + prior)
+    share_given_term = (F.col("sightings") + prior * entity_share) / (F.col("term_sightings") + prior)
     disclosure = F.try_divide(F.log(share_given_term / entity_share), -F.log(entity_share))
     return counts.select("entity", "term", disclosure.alias("disclosure"), is_established.alias("is_established"))
 
@@ -156,19 +185,14 @@ def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
     return _established(pair_disclosures(docs, policy))
 
 
-def _matching(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join in which the exploded ``rows``, whose size Spark underrates, are never the side to be broadcast."""
-    return rows.join(stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "merge"), keys)
-
-
 def _exposures(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Per ``text_key`` the revealing ``terms`` of the text, each with whether it is to be removed outright."""
     profiles = _profiles(docs)
     pairs = _estimate(profiles, policy)
     revealing = materialize(pairs.where(F.col("disclosure") >= policy.generalise_from), "revealing-terms")
     established = materialize(_established(revealing), "established-terms")
-    anywhere = _matching(_by_term(profiles), established, ["term"])
-    with_entity = _matching(_by_term(_by_entity(profiles)), revealing.where("not is_established"), ["entity", "term"])
+    anywhere = _joined(_by_term(profiles), established, ["term"])
+    with_entity = _joined(_by_term(_by_entity(profiles)), revealing.where("not is_established"), ["entity", "term"])
     columns = ("text_key", "term", "disclosure")
     return (
         anywhere.select(*columns)

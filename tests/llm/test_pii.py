@@ -86,6 +86,20 @@ def test_copies_are_no_evidence(spark):
     assert pii.term_disclosures(documents(spark, rows)).isEmpty()
 
 
+def test_copies_of_a_text_without_the_entity_change_no_disclosure(spark, corpus):
+    copied = corpus.union(documents(spark, [(key, "News from Quillon Market.") for key in (11, 12, 13)]))
+    before, after = (dict(tuples_of(pii.term_disclosures(docs))) for docs in (corpus, copied))
+    assert after == pytest.approx(before)
+    assert_rows(pii.sanitise(copied).where("doc_id = 13").select("text"), [("News from [NAME] Market.",)])
+
+
+def test_near_copies_count_once_and_different_short_texts_each(spark, corpus):
+    edits = [f"{prose(50, 600)} Zorvath. Edit {key}." for key in range(5)]
+    docs = corpus.union(documents(spark, enumerate([*edits, "Zorvath", "Dear Zorvath"], 11)))
+    found = dict(tuples_of(pii.term_disclosures(docs)))
+    assert found["zorvath"] == pytest.approx(math.log(203 / 13) / math.log(203 / 10))
+
+
 def _sanitised_among_others(spark, texts, others):
     after = dict(tuples_of(pii.sanitise(documents(spark, enumerate([*texts, *others]))), "doc_id", "text"))
     assert [after[len(texts) + n] for n in range(len(others))] == others
