@@ -2,17 +2,17 @@
 
 Without its markup a page is a run of lines, most of them blank or short. Summing their lengths over a sliding
 window gives a curve that surges where an article begins and dives to nothing where it ends. The text between
-each surge and the next dive is kept.
+each surge and the next dive is kept, and with it the shorter sections of the same article.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.markup import Line, strip_markup
+from daymark.llm.markup import Container, Line, strip_markup
 from daymark.llm.rows import per_text
 
 
@@ -22,6 +22,7 @@ class LineBlocks:
 
     The longest block always surges, so that the shortest of articles is found too. A line that the page declares
     to be part of an article counts ``declared_weight`` times its length, and any other line of links not at all.
+    Where a surge lies outside any declared article, the others in its parent element need only ``surge_chars``.
     """
 
     lines: int = 3
@@ -52,11 +53,39 @@ def dense_ranges(lengths: Sequence[int], blocks: LineBlocks = LineBlocks()) -> I
             has_surged |= height >= surge
 
 
+def _parent(section: Sequence[Line]) -> Container:
+    """The main element that holds these lines of text, or else the innermost container that holds them and more."""
+    parent = section[0].container
+    while parent.outer:
+        if section[-1].number in parent.lines and (parent.is_main or len(parent.lines) > len(section)):
+            break
+        parent = parent.outer
+    return parent
+
+
+def _sections(lines: Sequence[Line], blocks: LineBlocks) -> list[list[Line]]:
+    ranges = dense_ranges(list(map(blocks.length, lines)), blocks)
+    return [[lines[n] for n in dense if lines[n].text] for dense in ranges]
+
+
+def _line_numbers(containers: set[Container]) -> Iterator[int]:
+    """The numbers of the lines in any of the containers, once each however deeply those are nested."""
+    done = 0
+    for lines in sorted((container.lines for container in containers), key=lambda lines: lines.start):
+        yield from range(max(done, lines.start), lines.stop)
+        done = max(done, lines.stop)
+
+
 def main_text(page_source: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The blocks of the page's main text in order, one to a line."""
     lines = strip_markup(page_source, blocks.lines)
-    kept = (lines[n].text for dense in dense_ranges(list(map(blocks.length, lines)), blocks) for n in dense)
-    return "\n".join(filter(None, kept))
+    kept = _sections(lines, blocks)
+    # A declared article has no dive in it, so it is whole already.
+    if parents := {_parent(section) for section in kept if not section[0].is_declared}:
+        inside = {*_line_numbers(parents), *(section[0].number for section in kept)}
+        sections = _sections(lines, replace(blocks, surge_share=0))
+        kept = [section for section in sections if any(line.number in inside for line in section)]
+    return "\n".join(line.text for section in kept for line in section)
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:

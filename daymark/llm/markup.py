@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Comments, declarations, elements whose content is not text, and tags. Whatever is left open runs to the end.
@@ -36,16 +37,31 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 
+@dataclass(eq=False, slots=True)
+class Container:
+    """An element that may hold a whole article: the one around it, and the numbers of its ``lines`` of text."""
+
+    outer: "Container | None" = None
+    is_main: bool = False
+    lines: range = range(0)
+
+
 class Line(NamedTuple):
-    """A block's ``text``, whether the page declares it to be main content, and whether it is mostly links."""
+    """A block's ``text``, whether the page declares it to be main content, and whether it is mostly links.
+
+    Unless it is blank, it also has its ``number`` among the lines of text and its innermost ``container``.
+    """
 
     text: str
     is_declared: bool = False
     is_links: bool = False
+    number: int | None = None
+    container: Container | None = None
 
 
 class _Element(NamedTuple):
     tag: str
+    container: Container
     first_line: int = 0
     in_furniture: bool = False
     in_article: bool = False
@@ -74,7 +90,7 @@ class _Page:
         self.lines: list[Line] = []
         self.gaps = [0]
         self._wide_gap = wide_gap
-        self._open = [_Element("")]
+        self._open = [_Element("", Container())]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
@@ -88,7 +104,8 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(Line(text, self._open[-1].in_article, 2 * self._link_chars > len(text)))
+            inside, is_links = self._open[-1], 2 * self._link_chars > len(text)
+            self.lines.append(Line(text, inside.in_article, is_links, len(self.lines), inside.container))
             self.gaps.append(0)
         self._texts, self._link_chars = [], 0
 
@@ -104,8 +121,11 @@ class _Page:
         outer = self._open[-1]
         # Some sites wrap the whole page in a form, or in an element that is named for its sidebar.
         is_wrapped = tag == "main" or (tag == "article" and outer.tag == "form")
+        # A section is only ever a part of something, and so is whatever lies inside the main element.
+        is_container = tag in _LAYOUT and tag != "section" and not outer.container.is_main
         element = _Element(
             tag,
+            Container(outer.container, tag == "main") if is_container else outer.container,
             len(self.lines),
             (outer.in_furniture and not is_wrapped) or _is_furniture(tag, attributes, outer.in_article),
             outer.in_article or tag == "article",
@@ -121,6 +141,8 @@ class _Page:
         while 0 <= remaining < self._n_open[tag]:
             element = self._open.pop()
             self._n_open[element.tag] -= 1
+            if element.container is not self._open[-1].container:
+                element.container.lines = range(element.first_line, len(self.lines))
             if not self._open[-1].in_article:
                 margin = self._margin(element)
                 self.gaps[element.first_line] += margin
@@ -130,6 +152,7 @@ class _Page:
         self.end_line()
         while len(self._open) > 1:
             self.close(self._open[-1].tag)
+        self._open[0].container.lines = range(len(self.lines))
 
     def _margin(self, element: _Element) -> int:
         """The blank lines on either side of an element. A box of several lines stands further off than one of one."""

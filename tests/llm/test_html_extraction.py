@@ -41,6 +41,22 @@ def test_unnamed_neighbours_of_the_article_stay_out(layout):
     assert main_text(layout.format(article)) == f"Title\n{FIRST}\nThe end."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{}</section><section>{}</section><section>{}</section></main>",
+        "<main><div>{}</div><div><div>{}</div><div>{}</div></div></main>",
+        "<div><section>{}</section><section><section>{}</section><section>{}</section></section></div>",
+        "<div><div><div>{}</div></div><div><div>{}</div></div><div><div>{}</div></div></div>",
+    ],
+)
+def test_a_long_section_does_not_drown_the_others_of_an_undeclared_article(layout):
+    sections = [("Title", FIRST), ("Details", prose(5, 900)), ("Outlook", SECOND)]
+    article = layout.format(*(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in sections))
+    page = f"<body>{article}<div><h3>About this site</h3><p>{prose(6, 60)}</p></div></body>"
+    assert main_text(page) == "\n".join(line for section in sections for line in section)
+
+
 def test_declared_furniture_goes_however_dense_it_is():
     long = prose(3, 400)
     page = f"""<html class="has-sidebar"><head><title>T</title><script>x = "</p>{long}"</script><style>p {{}}</style>
