@@ -139,15 +139,26 @@ def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
     return _with_position(rows, order).select(*rows.columns, (F.col("_position") + 1).cast("int").alias(name))
 
 
-def number_in_groups(
+def position_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Give each row its position from 0, as a bigint."""
+    return _with_position(rows, order).select(*rows.columns, F.col("_position").alias(name))
+
+
+def position_in_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, size: str
 ) -> DataFrame:
-    """Number each group's rows from 1, and give each its group's ``size``. The keys must not be null.
+    """Give each row its position in its group, from 0, and the group's ``size``. The keys must not be null.
 
     All rows are sorted by ranges of about equal size, which cut through a crowded group wherever its
-    rows happen to lie. A row's number is its distance from the first of its group.
+    rows happen to lie. A row's position is its distance from the first of its group.
     """
     placed = _with_position(rows, [F.xxhash64(*keys), *keys, *order])
     groups = placed.groupBy(*keys).agg(F.min("_position").alias("_first"), F.count("*").alias(size))
-    number = (F.col("_position") - F.col("_first") + 1).cast("int")
-    return lookup(placed, groups, keys).select(*rows.columns, number.alias(name), size)
+    return lookup(placed, groups, keys).select(*rows.columns, (F.col("_position") - F.col("_first")).alias(name), size)
+
+
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, size: str
+) -> DataFrame:
+    """As ``position_in_groups``, but with an int that counts from 1."""
+    return position_in_groups(rows, keys, order, name, size).withColumn(name, (F.col(name) + 1).cast("int"))
