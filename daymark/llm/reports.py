@@ -1,19 +1,39 @@
 """Each operator applied to the tables of a source folder, with digests in place of its bulky outputs."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm import bpe, chat, exact_dedup, html_extraction, packing, pii, quality, simhash, toxicity
+from daymark.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    html_extraction,
+    manifest,
+    mixing,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    vector_codes,
+)
 from daymark.llm.identifiers import KINDS
+from daymark.llm.rows import group_key
 from daymark.llm.tables import read_corpus
 from daymark.llm.token_counts import count_tokens
 from daymark.llm.tokenizer import Tokenizer
-from daymark.session import temporary_folder
+from daymark.operators.joins import lookup
+from daymark.session import materialize, temporary_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
+# The sources, in order of their names, get these weights in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near-duplicates."""
@@ -103,3 +123,38 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     """The logged conversations as ChatML, without copies and without the snapshots of longer ones."""
     return chat.format_conversations(read_corpus(spark, source, "conversations"))
+
+
+def compressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Each usable embedding's code and its error, with the error of its whole label and a digest of the codebooks."""
+    vectors = read_corpus(spark, source, "embeddings")
+    codebooks = vector_codes.train(vectors)
+    encoded = codebooks.encode(vectors).select("vec_id", "code", "error", group_key("label").alias("label"))
+    codes = materialize(encoded, "vector-codes")
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    return lookup(codes, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest
+    )
+
+
+def source_mix(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
+    """How many words of each document go into a mix of the corpus's own size, in which sources have set weights."""
+    mix = mixing.plan_mix(read_corpus(spark, source, "documents"), mixing.Recipe(SOURCE_WEIGHTS, seed=seed))
+    return mix.shares().select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def manifest_proofs(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's place in the manifest, and whether it still verifies once a fifth of the texts are lower-cased."""
+    is_tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = manifest.leaf_of(*(lowered if name == "text" else name for name in manifest.DOCUMENT_FIELDS))
+    docs = read_corpus(spark, source, "documents").withColumn("tampered_leaf", F.when(is_tampered, tampered))
+    return (
+        manifest.build_manifest(docs, carried=["tampered_leaf"])
+        .proofs()
+        .withColumn("proof_sha256", F.sha2(manifest.siblings(F.col("proof")), 256))
+        .withColumn("folded_root", manifest.fold(F.coalesce("tampered_leaf", "leaf"), F.col("proof")))
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+    )

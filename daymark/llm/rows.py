@@ -24,6 +24,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def group_key(name: str) -> Column:
+    """The column as a text that is never null, so that it can be joined on. Null sorts first, apart from empty text."""
+    return F.coalesce(F.concat(F.lit("+"), F.col(name).cast("string")), F.lit(""))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """The rows with each field of the struct ``result`` as a column, in place of any column of that name."""
     holder = unused_name(rows, "_result")
