@@ -87,6 +87,17 @@ def bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), place)
 
 
+def count_up_to(values: ColumnOrName, bound: Column, key: Callable[[Column, Column], Column]) -> Column:
+    """By binary search, how many of an array's values have a ``key(value, rank)``, which never falls, up to ``bound``."""
+
+    def probe(passed: Column, place: Column) -> Column:
+        rank = passed + bit(place)
+        return F.when(key(F.get(values, rank - 1), rank) <= bound, rank).otherwise(passed)
+
+    top_bit = F.ceil(F.log2(F.greatest(F.array_size(values), F.lit(1)))).cast("int")
+    return F.when(bound.isNotNull(), F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), probe))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """Whether a double is neither NaN nor infinite, as a range that Parquet can filter on."""
     return (column(value) > float("-inf")) & (column(value) < float("inf"))

@@ -1,17 +1,18 @@
 """Clock arithmetic in UTC. Nothing here depends on the time zone of the session or the machine."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import ColumnOrName
+from daymark.functions.columns import ColumnOrName, column
 
 MINUTE = 60
 FIVE_MINUTES = 5 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def in_micros(span: timedelta) -> int:
@@ -55,6 +56,12 @@ def wall_clock(instant: ColumnOrName, offset_seconds: Column | int = 0) -> Colum
     return F.timestamp_add("SECOND", F.unix_seconds(instant) + offset_seconds, epoch)
 
 
+def wall_micros(shown: ColumnOrName) -> Column:
+    """The microseconds from 1970 to a timestamp without zone, as on a clock that is never changed."""
+    seconds = F.unix_date(column(shown).cast("date")).cast("bigint") * DAY + F.hour(shown) * HOUR + F.minute(shown) * MINUTE
+    return seconds * MICROS_PER_SECOND + (F.extract(F.lit("second"), shown) * MICROS_PER_SECOND).cast("bigint")
+
+
 def iso_millis(instant: ColumnOrName) -> Column:
     """The instant written like 2025-03-04T05:06:07.089Z."""
     seconds = F.replace(wall_clock(instant).cast("string"), F.lit(" "), F.lit("T"))

@@ -53,6 +53,17 @@ def slug(text: ColumnOrName) -> Column:
     return underscored(F.lower(text))
 
 
+def folded(text: ColumnOrName) -> Column:
+    """The text in lower case with nothing but its letters and decimal digits, in any script."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
+
+
+def trigrams(text: ColumnOrName) -> Column:
+    """The distinct runs of three code points in the text, or the text itself if it is shorter."""
+    runs = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
+    return F.when(F.length(text) < 3, F.array(text)).otherwise(runs)
+
+
 def comma_joined(values: ColumnOrName) -> Column:
     """A list as text, without its null elements; a null list stays null."""
     return F.array_join(column(values).cast("array<string>"), ",")

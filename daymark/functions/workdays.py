@@ -6,12 +6,10 @@ given as ``closed``: a sorted array of distinct positions. Adding business days
 counting them a subtraction, and each conversion one binary search, however long the span.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import ColumnOrName, bit, column
+from daymark.functions.columns import ColumnOrName, column, count_up_to
 
 WEEKDAYS = 5
 WHOLE_WEEK = 7
@@ -43,25 +41,14 @@ def closed_positions(holidays: ColumnOrName, week: Column | int = WEEKDAYS) -> C
     return F.sort_array(F.array_distinct(F.transform(in_week, lambda day: position_of(day, week))))
 
 
-def _count_up_to(closed: ColumnOrName, bound: Column, key: Callable[[Column, Column], Column]) -> Column:
-    """How many elements have a ``key(element, rank)``, which never falls, of at most ``bound``."""
-
-    def probe(passed: Column, place: Column) -> Column:
-        rank = passed + bit(place)
-        return F.when(key(F.get(closed, rank - 1), rank) <= bound, rank).otherwise(passed)
-
-    top_bit = F.ceil(F.log2(F.greatest(F.array_size(closed), F.lit(1)))).cast("int")
-    return F.when(bound.isNotNull(), F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), probe))
-
-
 def holidays_through(closed: ColumnOrName, position: ColumnOrName) -> Column:
     """How many holidays lie at or before the position. A null ``closed`` has none."""
-    return _count_up_to(closed, column(position), lambda holiday, _rank: holiday)
+    return count_up_to(closed, column(position), lambda holiday, _rank: holiday)
 
 
 def holidays_before_number(closed: ColumnOrName, number: ColumnOrName) -> Column:
     """How many holidays lie before the business day with that number."""
-    return _count_up_to(closed, column(number), lambda holiday, rank: holiday - rank + 1)
+    return count_up_to(closed, column(number), lambda holiday, rank: holiday - rank + 1)
 
 
 def business_number(closed: ColumnOrName, position: ColumnOrName) -> Column:

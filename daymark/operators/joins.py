@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import unused_name
+from daymark.functions.columns import count_up_to, evaluated_once, or_zero, unused_name
 from daymark.operators.tallies import tally
+from daymark.session import materialize
 
 # Narrow tables up to this many rows take some tens of megabytes and may be broadcast.
 BROADCAST_ROWS = 500_000
@@ -36,6 +37,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *keys], how).drop(*hashed)
 
 
+def as_of_join(rows: DataFrame, timeline: DataFrame, keys: Sequence[str], at: str, start: str, name: str) -> DataFrame:
+    """Give each row, as the struct ``name``, its key's last timeline row that has a ``start`` not after its own ``at``.
+
+    That is null if there is none. A key may have any number of rows, but its timeline must fit into one array, which
+    is searched by halving. So the rows are neither multiplied nor sorted, and not moved if the timelines are small.
+    """
+    entry = F.struct(start, *(column for column in timeline.columns if column not in (*keys, start)))
+    packed = materialize(timeline.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias(name)), "timelines")
+    n_entries = packed.agg(or_zero(F.sum(F.size(name)))).first()[0]
+    begun = count_up_to(name, F.col(at), lambda own, _rank: own[start])
+    return lookup(rows, broadcast_if_small(packed, n_entries), keys).withColumn(name, evaluated_once(F.get(name, begun - 1)))
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, partner_id: str, per_salt: int = 2_000
 ) -> DataFrame:

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.functions.instants import wall_clock
 from daymark.operators.calendars.business_days import next_business_day
 from daymark.operators.holidays.items import STORE
+from daymark.operators.joins import lookup
 from daymark.operators.requests import validate_point_requests
 from daymark.operators.zones.cell_cache import answer_by_cell
-from daymark.operators.zones.coordinates import resolve_points, with_local_time
+from daymark.operators.zones.coordinates import FALLBACK_ZONE, resolve_points, with_local_time
+from daymark.operators.zones.nearest import with_nearest_box
+from daymark.operators.zones.transitions import to_instants
+from daymark.session import materialize
 from daymark.sources.tables import read_table
 
 
@@ -43,3 +48,24 @@ def local_next_business_day(spark: SparkSession, source: str) -> DataFrame:
     )
     answers = next_business_day(dated, read_table(spark, source, STORE), "local_date")
     return answers.select("request_id", "local_date", "is_business_day", "next_business_day")
+
+
+def nearest_zone_fallback(spark: SparkSession, source: str) -> DataFrame:
+    """The zone of the nearest box, and the great-circle distance to it, for each valid point that lies in none."""
+    boxes, point = read_table(spark, source, "zone_boxes"), ["request_id", "latitude", "longitude"]
+    points = materialize(_resolved(spark, source).where("status = 'unresolved'").select(point), "unresolved-points")
+    zoned = lookup(with_nearest_box(points, boxes), boxes.select("box_id", *FALLBACK_ZONE), ["box_id"])
+    return zoned.select(*point, "box_id", *FALLBACK_ZONE, "distance_km")
+
+
+def local_time_to_utc(spark: SparkSession, source: str) -> DataFrame:
+    """The instants of an hourly schedule at each located point, flagging the times that a clock change skips or repeats.
+
+    A schedule has the UTC date, the minute and the second of its request, as wall-clock times of every hour.
+    """
+    points = _resolved(spark, source).where("status = 'resolved'")
+    asked = points.select("request_id", "timezone", wall_clock("ts").cast("string").alias("asked_at"))
+    hour = F.lpad(F.col("hour_no").cast("string"), 2, "0")
+    local_time = F.overlay("asked_at", hour, len("2025-03-04 ") + 1).alias("local_time")
+    hours = materialize(asked, "located-points").withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return to_instants(hours.select("request_id", "hour_no", "timezone", local_time))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.operators.keyed import upsert
 from daymark.operators.zones.records import ZONE_KEY, ZONE_STORE, audit_offsets, search_records, seed_items
-from daymark.plans.runs import REPORTING_TIME, Run
+from daymark.operators.zones.transitions import clock_changes
+from daymark.plans.runs import REPORTING_TIME, Run, Years, served_years
 from daymark.sources.tables import read_table
 
 
@@ -27,3 +28,11 @@ def zone_seed_load(
     run = Run.start(spark, "zone_seed_load", source, output, run_time, reads=["zone_feed", ZONE_STORE])
     items = seed_items(run.read("zone_feed"))
     return run.write(ZONE_STORE, upsert(run.current(ZONE_STORE), items, ZONE_KEY)).select(items.columns)
+
+
+def zone_clock_changes(
+    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME, years: Years | None = None
+) -> DataFrame:
+    """When and how the clocks change, by default in the served years, in every zone that a record or a box names."""
+    records, boxes = (read_table(spark, source, table).select("timezone") for table in ("zone_feed", "zone_boxes"))
+    return clock_changes(records.union(boxes), *(years or served_years(as_of)))
