@@ -13,22 +13,27 @@ from daymark import plans, streaming
 Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def jobs_of(module: ModuleType) -> Jobs:
-    """A module's public functions that turn a session and a source folder into a result."""
+def jobs_of(module: ModuleType, folder: str = "source") -> Jobs:
+    """A module's public functions that turn a session and a ``source`` folder, or an ``output`` one, into a result."""
     found = {}
     for name, function in inspect.getmembers(module, inspect.isfunction):
         signature = inspect.signature(function)
-        takes_source = list(signature.parameters)[:2] == ["spark", "source"]
+        takes_folder = list(signature.parameters)[:2] == ["spark", folder]
         is_own = function.__module__ == module.__name__ and not name.startswith("_")
-        if is_own and takes_source and signature.return_annotation is DataFrame:
+        if is_own and takes_folder and signature.return_annotation is DataFrame:
             found[name] = function
     return found
 
 
-def entry_points() -> Jobs:
+def entry_points(folder: str = "source") -> Jobs:
     """The jobs of all modules under ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            found |= jobs_of(import_module(module.name))
+            found |= jobs_of(import_module(module.name), folder)
     return found
+
+
+def table_commands() -> Jobs:
+    """The commands that read or tend the tables of an output folder, and need no input tables."""
+    return entry_points("output")

@@ -8,12 +8,20 @@ from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from daymark.catalog import Jobs, entry_points
+from pyspark.sql import DataFrame
+
+from daymark.catalog import Jobs, entry_points, table_commands
 from daymark.session import build_session, scratch_scope
 
 # Parameters that mean "now". On the command line they default to the clock.
 _CLOCK_PARAMETERS = ("run_time", "as_of")
 
+_FOLDERS = {"source": "the folder of the input tables", "output": "the folder that jobs have written to"}
+
+
+class _TablePath(str):
+    """Where a Parquet table lies that is to be read once there is a session."""
+
 
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
@@ -26,6 +34,8 @@ def _reading(annotation: Any) -> dict[str, Any]:
         (annotation,) = set(get_args(annotation)) - {NoneType}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
+    if annotation is DataFrame:
+        return {"type": _TablePath, "metavar": "PARQUET"}
     if get_origin(annotation) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     if parts := get_args(annotation):
@@ -40,24 +50,28 @@ def _parser(jobs: Jobs, now: datetime) -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", help="the folder of the input tables")
+        _spark, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
         command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing a few rows")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             default = now if parameter.name in _CLOCK_PARAMETERS else parameter.default
-            option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=default, help="default: %(default)s", **_reading(parameter.annotation))
+            is_required = default is parameter.empty
+            need = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **need, **_reading(parameter.annotation))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
-    """Run the job that the arguments name, from among ``jobs`` or else the ``entry_points``."""
-    options = vars(_parser(jobs or entry_points(), datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
+    """Run the job that the arguments name, from among ``jobs`` or else all jobs and table commands."""
+    jobs = jobs or entry_points() | table_commands()
+    options = vars(_parser(jobs, datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     if options.get("output") and "run_time" in options:
         print(f"To resume this run, repeat it with --run-time {options['run_time'].isoformat()}")
     spark = build_session()
     with scratch_scope(spark):
-        result = job(spark, **options)
+        tables = {name: spark.read.parquet(path) for name, path in options.items() if isinstance(path, _TablePath)}
+        result = job(spark, **options | tables)
         if save:
             result.write.parquet(save)
         else:

@@ -11,7 +11,7 @@ from daymark.functions.places import invalid_regions, is_nationwide, miscased_co
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays.items import ITEM_KEY, fold_groups, is_holiday
 from daymark.operators.joins import lookup
-from daymark.operators.keyed import upsert
+from daymark.operators.keyed import Edits, upsert
 from daymark.operators.tallies import tally
 from daymark.vocabulary import FEDERAL_COUNTRY, NATIONAL_HOLIDAYS, NATIONAL_QUORUM, NATIONWIDE, STATES
 
@@ -22,6 +22,7 @@ REPAIR_AUTHOR = "quick_store_repair"
 FIRST_FEED_YEAR = 2024
 
 SAME_DAY_AND_NAME = ["calendar_id", "holiday_date", "holiday_name"]
+_FOLD_MEMBERS = [*SAME_DAY_AND_NAME, "country"]
 
 
 def in_scope() -> Column:
@@ -110,14 +111,24 @@ def fill_lineage(store: DataFrame, run_time: datetime) -> DataFrame:
 
 def clean(store: DataFrame, folds: DataFrame, run_time: datetime) -> DataFrame:
     """The whole table with case fixed, the planned ``folds`` made and lineage filled in, in that order."""
-    members = [*SAME_DAY_AND_NAME, "country"]
     recased = fix_region_case(store, run_time).drop("case_fixed")
-    unfolded = lookup(recased, folds.select(members), members, "left_anti").select(store.columns)
+    unfolded = lookup(recased, folds.select(_FOLD_MEMBERS), _FOLD_MEMBERS, "left_anti").select(store.columns)
     return fill_lineage(upsert(unfolded, folds, ITEM_KEY), run_time)
 
 
-def audit_report(store: DataFrame, folds: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Per calendar: the issues found in ``store`` and the actions that led to ``cleaned``."""
+def touched_by_cleanup(cleaned: DataFrame, run_time: datetime) -> DataFrame:
+    """The items of a cleaned table that the cleanup of that time made or changed."""
+    is_stamped = (F.col("updated_by") == CLEANUP_AUTHOR) & (F.col("last_updated") == F.lit(run_time))
+    return cleaned.where(in_scope() & (F.col("lineage_added") | is_stamped))
+
+
+def cleanup_edits(store: DataFrame, folds: DataFrame, touched: DataFrame) -> Edits:
+    """The ``touched`` items, in place of what they were and of the copies that were folded."""
+    return Edits(touched, lookup(store, folds.select(_FOLD_MEMBERS), _FOLD_MEMBERS, "left_semi"))
+
+
+def audit_report(store: DataFrame, folds: DataFrame, touched: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per calendar: the issues found in ``store``, and the actions on the ``touched`` items that led to ``cleaned``."""
     found = {
         "total_records": True,
         "case_inconsistencies": F.col("_miscased"),
@@ -130,7 +141,8 @@ def audit_report(store: DataFrame, folds: DataFrame, cleaned: DataFrame) -> Data
         (before, {**found, "case_fixes": F.col("_miscased") > 0}),
         (national_duplicates(store), {"duplicate_national_holidays": True}),
         (folds, {"holidays_consolidated": True}),
-        (cleaned.where(in_scope()), {"metadata_added": F.col("lineage_added"), "records_after": True}),
+        (touched, {"metadata_added": F.col("lineage_added")}),
+        (cleaned.where(in_scope()), {"records_after": True}),
     )
     # The estimate assumes that every fold replaced one item per state.
     estimate = F.col("total_records") - F.col("holidays_consolidated") * (len(STATES) - 1)

@@ -8,6 +8,7 @@ from daymark.functions.keys import holiday_key
 from daymark.functions.places import is_nationwide, nationwide, state_count
 from daymark.operators.holidays.items import ITEM_KEY, fold_groups, is_holiday
 from daymark.operators.joins import lookup
+from daymark.operators.keyed import Edits
 from daymark.operators.tallies import tally
 from daymark.vocabulary import NATIONAL_QUORUM
 
@@ -48,11 +49,10 @@ def plan_merges(items: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def apply_merges(store: DataFrame, merges: DataFrame) -> DataFrame:
-    """The table after the merges that are not blocked; untouched items are ``merged_from`` 1."""
-    merged = merges.where(~F.col("blocked")).drop("blocked")
-    untouched = lookup(store, merged.select(SAME_HOLIDAY), SAME_HOLIDAY, "left_anti")
-    return merged.unionByName(untouched.withColumn("merged_from", F.lit(1)))
+def merge_edits(items: DataFrame, merges: DataFrame) -> Edits:
+    """The merged items that are not blocked, in place of the copies that they were made from."""
+    merged = merges.where(~F.col("blocked"))
+    return Edits(merged, lookup(items, merged.select(SAME_HOLIDAY), SAME_HOLIDAY, "left_semi"))
 
 
 def merge_report(items: DataFrame, merges: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ the table passes through without a shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import ColumnOrName, first_match, named
+from daymark.functions.columns import ColumnOrName, first_match, holds, named
 from daymark.operators.joins import BROADCAST_ROWS
 
 # A scan filter lists up to this many values, and beyond that gives their range.
@@ -42,6 +43,31 @@ def upsert(table: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) ->
     return delete_keys(table, incoming, keys).unionByName(incoming, allowMissingColumns=True)
 
 
+class Edits(NamedTuple):
+    """Rows to be put into a keyed table, one per key, and rows to be deleted from it. A put wins over a delete.
+
+    The ``deletes`` are given by their distinct keys, or by a condition on the table's rows.
+    """
+
+    puts: DataFrame | None = None
+    deletes: DataFrame | Column | None = None
+
+    def whole_puts(self, table: DataFrame) -> DataFrame:
+        """The puts with exactly the table's columns: attributes that they do not carry are null."""
+        none = table.limit(0)
+        return none if self.puts is None else none.unionByName(self.puts, allowMissingColumns=True).select(none.columns)
+
+    def applied_to(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The whole table with the edits made."""
+        puts = self.whole_puts(table)
+        replaced = puts.select(*keys)
+        if isinstance(self.deletes, Column):
+            table = table.where(~holds(self.deletes))
+        elif self.deletes is not None:
+            replaced = replaced.union(self.deletes.select(*keys))
+        return delete_keys(table, replaced, keys).union(puts)
+
+
 def restriction_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a table down, where it is read, to the keys that the rows have.
 
@@ -62,6 +88,11 @@ def restriction_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame]
     return restrict
 
 
+def change_type() -> Column:
+    """What leads from a row's ``old`` image to its ``new`` one."""
+    return first_match([(F.col("old").isNull(), "insert"), (F.col("new").isNull(), "delete")], "update")
+
+
 def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], image: Mapping[str, Column]) -> DataFrame:
     """The inserts, updates and deletes that lead from one state of a table to another.
 
@@ -69,10 +100,9 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], image: Mapp
     """
     before = old.select(*keys, F.struct(*named(image)).alias("old"))
     after = new.select(*keys, F.struct(*named(image)).alias("new"))
-    change_type = first_match([(F.col("old").isNull(), "insert"), (F.col("new").isNull(), "delete")], "update")
     images = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in image]
     return (
         before.join(after, list(keys), "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*keys, change_type.alias("change_type"), *images)
+        .select(*keys, change_type().alias("change_type"), *images)
     )

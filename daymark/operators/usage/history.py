@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import or_zero
+from daymark.functions.columns import bit, or_zero
 from daymark.functions.instants import utc_date
 from daymark.operators.joins import lookup
 from daymark.operators.ordering import running_counts
@@ -37,3 +37,21 @@ def find_usage(questions: DataFrame, items: DataFrame) -> DataFrame:
     sizes = asked.join(matches.groupBy(QUESTION).agg(F.count("*").alias("match_count")), QUESTION, "left")
     answers = union_all(lookup(numbered, sizes, QUESTION), sizes.where("match_count is null"))
     return answers.select(*QUESTION, *(or_zero(name).alias(name) for name in ("seq_no", "match_count")), *_SHOWN)
+
+
+def held_by_month(questions: DataFrame, items: DataFrame) -> DataFrame:
+    """For each distinct ``user_id`` and ``month_start``, how much the items hold and when the first of them expires.
+
+    A month's days are gathered as bits of one number, so a busy user shrinks to one row per task before the shuffle.
+    """
+    month = ["user_id", "month_start"]
+    held = items.groupBy("user_id", F.trunc("usage_day", "month").alias("month_start")).agg(
+        F.count("*").alias("items_held"),
+        F.bit_count(F.bit_or(bit(F.dayofmonth("usage_day") - 1))).cast("bigint").alias("days_held"),
+        F.sum("bytes_sent").alias("bytes_held"),
+        F.min("sk").alias("first_sk"),
+        F.max("sk").alias("last_sk"),
+        F.min("expires_epoch").alias("next_expiry"),
+    )
+    answers = questions.select(month).distinct().join(held, month, "left")
+    return answers.fillna(0, ["items_held", "days_held", "bytes_held"])

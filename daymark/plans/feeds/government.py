@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import or_zero
 from daymark.operators.holidays import government, quality
-from daymark.operators.holidays.items import ITEM_KEY, STORE, put_items, with_outcome
+from daymark.operators.holidays.items import ITEM_KEY, STORE, with_outcome
+from daymark.operators.keyed import Edits
 from daymark.operators.tallies import union_all
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.plans.store.checks import score_and_publish
@@ -62,7 +63,7 @@ def _load(run: Run, current_year: int) -> Load:
         lambda: run.record("government_items", with_outcome(items, store)),
         lambda: run.record("skipped_records", csv_feeds.skipped(records)),
     )
-    return Load(records, sources, loaded, run.write(STORE, put_items(store, loaded)))
+    return Load(records, sources, loaded, run.edit_store(store, Edits(loaded)))
 
 
 def national_csv_parse(

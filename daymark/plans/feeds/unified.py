@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays import quality, unified
-from daymark.operators.holidays.items import STORE, put_items
+from daymark.operators.holidays.items import STORE
+from daymark.operators.keyed import Edits
 from daymark.operators.monitoring.run_log import COMPLETED
 from daymark.operators.tallies import tally
 from daymark.plans.runs import REPORTING_TIME, Run
@@ -63,7 +64,7 @@ def _load(run: Run, timed: bool = True) -> Load:
     with run.reporting_failure(sources.select("calendar_id").union(store.select("calendar_id"))):
         items = unified.unified_items(unified.consolidate_lines(_lines(files)), run.id, run.time)
         plan = run.write("merge_plans", unified.plan_versioned_merge(items, store))
-        merged = run.write(STORE, put_items(store, unified.to_write(plan)))
+        merged = run.edit_store(store, Edits(unified.to_write(plan)))
     elapsed = timedelta(seconds=time.monotonic() - began if timed else 0)
     counters = _log_run(run, unified.run_counters(sources, plan, store), elapsed)
     run.publish_metrics(counters, LOAD_METRICS)
@@ -76,7 +77,7 @@ def refresh(run: Run, threshold: int, timed: bool = True) -> tuple[DataFrame, Da
     Unless it is ``timed``, the load is logged as ending at the very run time.
     """
     load = _load(run.step("load"), timed)
-    store, merges = deduplicate(run.step("deduplication"), load.store)
+    _, store, merges = deduplicate(run.step("deduplication"), load.store)
     scores = run.record("unified_scores", quality.score_consolidation(store, threshold))
     loaded = {name: F.col(name) for name in ("extracted", "transformed", *unified.OUTCOME_COUNTERS.values())}
     counts = tally(

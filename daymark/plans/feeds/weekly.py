@@ -1,5 +1,6 @@
 """The weekly refresh, and its two branches as jobs of their own: pushed holidays and pushed zones."""
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from daymark.functions.text import matches_whole
 from daymark.operators import validation
 from daymark.operators.holidays import feed, quality
 from daymark.operators.holidays.items import ITEM_KEY, STORE, put_items, with_outcome
-from daymark.operators.keyed import delete_keys, upsert
+from daymark.operators.keyed import Edits, upsert
 from daymark.operators.tallies import tally, union_all
 from daymark.operators.zones.records import ZONE_KEY, ZONE_STORE, enrich_records, zone_items
 from daymark.plans.runs import REPORTING_TIME, Run, Years
@@ -42,7 +43,7 @@ def _stage(run: Run, table: str, records: DataFrame, *further_partitions: str) -
     the files, and whatever is no two-letter code shares one folder.
     """
     filed = records.withColumn("country_code", _country_folder(F.col("country")))
-    return run.write(table, filed, ["country_code", *further_partitions]).drop("country_code")
+    return run.write(table, filed, ["country_code", *further_partitions], counted=True).drop("country_code")
 
 
 def of_country(staged: DataFrame, country: str) -> DataFrame:
@@ -50,17 +51,23 @@ def of_country(staged: DataFrame, country: str) -> DataFrame:
     return staged.where(F.col("country_code") == _country_folder(F.lit(country))).where(F.col("country") == country)
 
 
-def _finish_branch(run: Run, staged: DataFrame, extract: str, keyed_table: str, keyed: DataFrame) -> Branch:
-    written = in_parallel(lambda: run.write(extract, staged, format="json"), lambda: run.write(keyed_table, keyed))
-    run.mark_success(staged)
+def _finish_branch(run: Run, table: str, staged: DataFrame, extract: str, load: Callable[[], DataFrame]) -> Branch:
+    written = in_parallel(lambda: run.write(extract, staged, format="json"), load)
+    run.mark_success(table)
     return Branch(staged, *written)
 
 
 def _load_holidays(run: Run, years: Years, keyed_table: str) -> Branch:
     records = feed.usable_records(run.read("holiday_feed"), *years)
     staged = _stage(run, "staged_holidays", feed.stage_holidays(records, run.time), "holiday_year")
-    keyed = put_items(run.current(keyed_table), feed.latest_items(staged))
-    return _finish_branch(run, staged, "holiday_extract", keyed_table, keyed)
+    found, items = run.current(keyed_table), feed.latest_items(staged)
+
+    def load() -> DataFrame:
+        if keyed_table == STORE:
+            return run.edit_store(found, Edits(items))
+        return run.write(keyed_table, put_items(found, items))
+
+    return _finish_branch(run, "staged_holidays", staged, "holiday_extract", load)
 
 
 def _load_zones(run: Run) -> Branch:
@@ -71,7 +78,7 @@ def _load_zones(run: Run) -> Branch:
         lambda: run.record("rejected_zones", records.where(~usable).select(*zone_feed.columns, "problem")),
     )
     keyed = upsert(run.current(ZONE_STORE), zone_items(staged), ZONE_KEY)
-    return _finish_branch(run, staged, "zone_extract", ZONE_STORE, keyed)
+    return _finish_branch(run, "staged_zones", staged, "zone_extract", lambda: run.write(ZONE_STORE, keyed))
 
 
 def holiday_etl(
@@ -140,6 +147,14 @@ def timezone_etl(
     )
 
 
+def upsert_feed(run: Run, years: Years | None = None) -> tuple[DataFrame, DataFrame]:
+    """Put the latest pushed record of each key into the table; returns those items and the new table."""
+    store = run.current(STORE)
+    items = feed.latest_items(feed.usable_records(run.read("holiday_feed"), *(years or _last_and_this_year(run))))
+    loaded = run.record("upserted_items", with_outcome(items, store))
+    return loaded, run.edit_store(store, Edits(loaded))
+
+
 def holiday_store_upsert(
     spark: SparkSession,
     source: str,
@@ -152,13 +167,9 @@ def holiday_store_upsert(
     Returns the whole new table, saying of each item whether it was inserted, replaced or kept.
     """
     run = Run.start(spark, "holiday_store_upsert", source, output, run_time, years, reads=["holiday_feed", STORE])
-    store = run.current(STORE)
-    items = feed.latest_items(feed.usable_records(run.read("holiday_feed"), *(years or _last_and_this_year(run))))
-    loaded = with_outcome(items, store)
-    kept = delete_keys(store, loaded, ITEM_KEY).withColumn("outcome", F.lit("kept"))
-    return run.write(STORE, union_all(kept, loaded)).select(
-        *ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", "country", "is_fixed", "outcome", "record_id"
-    )
+    loaded, table = upsert_feed(run, years)
+    items = table.select(*ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", "country", "is_fixed")
+    return items.join(loaded.select(*ITEM_KEY, "outcome", "record_id"), ITEM_KEY, "left").fillna({"outcome": "kept"})
 
 
 def weekly_refresh_workflow(

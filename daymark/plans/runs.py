@@ -2,27 +2,33 @@
 
 import hashlib
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import product
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.operators.holidays.items import STORE
+from daymark.operators.keyed import Edits
 from daymark.operators.monitoring.metrics import as_metric_points
 from daymark.session import scratch_folder
 from daymark.sources import filesystem
-from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import OWN_LOGS, SCHEMAS, input_path, read_table, schema_of
+from daymark.sources.holiday_table import holiday_table
+from daymark.sources.keyed_table import Author, KeyedTable
+from daymark.sources.outputs import OutputTable, Write
+from daymark.sources.tables import OWN_LOGS, SCHEMAS, input_path, read_table, revisions_of, schema_of
+from daymark.sources.versions import StaleWrite, Version
 
 # No result depends on the clock. Jobs that are given no run time work as of the close of this half-year.
 REPORTING_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 Years = tuple[int, int]
 
+_STAMPS = ("run_id", "run_time", "job_name")
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,13 +41,12 @@ def _digest(value: object) -> str:
     return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
 
 
-def _state_of(spark: SparkSession, tables: Sequence[str], source: str, output: str, request: str) -> list:
-    """What identifies the tables' content: their input files, and the last versions that other requests wrote."""
-    state: list = [filesystem.fingerprint(spark, [input_path(source, table) for table in tables])]
-    for folder, table in product((source, output), tables):
-        writes = OutputTable(spark, f"{folder}/{table}").writes()
-        state.append([(write.number, write.label) for write in writes if not write.label.startswith(request)][-1:])
-    return state
+def _labels(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
+    return {table: [revision.label for revision in revisions_of(spark, folder, table)] for table in tables}
+
+
+def _record_count() -> dict[str, Column]:
+    return {"record_count": F.count("*")}
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,8 @@ class Run:
     finished, so a stopped run resumes and a finished one changes nothing. Once an input file has changed, or
     another job has written one of the tables, it is a new run: nothing is missed, and no plan is applied to a
     table that it was not made from. Input files are only ever read.
+
+    If another job writes one of those tables while this one is running, this one's write of it fails.
     """
 
     spark: SparkSession
@@ -62,6 +69,9 @@ class Run:
     time: datetime
     reads: Sequence[str]
     id: str
+    # What all labels of this run begin with, and the labels that each table it reads had when it began.
+    request: str
+    found: Mapping[str, Sequence[str]]
 
     @classmethod
     def start(
@@ -73,9 +83,23 @@ class Run:
         time = time.astimezone(UTC)
         request = f"{job}-{time:%Y%m%dT%H%M%SZ}-{_digest((time.isoformat(), str(source), options))}"
         if not output:
-            return cls(spark, job, source, scratch_folder(spark, job), time, reads, request)
-        state = _digest(_state_of(spark, reads, source, output, request))
-        return cls(spark, job, source, output, time, reads, f"{request}-{state}")
+            return cls(spark, job, source, scratch_folder(spark, job), time, reads, request, request, {})
+        in_source, found = (_labels(spark, folder, reads) for folder in (source, output))
+        # The tables' content follows from their input files, and from the last versions that other requests wrote.
+        state = [filesystem.fingerprint(spark, [input_path(source, table) for table in reads])]
+        for labels in (*in_source.values(), *found.values()):
+            state += [(place, label) for place, label in enumerate(labels) if not label.startswith(request)][-1:]
+        return cls(spark, job, source, output, time, reads, f"{request}-{_digest(state)}", request, found)
+
+    @property
+    def author(self) -> Author:
+        """How the versions that this run makes name it."""
+        return Author(self.id, self.job, self.time)
+
+    def knows(self, table: str) -> Callable[[Version | Write], bool]:
+        """A test of whether a revision of the table was there when this run began, or is its own."""
+        self._check_declared(table)
+        return lambda revision: revision.label in self.found.get(table, ()) or revision.label.startswith(self.request)
 
     def step(self, name: str) -> Self:
         """A part of this run, whose writes are told apart from those of its other parts."""
@@ -94,6 +118,15 @@ class Run:
         """An output table."""
         return OutputTable(self.spark, f"{self.output}/{name}", format)
 
+    def store(self) -> KeyedTable:
+        """The versions of the holiday table in the output folder, as far as this run ``knows`` them."""
+        return replace(holiday_table(self.spark, self.output), is_visible=self.knows(STORE))
+
+    def edit_store(self, found: DataFrame, edits: Edits) -> DataFrame:
+        """Make the next version of the holiday table from the one that the job ``found``, and return it as written."""
+        store = self.store()
+        return store.read(store.edit(edits, found, self.author))
+
     def current(self, table: str) -> DataFrame | None:
         """A table as this run found it, also once it has written its own version.
 
@@ -101,24 +134,41 @@ class Run:
         other; failing that the input table of the name; and for a table that is neither, None.
         """
         self._check_declared(table)
+        if table == STORE and (version := self.store().last(before=self.id)):
+            return self.store().read(version)
         is_input = table in SCHEMAS
         written = self.table(table).latest(schema_of(table) if is_input else None, before=self.id)
         return self.read(table) if written is None and is_input else written
 
     def write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        format: str = "parquet",
+        counted: bool = False,
     ) -> DataFrame:
         """Write a table's next version, or a log's next entry, and return the rows as written.
 
         A partitioned write is rebalanced, which gives each folder few files yet lets tasks share a big one.
+        Rows that are ``counted`` on the way need not be read again for a success marker.
         """
-        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        return self.table(table, format).write(laid_out, self.id, partition_by)
+        target, laid_out = self.table(table, format), rows.hint("rebalance", *partition_by) if partition_by else rows
+        written = target.write(laid_out, self.id, partition_by, _record_count() if counted else None)
+        if table in self.found and not all(map(self.knows(table), target.writes())):
+            filesystem.remove_if_own(self.spark, target.locate(self.id)[0].folder)
+            raise StaleWrite(f"Another job wrote {target.path} while {self.id} was running.")
+        return written
 
     def record(self, log: str, rows: DataFrame) -> DataFrame:
         """Append rows to a log under this run's id and time, and return them as written."""
-        stamps = {"run_id": F.lit(self.id), "run_time": F.lit(self.time), "job_name": F.lit(self.job)}
-        return self.write(log, rows.withColumns(stamps)).drop(*stamps)
+        stamps = dict(zip(_STAMPS, map(F.lit, (self.id, self.time, self.job))))
+        return self.write(log, rows.withColumns(stamps)).drop(*_STAMPS)
+
+    def recorded(self, log: str) -> DataFrame | None:
+        """What this run has already appended to a log, if it got that far before."""
+        own, is_finished = self.table(log).locate(self.id)
+        return self.table(log).read([own]).drop(*_STAMPS) if is_finished else None
 
     def publish_metrics(self, report: DataFrame, metrics: Mapping[str, tuple[str, str]]) -> None:
         """Append per-calendar figures to the metric log; ``metrics`` maps names to column and unit."""
@@ -129,10 +179,12 @@ class Run:
         details = F.to_json(F.struct(*report.drop("calendar_id").columns))
         self.record("notices", report.select("calendar_id", F.lit(notice).alias("notice"), details.alias("details")))
 
-    def mark_success(self, records: DataFrame) -> None:
-        """Write the marker that tells consumers that everything else has been written."""
-        marker = records.agg(F.lit("SUCCESS").alias("status"), F.count("*").alias("record_count"))
-        self.record("success_markers", marker)
+    def mark_success(self, table: str) -> None:
+        """Write the marker that tells consumers that all else has been written, with the size of a ``counted`` table."""
+        own, _ = self.table(table).locate(self.id)
+        (count,) = self.table(table).counted(own, _record_count(), "record_id bigint").values()
+        marker = {"status": F.lit("SUCCESS"), "record_count": F.lit(count).cast("bigint")}
+        self.record("success_markers", self.spark.range(1, numPartitions=1).withColumns(marker).drop("id"))
 
     @contextmanager
     def reporting_failure(self, calendars: DataFrame) -> Iterator[None]:

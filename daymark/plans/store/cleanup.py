@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays import cleanup
 from daymark.operators.holidays.items import ITEM_KEY, STORE
-from daymark.operators.keyed import change_feed
+from daymark.operators.keyed import Edits, change_feed
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.session import in_parallel, materialize
 from daymark.sources.tables import read_table
@@ -25,6 +25,13 @@ def _plan_folds(run: Run, store: DataFrame) -> DataFrame:
     return run.record("cleanup_folds", cleanup.plan_national_folds(store, run.time))
 
 
+def clean_store(run: Run, store: DataFrame, folds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Make the ``folds``, planned here unless given, and the other repairs; returns the touched items and the new table."""
+    folds = _plan_folds(run, store) if folds is None else folds
+    touched = run.record("cleaned_items", cleanup.touched_by_cleanup(cleanup.clean(store, folds, run.time), run.time))
+    return touched, run.edit_store(store, cleanup.cleanup_edits(store, folds, touched))
+
+
 def store_cleanup(
     spark: SparkSession,
     source: str,
@@ -34,9 +41,9 @@ def store_cleanup(
 ) -> DataFrame:
     """Fix region case, fold per-state copies of national holidays, and fill in missing lineage.
 
-    The issues and the planned folds are logged first; a dry run stops there. Otherwise the cleaned
-    ``holiday_store``, a report in ``cleanup_audit`` and its ``metrics`` follow. Returns the table as the run
-    leaves it.
+    The issues and the planned folds are logged first; a dry run stops there. Otherwise the ``cleaned_items``
+    are logged and put into ``holiday_store``, and a report in ``cleanup_audit`` and its ``metrics`` follow.
+    Returns the table as the run leaves it.
     """
     run = Run.start(spark, "store_cleanup", source, output, run_time, reads=[STORE])
     table = store = run.current(STORE)
@@ -46,8 +53,8 @@ def store_cleanup(
         lambda: analysis.record("cleanup_issues", cleanup.list_issues(store)),
     )
     if not dry_run:
-        table = run.write(STORE, cleanup.clean(store, folds, run.time))
-        report = run.record("cleanup_audit", cleanup.audit_report(store, folds, table))
+        touched, table = clean_store(run, store, folds)
+        report = run.record("cleanup_audit", cleanup.audit_report(store, folds, touched, table))
         run.publish_metrics(report, CLEANUP_METRICS)
     lists = (comma_joined(name).alias(name) for name in ("regions", "original_regions"))
     return table.select(*ITEM_KEY, "holiday_date", "holiday_name", *lists, "data_source", "last_updated")
@@ -74,7 +81,9 @@ def cleanup_audit_report(
     run = Run.start(spark, "store_cleanup", source, output, run_time, reads=[STORE])
     store = run.current(STORE)
     folds = _plan_folds(run, store)
-    return run.record("cleanup_audit", cleanup.audit_report(store, folds, cleanup.clean(store, folds, run.time)))
+    cleaned = cleanup.clean(store, folds, run.time)
+    touched = cleanup.touched_by_cleanup(cleaned, run.time)
+    return run.record("cleanup_audit", cleanup.audit_report(store, folds, touched, cleaned))
 
 
 def store_change_feed(spark: SparkSession, source: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
@@ -95,14 +104,15 @@ def quick_store_repair(
 ) -> DataFrame:
     """Fix region case and missing sources without merging or re-keying anything.
 
-    The issues are counted in ``repair_counts`` before, and again on the table as written. Returns the
-    Australian items.
+    The ``repaired_items`` are logged. The issues are counted in ``repair_counts`` before, and again on the
+    table as written. Returns the Australian items.
     """
     run = Run.start(spark, "quick_store_repair", source, output, run_time, reads=[STORE])
     store = run.current(STORE)
     run.step("before_repair").record("repair_counts", cleanup.issue_totals(store))
-    repaired = run.write(STORE, cleanup.quick_repair(store, run.time))
-    run.step("after_repair").record("repair_counts", cleanup.issue_totals(repaired))
-    return repaired.where(cleanup.in_scope()).select(
-        *ITEM_KEY, comma_joined("regions").alias("regions"), "data_source", "last_updated", "case_fixed", "source_added"
-    )
+    repaired = run.record("repaired_items", cleanup.quick_repair(store, run.time).where("case_fixed or source_added"))
+    table = run.edit_store(store, Edits(repaired))
+    run.step("after_repair").record("repair_counts", cleanup.issue_totals(table))
+    regions, flags = comma_joined("regions").alias("regions"), ["case_fixed", "source_added"]
+    items = table.where(cleanup.in_scope()).select(*ITEM_KEY, regions, "data_source", "last_updated")
+    return items.join(repaired.select(*ITEM_KEY, *flags), ITEM_KEY, "left").fillna(False, flags)

@@ -10,8 +10,8 @@ from daymark.functions.keys import under_years
 from daymark.functions.text import comma_joined
 from daymark.operators.calendars.rules import STATUTORY_SOURCE, statutory_counts, statutory_items
 from daymark.operators.holidays import deduplication, inventory, maintenance
-from daymark.operators.holidays.items import ITEM_KEY, STORE, changed_items, put_items, with_outcome
-from daymark.operators.keyed import delete_keys
+from daymark.operators.holidays.items import ITEM_KEY, STORE, changed_items, with_outcome
+from daymark.operators.keyed import Edits, delete_keys
 from daymark.operators.tallies import tally, union_all
 from daymark.plans.runs import REPORTING_TIME, Run, Years, served_years
 from daymark.session import in_parallel
@@ -21,14 +21,16 @@ from daymark.vocabulary import CURATED_COUNTRIES, FEDERAL_COUNTRY
 DEDUPLICATED_YEARS_AHEAD = 2
 
 
-def deduplicate(run: Run, store: DataFrame) -> list[DataFrame]:
-    """Merge the copies among the coming Australian holidays; returns the new table and the report."""
+def deduplicate(run: Run, store: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge the copies among the coming Australian holidays; returns the merged items, the new table and the report."""
     items = store.where(under_years(FEDERAL_COUNTRY, run.time.year, run.time.year + DEDUPLICATED_YEARS_AHEAD))
     merges = run.record("deduplication_plans", deduplication.plan_merges(items, run.id))
-    return in_parallel(
-        lambda: run.write(STORE, deduplication.apply_merges(store, merges)),
+    edits = deduplication.merge_edits(items, merges)
+    table, report = in_parallel(
+        lambda: run.edit_store(store, edits),
         lambda: run.record("deduplication_reports", deduplication.merge_report(items, merges)),
     )
+    return edits.puts, table, report
 
 
 def store_deduplication(
@@ -40,21 +42,25 @@ def store_deduplication(
     whole new table; the counts are in ``deduplication_reports``.
     """
     run = Run.start(spark, "store_deduplication", source, output, run_time, reads=[STORE])
-    table, _ = deduplicate(run, run.current(STORE))
+    merged, table, _ = deduplicate(run, run.current(STORE))
     regions = comma_joined("regions").alias("regions")
-    return table.select(
-        *ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", regions, "item_version", "merged_from"
-    )
+    items = table.select(*ITEM_KEY, "holiday_date", "holiday_name", "holiday_type", regions, "item_version")
+    return items.join(merged.select(*ITEM_KEY, "merged_from"), ITEM_KEY, "left").fillna({"merged_from": 1})
+
+
+def migrate_keys(run: Run) -> DataFrame:
+    """Insert the copies of the legacy-keyed holidays; returns the plan, which is logged in ``key_migrations``."""
+    store = run.current(STORE)
+    plan = run.record("key_migrations", maintenance.plan_key_migration(store))
+    run.edit_store(store, Edits(maintenance.migrated_copies(plan)))
+    return plan
 
 
 def legacy_key_migration(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Copy legacy-keyed holidays to the keys that lookups read, wherever those are still free."""
-    run = Run.start(spark, "legacy_key_migration", source, output, run_time, reads=[STORE])
-    store = run.current(STORE)
-    plan = run.record("key_migrations", maintenance.plan_key_migration(store))
-    run.write(STORE, store.union(conform(maintenance.migrated_copies(plan), STORE)))
+    plan = migrate_keys(Run.start(spark, "legacy_key_migration", source, output, run_time, reads=[STORE]))
     return plan.select(*ITEM_KEY, "new_pk", "new_sk", "index_pk", "index_sk", "inserted")
 
 
@@ -83,7 +89,7 @@ def statutory_calendar_load(
     items = statutory_items(store, [country], *years, run.time)
     loaded = run.record("statutory_items", with_outcome(items, store))
     changed = changed_items(loaded, store.where(F.col("data_source") == STATUTORY_SOURCE))
-    written = run.write(STORE, put_items(store, changed))
+    written = run.edit_store(store, Edits(changed))
     verified = run.record("load_verifications", inventory.verify_load(written, country, *years))
     national, regional = statutory_counts(country, *years)
     if not verified.where((F.col("national_holidays") < national) | (F.col("state_holidays") < regional)).isEmpty():
@@ -111,10 +117,19 @@ def starter_calendar_seed(
     items = statutory_items(calendars, countries, *(years or served_years(run.time)), run.time)
     filled = store.select("calendar_id", "pk").distinct()
     seeded = run.record("seeded_items", conform(delete_keys(items, filled, filled.columns), STORE))
-    run.write(STORE, store.union(seeded))
+    run.edit_store(store, Edits(seeded))
     return _generated(seeded.withColumn("outcome", F.lit("inserted")))
 
 
+def purge(run: Run, years: Years | None = None, country: str = FEDERAL_COUNTRY) -> DataFrame:
+    """Delete a country's years, by default the served ones, and report how many items go; returns the new table."""
+    store = run.current(STORE)
+    purged = maintenance.is_purged(country, *(years or served_years(run.time)))
+    remaining = run.edit_store(store, Edits(deletes=purged))
+    run.record("purge_reports", tally(["calendar_id"], (store, {"deleted_items": purged, "remaining_items": ~purged})))
+    return remaining
+
+
 def country_purge(
     spark: SparkSession,
     source: str,
@@ -128,11 +143,7 @@ def country_purge(
     Returns the table that remains.
     """
     run = Run.start(spark, "country_purge", source, output, run_time, years, country, reads=[STORE])
-    store = run.current(STORE)
-    purged = maintenance.is_purged(country, *(years or served_years(run.time)))
-    remaining = run.write(STORE, store.where(~purged))
-    run.record("purge_reports", tally(["calendar_id"], (store, {"deleted_items": purged, "remaining_items": ~purged})))
-    return remaining.select(*ITEM_KEY, "holiday_date", "holiday_name", "country")
+    return purge(run, years, country).select(*ITEM_KEY, "holiday_date", "holiday_name", "country")
 
 
 def purge_and_reload_workflow(
@@ -150,6 +161,6 @@ def purge_and_reload_workflow(
     run = Run.start(spark, "purge_and_reload", source, output, run_time, years, country, reads=[STORE])
     years = years or served_years(run.time)
     store = run.current(STORE)
-    items = conform(statutory_items(store, [country], *years, run.time), STORE)
-    written = run.write(STORE, store.where(~maintenance.is_purged(country, *years)).union(items))
+    items = statutory_items(store, [country], *years, run.time)
+    written = run.edit_store(store, Edits(items, maintenance.is_purged(country, *years)))
     return maintenance.compare_years(store, written, country, *years)

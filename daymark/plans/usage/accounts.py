@@ -51,7 +51,7 @@ def monthly_billing(
     tables = ["usage_events", "invoices"]
     run = Run.start(spark, "monthly_billing", source, output, run_time, dict(prices), reads=tables)
     invoices = materialize(billing.invoices(run.read("usage_events"), prices), "invoices")
-    table = PeriodTable(spark, f"{run.output}/invoices", "month_start", invoices.schema)
+    table = PeriodTable(spark, f"{run.output}/invoices", "month_start", invoices.schema, run.knows("invoices"))
     months = periods_of(invoices, "month_start")
     table.replace(invoices, months, run.id)
     return table.read(months, after=run.id)

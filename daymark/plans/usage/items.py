@@ -21,18 +21,26 @@ USAGE_ITEMS = "usage_items"
 # Upkeep runs in the morning. These runs close May, and then June on its last day and the day after.
 UPKEEP_TIMES = tuple(datetime(2025, month, day, 6, tzinfo=UTC) for month, day in ((6, 1), (6, 30), (7, 1)))
 
+# Where a one-off lookup loads the calls, so that it brings nothing back that upkeep has removed.
+_LOOKUP_ITEMS = "lookup_usage_items"
+
 _ITEM_KEY = ["pk", "sk"]
 _TABLES = ["usage_events", USAGE_ITEMS]
 
 
-def usage_table(spark: SparkSession, output: str) -> PeriodTable:
+def usage_table(spark: SparkSession, output: str, name: str = USAGE_ITEMS) -> PeriodTable:
     """The usage table of an output folder, kept day by day."""
     layout = metering.usage_items(spark.read.schema(schema_of("usage_events")).parquet()).schema
-    return PeriodTable(spark, f"{output}/{USAGE_ITEMS}", "usage_day", layout)
+    return PeriodTable(spark, f"{output}/{name}", "usage_day", layout)
+
+
+def usage_table_of(run: Run, name: str = USAGE_ITEMS) -> PeriodTable:
+    """The usage table as a run knows it, whose write fails if another job has written it meanwhile."""
+    return replace(usage_table(run.spark, run.output, name), is_visible=run.knows(name))
 
 
-def _load(run: Run) -> DataFrame:
-    table = usage_table(run.spark, run.output)
+def _load(run: Run, name: str = USAGE_ITEMS) -> DataFrame:
+    table = usage_table_of(run, name)
     items = materialize(metering.usage_items(run.read("usage_events")), "usage-items")
     days = periods_of(items, "usage_day")
     table.replace(upsert(table.read(days, before=run.id), items, _ITEM_KEY), days, run.id)
@@ -51,9 +59,14 @@ def usage_metering_load(
 def usage_history_lookup(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Load ``usage_items``, and list from it each user's items of every day and month in which they made a request."""
-    run = Run.start(spark, "usage_history_lookup", source, output, run_time, reads=[*_TABLES, "api_requests"])
-    return history.find_usage(history.questions_of(run.read("api_requests")), _load(run))
+    """List each user's items, expired or not, of every day and month in which they made a request.
+
+    The source's calls are loaded into ``lookup_usage_items`` for this, and ``usage_items`` is left alone. To ask that
+    table instead, without loading anything, use ``look_up_usage``.
+    """
+    tables = ["usage_events", "api_requests", _LOOKUP_ITEMS]
+    run = Run.start(spark, "usage_history_lookup", source, output, run_time, reads=tables)
+    return history.find_usage(history.questions_of(run.read("api_requests")), _load(run, _LOOKUP_ITEMS))
 
 
 def _calls_to_load(run: Run, events: DataFrame) -> DataFrame:
@@ -61,14 +74,17 @@ def _calls_to_load(run: Run, events: DataFrame) -> DataFrame:
     log, ids = run.table("loaded_calls"), events.select("event_id", arrival_minute().alias("arrival"))
     log.append_unseen(ids, run.id, "event_id", F.col("arrival"))
     # A run that stopped between noting its calls and writing the table has left them to this one.
-    versions = {write.label for write in run.table(USAGE_ITEMS).writes(before=run.id)}
+    versions = {version.label for version in usage_table_of(run).storage.versions()} - {run.id}
     noted, _later = log.split_at(run.id)
     taken_in = max((place + 1 for place, write in enumerate(noted) if write.label in versions), default=0)
     return events.join(log.read(noted[taken_in:], ids.schema), "event_id", "left_semi")
 
 
 def _keep_up(run: Run, retention_days: int, load_all: bool) -> DataFrame:
-    table, events = usage_table(run.spark, run.output), run.read("usage_events")
+    # The versions that a finished run compared may have been erased since.
+    if (report := run.recorded("upkeep_reports")) is not None:
+        return report
+    table, events = usage_table_of(run), run.read("usage_events")
     calls = _calls_to_load(run, events if load_all else events.where(F.col("received_at") < F.lit(run.time)))
     loaded = materialize(metering.usage_items(calls, retention_days), "usage-items")
     before, is_expired = table.read(before=run.id), metering.has_expired(run.time)
@@ -80,6 +96,12 @@ def _keep_up(run: Run, retention_days: int, load_all: bool) -> DataFrame:
     return run.record("upkeep_reports", report.select(F.lit(run.time).alias("run_at"), "*"))
 
 
+def keep_up_at(whole: Run, times: Sequence[datetime], retention_days: int) -> DataFrame:
+    """Load and expire items at each of the ascending times, the last loading all that is left; returns the accounts."""
+    runs = [replace(whole.step(f"run_{number}"), time=time) for number, time in enumerate(times, 1)]
+    return union_all(*(_keep_up(run, retention_days, load_all=run is runs[-1]) for run in runs))
+
+
 def usage_table_run(
     spark: SparkSession,
     source: str,
@@ -106,5 +128,4 @@ def usage_table_upkeep(
     """Do a ``usage_table_run`` for each time, the last loading all that is left, and return their accounts."""
     times = sorted(set(run_times))
     whole = Run.start(spark, "usage_table_upkeep", source, output, times[-1], times, retention_days, reads=_TABLES)
-    runs = [replace(whole.step(f"run_{number}"), time=time) for number, time in enumerate(times, 1)]
-    return union_all(*(_keep_up(run, retention_days, load_all=run is runs[-1]) for run in runs))
+    return keep_up_at(whole, times, retention_days)

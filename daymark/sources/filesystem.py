@@ -1,14 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The output folders that this run of the program has made. It deletes from no others.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +24,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly that name. Nothing is listed."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files at or below the paths. No file is opened."""
     present = [path for path in paths if find(spark, path)]
@@ -27,6 +39,11 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "none"
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A digest of all rows in any order, for rows that no set of files stands for."""
+    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)"))).first()[0])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme of its file system."""
     filesystem, location = _locate(spark, path)
@@ -40,6 +57,53 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def _draft_of(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small file that does not exist yet, such that nobody sees half of it."""
+    draft = _draft_of(path)
+    write_bytes(spark, draft, json.dumps(value).encode())
+    move(spark, draft, path)
+
+
+def claim(spark: SparkSession, folder: str, name: str, value: Any) -> bool:
+    """Make a folder that holds one JSON file, and say whether it is this caller's. Of rivals, exactly one succeeds.
+
+    That rests on folders being renamed atomically, as on HDFS and local disks. A loser's rename then either fails or
+    ends up inside the winner's folder.
+    """
+    draft = _draft_of(folder)
+    write_bytes(spark, f"{draft}/{name}", json.dumps(value).encode())
+    filesystem, target = _locate(spark, folder)
+    if not filesystem.exists(target):
+        filesystem.rename(_locate(spark, draft)[1], target)
+    remove(spark, draft)
+    return exists(spark, f"{folder}/{name}")
+
+
+def own_folder(spark: SparkSession, stem: str) -> str:
+    """A path that begins with ``stem`` and that nothing else uses, for a folder that ``remove_if_own`` may delete."""
+    path = f"{stem}.{uuid.uuid4().hex[:16]}"
+    _own_folders.add(qualified(spark, path))
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder only if this run of the program made it as an ``own_folder``, or directly inside one."""
+    path = qualified(spark, path)
+    if not _own_folders.isdisjoint((path, path.rpartition("/")[0])):
+        remove(spark, path)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made."""
     filesystem, location = _locate(spark, path)

@@ -1,28 +1,30 @@
 """Output tables that a stopped job cannot leave half written.
 
 Each write goes to a new sub-folder, and counts only once Spark has put its ``_SUCCESS`` file there.
-A table that is overwritten is read from its latest write, a log from all of them. Nothing is renamed
+A table that is overwritten is read from its latest write, a log from all of them. No data is moved
 or deleted, so this works on object stores too, and a job may read the table it is replacing.
 
 Writes carry a label, such as a run id or a batch number. Repeating a finished write does nothing,
-which is how jobs resume. A table takes one writer at a time.
+which is how jobs resume.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import cache
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.functions.columns import literal_rows
+from daymark.functions.columns import named
 from daymark.sources import filesystem
+from daymark.sources.arrivals import ArrivalIndex, Span, hull, stretch_ends
 
 Schema = StructType | str | None
 
-# An empty file of this name, followed by two numbers, gives the first and last arrival among a write's rows.
+# The files beside a write's rows that hold what was counted while writing them, and the spans of their arrivals.
+_COUNTERS = "_COUNTERS"
 _ARRIVALS = "_ARRIVALS"
 
 
@@ -34,6 +36,10 @@ class Write(NamedTuple):
     folder: str
 
 
+def _arrival_span() -> dict[str, Column]:
+    return {"span": F.when(F.count("arrival") > 0, F.array(F.min("arrival"), F.max("arrival"))).otherwise(F.array())}
+
+
 @dataclass(frozen=True)
 class OutputTable:
     """The table in the folder ``path``. The ``options`` are for both its reader and its writer."""
@@ -61,20 +67,48 @@ class OutputTable:
         count = next((place + 1 for place, write in enumerate(finished) if write.label == label), 0)
         return finished[:count], finished[count:]
 
-    def store(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Write:
-        """Write the rows unless this label is already finished."""
+    def locate(self, label: str) -> tuple[Write, bool]:
+        """The write with that label, and whether it is finished. If not, this is where it is to go."""
         finished = self.writes()
-        own = next((write for write in finished if write.label == label), None)
-        if own is None:
-            number = finished[-1].number + 1 if finished else 1
-            own = Write(number, label, f"{self.path}/{number:09d}.{label}.{uuid.uuid4().hex[:8]}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if own := next((write for write in finished if write.label == label), None):
+            return own, True
+        number = finished[-1].number + 1 if finished else 1
+        return Write(number, label, filesystem.own_folder(self.spark, f"{self.path}/{number:09d}.{label}")), False
+
+    def store(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), counters: Mapping[str, Column] | None = None
+    ) -> Write:
+        """Write the rows unless this label is already finished. Any ``counters`` are aggregated in that same pass."""
+        own, is_finished = self.locate(label)
+        if not is_finished:
+            observation = Observation()
+            observed = rows.observe(observation, *named(counters)) if counters else rows
+            writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.format(self.format).options(**self.options).partitionBy(*partition_by).save(own.folder)
+            if counters:
+                self.note(own, _COUNTERS, lambda: observation.get)
         return own
 
-    def write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), counters: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """``store`` the rows, and return what is stored under the label."""
-        return self.read([self.store(rows, label, partition_by)], rows.schema).select(rows.columns)
+        return self.read([self.store(rows, label, partition_by, counters)], rows.schema).select(rows.columns)
+
+    def note(self, write: Write, name: str, compute: Callable[[], Any]) -> Any:
+        """A few figures about a finished write. They are computed once, and then kept in a file beside its rows."""
+        path = f"{write.folder}/{name}"
+        if not filesystem.exists(self.spark, path):
+            filesystem.write_json(self.spark, path, compute())
+        return filesystem.read_json(self.spark, path)
+
+    def counted(self, write: Write, counters: Mapping[str, Column], schema: Schema) -> dict[str, Any]:
+        """The ``counters`` that a write was stored with. Its rows are read only if it was stopped before noting them."""
+        return self.note(write, _COUNTERS, lambda: self.read([write], schema).agg(*named(counters)).first().asDict())
+
+    def append_arrivals(self, rows: DataFrame, label: str) -> DataFrame:
+        """Append rows that have an ``arrival``, such that ``arrived`` can find them, and return them."""
+        return self.write(rows, label, counters=_arrival_span())
 
     def append_unseen(self, rows: DataFrame, label: str, row_id: str, arrival: Column) -> DataFrame:
         """Append those rows that the log does not hold yet, each once, and return them.
@@ -85,30 +119,25 @@ class OutputTable:
         are opened, and only for their ids, so a copy from long ago costs the one write that holds it.
         """
         unseen = rows.distinct().withColumn("arrival", arrival)
-        if overlapping := self._spanning(rows.select(arrival.alias("arrival")), self.writes(before=label)):
+        if overlapping := self.arrived(rows.select(arrival.alias("arrival")), before=label):
             unseen = unseen.join(self.read(overlapping, unseen.schema).select(row_id), row_id, "left_anti")
-        own = self.store(unseen, label)
-        appended = self.read([own], unseen.schema)
-        if not filesystem.find(self.spark, f"{own.folder}/{_ARRIVALS}_*"):
-            first, last = appended.agg(F.min("arrival"), F.max("arrival")).first()
-            span = "1_0" if first is None else f"{first}_{last}"
-            filesystem.write_bytes(self.spark, f"{own.folder}/{_ARRIVALS}_{span}", b"")
-        return appended.select(rows.columns)
-
-    def _spanning(self, arrivals: DataFrame, writes: Sequence[Write]) -> list[Write]:
-        """Those of the writes that span any ``arrival``, or that were stopped before they noted their span."""
-        if not writes:
-            return []
-        names = filesystem.find(self.spark, f"{self.path}/*/{_ARRIVALS}_*")
-        notes = (name.rpartition(f"/{_ARRIVALS}_") for name in names)
-        spans = {folder: [int(bound) for bound in span.split("_")] for folder, _, span in notes}
-        listed = literal_rows(
-            ({"folder": folder, "first": first, "last": last} for folder, (first, last) in spans.items()),
-            "folder string, first bigint, last bigint",
-        )
-        spanning = F.filter(listed, lambda span: F.col("arrival").between(span["first"], span["last"]))
-        found = {folder for (folder,) in arrivals.distinct().select(F.explode(spanning["folder"])).distinct().collect()}
-        return [write for write in writes if write.folder in found or write.folder not in spans]
+        return self.append_arrivals(unseen, label).select(rows.columns)
+
+    def arrived(self, wanted: DataFrame | Span, before: str) -> list[Write]:
+        """The writes ``before`` a label that may hold rows of a span of arrivals, or of any ``arrival`` of some rows."""
+        writes = self.writes(before)
+
+        def compute(place: int) -> tuple[Span, Span]:
+            own = self.counted(writes[place - 1], _arrival_span(), "arrival bigint")["span"]
+            return own, hull([own, *(spans(end)[1] for end in stretch_ends(place - 1, place & (place - 1)))])
+
+        @cache
+        def spans(place: int) -> Sequence[Span]:
+            return self.note(writes[place - 1], _ARRIVALS, lambda: compute(place))
+
+        index = ArrivalIndex(len(writes), spans)
+        ranges = index.ranges_of(wanted) if isinstance(wanted, DataFrame) else [wanted]
+        return [writes[place - 1] for place in index.overlapping(ranges)]
 
     def read(self, writes: Sequence[Write], schema: Schema = None) -> DataFrame | None:
         """The rows of some writes, or None if there are none."""

@@ -1,18 +1,14 @@
 """Tables that are replaced a day or a month at a time, so that a load costs what it touches."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.sources import filesystem
-from daymark.sources.outputs import OutputTable
-
-_INDEX = "period date, folder string"
+from daymark.sources.versions import Version, VersionedTable
 
 
 def periods_of(rows: DataFrame, period: Column | str) -> set[date]:
@@ -22,38 +18,37 @@ def periods_of(rows: DataFrame, period: Column | str) -> set[date]:
 
 @dataclass(frozen=True)
 class PeriodTable:
-    """The table in the folder ``path``, whose rows belong to the period that begins on the date ``period``.
-
-    A write holds only the periods that it replaces. A short index, written after it, says in which write each
-    period now lies, so a stop leaves the old table or the new one.
-    """
+    """The versioned table in the folder ``path``, whose rows belong to the period that begins on the date ``period``."""
 
     spark: SparkSession
     path: str
     period: str
     schema: StructType
+    is_visible: Callable[[Version], bool] | None = None
+
+    @property
+    def storage(self) -> VersionedTable:
+        """Its versions and their files."""
+        return VersionedTable(self.spark, self.path, self.schema.toNullable().toDDL(), is_visible=self.is_visible)
 
-    def folders(self, before: str | None = None, after: str | None = None) -> dict[date, str]:
-        """Where under ``path`` each period lies: now, or just ``before`` or ``after`` the write with a label."""
-        index = OutputTable(self.spark, self.path)
-        writes = index.writes(before) if after is None else index.split_at(after)[0]
-        return dict(index.read(writes[-1:], _INDEX).collect()) if writes else {}
+    def folders(self) -> dict[date, str]:
+        """Where under ``path`` each period now lies."""
+        last = self.storage.last()
+        return {date.fromisoformat(name): folder for name, folder in last.partitions.items()} if last else {}
 
     def read(
         self, periods: Collection[date] | None = None, before: str | None = None, after: str | None = None
     ) -> DataFrame:
-        """The rows of some periods, or of all. No other period's files are even listed."""
-        folders = self.folders(before, after)
-        paths = [f"{self.path}/{folder}" for start, folder in folders.items() if periods is None or start in periods]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The rows of some periods or of all: now, or just ``before`` or ``after`` the write with a label."""
+        storage = self.storage
+        version = storage.last(before) if after is None else storage.labelled(after)
+        return storage.read(version, None if periods is None else set(map(str, periods)))
 
     def replace(self, rows: DataFrame, periods: Collection[date], label: str) -> None:
         """Make ``rows`` the whole content of the ``periods``, unless this label is already finished."""
-        # Rebalancing gives each period few files, yet lets tasks share a big one.
-        filed = rows.withColumn("period", F.col(self.period)).hint("rebalance", "period")
-        written = OutputTable(self.spark, f"{self.path}/periods").store(filed, label, ["period"])
-        folders = {start: folder for start, folder in self.folders(before=label).items() if start not in periods}
-        for path in filesystem.find(self.spark, f"{written.folder}/period=*"):
-            folders[date.fromisoformat(path.rpartition("=")[2])] = "/".join(path.split("/")[-3:])
-        index = pa.table({"period": pa.array(folders, pa.date32()), "folder": pa.array(folders.values(), pa.string())})
-        OutputTable(self.spark, self.path).write(self.spark.createDataFrame(index).coalesce(1), label)
+        storage = self.storage
+        if not storage.labelled(label):
+            last, replaced = storage.last(), set(map(str, periods))
+            kept = {name: folder for name, folder in last.partitions.items() if name not in replaced} if last else {}
+            written, _ = storage.write_partitions(rows, F.col(self.period), last)
+            storage.publish(last, label, {"partitions": kept | written})

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.sources import filesystem
-from daymark.sources.outputs import OutputTable
+from daymark.sources.outputs import OutputTable, Write
+from daymark.sources.versions import Version, VersionedTable
 
 RUN_COUNTERS = (
     "extracted",
@@ -192,15 +193,26 @@ def input_path(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 
 
+def revisions_of(spark: SparkSession, folder: str, table: str) -> list[Version] | list[Write]:
+    """What jobs have written to a table of the folder, oldest first, whether by partitions or as a whole."""
+    path = f"{folder}/{table}"
+    if not filesystem.exists(spark, path):
+        return []
+    return VersionedTable(spark, path, "").versions() or OutputTable(spark, path).writes()
+
+
 def read_table(spark: SparkSession, source: str, table: str, before: str | None = None) -> DataFrame:
     """Read a table of the source folder with its declared schema; no file is opened to infer one.
 
     If jobs have used the folder for their output too, this is the last version they wrote there, or
     the last one ``before`` a given run.
     """
-    schema = schema_of(table)
-    version = OutputTable(spark, f"{source}/{table}").latest(schema, before)
-    return spark.read.schema(schema).parquet(input_path(source, table)) if version is None else version
+    schema, written = schema_of(table), None
+    if filesystem.exists(spark, path := f"{source}/{table}"):
+        versioned = VersionedTable(spark, path, schema)
+        version = versioned.last(before)
+        written = versioned.read(version) if version else OutputTable(spark, path).latest(schema, before)
+    return spark.read.schema(schema).parquet(input_path(source, table)) if written is None else written
 
 
 def read_history(spark: SparkSession, source: str, table: str, output: str | None = None) -> DataFrame:

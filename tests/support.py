@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import RUN_COUNTERS, SCHEMAS
+from daymark.sources.versions import VersionedTable
 
 Row = dict[str, Any]
 
@@ -38,18 +39,28 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at(table: str, label: str | None = None, after_writing: bool = False) -> Iterator[None]:
-    """Stop any job when it comes to write that output table, under any label or the given one."""
-    write = OutputTable.store
+    """Stop any job when it comes to write or publish that output table, under any label or the given one."""
+
+    def stopping(write):
+        def write_or_stop(self, content, own_label, *arguments, **options):
+            stops = self.path.endswith(f"/{table}") and label in (None, own_label)
+            written = write(self, content, own_label, *arguments, **options) if after_writing or not stops else None
+            if stops:
+                raise Stopped(table)
+            return written
+
+        return write_or_stop
+
+    with (
+        patch.object(OutputTable, "store", stopping(OutputTable.store)),
+        patch.object(VersionedTable, "publish", stopping(VersionedTable.publish)),
+    ):
+        yield
 
-    def write_or_stop(self, rows, own_label, *arguments, **options):
-        stops = self.path.endswith(f"/{table}") and label in (None, own_label)
-        written = write(self, rows, own_label, *arguments, **options) if after_writing or not stops else None
-        if stops:
-            raise Stopped(table)
-        return written
 
-    with patch.object(OutputTable, "store", write_or_stop):
-        yield
+def files_under(folder: str, pattern: str = "*") -> dict[Path, int]:
+    """When each file below the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
 def at(text: str) -> datetime:

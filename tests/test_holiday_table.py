@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays import cleanup, deduplication, government, quality, unified
+from daymark.operators.holidays.items import ITEM_KEY
 from daymark.plans.runs import REPORTING_TIME
 from daymark.vocabulary import NATIONAL_HOLIDAYS, STATES
 from tests.support import assert_rows, tuples_of
@@ -58,7 +59,7 @@ def test_the_feed_makes_listed_holidays_national_from_six_states(copies):
 
 
 def test_deduplication_makes_any_holiday_national_from_six_states_or_one_nationwide_copy(copies):
-    merged = deduplication.apply_merges(copies, deduplication.plan_merges(copies, "run"))
+    merged = deduplication.merge_edits(copies, deduplication.plan_merges(copies, "run")).applied_to(copies, ITEM_KEY)
     assert _regions_by_case(merged) == [["ALL"], [",".join(FIVE)], ["ALL"], ["ALL"], ["ALL"]]
 
 

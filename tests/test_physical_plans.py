@@ -65,7 +65,7 @@ def test_nothing_is_gathered_in_one_task_or_compared_pairwise(plan_of, job):
 def test_one_day_of_usage_is_read_alone(spark, awkward, output):
     JOBS["usage_metering_load"](spark, awkward, output)
     day = usage_table(spark, output).read([date(2025, 5, 1)]).where("user_id = 2")
-    assert all("/period=2025-05-01/" in path for path in day.inputFiles())
+    assert all("/part=2025-05-01/" in path for path in day.inputFiles())
     assert day.select("pk", "date_pk").distinct().collect() == [("USER#2", "DATE#2025-05-01")]
 
 
