@@ -35,38 +35,53 @@ def _dates_by_region(store: DataFrame) -> DataFrame:
     )
 
 
-def _with_closed_days(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Add to each request the length of its ``_week`` and the ``_closed`` positions of its scope."""
-    region = F.col("_region")
-    scoped = requests.withColumns(
+def _scoped(requests: DataFrame) -> DataFrame:
+    return requests.withColumns(
         {"_region": F.coalesce("region_code", F.lit(_ANY_REGION)), "_week": workdays.week_length("include_weekends")}
     )
+
+
+def _closed_days(scoped: DataFrame, store: DataFrame, name: str = "_closed") -> DataFrame:
+    """The closed positions of each scope that is asked about and has any holiday."""
+    region = F.col("_region")
     consulted = F.when(region == _ANY_REGION, F.array(region)).otherwise(F.array(region, F.lit(NATIONWIDE)))
-    closed = (
+    return (
         scoped.select(_SCOPE)
         .distinct()
         .withColumn("_filed_under", F.explode(consulted))
         .join(_dates_by_region(store), ["calendar_id", "country", "_filed_under"])
         .groupBy(_SCOPE)
         .agg(F.flatten(F.collect_list("_dates")).alias("_dates"))
-        .select(*_SCOPE, workdays.closed_positions("_dates", F.col("_week")).alias("_closed"))
+        .select(*_SCOPE, workdays.closed_positions("_dates", F.col("_week")).alias(name))
     )
-    return lookup(scoped, closed, _SCOPE)
+
+
+def _with_closed_days(requests: DataFrame, store: DataFrame) -> DataFrame:
+    """Add to each request the length of its ``_week`` and the ``_closed`` positions of its scope."""
+    scoped = _scoped(requests)
+    return lookup(scoped, _closed_days(scoped, store), _SCOPE)
 
 
 def _position(day: Column | str) -> Column:
     return workdays.position_of(day, F.col("_week"))
 
 
+def _origin_and_steps() -> tuple[Column, Column]:
+    """The position that a request counts from, and how many business numbers on its end date lies."""
+    days, forward = F.col("days"), F.col("days") > 0
+    # Backwards, the last business day before the start is already the first step.
+    origin = _position(F.when(forward, F.col("start_date")).otherwise(F.date_sub("start_date", 1)))
+    return origin, F.when(forward, days).otherwise(days + 1)
+
+
 def add_business_days(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Move each validated request's ``start_date`` by its ``days`` and say what was skipped on the way.
 
     The start itself never counts. A holiday on a skipped weekend counts as a weekend day.
     """
     days, forward = F.col("days"), F.col("days") > 0
-    # Backwards, the last business day before the start is already the first step.
-    origin = _position(F.when(forward, F.col("start_date")).otherwise(F.date_sub("start_date", 1)))
-    target = F.col("_origin") - F.col("_passed_at_origin") + F.when(forward, days).otherwise(days + 1)
+    origin, steps = _origin_and_steps()
+    target = F.col("_origin") - F.col("_passed_at_origin") + steps
     at_origin, at_end = F.col("_passed_at_origin"), F.col("_passed_at_end")
     holiday_count = F.abs(at_end - at_origin)
     skipped = F.slice(F.coalesce("_closed", F.array()), F.least(at_origin, at_end) + 1, holiday_count)
@@ -88,6 +103,40 @@ def add_business_days(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def changed_answers(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The accepted requests to add days whose end date differs between two states of the holiday table.
+
+    Each has both end dates, and as its ``cause_date`` the first day of its walk that is closed in only one state.
+    The states are compared scope by scope first, so only requests of scopes that differ are answered at all.
+    """
+    scoped = _scoped(requests)
+    old, new = (F.coalesce(side, F.array()) for side in ("_old", "_new"))
+    differing = (
+        _closed_days(scoped, before, "_old")
+        .join(_closed_days(scoped, after, "_new"), _SCOPE, "full")
+        .where(old != new)
+        .withColumn("_disputed", F.sort_array(F.concat(F.array_except(old, new), F.array_except(new, old))))
+    )
+    origin, steps = _origin_and_steps()
+    answers = lookup(scoped, differing, _SCOPE, "inner").withColumn("_origin", origin)
+    for side in ("old", "new"):
+        answers = (
+            answers.withColumn("_target", workdays.business_number(f"_{side}", "_origin") + steps)
+            .withColumn("_end", evaluated_once(workdays.business_position(f"_{side}", "_target")))
+            .withColumn(f"{side}_end_date", workdays.day_at(F.col("_end"), F.col("_week")))
+        )
+    first_met = workdays.holidays_through("_disputed", "_origin") - (F.col("days") < 0).cast("int")
+    effects = {
+        "shift_days": F.datediff("new_end_date", "old_end_date"),
+        "cause_date": workdays.day_at(F.col("_cause"), F.col("_week")),
+    }
+    return (
+        answers.where("old_end_date != new_end_date")
+        .withColumn("_cause", F.get("_disputed", first_met))
+        .select("request_id", "user_id", "calendar_id", "old_end_date", "new_end_date", *named(effects))
+    )
+
+
 def count_business_days(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Split each validated span, both ends included, into weekend days, holidays and business days."""
     in_week = F.col("_last") - F.col("_before")

@@ -36,13 +36,15 @@ def _given(name: str) -> Column:
     return F.col(name).isNotNull()
 
 
-def _validated(requests: DataFrame, values: Mapping[str, Column], checks: Mapping[str, Column]) -> DataFrame:
+def _validated(
+    requests: DataFrame, values: Mapping[str, Column], checks: Mapping[str, Column], *carried: str
+) -> DataFrame:
     """Parse ``values``, run the ``checks`` on them in order, and blank the values of failed requests."""
-    accepted = F.col("error_code").isNull()
+    accepted = (F.when(F.isnull("error_code"), F.col(name)).alias(name) for name in values)
     return (
         requests.withColumns(dict(values))
         .withColumn("error_code", evaluated_once(first_failure(checks)))
-        .select("request_id", "calendar_id", "error_code", *(F.when(accepted, F.col(v)).alias(v) for v in values))
+        .select("request_id", *carried, "calendar_id", "error_code", *accepted)
     )
 
 
@@ -72,8 +74,8 @@ def _calendar_parameters() -> dict[str, Column]:
     return {**place_parameters(), "include_weekends": holds(F.col("include_weekends"))}
 
 
-def validate_add_requests(requests: DataFrame) -> DataFrame:
-    """Requests to move a start date by a number of business days. Zero days counts as not given."""
+def validate_add_requests(requests: DataFrame, *carried: str) -> DataFrame:
+    """Requests to move a start date by some business days, with any ``carried`` columns. Zero counts as not given."""
     values = {"start_date": parse_date("start_text"), "days": parse_integer("days_text"), **_calendar_parameters()}
     has_days = is_filled("days_text") & ~holds(F.col("days") == 0)
     checks = {
@@ -82,7 +84,7 @@ def validate_add_requests(requests: DataFrame) -> DataFrame:
         "bad_days": F.col("days").between(-MAX_BUSINESS_DAYS, MAX_BUSINESS_DAYS),
         "bad_country": _known_country(),
     }
-    return _validated(of_kind(requests, "add_days"), values, checks)
+    return _validated(of_kind(requests, "add_days"), values, checks, *carried)
 
 
 def validate_span_requests(requests: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from daymark.plans.monitoring.loads import ALARMS
 from daymark.plans.runs import REPORTING_TIME
 from daymark.plans.statements import statement
 from daymark.plans.store.export import read_export
+from daymark.plans.usage.items import USAGE_ITEMS, usage_table
+from daymark.sources.holiday_table import holiday_table
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import read_table, schema_of
+from daymark.sources.tables import read_table
 from daymark.vocabulary import STATES
 from tests.support import Stopped, assert_table, rows_of, run_sql, stopping_at, stored_rows, tuples_of, write_tables
 
@@ -33,9 +35,19 @@ def table(spark, output):
     return lambda name, format="parquet": OutputTable(spark, f"{output}/{name}", format)
 
 
-def _versions(table, name, schema=None):
-    written = table(name)
-    return [sorted(map(repr, rows_of(written.read([write], schema)))) for write in written.writes()]
+@pytest.fixture
+def store(spark, output):
+    return holiday_table(spark, output)
+
+
+@pytest.fixture
+def versions_of(spark, output, table, store):
+    def read_each(name):
+        if versioned := {STORE: store, USAGE_ITEMS: usage_table(spark, output).storage}.get(name):
+            return map(versioned.read, versioned.versions())
+        return (table(name).read([write]) for write in table(name).writes())
+
+    return lambda name: [sorted(map(repr, rows_of(rows))) for rows in read_each(name)]
 
 
 def _total(rows, column):
@@ -55,6 +67,7 @@ def _total(rows, column):
         ("usage_table_upkeep", "upkeep_reports"),
         ("monthly_billing", "invoices"),
         ("monitored_load_workflow", "alerts"),
+        ("holiday_change_impact", "answer_notices"),
     ],
 )
 def test_a_stopped_run_resumes_to_the_same_result(run, awkward, output, job, stop_before):
@@ -78,13 +91,13 @@ def test_a_stopped_run_resumes_to_the_same_result(run, awkward, output, job, sto
         ("quick_store_repair", STORE),
         ("country_purge", STORE),
         ("zone_seed_load", "zone_store"),
-        ("usage_metering_load", "usage_items/periods"),
+        ("usage_metering_load", USAGE_ITEMS),
     ],
 )
-def test_a_second_run_over_the_result_changes_no_item(run, table, job, name):
+def test_a_second_run_over_the_result_changes_no_item(run, versions_of, job, name):
     run(job)
     run(job, run_time=NEXT_DAY)
-    first, second = _versions(table, name, schema_of(STORE) if name == STORE else None)
+    first, second = versions_of(name)
     assert first == second != []
 
 
@@ -119,19 +132,19 @@ def test_weekly_refresh_asks_for_approval_of_each_review(run, table):
     assert table("metrics").log().count() == 6 * report.where("store_items > 0").count()
 
 
-def test_a_failed_load_is_reported_and_stops_the_later_stages(run, table):
+def test_a_failed_load_is_reported_and_stops_the_later_stages(run, table, store):
     with stopping_at(STORE), pytest.raises(Stopped):
         run("unified_refresh_workflow")
     notices = rows_of(table("notices").log())
     told = {(row["notice"], json.loads(row["details"])["error"]) for row in notices}
     assert told == {("failure", f"Stopped: {STORE}")}
-    assert not table(STORE).writes() and not table("deduplication_plans").writes()
+    assert not store.versions() and not table("deduplication_plans").writes()
 
 
-def test_unified_load_stamps_its_items_and_logs_its_counters(run, table):
+def test_unified_load_stamps_its_items_and_logs_its_counters(run, table, store):
     outcomes = dict(run("unified_holiday_etl").groupBy("outcome").count().collect())
-    (write,) = table(STORE).writes()
-    stamped = table(STORE).latest().where(F.col("etl_run_id") == write.label)
+    (version,) = store.versions()
+    stamped = store.latest().where(F.col("etl_run_id") == version.label)
     assert stamped.count() == outcomes["new"] + outcomes["updated"]
     log = table("run_log").log()
     assert _total(log, "counters.transformed") == sum(outcomes.values())
@@ -140,7 +153,7 @@ def test_unified_load_stamps_its_items_and_logs_its_counters(run, table):
     assert _total(table("metrics").log().where("metric_name = 'NewRecords'"), "metric_value") == outcomes["new"]
 
 
-def test_government_load_accounts_for_every_source_and_adds_nothing_twice(run, table, awkward):
+def test_government_load_accounts_for_every_source_and_adds_nothing_twice(run, table, store, awkward):
     loaded = run("government_feed_load").count()
     sources = [file for file in stored_rows(awkward, "source_files") if file["file_kind"].endswith("_csv")]
     report = table("source_reports").log()
@@ -150,7 +163,7 @@ def test_government_load_accounts_for_every_source_and_adds_nothing_twice(run, t
     assert problems >= {"bad_label", "no_date_column", "no_name_column", "short_record", "bad_date", "too_old"}
     again = run("government_feed_load", run_time=NEXT_DAY)
     assert tuples_of(again.groupBy("outcome").count()) == [("replaced", loaded)]
-    assert table(STORE).latest().where(F.col("last_updated") == NEXT_DAY).count() == loaded
+    assert store.latest().where(F.col("last_updated") == NEXT_DAY).count() == loaded
 
 
 def test_landing_keeps_documents_and_stages_only_clean_batches(run, table, spark, awkward):
@@ -164,23 +177,23 @@ def test_landing_keeps_documents_and_stages_only_clean_batches(run, table, spark
     assert table("unreadable_files").log().count() > 0
 
 
-def test_the_catalog_keeps_fields_that_no_document_has_any_more(run, table, spark, make_source, output):
+def test_the_catalog_keeps_fields_that_no_document_has_any_more(run, table, versions_of, spark, make_source, output):
     drift = run("raw_schema_drift")
     assert table("missing_fields").log().count() == drift.where("drift = 'missing'").count() > 0
     JOBS["raw_schema_drift"](spark, make_source(), output)
-    first, second = _versions(table, "schema_catalog")
+    first, second = versions_of("schema_catalog")
     assert first == second and len(first) == drift.count()
 
 
-def test_a_dry_run_lists_issues_and_leaves_the_table_alone(run, table, awkward):
+def test_a_dry_run_lists_issues_and_leaves_the_table_alone(run, table, store, awkward):
     assert run("store_cleanup", dry_run=True).count() == len(stored_rows(awkward, STORE))
     assert table("cleanup_issues").log().count() > 0
-    assert not table(STORE).writes()
+    assert not store.versions()
 
 
-def test_a_cleanup_marks_what_it_stamps_and_is_audited_once(run, table):
+def test_a_cleanup_marks_what_it_stamps_and_is_audited_once(run, table, store):
     run("store_cleanup")
-    marked = table(STORE).latest().where("updated_by = 'store_cleanup'")
+    marked = store.latest().where("updated_by = 'store_cleanup'")
     assert tuples_of(marked.select("last_updated").distinct()) == [(REPORTING_TIME,)]
     assert run("cleanup_audit_report").count() == table("cleanup_audit").log().count()
 
@@ -260,12 +273,12 @@ def test_input_that_arrived_since_an_identical_call_is_loaded(spark, tmp_path, o
     assert tuples_of(loaded, "holiday_name", "outcome") == [("First", "kept"), ("Second", "inserted")]
 
 
-def test_a_change_to_a_table_that_a_job_does_not_read_starts_no_new_run(spark, make_source, output, table):
+def test_a_change_to_a_table_that_a_job_does_not_read_starts_no_new_run(spark, make_source, output, store):
     folder = make_source(holiday_feed=[_record(1, "First")])
     for _ in range(2):
         JOBS["holiday_store_upsert"](spark, folder, output)
         Path(folder, "usage_events.parquet").touch()
-    assert len(table(STORE).writes()) == 1
+    assert len(store.versions()) == 1
 
 
 @pytest.mark.parametrize(
