@@ -29,6 +29,11 @@ LONGEST_GAP = timedelta(days=30)
 # The types of run whose error alarm goes off sooner than that of loads, and at how many errors a period.
 ERROR_THRESHOLDS = {"government_fetch": 3}
 
+JOB_TOTALS = (
+    "calendar_id bigint, run_type string, first_run timestamp, last_run timestamp, last_success timestamp, "
+    "runs_since bigint"
+)
+
 _SUMMED_COUNTERS = ("extracted", "new_records", "updated_records", "duplicates_prevented", "errors")
 
 
@@ -143,20 +148,34 @@ def success_gaps(runs: DataFrame, as_of: datetime, longest: timedelta = LONGEST_
     )
 
 
-def since_last_success(runs: DataFrame) -> DataFrame:
-    """Each job's runs from its latest success on, or all if it has none; earlier ones can be forgotten."""
-    latest = runs.where(succeeded()).groupBy(JOB).agg(F.max("start_time").alias("last_success"))
-    return lookup(runs, latest, JOB).where(~holds(F.col("start_time") < F.col("last_success")))
-
+def advanced_totals(runs: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``JOB_TOTALS`` of the jobs that have new ``runs``, but for counting those in ``runs_since``.
 
-def job_status(recent_runs: DataFrame, now: Column, longest: timedelta = LONGEST_GAP) -> DataFrame:
-    """From the runs ``since_last_success``: when each job is due, and whether that time has passed."""
-    last_success = F.col("last_success")
-    return (
-        recent_runs.groupBy(*JOB, last_success)
-        .agg(
-            F.count_if(~holds(F.col("start_time") <= last_success)).alias("runs_since"),
-            shifted(F.min("start_time"), longest).alias("due_at"),
-        )
-        .withColumn("overdue", now > F.col("due_at"))
+    A newer success starts that count afresh. If runs after it were known already, the job ``needs_recount`` of those.
+    """
+    start, known = F.col("start_time"), F.col("known")
+    success = F.when(succeeded(), start)
+    news = runs.groupBy(JOB).agg(F.min(start).alias("first"), F.max(start).alias("last"), F.max(success).alias("success"))
+    is_newer = F.isnotnull("success") & ~holds(F.col("success") <= known["last_success"])
+    return news.join(totals.select(*JOB, F.struct("*").alias("known")), JOB, "left").select(
+        *JOB,
+        F.least("first", known["first_run"]).alias("first_run"),
+        F.greatest("last", known["last_run"]).alias("last_run"),
+        F.greatest("success", known["last_success"]).alias("last_success"),
+        or_zero(F.when(~is_newer, known["runs_since"])).alias("runs_since"),
+        (is_newer & holds(F.col("success") < known["last_run"])).alias("needs_recount"),
     )
+
+
+def with_runs_counted(totals: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to each job's ``runs_since`` those of the runs that started after its last success, or all without one."""
+    dated = lookup(runs, totals.select(*JOB, "last_success"), JOB, "inner")
+    counts = dated.where(~holds(F.col("start_time") <= F.col("last_success"))).groupBy(JOB).count()
+    return totals.join(counts, JOB, "left").withColumn("runs_since", F.col("runs_since") + or_zero("count")).drop("count")
+
+
+def job_status(totals: DataFrame, longest: timedelta = LONGEST_GAP) -> DataFrame:
+    """From the ``JOB_TOTALS``: when each job is due, and whether the latest run of any job lies after that."""
+    due_at = shifted(F.coalesce("last_success", "first_run"), longest)
+    overdue = totals.agg(F.max("last_run")).scalar() > due_at
+    return totals.select(*JOB, "last_success", "runs_since", due_at.alias("due_at"), overdue.alias("overdue"))

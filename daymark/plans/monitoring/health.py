@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark.operators.monitoring import alarms, anomalies, metrics, run_log
 from daymark.plans.runs import REPORTING_TIME
 from daymark.sources.tables import read_history
+from daymark.streaming.progress import read_stream_progress
 
 
 def metric_rollup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -36,8 +37,13 @@ def etl_run_history(
     since: datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """The run log by job type, status and day, with counters and durations; all of it unless narrowed."""
+    """The run log by job type, status and day, with counters and durations; all of it unless narrowed.
+
+    The micro-batches that streams have logged in ``output`` count as runs of no calendar.
+    """
     runs = read_history(spark, source, "etl_runs", output)
+    if output:
+        runs = runs.unionByName(read_stream_progress(spark, output).select(runs.columns))
     return run_log.daily_history(run_log.select_runs(runs, run_type, status, since))
 
 

@@ -10,11 +10,10 @@ from daymark.operators.holidays.feed import check_records, with_item_keys
 from daymark.operators.holidays.items import ITEM_KEY, PARTITION, STORE
 from daymark.operators.keyed import restriction_to
 from daymark.session import in_parallel
-from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import SCHEMAS, read_table, schema_of
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, batch_label, computed_once
+from daymark.streaming.sinks import BatchLog, LiveTable, batch_label, computed_once
 
 SAME_HOLIDAY = ["calendar_id", "country", "holiday_date", "holiday_name", "regions"]
 
@@ -38,8 +37,8 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
 
     Unusable records go to ``invalid_records``. The state is one key per distinct holiday.
     """
-    passed = OutputTable(feed.sparkSession, f"{output}/distinct_holidays")
-    invalid = OutputTable(feed.sparkSession, f"{output}/invalid_records")
+    passed = BatchLog(feed.sparkSession, f"{output}/distinct_holidays")
+    invalid = BatchLog(feed.sparkSession, f"{output}/invalid_records")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
@@ -55,7 +54,7 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
         .dropDuplicates([*SAME_HOLIDAY, "_invalid_id"])
         .drop("_invalid_id")
     )
-    return StreamingJob(first_seen, pass_on)
+    return StreamingJob("holiday_dedup", first_seen, pass_on)
 
 
 def stream_holiday_dedup(
@@ -63,7 +62,7 @@ def stream_holiday_dedup(
 ) -> DataFrame:
     """Each distinct holiday of the feed once, after streaming all its records."""
     output = replay(spark, source, "holiday_feed", F.col("record_id"), pass_on_new_holidays, output, batches, _COLUMNS)
-    return OutputTable(spark, f"{output}/distinct_holidays").log()
+    return BatchLog(spark, f"{output}/distinct_holidays").log()
 
 
 def live_store(spark: SparkSession, output: str) -> LiveTable:
@@ -78,7 +77,7 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
     """
     table = live_store(feed.sparkSession, output)
     logs = ("received_records", "invalid_records", "merge_effects")
-    received, invalid, effects = (OutputTable(feed.sparkSession, f"{output}/{log}") for log in logs)
+    received, invalid, effects = (BatchLog(feed.sparkSession, f"{output}/{log}") for log in logs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
@@ -91,7 +90,7 @@ def merge_into_store(feed: DataFrame, output: str, store: DataFrame) -> Streamin
         )
         table.update(revisions.revised_items(applied, found), batch_id, initial=store)
 
-    return StreamingJob(check_records(feed.select(_COLUMNS)), merge)
+    return StreamingJob("holiday_merge", check_records(feed.select(_COLUMNS)), merge)
 
 
 def stream_holiday_merge(
@@ -103,7 +102,7 @@ def stream_holiday_merge(
         return merge_into_store(feed, folder, read_table(spark, source, STORE))
 
     output = replay(spark, source, "holiday_feed", F.col("record_id"), merge, output, batches, _COLUMNS)
-    effects = OutputTable(spark, f"{output}/merge_effects").log()
+    effects = BatchLog(spark, f"{output}/merge_effects").log()
     totals = effects.groupBy(ITEM_KEY).agg(*(F.sum(name).alias(name) for name in revisions.EFFECTS))
     items = live_store(spark, output).read()
     return items.select(*ITEM_KEY, *revisions.REVISABLE, "item_version").join(totals, ITEM_KEY)

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.functions.instants import EPOCH
 from daymark.session import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -32,14 +35,24 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def with_watermark(rows: DataFrame, instant: str, delay: timedelta, name: str) -> DataFrame:
+    """Add the column ``name``, which follows ``instant`` and carries the watermark.
+
+    Spark's watermark starts at 1970 and would drop anything older, so such rows count as just after that.
+    """
+    clock = F.greatest(instant, F.lit(EPOCH + timedelta(seconds=1)))
+    return rows.withColumn(name, clock).withWatermark(name, f"{delay.total_seconds():.6f} seconds")
+
+
 class StreamingJob(NamedTuple):
     """A stream of rows, and what to do with each micro-batch of it."""
 
+    name: str
     rows: DataFrame
     handle: Callable[[DataFrame, int], object]
     output_mode: str = "append"
 
-    def start(self, checkpoint: str, **trigger) -> StreamingQuery:
+    def start(self, checkpoint: str, query_name: str | None = None, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -48,4 +61,5 @@ class StreamingJob(NamedTuple):
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle_and_tidy)
         with _defaults(self.rows.sparkSession, STATE_SETTINGS):
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
+            triggered = writer.trigger(**trigger) if trigger else writer
+            return triggered.start(queryName=query_name, checkpointLocation=checkpoint)

@@ -1,5 +1,6 @@
 """Streaming jobs that watch the service: dashboard statistics, error alarms and overdue jobs."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from daymark.functions.columns import holds, translate
 from daymark.functions.instants import DAY, FIVE_MINUTES, HOUR, period_number, period_start, shifted, start_of_period
 from daymark.operators.monitoring import alarms, metrics, run_log
 from daymark.operators.usage.calls import is_server_error
-from daymark.session import in_parallel
+from daymark.session import in_parallel, materialize
 from daymark.sources.outputs import OutputTable
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, replay
-from daymark.streaming.sinks import LiveTable, batch_label, computed_once
+from daymark.streaming.sinks import BatchLog, LiveTable, batch_label, computed_once
 from daymark.streaming.usage import ALLOWED_DELAY, replay_calls
 
 # The period at which dashboards show a metric, where it is not five minutes.
@@ -52,7 +53,8 @@ def keep_dashboard_statistics(points: DataFrame, output: str, lateness: timedelt
         with computed_once(batch) as changes:
             table.update(changes, batch_id)
 
-    return StreamingJob(metrics.with_mean(samples.groupBy(*table.keys).agg(*metrics.statistics())), refresh, "update")
+    statistics = metrics.with_mean(samples.groupBy(*table.keys).agg(*metrics.statistics()))
+    return StreamingJob("metric_rollup", statistics, refresh, "update")
 
 
 def stream_metric_rollup(
@@ -77,17 +79,18 @@ class ErrorAlarms:
     _PROGRESS = "first_open bigint"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.log = OutputTable(spark, f"{output}/alarm_log")
-        self._errors = OutputTable(spark, f"{output}/recent_errors")
-        self._progress = OutputTable(spark, f"{output}/progress")
+        self.log = BatchLog(spark, f"{output}/alarm_log")
+        self._errors = BatchLog(spark, f"{output}/recent_errors")
+        self._progress = BatchLog(spark, f"{output}/progress")
 
     def watch(self, events: DataFrame) -> StreamingJob:
         """The job that logs each change of state as soon as it is certain."""
-        return StreamingJob(events.select(*self.COLUMNS), self._advance)
+        return StreamingJob("error_alarms", events.select(*self.COLUMNS), self._advance)
 
     def finish(self) -> DataFrame:
         """Declare the stream ended, so that the open periods are judged too, and return the whole log."""
-        self._log_changes(self._errors.latest(self._ERRORS), self._progress.latest(self._PROGRESS), None, "end")
+        changes = self._changes(self._errors.latest(self._ERRORS), self._progress.latest(self._PROGRESS), None)
+        OutputTable(self.log.spark, self.log.path).store(changes, "end")
         return self.log.log()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,10 +109,10 @@ class ErrorAlarms:
             lambda: self._errors.write(errors.distinct(), label),
             lambda: self._progress.write(progress.agg(F.max("first_open").alias("first_open")), label),
         )
-        self._log_changes(recent, before, after, label)
+        self.log.store(self._changes(recent, before, after), label)
 
-    def _log_changes(self, errors: DataFrame, before: DataFrame | None, after: DataFrame | None, label: str) -> None:
-        """Log the changes in the periods that were open ``before`` and no longer are ``after``."""
+    def _changes(self, errors: DataFrame, before: DataFrame | None, after: DataFrame | None) -> DataFrame:
+        """The changes in the periods that were open ``before`` and no longer are ``after``."""
         period = F.col("period")
         counts = errors.groupBy("endpoint", period).count()
         changes = alarms.state_changes(counts, ["endpoint"], ERROR_ALARM_THRESHOLD, ERROR_ALARM_PERIODS)
@@ -119,7 +122,7 @@ class ErrorAlarms:
             changes = changes.where(period < after.scalar())
         changed_at = start_of_period(period + 1, FIVE_MINUTES).alias("changed_at")
         server_errors = F.col("count").alias("server_errors")
-        self.log.write(changes.select("endpoint", changed_at, "new_state", server_errors), label)
+        return changes.select("endpoint", changed_at, "new_state", server_errors)
 
 
 def stream_error_alarms(
@@ -136,18 +139,26 @@ def stream_error_alarms(
 def keep_job_status(runs: DataFrame, output: str) -> StreamingJob:
     """Keep ``job_status`` current. The latest run of any job is the clock, so silent jobs fall due too.
 
-    Only each job's runs since its last success are carried along, which is all a late run can affect.
+    A batch adds to the ``job_totals`` of the jobs that it has runs of. Only a success that arrives after later
+    runs of its job calls for a recount, and then only the ``seen_runs`` since that success are opened.
     """
-    recent_runs, status = (OutputTable(runs.sparkSession, f"{output}/{name}") for name in ("recent_runs", "job_status"))
+    spark = runs.sparkSession
+    seen, status = (BatchLog(spark, f"{output}/{name}") for name in ("seen_runs", "job_status"))
+    totals = LiveTable(spark, f"{output}/job_totals", run_log.JOB, run_log.JOB_TOTALS)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        carried = recent_runs.latest(batch.schema, before=label)
-        known = batch if carried is None else carried.union(batch)
-        recent = recent_runs.write(run_log.since_last_success(known), label)
-        status.write(run_log.job_status(recent, now=recent.agg(F.max("start_time")).scalar()), label)
-
-    return StreamingJob(runs.select(*run_log.JOB, "start_time", "run_status"), refresh)
+        arrived = seen.append_arrivals(batch.withColumn("arrival", period_number("start_time", HOUR)), label)
+        jobs = materialize(run_log.advanced_totals(arrived, totals.read_or_empty(batch_id)), "job-totals")
+        overtaken = jobs.where("needs_recount")
+        since = overtaken.agg(F.min(period_number("last_success", HOUR))).first()[0]
+        if since is not None:
+            earlier = seen.read(seen.arrived([since, math.inf], before=label), arrived.schema)
+            arrived = arrived.unionByName(earlier.join(overtaken, run_log.JOB, "left_semi"))
+        totals.update(run_log.with_runs_counted(jobs.drop("needs_recount"), arrived), batch_id)
+        status.store(run_log.job_status(totals.read(batch_id + 1)), label)
+
+    return StreamingJob("overdue_jobs", runs.select(*run_log.JOB, "start_time", "run_status"), refresh)
 
 
 def stream_overdue_jobs(

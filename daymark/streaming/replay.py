@@ -1,15 +1,19 @@
 """Feeding a stored table to a streaming job in the order its rows arrived."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.operators.tallies import union_all
 from daymark.session import scratch_folder
 from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import input_path, read_table
+from daymark.sources.tables import input_path, read_table, revisions_of
 from daymark.streaming.jobs import StreamingJob
+from daymark.streaming.progress import ProgressLog
 
 BATCHES = 3
 
@@ -18,48 +22,98 @@ _QUANTILE_ERROR = 0.01
 DefineJob = Callable[[DataFrame, str], StreamingJob]
 
 
-def _waiting_deliveries(rows: DataFrame, arrival: Column, batches: int, folder: str) -> list[str]:
-    """Cut the rows, once, into folders of consecutive arrival, and return those not yet delivered."""
-    deliveries = OutputTable(rows.sparkSession, folder)
-    if not deliveries.writes():
-        order = arrival.cast("double")
-        arrivals, shares = rows.select(order.alias("arrival")), [number / batches for number in range(1, batches)]
-        bounds = arrivals.approxQuantile("arrival", shares, _QUANTILE_ERROR) if shares else []
-        number = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
-        numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), len(str(batches)), "0"))
-        deliveries.write(numbered, "all", partition_by=["delivery"])
-    return filesystem.find(rows.sparkSession, f"{deliveries.writes()[-1].folder}/delivery=*")
-
-
-def _stream(rows: DataFrame, waiting: list[str], inbox: str, define_job: DefineJob, output: str) -> None:
-    """Run the job until it has handled the deliveries that are ``waiting`` and those already in the ``inbox``."""
-    spark = rows.sparkSession
-    if not waiting and not filesystem.find(spark, f"{inbox}/*"):
-        # An empty table still makes one batch, so that the job's tables come to exist.
-        rows.limit(0).write.parquet(f"{inbox}/empty")
-
-    def deliver_next() -> None:
-        if waiting:
-            delivery = waiting.pop(0)
-            filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
-
-    deliver_next()
-    job = define_job(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"), output)
-
-    def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
-        job.handle(batch, batch_id)
-        deliver_next()
+def state_of(spark: SparkSession, source: str, *tables: str) -> str:
+    """What identifies the content of some input tables."""
+    revisions = [len(revisions_of(spark, source, table)) for table in tables]
+    return f"{filesystem.fingerprint(spark, [input_path(source, table) for table in tables])}-{sum(revisions)}"
+
+
+@dataclass(frozen=True)
+class Recording:
+    """Stored ``rows`` with the order of their ``arrival``, and a function that tells whether they are still the same.
+
+    Any ``closing`` rows come after all others, in a batch of their own.
+    """
 
-    query = job._replace(handle=handle_and_deliver).start(f"{output}/checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    name: str
+    rows: DataFrame
+    arrival: Column
+    state: Callable[[], str]
+    closing: DataFrame | None = None
+
+    def replay(self, define_job: DefineJob, output: str | None = None, batches: int = BATCHES) -> str:
+        """Stream the rows through a job in about equal batches, and return the job's output folder.
+
+        They are cut by arrival into deliveries, each of as many files as it takes. These are moved one by one
+        into the folder that the stream watches, at the end of a batch, when the stream is not looking and so
+        cannot see half of one. All this happens in the shared folder, and a replay that runs through removes its
+        copy of the rows.
+
+        Given an ``output``, the stream logs its progress there, and calling again resumes it. If the rows have
+        changed since, that is refused.
+        """
+        if batches < 1:
+            raise ValueError("A stream needs at least one batch.")
+        spark = self.rows.sparkSession
+        staging = own_staging = scratch_folder(spark, "replay")
+        progress = OutputTable(spark, f"{output}/replay") if output else None
+        if progress:
+            state = self.state()
+            note = spark.range(1, numPartitions=1).select(F.lit(state).alias("state"), F.lit(staging).alias("staging"))
+            begun_with, staging = progress.write(note, "begun").first()
+            if begun_with != state:
+                raise RuntimeError(f"{self.name} has changed since its replay into {output} began. Use a new folder.")
+            if progress.writes()[-1].label == "ended":
+                return output
+
+        output = output or scratch_folder(spark, "stream")
+        waiting = self._waiting_deliveries(batches, f"{staging}/cut")
+        self._stream(waiting, f"{staging}/inbox", define_job, output, is_logged=bool(progress))
+        if progress:
+            progress.store(note, "ended")
+        if staging == own_staging:
+            filesystem.remove(spark, own_staging)
+        return output
+
+    def _waiting_deliveries(self, batches: int, folder: str) -> list[str]:
+        """Cut the rows, once, into folders of consecutive arrival, and return those not yet delivered."""
+        deliveries = OutputTable(self.rows.sparkSession, folder)
+        if not deliveries.writes():
+            order, shares = self.arrival.cast("double"), [number / batches for number in range(1, batches)]
+            arrivals = self.rows.select(order.alias("arrival"))
+            bounds = arrivals.approxQuantile("arrival", shares, _QUANTILE_ERROR) if shares else []
+            numbered = self.rows.withColumn("delivery", sum(((order > bound).cast("int") for bound in bounds), F.lit(0)))
+            if self.closing is not None:
+                numbered = union_all(numbered, self.closing.withColumn("delivery", F.lit(batches)))
+            padded = F.lpad(F.col("delivery").cast("string"), len(str(batches)), "0")
+            deliveries.store(numbered.withColumn("delivery", padded), "all", partition_by=["delivery"])
+        return filesystem.find(self.rows.sparkSession, f"{deliveries.writes()[-1].folder}/delivery=*")
+
+    def _stream(self, waiting: list[str], inbox: str, define_job: DefineJob, output: str, is_logged: bool) -> None:
+        """Run the job until it has handled the deliveries that are ``waiting`` and those already in the ``inbox``."""
+        spark = self.rows.sparkSession
+        if not waiting and not filesystem.find(spark, f"{inbox}/*"):
+            # An empty table still makes one batch, so that the job's tables come to exist.
+            self.rows.limit(0).write.parquet(f"{inbox}/empty")
+
+        def deliver_next() -> None:
+            if waiting:
+                delivery = waiting.pop(0)
+                filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
 
+        deliver_next()
+        job = define_job(spark.readStream.schema(self.rows.schema).parquet(f"{inbox}/*"), output)
+
+        def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
+            job.handle(batch, batch_id)
+            deliver_next()
 
-def _state_of(spark: SparkSession, source: str, table: str) -> str:
-    versions = OutputTable(spark, f"{source}/{table}").writes()
-    return f"{filesystem.fingerprint(spark, [input_path(source, table)])}-{len(versions)}"
+        with ProgressLog(spark, output, job.name) if is_logged else nullcontext() as log:
+            query = job._replace(handle=handle_and_deliver).start(f"{output}/checkpoint", log and log.query_name)
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
 
 
 def replay(
@@ -72,33 +126,6 @@ def replay(
     batches: int = BATCHES,
     columns: Sequence[Column | str] = ("*",),
 ) -> str:
-    """Stream an input table through a job in about equal batches, and return the job's output folder.
-
-    The ``columns`` that the job needs, with their declared types, are cut by ``arrival`` into deliveries,
-    each of as many files as it takes. These are moved one by one into the folder that the stream watches,
-    at the end of a batch, when the stream is not looking and so cannot see half of one. All this happens in
-    the shared folder, and a replay that runs through removes its copy of the table.
-
-    Calling again with the same ``output`` resumes. If the table has changed since, that is refused.
-    """
-    if batches < 1:
-        raise ValueError("A stream needs at least one batch.")
+    """Replay the ``columns`` of an input table that a job needs, with their declared types, as a ``Recording``."""
     rows = read_table(spark, source, table).select(*columns)
-    staging = own_staging = scratch_folder(spark, f"replay-{table}")
-    progress = OutputTable(spark, f"{output}/replay") if output else None
-    if progress:
-        state = _state_of(spark, source, table)
-        note = spark.range(1, numPartitions=1).select(F.lit(state).alias("state"), F.lit(staging).alias("staging"))
-        begun_with, staging = progress.write(note, "begun").first()
-        if begun_with != state:
-            raise RuntimeError(f"{table} has changed since it was first replayed into {output}. Use a new folder.")
-        if progress.writes()[-1].label == "ended":
-            return output
-
-    output = output or scratch_folder(spark, f"stream-{table}")
-    _stream(rows, _waiting_deliveries(rows, arrival, batches, f"{staging}/cut"), f"{staging}/inbox", define_job, output)
-    if progress:
-        progress.store(note, "ended")
-    if staging == own_staging:
-        filesystem.remove(spark, own_staging)
-    return output
+    return Recording(table, rows, arrival, lambda: state_of(spark, source, table)).replay(define_job, output, batches)

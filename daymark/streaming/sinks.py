@@ -1,22 +1,63 @@
-"""Tables that micro-batches write to exactly once."""
+"""Tables that micro-batches write to exactly once, at a cost that does not grow with the number of batches."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.operators.keyed import last_per_key, upsert
 from daymark.operators.tallies import union_all
-from daymark.sources.outputs import OutputTable, Schema
+from daymark.sources import filesystem
+from daymark.sources.outputs import OutputTable, Schema, Write
 
-_WHOLE = "-whole"
+Restriction = Callable[[DataFrame], DataFrame]
+
+_BATCH = "batch-"
 
 
 def batch_label(batch_id: int) -> str:
     """The label under which a micro-batch writes."""
-    return f"batch-{batch_id}"
+    return f"{_BATCH}{batch_id}"
+
+
+class BatchLog(OutputTable):
+    """An output table that every micro-batch writes to, under its ``batch_label``.
+
+    A write's folder follows from the number of its batch, so no batch has to list the earlier ones.
+    """
+
+    def locate(self, label: str) -> tuple[Write, bool]:
+        """The batch's finished write, or else the place for its next attempt."""
+        number = int(label.removeprefix(_BATCH)) + 1
+        for attempt in count():
+            write = Write(number, label, f"{self.path}/{number:09d}.{label}.{attempt}")
+            is_finished = filesystem.exists(self.spark, f"{write.folder}/_SUCCESS")
+            if is_finished or not filesystem.exists(self.spark, write.folder):
+                return write, is_finished
+
+    def writes(self, before: str | None = None) -> Sequence[Write]:
+        """All finished writes, or those ``before`` a batch, which are looked up only as they are used."""
+        return super().writes() if before is None else _EarlierWrites(self, range(int(before.removeprefix(_BATCH))))
+
+
+@dataclass(frozen=True)
+class _EarlierWrites(Sequence):
+    log: BatchLog
+    batches: range
+
+    def __len__(self) -> int:
+        return len(self.batches)
+
+    def __getitem__(self, place: int | slice) -> Write | Sequence[Write]:
+        if isinstance(place, slice):
+            return _EarlierWrites(self.log, self.batches[place])
+        write, is_finished = self.log.locate(batch_label(self.batches[place]))
+        if not is_finished:
+            raise FileNotFoundError(f"{self.log.path} lacks {write.label}. Does the checkpoint belong to it?")
+        return write
 
 
 @contextmanager
@@ -38,7 +79,8 @@ class LiveTable:
     """A keyed table that is current after every batch without being rewritten by each.
 
     A batch writes the rows it changed, and readers lay those over the last whole copy. The first
-    batch, and every ``rewrite_every``-th after it, writes such a copy.
+    batch, and every ``rewrite_every``-th after it, writes such a copy. A row that no longer meets the
+    condition ``is_live`` is gone for readers at once, and from the next whole copy.
     """
 
     spark: SparkSession
@@ -46,9 +88,7 @@ class LiveTable:
     keys: Sequence[str]
     schema: Schema = None
     rewrite_every: int = 16
-
-    def _label(self, batch_id: int) -> str:
-        return batch_label(batch_id) + ("" if batch_id % self.rewrite_every else _WHOLE)
+    is_live: str = "true"
 
     def _merged(self, whole: DataFrame, later: Sequence[DataFrame]) -> DataFrame:
         if len(later) == 1:
@@ -56,29 +96,31 @@ class LiveTable:
         changes = union_all(*(rows.withColumn("_order", F.lit(place)) for place, rows in enumerate(later)))
         return upsert(whole, last_per_key(changes, self.keys, ["_order"]).drop("_order"), self.keys)
 
-    def read(
-        self, before_batch: int | None = None, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame | None:
+    def read(self, before_batch: int | None = None, restrict: Restriction = lambda rows: rows) -> DataFrame | None:
         """The table as it is now or as a batch found it; None until the first batch has written.
 
         ``restrict`` may pick some of its keys, and does so before the changes are laid over the whole copy.
         """
-        table = OutputTable(self.spark, self.path)
-        writes = table.writes(None if before_batch is None else self._label(before_batch))
+        log = BatchLog(self.spark, self.path)
+        writes = log.writes(None if before_batch is None else batch_label(before_batch))
         if not writes:
             return None
-        start = max(place for place, write in enumerate(writes) if write.label.endswith(_WHOLE))
-        whole = restrict(table.read([writes[start]], self.schema))
-        later = [restrict(table.read([write], whole.schema)) for write in writes[start + 1 :]]
-        return self._merged(whole, later) if later else whole
+        copy, *changes = writes[(len(writes) - 1) // self.rewrite_every * self.rewrite_every :]
+        whole = restrict(log.read([copy], self.schema))
+        later = [restrict(log.read([write], whole.schema)) for write in changes]
+        return self._merged(whole, later).where(self.is_live) if later else whole
+
+    def read_or_empty(self, before_batch: int | None = None, restrict: Restriction = lambda rows: rows) -> DataFrame:
+        """As ``read``, but no rows of the declared schema until the first batch has written."""
+        rows = self.read(before_batch, restrict)
+        return self.spark.read.schema(self.schema).parquet() if rows is None else rows
 
     def update(self, changes: DataFrame, batch_id: int, initial: DataFrame | None = None) -> None:
         """Apply a batch's changes, one row per key. ``initial`` is what the table holds before the first."""
-        label = self._label(batch_id)
-        if label.endswith(_WHOLE):
+        if batch_id % self.rewrite_every == 0:
             found = self.read(batch_id) if batch_id else initial
-            changes = changes if found is None else self._merged(found, [changes])
-        OutputTable(self.spark, self.path).write(changes, label)
+            changes = (changes if found is None else self._merged(found, [changes])).where(self.is_live)
+        BatchLog(self.spark, self.path).store(changes, batch_label(batch_id))
 
 
 @dataclass(frozen=True)

@@ -16,11 +16,10 @@ from daymark.operators.usage.metering import RETENTION_DAYS
 from daymark.operators.usage.token_bucket import ARRIVAL_ORDER, throttle_arrivals, whole_tokens
 from daymark.operators.usage.usage_plan import STANDARD_PLAN, UsagePlan
 from daymark.session import in_parallel
-from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import SCHEMAS, schema_of
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, DefineJob, replay
-from daymark.streaming.sinks import LiveTable, LiveTotals, batch_label
+from daymark.streaming.sinks import BatchLog, LiveTable, LiveTotals, batch_label
 
 # A call that is collected within this time of its end is on time.
 ALLOWED_DELAY = timedelta(hours=1)
@@ -45,7 +44,7 @@ def replay_calls(
     return replay(spark, source, "usage_events", F.col("received_at"), define_job, output, batches, columns)
 
 
-def _append_new_calls(log: OutputTable, batch: DataFrame, batch_id: int) -> DataFrame:
+def _append_new_calls(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
     return log.append_unseen(batch, batch_label(batch_id), "event_id", arrival_minute())
 
 
@@ -58,7 +57,7 @@ def usage_counters(spark: SparkSession, output: str) -> LiveTotals:
 
 def keep_usage_counters(events: DataFrame, output: str) -> StreamingJob:
     """Keep each user's calls, bytes and last call per UTC day and month, counting every call once."""
-    counted = OutputTable(events.sparkSession, f"{output}/counted_calls")
+    counted = BatchLog(events.sparkSession, f"{output}/counted_calls")
     counters = usage_counters(events.sparkSession, output)
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +73,7 @@ def keep_usage_counters(events: DataFrame, output: str) -> StreamingJob:
         )
         counters.update(increments, batch_id)
 
-    return StreamingJob(events.select(_COUNTED_COLUMNS), count)
+    return StreamingJob("usage_counters", events.select(_COUNTED_COLUMNS), count)
 
 
 def stream_usage_counters(
@@ -105,7 +104,7 @@ def route_by_delay(events: DataFrame, output: str) -> StreamingJob:
     count each once.
     """
     on_time_calls, late_calls, expired_ids, expired_counts = (
-        OutputTable(events.sparkSession, f"{output}/{log}") for log in (*_STORED_CALLS, "expired_ids", "expired_counts")
+        BatchLog(events.sparkSession, f"{output}/{log}") for log in (*_STORED_CALLS, "expired_ids", "expired_counts")
     )
     on_time = _delay() <= in_micros(ALLOWED_DELAY)
 
@@ -122,7 +121,7 @@ def route_by_delay(events: DataFrame, output: str) -> StreamingJob:
             lambda: count_expired(batch.where(_is_expired()), batch_id),
         )
 
-    return StreamingJob(events, route)
+    return StreamingJob("late_usage", events, route)
 
 
 def stream_late_usage(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -131,9 +130,9 @@ def stream_late_usage(spark: SparkSession, source: str, output: str | None = Non
     columns = [name if name in _TIMES else F.when(~_is_expired(), F.col(name)).alias(name) for name in _ALL_COLUMNS]
     output = replay_calls(spark, source, route_by_delay, output, batches, columns)
     schema = schema_of("usage_events")
-    stored = (_hourly(OutputTable(spark, f"{output}/{log}").log(schema), log) for log in _STORED_CALLS)
+    stored = (_hourly(BatchLog(spark, f"{output}/{log}").log(schema), log) for log in _STORED_CALLS)
     counts = (or_zero(F.sum(name)).alias(name) for name in (*_STORED_CALLS, "expired_calls"))
-    hours = union_all(*stored, OutputTable(spark, f"{output}/expired_counts").log()).groupBy("hour_start")
+    hours = union_all(*stored, BatchLog(spark, f"{output}/expired_counts").log()).groupBy("hour_start")
     return hours.agg(*counts, F.max("max_delay_ms").alias("max_delay_ms"))
 
 
@@ -144,7 +143,7 @@ def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDA
     calls to one task.
     """
     spark = events.sparkSession
-    seen, decisions = (OutputTable(spark, f"{output}/{log}") for log in ("keyed_calls", "decisions"))
+    seen, decisions = (BatchLog(spark, f"{output}/{log}") for log in ("keyed_calls", "decisions"))
     buckets = LiveTable(spark, f"{output}/buckets", ["api_key"], "api_key string, held bigint, held_at bigint")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +153,7 @@ def throttle_on_arrival(events: DataFrame, output: str, plan: UsagePlan = STANDA
         last = last_per_key(decided.drop("allowed"), ["api_key"], ARRIVAL_ORDER)
         buckets.update(last.select("api_key", F.col("level").alias("held"), F.col("clock").alias("held_at")), batch_id)
 
-    return StreamingJob(events.where(F.col("api_key").isNotNull()).select(_THROTTLED_COLUMNS), decide)
+    return StreamingJob("token_bucket", events.where(F.col("api_key").isNotNull()).select(_THROTTLED_COLUMNS), decide)
 
 
 def stream_token_bucket(
@@ -162,7 +161,7 @@ def stream_token_bucket(
 ) -> DataFrame:
     """Each API key's allowed and throttled calls and its last bucket level, after streaming all calls."""
     output = replay_calls(spark, source, throttle_on_arrival, output, batches, _THROTTLED_COLUMNS)
-    decisions = OutputTable(spark, f"{output}/decisions").log()
+    decisions = BatchLog(spark, f"{output}/decisions").log()
     arrival, throttled = F.struct(*ARRIVAL_ORDER), ~F.col("allowed")
     return decisions.groupBy("api_key").agg(
         F.count_if("allowed").alias("allowed_calls"),

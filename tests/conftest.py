@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.session import build_session
-from daymark.sources.tables import read_table
+from daymark.sources.tables import read_table, schema_of
 from tests import awkward_tables
 from tests.support import write_tables
 
@@ -87,3 +87,15 @@ def make_table(spark, make_source) -> Callable[..., DataFrame]:
 def output(tmp_path) -> str:
     """An empty output folder."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def feed(spark, output) -> Callable[..., None]:
+    """Deliver some rows to a job, which is started anew from its checkpoint each time."""
+
+    def deliver(table, define_job, rows):
+        rows.write.mode("append").parquet(f"{output}/arrived")
+        job = define_job(spark.readStream.schema(schema_of(table)).parquet(f"{output}/arrived"), output)
+        job.start(f"{output}/checkpoint", availableNow=True).awaitTermination()
+
+    return deliver

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daymark.catalog import entry_points
 from daymark.plans.statements import statement
 from daymark.sources.outputs import OutputTable
-from daymark.sources.tables import read_table, schema_of
+from daymark.sources.tables import read_table
 from daymark.streaming import holidays, monitoring, usage
 from daymark.streaming.sinks import LiveTable
 from tests.support import assert_rows, assert_table, at, run_sql, stopping_at, stored_rows, tuples_of, write_tables
@@ -21,18 +21,6 @@ from tests.support import assert_rows, assert_table, at, run_sql, stopping_at, s
 JOBS = entry_points()
 
 
-@pytest.fixture
-def feed(spark, output):
-    """Deliver some rows to a job, which is started anew from its checkpoint each time."""
-
-    def deliver(table, define_job, rows):
-        rows.write.mode("append").parquet(f"{output}/arrived")
-        job = define_job(spark.readStream.schema(schema_of(table)).parquet(f"{output}/arrived"), output)
-        job.start(f"{output}/checkpoint", availableNow=True).awaitTermination()
-
-    return deliver
-
-
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -41,7 +29,9 @@ def feed(spark, output):
         ("stream_late_usage", "expired_ids"),
         ("stream_metric_rollup", "dashboard_statistics"),
         ("stream_error_alarms", "alarm_log"),
-        ("stream_overdue_jobs", "recent_runs"),
+        ("stream_overdue_jobs", "job_totals"),
+        ("stream_silence_alarms", "silence_log"),
+        ("stream_store_summary", "summary_history"),
         ("stream_holiday_merge", "live_holiday_store"),
     ],
 )
