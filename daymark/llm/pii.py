@@ -9,31 +9,41 @@ information content that their pointwise mutual information makes up::
 That is 1 for a term that only ever occurs in documents that name the entity, however far from it, and 0 for one
 that has nothing to do with it. Copies are no evidence: near-identical documents count as a single sighting.
 
-Every entity is scored with every term of its documents. A pair with few sightings may have met by chance, so its
-estimate is smoothed towards independence, and its term is masked only in the documents that name the entity.
+Every entity is scored with every term of its documents, by one estimate that is smoothed towards independence. A pair
+with few sightings may have met by chance, so its term is masked only in the documents that name the entity.
+
+Two things keep the work down without changing any score. Entities that are named by exactly the same texts, such as
+those of a contact list, form a *circle* and are scored once. And a term is at least as common in the corpus as in the
+texts that name entities, which already shows most terms to be too common to reveal one; only the rest are counted.
 """
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, filterfalse
+from typing import NamedTuple
 
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import unused_name
+from daymark.functions.columns import holds, unused_name
 from daymark.llm.identifiers import Span, entity_of, find_identifiers
 from daymark.llm.rows import per_text, text_or_empty, with_fields
-from daymark.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
-from daymark.session import materialize
+from daymark.llm.sieve import Sieve
+from daymark.operators.joins import BROADCAST_ROWS, lookup
+from daymark.session import in_parallel, materialize
 
 # The kind of the spans of revealing terms.
 TERM = "term"
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
-_PROFILE = "struct<family: binary, entities: array<binary>, terms: string>"
+# Texts are of one family if they agree in this many min-hashes.
+_FAMILY_HASHES = 4
+
+_PROFILE = "struct<family: bigint, entities: array<binary>, terms: string>"
 _SANITISED = "struct<spans: array<struct<kind: string, start: bigint, end: bigint>>, sanitised: string>"
 
 
@@ -44,9 +54,9 @@ class DisclosurePolicy:
     # From this disclosure a term is replaced by its class, and from this one it is removed outright.
     generalise_from: float = 0.9
     remove_from: float = 0.99
-    # This many sightings establish a pair: its counts are taken as they are, and its term is masked in every text.
+    # This many sightings establish a pair, whose term is then masked in every text.
     established_from: int = 3
-    # Until then, the term is taken to have this many more sightings, which are independent of the entity.
+    # Every term is taken to have this many more sightings, which are independent of the entity.
     prior_sightings: float = 0.5
 
 
@@ -67,18 +77,19 @@ def _terms(text: str) -> str:
     return " ".join(dict.fromkeys(terms))
 
 
-def _family(text: str) -> bytes:
-    """The least hash of the text's word triples, which texts that share most of their triples mostly share too."""
+def family_of(text: str) -> int:
+    """A hash of the least few hashes of the text's word triples. Only texts that share nearly all of those share it."""
     words = text.encode().lower().split()
     triples = zip(words, words[1:], words[2:]) if len(words) >= 3 else [words]
-    return min(map(xxhash.xxh64_digest, map(b" ".join, triples)))
+    least = heapq.nsmallest(_FAMILY_HASHES, set(map(xxhash.xxh64_intdigest, map(b" ".join, triples))))
+    return xxhash.xxh64_intdigest(repr(least)) >> 1
 
 
-def _profile(text: str) -> tuple[bytes, list[bytes], str]:
+def _profile(text: str) -> tuple[int, list[bytes], str]:
     """The text's family, a digest of each of its entities, and its terms."""
     identifiers = find_identifiers(text)
     entities = sorted({xxhash.xxh128_digest(entity_of(text, span).encode()) for span in identifiers})
-    return _family(text), entities, _terms(_blanked(text, identifiers))
+    return family_of(text), entities, _terms(_blanked(text, identifiers))
 
 
 def _class_of(term: str) -> str:
@@ -112,68 +123,93 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return materialize(found.select("text_key", "profile.*"), "profiles", compression="zstd")
 
 
-def _by_entity(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("entity", F.explode("entities")).drop("entities")
-
-
 def _by_term(profiles: DataFrame) -> DataFrame:
     return profiles.where("terms != ''").withColumn("term", F.explode(F.split("terms", " "))).drop("terms")
 
 
-def _joined(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join a stored table to ``rows`` whose size Spark underrates, without shuffling them if the table is small."""
-    return rows.join(broadcast_if_small(stored, stored.count()), keys, how)
+def _joined(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """An inner join that is planned alike at every size, since Spark underrates tables of exploded terms."""
+    return lookup(rows, table.hint("merge"), keys, "inner")
+
+
+def _disclosure(term_sightings: str, n_families: int, policy: DisclosurePolicy) -> Column:
+    """The disclosure of a pair with so many ``sightings`` and ``entity_sightings``. It falls as the term's rise."""
+    entity_share, prior = F.col("entity_sightings") / n_families, policy.prior_sightings
+    share_given_term = (F.col("sightings") + prior * entity_share) / (F.col(term_sightings) + prior)
+    return F.try_divide(F.log(share_given_term / entity_share), -F.log(entity_share))
+
+
+class _Evidence(NamedTuple):
+    """Every row's profile, the ``circle`` of each ``entity``, and one row for each distinct text, circle and term."""
+
+    profiles: DataFrame
+    n_families: int
+    circles: DataFrame
+    together: DataFrame
 
 
-def _co_occurrences(profiles: DataFrame) -> DataFrame:
-    """The ``sightings`` of each ``entity`` and ``term`` together, with the ``entity_sightings`` of the entity alone."""
-    named = _by_entity(profiles)
+def _gather(docs: DataFrame) -> _Evidence:
+    profiles = _profiles(docs)
+    n_families, naming = in_parallel(
+        profiles.select("family").distinct().count,
+        lambda: materialize(profiles.where(F.size("entities") > 0).distinct(), "naming-texts", compression="zstd"),
+    )
+    mentions = naming.select(F.explode("entities").alias("entity"), "text_key", "family")
+    circles = mentions.groupBy("entity").agg(
+        F.bit_xor("text_key").alias("circle"), F.count_distinct("family").alias("entity_sightings")
+    )
+    memberships = _joined(mentions, circles, "entity").select("text_key", "circle", "entity_sightings").distinct()
+    # Dealing the rows out again lets tasks share the terms of a text that is in many circles.
+    members = _joined(memberships, naming.drop("entities"), "text_key").hint("rebalance")
+    return _Evidence(profiles, n_families, circles, _by_term(materialize(members, "circle-texts", compression="zstd")))
+
+
+def _term_sightings(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The number of families that have a ``term``, for at least the terms of those pairs that ``may_reveal``.
+
+    A sieve keeps other terms out of the shuffle. It is helped by a list of the commonest of them, which would flood
+    through it once it fills up.
+    """
+    key = F.xxhash64("term").alias("key")
+    is_wanted, commonness = F.bool_or("may_reveal").alias("is_wanted"), F.max("least_sightings").alias("n")
+    terms = materialize(pairs.groupBy(key).agg(is_wanted, commonness), "paired-terms")
+    # No more terms than may be broadcast can each make up more than one part in that many.
+    threshold = F.greatest(terms.agg(F.sum("n")).scalar() / BROADCAST_ROWS, F.lit(1))
+    common = F.broadcast(terms.where(~F.col("is_wanted") & (F.col("n") > threshold)).select("key"))
+    uncommon = _by_term(profiles).select("family", "term", key).join(common, "key", "left_anti")
+    passed, _ = Sieve.of(terms.where("is_wanted"), F.col("key")).split(uncommon, F.col("key"))
+    return passed.groupBy("term").agg(F.count_distinct("family").alias("term_sightings"))
+
+
+def _estimate(evidence: _Evidence, policy: DisclosurePolicy, at_least: float | None = None) -> DataFrame:
+    """The ``disclosure`` of each ``circle`` by each ``term`` of its texts, and whether the pair ``is_established``."""
     families = F.count_distinct("family")
-    entities = named.groupBy("entity").agg(families.alias("entity_sightings"), F.count("*").alias("n"))
-    pairs = _by_term(_joined(named, materialize(entities, "entities"), ["entity"]))
-    keys = ("entity", "entity_sightings", "term")
-    # Most entities are in a single row, whose terms are distinct as they are.
-    single = pairs.where("n = 1").select(*keys, F.lit(1).alias("sightings"))
-    return single.union(pairs.where("n > 1").groupBy(*keys).agg(families))
-
-
-def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ``term`` is wanted, and some others, by a Bloom filter that is small enough to be broadcast."""
-    slot = F.pmod(F.xxhash64("term"), F.lit(BROADCAST_ROWS)).alias("slot")
-    bit = F.expr("shiftleft(1L, pmod(hash(term), 64))")
-    sieve = F.broadcast(wanted.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
-    return rows.select("*", slot).join(sieve, "slot").where(bit.bitwiseAND(F.col("bits")) != 0).drop("slot", "bits")
-
-
-def _term_sightings(profiles: DataFrame, family_sizes: DataFrame) -> DataFrame:
-    """The number of families that have a ``term``, for at least every term that shares a text with an entity."""
-    copied = family_sizes.where("count > 1").select("family", F.col("family").alias("copy_of"))
-    terms = _by_term(_joined(profiles, copied, ["family"], "left"))
-    counts = _sieved(terms, _by_term(profiles.where(F.size("entities") > 0))).groupBy("term", "copy_of").count()
-    # Most texts are alone in their family. Their terms are simply added up, which takes far less shuffling.
-    families = F.when(F.isnull("copy_of"), F.col("count")).otherwise(1)
-    return counts.groupBy("term").agg(F.sum(families).alias("term_sightings"))
-
-
-def _estimate(profiles: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` of its texts, and whether the pair ``is_established``."""
-    family_sizes = materialize(profiles.groupBy("family").count(), "family-sizes")
-    counts = lookup(_co_occurrences(profiles), _term_sightings(profiles, family_sizes), ["term"])
-    entity_share = F.col("entity_sightings") / family_sizes.count()
-    is_established = F.col("sightings") >= policy.established_from
-    prior = F.when(is_established, 0.0).otherwise(policy.prior_sightings)
-    share_given_term = (F.col("sightings") + prior * entity_share) / (F.col("term_sightings") + prior)
-    disclosure = F.try_divide(F.log(share_given_term / entity_share), -F.log(entity_share))
-    return counts.select("entity", "term", disclosure.alias("disclosure"), is_established.alias("is_established"))
+    seen = evidence.together.groupBy("circle", "entity_sightings", "term").agg(families.alias("sightings"))
+    bounded = _joined(seen, evidence.together.groupBy("term").agg(families.alias("least_sightings")), "term")
+
+    def reaches(term_sightings: str) -> Column:
+        disclosure = _disclosure(term_sightings, evidence.n_families, policy)
+        return F.lit(True) if at_least is None else holds(disclosure >= at_least)
+
+    pairs = materialize(bounded.withColumn("may_reveal", reaches("least_sightings")), "pairs", compression="zstd")
+    counted = _joined(pairs.where("may_reveal"), _term_sightings(evidence.profiles, pairs), "term")
+    return counted.where(reaches("term_sightings")).select(
+        "circle",
+        "term",
+        _disclosure("term_sightings", evidence.n_families, policy).alias("disclosure"),
+        (F.col("sightings") >= policy.established_from).alias("is_established"),
+    )
 
 
 def pair_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The ``disclosure`` of every ``entity``, given as a digest, by each ``term`` that shares a text with it.
 
-    It is smoothed unless the pair ``is_established``. An entity that every document names has no information to
+    Beside it stands whether the pair ``is_established``. An entity that every document names has no information to
     disclose, and gives null.
     """
-    return _estimate(_profiles(docs), policy)
+    evidence = _gather(docs)
+    scores = _joined(_estimate(evidence, policy), evidence.circles, "circle")
+    return scores.select("entity", "term", "disclosure", "is_established")
 
 
 def _established(pairs: DataFrame) -> DataFrame:
@@ -182,21 +218,20 @@ def _established(pairs: DataFrame) -> DataFrame:
 
 def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The ``disclosure`` that a ``term`` makes wherever it stands: the greatest among its established pairs."""
-    return _established(pair_disclosures(docs, policy))
+    return _established(_estimate(_gather(docs), policy))
 
 
 def _exposures(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Per ``text_key`` the revealing ``terms`` of the text, each with whether it is to be removed outright."""
-    profiles = _profiles(docs)
-    pairs = _estimate(profiles, policy)
-    revealing = materialize(pairs.where(F.col("disclosure") >= policy.generalise_from), "revealing-terms")
-    established = materialize(_established(revealing), "established-terms")
-    anywhere = _joined(_by_term(profiles), established, ["term"])
-    with_entity = _joined(_by_term(_by_entity(profiles)), revealing.where("not is_established"), ["entity", "term"])
-    columns = ("text_key", "term", "disclosure")
+    evidence, key = _gather(docs), F.xxhash64("term")
+    revealing = materialize(_estimate(evidence, policy, policy.generalise_from), "revealing-terms")
+    sieve, columns = Sieve.of(revealing, key), ("text_key", "term", "disclosure")
+    in_any_text, _ = sieve.split(_by_term(evidence.profiles.select("text_key", "terms")), key)
+    by_an_entity, _ = sieve.split(evidence.together, key)
     return (
-        anywhere.select(*columns)
-        .union(with_entity.select(*columns))
+        _joined(in_any_text, _established(revealing), "term")
+        .select(*columns)
+        .union(_joined(by_an_entity, revealing, "circle", "term").select(*columns))
         .groupBy("text_key", "term")
         .agg((F.max("disclosure") >= policy.remove_from).alias("is_removed"))
         .groupBy("text_key")
@@ -205,11 +240,12 @@ def _exposures(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _with_sanitised(docs: DataFrame, policy: DisclosurePolicy, name: str) -> DataFrame:
+    """Only the texts that may have revealing terms are shuffled to meet those. The others pass by."""
     by_text = materialize(_exposures(docs, policy), "exposures")
-    n_terms = by_text.agg(F.sum(F.size("terms"))).first()[0] or 0
-    exposed = broadcast_if_small(by_text.select(F.struct("*").alias(name)), n_terms)
-    result = per_text(_sanitised, _SANITISED, F.col("text"), F.map_from_entries(F.col(name).terms))
-    return docs.join(exposed, _text_key() == F.col(name).text_key, "left").withColumn(name, result)
+    suspect, clear = Sieve.of(by_text, F.col("text_key")).split(docs, _text_key())
+    exposures = by_text.select(F.struct("*").alias(name)).hint("merge")
+    rows = suspect.join(exposures, _text_key() == F.col(name).text_key, "left").union(clear.withColumn(name, F.lit(None)))
+    return rows.withColumn(name, per_text(_sanitised, _SANITISED, F.col("text"), F.map_from_entries(F.col(name).terms)))
 
 
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -217,7 +253,8 @@ def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
 
     Identifiers are always masked by their kind, and overlapping ones by the first. A revealing term is masked or
     removed in the texts that name its entity and, once the pair is established, in all others too. A null text
-    counts as empty, long texts are read whole, and repeated rows are treated alike.
+    counts as empty, long texts are read whole, repeated rows are treated alike, and no rows give no rows. The two
+    results replace columns of the same names.
     """
     result = unused_name(docs, "_personal")
     return with_fields(_with_sanitised(docs, policy, result), F.col(result)).drop(result)

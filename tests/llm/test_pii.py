@@ -2,18 +2,19 @@
 
 import math
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daymark.llm import pii
+from daymark.llm import pii, sieve
 from daymark.llm.identifiers import find_identifiers
 from daymark.llm.reports import personal_data_spans
 from daymark.operators import joins
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_rows, tuples_of
+from tests.support import assert_rows, rows_of, tuples_of
 
 ADDRESS = "q.vex@mail.example.com"
 
@@ -61,25 +62,86 @@ def corpus(spark):
     return documents(spark, [*rows, (10, "News from Quillon Market.")])
 
 
+def _plain_disclosure(together, of_entity, of_term, in_all):
+    """Half a sighting of the term is added, which is independent of the entity."""
+    entity_share = of_entity / in_all
+    mutual_information = math.log((together + 0.5 * entity_share) / (of_term + 0.5) / entity_share)
+    return mutual_information / -math.log(entity_share)
+
+
+def _plain_spans(texts):
+    """Each text's spans, from the score of every entity with every term."""
+    families_of, parsed = defaultdict(set), []
+    for text in texts:
+        identifiers = _plain_identifiers(text)
+        covered = {at for _kind, start, end in identifiers for at in range(start, end)}
+        terms = [match for match in re.finditer(r"[^\W_]+", text) if match.start() not in covered]
+        entities = {(kind, text[start:end].lower()) for kind, start, end in identifiers}
+        parsed.append((identifiers, entities, terms))
+        for named in (*entities, *(match[0].lower() for match in terms)):
+            families_of[named].add(pii.family_of(text))
+    in_all = len(set(map(pii.family_of, texts)))
+
+    def reveals(term, entity, is_named):
+        together = len(families_of[term] & families_of[entity])
+        counts = together, len(families_of[entity]), len(families_of[term]), in_all
+        return (is_named or together >= 3) and _plain_disclosure(*counts) >= 0.9
+
+    every_entity = set().union(*(entities for _identifiers, entities, _terms in parsed))
+    for identifiers, entities, terms in parsed:
+        found = [term for term in terms if any(reveals(term[0].lower(), each, each in entities) for each in every_entity)]
+        yield sorted([*identifiers, *(("term", *term.span()) for term in found)], key=lambda span: span[1])
+
+
+def test_all_spans_equal_plain_python_and_find_the_planted_names(spark):
+    names = [f"Zor{first}{second}th" for first in "aeiou" for second in "klmn"]
+    contacts = [f"{name} p{number}@mail.example.com" for number, name in enumerate(names)]
+    texts = [prose(key, 30) for key in range(2_000)] + [f"Ask {names[4]}.", f"Ask {names[0]}."]
+    texts += [f"{prose(100 * n + k, 30)} {own}" for n, own in enumerate(contacts, 30) for k in range(1 + n % 5)]
+    texts += [", ".join(contacts[:12]), ", ".join(contacts[8:]) + " or 10.0.0.1 10.0.0.2", *texts[-3:] * 2]
+    rows = rows_of(pii.find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    spans = [[tuple(span.values()) for span in row["spans"]] for row in rows]
+    assert spans == list(_plain_spans(texts))
+    masked = [text[start:end] for text, own in zip(texts, spans) for kind, start, end in own if kind == "term"]
+    assert sum(term in names for term in masked) >= 0.95 * sum(text.count("Zor") for text in texts)
+    assert not any(spans[:2_000])
+
+
+def test_a_contact_list_costs_one_pair_for_each_of_its_terms(spark):
+    contacts = " ".join(f"Name{number} p{number}@mail.example.com" for number in range(4_000))
+    docs = documents(spark, enumerate([contacts, *(f"Note {number}" for number in range(499))]))
+    assert pii._gather(docs).together.count() == 4_000
+    assert_rows(pii.sanitise(docs).where("doc_id = 0").select("text"), [(" ".join(["[NAME] [EMAIL]"] * 4_000),)])
+
+
+def test_texts_that_merely_share_a_passage_are_of_different_families():
+    assert len({pii.family_of(f"{prose(key, 80)} {prose(0, 20)}") for key in range(1, 500)}) >= 495
+
+
 def test_disclosure_is_mutual_information_over_information_content(corpus):
     found = dict(tuples_of(pii.term_disclosures(corpus)))
     for term, texts in {"zorvath": 10, "quillon": 11, "market": 49}.items():
-        mutual_information = math.log((10 / 200) / (10 / 200 * texts / 200))
-        assert found[term] == pytest.approx(mutual_information / -math.log(10 / 200))
+        assert found[term] == pytest.approx(_plain_disclosure(10, 10, texts, 200))
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 1])
-def test_revealing_terms_are_removed_or_generalised_everywhere(corpus, monkeypatch, broadcast_rows):
-    for module in (pii, joins):
+def test_revealing_terms_are_generalised_everywhere(corpus, monkeypatch, broadcast_rows):
+    for module in (pii, sieve):
         monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
     before, after = (dict(tuples_of(rows, "doc_id", "text")) for rows in (corpus, pii.sanitise(corpus)))
     # One word of the prose reveals the address too: it is in two texts, and both name the address.
     assert {key for key, text in before.items() if re.search(r"\bdeanna\b", text.lower())} == {0, 5}
-    assert after[0] == f"{prose(0, 60).replace('deanna', '[TERM]')}  of [NAME] Market: [EMAIL] {prose(20, 60)}"
+    assert after[0] == f"{prose(0, 60).replace('deanna', '[TERM]')} [NAME] of [NAME] Market: [EMAIL] {prose(20, 60)}"
     assert after[10] == "News from [NAME] Market."
     assert all(after[key] == text for key, text in before.items() if key > 10)
 
 
+def test_a_term_that_all_but_names_the_entity_is_removed(spark):
+    texts = [f"{key} Zorvath {ADDRESS}" for key in range(30)]
+    after = _sanitised_among_others(spark, texts, [f"{key % 30} and {key}" for key in range(300)])
+    assert after == [f"{key}  [EMAIL]" for key in range(30)]
+
+
 def test_copies_are_no_evidence(spark):
     page = f"{prose(1, 300)} Zorvath {ADDRESS} {prose(2, 300)}"
     rows = [(key, f"{page} Edit {key}.") for key in range(20)] + [(key, prose(key)) for key in range(20, 60)]
@@ -97,7 +159,7 @@ def test_near_copies_count_once_and_different_short_texts_each(spark, corpus):
     edits = [f"{prose(50, 600)} Zorvath. Edit {key}." for key in range(5)]
     docs = corpus.union(documents(spark, enumerate([*edits, "Zorvath", "Dear Zorvath"], 11)))
     found = dict(tuples_of(pii.term_disclosures(docs)))
-    assert found["zorvath"] == pytest.approx(math.log(203 / 13) / math.log(203 / 10))
+    assert found["zorvath"] == pytest.approx(_plain_disclosure(10, 10, 13, 203))
 
 
 def _sanitised_among_others(spark, texts, others):
