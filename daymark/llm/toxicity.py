@@ -2,20 +2,20 @@
 
 A feature says whether a text has an n-gram at all, so a long text does not dilute an insult. Each feature is
 scaled by its naive Bayes log-count ratio before a penalised logistic regression is fitted, which makes weight
-cheap for the n-grams that tell the classes apart and dear for the rest.
+cheap for the n-grams that tell the classes apart, either way, and dear for the rest. No feature is left out.
+
+The regression has millions of weights, too many to exchange at every step. So the examples are dealt into *shards*,
+each task fits its shard by dual coordinate descent (Yu, Huang and Lin, 2011), and the fits are averaged.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,13 @@ _SPACE = ord(" ")
 _WORDS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_EXAMPLES_PER_TASK = 4_000
+# Vectors over all features are added up in slices of this length, each by a task of its own.
+_SLICE = 1 << 17
+
+# The intercept is the weight of a feature that every text has at this value, and so is penalised less than the others.
+_CONSTANT_FEATURE = 2.0
+
+_BISECTIONS = 30
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,11 @@ class NGrams:
             goes_on = np.flatnonzero(added != _SPACE)
             last, hashes = last[goes_on], hashes[goes_on]
 
+    def features(self, text: str) -> np.ndarray:
+        """The distinct features of the text, in ascending order."""
+        found = np.sort(np.concatenate(list(self.by_length(text)), dtype=np.int32, casting="same_kind"))
+        return found[np.diff(found, prepend=-1) != 0]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -63,60 +74,51 @@ class Training:
 
     # The sample is this many labelled rows of each class at most, drawn by a hash of their ids.
     examples_per_class: int = 20_000
-    # The regression sees the features whose log-count ratios are most significantly above zero.
-    n_features: int = 4_096
+    examples_per_shard: int = 2_000
+    # This is added to the share of each class's texts that have a feature, which keeps rare ones near a ratio of 1.
+    smoothing: float = 0.03
     penalty: float = 1e-4
-    iterations: int = 60
+    passes: int = 6
     ngrams: NGrams = NGrams()
 
 
-@dataclass(frozen=True, eq=False)
-class Features:
-    """The features that a model looks at, in ascending order."""
-
-    ngrams: NGrams
-    chosen: np.ndarray
+class Example(NamedTuple):
+    """A text's features, and whether it is toxic, as 0 or 1."""
 
-    @cached_property
-    def _is_chosen(self) -> np.ndarray:
-        flags = np.zeros(1 << self.ngrams.bits, bool)
-        flags[self.chosen] = True
-        return flags
-
-    def present(self, text: str) -> np.ndarray:
-        """The places among the chosen features of those that the text has."""
-        found = [features[self._is_chosen[features]] for features in self.ngrams.by_length(text)]
-        return np.searchsorted(self.chosen, np.unique(np.concatenate(found)))
+    features: np.ndarray
+    toxic: int
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A fitted classifier. Its ``weights`` have the log-count ratios multiplied in."""
+    """A fitted classifier. Its ``weights``, one for every feature, have the log-count ratios multiplied in."""
 
-    features: Features
+    ngrams: NGrams
     weights: np.ndarray
     intercept: float
 
     def probability(self, text: str) -> float:
         """How likely the text is to be toxic."""
-        log_odds = self.intercept + self.weights[self.features.present(text)].sum()
+        log_odds = self.intercept + self.weights[self.ngrams.features(text)].sum(dtype=np.float64)
         return float(np.exp(-np.logaddexp(0, -log_odds)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each whole text's ``score`` from 0 to 1. Null and empty texts get that of the intercept alone."""
+        """Give each whole text its ``score`` from 0 to 1, in place of any column of that name.
+
+        Null and empty texts get that of the intercept alone. Repeated rows score alike, and no rows give no rows.
+        """
         return docs.withColumn("score", per_text(self.probability, "double", F.col("text")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, as a table of one row."""
-        row = {"chosen": self.features.chosen, "weights": self.weights, "intercept": self.intercept}
-        spark.createDataFrame(pa.Table.from_pylist([row | asdict(self.features.ngrams)])).write.parquet(path)
+        row = {"weights": self.weights.astype("<f4").tobytes(), "intercept": self.intercept}
+        spark.createDataFrame(pa.Table.from_pylist([row | asdict(self.ngrams)])).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that was saved."""
         row = spark.read.parquet(path).first()
-        features = Features(NGrams(row.shortest, row.longest, row.bits), np.array(row.chosen, np.int32))
-        return cls(features, np.array(row.weights), row.intercept)
+        return cls(NGrams(row.shortest, row.longest, row.bits), np.frombuffer(row.weights, "<f4"), row.intercept)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -133,61 +135,83 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     )
 
 
-def _count_features(batches: Iterator[pa.RecordBatch], ngrams: NGrams) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic examples each feature occurs."""
-    counts = np.zeros((2, 1 << ngrams.bits), np.int32)
-    for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            features = np.concatenate(list(ngrams.by_length(text.as_py().decode(errors="replace"))))
-            # An index that is repeated is still raised only once.
-            counts[toxic][features] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    table = pa.table({"feature": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
-    yield from table.to_batches(1 << 18)
+def _sum_over_shards(examples: DataFrame, training: Training, of_shard: Callable[[list[Example]], np.ndarray]) -> np.ndarray:
+    """The sum of a vector that each shard computes. Its length follows from the hash's bits, not from the data."""
+
+    def in_slices(shard: pa.Table) -> pa.Table:
+        rows = shard.sort_by("text").to_pylist()
+        texts = (row["text"].decode(errors="replace") for row in rows)
+        vector = of_shard([Example(training.ngrams.features(text), row["toxic"]) for text, row in zip(texts, rows)])
+        starts = range(0, len(vector), _SLICE)
+        values = [vector[start : start + _SLICE].astype(np.float32).tobytes() for start in starts]
+        return pa.table({"start": list(starts), "shard": [rows[0]["shard"]] * len(starts), "values": values})
 
+    def added(slices: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(values, np.float32) for values in slices.sort_by("shard")["values"].to_pylist())
+        return pa.table({"start": slices["start"][:1], "values": [total.tobytes()]})
 
-def _log_count_ratios(examples: DataFrame, sizes: dict[int, int], training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The features to fit, and for each the log of how much likelier toxic texts are to have it than clean ones."""
     ship_package(examples.sparkSession)
-    count = partial(_count_features, ngrams=training.ngrams)
-    contents, total = examples.withColumn("text", F.col("text").cast("binary")), sum(sizes.values())
-    # Two imagined texts with the feature, shared between the classes as the examples are, smooth the counts.
-    ratio = F.log(F.col("toxic") / sizes[1] + 2 / total) - F.log(F.col("clean") / sizes[0] + 2 / total)
-    seen = (F.col("clean") + F.col("toxic")) / total
-    gap = F.col("toxic") / sizes[1] - F.col("clean") / sizes[0]
-    significance = F.try_divide(gap, F.sqrt(seen * (1 - seen)))
-    best = (
-        contents.mapInArrow(count, "feature int, clean int, toxic int")
-        .groupBy("feature")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(gap > 0)
-        .orderBy(significance.desc(), "feature")
-        .limit(training.n_features)
-        .select("feature", ratio.alias("ratio"))
+    n_shards = math.ceil(examples.count() / training.examples_per_shard)
+    totals = (
+        examples.select(F.col("text").cast("binary"), "toxic", F.pmod(F.xxhash64("text"), F.lit(n_shards)).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(in_slices, "start bigint, shard bigint, values binary")
+        .groupBy("start")
+        .applyInArrow(added, "start bigint, values binary")
         .toArrow()
-        .sort_by("feature")
-    )
-    return best["feature"].to_numpy(), best["ratio"].to_numpy()
-
-
-def _regress(
-    examples: DataFrame, features: Features, ratios: np.ndarray, class_weights: list[float], training: Training
-) -> ToxicityModel:
-    present = per_text(features.present, "array<bigint>", F.col("text")).cast("array<string>")
-    rows = materialize(examples.select(present.alias("present"), "toxic"), "toxicity-features")
-    places = [str(place) for place in range(len(ratios))]
-    as_vector = CountVectorizerModel.from_vocabulary(places, inputCol="present", outputCol="flags")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="flags", outputCol="features")
-    regression = LogisticRegression(
-        labelCol="toxic",
-        weightCol="weight",
-        regParam=training.penalty,
-        maxIter=training.iterations,
-        standardization=False,
     )
-    weighted = rows.withColumn("weight", F.lit(class_weights)[F.col("toxic")])
-    fitted = regression.fit(scale.transform(as_vector.transform(weighted)))
-    return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    return np.frombuffer(b"".join(totals.sort_by("start")["values"].to_pylist()), np.float32)
+
+
+def log_count_ratios(examples: DataFrame, training: Training = Training()) -> np.ndarray:
+    """For every feature, the log of how much likelier a ``toxic`` ``text`` is to have it than a clean one.
+
+    All are 0 unless there are examples of both classes.
+    """
+    n_features = 1 << training.ngrams.bits
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return np.zeros(n_features, np.float32)
+
+    def count(shard: Sequence[Example]) -> np.ndarray:
+        counts = np.zeros((2, n_features), np.float32)
+        for features, toxic in shard:
+            counts[toxic][features] += 1
+        return counts.ravel()
+
+    clean, toxic = _sum_over_shards(examples, training, count).reshape(2, n_features)
+    return np.log(toxic / sizes[1] + training.smoothing) - np.log(clean / sizes[0] + training.smoothing)
+
+
+def _best_misfit(margin: float, leverage: float) -> float:
+    """The misfit at which an example's own pull, by that ``leverage``, on its ``margin`` leaves just that misfit."""
+    low, high = 0.0, 1.0
+    for _ in range(_BISECTIONS):
+        misfit = (low + high) / 2
+        low, high = (misfit, high) if math.log((1 - misfit) / misfit) > margin + misfit * leverage else (low, misfit)
+    return misfit
+
+
+def _fit(shard: Sequence[Example], ratios: np.ndarray, class_weights: Sequence[float], training: Training) -> np.ndarray:
+    """The weights, the intercept and a 1, all times the shard's total weight, so that their sum gives the mean.
+
+    At the optimum, the weights are the sum of the examples' scaled features, each times its *misfit*: the probability
+    that the model gives to its wrong class. Each step sets one example's misfit right.
+    """
+    squares, total = np.square(ratios), sum(class_weights[example.toxic] for example in shard)
+    pulls = [class_weights[example.toxic] / (training.penalty * total) for example in shard]
+    norms = [float(squares[example.features].sum()) + _CONSTANT_FEATURE**2 for example in shard]
+    weights, intercept, misfits = np.zeros_like(ratios), 0.0, [0.0] * len(shard)
+    random = np.random.default_rng(0)
+    for _ in range(training.passes):
+        for number in random.permutation(len(shard)).tolist():
+            (features, toxic), leverage = shard[number], pulls[number] * norms[number]
+            sign, own = 2 * toxic - 1, weights[features]
+            misfit = _best_misfit(sign * (float(own.sum()) + intercept) - misfits[number] * leverage, leverage)
+            step, misfits[number] = sign * pulls[number] * (misfit - misfits[number]), misfit
+            weights[features] = own + step * squares[features]
+            intercept += step * _CONSTANT_FEATURE**2
+    return np.append(weights, np.float32([intercept, 1])) * total
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -201,13 +225,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     n_labels = {0: 0, 1: 0} | dict(labels.groupBy("toxic").count().collect())
     with scratch_scope(docs.sparkSession):
         examples = materialize(_examples(docs, labels, training.examples_per_class), "toxicity-examples")
-        sizes = dict(examples.groupBy("toxic").count().collect())
-        if len(sizes) == 2:
-            # Every task hands on a whole table of counts, so there are no more of them than the sample calls for.
-            examples = examples.coalesce(math.ceil(sum(sizes.values()) / _EXAMPLES_PER_TASK))
-            chosen, ratios = _log_count_ratios(examples, sizes, training)
-            if len(chosen):
-                class_weights = [max(n / training.examples_per_class, 1.0) for n in n_labels.values()]
-                return _regress(examples, Features(training.ngrams, chosen), ratios, class_weights, training)
-    nothing = Features(training.ngrams, np.zeros(0, np.int32))
-    return ToxicityModel(nothing, np.zeros(0), math.log((n_labels[1] + 1) / (n_labels[0] + 2)))
+        ratios = log_count_ratios(examples, training)
+        if not ratios.any():
+            return ToxicityModel(training.ngrams, ratios, math.log((n_labels[1] + 1) / (n_labels[0] + 2)))
+        class_weights = [max(n / training.examples_per_class, 1.0) for n in n_labels.values()]
+        fit = partial(_fit, ratios=ratios, class_weights=class_weights, training=training)
+        sums = _sum_over_shards(examples, training, fit)
+    return ToxicityModel(training.ngrams, sums[:-2] / sums[-1], float(sums[-2] / sums[-1]))

@@ -1,6 +1,9 @@
 """The classifier is right on texts it has not seen, and has a defined answer when it cannot learn."""
 
+import math
+import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -39,6 +42,49 @@ def test_ngrams_stay_inside_words_and_ignore_case_and_punctuation():
     assert features("ABC, dé!") == [left | right for left, right in zip(features("abc"), features("dé"))]
 
 
+def _plain_features(text):
+    def feature(ngram):
+        value = 0
+        for character in ngram:
+            value = (value ^ ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 64 - 22
+
+    words = [f" {word} " for word in re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())]
+    return {feature(word[at : at + n]) for word in words for n in range(3, 13) for at in range(len(word) - n + 1)}
+
+
+def test_features_ratios_and_scores_equal_plain_python_and_a_fit_by_newtons_method(spark):
+    texts = [prose(key, 6) + (" Fwimp, dé🙂!" if key % 3 == 0 else " thanks" * (key % 2)) for key in range(36)]
+    labels, features = np.array([int(key % 3 == 0) for key in range(30)]), list(map(_plain_features, texts))
+    assert [set(toxicity.NGrams().features(text)) for text in texts] == features
+
+    def share(feature, label):
+        return np.mean([feature in own for own, toxic in zip(features, labels) if toxic == label]) + 0.03
+
+    ratios = {feature: math.log(share(feature, 1) / share(feature, 0)) for feature in set().union(*features)}
+    training = toxicity.Training(penalty=0.05, passes=200)
+    examples = spark.createDataFrame(list(zip(texts, labels.tolist())), "text string, toxic int")
+    found = toxicity.log_count_ratios(examples, replace(training, examples_per_shard=10))
+    assert found[list(ratios)] == pytest.approx(list(ratios.values()), abs=1e-5)
+    assert min(ratios.values()) < -2 < 2 < max(ratios.values()) and np.count_nonzero(found) <= len(ratios)
+
+    scaled = np.array([[ratio * (feature in own) for feature, ratio in ratios.items()] + [2.0] for own in features])
+    known, weights = scaled[: len(labels)], np.zeros(scaled.shape[1])
+    for _ in range(15):
+        fitted = 1 / (1 + np.exp(-known @ weights))
+        curvature = known.T * (fitted * (1 - fitted)) @ known / len(labels) + training.penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, known.T @ (fitted - labels) / len(labels) + training.penalty * weights)
+    model = toxicity.train(documents(spark, enumerate(texts)), _labels(spark, enumerate(labels.tolist())), training)
+    assert list(map(model.probability, texts)) == pytest.approx(1 / (1 + np.exp(-scaled @ weights)), abs=1e-3)
+
+
+def test_the_mean_of_several_shards_classifies_rightly(spark):
+    docs = documents(spark, [(key, _text(key)) for key in range(600)])
+    labels = _labels(spark, [(key, int(key % 4 == 0)) for key in range(600)])
+    model = toxicity.train(docs, labels, toxicity.Training(examples_per_shard=200))
+    assert all((model.probability(_text(key)) >= 0.5) == (key % 4 == 0) for key in range(1_000, 1_200))
+
+
 def test_unseen_texts_are_classified_rightly(model):
     assert all((model.probability(_text(key)) >= 0.5) == (key % 4 == 0) for key in range(1_000, 1_200))
 
@@ -61,7 +107,7 @@ def test_every_odd_row_is_scored_by_its_text_alone(model, odd_docs, no_docs):
 
 
 @pytest.mark.parametrize(
-    ("labels", "share"), [([], 1 / 3), ([(3, 1), (4, 1)], 3 / 5), ([(3, 0), (4, 0)], 1 / 5), ([(0, 1), (3, 0)], 2 / 5)]
+    ("labels", "share"), [([], 1 / 3), ([(3, 1), (4, 1)], 3 / 5), ([(3, 0), (4, 0)], 1 / 5), ([(0, 1), (2, 0)], 2 / 5)]
 )
 def test_without_anything_to_learn_every_text_gets_the_share_of_toxic_labels(spark, odd_docs, labels, share):
     assert toxicity.train(odd_docs, _labels(spark, labels)).probability("any text") == pytest.approx(share)
