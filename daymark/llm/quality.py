@@ -54,9 +54,11 @@ class QualityRules:
     max_word_distance: float = 0.36
     # This many characters may be of any class, so that an address or a number does not sink a short text.
     stray_chars: int = 48
-    # The guards: a histogram is judged only from this many characters or words, against a reference of this many.
+    # The guards: a histogram is judged only from this many characters or words.
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
+    # A language's common words are known from this many words on. In its character histogram, that of all languages
+    # together weighs as much as that, and so stands in where the language itself is rare or unknown.
     min_reference_words: int = 2_000
 
 
@@ -225,13 +227,28 @@ def learn_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
     return materialize(languages.drop("n_folds").join(classes, "lang").join(common, "lang", "left"), "references")
 
 
-def _distances(text: Column, residue: Column, n_words: Column, reference: Column, rules: QualityRules) -> Column:
+def _pooled_shares(references: DataFrame) -> tuple[Column, int]:
+    """The character histogram of all languages together, and how many values the references hold."""
+    pooled = F.array(*(F.sum(F.col("class_shares")[kind] * F.col("n_words")) for kind in range(_N_CLASSES)))
+    totals = references.agg(pooled.alias("pooled"), F.sum(or_zero(F.array_size("common_words")) + _N_CLASSES).alias("n"))
+    shares, n_values = totals.select(_shares(F.col("pooled")), or_zero("n")).first()
+    return F.lit(shares).cast("array<double>"), n_values
+
+
+def _usual_classes(reference: Column, pooled: Column, rules: QualityRules) -> Column:
+    own = (or_zero(reference.class_shares[kind] * reference.n_words) for kind in range(_N_CLASSES))
+    return F.array(*(words + pooled[kind] * rules.min_reference_words for kind, words in enumerate(own)))
+
+
+def _distances(
+    text: Column, residue: Column, n_words: Column, reference: Column, pooled: Column, rules: QualityRules
+) -> Column:
     is_sound = reference.n_words >= rules.min_reference_words
     word_counts = _common_word_counts(text, n_words, reference.common_words)
     of_words = jensen_shannon_distance(word_counts, _with_remainder(reference.word_rates, F.lit(1)))
-    of_classes = jensen_shannon_distance(_class_counts(text, residue), reference.class_shares)
+    of_classes = jensen_shannon_distance(_class_counts(text, residue), _usual_classes(reference, pooled, rules))
     return F.struct(
-        F.when(is_sound & (F.length(text) >= rules.min_chars_to_compare), of_classes).alias("of_classes"),
+        F.when(F.length(text) >= rules.min_chars_to_compare, of_classes).alias("of_classes"),
         F.when(is_sound & (reference.lang != "") & (n_words >= rules.min_words_to_compare), of_words).alias("of_words"),
     )
 
@@ -257,12 +274,12 @@ def _verdict(counts: Column, distances: Column, n_common_words: Column, rules: Q
 
 def _with_verdict(docs: DataFrame, references: DataFrame | None, rules: QualityRules, name: str) -> DataFrame:
     references = learn_references(docs) if references is None else references
-    n_values = references.agg(F.sum(or_zero(F.array_size("common_words")) + _N_CLASSES)).first()[0] or 0
+    pooled, n_values = _pooled_shares(references)
     known = broadcast_if_small(references.select(F.struct("*").alias(name)), n_values)
     text, reference = text_or_empty(), F.col(name)
 
     def judge(residue: Column, counts: Column) -> Column:
-        distances = _distances(text, residue, counts.n_words, reference, rules)
+        distances = _distances(text, residue, counts.n_words, reference, pooled, rules)
         return let(distances, lambda own: _verdict(counts, own, F.size(reference.common_words), rules))
 
     verdict = let(_residue(text), lambda residue: let(_text_counts(text, residue), partial(judge, residue)))
@@ -275,9 +292,10 @@ def assess(docs: DataFrame, references: DataFrame | None = None, rules: QualityR
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; ``base_failed``, for
     too few or too many repeated words; the verdict ``kept``; and ``class_distance`` and ``word_distance``.
 
-    A distance is null and counts for nothing where the text is too short to compare or its language has no
-    sound reference; the words of a text without a language are not compared. Null and empty texts have no words
-    and fail. Long texts are read whole, and repeated rows are judged alike.
+    A distance is null and counts for nothing where the text is too short to compare. A text of a rare or unknown
+    language, or of none, has its characters compared with those of the whole corpus, and its words with nothing.
+    Null and empty texts have no words and fail. Long texts are read whole, repeated rows are judged alike, and no
+    rows give no rows. The results replace columns of the same names.
     """
     verdict = unused_name(docs, "_verdict")
     return with_fields(_with_verdict(docs, references, rules, verdict), F.col(verdict)).drop(verdict)

@@ -92,11 +92,17 @@ def test_junk_that_passes_the_counts_is_rejected_and_prose_is_kept(spark, refere
     assert_rows(quality.drop_rejected(docs, references), [(*row, "en") for row in clean])
 
 
-def test_short_texts_and_unknown_languages_are_not_compared(spark, references):
-    docs = documents(spark, [(1, "SHORT")]).union(documents(spark, [(2, JUNK[-1])], "xx"))
-    docs = docs.union(documents(spark, [(3, JUNK[-1])], None))
-    verdicts = quality.assess(docs, references, quality.QualityRules(min_words=1))
-    assert_rows(verdicts.select("class_distance", "word_distance", "kept"), [(None, None, True)] * 3)
+def test_short_texts_are_not_compared(spark, references):
+    verdicts = quality.assess(documents(spark, [(1, "SHORT")]), references, quality.QualityRules(min_words=1))
+    assert_rows(verdicts.select("class_distance", "word_distance", "kept"), [(None, None, True)])
+
+
+def test_junk_is_rejected_in_a_rare_or_unknown_language_too(spark, references):
+    junk = " ".join(f"{number * 7_919}#{number}%" for number in range(300))
+    rare = documents(spark, [(1, junk), (2, prose(2))], "sv").union(documents(spark, [(3, junk), (4, prose(4))], None))
+    corpus = rare.union(documents(spark, [(key, prose(key)) for key in range(10, 110)]))
+    for verdicts in (quality.assess(rare, references), quality.assess(corpus).where("doc_id < 10")):
+        assert_rows(verdicts.select("doc_id", "word_distance", "kept"), [(key, None, key % 2 == 0) for key in range(1, 5)])
 
 
 def test_judging_needs_neither_python_nor_a_shuffle(odd_docs, references):
