@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import or_zero, quotient
 from daymark.llm.rows import text_or_empty
 from daymark.operators.joins import broadcast_if_small
-from daymark.operators.ordering import earlier, so_far
+from daymark.operators.ordering import earlier, position_in_groups, so_far
 from daymark.session import materialize
 
 TURNS_PER_PART = 1024
 
-_PART = ["conv_id", "section"]
+_PART = ["conv_id", "part"]
 
 # A signature is two independent hashes of 64 bits.
 _LANES = ("high", "low")
@@ -43,34 +43,23 @@ def _digest(role: Column, text: Column) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest")
 
 
-def _oversized(groups: DataFrame, limit: int) -> DataFrame:
-    """The groups whose ``size`` exceeds the limit. There are seldom any, and joining them then costs nothing."""
-    found = materialize(groups.where(F.col("size") > limit), "oversized-groups")
-    return broadcast_if_small(found, found.count())
+def _in_parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """The turns without nulls, and with the number of their ``part``, which goes by their place among distinct turns.
 
-
-def _in_sections(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """The turns without nulls, and with the ``section`` that names their part. Sections sort as turns do."""
+    Only a conversation with more rows than a part holds can have a second one, so only those need to be sorted.
+    """
     turns = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce(F.col("role"), F.lit(template.missing_role)).alias("role"),
         text_or_empty().alias("text"),
     )
-    digest, size = _digest(F.col("role"), F.col("text")), F.col("size")
-    runaways = _oversized(turns.groupBy("conv_id").agg(F.count("*").alias("size")), turns_per_part)
-    block = F.when(size.isNotNull(), quotient(F.col("turn"), turns_per_part)).alias("block")
-    # A block of turn numbers is overfull only if many different rows share numbers. It is cut by turn and digest.
-    blocks = turns.join(runaways, "conv_id").groupBy("conv_id", block)
-    crowded = _oversized(blocks.agg(F.count_distinct("turn", digest).alias("size")), 2 * turns_per_part)
-    along = F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("double") / 2**32
-    cut = F.when(size.isNotNull(), F.struct("turn", F.floor(along * size / turns_per_part).alias("share")))
-    return (
-        turns.join(runaways, "conv_id", "left")
-        .select(*turns.columns, block)
-        .join(crowded, ["conv_id", "block"], "left")
-        .select(*turns.columns, F.struct("block", cut.alias("cut")).alias("section"))
-    )
+    crowded = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part), "long-conversations")
+    long_ids = broadcast_if_small(crowded.select("conv_id"), crowded.count())
+    long, order = turns.join(long_ids, "conv_id", "left_semi").distinct(), ["turn", _digest(F.col("role"), F.col("text"))]
+    placed = position_in_groups(long, ["conv_id"], order, "position", "size")
+    parted = placed.select(*turns.columns, quotient(F.col("position"), turns_per_part).cast("int").alias("part"))
+    return turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0)).union(parted)
 
 
 def _in_order(turns: Column) -> Column:
@@ -94,7 +83,7 @@ def _with_signatures(parts: DataFrame) -> DataFrame:
     carried = (
         steps.groupBy(_PART)
         .agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
-        .select(*_PART, *(F.bit_xor(lane).over(earlier(["conv_id"], "section")).alias(f"_{lane}") for lane in _LANES))
+        .select(*_PART, *(F.bit_xor(lane).over(earlier(["conv_id"], "part")).alias(f"_{lane}") for lane in _LANES))
     )
     rolled = {lane: F.bit_xor(lane).over(so_far(_PART, "place")).bitwiseXOR(or_zero(f"_{lane}")) for lane in _LANES}
     return steps.join(carried, _PART).withColumns(rolled).select("conv_id", "is_whole", *_LANES)
@@ -103,11 +92,9 @@ def _with_signatures(parts: DataFrame) -> DataFrame:
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The ``part`` numbers of the conversations that no longer one begins with, their ``n_turns`` and ``n_copies``."""
     digests = F.sort_array(F.collect_set(F.struct("turn", _digest(F.col("role"), F.col("text")))))["digest"]
-    conversation = Window.partitionBy("conv_id")
     places = {
-        "part": F.row_number().over(conversation.orderBy("section")) - 1,
-        "turns_before": or_zero(F.sum(F.size("digests")).over(earlier(["conv_id"], "section"))),
-        "n_turns": F.sum(F.size("digests")).over(conversation),
+        "turns_before": or_zero(F.sum(F.size("digests")).over(earlier(["conv_id"], "part"))),
+        "n_turns": F.sum(F.size("digests")).over(Window.partitionBy("conv_id")),
     }
     parts = materialize(turns.groupBy(_PART).agg(digests.alias("digests")).withColumns(places), "chat-parts")
     prefixes = materialize(_with_signatures(parts), "chat-prefixes")
@@ -115,7 +102,7 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     distinct = prefixes.where("is_whole").groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*"))
     continued = prefixes.where("not is_whole").select(*_LANES).distinct()
     maximal = distinct.join(continued, list(_LANES), "left_anti").drop(*_LANES).toDF("conv_id", "n_copies")
-    return materialize(parts.join(maximal, "conv_id").select(*_PART, "part", "n_turns", "n_copies"), "maximal-parts")
+    return materialize(parts.join(maximal, "conv_id").select(*_PART, "n_turns", "n_copies"), "maximal-parts")
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
@@ -150,9 +137,9 @@ def format_conversations(
 
     Repeated rows count once. Different rows with one turn number all stay, ordered by a digest, and rows without
     a number come last. A null text is empty and a null role the template's ``missing_role``. Rows without a
-    ``conv_id`` belong to no conversation and are left out.
+    ``conv_id`` belong to no conversation and are left out. No other column is read, and no rows give no rows.
     """
-    turns = _in_sections(turns, template, turns_per_part)
+    turns = _in_parts(turns, template, turns_per_part)
     gathered = turns.groupBy(_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
     text, spans = _rendered(F.col("turns"), template)
     markers = F.lit([marker for marker in (template.before_role, template.end_of_turn) if marker.strip()])

@@ -74,6 +74,14 @@ def test_rows_that_share_a_turn_number_all_stay_in_parts_of_bounded_size(spark):
     assert texts[-1].endswith("done<|im_end|>\n") and max(text.count("<|im_start|>") for text in texts) <= 25
 
 
+@pytest.mark.parametrize(("turns_per_part", "sizes"), [(1_024, [600]), (250, [250, 250, 100])])
+def test_parts_go_by_distinct_turns_whatever_their_numbers_and_repeats(spark, turns_per_part, sizes):
+    rows = [(1, 10 * number, "user", str(number)) for number in range(600)]
+    parts = tuples_of(format_conversations(_turns(spark, rows * 2), turns_per_part=turns_per_part), "part", "text")
+    assert [text.count("<|im_start|>") for _part, text in parts] == sizes
+    assert "".join(text for _part, text in parts) == _chatml(row[2:] for row in rows)
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(_turns(spark, [])).isEmpty()
 
