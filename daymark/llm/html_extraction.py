@@ -1,18 +1,23 @@
 """The main text of web pages, by the distribution of line blocks.
 
 Without its markup a page is a run of lines, most of them blank or short. Summing their lengths over a sliding
-window gives a curve that surges where an article begins and dives to nothing where it ends. The text between
-each surge and the next dive is kept, and with it the shorter sections of the same article.
+window gives a curve of *hills*, each of which ends where the curve dives to nothing. The article is the hill of
+greatest area, together with those around it that surge too and are further sections of it. The text is kept from the
+foot of the first of these to the dive of the last.
+
+What the markup calls a block only weighs its lines in the curve. So the name of an element that holds the article
+never removes it, whereas link lists and named furniture *inside* the kept stretch are left out.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.markup import Container, Line, strip_markup
+from daymark.llm.markup import APART, HEADINGS, Element, Line, strip_markup
 from daymark.llm.rows import per_text
 
 
@@ -20,78 +25,147 @@ from daymark.llm.rows import per_text
 class LineBlocks:
     """A block is ``lines`` lines. It surges from ``surge_chars`` and ``surge_share`` of the page's longest block.
 
-    The longest block always surges, so that the shortest of articles is found too. A line that the page declares
-    to be part of an article counts ``declared_weight`` times its length, and any other line of links not at all.
-    Where a surge lies outside any declared article, the others in its parent element need only ``surge_chars``.
+    The longest block always surges, so that the shortest of articles is found too.
     """
 
     lines: int = 3
     surge_chars: int = 120
     surge_share: float = 0.3
-    declared_weight: int = 8
-
-    def length(self, line: Line) -> int:
-        """What a line adds to the blocks that it is in."""
-        return len(line.text) * (self.declared_weight if line.is_declared else not line.is_links)
-
-
-def dense_ranges(lengths: Sequence[int], blocks: LineBlocks = LineBlocks()) -> Iterator[range]:
-    """The lines from the foot of each surge to the dive after it."""
-    curve = [sum(lengths[line : line + blocks.lines]) for line in range(len(lengths) + 1)]
-    peak = max(curve)
-    surge = min(peak, max(blocks.surge_chars, blocks.surge_share * peak))
-    foot, has_surged = None, False
-    for line, height in enumerate(curve):
-        if height == 0:
-            if has_surged:
-                yield range(foot, line)
-            foot, has_surged = None, False
-        else:
-            # A heading and short opening lines lie on the slope that leads up to the surge.
-            if foot is None and lengths[line]:
-                foot = line
-            has_surged |= height >= surge
-
-
-def _parent(section: Sequence[Line]) -> Container:
-    """The main element that holds these lines of text, or else the innermost container that holds them and more."""
-    parent = section[0].container
-    while parent.outer:
-        if section[-1].number in parent.lines and (parent.is_main or len(parent.lines) > len(section)):
+    # A line's length is multiplied by these in a declared article, in the box of the page's headline, and in furniture.
+    declared_weight: float = 2.0
+    headline_weight: float = 4.0
+    furniture_weight: float = 0.1
+    # A line with this share of links belongs to a menu, unless it is a heading or a lone link among other text.
+    menu_link_share: float = 0.75
+
+
+class Hill(NamedTuple):
+    """The numbers of the ``lines`` from a foot of the curve to the next dive, and the highest block among them."""
+
+    lines: range
+    peak: float
+
+
+def hills_of(lengths: Sequence[float], blocks: LineBlocks = LineBlocks()) -> Iterator[Hill]:
+    """The hills of the curve over some lines' lengths. A heading and short opening lines lie on a hill's slope."""
+    foot, peak = None, 0
+    for line in range(len(lengths) + 1):
+        if height := sum(lengths[line : line + blocks.lines]):
+            foot, peak = line if foot is None and lengths[line] else foot, max(peak, height)
+        elif foot is not None:
+            yield Hill(range(foot, line), peak)
+            foot, peak = None, 0
+
+
+def surging(hills: Sequence[Hill], blocks: LineBlocks = LineBlocks()) -> list[Hill]:
+    """Those of a page's hills in which the curve surges."""
+    highest = max((hill.peak for hill in hills), default=0)
+    return [hill for hill in hills if hill.peak >= min(highest, max(blocks.surge_chars, blocks.surge_share * highest))]
+
+
+def _text_lengths(lines: Sequence[Line], blocks: LineBlocks) -> list[int]:
+    """Each line's length, or 0 for one of a menu."""
+    linked = [line.link_share >= blocks.menu_link_share and line.element.tag not in HEADINGS for line in lines]
+    beside = zip(lines, linked, [False, *linked], [*linked[1:], False])
+    return [
+        0 if own and (above or below or line.n_links > 1 or line.element.tag == "li") else len(line.text)
+        for line, own, above, below in beside
+    ]
+
+
+def _weights(lines: Sequence[Line], lengths: Sequence[int], blocks: LineBlocks) -> list[float]:
+    """How much each line counts. The more of a page's text an element holds, the less its name is believed."""
+    before = [0]
+    for length in lengths:
+        before.append(before[-1] + length)
+
+    def trust(furniture: Element | None) -> float:
+        if furniture is None or furniture.tag in APART:
+            return float(furniture is None)
+        share = (before[furniture.lines.stop] - before[furniture.lines.start]) / (before[-1] or 1)
+        return max(blocks.furniture_weight, share**2)
+
+    weights = [trust(line.element.furniture) * (blocks.declared_weight if line.element.article else 1) for line in lines]
+    titles = [number for number, line in enumerate(lines) if line.element.tag == "h1"]
+    if titles:
+        for number in lines[max(titles, key=weights.__getitem__)].element.box.lines:
+            weights[number] *= blocks.headline_weight
+    return weights
+
+
+def _page_hills(lines: Sequence[Line], lengths: Sequence[float], blocks: LineBlocks) -> list[Hill]:
+    """The hills over the lines and the blank ones between them, by the numbers of the lines of text."""
+    numbers = [each for number, line in enumerate(lines) for each in (*[None] * line.gap, number)]
+    spaced = hills_of([0 if number is None else lengths[number] for number in numbers], blocks)
+    return [Hill(range(numbers[hill.lines[0]], numbers[hill.lines[-1]] + 1), hill.peak) for hill in spaced]
+
+
+def _surroundings(main: Hill, anchor: Element) -> Element:
+    """The declared article that the main hill lies in, or else the innermost box that holds it and more."""
+    box = anchor.article or anchor.box
+    while box.outer and not anchor.article:
+        if main.lines[0] in box.lines and main.lines[-1] in box.lines and len(box.lines) > len(main.lines):
             break
-        parent = parent.outer
-    return parent
-
+        box = box.outer.box
+    return box
 
-def _sections(lines: Sequence[Line], blocks: LineBlocks) -> list[list[Line]]:
-    ranges = dense_ranges(list(map(blocks.length, lines)), blocks)
-    return [[lines[n] for n in dense if lines[n].text] for dense in ranges]
 
+def _sections(lines: Sequence[Line], hills: Sequence[Hill], main: Hill, anchor: Element, floor: float) -> Iterator[Hill]:
+    """The hills that belong to the same article as the ``main`` one, whose longest line is in ``anchor``.
 
-def _line_numbers(containers: set[Container]) -> Iterator[int]:
-    """The numbers of the lines in any of the containers, once each however deeply those are nested."""
-    done = 0
-    for lines in sorted((container.lines for container in containers), key=lambda lines: lines.start):
-        yield from range(max(done, lines.start), lines.stop)
-        done = max(done, lines.stop)
+    Readers' comments and teasers stand in boxes that are built differently from the article's. So a hill in another
+    box must reach the ``floor``, and either be built alike or open with a heading. In a declared article, likeness is
+    enough, and so is coming first.
+    """
+    around, own = _surroundings(main, anchor), [lines[number].element for number in main.lines]
+    boxes, paths = {anchor.article, *(element.box for element in own)}, {element.path for element in own}
+    is_untitled = all(element.tag != "h1" for element in own)
+    for hill in hills:
+        elements = [lines[number].element for number in hill.lines if number in around.lines]
+        elements = [each for each in elements if each.article is anchor.article and each.furniture is anchor.furniture]
+        if not elements:
+            continue
+        is_alike = any(element.path in paths for element in elements)
+        has_title = is_untitled and any(element.tag == "h1" for element in elements)
+        if (
+            any(element.box in boxes for element in elements)
+            or (hill.lines[0] < main.lines[0] and (has_title or around.tag == "article"))
+            or (is_alike and anchor.article)
+            or (hill.peak >= floor and (is_alike or elements[0].tag in HEADINGS))
+        ):
+            yield hill
 
 
 def main_text(page_source: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The blocks of the page's main text in order, one to a line."""
     lines = strip_markup(page_source, blocks.lines)
-    kept = _sections(lines, blocks)
-    # A declared article has no dive in it, so it is whole already.
-    if parents := {_parent(section) for section in kept if not section[0].is_declared}:
-        inside = {*_line_numbers(parents), *(section[0].number for section in kept)}
-        sections = _sections(lines, replace(blocks, surge_share=0))
-        kept = [section for section in sections if any(line.number in inside for line in section)]
-    return "\n".join(line.text for section in kept for line in section)
+    lengths = _text_lengths(lines, blocks)
+    weights = _weights(lines, lengths, blocks)
+    weighted = [length * weight for length, weight in zip(lengths, weights)]
+    if not (hills := _page_hills(lines, weighted, blocks)):
+        return ""
+    main = max(surging(hills, blocks), key=lambda hill: sum(weighted[number] for number in hill.lines))
+    longest = max(main.lines, key=weighted.__getitem__)
+    anchor = lines[longest].element
+    # It takes a real surge to overrule a name, or a page without an article would yield its advert.
+    if anchor.furniture and not anchor.article and main.peak < blocks.surge_chars * weights[longest]:
+        return ""
+
+    # A long section must not drown the others, but where nothing narrower than the page holds them it has to.
+    floor = blocks.surge_chars * (blocks.declared_weight if anchor.article else 1)
+    if not _surroundings(main, anchor).outer:
+        floor = max(floor, blocks.surge_share * main.peak)
+    sections = list(_sections(lines, hills, main, anchor, floor))
+    kept = (number for number in range(sections[0].lines.start, sections[-1].lines.stop) if lengths[number])
+    is_foreign = (line.element.furniture and longest not in line.element.furniture.lines for line in lines)
+    texts = [None if foreign else line.text for line, foreign in zip(lines, is_foreign)]
+    return "\n".join(filter(None, map(texts.__getitem__, kept)))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
-    """Add the main ``text`` of each row's ``html``, without a shuffle.
+    """Give each row the main ``text`` of its ``html``, in place of any column of that name, without a shuffle.
 
-    It is empty for a page that is null, empty or all furniture. Pages of any length are read whole, equally
-    dense parts are all kept, and repeated rows are each returned.
+    It is empty for a page that is null, empty or all furniture. Pages of any length are read whole, the first of
+    equally great hills is the main one, repeated rows are each returned, and no rows give no rows.
     """
     return pages.withColumn("text", per_text(partial(main_text, blocks=blocks), "string", F.col("html")))

@@ -1,4 +1,7 @@
-"""Stripping the markup from a web page, which leaves its blocks of text as lines and its layout as blank lines."""
+"""Stripping the markup from a web page, which leaves its blocks of text as lines and its layout as blank lines.
+
+Only what a reader cannot see as text is removed here. What the markup says about the rest is handed on with each line.
+"""
 
 import html
 import re
@@ -17,15 +20,19 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+_NAME_WORD = re.compile("[a-z]+")
 
-# HTML elements: without content, ending a line of text, laying out the page, and never holding the article.
+# HTML elements: headings; without content; ending a line of text; laying out the page; whose content is no running
+# text; that declare the main content; and that declare their content to stand apart from it.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_BLOCKS = frozenset(
-    "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary "
-    "td th tr ul".split()
+_TEXT_BLOCKS = HEADINGS | frozenset(
+    "address blockquote br caption dd details dl dt figcaption figure hr li ol p pre summary td th tr ul".split()
 )
 _LAYOUT = frozenset("article aside body center dialog div footer form header main menu nav section table".split())
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
+_NOT_TEXT = frozenset("button select svg template".split())
+_CONTENT = frozenset("article main".split())
+APART = frozenset("aside dialog footer menu nav".split())
 
 # Words by which sites name the furniture of a page in its class, id and role attributes.
 _FURNITURE_WORDS = frozenset(
@@ -38,49 +45,49 @@ _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 
 @dataclass(eq=False, slots=True)
-class Container:
-    """An element that may hold a whole article: the one around it, and the numbers of its ``lines`` of text."""
+class Element:
+    """An element, the numbers of its ``lines``, and a hash of the tags and classes on the ``path`` down to it.
+
+    It knows the innermost ``box`` of the layout, declared ``article`` and piece of ``furniture`` that it is or lies in.
+    """
 
-    outer: "Container | None" = None
-    is_main: bool = False
+    tag: str
+    outer: "Element | None" = None
     lines: range = range(0)
+    path: int = 0
+    box: "Element | None" = None
+    article: "Element | None" = None
+    furniture: "Element | None" = None
+    in_link: bool = False
+    is_hidden: bool = False
 
 
 class Line(NamedTuple):
-    """A block's ``text``, whether the page declares it to be main content, and whether it is mostly links.
-
-    Unless it is blank, it also has its ``number`` among the lines of text and its innermost ``container``.
-    """
+    """A block's ``text``, the blank lines of the ``gap`` before it, its links, and the ``element`` that it stands in."""
 
     text: str
-    is_declared: bool = False
-    is_links: bool = False
-    number: int | None = None
-    container: Container | None = None
+    gap: int
+    n_links: int
+    link_share: float
+    element: Element
 
 
-class _Element(NamedTuple):
-    tag: str
-    container: Container
-    first_line: int = 0
-    in_furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
-
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether its tag or a name suggests that a block is furniture.
 
-def _is_furniture(tag: str, attribute_text: str, in_article: bool) -> bool:
-    if tag in _FURNITURE or (tag == "header" and not in_article):
-        return True
-    if not attribute_text or tag in ("html", "body"):
-        return False
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+    The names of articles and headings, and the ids of sections, tend to say what they are about. Those count only if
+    they say nothing else.
+    """
+    if tag in APART or tag == "form" or (tag == "header" and not in_article):
         return True
-    if tag not in _LAYOUT and tag not in _TEXT_BLOCKS:
-        return False
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES) for word in re.split("[^a-z]", name)}
-    return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
+    for attribute in ("class", "id", "role"):
+        is_topical = tag in _CONTENT or tag in HEADINGS or (tag, attribute) == ("section", "id")
+        for name in attributes.get(attribute, "").split():
+            words = () if name.startswith(_DESCRIPTIVE_PREFIXES) or tag == "body" else _NAME_WORD.findall(name)
+            hits = [word in _FURNITURE_WORDS or (word == "header" and not in_article) for word in words]
+            if any(hits) and (all(hits) or not is_topical):
+                return True
+    return False
 
 
 class _Page:
@@ -90,49 +97,64 @@ class _Page:
         self.lines: list[Line] = []
         self.gaps = [0]
         self._wide_gap = wide_gap
-        self._open = [_Element("", Container())]
+        self._open = [Element("")]
+        self._open[0].box = self._open[0]
+        self._blocks = self._open[:]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._linked: list[str] = []
+        self._n_links = 0
 
     def add_text(self, source: str) -> None:
         inside = self._open[-1]
-        if source and not inside.in_furniture:
-            text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source))
-            self._texts.append(text)
-            self._link_chars += len(text.strip()) if inside.in_link else 0
+        if source and not inside.is_hidden:
+            self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)))
+            if inside.in_link:
+                self._linked += self._texts[-1].split()
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
-            inside, is_links = self._open[-1], 2 * self._link_chars > len(text)
-            self.lines.append(Line(text, inside.in_article, is_links, len(self.lines), inside.container))
+        if words := "".join(self._texts).split():
+            text = " ".join(words)
+            link_share = sum(map(len, self._linked)) / (len(text) - len(words) + 1)
+            self.lines.append(Line(text, 0, self._n_links, link_share, self._blocks[-1]))
             self.gaps.append(0)
-        self._texts, self._link_chars = [], 0
+        self._texts, self._linked, self._n_links = [], [], 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attribute_text: str) -> None:
         is_block = tag in _TEXT_BLOCKS or tag in _LAYOUT
         if is_block:
             self.end_line()
-        if tag in _VOID or (attributes.endswith("/") and not is_block and tag != "a"):
+        if tag in _VOID or (attribute_text.endswith("/") and not is_block and tag != "a"):
             return
-        current = self._open[-1].tag
+        current = self._blocks[-1].tag
         if (current == "p" and is_block) or (current == tag and tag in ("li", "td", "th", "dd", "dt")):
             self.close(current)
+        attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
         outer = self._open[-1]
-        # Some sites wrap the whole page in a form, or in an element that is named for its sidebar.
-        is_wrapped = tag == "main" or (tag == "article" and outer.tag == "form")
-        # A section is only ever a part of something, and so is whatever lies inside the main element.
-        is_container = tag in _LAYOUT and tag != "section" and not outer.container.is_main
-        element = _Element(
-            tag,
-            Container(outer.container, tag == "main") if is_container else outer.container,
-            len(self.lines),
-            (outer.in_furniture and not is_wrapped) or _is_furniture(tag, attributes, outer.in_article),
-            outer.in_article or tag == "article",
-            tag == "a" or (outer.in_link and tag not in _LAYOUT),
-        )
+        element = Element(tag, outer, range(len(self.lines), 0), outer.path, outer.box, outer.article, outer.furniture)
+        element.in_link = "href" in attributes if tag == "a" else outer.in_link and tag not in _LAYOUT
+        is_invisible = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+        element.is_hidden = outer.is_hidden or is_invisible or tag in _NOT_TEXT
+        if is_block:
+            self._place_block(element, attributes)
         self._open.append(element)
         self._n_open[tag] += 1
+        self._n_links += tag == "a"
+
+    def _place_block(self, element: Element, attributes: dict[str, str]) -> None:
+        tag, in_article = element.tag, element.article is not None
+        element.path = hash((element.path, tag, attributes.get("class")))
+        # A section is only ever a part of something, and so are the tables of an article.
+        is_part = tag in ("section", "body") or (in_article and tag in ("table", "td"))
+        if (tag in _LAYOUT or tag == "td") and not is_part:
+            element.box = element
+        if tag in _CONTENT:
+            element.article = element
+        if tag == "main":
+            element.furniture = None
+        elif _is_furniture(tag, attributes, in_article) and not (element.furniture and element.furniture.tag in APART):
+            element.furniture = element
+        self._blocks.append(element)
 
     def close(self, tag: str) -> None:
         if tag in _TEXT_BLOCKS or tag in _LAYOUT:
@@ -141,33 +163,33 @@ class _Page:
         while 0 <= remaining < self._n_open[tag]:
             element = self._open.pop()
             self._n_open[element.tag] -= 1
-            if element.container is not self._open[-1].container:
-                element.container.lines = range(element.first_line, len(self.lines))
-            if not self._open[-1].in_article:
+            if element is self._blocks[-1]:
+                self._blocks.pop()
+                element.lines = range(element.lines.start, len(self.lines))
                 margin = self._margin(element)
-                self.gaps[element.first_line] += margin
+                self.gaps[element.lines.start] += margin
                 self.gaps[-1] += margin
 
     def close_all(self) -> None:
         self.end_line()
         while len(self._open) > 1:
             self.close(self._open[-1].tag)
-        self._open[0].container.lines = range(len(self.lines))
+        self._open[0].lines = range(len(self.lines))
 
-    def _margin(self, element: _Element) -> int:
-        """The blank lines on either side of an element. A box of several lines stands further off than one of one."""
-        is_box = len(self.lines) - element.first_line > 1
-        if element.tag in _LAYOUT:
-            return self._wide_gap if element.in_article else 1 + is_box
-        return self._wide_gap if element.tag == "td" and is_box else 0
+    def _margin(self, element: Element) -> int:
+        """The blank lines on either side of a block. A box of several lines stands further off than one of one."""
+        if element.box is not element:
+            return 0
+        has_several = len(element.lines) > 1
+        if element.tag == "td":
+            return self._wide_gap * has_several
+        return self._wide_gap if element.tag in _CONTENT else 1 + has_several
 
 
 def strip_markup(page_source: str, wide_gap: int) -> list[Line]:
-    """The page's lines in order, with character references decoded and white space folded.
+    """All the page's visible lines in order, with character references decoded and white space folded.
 
-    What the markup itself declares to be hidden, or furniture such as menus, adverts and comments, is stripped
-    with it. Layout leaves up to ``wide_gap`` blank lines in a row, and none inside an article. Broken markup is
-    read as far as it goes.
+    Layout leaves up to ``wide_gap`` blank lines in a row. Broken markup is read as far as it goes.
     """
     page, done = _Page(wide_gap), 0
     for markup in _MARKUP.finditer(page_source):
@@ -179,4 +201,4 @@ def strip_markup(page_source: str, wide_gap: int) -> list[Line]:
             page.open(markup["tag"].lower(), markup["attributes"])
     page.add_text(page_source[done:])
     page.close_all()
-    return [each for gap, line in zip(page.gaps, page.lines) for each in (*[Line("")] * min(gap, wide_gap), line)]
+    return [line._replace(gap=min(gap, wide_gap)) for gap, line in zip(page.gaps, page.lines)]

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from daymark.llm.html_extraction import LineBlocks, dense_ranges, extract_main_text, main_text
+from daymark.llm.html_extraction import LineBlocks, extract_main_text, hills_of, main_text, surging
 from daymark.llm.reports import page_texts
 from tests.llm.corpus import prose
 from tests.support import assert_rows, stored_rows
@@ -15,6 +15,9 @@ MENU = "".join(f'<li><a href="/{n}">Section number {n} of this site</a>' for n i
 
 
 def test_a_range_runs_from_the_foot_of_a_surge_to_its_dive():
+    def dense_ranges(lengths, blocks=LineBlocks()):
+        return (hill.lines for hill in surging(list(hills_of(lengths, blocks)), blocks))
+
     lengths = [20, 0, 0, 0, 10, 5, 300, 0, 0, 8, 0, 0, 0, 30, 0, 0, 0, 200]
     assert list(dense_ranges(lengths)) == [range(4, 10), range(17, 18)]
     assert list(dense_ranges(lengths, LineBlocks(lines=4))) == [range(18)]
@@ -57,6 +60,45 @@ def test_a_long_section_does_not_drown_the_others_of_an_undeclared_article(layou
     assert main_text(page) == "\n".join(line for section in sections for line in section)
 
 
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+COMMENTS = "".join(f"<div><div>Reader {n}</div><p>{prose(n, 8 * n)}</p></div>" for n in range(1, 8))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><div>{STORY}</div></form><div>Imprint</div>",
+        f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar"><p>{prose(3)}</p></div></div>',
+        f'<div>We use cookies.</div><div class="sidebar">{STORY}</div>',
+        f'<article class="post comments-open">{STORY}</article>',
+        f"<article><h2>Teaser</h2><p>{prose(3, 80)}</p></article><div>{STORY}</div>",
+        f"<div>{STORY}</div><article><h2>Teaser</h2><p>{prose(3, 140)}</p></article>",
+        f"<article>{STORY}<div>{COMMENTS}</div></article>",
+        f"<article>{STORY}<article><p>{prose(3)}</p></article></article>",
+        f"<article><ul>{MENU}</ul>{STORY}<ul>{MENU}</ul></article>",
+        f"<article><h1>Title</h1><p>{FIRST}</p><ul>{MENU}</ul><p>{SECOND}</p></article>",
+        f"<article><header><h1><a href='/'>Title</a></h1></header><div><p>{FIRST}</p><p>{SECOND}</p></div></article>",
+        f"<div>{STORY}</div><div id='comments'>{COMMENTS * 5}</div>",
+        f"<div>{STORY}<form><p>Your name</p><button>Send</button></form></div>",
+    ],
+    ids=range(13),
+)
+def test_wrappers_teasers_comments_and_link_lists_change_nothing(page):
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("wrapper", ["<form><div>{}</div></form>", '<div class="content-sidebar-wrap">{}</div>'])
+def test_a_wrapper_does_not_remove_an_article_without_a_headline(wrapper):
+    assert main_text(f"<div>{prose(3, 25)}</div>" + wrapper.format(f"<p>{FIRST}<p>{SECOND}")) == f"{FIRST}\n{SECOND}"
+
+
+def test_parts_of_an_article_stay_whatever_they_are_named_and_however_short():
+    page = f"""<article><h1>Title</h1><p>{FIRST}</p><section id="social-history"><h2>History</h2><p>Brief.</p></section>
+        <div><div><pre>x = 1</pre></div></div><h2 id="related-work">Related work</h2><p><a href="/s">Source</a></p>
+        <table><tr><td>One<td>Two</table></article>"""
+    assert main_text(page) == f"Title\n{FIRST}\nHistory\nBrief.\nx = 1\nRelated work\nSource\nOne\nTwo"
+
+
 def test_declared_furniture_goes_however_dense_it_is():
     long = prose(3, 400)
     page = f"""<html class="has-sidebar"><head><title>T</title><script>x = "</p>{long}"</script><style>p {{}}</style>
@@ -77,6 +119,7 @@ def test_declared_furniture_goes_however_dense_it_is():
         ("<p>Hi<script>never closed", "Hi"),
         ("<p>Hi <svg/>there<![if]></p>", "Hi there"),
         ("<nav>Only a menu</nav>", ""),
+        ("<div class=ad>Only an advert</div><article></article>", ""),
         pytest.param("&#" + "9" * 5_000 + ";", "\ufffd", id="overlong reference"),
     ],
 )
@@ -95,11 +138,18 @@ def test_null_and_repeated_pages_each_get_a_text(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def _declared_article(page_source):
+    article = re.search("<article>(.*)</article>", page_source, re.DOTALL)[1].replace("<b>", "")
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
 def test_the_report_has_exactly_the_article_of_each_realistic_page(spark, sample):
-    def expected(page):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1].replace("<b>", "")
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        return page["page_id"], page["url"], text, len(text)
+    texts = [(page["page_id"], page["url"], _declared_article(page["html"])) for page in stored_rows(sample, "pages")]
+    assert_rows(page_texts(spark, sample), [(*row, len(row[2])) for row in texts])
+
 
-    assert_rows(page_texts(spark, sample), map(expected, stored_rows(sample, "pages")))
+def test_the_curve_alone_finds_the_article_of_realistic_pages_that_are_stripped_of_all_names(sample):
+    pages = [page["html"] for page in stored_rows(sample, "pages")]
+    unnamed = (re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages)
+    assert sum(main_text(own) == _declared_article(page) for own, page in zip(unnamed, pages)) >= 0.98 * len(pages)
