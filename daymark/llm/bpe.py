@@ -95,7 +95,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS,
 
     With ``round_trip``, the tasks also decode the ids into ``decoded``. Texts of up to ``leaf_chars``
     characters are a single leaf and are never shuffled. A null or empty text has no ids, and every row is
-    returned, repeated ones and those without an id too.
+    returned, repeated ones and those without an id too. No rows give no rows, and the results replace columns of
+    the same names.
     """
     if leaf_chars < 1:
         raise ValueError("A leaf must hold at least one character.")
@@ -128,7 +129,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS,
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids`` with special tokens spelled out.
 
-    Null lists, null ids and unknown ids give no text. Bytes that do not form a character become U+FFFD.
+    Null lists, null ids and unknown ids give no text. Bytes that do not form a character become U+FFFD. No rows
+    give no rows, and the result replaces a column of its name.
     """
 
     def text_of(_unused: str, ids: list[int] | None) -> str:

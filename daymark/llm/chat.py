@@ -56,8 +56,8 @@ def _in_parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) ->
     )
     crowded = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part), "long-conversations")
     long_ids = broadcast_if_small(crowded.select("conv_id"), crowded.count())
-    long, order = turns.join(long_ids, "conv_id", "left_semi").distinct(), ["turn", _digest(F.col("role"), F.col("text"))]
-    placed = position_in_groups(long, ["conv_id"], order, "position", "size")
+    long = turns.join(long_ids, "conv_id", "left_semi").distinct()
+    placed = position_in_groups(long, ["conv_id"], ["turn", _digest(F.col("role"), F.col("text"))], "position", "size")
     parted = placed.select(*turns.columns, quotient(F.col("position"), turns_per_part).cast("int").alias("part"))
     return turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0)).union(parted)
 

@@ -177,6 +177,7 @@ def build_index(
 
     Of rows with equal content the one with the longest text stays, then the one with the smallest id, null
     last. Null, empty and blank texts are equal. Repeated rows all count, and exactly one row of a group is kept.
+    Other columns stay as they are, whatever their names, and no rows give an empty index.
     """
     spark = docs.sparkSession
     folder = folder or temporary_folder(spark, "hash-index")

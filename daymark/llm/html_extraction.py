@@ -85,7 +85,9 @@ def _weights(lines: Sequence[Line], lengths: Sequence[int], blocks: LineBlocks)
         share = (before[furniture.lines.stop] - before[furniture.lines.start]) / (before[-1] or 1)
         return max(blocks.furniture_weight, share**2)
 
-    weights = [trust(line.element.furniture) * (blocks.declared_weight if line.element.article else 1) for line in lines]
+    weights = [
+        trust(line.element.furniture) * (blocks.declared_weight if line.element.article else 1) for line in lines
+    ]
     titles = [number for number, line in enumerate(lines) if line.element.tag == "h1"]
     if titles:
         for number in lines[max(titles, key=weights.__getitem__)].element.box.lines:
@@ -110,7 +112,9 @@ def _surroundings(main: Hill, anchor: Element) -> Element:
     return box
 
 
-def _sections(lines: Sequence[Line], hills: Sequence[Hill], main: Hill, anchor: Element, floor: float) -> Iterator[Hill]:
+def _sections(
+    lines: Sequence[Line], hills: Sequence[Hill], main: Hill, anchor: Element, floor: float
+) -> Iterator[Hill]:
     """The hills that belong to the same article as the ``main`` one, whose longest line is in ``anchor``.
 
     Readers' comments and teasers stand in boxes that are built differently from the article's. So a hill in another

@@ -168,7 +168,7 @@ class Manifest:
         return nodes.select("label.*", F.col("node").alias("leaf"), *start)
 
     def differences(self, docs: DataFrame) -> DataFrame:
-        """Where a copy of the dataset departs from it: each ``doc_id`` and ``leaf`` not ``found`` as often as ``listed``."""
+        """Each ``doc_id`` and ``leaf`` that is not, in a copy of the dataset, ``found`` as often as ``listed``."""
         listed = self.source_tiers[0].select("levels", F.posexplode("labels.doc_id").alias("place", "doc_id"))
         return tally(
             ["doc_id", "leaf"],

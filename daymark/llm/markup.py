@@ -63,7 +63,7 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block's ``text``, the blank lines of the ``gap`` before it, its links, and the ``element`` that it stands in."""
+    """A block's ``text``, the blank lines of the ``gap`` before it, its links, and the ``element`` it stands in."""
 
     text: str
     gap: int

@@ -147,7 +147,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself: each row once for every ``epoch``, from 0, that takes it. A column of that name is replaced."""
+        """The mix: each row once for every ``epoch``, from 0, that takes it. A column of that name is replaced."""
         draw, quota = (unused_name(self.docs, name) for name in ("_draw", "_quota"))
         copies = _copies(F.col(draw), F.col(quota))
         return (

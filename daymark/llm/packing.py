@@ -61,7 +61,8 @@ def pack(
     ``sequence_id`` and ``offset`` there, the document's ``curve_key``, and its ``ids`` in binary form.
 
     A null or empty text is its end id alone, and a long one runs through as many sequences as it needs.
-    Equal keys are ordered by id, null first, and then by content. Repeated rows are each packed.
+    Equal keys are ordered by id, null first, and then by content. Repeated rows are each packed. No other column
+    is read, and no rows give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")

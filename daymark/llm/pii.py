@@ -244,7 +244,8 @@ def _with_sanitised(docs: DataFrame, policy: DisclosurePolicy, name: str) -> Dat
     by_text = materialize(_exposures(docs, policy), "exposures")
     suspect, clear = Sieve.of(by_text, F.col("text_key")).split(docs, _text_key())
     exposures = by_text.select(F.struct("*").alias(name)).hint("merge")
-    rows = suspect.join(exposures, _text_key() == F.col(name).text_key, "left").union(clear.withColumn(name, F.lit(None)))
+    joined = suspect.join(exposures, _text_key() == F.col(name).text_key, "left")
+    rows = joined.union(clear.withColumn(name, F.lit(None)))
     return rows.withColumn(name, per_text(_sanitised, _SANITISED, F.col("text"), F.map_from_entries(F.col(name).terms)))
 
 

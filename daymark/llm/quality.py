@@ -230,7 +230,8 @@ def learn_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
 def _pooled_shares(references: DataFrame) -> tuple[Column, int]:
     """The character histogram of all languages together, and how many values the references hold."""
     pooled = F.array(*(F.sum(F.col("class_shares")[kind] * F.col("n_words")) for kind in range(_N_CLASSES)))
-    totals = references.agg(pooled.alias("pooled"), F.sum(or_zero(F.array_size("common_words")) + _N_CLASSES).alias("n"))
+    width = or_zero(F.array_size("common_words")) + _N_CLASSES
+    totals = references.agg(pooled.alias("pooled"), F.sum(width).alias("n"))
     shares, n_values = totals.select(_shares(F.col("pooled")), or_zero("n")).first()
     return F.lit(shares).cast("array<double>"), n_values
 

@@ -145,7 +145,7 @@ def source_mix(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
 
 
 def manifest_proofs(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's place in the manifest, and whether it still verifies once a fifth of the texts are lower-cased."""
+    """Each document's place in the manifest, and whether it verifies once a fifth of the texts are lower-cased."""
     is_tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
     tampered = manifest.leaf_of(*(lowered if name == "text" else name for name in manifest.DOCUMENT_FIELDS))

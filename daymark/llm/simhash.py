@@ -144,7 +144,8 @@ def find_near_duplicates(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches.
 
     Texts of any length are read whole. Null, empty and blank ones have the fingerprint zero and link like any
-    other. Repeated rows are each returned. A null id is passed over, unless its component has no other.
+    other. Repeated rows are each returned. A null id is passed over, unless its component has no other. No other
+    column is read, and no rows give no rows.
     """
     members, classes = _group(docs, shingle_words, max_distance)
     classes = materialize(classes, "components")

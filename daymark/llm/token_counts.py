@@ -44,7 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_folder: str) -> Da
     lacks are encoded, once each, and appended in a write that counts when it is complete. A folder takes one
     writer at a time and may serve any number of tokenizers.
 
-    A null text counts as empty. Every row gets its count, repeated rows and those without an id too.
+    A null text counts as empty. Every row gets its count, repeated rows and those without an id too. No other
+    column is read, and no rows give no rows.
     """
     cache = OutputTable(docs.sparkSession, cache_folder)
     n_bytes = F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes")

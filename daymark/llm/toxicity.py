@@ -135,7 +135,9 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     )
 
 
-def _sum_over_shards(examples: DataFrame, training: Training, of_shard: Callable[[list[Example]], np.ndarray]) -> np.ndarray:
+def _sum_over_shards(
+    examples: DataFrame, training: Training, of_shard: Callable[[list[Example]], np.ndarray]
+) -> np.ndarray:
     """The sum of a vector that each shard computes. Its length follows from the hash's bits, not from the data."""
 
     def in_slices(shard: pa.Table) -> pa.Table:
@@ -151,9 +153,9 @@ def _sum_over_shards(examples: DataFrame, training: Training, of_shard: Callable
         return pa.table({"start": slices["start"][:1], "values": [total.tobytes()]})
 
     ship_package(examples.sparkSession)
-    n_shards = math.ceil(examples.count() / training.examples_per_shard)
+    own_shard = F.pmod(F.xxhash64("text"), F.lit(math.ceil(examples.count() / training.examples_per_shard)))
     totals = (
-        examples.select(F.col("text").cast("binary"), "toxic", F.pmod(F.xxhash64("text"), F.lit(n_shards)).alias("shard"))
+        examples.select(F.col("text").cast("binary"), "toxic", own_shard.alias("shard"))
         .groupBy("shard")
         .applyInArrow(in_slices, "start bigint, shard bigint, values binary")
         .groupBy("start")
@@ -192,7 +194,9 @@ def _best_misfit(margin: float, leverage: float) -> float:
     return misfit
 
 
-def _fit(shard: Sequence[Example], ratios: np.ndarray, class_weights: Sequence[float], training: Training) -> np.ndarray:
+def _fit(
+    shard: Sequence[Example], ratios: np.ndarray, class_weights: Sequence[float], training: Training
+) -> np.ndarray:
     """The weights, the intercept and a 1, all times the shard's total weight, so that their sum gives the mean.
 
     At the optimum, the weights are the sum of the examples' scaled features, each times its *misfit*: the probability

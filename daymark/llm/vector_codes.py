@@ -95,7 +95,7 @@ class Codebooks:
     scale: int
 
     def encode(self, vectors: DataFrame) -> DataFrame:
-        """Give each ``embedding`` its ``code``, a byte for each part, and the squared ``error`` of that in scaled units.
+        """Give each ``embedding`` its ``code``, a byte for each part, and its squared ``error`` in scaled units.
 
         These replace columns of the same names, and all others stay. Rows go if their vector is null or holds a null,
         NaN or infinity. Repeated rows are each encoded, and no rows give no rows. A short vector is padded with
@@ -169,7 +169,7 @@ class Codebooks:
         yield pa.record_batch({"cell": used, "total": totals.ravel()[used], "n": counts.ravel()[used]})
 
     def refined(self, vectors: DataFrame) -> Self:
-        """The codebooks with each entry moved to the mean, rounded down, of the parts nearest to it. Unused ones stay."""
+        """The codebooks with each entry moved to the mean, rounded down, of its nearest parts. Unused ones stay."""
         ship_package(vectors.sparkSession)
         tallies = _usable(vectors).select(_components()).mapInArrow(self._tally, "cell bigint, total bigint, n bigint")
         cells = tallies.groupBy("cell").agg(F.sum(F.col("total").cast("decimal(28, 0)")), F.sum("n"))

@@ -94,7 +94,9 @@ def test_a_copy_with_an_altered_a_lost_and_a_doubled_row_is_found_out(spark):
     rows = [(key, f"s{key % 2}", "en", 4, "text") for key in range(40)]
     altered = (0, "s0", "en", 4, "Text")
     built, copy = build_manifest(_docs(spark, rows)), _docs(spark, [altered, *rows[2:], rows[2]])
-    expected = [(0, _leaf(rows[0]), 1, 0), (0, _leaf(altered), 0, 1), (1, _leaf(rows[1]), 1, 0), (2, _leaf(rows[2]), 1, 2)]
+    expected = [
+        (0, _leaf(rows[0]), 1, 0), (0, _leaf(altered), 0, 1), (1, _leaf(rows[1]), 1, 0), (2, _leaf(rows[2]), 1, 2)
+    ]
     assert_rows(built.differences(copy), expected)
     failing = copy.join(built.proofs(), "doc_id").where(fold(leaf_of(*DOCUMENT_FIELDS), F.col("proof")) != built.root())
     assert_rows(failing.select("doc_id"), [(0,)])

@@ -89,7 +89,9 @@ def _plain_spans(texts):
 
     every_entity = set().union(*(entities for _identifiers, entities, _terms in parsed))
     for identifiers, entities, terms in parsed:
-        found = [term for term in terms if any(reveals(term[0].lower(), each, each in entities) for each in every_entity)]
+        found = [
+            term for term in terms if any(reveals(term[0].lower(), each, each in entities) for each in every_entity)
+        ]
         yield sorted([*identifiers, *(("term", *term.span()) for term in found)], key=lambda span: span[1])
 
 

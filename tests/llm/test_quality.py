@@ -102,7 +102,9 @@ def test_junk_is_rejected_in_a_rare_or_unknown_language_too(spark, references):
     rare = documents(spark, [(1, junk), (2, prose(2))], "sv").union(documents(spark, [(3, junk), (4, prose(4))], None))
     corpus = rare.union(documents(spark, [(key, prose(key)) for key in range(10, 110)]))
     for verdicts in (quality.assess(rare, references), quality.assess(corpus).where("doc_id < 10")):
-        assert_rows(verdicts.select("doc_id", "word_distance", "kept"), [(key, None, key % 2 == 0) for key in range(1, 5)])
+        assert_rows(
+            verdicts.select("doc_id", "word_distance", "kept"), [(key, None, key % 2 == 0) for key in range(1, 5)]
+        )
 
 
 def test_judging_needs_neither_python_nor_a_shuffle(odd_docs, references):
