@@ -7,9 +7,10 @@ from daymark.functions.columns import or_zero
 from daymark.functions.keys import month_prefix, year_key
 from daymark.functions.places import applies_everywhere, nationwide
 from daymark.operators.holidays.items import PARTITION, described
-from daymark.operators.joins import lookup, salted_join
+from daymark.operators.joins import Salts, lookup
 from daymark.operators.keyed import restriction_to
 from daymark.operators.ordering import number_in_groups
+from daymark.operators.tallies import union_all
 from daymark.session import materialize
 
 SUMMARY = ["holiday_date", "holiday_name", "holiday_type", "is_weekend"]
@@ -17,7 +18,7 @@ FULL_RECORD = [*SUMMARY, "day_of_week", "country", "country_name", "regions", "i
 
 # What a request asks. Empty text stands for a filter that is left open, so that all of it can be joined on.
 _QUESTION = [*PARTITION, "_month", "_type", "_region"]
-_HEADING = [*PARTITION, "_month", "_type", "_place"]
+_HEADING = [*PARTITION, "_month", "_type", "_filed_under"]
 
 
 def _or_open(values: Column) -> Column:
@@ -32,7 +33,7 @@ def _filed(items: DataFrame) -> DataFrame:
     return (
         items.withColumn("_month", _or_open(F.array(month)))
         .withColumn("_type", _or_open(F.array("holiday_type")))
-        .withColumn("_place", _or_open(places))
+        .withColumn("_filed_under", _or_open(places))
     )
 
 
@@ -41,7 +42,7 @@ def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = Fal
 
     Many requests ask the same, so each distinct question is matched, sorted and counted once, and the
     requests are joined to the finished answers. Questions meet items on equal headings alone, so no pair is
-    looked at that does not match.
+    looked at that does not match. One count of each heading's requests and items salts both joins.
     """
     shown = FULL_RECORD if full_record else SUMMARY
     asked = requests.select(
@@ -54,12 +55,15 @@ def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = Fal
     ).fillna("")
     # An item is filed either as nationwide or under its own regions, so looking under both finds it once.
     places = F.when(F.col("_region") == "", F.lit([""])).otherwise(F.array_union(F.array("_region"), nationwide()))
-    probes = asked.select(_QUESTION).distinct().withColumn("_place", F.explode(places))
+    probes = asked.withColumn("_filed_under", F.explode(places))
     filed = _filed(described(restriction_to(asked, PARTITION)(store))).select(*_HEADING, "sk", *shown)
-    # Nobody asks for most headings, so they go before the rest are counted and salted.
-    items = materialize(lookup(filed, probes.select(_HEADING).distinct(), _HEADING, "left_semi"), "wanted-items")
-    matches = salted_join(probes, items, _HEADING, "_region", "sk").where(F.isnotnull("sk")).drop("_place")
-    answers = number_in_groups(materialize(matches, "matches"), _QUESTION, ["sk"], "seq_no", size="match_count")
-    return salted_join(asked, answers.drop("sk"), _QUESTION, "request_id", "seq_no").select(
+    salts = Salts.of(probes, filed, _HEADING)
+    # Spark takes the filed items for as few as the stored ones, and must not broadcast them on that guess.
+    questions = probes.drop("request_id").distinct().hint("shuffle_hash")
+    matches = materialize(salts.join(questions, filed, "_region", "sk", "inner"), "matches")
+    answers = number_in_groups(matches, _QUESTION, ["sk"], "seq_no", size="match_count")
+    answered = salts.join(probes, answers, "request_id", "seq_no", "inner", also=["_region"])
+    unanswered = lookup(asked, matches.select(_QUESTION).distinct(), _QUESTION, "left_anti")
+    return union_all(answered, unanswered).select(
         "request_id", or_zero("seq_no").alias("seq_no"), or_zero("match_count").alias("match_count"), *shown
     )

@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ BROADCAST_ROWS = 500_000
 # Salting aims to leave no task more than one part in this many. So it needs no more salts for a key
 # than that, and no more keys: any other is too rare to matter.
 SALTED_PARTS = 10_000
+ROWS_PER_SALT = 2_000
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -47,44 +49,66 @@ def as_of_join(rows: DataFrame, timeline: DataFrame, keys: Sequence[str], at: st
     packed = materialize(timeline.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias(name)), "timelines")
     n_entries = packed.agg(or_zero(F.sum(F.size(name)))).first()[0]
     begun = count_up_to(name, F.col(at), lambda own, _rank: own[start])
-    return lookup(rows, broadcast_if_small(packed, n_entries), keys).withColumn(name, evaluated_once(F.get(name, begun - 1)))
+    joined = lookup(rows, broadcast_if_small(packed, n_entries), keys)
+    return joined.withColumn(name, evaluated_once(F.get(name, begun - 1)))
 
 
-def salted_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, partner_id: str, per_salt: int = 2_000
-) -> DataFrame:
-    """A left join in which a key may have very many rows, very many partners, or both.
+class Salts(NamedTuple):
+    """How to split joins in which one of the ``keys`` may have very many rows, very many partners, or both.
 
     Adaptive execution goes by input bytes and does not see that a key's output explodes. Here each
     side of a crowded key is dealt over as many salts as its size calls for and repeated for the salts of
-    the other, so that a pair of salts joins only about ``per_salt`` rows of each. The two salt counts of
-    at most ``SALTED_PARTS`` keys are collected and broadcast.
+    the other. The two salt counts of at most ``SALTED_PARTS`` keys are collected and broadcast.
     """
-    salt_counts = {side: F.least(F.ceil(F.col(side) / per_salt), F.lit(SALTED_PARTS)) for side in ("_left", "_right")}
-    pairs = F.col("_left") * F.col("_right")
-    listed = (
-        tally(keys, (rows, {"_left": True}), (partners, {"_right": True}))
-        .withColumns(salt_counts)
-        .where(pairs > 1)
-        .orderBy(pairs.desc(), *keys)
-        .limit(SALTED_PARTS)
-        .toArrow()
-    )
-    if not listed.num_rows:
-        return rows.join(partners, list(keys), "left")
-    crowded = F.broadcast(rows.sparkSession.createDataFrame(listed))
-
-    def salted(side: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
-        return (
-            side.join(crowded, list(keys), "left")
-            .fillna(1, [own, other])
-            .withColumn(f"{own}_salt", F.pmod(F.xxhash64(own_id), own))
-            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    keys: Sequence[str]
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, partners: DataFrame, keys: Sequence[str], per_salt: int = ROWS_PER_SALT) -> Self:
+        """Count both sides once, so that a pair of salts joins only about ``per_salt`` rows of each."""
+        counts = {side: F.least(F.ceil(F.col(side) / per_salt), F.lit(SALTED_PARTS)) for side in ("_left", "_right")}
+        pairs = F.col("_left") * F.col("_right")
+        listed = (
+            tally(keys, (rows, {"_left": True}), (partners, {"_right": True}))
+            .withColumns(counts)
+            .where(pairs > 1)
+            .orderBy(pairs.desc(), *keys)
+            .limit(SALTED_PARTS)
+            .toArrow()
         )
+        return cls(keys, F.broadcast(rows.sparkSession.createDataFrame(listed)) if listed.num_rows else None)
+
+    def join(
+        self, rows: DataFrame, partners: DataFrame, row_id: str, partner_id: str, how: str, also: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner or left join on the keys and ``also`` on some more. Each side is dealt by its id."""
+        if self.crowded is None:
+            return rows.join(partners, [*self.keys, *also], how)
+
+        def salted(side: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
+            return (
+                side.join(self.crowded, list(self.keys), "left")
+                .fillna(1, [own, other])
+                .withColumn(f"{own}_salt", F.pmod(F.xxhash64(own_id), own))
+                .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            )
+
+        salts = ["_left_salt", "_right_salt"]
+        left = salted(rows, row_id, "_left", "_right")
+        right = salted(partners, partner_id, "_right", "_left").drop("_left", "_right")
+        joined = left.join(right.withColumn("_matched", F.lit(True)), [*self.keys, *also, *salts], how)
+        # A key with several salts on the right has partners, even if one of those salts got none.
+        return joined.where(F.col("_matched") | (F.col("_right") == 1)).drop(*salts, "_left", "_right", "_matched")
 
-    salts = ["_left_salt", "_right_salt"]
-    left = salted(rows, row_id, "_left", "_right")
-    right = salted(partners, partner_id, "_right", "_left").drop(*salt_counts).withColumn("_matched", F.lit(True))
-    # A key with several salts on the right has partners, even if one of those salts got none.
-    joined = left.join(right, [*keys, *salts], "left").where(F.col("_matched") | (F.col("_right") == 1))
-    return joined.drop(*salts, *salt_counts, "_matched")
+
+def salted_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    partner_id: str,
+    per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A left join that is split by the ``Salts`` of its own two sides."""
+    return Salts.of(rows, partners, keys, per_salt).join(rows, partners, row_id, partner_id, "left")

@@ -10,6 +10,7 @@ from daymark.operators.calendars import business_days
 from daymark.operators.calendars.search import find_holidays
 from daymark.operators.holidays.items import STORE
 from daymark.plans.runs import REPORTING_TIME, Run
+from daymark.session import in_parallel
 from daymark.sources.tables import read_table
 
 
@@ -32,8 +33,12 @@ def holiday_lookup(
     run = Run.start(spark, "holiday_lookup", source, output, run_time, reads=["api_requests", STORE])
     checked = run.write("holiday_requests", requests.validate_holiday_requests(run.read("api_requests"), run.time.year))
     accepted = F.col("error_code").isNull()
-    run.record("rejected_requests", checked.where(~accepted).select("request_id", "calendar_id", "error_code"))
-    return find_holidays(checked.where(accepted), run.current(STORE), full_record)
+    rejected = checked.where(~accepted).select("request_id", "calendar_id", "error_code")
+    answers, _ = in_parallel(
+        lambda: find_holidays(checked.where(accepted), run.current(STORE), full_record),
+        lambda: run.record("rejected_requests", rejected),
+    )
+    return answers
 
 
 def business_day_request_validation(spark: SparkSession, source: str) -> DataFrame:

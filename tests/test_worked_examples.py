@@ -2,12 +2,15 @@
 
 import json
 from datetime import date
+from functools import partial
 from itertools import count
 
 import pytest
 
 from daymark.catalog import entry_points
-from tests.support import assert_rows, at
+from daymark.operators.joins import Salts
+from daymark.plans.statements import statement
+from tests.support import assert_rows, assert_table, at, run_sql
 
 JOBS = entry_points()
 SYDNEY = {"box_id": 1, "min_lat": -40.0, "max_lat": -30.0, "min_lng": 140.0, "max_lng": 155.0}
@@ -57,6 +60,11 @@ def _runs(run_type, *runs):
     return [{"run_id": str(n), "calendar_id": 1, "run_type": run_type, **run} for n, run in enumerate(runs)]
 
 
+def test_holiday_lookup_gives_the_same_answers_when_its_headings_are_salted(spark, awkward, monkeypatch):
+    monkeypatch.setattr(Salts, "of", partial(Salts.of, per_salt=2))
+    assert_table(JOBS["holiday_lookup"](spark, awkward), run_sql(awkward, statement("holiday_lookup")))
+
+
 def test_holiday_lookup(spark, make_source):
     store = [
         _holiday("2025-01-01", "Everywhere"),
