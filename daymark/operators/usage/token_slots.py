@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import floor_multiple, holds
 from daymark.operators.ordering import earlier, so_far
 from daymark.operators.usage.usage_plan import TOKEN, UsagePlan
-from daymark.session import ship_package
+from daymark.session import materialize, ship_package
 
 SLOTS_PER_BLOCK = 2_048
 
@@ -103,7 +103,8 @@ def _carried_balances(calls: DataFrame, slot_keys: Sequence[str], plan: UsagePla
         F.lit(False).alias("_known"),
     )
     settled = F.col("_settled")
-    within_blocks = _handed_over(slots, slot_keys, plan, by_block=True).withColumn("_settled", F.col("_known"))
+    summaries = materialize(_handed_over(slots, slot_keys, plan, by_block=True), "slot-summaries")
+    within_blocks = summaries.withColumn("_settled", F.col("_known"))
     across_blocks = _handed_over(within_blocks.where(~settled | F.col("_ends_block")), slot_keys, plan, by_block=False)
     carried = within_blocks.where(settled).unionByName(across_blocks.where(~settled))
     return carried.where(~F.col("_rested")).select(*slot_keys, F.col("_opening").alias("_carried"))
