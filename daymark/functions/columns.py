@@ -88,7 +88,7 @@ def bit(place: Column) -> Column:
 
 
 def count_up_to(values: ColumnOrName, bound: Column, key: Callable[[Column, Column], Column]) -> Column:
-    """By binary search, how many of an array's values have a ``key(value, rank)``, which never falls, up to ``bound``."""
+    """By binary search, how many ``values`` have a ``key(value, rank)``, which never falls, of at most ``bound``."""
 
     def probe(passed: Column, place: Column) -> Column:
         rank = passed + bit(place)

@@ -58,7 +58,8 @@ def wall_clock(instant: ColumnOrName, offset_seconds: Column | int = 0) -> Colum
 
 def wall_micros(shown: ColumnOrName) -> Column:
     """The microseconds from 1970 to a timestamp without zone, as on a clock that is never changed."""
-    seconds = F.unix_date(column(shown).cast("date")).cast("bigint") * DAY + F.hour(shown) * HOUR + F.minute(shown) * MINUTE
+    days = F.unix_date(column(shown).cast("date")).cast("bigint")
+    seconds = days * DAY + F.hour(shown) * HOUR + F.minute(shown) * MINUTE
     return seconds * MICROS_PER_SECOND + (F.extract(F.lit("second"), shown) * MICROS_PER_SECOND).cast("bigint")
 
 

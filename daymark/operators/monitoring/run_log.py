@@ -155,7 +155,9 @@ def advanced_totals(runs: DataFrame, totals: DataFrame) -> DataFrame:
     """
     start, known = F.col("start_time"), F.col("known")
     success = F.when(succeeded(), start)
-    news = runs.groupBy(JOB).agg(F.min(start).alias("first"), F.max(start).alias("last"), F.max(success).alias("success"))
+    news = runs.groupBy(JOB).agg(
+        F.min(start).alias("first"), F.max(start).alias("last"), F.max(success).alias("success")
+    )
     is_newer = F.isnotnull("success") & ~holds(F.col("success") <= known["last_success"])
     return news.join(totals.select(*JOB, F.struct("*").alias("known")), JOB, "left").select(
         *JOB,
@@ -171,7 +173,8 @@ def with_runs_counted(totals: DataFrame, runs: DataFrame) -> DataFrame:
     """Add to each job's ``runs_since`` those of the runs that started after its last success, or all without one."""
     dated = lookup(runs, totals.select(*JOB, "last_success"), JOB, "inner")
     counts = dated.where(~holds(F.col("start_time") <= F.col("last_success"))).groupBy(JOB).count()
-    return totals.join(counts, JOB, "left").withColumn("runs_since", F.col("runs_since") + or_zero("count")).drop("count")
+    runs_since = F.col("runs_since") + or_zero("count")
+    return totals.join(counts, JOB, "left").withColumn("runs_since", runs_since).drop("count")
 
 
 def job_status(totals: DataFrame, longest: timedelta = LONGEST_GAP) -> DataFrame:

@@ -43,7 +43,7 @@ def trailing_spans(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 
 def percentiles_over(spans: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The exact number of ``samples`` and the estimated percentiles of each ``endpoint``, ``first_day`` and ``last_day``.
+    """The exact ``samples`` and the estimated percentiles of each ``endpoint`` from ``first_day`` to ``last_day``.
 
     Both days count, and equal spans are answered once. One without calls, or that ends before it begins, has no
     samples and null percentiles. Spans meet the sketches by month, so none is compared with all days.

@@ -34,7 +34,8 @@ def notify_changed_answers(
     Repeating the call with the same rows and run time writes nothing twice.
     """
     inputs = [filesystem.content_digest(rows) for rows in (requests, before, after)]
-    return _notify(Run.start(spark, "change_impact", output, output, run_time, inputs, reads=[]), requests, before, after)
+    run = Run.start(spark, "change_impact", output, output, run_time, inputs, reads=[])
+    return _notify(run, requests, before, after)
 
 
 def holiday_change_impact(

@@ -70,7 +70,7 @@ class Run:
     reads: Sequence[str]
     id: str
     # What all labels of this run begin with, and the labels that each table it reads had when it began.
-    request: str
+    stem: str
     found: Mapping[str, Sequence[str]]
 
     @classmethod
@@ -89,7 +89,8 @@ class Run:
         state = [filesystem.fingerprint(spark, [input_path(source, table) for table in reads])]
         for labels in (*in_source.values(), *found.values()):
             state += [(place, label) for place, label in enumerate(labels) if not label.startswith(request)][-1:]
-        return cls(spark, job, source, output, time, reads, f"{request}-{_digest(state)}", request, found)
+        run_id = f"{request}-{_digest(state)}"
+        return cls(spark, job, source, output, time, reads, run_id, run_id, found)
 
     @property
     def author(self) -> Author:
@@ -99,7 +100,7 @@ class Run:
     def knows(self, table: str) -> Callable[[Version | Write], bool]:
         """A test of whether a revision of the table was there when this run began, or is its own."""
         self._check_declared(table)
-        return lambda revision: revision.label in self.found.get(table, ()) or revision.label.startswith(self.request)
+        return lambda revision: revision.label in self.found.get(table, ()) or revision.label.startswith(self.stem)
 
     def step(self, name: str) -> Self:
         """A part of this run, whose writes are told apart from those of its other parts."""
@@ -180,7 +181,7 @@ class Run:
         self.record("notices", report.select("calendar_id", F.lit(notice).alias("notice"), details.alias("details")))
 
     def mark_success(self, table: str) -> None:
-        """Write the marker that tells consumers that all else has been written, with the size of a ``counted`` table."""
+        """Write the marker that tells consumers that all else is written, with the size of a ``counted`` table."""
         own, _ = self.table(table).locate(self.id)
         (count,) = self.table(table).counted(own, _record_count(), "record_id bigint").values()
         marker = {"status": F.lit("SUCCESS"), "record_count": F.lit(count).cast("bigint")}

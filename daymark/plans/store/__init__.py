@@ -1,5 +1,4 @@
 """Checking, repairing and maintaining the keyed holiday table.
 
-A version of the table may carry extra columns that say what its job did to each item. Reading with the
-declared schema ignores them.
+A job states its edits, and the table's next version rewrites only the countries and years that they change.
 """

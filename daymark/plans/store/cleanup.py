@@ -26,7 +26,7 @@ def _plan_folds(run: Run, store: DataFrame) -> DataFrame:
 
 
 def clean_store(run: Run, store: DataFrame, folds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Make the ``folds``, planned here unless given, and the other repairs; returns the touched items and the new table."""
+    """Make all repairs, planning the ``folds`` unless they are given; returns the touched items and the new table."""
     folds = _plan_folds(run, store) if folds is None else folds
     touched = run.record("cleaned_items", cleanup.touched_by_cleanup(cleanup.clean(store, folds, run.time), run.time))
     return touched, run.edit_store(store, cleanup.cleanup_edits(store, folds, touched))

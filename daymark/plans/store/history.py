@@ -1,4 +1,4 @@
-"""The versions of the holiday table: reading, restoring and removing them, and laying the table out for large merges."""
+"""The versions of the holiday table: reading, restoring and removing them, and bucketing it for large merges."""
 
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -70,7 +70,7 @@ def store_history_workflow(spark: SparkSession, source: str, output: str | None
     """Take ``holiday_store`` through a half-year of jobs, and return each item's history in the versions that remain.
 
     It is deduplicated in March, migrated in April and loaded in May. A purge on 1 June is undone the day after, and
-    on 1 July the old versions are removed.
+    on 1 July the old versions are removed. The ``output`` must not hold another job's ``holiday_store``.
     """
     schedule = {
         (1, 1, "store_import"): lambda run: run.store().lay_out(run.current(STORE), run.author),
@@ -81,6 +81,8 @@ def store_history_workflow(spark: SparkSession, source: str, output: str | None
         (6, 2, "store_restore"): _undo_last_job,
     }
     whole = Run.start(spark, "store_history", source, output, REPORTING_TIME, reads=["holiday_feed", STORE])
+    if not all(version.label.startswith(whole.id) for version in whole.store().versions()):
+        raise FileExistsError(f"{whole.store().path} has a history of its own already. Use a new folder.")
     for (month, day, job), apply in schedule.items():
         run = replace(whole.step(job), time=datetime(whole.time.year, month, day, tzinfo=UTC))
         if not run.store().labelled(run.id):

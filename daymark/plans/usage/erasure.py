@@ -23,7 +23,7 @@ def _items_asked_for(spark: SparkSession, output: str, questions: DataFrame) ->
 
 
 def look_up_usage(spark: SparkSession, output: str, questions: DataFrame) -> DataFrame:
-    """List the items that ``usage_items`` holds for each ``user_id``, ``period_kind`` (day or month) and ``period_start``."""
+    """List the stored items of each ``user_id``, ``period_kind`` (day or month) and ``period_start``."""
     return history.find_usage(questions, _items_asked_for(spark, output, questions))
 
 

@@ -59,7 +59,7 @@ def nearest_zone_fallback(spark: SparkSession, source: str) -> DataFrame:
 
 
 def local_time_to_utc(spark: SparkSession, source: str) -> DataFrame:
-    """The instants of an hourly schedule at each located point, flagging the times that a clock change skips or repeats.
+    """The instants of an hourly schedule at each located point, flagging times that are skipped or repeated.
 
     A schedule has the UTC date, the minute and the second of its request, as wall-clock times of every hour.
     """

@@ -50,11 +50,13 @@ class ArrivalIndex:
 
     def overlapping(self, wanted: Sequence[Span]) -> list[int]:
         """The places, from 1 and ascending, of the writes whose span meets a wanted one."""
+
+        def is_wanted(span: Span) -> bool:
+            return bool(span) and any(first <= span[1] and span[0] <= last for first, last in wanted)
+
         found, place = [], self.length if wanted else 0
         while place:
-            own, stretch = (
-                span and any(first <= span[1] and span[0] <= last for first, last in wanted) for span in self.spans(place)
-            )
+            own, stretch = map(is_wanted, self.spans(place))
             if own:
                 found.append(place)
             place = place - 1 if stretch else place & (place - 1)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise, takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -31,7 +32,7 @@ class Author(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable(VersionedTable):
-    """Rows are told apart by ``keys``, and filed by ``partition``: a text of letters, digits and dashes made from those."""
+    """Rows are told apart by ``keys``. Those also give their ``partition``, a text of letters, digits and dashes."""
 
     keys: Sequence[str]
     partition: Column
@@ -63,7 +64,8 @@ class KeyedTable(VersionedTable):
         wanted = materialize(wanted, "edits")
         changes, recorded = self._record(self.plan_changes(wanted, last, named_partitions.get["names"]), last)
         touched = recorded.pop("touched")
-        written, _ = self.write_partitions(self.plan_merge(changes, last, touched), self.partition, last, last.buckets)
+        merged = self.plan_merge(changes, last, touched)
+        written = self.write_partitions(merged, self.partition, last, last.buckets)[0] if touched else {}
         kept = {name: folder for name, folder in last.partitions.items() if name not in touched}
         layout = {"partitions": kept | written, "buckets": last.buckets, "partitions_written": len(written)}
         return self._publish(last, author, layout | recorded)
@@ -93,13 +95,18 @@ class KeyedTable(VersionedTable):
         layout = {"partitions": wanted.partitions, "buckets": wanted.buckets, "partitions_written": 0}
         return self._publish(last, author, layout | recorded)
 
+    def snapshot(self, version: Version) -> DataFrame:
+        """All rows of a version as inserts, in the layout of ``changes``: where a new consumer of those begins."""
+        inserts = self._imaged(self.read(version), "new").withColumn("old", F.when(F.lit(False), F.col("new")))
+        return self._differing(inserts).withColumn("version", F.lit(version.number))
+
     def changes(self, version: Version) -> DataFrame:
         """The keys that a ``version`` changed, each with its ``change_type`` and its ``old`` and ``new`` image."""
-        rows = self.read(version if version.number == 0 else None)
-        changes = self._differing(self._imaged(rows, "new").withColumn("old", F.when(F.lit(False), F.col("new"))))
-        if folder := version.entry.get("changes"):
-            changes = self.spark.read.schema(changes.schema).parquet(f"{self.path}/{folder}")
-        return changes.select(F.lit(version.number).alias("version"), *changes.columns)
+        if version.number == 0:
+            return self.snapshot(version)
+        layout = self._differing(self._imaged(self.read(None), "new").withColumn("old", F.col("new"))).schema
+        folders = [f"{self.path}/{version.entry['changes']}"] if "changes" in version.entry else []
+        return self.spark.read.schema(layout).parquet(*folders).withColumn("version", F.lit(version.number))
 
     def log(self) -> DataFrame:
         """One row per version: who made it and when, what it wrote and deleted, and whether it has been removed."""
@@ -110,10 +117,10 @@ class KeyedTable(VersionedTable):
         return self.spark.range(1, numPartitions=1).select(F.inline(literal_rows(described, _LOG)))
 
     def superseded_by(self, time: datetime) -> list[Version]:
-        """The versions whose successor was made at or before that time."""
-        versions = self.versions()
-        made = (datetime.fromisoformat(successor.entry["run_time"]) for successor in versions[1:])
-        return [version for version, superseded_at in zip(versions, made) if superseded_at <= time]
+        """The oldest versions, as far as each one's successor was made at or before that time."""
+        successions = pairwise(self.versions())
+        past = takewhile(lambda pair: datetime.fromisoformat(pair[1].entry["run_time"]) <= time, successions)
+        return [version for version, _successor in past]
 
     def history(self, image: Sequence[str]) -> DataFrame:
         """Each key's stretches of consecutive remaining versions in which the ``image`` columns stayed the same.

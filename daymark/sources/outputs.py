@@ -22,6 +22,7 @@ from daymark.sources import filesystem
 from daymark.sources.arrivals import ArrivalIndex, Span, hull, stretch_ends
 
 Schema = StructType | str | None
+Counters = Mapping[str, Column]
 
 # The files beside a write's rows that hold what was counted while writing them, and the spans of their arrivals.
 _COUNTERS = "_COUNTERS"
@@ -36,7 +37,7 @@ class Write(NamedTuple):
     folder: str
 
 
-def _arrival_span() -> dict[str, Column]:
+def _arrival_span() -> Counters:
     return {"span": F.when(F.count("arrival") > 0, F.array(F.min("arrival"), F.max("arrival"))).otherwise(F.array())}
 
 
@@ -76,7 +77,7 @@ class OutputTable:
         return Write(number, label, filesystem.own_folder(self.spark, f"{self.path}/{number:09d}.{label}")), False
 
     def store(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), counters: Mapping[str, Column] | None = None
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), counters: Counters | None = None
     ) -> Write:
         """Write the rows unless this label is already finished. Any ``counters`` are aggregated in that same pass."""
         own, is_finished = self.locate(label)
@@ -90,7 +91,7 @@ class OutputTable:
         return own
 
     def write(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), counters: Mapping[str, Column] | None = None
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), counters: Counters | None = None
     ) -> DataFrame:
         """``store`` the rows, and return what is stored under the label."""
         return self.read([self.store(rows, label, partition_by, counters)], rows.schema).select(rows.columns)
@@ -102,8 +103,8 @@ class OutputTable:
             filesystem.write_json(self.spark, path, compute())
         return filesystem.read_json(self.spark, path)
 
-    def counted(self, write: Write, counters: Mapping[str, Column], schema: Schema) -> dict[str, Any]:
-        """The ``counters`` that a write was stored with. Its rows are read only if it was stopped before noting them."""
+    def counted(self, write: Write, counters: Counters, schema: Schema) -> dict[str, Any]:
+        """The ``counters`` that a write was stored with. Its rows are read only if a stop left them unnoted."""
         return self.note(write, _COUNTERS, lambda: self.read([write], schema).agg(*named(counters)).first().asDict())
 
     def append_arrivals(self, rows: DataFrame, label: str) -> DataFrame:
@@ -124,7 +125,7 @@ class OutputTable:
         return self.append_arrivals(unseen, label).select(rows.columns)
 
     def arrived(self, wanted: DataFrame | Span, before: str) -> list[Write]:
-        """The writes ``before`` a label that may hold rows of a span of arrivals, or of any ``arrival`` of some rows."""
+        """The writes ``before`` a label that may hold a span of arrivals, or any ``arrival`` of some rows."""
         writes = self.writes(before)
 
         def compute(place: int) -> tuple[Span, Span]:

@@ -18,7 +18,7 @@ def periods_of(rows: DataFrame, period: Column | str) -> set[date]:
 
 @dataclass(frozen=True)
 class PeriodTable:
-    """The versioned table in the folder ``path``, whose rows belong to the period that begins on the date ``period``."""
+    """The table in the folder ``path``, whose rows belong to the period that begins on the date ``period``."""
 
     spark: SparkSession
     path: str

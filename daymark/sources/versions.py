@@ -191,6 +191,6 @@ class VersionedTable:
         return sorted((settled if abandoned else stored & named) - needed)
 
     def delete(self, folders: Collection[str]) -> None:
-        """Delete those of some unneeded folders that this run of the program wrote. Others are their owner's to delete."""
+        """Delete those of the folders that this run of the program wrote. Any other is left to the storage's owner."""
         for folder in folders:
             filesystem.remove_if_own(self.spark, f"{self.path}/{folder}")

@@ -51,7 +51,7 @@ def stream_latency_history(
     batches: int = BATCHES,
     span_days: Sequence[int] = SPAN_DAYS,
 ) -> DataFrame:
-    """Each endpoint's latency percentiles over the week, month and quarter up to each day, after streaming all calls."""
+    """Each endpoint's percentiles over the week, month and quarter up to each day, after streaming all calls."""
     output = replay_calls(spark, source, keep_latency_sketches, output, batches, _COLUMNS)
     sketches = materialize(stored_sketches(spark, output).read(), "latency-sketches")
     spans = latency_sketches.percentiles_over(latency_sketches.trailing_spans(sketches, span_days), sketches)

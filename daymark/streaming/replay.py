@@ -82,7 +82,8 @@ class Recording:
             order, shares = self.arrival.cast("double"), [number / batches for number in range(1, batches)]
             arrivals = self.rows.select(order.alias("arrival"))
             bounds = arrivals.approxQuantile("arrival", shares, _QUANTILE_ERROR) if shares else []
-            numbered = self.rows.withColumn("delivery", sum(((order > bound).cast("int") for bound in bounds), F.lit(0)))
+            number = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
+            numbered = self.rows.withColumn("delivery", number)
             if self.closing is not None:
                 numbered = union_all(numbered, self.closing.withColumn("delivery", F.lit(batches)))
             padded = F.lpad(F.col("delivery").cast("string"), len(str(batches)), "0")

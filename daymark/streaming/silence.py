@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from daymark.functions.instants import EPOCH, MINUTE, in_micros, period_number
+from daymark.functions.instants import EPOCH, MINUTE, in_micros, period_number, shifted
 from daymark.operators.tallies import union_all
 from daymark.session import ship_package
 from daymark.sources.tables import SCHEMAS, read_table
@@ -137,8 +137,9 @@ def watch_for_silence(
     sightings = _sightings(runs, "run_type", "calendar_id", "start_time", rules.runs).union(
         _sightings(points, "metric_name", "resource_id", "ts", rules.metrics)
     )
-    if rules.until is not None:
-        sightings = sightings.where(F.col("instant") <= F.lit(rules.until))
+    # One record that is stamped in the future would otherwise set off every timer.
+    present = shifted(F.current_timestamp(), rules.lateness) if rules.until is None else F.lit(rules.until)
+    sightings = sightings.where(F.col("instant") <= present)
     # A tick has no instant to aggregate. Dropping it by that, after the aggregation, keeps the filter from being
     # pushed below the watermark.
     seen = F.when(F.isnotnull("source"), F.unix_micros("instant"))
@@ -174,7 +175,7 @@ def read_silence_alarms(spark: SparkSession, output: str) -> DataFrame:
 def stream_silence_alarms(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES, until: datetime = CLOCK_END
 ) -> DataFrame:
-    """Every silence of a scheduled fetch or a health metric, after streaming runs and samples and letting the clock run."""
+    """Every silence of a scheduled fetch or a health metric, after streaming both and letting the clock run on."""
     rules = SilenceRules(until=until)
     runs, points = (read_table(spark, source, table) for table in ("etl_runs", "metric_points"))
     last_tick = spark.range(1, numPartitions=1).select(F.lit(until + rules.lateness + 2 * _SLICE).alias("instant"))

@@ -10,7 +10,7 @@ from daymark.functions.columns import holds, literal_rows
 from daymark.operators.holidays import summary
 from daymark.operators.holidays.deduplication import SAME_HOLIDAY
 from daymark.operators.holidays.items import ITEM_KEY, PARTITION, STORE
-from daymark.operators.keyed import last_per_key, restriction_to
+from daymark.operators.keyed import Edits, last_per_key, restriction_to
 from daymark.operators.tallies import union_all
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.plans.store import cleanup, maintenance
@@ -18,7 +18,6 @@ from daymark.session import in_parallel, materialize
 from daymark.sources import filesystem
 from daymark.sources.holiday_table import holiday_table
 from daymark.sources.keyed_table import KeyedTable
-from daymark.sources.versions import Version
 from daymark.streaming.jobs import StreamingJob
 from daymark.streaming.replay import BATCHES, Recording
 from daymark.streaming.sinks import BatchLog, LiveTable, LiveTotals, batch_label
@@ -29,14 +28,14 @@ _SUMMARY = f"calendar_id bigint, pk string, version int, {', '.join(f'{name} big
 _COPIES = "calendar_id bigint, pk string, holiday_date date, holiday_name string, copies bigint"
 
 
-def _changes_of(table: KeyedTable, version: Version) -> DataFrame:
-    """A version's changes, with the images cut down to what the counts depend on."""
+def _relevant(changes: DataFrame) -> DataFrame:
+    """The changes with their images cut down to what the counts depend on."""
 
     def narrowed(side: str) -> Column:
         image = F.struct(*(F.col(side)[name].alias(name) for name in summary.IMAGE))
         return F.when(F.isnotnull(side), image).alias(side)
 
-    return table.changes(table.numbered(version.number)).select("version", *ITEM_KEY, narrowed("old"), narrowed("new"))
+    return changes.select("version", *ITEM_KEY, narrowed("old"), narrowed("new"))
 
 
 class StoreSummary:
@@ -73,7 +72,10 @@ class StoreSummary:
         )
 
     def catch_up(self, table: KeyedTable) -> None:
-        """Consume, a batch for each, the versions that have been published since the last call."""
+        """Consume, a batch for each, the versions that have been published since the last call.
+
+        The first call begins with the latest version as a whole. A later one fails if it finds a version removed.
+        """
         inbox = f"{self._output}/summary_inbox"
         job = self.keep(self._spark.readStream.schema(_CHANGES).parquet(f"{inbox}/[0-9]*"))
 
@@ -82,9 +84,10 @@ class StoreSummary:
 
         if delivered := filesystem.find(self._spark, f"{inbox}/[0-9]*"):
             consume()
-        for version in table.versions()[len(delivered) :]:
+        for version in table.versions()[int(delivered[-1].rpartition("/")[2]) + 1 if delivered else -1 :]:
+            changes = table.changes(table.numbered(version.number)) if delivered else table.snapshot(version)
             draft = filesystem.own_folder(self._spark, f"{inbox}/draft")
-            _changes_of(table, version).write.parquet(draft)
+            _relevant(changes).write.parquet(draft)
             filesystem.move(self._spark, draft, f"{inbox}/{version.number:09d}")
             consume()
 
@@ -102,7 +105,7 @@ class StoreSummary:
 
 
 def refresh_store_summary(spark: SparkSession, output: str) -> DataFrame:
-    """Bring ``store_summary`` up to the latest version of ``holiday_store`` from the new changes alone, and return it."""
+    """Bring ``store_summary`` up to the latest ``holiday_store`` from the new changes alone, and return it."""
     kept = StoreSummary(spark, output)
     kept.catch_up(holiday_table(spark, output))
     return kept.current.read_or_empty().drop("version")
@@ -115,15 +118,19 @@ def stream_store_summary(
     batches: int = BATCHES,
     run_time: datetime = REPORTING_TIME,
 ) -> DataFrame:
-    """Load, clean and purge a new holiday table, stream its changes, and return its summary after each stage."""
-    run = Run.start(spark, "stream_store_summary", source, output, run_time, reads=[STORE])
+    """Load, clean and purge an empty holiday table, stream its changes, and return its summary after each stage.
+
+    That table is one of its own, under ``summarised``, so a ``holiday_store`` in the ``output`` is left alone.
+    """
+    run = Run.start(spark, "stream_store_summary", source, output and f"{output}/summarised", run_time, reads=[STORE])
     stages = {stage: run.step(stage) for stage in ("loaded", "cleaned", "purged")}
     table = run.store()
-    table.lay_out(run.read(STORE), stages["loaded"].author)
+    empty = table.read(table.lay_out(table.read(None), run.step("created").author))
+    stages["loaded"].edit_store(empty, Edits(run.read(STORE)))
     cleanup.clean_store(stages["cleaned"], stages["cleaned"].current(STORE))
     maintenance.purge(stages["purged"])
 
-    changes = union_all(*(_changes_of(table, version) for version in table.versions()))
+    changes = union_all(*(_relevant(table.changes(version)) for version in table.versions()))
     # Within a version the changes come in no particular order, and a batch may end anywhere among them.
     arrival = F.col("version") + F.pmod(F.xxhash64(*ITEM_KEY), F.lit(1_024)) / 1_024
     recording = Recording(STORE, changes, arrival, lambda: run.id)

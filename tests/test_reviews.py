@@ -39,7 +39,9 @@ def test_variants_are_proposed_as_aliases_of_the_commoner_spelling(spark, make_s
     def named(name, country="AU"):
         return {"calendar_id": 1, "country": country, "holiday_name": name}
 
-    stored = [*map(named, ["Labour Day", "Labour Day", "Labor Day", "Labour Days", "Fête", "Fete", "A", "a.", "!", "?"])]
+    stored = [
+        *map(named, ["Labour Day", "Labour Day", "Labor Day", "Labour Days", "Fête", "Fete", "A", "a.", "!", "?"])
+    ]
     feed = [{"record_id": 1, **named("LABOUR_DAY")}] * 3 + [{"record_id": 2, **named("Labour day", "UK")}]
     proposals = holiday_alias_discovery(spark, make_source(holiday_store=stored, holiday_feed=feed))
     expected = [
@@ -55,23 +57,34 @@ def test_each_witness_counts_once_and_the_majority_suggests_a_date(spark, make_s
     holiday = {"calendar_id": 1, "country": "AU", "holiday_name": "Show Day"}
     days = {"agreed": date(2025, 5, 2), "doubted": date(2025, 5, 1), "unheard": date(1999, 5, 2)}
     items = [{**holiday, "pk": "any", "sk": sk, "holiday_date": day} for sk, day in days.items()]
-    feed = [{**holiday, "holiday_name": "SHOW_DAY", "date_text": text} for text in ("2025-05-01", "2025-05-01", "2025-5-2")]
+    feed = [
+        {**holiday, "holiday_name": "SHOW_DAY", "date_text": text} for text in ("2025-05-01", "2025-05-01", "2025-5-2")
+    ]
     rule = {**holiday, "rule_kind": "fixed", "month_no": 5, "day_no": 2}
     body = "Date,Name\n02/05/2025,Show Day\n30/04/2025,Show Day"
-    file = {"file_id": 1, "calendar_id": 1, "file_kind": "state_csv", "source_label": "NSW", "http_status": 200, "body": body}
+    file = {"calendar_id": 1, "file_kind": "state_csv", "source_label": "NSW", "http_status": 200, "body": body}
     source = make_source(holiday_store=items, holiday_feed=feed, holiday_rules=[rule], source_files=[file])
-    scores = holiday_confidence_scoring(spark, source).select("sk", "confirming", "disputing", "confidence", "suggested_date")
-    assert_rows(scores, [("agreed", 2, 1, 2 / 3, None), ("doubted", 1, 2, 1 / 3, days["agreed"]), ("unheard", 0, 0, None, None)])
+    scores = holiday_confidence_scoring(spark, source).select(
+        "sk", "confirming", "disputing", "confidence", "suggested_date"
+    )
+    assert_rows(
+        scores, [("agreed", 2, 1, 2 / 3, None), ("doubted", 1, 2, 1 / 3, days["agreed"]), ("unheard", 0, 0, None, None)]
+    )
 
 
 def test_a_moved_holiday_notifies_only_those_whose_end_date_it_shifts_and_only_once(spark, make_table, output):
     def store(day):
-        return make_table("holiday_store", [{"calendar_id": 1, "pk": "COUNTRY#AU#2025", "holiday_date": date(2025, 3, day)}])
+        return make_table(
+            "holiday_store", [{"calendar_id": 1, "pk": "COUNTRY#AU#2025", "holiday_date": date(2025, 3, day)}]
+        )
 
     # The holiday moves from Tuesday the 4th to Thursday the 6th.
-    walks = [(7, "2025-03-03", "1"), (7, "2025-03-07", "-1"), (8, "2025-03-03", "5"), (9, "2025-03-03", "2"), (9, "bad", "1")]
+    walks = [
+        (7, "2025-03-03", "1"), (7, "2025-03-07", "-1"), (8, "2025-03-03", "5"), (9, "2025-03-03", "2"), (9, "bad", "1")
+    ]
     kind = {"request_kind": "add_days", "calendar_id": 1, "country": "AU"}
-    rows = [{**kind, "request_id": n, **dict(zip(("user_id", "start_text", "days_text"), walk))} for n, walk in enumerate(walks)]
+    columns = ("user_id", "start_text", "days_text")
+    rows = [{**kind, "request_id": number, **dict(zip(columns, walk))} for number, walk in enumerate(walks)]
     tables = make_table("api_requests", rows), store(4), store(6)
     with stopping_at("answer_notices", after_writing=True), pytest.raises(Stopped):
         notify_changed_answers(spark, output, *tables)
@@ -82,4 +95,6 @@ def test_a_moved_holiday_notifies_only_those_whose_end_date_it_shifts_and_only_o
         (3, 9, 1, thursday, wednesday, -1, tuesday),
     ]
     assert_rows(notify_changed_answers(spark, output, *tables), expected)
-    assert tuples_of(OutputTable(spark, f"{output}/answer_notices").log(), "user_id", "changed_answers") == [(7, 2), (9, 1)]
+    assert tuples_of(
+        OutputTable(spark, f"{output}/answer_notices").log(), "user_id", "changed_answers"
+    ) == [(7, 2), (9, 1)]

@@ -69,7 +69,9 @@ def test_changes_have_both_images_and_a_put_wins_over_a_delete(table):
     puts = renamed.union(stored.where("sk = 'D'").withColumn("sk", F.lit("E")))
     changes = table.changes(table.edit(Edits(puts, stored.where("sk in ('A', 'C')")), stored, _author("edit")))
     expected = [("A", "update", "A", "B"), ("C", "delete", "C", None), ("E", "insert", None, "D")]
-    assert_rows(changes.select("sk", "change_type", F.col("old.holiday_name").alias("was"), "new.holiday_name"), expected)
+    assert_rows(
+        changes.select("sk", "change_type", F.col("old.holiday_name").alias("was"), "new.holiday_name"), expected
+    )
     assert set(table.last().partitions) == {"AU-2025", "AU", "UK"}
 
 
@@ -106,7 +108,9 @@ def _purged_and_restored(spark, small, output):
 
 def test_removal_deletes_only_what_no_remaining_version_needs(spark, small, output, table):
     log = _purged_and_restored(spark, small, output)
-    assert tuples_of(log, "version", "items_written", "items_deleted", "partitions_written")[2:] == [(2, 0, 2, 0), (3, 2, 0, 0)]
+    assert tuples_of(log, "version", "items_written", "items_deleted", "partitions_written")[2:] == [
+        (2, 0, 2, 0), (3, 2, 0, 0)
+    ]
     before, (first, second, *_) = set(files_under(output, "*.parquet")), table.versions()
     doomed = [f"{table.path}/{folder}" for folder in (second.entry["changes"], first.partitions["DE-2025"])]
     assert tuples_of(history.remove_store_versions(spark, output)) == [(folder, True) for folder in doomed]
@@ -138,7 +142,9 @@ def test_a_stopped_history_resumes_and_a_finished_one_changes_nothing(spark, awk
     assert tuples_of(history.list_store_versions(spark, output).where("is_removed"), "version") == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("job", [cleanup.store_cleanup, cleanup.quick_store_repair, maintenance.purge_and_reload_workflow])
+@pytest.mark.parametrize(
+    "job", [cleanup.store_cleanup, cleanup.quick_store_repair, maintenance.purge_and_reload_workflow]
+)
 def test_editing_a_stored_bucketed_table_gives_what_writing_it_anew_gives(spark, awkward, output, job):
     table = holiday_table(spark, output)
     table.lay_out(read_table(spark, awkward, STORE), _author("import"), buckets=2)

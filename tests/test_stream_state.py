@@ -35,7 +35,9 @@ def test_a_timer_raises_an_alarm_once_without_any_record_and_across_restarts(spa
         if tick:
             spark.range(1).select(F.lit(at(tick)).alias("instant")).write.mode("append").parquet(f"{output}/ticks")
         if sample:
-            points = make_table("metric_points", [{"resource_id": 7, "metric_name": "SuccessPercent", "ts": at(sample)}])
+            points = make_table(
+                "metric_points", [{"resource_id": 7, "metric_name": "SuccessPercent", "ts": at(sample)}]
+            )
             points.write.mode("append").parquet(f"{output}/metric_points")
         streams = [_stream_of(spark, schema_of(table), f"{output}/{table}") for table in ("etl_runs", "metric_points")]
         job = silence.watch_for_silence(*streams, _stream_of(spark, "instant timestamp", f"{output}/ticks"), output)
@@ -50,9 +52,10 @@ def test_a_timer_raises_an_alarm_once_without_any_record_and_across_restarts(spa
     assert deliver(tick="2025-03-01 12:07", sample="2025-03-01 12:00") == raised + cleared
 
 
-def test_the_wall_clock_alone_makes_an_alarm_fall_due(spark, output, make_table):
+def test_the_wall_clock_alone_makes_an_alarm_fall_due_and_no_future_record_clears_it(spark, output, make_table):
     last_run = datetime.now(UTC) - timedelta(days=31)
-    runs = make_table("etl_runs", [{"calendar_id": 1, "run_type": "government_fetch", "start_time": last_run}])
+    starts = [last_run, last_run + timedelta(days=999)]
+    runs = make_table("etl_runs", [{"calendar_id": 1, "run_type": "government_fetch", "start_time": t} for t in starts])
     runs.write.parquet(f"{output}/etl_runs")
     streams = [_stream_of(spark, schema_of(table), f"{output}/{table}") for table in ("etl_runs", "metric_points")]
     query = silence.watch_for_silence(*streams, silence.wall_clock_ticks(spark), output).start(f"{output}/checkpoint")
@@ -89,7 +92,9 @@ def test_silences_are_judged_to_the_microsecond_also_at_the_end_of_the_clock(spa
 def test_the_summary_follows_a_table_job_by_job_from_its_changes(spark, make_source, output):
     day = {"calendar_id": 1, "holiday_date": date(2025, 4, 25), "holiday_name": "Anzac Day"}
     items = [{**day, "pk": "COUNTRY#AU#2025", "sk": region, "regions": [region]} for region in ("ALL", "NSW", "VIC")]
-    source = make_source(holiday_store=[*items, {"calendar_id": 1, "pk": "CLEANUP_REPORT", "sk": "1", "data_source": "s"}])
+    source = make_source(
+        holiday_store=[*items, {"calendar_id": 1, "pk": "CLEANUP_REPORT", "sk": "1", "data_source": "s"}]
+    )
     audit, merged = (1, "CLEANUP_REPORT", 1, 0, 0, 0, 0), (1, "COUNTRY#AU#2025", 1, 1, 1, 1, 0)
     holiday_store_upsert(spark, source, output)
     assert_rows(summary.refresh_store_summary(spark, output), [audit, (1, "COUNTRY#AU#2025", 3, 1, 3, 1, 1)])
@@ -110,7 +115,9 @@ def test_remembered_ids_level_off_and_the_stream_logs_that_itself(spark, make_so
     start = at("2025-03-01")
     calls = [_call(number, start + timedelta(hours=number)) for number in range(480)]
     source = make_source(usage_events=calls + calls[::4])
-    batches = sorted(rows_of(intake.monitored_stream_workflow(spark, source, output, 8)), key=lambda row: row["batch_id"])
+    batches = sorted(
+        rows_of(intake.monitored_stream_workflow(spark, source, output, 8)), key=lambda row: row["batch_id"]
+    )
     assert [sum(batch[name] for batch in batches) for name in ("rows_delivered", "new_calls")] == [600, 480]
     # Two days of ids, and those of the batch itself.
     assert all(48 <= batch["remembered"] <= 48 + 70 for batch in batches) and batches[-1]["remembered"] == 48
@@ -121,7 +128,9 @@ def test_remembered_ids_level_off_and_the_stream_logs_that_itself(spark, make_so
 def test_a_failure_is_logged_and_the_replayed_batch_only_once(spark, awkward, output):
     with stopping_at("accepted_calls", label="batch-1"), pytest.raises(StreamingQueryException):
         intake.stream_call_intake(spark, awkward, output, batches=2)
-    assert_table(intake.stream_call_intake(spark, awkward, output, 2), run_sql(awkward, statement("stream_call_intake")))
+    assert_table(
+        intake.stream_call_intake(spark, awkward, output, 2), run_sql(awkward, statement("stream_call_intake"))
+    )
     logged = read_stream_progress(spark, output)
     assert tuples_of(logged, "batch_id", "run_status") == [(None, "failed"), *((n, "completed") for n in range(3))]
     assert logged.agg(F.sum("counters.extracted")).first()[0] == len(stored_rows(awkward, "usage_events"))
@@ -148,7 +157,9 @@ def test_percentiles_of_a_stopped_and_resumed_stream_keep_their_rank_error(spark
     rows = tuples_of(latency.stream_latency_history(spark, source, output))
     assert [row[:3] for row in rows] == sorted((*day, span) for day in by_day for span in (7, 30, 90))
     for endpoint, end_day, span, samples, *estimates in rows:
-        values = sorted(value for back in range(span) for value in by_day.get((endpoint, end_day - timedelta(back)), ()))
+        values = sorted(
+            value for back in range(span) for value in by_day.get((endpoint, end_day - timedelta(back)), ())
+        )
         slack = math.floor(0.002 * len(values) + 1)
         assert samples == len(values) and estimates == sorted(estimates)
         for estimate, place in zip(estimates, (math.floor(share * samples) for share in (0.5, 0.9, 0.99))):
@@ -166,7 +177,9 @@ def test_a_month_of_millions_of_calls_is_answered_from_small_sketches_alone(spar
     assert table.read().agg(F.max(F.length("sketch"))).first()[0] < 110_000
     month, reversed_span = (date(1969, 12, 25), date(1970, 1, 30)), (date(1970, 1, 9), date(1970, 1, 1))
     asked = [("/e", *month), ("/e", *month), ("/e", *reversed_span), ("/other", *month)]
-    answers = latency.look_up_latency(spark, output, spark.createDataFrame(asked, ["endpoint", "first_day", "last_day"]))
+    answers = latency.look_up_latency(
+        spark, output, spark.createDataFrame(asked, ["endpoint", "first_day", "last_day"])
+    )
     whole, *empty = (row[3:] for row in tuples_of(answers))
     assert whole == pytest.approx([share * n_calls for share in (1, 0.5, 0.9, 0.99)], abs=0.002 * n_calls)
     assert whole[0] == n_calls and empty == [(0, None, None, None)] * 2

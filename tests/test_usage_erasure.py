@@ -19,8 +19,9 @@ ERASED_AT = at("2025-07-01 06:00")
 def calls(make_source):
     """The first two calls have expired by the erasure, and the fifth replaces the fourth."""
     times = [("03-20",) * 2, ("04-02 05:00",) * 2, ("04-02 07:00",) * 2, ("05-05",) * 2, ("05-05", "06-02")]
+    call = {"user_id": 1, "bytes_sent": 10}
     rows = (
-        {"event_id": number, "user_id": 1, "ts": at(f"2025-{ts}"), "received_at": at(f"2025-{received}"), "bytes_sent": 10}
+        {**call, "event_id": number, "ts": at(f"2025-{ts}"), "received_at": at(f"2025-{received}")}
         for number, (ts, received) in enumerate(times, 1)
     )
     return make_source(usage_events=rows, api_requests=[{"request_id": 1, "user_id": 1, "ts": at("2025-03-20")}])
@@ -65,8 +66,12 @@ def test_reading_opens_only_what_is_asked_for_and_writes_nothing(spark, output,
     months = spark.createDataFrame([(1, april), (1, april), (2, april)], "user_id bigint, month_start date")
     held = erasure.report_held_usage(spark, output, months)
     keys = [f"USAGE#2025-04-02T0{hour}:00:00.000Z" for hour in (5, 7)]
-    assert_rows(held, [(1, april, 2, 1, 20, *keys, int(at("2025-07-01 05:00").timestamp())), (2, april, 0, 0, 0, *[None] * 3)])
-    days = spark.createDataFrame([(1, "day", date(2025, 5, 5))], "user_id bigint, period_kind string, period_start date")
+    assert_rows(
+        held, [(1, april, 2, 1, 20, *keys, int(at("2025-07-01 05:00").timestamp())), (2, april, 0, 0, 0, *[None] * 3)]
+    )
+    days = spark.createDataFrame(
+        [(1, "day", date(2025, 5, 5))], "user_id bigint, period_kind string, period_start date"
+    )
     listed = erasure.look_up_usage(spark, output, days)
     assert tuples_of(listed, "event_id") == [(5,)]
     for answers, day in ((held, "2025-04-02"), (listed, "2025-05-05")):

@@ -38,7 +38,9 @@ def test_schedules_equal_the_standard_library(spark, source):
     instants = {row["request_id"]: row["ts"].astimezone(UTC) for row in stored_rows(source, "api_requests")}
     asked = [
         (request_id, hour, zone, f"{instants[request_id].replace(hour=hour):%Y-%m-%d %H:%M:%S}")
-        for request_id, zone in tuples_of(timezone_lookup(spark, source).where("status = 'resolved'"), "request_id", "timezone")
+        for request_id, zone in tuples_of(
+            timezone_lookup(spark, source).where("status = 'resolved'"), "request_id", "timezone"
+        )
         for hour in range(24)
     ]
     assert_rows(local_time_to_utc(spark, source), [(*row, *_plain_instants(*row[2:])) for row in asked])
@@ -62,16 +64,23 @@ def test_changes_of_any_size_and_date_are_found_to_the_second(spark):
 
 
 def test_bad_zones_and_times_are_answered_and_fractions_kept(spark):
-    asked = [(None, "2025-01-01"), ("+10:00", "2025-01-01"), ("UTC", "2025-02-30"), ("UTC", None), ("CET", "2025-01-01 01:00:00.5")]
-    answers = to_instants(spark.createDataFrame(asked, "timezone string, local_time string")).select("status", "latest_utc")
+    asked = [(None, "2025-01-01"), ("+10:00", "2025-01-01"), ("UTC", "2025-02-30"), ("UTC", None)]
+    asked.append(("CET", "2025-01-01 01:00:00.5"))
+    answers = to_instants(spark.createDataFrame(asked, "timezone string, local_time string")).select(
+        "status", "latest_utc"
+    )
     assert_rows(answers, [*[("unknown_zone", None), ("bad_time", None)] * 2, ("unique", at("2025-01-01 00:00:00.5"))])
 
 
 def test_each_named_zone_lists_its_clock_changes_once(spark, make_source):
-    zones = [{"timezone": name} for name in ("Australia/Lord_Howe", "Australia/Lord_Howe", "Asia/Tokyo", "Nowhere", None)]
+    zones = [
+        {"timezone": name} for name in ("Australia/Lord_Howe", "Australia/Lord_Howe", "Asia/Tokyo", "Nowhere", None)
+    ]
     changes = zone_clock_changes(spark, make_source(zone_feed=zones), years=(2025, 2025)).drop("timezone")
     autumn = (at("2025-04-05 15:00"), 39_600, 37_800, "2025-04-06 02:00:00", "2025-04-06 01:30:00")
-    assert_rows(changes, [autumn, (at("2025-10-04 15:30"), 37_800, 39_600, "2025-10-05 02:00:00", "2025-10-05 02:30:00")])
+    assert_rows(
+        changes, [autumn, (at("2025-10-04 15:30"), 37_800, 39_600, "2025-10-05 02:00:00", "2025-10-05 02:30:00")]
+    )
 
 
 def test_an_as_of_join_takes_the_last_row_that_has_begun(spark):
@@ -83,13 +92,16 @@ def test_an_as_of_join_takes_the_last_row_that_has_begun(spark):
 
 def _vectors(latitudes, longitudes):
     latitudes, longitudes = np.radians(latitudes), np.radians(longitudes)
-    return np.stack([np.cos(latitudes) * np.cos(longitudes), np.cos(latitudes) * np.sin(longitudes), np.sin(latitudes)], -1)
+    return np.stack(
+        [np.cos(latitudes) * np.cos(longitudes), np.cos(latitudes) * np.sin(longitudes), np.sin(latitudes)], -1
+    )
 
 
 def _plain_nearest(latitude, longitude, boxes):
     """The nearest box, by a search along both sides of every box and along the point's own meridian."""
     ids, south, north, west, east = np.array([list(box.values())[:5] for box in boxes]).T
-    south, north, west, east = np.maximum(south, -90), np.minimum(north, 90), np.maximum(west, -180), np.minimum(east, 180)
+    south, north = np.maximum(south, -90), np.minimum(north, 90)
+    west, east = np.maximum(west, -180), np.minimum(east, 180)
     meridians, point = np.stack([west, east, np.clip(longitude, west, east)]), _vectors(latitude, longitude)
 
     def chord(latitudes):
@@ -116,7 +128,9 @@ def _nearest(spark, make_table, points, boxes):
 def test_unresolved_points_get_the_box_that_brute_force_finds(spark, sample):
     boxes = stored_rows(sample, "zone_boxes")
     zones = {box["box_id"]: box["timezone"] for box in boxes}
-    unresolved = tuples_of(timezone_lookup(spark, sample).where("status = 'unresolved'"), "request_id", "latitude", "longitude")
+    unresolved = tuples_of(
+        timezone_lookup(spark, sample).where("status = 'unresolved'"), "request_id", "latitude", "longitude"
+    )
     found = tuples_of(nearest_zone_fallback(spark, sample), "request_id", "box_id", "distance_km", "timezone")
     assert [row[:3] for row in found] == [(key, *_plain_nearest(*point, boxes)) for key, *point in unresolved]
     assert all(zones[box_id] == zone for _key, box_id, _distance, zone in found)
@@ -127,10 +141,17 @@ def test_points_all_over_the_globe_get_the_box_that_brute_force_finds(spark, mak
     random = Random(n_boxes)
     corners = [(random.uniform(-90, 89), random.uniform(-180, 179)) for _ in range(n_boxes)]
     sizes = [0, 0.5, 3, 40]
-    boxes = [_box(n, lat, lat + random.choice(sizes), lng, lng + random.choice(sizes)) for n, (lat, lng) in enumerate(corners)]
-    points = [(random.uniform(-90, 90), random.choice([-180, 180, 179.9, random.uniform(-180, 180)])) for _ in range(400)]
+    boxes = [
+        _box(number, lat, lat + random.choice(sizes), lng, lng + random.choice(sizes))
+        for number, (lat, lng) in enumerate(corners)
+    ]
+    points = [
+        (random.uniform(-90, 90), random.choice([-180, 180, 179.9, random.uniform(-180, 180)])) for _ in range(400)
+    ]
     points += [(90, 17), (-90, -100)]
-    assert _nearest(spark, make_table, points, boxes) == [(*point, *_plain_nearest(*point, boxes)) for point in sorted(points)]
+    assert _nearest(spark, make_table, points, boxes) == [
+        (*point, *_plain_nearest(*point, boxes)) for point in sorted(points)
+    ]
 
 
 def test_the_date_line_the_poles_ties_and_boxes_that_cover_nothing(spark, make_table):
@@ -143,6 +164,8 @@ def test_the_date_line_the_poles_ties_and_boxes_that_cover_nothing(spark, make_t
 
 
 def test_a_point_is_compared_with_few_of_the_boxes(spark, sample):
-    points = spark.range(2_000).select((F.col("id") % 181 - 90).alias("latitude"), (F.col("id") * 7 % 361 - 180).alias("longitude"))
+    points = spark.range(2_000).select(
+        (F.col("id") % 181 - 90).alias("latitude"), (F.col("id") * 7 % 361 - 180).alias("longitude")
+    )
     boxes = read_table(spark, sample, "zone_boxes")
     assert candidate_boxes(points, boxes).count() < 0.01 * 2_000 * boxes.count()
