@@ -58,7 +58,7 @@ def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = Fal
     probes = asked.withColumn("_filed_under", F.explode(places))
     filed = _filed(described(restriction_to(asked, PARTITION)(store))).select(*_HEADING, "sk", *shown)
     salts = Salts.of(probes, filed, _HEADING)
-    # Spark takes the filed items for as few as the stored ones, and must not broadcast them on that guess.
+    # Spark takes the filed items to be as few as the stored ones, and must not broadcast them on that guess.
     questions = probes.drop("request_id").distinct().hint("shuffle_hash")
     matches = materialize(salts.join(questions, filed, "_region", "sk", "inner"), "matches")
     answers = number_in_groups(matches, _QUESTION, ["sk"], "seq_no", size="match_count")

@@ -14,7 +14,7 @@ from daymark.functions.columns import literal_rows, named
 from daymark.operators.keyed import Edits, change_type, upsert
 from daymark.operators.tallies import union_all
 from daymark.session import materialize
-from daymark.sources.versions import Buckets, Version, VersionedTable
+from daymark.sources.versions import Buckets, Version, VersionedTable, gathered
 
 _LOG = (
     "version int, job_name string, run_id string, run_time timestamp, items_written bigint, items_deleted bigint, "
@@ -45,7 +45,8 @@ class KeyedTable(VersionedTable):
         if published := self.labelled(author.label):
             return published
         last, layout = self.last(), Buckets(buckets, self.keys) if buckets else None
-        partitions, n_rows = self.write_partitions(self.read(last) if last else initial, self.partition, last, layout)
+        rows = gathered(self.read(last) if last else initial, self.partition, layout)
+        partitions, n_rows = self.write_partitions(rows, self.partition, last, layout)
         counts = {"items_written": n_rows, "items_deleted": 0, "partitions_written": len(partitions)}
         return self._publish(last, author, {"partitions": partitions, "buckets": layout, **counts})
 
@@ -79,9 +80,10 @@ class KeyedTable(VersionedTable):
         return self._differing(wanted.join(self._imaged(found, "old"), list(self.keys), "left"))
 
     def plan_merge(self, changes: DataFrame, version: Version, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the partitions once the changes are made."""
+        """The rows of the partitions once the changes are made, ready to be written. Only new ones need gathering."""
         untouched = self.read(version, partitions).join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.unionByName(changes.where(F.isnotnull("new")).select(*self.keys, "new.*"))
+        new = changes.where(F.isnotnull("new")).select(*self.keys, "new.*")
+        return untouched.unionByName(gathered(new, self.partition, version.buckets))
 
     def restore(self, number: int, author: Author) -> Version:
         """Make the next version equal to an earlier one. It shares that one's files, so no partition is written."""

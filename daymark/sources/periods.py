@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.sources.versions import Version, VersionedTable
+from daymark.sources.versions import Version, VersionedTable, gathered
 
 
 def periods_of(rows: DataFrame, period: Column | str) -> set[date]:
@@ -50,5 +50,5 @@ class PeriodTable:
         if not storage.labelled(label):
             last, replaced = storage.last(), set(map(str, periods))
             kept = {name: folder for name, folder in last.partitions.items() if name not in replaced} if last else {}
-            written, _ = storage.write_partitions(rows, F.col(self.period), last)
+            written, _ = storage.write_partitions(gathered(rows, F.col(self.period)), F.col(self.period), last)
             storage.publish(last, label, {"partitions": kept | written})

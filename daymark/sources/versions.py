@@ -68,6 +68,13 @@ class Version:
         return filesystem.exists(self.spark, f"{self.folder}/{_REMOVED}")
 
 
+def gathered(rows: DataFrame, partition: Column, buckets: Buckets | None = None) -> DataFrame:
+    """The rows, shuffled so that each bucket gets one file, or else each partition few, while tasks share a big one."""
+    if buckets:
+        return rows.repartition(buckets.count, *buckets.keys)
+    return rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 @contextmanager
 def _catalogued(spark: SparkSession) -> Iterator[str]:
     """A name for an external table, for the block only. Spark keeps bucketing nowhere but in its catalog."""
@@ -145,12 +152,13 @@ class VersionedTable:
     def write_partitions(
         self, rows: DataFrame, partition: Column, after: Version | None, buckets: Buckets | None = None
     ) -> tuple[dict[str, str], int]:
-        """Write rows that no reader sees yet. Returns where each partition lies, and the rows counted on the way."""
+        """Write rows, from where they lie, that no reader sees yet.
+
+        Returns the folder of each partition, and the number of rows as counted on the way.
+        """
         folder, written = self.new_folder("data", after), Observation()
-        filed = rows.withColumn(_PARTITION, partition)
-        # Rebalancing gives each partition few files, yet lets tasks share a big one.
-        filed = filed.repartition(buckets.count, *buckets.keys) if buckets else filed.hint("rebalance", _PARTITION)
-        writer = filed.observe(written, F.count("*").alias("rows")).write.format("parquet").partitionBy(_PARTITION)
+        filed = rows.withColumn(_PARTITION, partition).observe(written, F.count("*").alias("rows"))
+        writer = filed.write.format("parquet").partitionBy(_PARTITION)
         location = filesystem.qualified(self.spark, f"{self.path}/{folder}")
         if buckets:
             with _catalogued(self.spark) as name:
