@@ -8,33 +8,29 @@ Records are first condensed to the first and last instant of each watch and minu
 minute, so that loses no alarm. It also puts records in order, and spares the watch over all sources their number.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from daymark.functions.instants import EPOCH, MINUTE, in_micros, period_number, shifted
 from daymark.operators.tallies import union_all
-from daymark.session import ship_package
 from daymark.sources.tables import SCHEMAS, read_table
 from daymark.streaming.jobs import StreamingJob, with_watermark
 from daymark.streaming.replay import BATCHES, Recording, state_of
 from daymark.streaming.sinks import BatchLog, batch_label, computed_once
+from daymark.streaming.watches import CLEARED, ENTRY, RAISED, Watches
 
 ALL_SOURCES = "ALL"
-RAISED, CLEARED = "raised", "cleared"
 
 # A replay's clock runs on for a day after the close of the half-year.
 CLOCK_END = datetime(2025, 7, 2, tzinfo=UTC)
 
 _WATCH = ["signal", "source"]
 _SLICE = timedelta(seconds=MINUTE)
-_ENTRY = {"signal": "string", "source": "string", "change": "string", "last_seen": "bigint", "changed_at": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -64,47 +60,9 @@ class SilenceRules:
         return {**self.runs, **self.metrics}
 
 
-class _Watches(StatefulProcessor):
-    """Turns each watch's minutes, which arrive in order from batch to batch, into raisings and clearings.
-
-    Instants are microseconds here, and timers milliseconds.
-    """
-
-    def __init__(self, rules: SilenceRules) -> None:
-        self._allowed = {signal: in_micros(silence) for signal, silence in rules.allowed.items()}
-        self._until = float("inf") if rules.until is None else in_micros(rules.until - EPOCH)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._timers = handle
-        self._state = handle.getValueState("watch", "last_seen bigint, is_raised boolean")
-
-    def _timer(self, signal: str, last_seen: int) -> int:
-        """The end of the minute in which the silence runs out. By then every record that could break it is in."""
-        minute = in_micros(_SLICE)
-        return (max(last_seen + self._allowed[signal], 0) // minute + 1) * minute // 1_000
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator:
-        signal, entries = key[0], []
-        last_seen, is_raised = self._state.get() or (None, False)
-        if last_seen is not None and not is_raised:
-            self._timers.deleteTimer(self._timer(signal, last_seen))
-        minutes = pd.concat(rows).sort_values("first")
-        for first, last in zip(minutes["first"].tolist(), minutes["last"].tolist()):
-            if last_seen is not None and first > (alarm_at := last_seen + self._allowed[signal]):
-                if not is_raised:
-                    entries.append((*key, RAISED, last_seen, alarm_at))
-                entries.append((*key, CLEARED, last_seen, first))
-            last_seen, is_raised = last, False
-        self._state.update((last_seen, False))
-        self._timers.registerTimer(self._timer(signal, last_seen))
-        if entries:
-            yield pd.DataFrame(entries, columns=list(_ENTRY))
-
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator:
-        last_seen, _is_raised = self._state.get()
-        if (alarm_at := last_seen + self._allowed[key[0]]) < self._until:
-            self._state.update((last_seen, True))
-            yield pd.DataFrame([(*key, RAISED, last_seen, alarm_at)], columns=list(_ENTRY))
+def _watches(rules: SilenceRules) -> Watches:
+    allowed = {signal: in_micros(silence) for signal, silence in rules.allowed.items()}
+    return Watches(allowed, in_micros(_SLICE), math.inf if rules.until is None else in_micros(rules.until - EPOCH))
 
 
 def _sightings(records: DataFrame, signal: str, source: str, instant: str, watched: Mapping) -> DataFrame:
@@ -143,7 +101,6 @@ def watch_for_silence(
     # A tick has no instant to aggregate. Dropping it by that, after the aggregation, keeps the filter from being
     # pushed below the watermark.
     seen = F.when(F.isnotnull("source"), F.unix_micros("instant"))
-    ship_package(runs.sparkSession)
     entries = (
         with_watermark(union_all(sightings, ticks.select("instant")), "instant", rules.lateness, "clock")
         .groupBy(F.window("clock", f"{MINUTE} seconds"), period_number("instant", MINUTE), *_WATCH)
@@ -151,7 +108,7 @@ def watch_for_silence(
         .where(F.isnotnull("first"))
         .select(*_WATCH, "first", "last")
         .groupBy(*_WATCH)
-        .transformWithStateInPandas(_Watches(rules), ", ".join(map(" ".join, _ENTRY.items())), "append", "EventTime")
+        .transformWithStateInPandas(_watches(rules), ", ".join(map(" ".join, ENTRY.items())), "append", "EventTime")
         .withColumns({name: F.timestamp_micros(name) for name in ("last_seen", "changed_at")})
     )
 

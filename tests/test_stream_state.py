@@ -1,12 +1,15 @@
 """Streams with timers, with state that expires, and with tables that are kept from changes alone."""
 
 import math
+import subprocess
+import sys
 import time
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from daymark.sources.tables import schema_of
 from daymark.streaming import intake, latency, silence, summary
 from daymark.streaming.progress import read_stream_progress
 from daymark.streaming.sinks import BatchLog, LiveTotals, batch_label
+from daymark.streaming.watches import Watches
 from tests.support import assert_rows, assert_table, at, rows_of, run_sql, stopping_at, stored_rows, tuples_of
 
 
@@ -67,6 +71,11 @@ def test_the_wall_clock_alone_makes_an_alarm_fall_due_and_no_future_record_clear
     assert_rows(silence.read_silence_alarms(spark, output).drop("signal"), expected)
 
 
+def test_the_watches_load_in_a_process_that_cannot_import_the_library():
+    load = "import pickle, sys; sys.modules['daymark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(Watches({}, 1, 0)), check=True)
+
+
 def test_silences_are_judged_to_the_microsecond_also_at_the_end_of_the_clock(spark, make_source):
     instants = {
         1: ["07-01 23:30", "07-01 23:40", "07-01 23:40", "07-01 23:50"],
