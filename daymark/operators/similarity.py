@@ -23,32 +23,42 @@ def _rarest_first(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     return materialize(counted.groupBy(*scope, "set_id").agg(in_order.alias("pieces")), "ordered-sets")
 
 
+def _bitmap(pieces: str) -> Column:
+    """64 bits of which each piece flips one, so two sets differ in at least as many pieces as their bitmaps in bits."""
+
+    def flipped(bits: Column, piece: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(piece)))
+
+    return F.aggregate(pieces, F.lit(0).cast("bigint"), flipped)
+
+
 def _prefixes(sets: DataFrame, scope: Sequence[str], share: float, side: str) -> DataFrame:
-    """Each set's pieces up to where fewer than ``share`` of them follow, with how many remain from each one on."""
-    size = F.size("pieces")
+    """Each set's pieces up to where fewer than ``share`` of them follow, with the ``rest`` from each one on."""
+    size = F.col("size")
     prefix = F.slice("pieces", 1, (size - F.ceil(size * share - _SLACK) + 1).cast("int"))
-    return sets.select(*scope, "set_id", size.alias("size"), F.posexplode(prefix).alias("place", "piece")).select(
-        *scope,
-        "piece",
-        F.col("set_id").alias(f"{side}_id"),
-        F.col("size").alias(f"{side}_size"),
-        (F.col("size") - F.col("place")).alias(f"{side}_rest"),
+    described = {"id": F.col("set_id"), "size": size, "rest": size - F.col("place"), "bitmap": F.col("bitmap")}
+    return (
+        sets.withColumns({"size": F.size("pieces"), "bitmap": _bitmap("pieces")})
+        .select("*", F.posexplode(prefix).alias("place", "piece"))
+        .select(*scope, "piece", *(value.alias(f"{side}_{name}") for name, value in described.items()))
     )
 
 
 def candidate_pairs(ordered: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
-    """The pairs of sets, with their pieces in a common order, that prefixes, sizes and positions cannot rule out.
+    """The pairs of sets, with their pieces in a common order, that prefixes, positions and bitmaps cannot rule out.
 
     The left set is the smaller, which must share more of its pieces and so needs the shorter prefix. A piece that
     many sets of a scope have in their prefixes is dealt over several tasks.
     """
     left = _prefixes(ordered, scope, 2 * threshold / (1 + threshold), "left")
     right = _prefixes(ordered, scope, threshold, "right")
-    needed = (F.col("left_size") + F.col("right_size")) * threshold / (1 + threshold) - _SLACK
+    sizes = F.col("left_size") + F.col("right_size")
+    differing = F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap")))
+    most_shared = F.least("left_rest", "right_rest", (sizes - differing) / 2)
     return (
         salted_join(left, right, [*scope, "piece"], "left_id", "right_id")
         .where(F.struct("left_size", "left_id") < F.struct("right_size", "right_id"))
-        .where(F.least("left_rest", "right_rest") >= needed)
+        .where(most_shared >= sizes * threshold / (1 + threshold) - _SLACK)
         .select("left_id", "right_id")
         .distinct()
     )
