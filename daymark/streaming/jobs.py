@@ -1,5 +1,6 @@
 """A streaming job, ready to be started."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts. Another thread must not withdraw them just then.
+_starting = threading.Lock()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -60,6 +64,6 @@ class StreamingJob(NamedTuple):
                 self.handle(batch, batch_id)
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle_and_tidy)
-        with _defaults(self.rows.sparkSession, STATE_SETTINGS):
+        with _starting, _defaults(self.rows.sparkSession, STATE_SETTINGS):
             triggered = writer.trigger(**trigger) if trigger else writer
             return triggered.start(queryName=query_name, checkpointLocation=checkpoint)
