@@ -136,6 +136,15 @@ def _feed_record(random: Random, number: int) -> Row:
     }
 
 
+def _first_holidays() -> list[Row]:
+    """Records for calendar 99, which is asked about but has no items, so that loading them changes answers."""
+    record = {"calendar_id": 99, "published_at": EDGES[0], "holiday_name": "Show Day", "country": "AU"}
+    return [
+        {**record, "record_id": number, "date_text": day.isoformat(), "regions": ["NSW"] if number % 2 else None}
+        for number, day in enumerate(DATES)
+    ]
+
+
 def _rule(random: Random, number: int) -> Row:
     return {
         "rule_id": number,
@@ -375,7 +384,7 @@ def generate(seed: int) -> dict[str, list[Row]]:
 
     tables = {
         "holiday_store": _store(random),
-        "holiday_feed": redelivered(rows(_feed_record, 1200)),
+        "holiday_feed": redelivered(rows(_feed_record, 1200)) + _first_holidays(),
         "holiday_rules": rows(_rule, 300),
         "source_files": rows(_source_file, 200),
         "api_requests": rows(_request, 3000),
