@@ -39,6 +39,13 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced and each is a store of its own, so one machine gets one for each core."""
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return STATE_SETTINGS | per_core if context.master.partition("[")[0] == "local" else STATE_SETTINGS
+
+
 def with_watermark(rows: DataFrame, instant: str, delay: timedelta, name: str) -> DataFrame:
     """Add the column ``name``, which follows ``instant`` and carries the watermark.
 
@@ -64,6 +71,6 @@ class StreamingJob(NamedTuple):
                 self.handle(batch, batch_id)
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle_and_tidy)
-        with _starting, _defaults(self.rows.sparkSession, STATE_SETTINGS):
+        with _starting, _defaults(self.rows.sparkSession, _state_settings(self.rows.sparkSession)):
             triggered = writer.trigger(**trigger) if trigger else writer
             return triggered.start(queryName=query_name, checkpointLocation=checkpoint)
