@@ -14,24 +14,28 @@ of slots do it side by side: once even an empty bucket would have overflowed, th
 A last pass per key settles the slots before that point. Apart from a few per block these are slots of
 overload, so there is at most one for about every ``burst`` calls, and never more than time allows.
 Python sees no call at all, and no slot that has a pause before and after it.
+
+The calls are read once and shuffled to their slots once. That shuffle serves both the hand-over and the decisions.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import floor_multiple, holds
+from daymark.functions.columns import floor_multiple, holds, named
 from daymark.operators.ordering import earlier, so_far
 from daymark.operators.usage.usage_plan import TOKEN, UsagePlan
-from daymark.session import materialize, ship_package
+from daymark.session import ship_package
 
 SLOTS_PER_BLOCK = 2_048
 
+_LINK = ("_starts_chain", "_known", "_opening", "_ceiling", "_highest", "_net_gain")
+
 
-def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Carry the balance along chains of slots that arrive in order, and mark the openings that are known.
 
     A slot caps the balance at its ceiling, lifts it to its highest demand and adds its net gain up to the
@@ -40,8 +44,7 @@ def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     balance, exact = 0, False
     for slots in batches:
         openings, known = [], []
-        columns = ("_starts_chain", "_known", "_opening", "_ceiling", "_highest", "_net_gain")
-        for starts_chain, is_known, opening, ceiling, highest, net_gain in zip(*(slots[c].tolist() for c in columns)):
+        for starts_chain, is_known, opening, ceiling, highest, net_gain in zip(*(slots[c].to_pylist() for c in _LINK)):
             if starts_chain:
                 balance, exact = (opening, True) if is_known else (-math.inf, False)
             openings.append(balance if exact else opening)
@@ -51,7 +54,8 @@ def _hand_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Refusals hand back whole tokens, so the fraction of a token survives the lift.
             fraction = (balance - highest) % TOKEN if exact else 0
             balance = max(balance, highest + fraction) + net_gain
-        yield slots.assign(_opening=openings, _known=known)
+        columns = dict(zip(slots.column_names, slots.columns)) | {"_opening": openings, "_known": known}
+        yield pa.record_batch(columns, schema=slots.schema)
 
 
 def _ceiling(lowest_demand: Column, plan: UsagePlan) -> Column:
@@ -62,35 +66,34 @@ def _lifted(balance: Column, highest_demand: Column) -> Column:
     return F.greatest(balance, highest_demand + F.pmod(balance - highest_demand, F.lit(TOKEN)))
 
 
-def _handed_over(slots: DataFrame, slot_keys: Sequence[str], plan: UsagePlan, by_block: bool) -> DataFrame:
-    """Run the hand-over along each key, or each block of a key, leaving out slots that have no neighbour.
+def _handed_over(
+    slots: DataFrame, slot_keys: Sequence[str], plan: UsagePlan, lane: Column, before: Column, after: Column
+) -> DataFrame:
+    """Run the hand-over along each ``lane`` of a key, leaving out slots that have no neighbour.
 
-    A block has to assume that there are slots right before and after it.
+    A lane has to assume further slots that start ``before`` and ``after`` its own, unless these are null.
     """
     key, *order = slot_keys
-    slot, block_length = F.col("_slot"), plan.slot_micros * SLOTS_PER_BLOCK
-    block_start = floor_multiple(slot, block_length) if by_block else F.lit(None).cast("bigint")
-    along = Window.partitionBy(key, "_block").orderBy(*order)
+    slot, along = F.col("_slot"), Window.partitionBy(key, "_lane").orderBy(*order)
     previous, following = F.lag(slot).over(along), F.lead(slot).over(along)
     rest = plan.slot_micros + plan.refill_micros
-    rested = ~holds(slot - F.coalesce(previous, block_start - plan.slot_micros) < rest)
+    rested = ~holds(slot - F.coalesce(previous, before) < rest)
     links = {
-        "_rested": rested,
+        "_is_carried": F.when(F.col("_known"), F.col("_is_carried")).otherwise(~rested),
         "_known": F.col("_known") | rested,
         "_starts_chain": F.col("_known") | rested | previous.isNull(),
-        "_ends_block": following.isNull(),
-        "_until_next": F.least(F.coalesce(following, block_start + block_length) - slot, F.lit(rest)),
+        "_ends_lane": following.isNull(),
+        "_until_next": F.least(F.coalesce(following, after) - slot, F.lit(rest)),
     }
     linked = (
-        slots.withColumn("_block", block_start)
-        .repartition(key, "_block")
+        slots.withColumn("_lane", lane)
         .withColumns(links)
-        .where(~F.col("_rested") | (F.col("_until_next") < rest))
+        .where(F.col("_is_carried") | (F.col("_until_next") < rest))
         .withColumn("_net_gain", F.col("_until_next") * plan.rate - F.col("_calls") * TOKEN)
-        .sortWithinPartitions(key, "_block", *order)
+        .sortWithinPartitions(key, "_lane", *order)
     )
     ship_package(slots.sparkSession)
-    return linked.mapInPandas(_hand_over, linked.schema)
+    return linked.mapInArrow(_hand_over, linked.schema)
 
 
 def _carried_balances(calls: DataFrame, slot_keys: Sequence[str], plan: UsagePlan) -> DataFrame:
@@ -100,14 +103,15 @@ def _carried_balances(calls: DataFrame, slot_keys: Sequence[str], plan: UsagePla
         F.min("_opening").alias("_opening"),
         _ceiling(F.min("_demand"), plan).alias("_ceiling"),
         F.max("_demand").alias("_highest"),
-        F.lit(False).alias("_known"),
+        *named(dict.fromkeys(("_known", "_is_carried"), F.lit(False))),
     )
-    settled = F.col("_settled")
-    summaries = materialize(_handed_over(slots, slot_keys, plan, by_block=True), "slot-summaries")
-    within_blocks = summaries.withColumn("_settled", F.col("_known"))
-    across_blocks = _handed_over(within_blocks.where(~settled | F.col("_ends_block")), slot_keys, plan, by_block=False)
-    carried = within_blocks.where(settled).unionByName(across_blocks.where(~settled))
-    return carried.where(~F.col("_rested")).select(*slot_keys, F.col("_opening").alias("_carried"))
+    block_length, nothing = plan.slot_micros * SLOTS_PER_BLOCK, F.lit(None).cast("bigint")
+    block = floor_multiple("_slot", block_length)
+    within_blocks = _handed_over(slots, slot_keys, plan, block, block - plan.slot_micros, block + block_length)
+    # A settled slot passes through in the lane of its block. The others meet in one lane per key.
+    lane = F.when(F.col("_known") & ~F.col("_ends_lane"), block)
+    across_blocks = _handed_over(within_blocks, slot_keys, plan, lane, nothing, nothing)
+    return across_blocks.where("_is_carried").select(*slot_keys, F.col("_opening").alias("_carried"))
 
 
 def throttle_by_slots(calls: DataFrame, order: Sequence[str], plan: UsagePlan, cut_by: Sequence[str] = ()) -> DataFrame:
@@ -125,13 +129,23 @@ def throttle_by_slots(calls: DataFrame, order: Sequence[str], plan: UsagePlan, c
         waited = F.least(F.col("_slot") - F.col("held_at"), F.lit(plan.refill_micros))
         opening = F.least(opening, F.col("held") + waited * plan.rate)
     through_call, before_call = so_far(slot_keys, *order), earlier(slot_keys, *order)
-    slotted = calls.withColumn("_slot", F.col("clock") - into_slot).withColumns(
-        {"_opening": opening, "_demand": F.count("*").over(through_call) * TOKEN - into_slot * plan.rate}
+    slotted = (
+        calls.withColumn("_slot", F.col("clock") - into_slot)
+        .repartition(*slot_keys)
+        .withColumns({"_opening": opening, "_demand": F.count("*").over(through_call) * TOKEN - into_slot * plan.rate})
     )
     demand = F.col("_demand")
-    balance = F.least(F.coalesce("_carried", "_opening"), _ceiling(F.min(demand).over(through_call), plan))
-    return slotted.join(_carried_balances(slotted, slot_keys, plan), slot_keys, "left").select(
-        *calls.columns,
-        (_lifted(balance, F.max(demand).over(before_call)) >= demand).alias("allowed"),
-        (_lifted(balance, F.max(demand).over(through_call)) - demand).alias("level"),
+    extremes = {
+        "_ceiling": _ceiling(F.min(demand).over(through_call), plan),
+        "_highest_before": F.max(demand).over(before_call),
+    }
+    balance, highest_before = F.least(F.coalesce("_carried", "_opening"), "_ceiling"), F.col("_highest_before")
+    return (
+        slotted.withColumns(extremes)
+        .join(_carried_balances(slotted, slot_keys, plan).hint("merge"), slot_keys, "left")
+        .select(
+            *calls.columns,
+            (_lifted(balance, highest_before) >= demand).alias("allowed"),
+            (_lifted(balance, F.greatest(highest_before, demand)) - demand).alias("level"),
+        )
     )

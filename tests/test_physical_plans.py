@@ -62,6 +62,13 @@ def test_nothing_is_gathered_in_one_task_or_compared_pairwise(plan_of, job):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|BatchEvalPython", plan_of(job))
 
 
+def test_throttling_reads_the_calls_once_and_shuffles_them_to_their_slots_once(spark, awkward):
+    decided = JOBS["token_bucket_throttle"](spark, awkward)
+    decided.collect()
+    as_run = _plan(decided).split("== Initial Plan ==")[0]
+    assert as_run.count("FileScan") == as_run.count("ReusedExchange") == 1
+
+
 def test_one_day_of_usage_is_read_alone(spark, awkward, output):
     JOBS["usage_metering_load"](spark, awkward, output)
     day = usage_table(spark, output).read([date(2025, 5, 1)]).where("user_id = 2")
