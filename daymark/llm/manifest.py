@@ -10,22 +10,27 @@ are put together only as they are read: the upper part once for each block, and
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import ColumnOrName, column, quotient
+from daymark.functions.columns import ColumnOrName, column, holds, quotient
 from daymark.llm.rows import group_key
+from daymark.operators.joins import lookup
 from daymark.operators.ordering import position_all, position_in_groups
 from daymark.operators.tallies import tally
 from daymark.session import materialize
+from daymark.sources import filesystem
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _DIGITS = 64
 _PROOF = "array<struct<left: string, right: string>>"
 _RESULTS = ("doc_id", "leaf", "subroot", "root", "proof")
+_TIERS = ("source_tiers", "root_tiers")
+_CONTENTS = "contents.json"
 
 
 @dataclass(frozen=True)
@@ -176,6 +181,35 @@ class Manifest:
             (docs.select("doc_id", leaf_of(*self.fields).alias("leaf")), {"found": True}),
         ).where("listed != found")
 
+    def verify(self, docs: DataFrame, root: str | None) -> DataFrame:
+        """For each row of any part of the dataset, its ``doc_id``, its ``leaf`` and whether it is ``verified``.
+
+        It is if a proof leads from its leaf to ``root``. Only that digest needs to be trusted, not the stored
+        blocks. Repeated rows are judged alike, no rows give no rows, and no root verifies nothing. Proofs are folded
+        where they are put together, so only leaves are shuffled.
+        """
+        leads_to_root = fold(F.col("leaf"), F.col("proof")) == F.lit(root)
+        vouched = self.proofs().groupBy("leaf").agg(F.bool_or(leads_to_root).alias("verified"))
+        leaves = docs.select("doc_id", leaf_of(*self.fields).alias("leaf"))
+        verdicts = lookup(leaves, vouched.hint("merge"), ["leaf"])
+        return verdicts.select("doc_id", "leaf", holds(F.col("verified")).alias("verified"))
+
+    def save(self, path: str) -> None:
+        """Write the manifest to a new folder. Its list of contents comes last, so half a manifest cannot be loaded."""
+        for name in _TIERS:
+            for number, tier in enumerate(getattr(self, name)):
+                tier.write.parquet(f"{path}/{name}/{number}")
+        contents = {name: len(getattr(self, name)) for name in _TIERS}
+        contents |= {"fields": list(self.fields), "shape": asdict(self.shape)}
+        filesystem.write_json(self.root_tiers[0].sparkSession, f"{path}/{_CONTENTS}", contents)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a manifest that was saved."""
+        contents = filesystem.read_json(spark, f"{path}/{_CONTENTS}")
+        tiers = ([spark.read.parquet(f"{path}/{name}/{number}") for number in range(contents[name])] for name in _TIERS)
+        return cls(*tiers, contents["fields"], TreeShape(**contents["shape"]))
+
 
 def build_manifest(
     docs: DataFrame,

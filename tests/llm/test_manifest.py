@@ -2,14 +2,16 @@
 
 import re
 from collections import defaultdict
+from dataclasses import replace
 from hashlib import sha256
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.llm.manifest import DOCUMENT_FIELDS, TreeShape, build_manifest, fold, leaf_of
+from daymark.llm.manifest import DOCUMENT_FIELDS, Manifest, TreeShape, build_manifest, fold, leaf_of
 from daymark.llm.reports import manifest_proofs
+from daymark.session import scratch_scope
 from tests.llm.corpus import odd_rows
 from tests.support import assert_rows, rows_of, stored_rows
 
@@ -102,6 +104,22 @@ def test_a_copy_with_an_altered_a_lost_and_a_doubled_row_is_found_out(spark):
     assert_rows(failing.select("doc_id"), [(0,)])
 
 
+def test_a_saved_manifest_verifies_any_rows_against_a_trusted_root(spark, output):
+    rows = [(key, "s", "en", 4, "text") for key in range(5)] + [(None,) * 5]
+    with scratch_scope(spark):
+        build_manifest(_docs(spark, rows), shape=TreeShape(2, 2)).save(output)
+    loaded = Manifest.load(spark, output)
+    _assert_plain(loaded, rows)
+
+    # The altered row, and the blocks that are forged to list it, are made up for the test.
+    altered, root = (0, "s", "en", 4, "Text"), loaded.root()
+    part = _docs(spark, [altered, rows[4], rows[4], rows[5]]).withColumns({"leaf": F.lit(1), "verified": F.lit(1)})
+    swapped = F.transform("levels", lambda level: F.replace(level, F.lit(_leaf(rows[0])), F.lit(_leaf(altered))))
+    lowest, *upper = loaded.source_tiers
+    for built in (loaded, replace(loaded, source_tiers=[lowest.withColumn("levels", swapped), *upper])):
+        assert_rows(built.verify(part, root).drop("leaf"), [(0, False), (4, True), (4, True), (None, True)])
+
+
 def test_the_report_equals_plain_python(spark, sample):
     def expected(row, leaf, subroot, root, proof):
         *others, text = row
