@@ -146,6 +146,15 @@ class Mix:
             .withColumn("taken", F.col("copies") * F.col("size"))
         )
 
+    def summary(self) -> DataFrame:
+        """Each ``source`` with its ``target``, the words ``taken``, and how many documents are left out or repeated."""
+        return self.shares().groupBy("source", "source_size", "target").agg(
+            F.sum("taken").alias("taken"),
+            F.count("*").alias("n_documents"),
+            F.count_if(F.col("copies") == 0).alias("n_left_out"),
+            F.count_if(F.col("copies") > 1).alias("n_repeated"),
+        )
+
     def documents(self) -> DataFrame:
         """The mix: each row once for every ``epoch``, from 0, that takes it. A column of that name is replaced."""
         draw, quota = (unused_name(self.docs, name) for name in ("_draw", "_quota"))

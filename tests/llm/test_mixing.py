@@ -124,3 +124,10 @@ def test_the_report_brings_each_source_within_half_a_document_of_its_target(spar
         rows = by_source[source]
         assert {(row["source_size"], row["target"]) for row in rows} == {(sizes[source], float(target))}
         assert abs(sum(row["taken"] for row in rows) - target) <= max(row["size"] for row in rows) / 2
+
+
+def test_the_summary_accounts_for_every_document(spark):
+    rows = [(key, "a" if key < 4 else None, "two words") for key in range(12)] + [(12, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    summary = plan_mix(docs, Recipe({"a": 3, None: 1})).summary()
+    assert_rows(summary, [("a", 8, 18.0, 18, 5, 1, 4), (None, 16, 6.0, 6, 8, 5, 0)])
