@@ -32,6 +32,11 @@ def _invalid(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull())
 
 
+def named_holidays(feed: DataFrame) -> DataFrame:
+    """The checked records, with their ``regions`` in the one spelling by which ``SAME_HOLIDAY`` compares them."""
+    return check_records(feed).withColumn("regions", comma_joined(F.array_distinct(sorted_or_nationwide("regions"))))
+
+
 def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
     """Append each distinct holiday to ``distinct_holidays`` in the batch that first brings it.
 
@@ -46,8 +51,7 @@ def pass_on_new_holidays(feed: DataFrame, output: str) -> StreamingJob:
             in_parallel(lambda: passed.write(_usable(records), label), lambda: invalid.write(_invalid(records), label))
 
     first_seen = (
-        check_records(feed)
-        .withColumn("regions", comma_joined(F.array_distinct(sorted_or_nationwide("regions"))))
+        named_holidays(feed)
         .select(*SAME_HOLIDAY, "record_id", "date_text", "problem")
         # Invalid records name no holiday, so only their redeliveries are dropped.
         .withColumn("_invalid_id", F.when(F.col("problem").isNotNull(), F.col("record_id")))

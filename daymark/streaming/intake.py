@@ -29,22 +29,27 @@ REDELIVERY_HORIZON = timedelta(days=1)
 
 _COUNTS = ("rows_delivered", "on_time_calls", "late_calls", "stragglers")
 
-# Gets a batch's new calls, its stragglers, all its rows as delivered, and its number.
-TakeCalls = Callable[[DataFrame, DataFrame, DataFrame, int], object]
+# Gets a batch's new rows, its stragglers, all its rows as delivered, and its number.
+TakeRows = Callable[[DataFrame, DataFrame, DataFrame, int], object]
 
 
-def each_call_once(name: str, events: DataFrame, output: str, horizon: timedelta, take: TakeCalls) -> StreamingJob:
-    """A job that hands each call on once, and appends those from beyond the ``horizon`` to ``stragglers`` instead."""
+def each_once(
+    name: str, events: DataFrame, key: str, instant: str, output: str, horizon: timedelta, take: TakeRows
+) -> StreamingJob:
+    """A job that hands on one row per ``key``, and appends those from beyond the ``horizon`` to ``stragglers`` instead.
+
+    Rows of one key share their ``instant``, which drives the watermark. Neither may be null.
+    """
     log, clocks = (BatchLog(events.sparkSession, f"{output}/{table}") for table in ("stragglers", "intake_clock"))
     first_seen = (
-        with_watermark(events, "received_at", horizon, "_clock")
-        .dropDuplicatesWithinWatermark(["event_id"])
+        with_watermark(events, instant, horizon, "_clock")
+        .dropDuplicatesWithinWatermark([key])
         .select(*events.columns, F.lit(True).alias("_is_new"))
         .observe("passed", F.count("*").alias("new_records"))
     )
     # The rows also go past the deduplication, since nothing else shows which ones it dropped.
     as_delivered = events.withColumn("_is_new", F.lit(False)).observe("delivered", F.count("*").alias("extracted"))
-    received = F.unix_micros("received_at")
+    received = F.unix_micros(instant)
     latest = {"received": F.max("received")}
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -52,17 +57,22 @@ def each_call_once(name: str, events: DataFrame, output: str, horizon: timedelta
         before = [clocks.counted(write, latest, None)["received"] for write in clocks.writes(before=label)[-1:]]
         reached = F.lit(before[0] if before else None).cast("bigint")
         with computed_once(batch) as rows:
-            calls, delivered = (rows.where(F.col("_is_new") == flag).drop("_is_new") for flag in (True, False))
-            behind = delivered.where(received <= reached - in_micros(horizon)).join(calls, "event_id", "left_anti")
-            clock = calls.agg(F.greatest(F.max(received), reached).alias("received"))
+            new, delivered = (rows.where(F.col("_is_new") == flag).drop("_is_new") for flag in (True, False))
+            behind = delivered.where(received <= reached - in_micros(horizon)).join(new, key, "left_anti")
+            clock = new.agg(F.greatest(F.max(received), reached).alias("received"))
             in_parallel(
-                lambda: take(calls, log.write(behind.distinct(), label), delivered, batch_id),
+                lambda: take(new, log.write(behind.distinct(), label), delivered, batch_id),
                 lambda: clocks.store(clock, label, counters=latest),
             )
 
     return StreamingJob(name, first_seen.union(as_delivered), take_in)
 
 
+def each_call_once(name: str, events: DataFrame, output: str, horizon: timedelta, take: TakeRows) -> StreamingJob:
+    """``each_once`` for calls, whose copies share an id and the time at which they were first collected."""
+    return each_once(name, events, "event_id", "received_at", output, horizon, take)
+
+
 def intake_counts(spark: SparkSession, output: str) -> LiveTotals:
     """The table that ``take_in_calls`` keeps."""
     return LiveTotals(spark, f"{output}/intake_counts", ["received_day"], aggregates=dict.fromkeys(_COUNTS, F.sum))
