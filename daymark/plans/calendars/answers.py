@@ -9,6 +9,7 @@ from daymark.operators import requests
 from daymark.operators.calendars import business_days
 from daymark.operators.calendars.search import find_holidays
 from daymark.operators.holidays.items import STORE
+from daymark.operators.keyed import restriction_to
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.session import in_parallel
 from daymark.sources.tables import read_table
@@ -46,16 +47,20 @@ def business_day_request_validation(spark: SparkSession, source: str) -> DataFra
     return requests.validate_add_requests(read_table(spark, source, "api_requests")).drop("calendar_id")
 
 
+def _calendars_asked(spark: SparkSession, source: str, asked: DataFrame) -> DataFrame:
+    return restriction_to(asked, ["calendar_id"])(read_table(spark, source, STORE))
+
+
 def business_days_add(spark: SparkSession, source: str) -> DataFrame:
     """The date that lies the requested number of business days from each start, and what was skipped."""
     checked = requests.validate_add_requests(read_table(spark, source, "api_requests"))
-    return business_days.add_business_days(checked, read_table(spark, source, STORE))
+    return business_days.add_business_days(checked, _calendars_asked(spark, source, checked))
 
 
 def business_days_between(spark: SparkSession, source: str) -> DataFrame:
     """The weekend days, holidays and business days in each requested span, however long."""
     checked = requests.validate_span_requests(read_table(spark, source, "api_requests"))
-    return business_days.count_business_days(checked, read_table(spark, source, STORE))
+    return business_days.count_business_days(checked, _calendars_asked(spark, source, checked))
 
 
 def request_parameter_typing(spark: SparkSession, source: str) -> DataFrame:
