@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import or_zero
 from daymark.functions.keys import month_prefix, year_key
 from daymark.functions.places import applies_everywhere, nationwide
 from daymark.operators.holidays.items import PARTITION, described
-from daymark.operators.joins import Salts, lookup
+from daymark.operators.joins import Crowds
 from daymark.operators.keyed import restriction_to
-from daymark.operators.ordering import number_in_groups
-from daymark.operators.tallies import union_all
-from daymark.session import materialize
+from daymark.operators.pages import Pages
 
 SUMMARY = ["holiday_date", "holiday_name", "holiday_type", "is_weekend"]
 FULL_RECORD = [*SUMMARY, "day_of_week", "country", "country_name", "regions", "is_fixed"]
@@ -42,7 +39,8 @@ def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = Fal
 
     Many requests ask the same, so each distinct question is matched, sorted and counted once, and the
     requests are joined to the finished answers. Questions meet items on equal headings alone, so no pair is
-    looked at that does not match. One count of each heading's requests and items salts both joins.
+    looked at that does not match. Nothing is written on the way. One count of requests and items finds the crowded
+    calendar years; their headings are salted for both joins, and their items are sorted page by page.
     """
     shown = FULL_RECORD if full_record else SUMMARY
     asked = requests.select(
@@ -56,14 +54,15 @@ def find_holidays(requests: DataFrame, store: DataFrame, full_record: bool = Fal
     # An item is filed either as nationwide or under its own regions, so looking under both finds it once.
     places = F.when(F.col("_region") == "", F.lit([""])).otherwise(F.array_union(F.array("_region"), nationwide()))
     probes = asked.withColumn("_filed_under", F.explode(places))
-    filed = _filed(described(restriction_to(asked, PARTITION)(store))).select(*_HEADING, "sk", *shown)
-    salts = Salts.of(probes, filed, _HEADING)
+    items = restriction_to(asked, PARTITION)(store)
+    filed = _filed(described(items)).select(*_HEADING, "sk", *shown)
+    crowds = Crowds.of(asked, items, PARTITION)
+    salts = crowds.salts(probes, filed, _HEADING)
     # Spark takes the filed items to be as few as the stored ones, and must not broadcast them on that guess.
     questions = probes.drop("request_id").distinct().hint("shuffle_hash")
-    matches = materialize(salts.join(questions, filed, "_region", "sk", "inner"), "matches")
-    answers = number_in_groups(matches, _QUESTION, ["sk"], "seq_no", size="match_count")
+    matches = salts.join(questions, filed, "_region", "sk", "left")
+    numbered = Pages.of(crowds, items, "sk").number(matches, _QUESTION, "seq_no", size="match_count")
+    # Each heading without items has left an empty row. A question without matches keeps that of its own region.
+    answers = numbered.where("seq_no > 0 or (match_count = 0 and _filed_under = _region)")
     answered = salts.join(probes, answers, "request_id", "seq_no", "inner", also=["_region"])
-    unanswered = lookup(asked, matches.select(_QUESTION).distinct(), _QUESTION, "left_anti")
-    return union_all(answered, unanswered).select(
-        "request_id", or_zero("seq_no").alias("seq_no"), or_zero("match_count").alias("match_count"), *shown
-    )
+    return answered.select("request_id", "seq_no", "match_count", *shown)

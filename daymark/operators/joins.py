@@ -102,6 +102,37 @@ class Salts(NamedTuple):
         return joined.where(F.col("_matched") | (F.col("_right") == 1)).drop(*salts, "_left", "_right", "_matched")
 
 
+class Crowds(NamedTuple):
+    """The coarse ``keys`` on which two tables make more pairs than a pair of salts would, and their ``n_partners``.
+
+    One cheap count finds them. Whatever counting and sampling it takes to split a key then reads their rows alone.
+    """
+
+    keys: Sequence[str]
+    listed: DataFrame | None
+    n_partners: int
+    per_salt: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, partners: DataFrame, keys: Sequence[str], per_salt: int = ROWS_PER_SALT) -> Self:
+        """Count both sides once, and collect at most ``SALTED_PARTS`` keys."""
+        pairs = F.col("_left").cast("double") * F.col("_right")
+        counts = tally(keys, (rows, {"_left": True}), (partners, {"_right": True}))
+        found = counts.where(pairs > per_salt**2).orderBy(pairs.desc(), *keys).limit(SALTED_PARTS).toArrow()
+        listed = F.broadcast(rows.sparkSession.createDataFrame(found.select(keys))) if found.num_rows else None
+        return cls(keys, listed, sum(found["_right"].to_pylist()), per_salt)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows of the crowded keys."""
+        return rows.limit(0) if self.listed is None else rows.join(self.listed, list(self.keys), "left_semi")
+
+    def salts(self, rows: DataFrame, partners: DataFrame, finer_keys: Sequence[str]) -> Salts:
+        """The salts for a join on these keys and more."""
+        if self.listed is None:
+            return Salts(finer_keys, None)
+        return Salts.of(self.within(rows), self.within(partners), finer_keys, self.per_salt)
+
+
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,

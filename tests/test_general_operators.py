@@ -1,12 +1,14 @@
 """The skew-proof operators give what a plain window or join would, and do spread a crowded key."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymark.operators import joins, keyed, ordering
+from daymark.operators.pages import Pages
 from daymark.operators.percentiles import exact_statistics
 from daymark.operators.tallies import tally
 from tests.support import assert_rows, rows_of, tuples_of
@@ -60,6 +62,22 @@ def test_groups_are_numbered_across_partitions(skewed, settings):
     assert_rows(ordering.number_in_groups(skewed, ["key"], order, "number", "size"), tuples_of(plain))
 
 
+@pytest.mark.parametrize(("per_salt", "n_fences"), [(100, 10), (2_000, 0)])
+def test_pages_number_as_a_window_would_and_spread_only_the_crowded_key(skewed, settings, per_salt, n_fences):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = F.concat(F.lit(["", "é", "\uffee", "\U0001f642"])[F.col("value") % 4], "id")
+    rows = skewed.select("key", F.pmod("id", F.lit(2)).alias("half"), F.when(F.col("value") > 2, text).alias("text"))
+    pages = Pages.of(joins.Crowds.of(rows, rows, ["key"], per_salt), rows, "text")
+    assert len(pages.fences) == n_fences
+
+    numbered, group = pages.number(rows, ["key", "half"], "number", "size"), Window.partitionBy("key", "half")
+    plain = rows.select("*", F.count("text").over(group.orderBy("text")), F.count("text").over(group))
+    found = tuples_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == tuples_of(plain)
+    tasks = Counter(group for group, _task in {(row[:2], row[-1]) for row in found})
+    assert {key for (key, _half), count in tasks.items() if count > 1} == ({0} if n_fences else set())
+
+
 def test_a_lookup_between_two_aggregations_is_still_split(spark, settings):
     settings(
         {

@@ -69,6 +69,21 @@ def test_throttling_reads_the_calls_once_and_shuffles_them_to_their_slots_once(s
     assert as_run.count("FileScan") == as_run.count("ReusedExchange") == 1
 
 
+def test_holidays_are_looked_up_without_scratch_tables(spark, awkward, output):
+    tables = {path.removeprefix("file://") for path in JOBS["holiday_lookup"](spark, awkward, output).inputFiles()}
+    assert all(path.startswith((f"{awkward}/holiday_store", f"{output}/holiday_requests")) for path in tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "kind"), [("business_days_add", "add_days"), ("business_days_between", "days_between")]
+)
+def test_business_days_read_only_the_calendars_asked_about(spark, make_source, settings, job, kind):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    asked = [{"request_id": 1, "request_kind": kind, "calendar_id": 7}, {"request_id": 2, "calendar_id": 8}]
+    scans = re.findall(r".*holiday_store.parquet.*", _plan(JOBS[job](spark, make_source(api_requests=asked))))
+    assert scans and all("EqualTo(calendar_id,7)" in scan for scan in scans)
+
+
 def test_one_day_of_usage_is_read_alone(spark, awkward, output):
     JOBS["usage_metering_load"](spark, awkward, output)
     day = usage_table(spark, output).read([date(2025, 5, 1)]).where("user_id = 2")

@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 
 from daymark.catalog import entry_points
-from daymark.operators.joins import Salts
+from daymark.operators.joins import Crowds
 from daymark.plans.statements import statement
 from tests.support import assert_rows, assert_table, at, run_sql
 
@@ -61,7 +61,7 @@ def _runs(run_type, *runs):
 
 
 def test_holiday_lookup_gives_the_same_answers_when_its_headings_are_salted(spark, awkward, monkeypatch):
-    monkeypatch.setattr(Salts, "of", partial(Salts.of, per_salt=2))
+    monkeypatch.setattr(Crowds, "of", partial(Crowds.of, per_salt=2))
     assert_table(JOBS["holiday_lookup"](spark, awkward), run_sql(awkward, statement("holiday_lookup")))
 
 
