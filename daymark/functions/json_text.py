@@ -3,11 +3,15 @@
 ``from_json`` would turn the number 5 into the text "5"; validation has to tell them apart.
 """
 
-from pyspark.sql import Column, SparkSession
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymark.functions.columns import ColumnOrName, column
+from daymark.functions.columns import ColumnOrName, column, let
 
 # The first letters of the Spark types that JSON values parse to, and the JSON type of each.
 _JSON_TYPES = {
@@ -20,27 +24,59 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Valid JSON of up to this many bytes cannot outgrow a variant.
+_SURELY_FITS_BYTES = 16 << 20
+
+_resolving = threading.Lock()
+
+
+@contextmanager
+def _accepting_repeated_members(spark: SparkSession) -> Iterator[None]:
+    with _resolving:
+        before = spark.conf.get(_REPEATED_MEMBERS, None)
+        spark.conf.set(_REPEATED_MEMBERS, "true")
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_REPEATED_MEMBERS)
+            else:
+                spark.conf.set(_REPEATED_MEMBERS, before)
+
+
+def _parsed_array(text: Column) -> Column:
+    """The elements of a JSON array, or null if it is not valid.
+
+    ``try_parse_json`` rejects repeated members unless the session allows them when the query runs. ``from_json``
+    remembers whether it did when the call was resolved, but fails on bad text, and so only gets what is valid.
+    """
+    fits = F.octet_length(text) <= _SURELY_FITS_BYTES
+    is_valid = fits & F.from_json(text, T.ArrayType(T.StringType()), _STRICT_SYNTAX).isNotNull()
+    return elements(F.coalesce(F.try_parse_json(text), F.from_json(F.when(is_valid, text), "variant")))
 
-def accept_repeated_members(spark: SparkSession) -> None:
-    """Let the last of two equally named members count, as JSON allows; Spark rejects them by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def with_json(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
+    """Add the text as the variant ``name``, which is null unless all of it is one valid JSON value.
 
-def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless all of it is one valid JSON value.
+    In a text of up to 16 MB the last of two equally named members counts, whatever the session says about those. Its
+    settings are left as they were.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as the
     first of two array elements, the second being its own hash: anything trailing the value either
     breaks the syntax or displaces the hash.
     """
     seal = F.xxhash64(text).cast("string")
-    pair = elements(F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(","), seal, F.lit("]"))))
+    pair = _parsed_array(F.concat(F.lit("["), column(text), F.lit(","), seal, F.lit("]")))
 
     def unsealed(parsed: Column) -> Column:
         return F.when((F.array_size(parsed) == 2) & (F.to_json(F.get(parsed, 1)) == seal), F.get(parsed, 0))
 
-    # Passing the pair through a lambda parses the text once although the result is used three times.
-    return F.get(F.transform(F.array(pair), unsealed), 0)
+    value = let(pair, unsealed)
+    with _accepting_repeated_members(rows.sparkSession):
+        return rows.withColumn(name, value)
 
 
 def json_type(value: Column) -> Column:

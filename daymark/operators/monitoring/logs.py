@@ -32,10 +32,9 @@ def _most_frequent_first(name: str) -> list:
 
 def count_errors(log: DataFrame) -> DataFrame:
     """Error lines of the query services by error name; lines that name none count together under null."""
-    json_text.accept_repeated_members(log.sparkSession)
     lines = (
-        _errors(_of(log, *QUERY_SERVICES))
-        .select(json_text.member(json_text.parse_json("message"), "error.name").alias("name"))
+        json_text.with_json(_errors(_of(log, *QUERY_SERVICES)), "message", "parsed")
+        .select(json_text.member("parsed", "error.name").alias("name"))
         .select(json_text.strictly(F.col("name"), T.StringType()).alias("error_name"))
     )
     return rank_all(_line_counts(lines, "error_name"), _most_frequent_first("error_name"), "error_rank")

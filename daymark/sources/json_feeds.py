@@ -35,10 +35,9 @@ def read_elements(files: DataFrame, *kinds: str) -> DataFrame:
     A document without elements gives one row without a record number, and ``readable`` tells an
     empty array from a document that is no valid array at all.
     """
-    json_text.accept_repeated_members(files.sparkSession)
     return (
-        answered(files, *kinds)
-        .withColumn("elements", json_text.elements(json_text.parse_json("body")))
+        json_text.with_json(answered(files, *kinds), "body", "elements")
+        .withColumn("elements", json_text.elements(F.col("elements")))
         .withColumn("readable", F.col("elements").isNotNull())
         .select("*", F.posexplode_outer("elements").alias("record_no", "element"))
         .withColumn("members", F.try_variant_get("element", "$", "map<string, variant>"))

@@ -76,11 +76,17 @@ def test_an_unclosed_quote_spoils_only_its_own_record(evaluate):
     assert evaluate(csv_text.csv_records(VALUE), ['a,"b\nc,d\n']) == [['a,"b', "c,d"]]
 
 
-def test_json_must_be_valid_as_a_whole(spark, evaluate):
-    json_text.accept_repeated_members(spark)
-    good = ["[1]", ' {"a":1,"a":2}\n', '"x"']
+@pytest.mark.parametrize("allowed", [None, "false", "true"])
+def test_json_must_be_valid_as_a_whole_whatever_the_session_allows(spark, settings, allowed):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    settings({setting: allowed} if allowed else {})
+    good = ["[1]", ' {"a":1,"a":2}\n', '"x"', '[{"b":{"a":"x","a":[null,1.5]}}]']
     bad = ["[1] x", "[1]]", "[1],2", "[1],2]", "[1,]", "[NaN]", "['a']", "[1", "", None]
-    parsed = evaluate(F.to_json(json_text.parse_json(VALUE)), good + bad)
+    bad += [f'{{"a":1,"a":{rest}' for rest in ("2", "2}]", "'x'}", "NaN}", "01}", '"\t"}', '"\\x"}', '"\\u12"}')]
+    texts = spark.createDataFrame(list(enumerate(good + bad)), "place int, text string")
+    values = json_text.with_json(texts, "text", "json").select("place", F.to_json("json"))
+    assert spark.conf.get(setting, None) == allowed
+    parsed = [value for _place, value in sorted(values.collect())]
     assert [json.loads(value) for value in parsed[: len(good)]] == [json.loads(value) for value in good]
     assert parsed[len(good) :] == [None] * len(bad)
 
