@@ -1,7 +1,5 @@
 """Each operator applied to the tables of a source folder, with digests in place of its bulky outputs."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,17 +142,20 @@ def source_mix(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     return mix.shares().select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def manifest_proofs(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's place in the manifest, and whether it verifies once a fifth of the texts are lower-cased."""
-    is_tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    tampered = manifest.leaf_of(*(lowered if name == "text" else name for name in manifest.DOCUMENT_FIELDS))
-    docs = read_corpus(spark, source, "documents").withColumn("tampered_leaf", F.when(is_tampered, tampered))
+def audit_copy(docs: DataFrame) -> DataFrame:
+    """Each document's place in the manifest, and whether it verifies with its ``received_text`` in place of its own."""
+    received = manifest.leaf_of(*("received_text" if name == "text" else name for name in manifest.DOCUMENT_FIELDS))
+    differs = ~F.col("received_text").eqNullSafe(F.col("text"))
     return (
-        manifest.build_manifest(docs, carried=["tampered_leaf"])
+        manifest.build_manifest(docs.withColumn("other_leaf", F.when(differs, received)), carried=["other_leaf"])
         .proofs()
         .withColumn("proof_sha256", F.sha2(manifest.siblings(F.col("proof")), 256))
-        .withColumn("folded_root", manifest.fold(F.coalesce("tampered_leaf", "leaf"), F.col("proof")))
+        .withColumn("folded_root", manifest.fold(F.coalesce("other_leaf", "leaf"), F.col("proof")))
         .withColumn("verified", F.col("folded_root") == F.col("root"))
         .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
     )
+
+
+def manifest_proofs(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's place in the manifest, and the root that its proof leads to."""
+    return audit_copy(read_corpus(spark, source, "documents").withColumn("received_text", F.col("text")))

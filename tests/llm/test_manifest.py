@@ -4,13 +4,15 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from daymark.llm.manifest import DOCUMENT_FIELDS, Manifest, TreeShape, build_manifest, fold, leaf_of
-from daymark.llm.reports import manifest_proofs
+from daymark.llm.reports import audit_copy
+from daymark.llm.tables import read_corpus
 from daymark.session import scratch_scope
 from tests.llm.corpus import odd_rows
 from tests.support import assert_rows, rows_of, stored_rows
@@ -120,7 +122,7 @@ def test_a_saved_manifest_verifies_any_rows_against_a_trusted_root(spark, output
         assert_rows(built.verify(part, root).drop("leaf"), [(0, False), (4, True), (4, True), (None, True)])
 
 
-def test_the_report_equals_plain_python(spark, sample):
+def test_the_audit_of_an_altered_copy_equals_plain_python(spark, sample):
     def expected(row, leaf, subroot, root, proof):
         *others, text = row
         is_tampered = crc32(str(row[0]).encode()) % 5 == 0 and text
@@ -132,4 +134,7 @@ def test_the_report_equals_plain_python(spark, sample):
     rows = [tuple(row[name] for name in DOCUMENT_FIELDS) for row in stored_rows(sample, "documents")]
     verdicts = [expected(*found) for found in _plain_proofs(rows)]
     assert {verdict[-1] for verdict in verdicts} == {True, False}
-    assert_rows(manifest_proofs(spark, sample), verdicts)
+    # The alterations are made up for the test.
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lowered).otherwise(F.col("text"))
+    assert_rows(audit_copy(read_corpus(spark, sample, "documents").withColumn("received_text", received)), verdicts)
