@@ -19,6 +19,11 @@ def has_statement(name: str) -> bool:
     return name in _files()
 
 
+def expanded(sql: str) -> str:
+    """The SQL with each ``{{name}}`` replaced by the statement of that name."""
+    return _INCLUDE.sub(lambda include: f"\n{statement(include[1])}\n", sql)
+
+
 def statement(name: str) -> str:
-    """The statement of that name. ``{{other}}`` in its file stands for another statement."""
-    return _INCLUDE.sub(lambda include: f"\n{statement(include[1])}\n", _files()[name].read_text(encoding="utf-8"))
+    """The statement of that name, with those that it includes."""
+    return expanded(_files()[name].read_text(encoding="utf-8"))

@@ -1,9 +1,10 @@
-"""Answers to requests that give a coordinate."""
+"""Answers to requests that give a coordinate or a wall-clock time."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.instants import wall_clock
 from daymark.operators.calendars.business_days import next_business_day
 from daymark.operators.holidays.items import STORE
 from daymark.operators.joins import lookup
@@ -13,6 +14,7 @@ from daymark.operators.zones.coordinates import FALLBACK_ZONE, resolve_points, w
 from daymark.operators.zones.nearest import with_nearest_box
 from daymark.operators.zones.transitions import to_instants
 from daymark.session import materialize
+from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table
 
 
@@ -58,14 +60,9 @@ def nearest_zone_fallback(spark: SparkSession, source: str) -> DataFrame:
     return zoned.select(*point, "box_id", *FALLBACK_ZONE, "distance_km")
 
 
-def local_time_to_utc(spark: SparkSession, source: str) -> DataFrame:
-    """The instants of an hourly schedule at each located point, flagging times that are skipped or repeated.
+def convert_local_times(spark: SparkSession, output: str, times: DataFrame) -> DataFrame:
+    """Find the instants of each ``timezone`` and ``local_time``, and keep them as the latest ``utc_instants``.
 
-    A schedule has the UTC date, the minute and the second of its request, as wall-clock times of every hour.
+    Times that a clock change skips or repeats are flagged, and so are unknown zones and texts that are no time.
     """
-    points = _resolved(spark, source).where("status = 'resolved'")
-    asked = points.select("request_id", "timezone", wall_clock("ts").cast("string").alias("asked_at"))
-    hour = F.lpad(F.col("hour_no").cast("string"), 2, "0")
-    local_time = F.overlay("asked_at", hour, len("2025-03-04 ") + 1).alias("local_time")
-    hours = materialize(asked, "located-points").withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    return to_instants(hours.select("request_id", "hour_no", "timezone", local_time))
+    return OutputTable(spark, f"{output}/utc_instants").write(to_instants(times), uuid.uuid4().hex)

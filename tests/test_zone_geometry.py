@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from daymark.operators.joins import as_of_join
 from daymark.operators.zones.nearest import candidate_boxes, with_nearest_box
 from daymark.operators.zones.transitions import to_instants
-from daymark.plans.zones.points import local_time_to_utc, nearest_zone_fallback, timezone_lookup
+from daymark.plans.zones.points import convert_local_times, nearest_zone_fallback, timezone_lookup
 from daymark.plans.zones.records import zone_clock_changes
+from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import read_table
 from tests.support import assert_rows, at, stored_rows, tuples_of
 
 ZONES = available_timezones()
 
 
-def _plain_instants(name, local_time):
+def plain_instants(name, local_time):
     if name not in ZONES:
         return "unknown_zone", None, None, None
     zone = ZoneInfo(name)
@@ -34,16 +35,14 @@ def _plain_instants(name, local_time):
     return ("repeated", first, second, change) if first < second else ("skipped", None, None, change)
 
 
-def test_schedules_equal_the_standard_library(spark, source):
-    instants = {row["request_id"]: row["ts"].astimezone(UTC) for row in stored_rows(source, "api_requests")}
-    asked = [
-        (request_id, hour, zone, f"{instants[request_id].replace(hour=hour):%Y-%m-%d %H:%M:%S}")
-        for request_id, zone in tuples_of(
-            timezone_lookup(spark, source).where("status = 'resolved'"), "request_id", "timezone"
-        )
-        for hour in range(24)
-    ]
-    assert_rows(local_time_to_utc(spark, source), [(*row, *_plain_instants(*row[2:])) for row in asked])
+def test_converted_times_equal_the_standard_library_and_are_kept(spark, sample, output):
+    zones = {row["timezone"] for row in stored_rows(sample, "zone_boxes")}
+    days = ("2025-03-09", "2025-03-30", "2025-04-06")
+    asked = [(zone, f"{day} {hour:02}:30:00") for zone in zones for day in days for hour in range(5)]
+    expected = [(*row, *plain_instants(*row)) for row in asked]
+    assert {row[2] for row in expected} >= {"unique", "skipped", "repeated"}
+    assert_rows(convert_local_times(spark, output, spark.createDataFrame(asked, ["timezone", "local_time"])), expected)
+    assert_rows(OutputTable(spark, f"{output}/utc_instants").latest(), expected)
 
 
 def test_changes_of_any_size_and_date_are_found_to_the_second(spark):
@@ -58,7 +57,7 @@ def test_changes_of_any_size_and_date_are_found_to_the_second(spark):
     }
     offsets = [timedelta(minutes=15 * step, seconds=nudge) for step in range(-4, 100) for nudge in (-1, 0)]
     asked = [(zone, str(datetime.fromisoformat(day) + step)) for zone in days for day in days[zone] for step in offsets]
-    expected = [(*row, *_plain_instants(*row)) for row in asked]
+    expected = [(*row, *plain_instants(*row)) for row in asked]
     assert {zone for zone, _time, status, *_ in expected if status != "unique"} == set(days)
     assert_rows(to_instants(spark.createDataFrame(asked, "timezone string, local_time string")), expected)
 
