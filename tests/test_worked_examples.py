@@ -65,6 +65,21 @@ def test_holiday_lookup_gives_the_same_answers_when_its_headings_are_salted(spar
     assert_table(JOBS["holiday_lookup"](spark, awkward), run_sql(awkward, statement("holiday_lookup")))
 
 
+def test_holiday_lookup_in_a_year_that_holds_all_items_and_all_requests(spark, make_source):
+    count, year = 16_000, {"calendar_id": 1, "pk": "COUNTRY#DE#2025"}
+    store = [
+        {**year, "sk": f"HOLIDAY#2025-01-01#{number:05}", "holiday_name": str(number), "regions": [f"R{number}"]}
+        for number in range(count)
+    ]
+    request = {"calendar_id": 1, "request_kind": "holidays", "country": "DE", "year_text": "2025"}
+    asked = [{**request, "request_id": number, "region_code": f"R{number}"} for number in range(count + 1)]
+    source = make_source(holiday_store=store, api_requests=[*asked, {**request, "request_id": -1}])
+    of_one_region = [(number, 1, 1, str(number)) for number in range(count)]
+    of_all_regions = [(-1, number + 1, count, str(number)) for number in range(count)]
+    answers = JOBS["holiday_lookup"](spark, source).select("request_id", "seq_no", "match_count", "holiday_name")
+    assert_rows(answers, [*of_one_region, *of_all_regions, (count, 0, 0, None)])
+
+
 def test_holiday_lookup(spark, make_source):
     store = [
         _holiday("2025-01-01", "Everywhere"),
