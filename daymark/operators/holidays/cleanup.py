@@ -11,8 +11,8 @@ from daymark.functions.places import invalid_regions, is_nationwide, miscased_co
 from daymark.functions.text import comma_joined
 from daymark.operators.holidays.items import ITEM_KEY, fold_groups, is_holiday
 from daymark.operators.joins import lookup
-from daymark.operators.keyed import Edits, upsert
-from daymark.operators.tallies import tally
+from daymark.operators.keyed import Edits, delete_keys, keys_to_join
+from daymark.operators.tallies import tally, union_all
 from daymark.vocabulary import FEDERAL_COUNTRY, NATIONAL_HOLIDAYS, NATIONAL_QUORUM, NATIONWIDE, STATES
 
 CLEANUP_AUTHOR = "store_cleanup"
@@ -111,9 +111,10 @@ def fill_lineage(store: DataFrame, run_time: datetime) -> DataFrame:
 
 def clean(store: DataFrame, folds: DataFrame, run_time: datetime) -> DataFrame:
     """The whole table with case fixed, the planned ``folds`` made and lineage filled in, in that order."""
-    recased = fix_region_case(store, run_time).drop("case_fixed")
-    unfolded = lookup(recased, folds.select(_FOLD_MEMBERS), _FOLD_MEMBERS, "left_anti").select(store.columns)
-    return fill_lineage(upsert(unfolded, folds, ITEM_KEY), run_time)
+    recased, n_folds = fix_region_case(store, run_time).drop("case_fixed"), folds.count()
+    unfolded = lookup(recased, keys_to_join(folds, _FOLD_MEMBERS, n_folds), _FOLD_MEMBERS, "left_anti")
+    kept = delete_keys(unfolded.select(store.columns), keys_to_join(folds, ITEM_KEY, n_folds), ITEM_KEY)
+    return fill_lineage(union_all(kept, folds), run_time)
 
 
 def touched_by_cleanup(cleaned: DataFrame, run_time: datetime) -> DataFrame:
@@ -124,7 +125,8 @@ def touched_by_cleanup(cleaned: DataFrame, run_time: datetime) -> DataFrame:
 
 def cleanup_edits(store: DataFrame, folds: DataFrame, touched: DataFrame) -> Edits:
     """The ``touched`` items, in place of what they were and of the copies that were folded."""
-    return Edits(touched, lookup(store, folds.select(_FOLD_MEMBERS), _FOLD_MEMBERS, "left_semi"))
+    folded = keys_to_join(folds, _FOLD_MEMBERS, folds.count())
+    return Edits(touched, lookup(store, folded, _FOLD_MEMBERS, "left_semi"))
 
 
 def audit_report(store: DataFrame, folds: DataFrame, touched: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def copy_changes(effects: DataFrame) -> DataFrame:
 def counts_by_version(effects: DataFrame, copies: DataFrame, summary: DataFrame) -> DataFrame:
     """The counts of a partition after each version that affects it, from the ``copies`` and ``summary`` before them.
 
-    The windows run over one row per version, however many items a holiday or a partition has.
+    The windows run over one row per version, however many items a holiday or a partition has. Both earlier tables
+    grow with the holiday table, however small their files are, so neither is broadcast.
     """
     after = F.col("copies_after")
 
@@ -48,9 +49,9 @@ def counts_by_version(effects: DataFrame, copies: DataFrame, summary: DataFrame)
         return F.when(is_holiday(), (after > level).cast("int") - (after - F.col("items") > level).cast("int"))
 
     running = or_zero("copies") + F.sum("items").over(so_far(SAME_HOLIDAY, "version"))
-    counted = effects.join(copies, SAME_HOLIDAY, "left").withColumn("copies_after", running)
+    counted = effects.join(copies.hint("merge"), SAME_HOLIDAY, "left").withColumn("copies_after", running)
     amounts = {name: F.col(name) for name in COUNTS} | {"holidays": crosses(0), "duplicated_holidays": crosses(1)}
     before = summary.select(*PARTITION, F.struct(*COUNTS).alias("before"))
     totals = {name: or_zero(f"before.{name}") + F.sum(name).over(so_far(PARTITION, "version")) for name in COUNTS}
     steps = tally([*PARTITION, "version"], (counted, amounts))
-    return steps.join(before, PARTITION, "left").withColumns(totals).drop("before")
+    return steps.join(before.hint("merge"), PARTITION, "left").withColumns(totals).drop("before")

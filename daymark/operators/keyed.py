@@ -16,6 +16,9 @@ from daymark.operators.joins import BROADCAST_ROWS
 # A scan filter lists up to this many values, and beyond that gives their range.
 _LISTED_VALUES = 64
 
+# Keys with texts in them take some hundred bytes each in a hash table, so fewer may be broadcast than narrow rows.
+BROADCAST_KEYS = 100_000
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
     """Each key's greatest row by ``order``, and any aggregates over all its rows.
@@ -28,6 +31,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return rows.groupBy(*keys).agg(last, *named(totals)).select(*keys, "_last.*", *totals)
 
 
+def keys_to_join(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> DataFrame:
+    """The rows' keys, to be broadcast if they are known to be few, and else shuffled.
+
+    Spark would go by the size of the rows' files, in which millions of similar keys take a few megabytes.
+    """
+    are_few = row_count is not None and row_count <= BROADCAST_KEYS
+    return rows.select(*keys).hint("broadcast" if are_few else "merge")
+
+
 def delete_keys(table: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table without the rows whose key occurs in ``doomed``."""
     return table.join(doomed.select(*keys), list(keys), "left_anti").select(table.columns)
@@ -68,16 +80,18 @@ class Edits(NamedTuple):
         return delete_keys(table, replaced, keys).union(puts)
 
 
-def restriction_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def restriction_to(
+    rows: DataFrame, keys: Sequence[str], most: int = BROADCAST_ROWS
+) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a table down, where it is read, to the keys that the rows have.
 
     What is then joined or sorted follows the size of the rows and not that of the table. The keys' values
-    reach the scan as filters. With more keys than may be broadcast, the function leaves the table whole.
+    reach the scan as filters. With more keys than the ``most`` to broadcast, the function leaves the table whole.
     """
-    wanted = rows.select(*keys).dropna().distinct().limit(BROADCAST_ROWS + 1).toArrow()
+    wanted = rows.select(*keys).dropna().distinct().limit(most + 1).toArrow()
 
     def restrict(table: DataFrame) -> DataFrame:
-        if wanted.num_rows > BROADCAST_ROWS:
+        if wanted.num_rows > most:
             return table
         for name in keys:
             values, own = sorted(wanted[name].unique().to_pylist()), F.col(name)

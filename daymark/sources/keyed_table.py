@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import literal_rows, named
-from daymark.operators.keyed import Edits, change_type, upsert
+from daymark.operators.keyed import Edits, change_type, keys_to_join, upsert
 from daymark.operators.tallies import union_all
 from daymark.session import materialize
 from daymark.sources.versions import Buckets, Version, VersionedTable, gathered
@@ -60,28 +60,33 @@ class KeyedTable(VersionedTable):
             return published
         if not (last := self.last()):
             return self.lay_out(edits.applied_to(initial, self.keys), author)
-        named_partitions = Observation()
-        wanted = self._wanted(edits, last).observe(named_partitions, F.collect_set(self.partition).alias("names"))
-        wanted = materialize(wanted, "edits")
-        changes, recorded = self._record(self.plan_changes(wanted, last, named_partitions.get["names"]), last)
+        edited, extent = Observation(), {"partitions": F.collect_set(self.partition), "n_keys": F.count("*")}
+        wanted = materialize(self._wanted(edits, last).observe(edited, *named(extent)), "edits")
+        changes, recorded = self._record(self.plan_changes(wanted, last, **edited.get), last)
         touched = recorded.pop("touched")
-        merged = self.plan_merge(changes, last, touched)
+        merged = self.plan_merge(changes, last, touched, recorded["items_written"] + recorded["items_deleted"])
         written = self.write_partitions(merged, self.partition, last, last.buckets)[0] if touched else {}
         kept = {name: folder for name, folder in last.partitions.items() if name not in touched}
         layout = {"partitions": kept | written, "buckets": last.buckets, "partitions_written": len(written)}
         return self._publish(last, author, layout | recorded)
 
-    def plan_changes(self, wanted: DataFrame, version: Version, partitions: Sequence[str] | None = None) -> DataFrame:
+    def plan_changes(
+        self, wanted: DataFrame, version: Version, partitions: Sequence[str] | None = None, n_keys: int | None = None
+    ) -> DataFrame:
         """Give each wanted key with its ``new`` image, null to delete it, its ``old`` one, and keep those that differ.
 
-        The stored rows are only filtered. They stay in place if the table is bucketed or the keys can be broadcast.
+        The stored rows are only filtered. They stay in place if the table is bucketed or ``n_keys`` is small.
         """
-        found = self.read(version, partitions).join(wanted.select(*self.keys), list(self.keys), "left_semi")
-        return self._differing(wanted.join(self._imaged(found, "old"), list(self.keys), "left"))
+        keys = list(self.keys)
+        found = self.read(version, partitions).join(keys_to_join(wanted, keys, n_keys), keys, "left_semi")
+        return self._differing(wanted.join(self._imaged(found, "old").hint("merge"), keys, "left"))
 
-    def plan_merge(self, changes: DataFrame, version: Version, partitions: Sequence[str] | None = None) -> DataFrame:
+    def plan_merge(
+        self, changes: DataFrame, version: Version, partitions: Sequence[str] | None = None, n_keys: int | None = None
+    ) -> DataFrame:
         """The rows of the partitions once the changes are made, ready to be written. Only new ones need gathering."""
-        untouched = self.read(version, partitions).join(changes.select(*self.keys), list(self.keys), "left_anti")
+        changed = keys_to_join(changes, self.keys, n_keys)
+        untouched = self.read(version, partitions).join(changed, list(self.keys), "left_anti")
         new = changes.where(F.isnotnull("new")).select(*self.keys, "new.*")
         return untouched.unionByName(gathered(new, self.partition, version.buckets))
 
@@ -163,7 +168,7 @@ class KeyedTable(VersionedTable):
         if edits.deletes is None:
             return puts
         doomed = self.read(version).where(edits.deletes) if isinstance(edits.deletes, Column) else edits.deletes
-        return upsert(doomed.select(*self.keys), puts, self.keys)
+        return upsert(doomed.select(*self.keys).hint("merge"), puts, self.keys)
 
     def _record(self, changes: DataFrame, after: Version) -> tuple[DataFrame, dict[str, Any]]:
         """Write the changes. Returns them as written, and their folder, counts and ``touched`` partitions."""

@@ -91,6 +91,8 @@ class LiveTable:
     is_live: str = "true"
 
     def _merged(self, whole: DataFrame, later: Sequence[DataFrame]) -> DataFrame:
+        # A batch may have changed every key, so the changes are not broadcast.
+        whole = whole.hint("merge")
         if len(later) == 1:
             return upsert(whole, later[0], self.keys)
         changes = union_all(*(rows.withColumn("_order", F.lit(place)) for place, rows in enumerate(later)))

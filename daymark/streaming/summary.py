@@ -10,7 +10,7 @@ from daymark.functions.columns import holds, literal_rows
 from daymark.operators.holidays import summary
 from daymark.operators.holidays.deduplication import SAME_HOLIDAY
 from daymark.operators.holidays.items import ITEM_KEY, PARTITION, STORE
-from daymark.operators.keyed import Edits, last_per_key, restriction_to
+from daymark.operators.keyed import BROADCAST_KEYS, Edits, last_per_key, restriction_to
 from daymark.operators.tallies import union_all
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.plans.store import cleanup, maintenance
@@ -93,7 +93,7 @@ class StoreSummary:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         effects = materialize(summary.net_effects(batch), "net-effects")
-        affected = restriction_to(effects, PARTITION)
+        affected = restriction_to(effects, PARTITION, BROADCAST_KEYS)
         copies, before = (table.read_or_empty(batch_id, affected) for table in (self._copies, self.current))
 
         def update_counts() -> None:

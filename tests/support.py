@@ -11,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import RUN_COUNTERS, SCHEMAS
@@ -58,6 +58,22 @@ def stopping_at(table: str, label: str | None = None, after_writing: bool = Fals
         yield
 
 
+@contextmanager
+def plans_written() -> Iterator[list[tuple[str, str]]]:
+    """Gather the folder and the physical plan of every write that is made in the block."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(self, path, *arguments, **options):
+            plans.append((path, self._df._jdf.queryExecution().executedPlan().toString()))
+            return write(self, path, *arguments, **options)
+
+        return note_and_write
+
+    with patch.multiple(DataFrameWriter, save=noting(DataFrameWriter.save), parquet=noting(DataFrameWriter.parquet)):
+        yield plans
+
+
 def files_under(folder: str, pattern: str = "*") -> dict[Path, int]:
     """When each file below the folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
