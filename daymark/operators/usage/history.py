@@ -1,18 +1,23 @@
 """Which usage items a user has on a day or in a month, answered for many questions at once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import bit, or_zero
+from daymark.functions.columns import bit, holds, or_zero
 from daymark.functions.instants import utc_date
-from daymark.operators.joins import lookup
-from daymark.operators.ordering import running_counts
+from daymark.operators.keyed import restriction_to
+from daymark.operators.ordering import earlier
 from daymark.operators.tallies import union_all
 
 QUESTION = ["user_id", "period_kind", "period_start"]
 
 _SHOWN = ["sk", "event_id", "endpoint", "http_method", "status_code", "response_ms", "bytes_sent", "api_key", "tier"]
-_UP_TO_THE_HOUR = len("USAGE#2025-03-04T05")
+_BEFORE_THE_HOUR = len("USAGE#2025-03-04T")
+_USER_MONTH = ["user_id", "_month"]
+_USER_HOUR = ["user_id", "usage_day", "_hour"]
+
+# Periods of one month are gathered as bits of one number: the lowest for the month itself, then one for each day.
+_WHOLE_MONTH = 1
 
 
 def day_and_month(day: Column) -> Column:
@@ -26,16 +31,64 @@ def questions_of(requests: DataFrame) -> DataFrame:
     return requests.select("user_id", day_and_month(utc_date("ts")))
 
 
+def _day_bit(day: str) -> Column:
+    return bit(F.dayofmonth(day))
+
+
+def _is_among_periods(period: Column | int) -> Column:
+    return holds(F.col("_periods").bitwiseAND(period) != 0)
+
+
+def _asked_hours(asked: DataFrame, items: DataFrame) -> DataFrame:
+    """Each user's hours that a question covers, with the items before them and in all, of their day and their month.
+
+    The two counts of a period that is not asked about are null.
+    """
+    wanted = asked.groupBy(_USER_MONTH).agg(F.bit_or("_period").alias("_periods"))
+    hours = items.groupBy(*_USER_HOUR, "_month").count().join(wanted.hint("merge"), _USER_MONTH)
+    by_day, by_month = _is_among_periods(_day_bit("usage_day")), _is_among_periods(_WHOLE_MONTH)
+
+    def counts(kind: str, is_asked: Column, before: WindowSpec) -> list[Column]:
+        whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        frames = {f"_{kind}_before": before, f"_{kind}_count": whole}
+        return [F.when(is_asked, or_zero(F.sum("count").over(frame))).alias(name) for name, frame in frames.items()]
+
+    return hours.where(by_day | by_month).select(
+        *_USER_HOUR,
+        *counts("day", by_day, earlier([*_USER_MONTH, "usage_day"], "_hour")),
+        *counts("month", by_month, earlier(_USER_MONTH, "usage_day", "_hour")),
+    )
+
+
+def _unanswered(asked: DataFrame, items: DataFrame) -> DataFrame:
+    held = items.groupBy(_USER_MONTH).agg(F.bit_or(_day_bit("usage_day") + _WHOLE_MONTH).alias("_periods"))
+    return asked.join(held.hint("merge"), _USER_MONTH, "left").where(~_is_among_periods(F.col("_period")))
+
+
 def find_usage(questions: DataFrame, items: DataFrame) -> DataFrame:
     """One row per distinct question and matching item, numbered in time order; or one empty row.
 
-    A user has at most one item per millisecond, so sorting hour by hour bounds what any task gets.
+    A user has at most one item per millisecond, so sorting hour by hour bounds what any task gets. An item is shuffled
+    once, to find its place in its hour. Its numbers in its day and its month follow from one count per hour.
     """
-    asked = questions.select(QUESTION).distinct()
-    matches = lookup(items.select("user_id", day_and_month(F.col("usage_day")), *_SHOWN), asked, QUESTION, "inner")
-    numbered = running_counts(matches, QUESTION, F.substring("sk", 1, _UP_TO_THE_HOUR), ["sk"], {"seq_no": F.lit(True)})
-    sizes = asked.join(matches.groupBy(QUESTION).agg(F.count("*").alias("match_count")), QUESTION, "left")
-    answers = union_all(lookup(numbered, sizes, QUESTION), sizes.where("match_count is null"))
+    kind, month = F.col("period_kind"), F.trunc("period_start", "month")
+    is_month = (kind == "month") & (F.col("period_start") == month)
+    period = F.when(kind == "day", _day_bit("period_start")).when(is_month, _WHOLE_MONTH)
+    asked = questions.select(QUESTION).distinct().withColumns({"_month": month, "_period": period})
+    of_item = {"_month": F.trunc("usage_day", "month"), "_hour": F.substring("sk", _BEFORE_THE_HOUR + 1, 2)}
+    items = restriction_to(questions, ["user_id"])(items).withColumns(of_item)
+
+    def of_period(count: str) -> Column:
+        return F.when(kind == "day", F.col(f"_day_{count}")).otherwise(F.col(f"_month_{count}"))
+
+    matches = (
+        items.join(_asked_hours(asked, items).hint("merge"), _USER_HOUR)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(_USER_HOUR).orderBy("sk")))
+        .select("*", day_and_month(F.col("usage_day")))
+        .withColumns({"seq_no": of_period("before") + F.col("_place"), "match_count": of_period("count")})
+        .where(F.isnotnull("match_count"))
+    )
+    answers = union_all(matches, _unanswered(asked, items))
     return answers.select(*QUESTION, *(or_zero(name).alias(name) for name in ("seq_no", "match_count")), *_SHOWN)
 
 

@@ -3,13 +3,12 @@
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import bit, or_zero, percentage
 from daymark.functions.instants import DAY, FIVE_MINUTES, iso_millis, period_start, utc_date
 from daymark.functions.keys import key
-from daymark.operators.keyed import last_per_key
 from daymark.operators.tallies import tally
 from daymark.operators.usage.calls import distinct_calls, is_server_error, stated_tier
 
@@ -21,11 +20,18 @@ _SKETCH_PRECISION = 14
 
 
 def usage_items(events: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """One keyed item per user and millisecond; of the ``calls`` sharing it, the last received is kept."""
+    """One keyed item per user and millisecond; of the ``calls`` sharing it, the last received is kept.
+
+    The calls are shuffled once, into ranges of time. That brings together their copies, their rivals and their day.
+    """
     details = ["endpoint", "http_method", "status_code", "response_ms", "bytes_sent", "api_key"]
-    millisecond = F.timestamp_millis(F.unix_millis("ts"))
-    calls = distinct_calls(events, "user_id", "received_at", "tier", *details, ts=millisecond)
-    return last_per_key(calls, ["user_id", "ts"], ["received_at", "event_id"], calls=F.count("*")).select(
+    own_key, call = ["ts", "user_id"], ["received_at", "event_id", "tier", *details]
+    rows = events.select(F.timestamp_millis(F.unix_millis("ts")).alias("ts"), "user_id", *call)
+    # Copies share a rank, so that of a key's last row is its number of calls.
+    as_received = Window.partitionBy(own_key).orderBy(call)
+    standing = {"calls": F.dense_rank().over(as_received).cast("bigint"), "_next": F.lead(F.lit(1)).over(as_received)}
+    winners = rows.repartitionByRange(*own_key).withColumns(standing).where(F.isnull("_next"))
+    return winners.select(
         key("USER", "user_id").alias("pk"),
         key("USAGE", iso_millis("ts")).alias("sk"),
         "user_id",

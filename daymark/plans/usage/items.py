@@ -43,7 +43,8 @@ def _load(run: Run, name: str = USAGE_ITEMS) -> DataFrame:
     table = usage_table_of(run, name)
     items = materialize(metering.usage_items(run.read("usage_events")), "usage-items")
     days = periods_of(items, "usage_day")
-    table.replace(upsert(table.read(days, before=run.id), items, _ITEM_KEY), days, run.id)
+    merged, _inserted = table.plan_upsert(items, _ITEM_KEY, days, run.id)
+    table.replace(merged, days, run.id, is_gathered=True)
     return table.read(after=run.id)
 
 

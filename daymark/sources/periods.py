@@ -1,6 +1,6 @@
 """Tables that are replaced a day or a month at a time, so that a load costs what it touches."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,14 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymark.operators import keyed
+from daymark.session import materialize
+from daymark.sources import filesystem
 from daymark.sources.versions import Version, VersionedTable, gathered
 
+# Periods are compacted as they are rewritten, once they average more files than this with fewer rows than that.
+_FILES_PER_PERIOD = 8
+_ROWS_PER_FILE = 100_000
+
 
 def periods_of(rows: DataFrame, period: Column | str) -> set[date]:
     """The distinct days or months of the rows. Their number follows the time span, not the rows."""
     return {start for (start,) in rows.select(period).distinct().collect()}
 
 
+def _is_fragmented(stored: DataFrame, n_periods: int) -> bool:
+    n_files = filesystem.count_input_files(stored)
+    return n_files > n_periods * _FILES_PER_PERIOD and stored.count() < n_files * _ROWS_PER_FILE
+
+
 @dataclass(frozen=True)
 class PeriodTable:
     """The table in the folder ``path``, whose rows belong to the period that begins on the date ``period``."""
@@ -44,11 +56,37 @@ class PeriodTable:
         version = storage.last(before) if after is None else storage.labelled(after)
         return storage.read(version, None if periods is None else set(map(str, periods)))
 
-    def replace(self, rows: DataFrame, periods: Collection[date], label: str) -> None:
-        """Make ``rows`` the whole content of the ``periods``, unless this label is already finished."""
+    def plan_upsert(
+        self, incoming: DataFrame, keys: Sequence[str], periods: Collection[date], label: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``periods`` as the write with a label finds them, with some rows put in; and those whose key was free.
+
+        A key must determine its period. Only keys are compared, and unless many are taken no stored row is shuffled.
+        So the result is gathered by period if the ``incoming`` rows are. These are read several times.
+        """
+        found = self.storage.last(label)
+        held = [period for period in periods if found and str(period) in found.partitions]
+        if not held:
+            return incoming, incoming
+        stored, rivals = self.read(held, before=label), incoming.where(F.col(self.period).isin(held))
+        taken = stored.select(*keys).join(keyed.keys_to_join(rivals, keys, rivals.count()), list(keys), "left_semi")
+        taken = materialize(taken, "taken-keys")
+        n_taken = taken.count()
+        replaced = keyed.keys_to_join(taken, keys, n_taken)
+        kept = keyed.delete_keys(stored, replaced, keys)
+        if n_taken > keyed.BROADCAST_KEYS or _is_fragmented(stored, len(held)):
+            kept = gathered(kept, F.col(self.period))
+        return kept.unionByName(incoming), keyed.delete_keys(incoming, replaced, keys)
+
+    def replace(self, rows: DataFrame, periods: Collection[date], label: str, is_gathered: bool = False) -> None:
+        """Make ``rows`` the whole content of the ``periods``, unless this label is already finished.
+
+        If each period ``is_gathered`` in few tasks already, the rows are written from where they lie.
+        """
         storage = self.storage
         if not storage.labelled(label):
             last, replaced = storage.last(), set(map(str, periods))
             kept = {name: folder for name, folder in last.partitions.items() if name not in replaced} if last else {}
-            written, _ = storage.write_partitions(gathered(rows, F.col(self.period)), F.col(self.period), last)
+            period = F.col(self.period)
+            written, _ = storage.write_partitions(rows if is_gathered else gathered(rows, period), period, last)
             storage.publish(last, label, {"partitions": kept | written})

@@ -18,11 +18,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.session import default_settings
 from daymark.sources import filesystem
 
 _PARTITION = "part"
 _REMOVED = "_REMOVED"
 
+# A task gets the rows of few partitions. With a file open for each it need not sort them, or even hold them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class StaleWrite(RuntimeError):
     """Another job has written the table since this one read it. Nothing of this write counts; run the job again."""
@@ -164,7 +168,8 @@ class VersionedTable:
             with _catalogued(self.spark) as name:
                 writer.bucketBy(buckets.count, *buckets.keys).saveAsTable(name, path=location)
         else:
-            writer.save(location)
+            with default_settings(self.spark, _UNSORTED_WRITE):
+                writer.save(location)
         names = (path.rpartition("=")[2] for path in filesystem.find(self.spark, f"{location}/{_PARTITION}=*"))
         return {name: f"{folder}/{_PARTITION}={name}" for name in names}, written.get["rows"]
 

@@ -1,8 +1,7 @@
 """A streaming job, ready to be started."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.functions.instants import EPOCH
-from daymark.session import scratch_scope
+from daymark.session import default_settings, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -26,19 +25,6 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block only, those settings that the session leaves open."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
-
-
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State partitions are never coalesced and each is a store of its own, so one machine gets one for each core."""
     context = spark.sparkContext
@@ -71,6 +57,6 @@ class StreamingJob(NamedTuple):
                 self.handle(batch, batch_id)
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle_and_tidy)
-        with _starting, _defaults(self.rows.sparkSession, _state_settings(self.rows.sparkSession)):
+        with _starting, default_settings(self.rows.sparkSession, _state_settings(self.rows.sparkSession)):
             triggered = writer.trigger(**trigger) if trigger else writer
             return triggered.start(queryName=query_name, checkpointLocation=checkpoint)

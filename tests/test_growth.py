@@ -1,16 +1,27 @@
 """What grows with the tables is neither broadcast, nor held by one task, nor shuffled again and again."""
 
+import re
 from datetime import date
 
 from daymark.operators import keyed
+from daymark.operators.usage import history, metering
+from daymark.plans.usage import items
 from daymark.streaming import summary
 from daymark.vocabulary import STATES
-from tests.support import plans_written, tuples_of
+from tests.support import assert_rows, at, plans_written, tuples_of
 
 ANZAC_DAY = {"pk": "COUNTRY#AU#2025", "country": "AU", "holiday_date": date(2025, 4, 25), "holiday_name": "Anzac Day"}
 ITEMS = [{**ANZAC_DAY, "calendar_id": own, "sk": state, "regions": [state]} for own in (1, 2) for state in STATES]
 
 
+def _call(event_id, ts, received=None):
+    return {"event_id": event_id, "user_id": 1, "ts": at(f"2025-{ts}"), "received_at": at(f"2025-{received or ts}")}
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_keys_are_not_broadcast_however_small_their_files_are(spark, make_source, monkeypatch):
     for module in (keyed, summary):
         monkeypatch.setattr(module, "BROADCAST_KEYS", 1, raising=False)
@@ -19,3 +30,26 @@ def test_many_keys_are_not_broadcast_however_small_their_files_are(spark, make_s
     assert plans and [folder for folder, plan in plans if "BroadcastExchange" in plan] == []
     expected = [(stage, own, items) for stage, items in (("cleaned", 1), ("loaded", 8)) for own in (1, 2)]
     assert tuples_of(counts, "stage", "calendar_id", "items") == expected
+
+
+def test_calls_are_shuffled_once_to_load_them_and_read_whole_once_to_list_them(spark, make_source, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    requests = [{"request_id": 1, "user_id": 1, "ts": at("2025-05-01")}]
+    source = make_source(usage_events=[_call(1, "05-01")], api_requests=requests)
+    with plans_written() as plans:
+        answers = items.usage_history_lookup(spark, source)
+    assert sum(plan.count("Exchange") for _folder, plan in plans) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*api_key", _plan(answers))) == 1
+    assert tuples_of(answers, "period_kind", "seq_no", "event_id") == [("day", 1, 1), ("month", 1, 1)]
+
+
+def test_items_are_numbered_across_hours_and_days_and_odd_questions_match_nothing(spark, make_table):
+    calls = [_call(1, "05-01 23:00"), _call(2, "05-31 01:10"), _call(3, "05-31 01:20"), _call(4, "05-31 02:00")]
+    first, last = date(2025, 5, 1), date(2025, 5, 31)
+    odd = [(1, "month", last), (1, "week", first), (None, "day", first), (1, "day", None)]
+    asked = spark.createDataFrame([(1, "day", last), (1, "month", first), *odd] * 2, history.QUESTION)
+    answers = history.find_usage(asked, metering.usage_items(make_table("usage_events", calls * 2)))
+    of_day = [(1, "day", last, place, 3, place + 1) for place in (1, 2, 3)]
+    of_month = [(1, "month", first, place, 4, place) for place in (1, 2, 3, 4)]
+    empty = [(*question, 0, 0, None) for question in odd]
+    assert_rows(answers.select(*history.QUESTION, "seq_no", "match_count", "event_id"), of_day + of_month + empty)
