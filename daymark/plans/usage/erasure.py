@@ -36,10 +36,11 @@ def report_held_usage(spark: SparkSession, output: str, questions: DataFrame) ->
 def _contents(storage: VersionedTable, folders: list[str], as_of: datetime) -> DataFrame:
     """How many items each ``folder`` holds, and how many of them have expired."""
     listed = storage.spark.range(1).select(F.explode(F.lit(folders).cast("array<string>")).alias("folder"))
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
-    items = storage.read_folders(folders).withColumn("folder", folder) if folders else listed
-    counted = {"items": True, "expired_items": bool(folders) and metering.has_expired(as_of)}
-    return tally(["folder"], (listed, {}), (items, counted))
+    items = storage.read_folders(folders).withColumn("file", F.col("_metadata.file_path") if folders else F.lit(""))
+    counted = {"items": True, "expired_items": metering.has_expired(as_of)}
+    folder = F.regexp_extract("file", "([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+    files = tally(["file"], (items, counted)).withColumn("folder", folder)
+    return tally(["folder"], (listed, {}), (files, {name: F.col(name) for name in counted}))
 
 
 def _erase(run: Run) -> DataFrame:

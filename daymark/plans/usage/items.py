@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.operators.keyed import upsert
 from daymark.operators.tallies import union_all
 from daymark.operators.usage import history, metering
 from daymark.operators.usage.calls import arrival_minute
@@ -90,9 +89,8 @@ def _keep_up(run: Run, retention_days: int, load_all: bool) -> DataFrame:
     loaded = materialize(metering.usage_items(calls, retention_days), "usage-items")
     before, is_expired = table.read(before=run.id), metering.has_expired(run.time)
     days = periods_of(loaded.union(before.where(is_expired)), "usage_day")
-    touched = table.read(days, before=run.id)
-    table.replace(upsert(touched, loaded, _ITEM_KEY).where(~is_expired), days, run.id)
-    inserted = loaded.join(touched, _ITEM_KEY, "left_anti")
+    merged, inserted = table.plan_upsert(loaded, _ITEM_KEY, days, run.id)
+    table.replace(merged.where(~is_expired), days, run.id, is_gathered=True)
     report = metering.upkeep_report(before, loaded, inserted, table.read(after=run.id))
     return run.record("upkeep_reports", report.select(F.lit(run.time).alias("run_at"), "*"))
 

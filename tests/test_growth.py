@@ -3,9 +3,12 @@
 import re
 from datetime import date
 
+import pytest
+
 from daymark.operators import keyed
 from daymark.operators.usage import history, metering
 from daymark.plans.usage import items
+from daymark.sources import periods
 from daymark.streaming import summary
 from daymark.vocabulary import STATES
 from tests.support import assert_rows, at, plans_written, tuples_of
@@ -53,3 +56,31 @@ def test_items_are_numbered_across_hours_and_days_and_odd_questions_match_nothin
     of_month = [(1, "month", first, place, 4, place) for place in (1, 2, 3, 4)]
     empty = [(*question, 0, 0, None) for question in odd]
     assert_rows(answers.select(*history.QUESTION, "seq_no", "match_count", "event_id"), of_day + of_month + empty)
+
+
+@pytest.fixture
+def late_call(spark, make_source, output):
+    """A source whose first two calls are in the usage table, and whose third is yet to replace the second."""
+    calls = [_call(1, "05-01 01:00"), _call(2, "05-01 02:00"), _call(3, "05-01 02:00", received="06-10")]
+    source = make_source(usage_events=calls)
+    items.usage_table_run(spark, source, output, at("2025-06-01"))
+    return source
+
+
+def test_a_late_call_does_not_shuffle_the_stored_items_of_its_day(spark, late_call, output, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with plans_written() as plans:
+        items.usage_table_run(spark, late_call, output)
+    (rewrite,) = (plan for folder, plan in plans if "/usage_items/data/" in folder)
+    assert not re.search(r"\bExchange", rewrite)
+    assert tuples_of(items.usage_table(spark, output).read(), "event_id") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize(("module", "limit"), [(keyed, "BROADCAST_KEYS"), (periods, "_FILES_PER_PERIOD")])
+def test_many_replacements_or_small_files_have_a_day_gathered(spark, late_call, output, monkeypatch, module, limit):
+    monkeypatch.setattr(module, limit, 0)
+    with plans_written() as plans:
+        report = items.usage_table_run(spark, late_call, output)
+    assert any("REBALANCE" in plan for folder, plan in plans if "/usage_items/data/" in folder)
+    assert tuples_of(report, "inserted", "replaced", "items_after") == [(0, 1, 2)]
+    assert tuples_of(items.usage_table(spark, output).read(), "event_id") == [(1,), (3,)]
