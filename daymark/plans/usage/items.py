@@ -7,11 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.operators.joins import broadcast_if_small
 from daymark.operators.tallies import union_all
 from daymark.operators.usage import history, metering
 from daymark.operators.usage.calls import arrival_minute
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.session import materialize
+from daymark.sources.arrivals import hull
 from daymark.sources.periods import PeriodTable, periods_of
 from daymark.sources.tables import schema_of
 
@@ -70,14 +72,21 @@ def usage_history_lookup(
 
 
 def _calls_to_load(run: Run, events: DataFrame) -> DataFrame:
-    """The calls that no version of the table has taken in. Their ids are noted in ``loaded_calls``."""
+    """The calls that no version of the table has taken in. Their ids are noted in ``loaded_calls``.
+
+    Only calls that arrived between the first and the last of them are matched with those ids, and none at first.
+    """
     log, ids = run.table("loaded_calls"), events.select("event_id", arrival_minute().alias("arrival"))
     log.append_unseen(ids, run.id, "event_id", F.col("arrival"))
     # A run that stopped between noting its calls and writing the table has left them to this one.
     versions = {version.label for version in usage_table_of(run).storage.versions()} - {run.id}
     noted, _later = log.split_at(run.id)
     taken_in = max((place + 1 for place, write in enumerate(noted) if write.label in versions), default=0)
-    return events.join(log.read(noted[taken_in:], ids.schema), "event_id", "left_semi")
+    if not taken_in:
+        return events.where(F.isnotnull("event_id"))
+    pending, span = log.read(noted[taken_in:], ids.schema), hull(map(log.span_of, noted[taken_in:]))
+    candidates = events.where(F.isnull("received_at") | (arrival_minute().between(*span) if span else F.lit(False)))
+    return candidates.join(broadcast_if_small(pending, pending.count()), "event_id", "left_semi")
 
 
 def _keep_up(run: Run, retention_days: int, load_all: bool) -> DataFrame:

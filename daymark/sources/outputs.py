@@ -124,12 +124,16 @@ class OutputTable:
             unseen = unseen.join(self.read(overlapping, unseen.schema).select(row_id), row_id, "left_anti")
         return self.append_arrivals(unseen, label).select(rows.columns)
 
+    def span_of(self, write: Write) -> Span:
+        """The first and the last ``arrival`` among the rows of a write."""
+        return self.counted(write, _arrival_span(), "arrival bigint")["span"]
+
     def arrived(self, wanted: DataFrame | Span, before: str) -> list[Write]:
         """The writes ``before`` a label that may hold a span of arrivals, or any ``arrival`` of some rows."""
         writes = self.writes(before)
 
         def compute(place: int) -> tuple[Span, Span]:
-            own = self.counted(writes[place - 1], _arrival_span(), "arrival bigint")["span"]
+            own = self.span_of(writes[place - 1])
             return own, hull([own, *(spans(end)[1] for end in stretch_ends(place - 1, place & (place - 1)))])
 
         @cache

@@ -84,3 +84,12 @@ def test_many_replacements_or_small_files_have_a_day_gathered(spark, late_call,
     assert any("REBALANCE" in plan for folder, plan in plans if "/usage_items/data/" in folder)
     assert tuples_of(report, "inserted", "replaced", "items_after") == [(0, 1, 2)]
     assert tuples_of(items.usage_table(spark, output).read(), "event_id") == [(1,), (3,)]
+
+
+def test_upkeep_matches_only_calls_that_arrived_with_the_new_ones(spark, late_call, output):
+    with plans_written() as plans:
+        report = items.usage_table_run(spark, late_call, output)
+    (load,) = (plan for folder, plan in plans if "/usage-items-" in folder)
+    minute = int(at("2025-06-10").timestamp()) // 60
+    assert re.search(rf"Filter .*>= {minute}\).*<= {minute}\).*\n.*FileScan", load)
+    assert tuples_of(report, "calls_loaded", "replaced") == [(1, 1)]
