@@ -38,7 +38,7 @@ def with_outcome(items: DataFrame, store: DataFrame) -> DataFrame:
     """Say of each item whether writing it has ``inserted`` or ``replaced`` one."""
     items = materialize(items, "incoming-items")
     taken = restriction_to(items, PARTITION)(store).select(*ITEM_KEY, F.lit("replaced").alias("outcome"))
-    return items.join(taken, ITEM_KEY, "left").fillna({"outcome": "inserted"})
+    return items.join(taken.hint("merge"), ITEM_KEY, "left").fillna({"outcome": "inserted"})
 
 
 def changed_items(items: DataFrame, stored: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from daymark.plans.feeds import weekly
 from daymark.plans.runs import REPORTING_TIME, Run, Years
 from daymark.plans.store import maintenance
 from daymark.sources.holiday_table import country_and_year, holiday_table
+from daymark.sources.versions import Buckets
 
 # A version is kept for this long after the next one has superseded it.
 VERSION_DAYS = 90
@@ -19,6 +20,10 @@ VERSION_DAYS = 90
 # The attributes whose changes make an item's history.
 IMAGE = ("holiday_date", "holiday_name", "holiday_type", "country", "is_fixed")
 
+# One task sorts a bucket, which at this many items takes some 200 megabytes.
+ITEMS_PER_BUCKET = 400_000
+_FEWEST_BUCKETS = 4
+
 
 def read_store_version(spark: SparkSession, output: str, version: int | None = None) -> DataFrame:
     """The items of one version of ``holiday_store``, by default the latest."""
@@ -91,24 +96,34 @@ def store_history_workflow(spark: SparkSession, source: str, output: str | None
     return read_item_history(spark, whole.output)
 
 
+def _buckets_for(n_items: int, layout: Buckets | None) -> int:
+    """The present number of buckets, doubled until the items fit, so that a growing table is seldom laid out anew."""
+    count = layout.count if layout else _FEWEST_BUCKETS
+    while count * ITEMS_PER_BUCKET < n_items:
+        count *= 2
+    return count
+
+
 def bucketed_store_merge(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     run_time: datetime = REPORTING_TIME,
     years: Years | None = None,
-    buckets: int = 4,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Lay ``holiday_store`` out in buckets by its key, unless it is so already, and merge the pushed records into it.
 
     From then on no job's merge shuffles stored items to match them, however large the load. A bucket is one task's
-    work, so take one for every few hundred megabytes of the table. Returns each country and year with its items,
-    those that the merge wrote, and whether it ``kept_files``.
+    work, so unless their number is given it follows the stored items and pushed records. Returns each country and
+    year with its items, those that the merge wrote, and whether it ``kept_files``.
     """
     tables = ["holiday_feed", STORE]
     run = Run.start(spark, "bucketed_store_merge", source, output, run_time, years, buckets, reads=tables)
     table, merge = run.store(), run.step("holiday_store_upsert")
     found = table.last(before=merge.id)
+    if buckets is None:
+        buckets = _buckets_for(merge.current(STORE).count() + run.read("holiday_feed").count(), found and found.buckets)
     if not (found and found.buckets and found.buckets.count == buckets):
         found = table.lay_out(run.current(STORE), run.step("store_bucketing").author, buckets)
     _, store = weekly.upsert_feed(merge, years)

@@ -183,3 +183,11 @@ def test_a_success_marker_reads_no_row_unless_its_count_was_lost(spark, small, o
         assert staged.counted(write, counters, None) == {"record_count": 1}
     Path(write.folder.removeprefix("file:"), "_COUNTERS").unlink()
     assert staged.counted(write, counters, None) == {"record_count": 1}
+
+
+def test_buckets_double_as_the_table_outgrows_them_unless_their_number_is_given(spark, small, output, monkeypatch):
+    for day, (per_bucket, given, expected) in enumerate([(0.75, {}, 8), (100, {}, 8), (1, {"buckets": 2}, 2)]):
+        monkeypatch.setattr(history, "ITEMS_PER_BUCKET", per_bucket, raising=False)
+        counts = history.bucketed_store_merge(spark, small, output, REPORTING_TIME + timedelta(day), **given)
+        assert holiday_table(spark, output).last().buckets.count == expected
+        assert counts.agg(F.sum("items")).first()[0] == 5
