@@ -70,14 +70,14 @@ class Edits(NamedTuple):
         return none if self.puts is None else none.unionByName(self.puts, allowMissingColumns=True).select(none.columns)
 
     def applied_to(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The whole table with the edits made."""
+        """The whole table with the edits made. Their number is not known, so their keys are not broadcast."""
         puts = self.whole_puts(table)
         replaced = puts.select(*keys)
         if isinstance(self.deletes, Column):
             table = table.where(~holds(self.deletes))
         elif self.deletes is not None:
             replaced = replaced.union(self.deletes.select(*keys))
-        return delete_keys(table, replaced, keys).union(puts)
+        return delete_keys(table, replaced.hint("merge"), keys).union(puts)
 
 
 def restriction_to(

@@ -115,4 +115,4 @@ def quick_store_repair(
     run.step("after_repair").record("repair_counts", cleanup.issue_totals(table))
     regions, flags = comma_joined("regions").alias("regions"), ["case_fixed", "source_added"]
     items = table.where(cleanup.in_scope()).select(*ITEM_KEY, regions, "data_source", "last_updated")
-    return items.join(repaired.select(*ITEM_KEY, *flags), ITEM_KEY, "left").fillna(False, flags)
+    return items.join(repaired.select(*ITEM_KEY, *flags).hint("merge"), ITEM_KEY, "left").fillna(False, flags)

@@ -7,6 +7,7 @@ import pytest
 
 from daymark.operators import keyed
 from daymark.operators.usage import history, metering
+from daymark.plans.store.cleanup import quick_store_repair
 from daymark.plans.usage import items
 from daymark.sources import periods
 from daymark.streaming import summary
@@ -93,3 +94,10 @@ def test_upkeep_matches_only_calls_that_arrived_with_the_new_ones(spark, late_ca
     minute = int(at("2025-06-10").timestamp()) // 60
     assert re.search(rf"Filter .*>= {minute}\).*<= {minute}\).*\n.*FileScan", load)
     assert tuples_of(report, "calls_loaded", "replaced") == [(1, 1)]
+
+
+def test_no_task_holds_the_keys_of_all_repaired_items(spark, make_source):
+    with plans_written() as plans:
+        repaired = quick_store_repair(spark, make_source(holiday_store=ITEMS))
+    assert "BroadcastExchange" not in "".join([_plan(repaired), *(plan for _folder, plan in plans)])
+    assert tuples_of(repaired, "data_source", "source_added") == [("legacy_import", True)] * len(ITEMS)
