@@ -1,6 +1,6 @@
 """From recorded events to calls, and the tiers they are made under."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import ColumnOrName, column, named, translate
@@ -17,6 +17,16 @@ def distinct_calls(events: DataFrame, *kept: str, **derived: Column) -> DataFram
     return events.select("event_id", *kept, *named(derived)).distinct()
 
 
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each row once, with all its columns.
+
+    Copies are rare, so merging them before the shuffle would save little, and have each task hold all that it reads
+    from its compressed files. Dealt out first, a task sorts one shuffle partition and keeps no hash table.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(events.columns).orderBy("event_id"))
+    return events.repartition("event_id").withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def arrival_minute() -> Column:
     """The minute in which a call was first collected, which all its copies share."""
     return period_number("received_at", MINUTE)

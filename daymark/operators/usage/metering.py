@@ -10,7 +10,7 @@ from daymark.functions.columns import bit, or_zero, percentage
 from daymark.functions.instants import DAY, FIVE_MINUTES, iso_millis, period_start, utc_date
 from daymark.functions.keys import key
 from daymark.operators.tallies import tally
-from daymark.operators.usage.calls import distinct_calls, is_server_error, stated_tier
+from daymark.operators.usage.calls import distinct_calls, is_server_error, stated_tier, without_copies
 
 RETENTION_DAYS = 90
 ACTIVE_USER_DAYS = 30
@@ -76,7 +76,7 @@ def retention_report(kept_calls: DataFrame, expired_events: DataFrame) -> DataFr
     """Per day: how many calls were kept and how many expired."""
     kept = F.col("kept")
     calls = kept_calls.select("ts", F.lit(True).alias("kept")).union(
-        distinct_calls(expired_events, "ts").select("ts", F.lit(False))
+        without_copies(expired_events.select("event_id", "ts")).select("ts", F.lit(False))
     )
     return calls.groupBy(utc_date("ts").alias("usage_day")).agg(
         F.count_if(kept).alias("kept_calls"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.operators.usage import api_keys, billing, metering
-from daymark.operators.usage.calls import arrival_minute
+from daymark.operators.usage.calls import arrival_minute, without_copies
 from daymark.plans.runs import REPORTING_TIME, Run
 from daymark.session import in_parallel, materialize
 from daymark.sources.outputs import OutputTable
@@ -28,7 +28,7 @@ def usage_retention(
     """Write the calls still within retention to ``retained_calls``; returns what was kept and expired per day."""
     run = Run.start(spark, "usage_retention", source, output, run_time, retention_days, reads=["usage_events"])
     events, retained = run.read("usage_events"), metering.is_retained(run.time, retention_days)
-    kept = run.write("retained_calls", events.where(retained).distinct())
+    kept = run.write("retained_calls", without_copies(events.where(retained)))
     return metering.retention_report(kept, events.where(~retained))
 
 

@@ -8,7 +8,7 @@ import pytest
 from daymark.operators import keyed
 from daymark.operators.usage import history, metering
 from daymark.plans.store.cleanup import quick_store_repair
-from daymark.plans.usage import items
+from daymark.plans.usage import accounts, items
 from daymark.sources import periods
 from daymark.streaming import summary
 from daymark.vocabulary import STATES
@@ -101,3 +101,11 @@ def test_no_task_holds_the_keys_of_all_repaired_items(spark, make_source):
         repaired = quick_store_repair(spark, make_source(holiday_store=ITEMS))
     assert "BroadcastExchange" not in "".join([_plan(repaired), *(plan for _folder, plan in plans)])
     assert tuples_of(repaired, "data_source", "source_added") == [("legacy_import", True)] * len(ITEMS)
+
+
+def test_retention_deals_calls_out_before_any_task_holds_them(spark, make_source):
+    with plans_written() as plans:
+        report = accounts.usage_retention(spark, make_source(usage_events=[_call(1, "03-01"), _call(2, "06-01")] * 2))
+    for plan in (plans[0][1], _plan(report)):
+        assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
+    assert tuples_of(report, "kept_calls", "expired_calls") == [(0, 1), (1, 0)]
