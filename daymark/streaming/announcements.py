@@ -79,7 +79,7 @@ def announce_holidays(feed: DataFrame, output: str, horizon: timedelta = PUBLICA
         missed = _never_logged(stragglers, log, label).withColumn("is_late", F.lit(True))
         logged = log.append_arrivals(union_all(new.withColumn("is_late", F.lit(False)), missed), label)
         parts = (
-            (delivered, {"rows_delivered": True}),
+            (delivered.withColumn("published_week", utc_date("week_start")), {"rows_delivered": True}),
             (logged, {"announced": usable, "invalid_records": ~usable, "announced_late": usable & F.col("is_late")}),
             (stragglers, {"stragglers": True}),
         )

@@ -10,8 +10,9 @@ drop it without a trace. Here it is set aside as a *straggler*, to be reconciled
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from daymark.functions.columns import named
 from daymark.functions.instants import in_micros, micros_between, utc_date
@@ -29,10 +30,18 @@ REDELIVERY_HORIZON = timedelta(days=1)
 
 _COUNTS = ("rows_delivered", "on_time_calls", "late_calls", "stragglers")
 
-# Gets a batch's new rows, its stragglers, all its rows as delivered, and its number.
+# Gets a batch's new rows, its stragglers, the instant of each of its rows as delivered, and its number.
 TakeRows = Callable[[DataFrame, DataFrame, DataFrame, int], object]
 
 
+def _state_key(events: DataFrame, key: str) -> Column:
+    """The key in a form whose bytes sort like its values, since the state store is quickest near its last entry.
+
+    Spark stores a whole number lowest byte first, which scatters consecutive ids over the whole store.
+    """
+    return F.col(key).cast("string") if isinstance(events.schema[key].dataType, IntegralType) else F.col(key)
+
+
 def each_once(
     name: str, events: DataFrame, key: str, instant: str, output: str, horizon: timedelta, take: TakeRows
 ) -> StreamingJob:
@@ -43,7 +52,8 @@ def each_once(
     log, clocks = (BatchLog(events.sparkSession, f"{output}/{table}") for table in ("stragglers", "intake_clock"))
     first_seen = (
         with_watermark(events, instant, horizon, "_clock")
-        .dropDuplicatesWithinWatermark([key])
+        .withColumn("_key", _state_key(events, key))
+        .dropDuplicatesWithinWatermark(["_key"])
         .select(*events.columns, F.lit(True).alias("_is_new"))
         .observe("passed", F.count("*").alias("new_records"))
     )
@@ -56,12 +66,15 @@ def each_once(
         label = batch_label(batch_id)
         before = [clocks.counted(write, latest, None)["received"] for write in clocks.writes(before=label)[-1:]]
         reached = F.lit(before[0] if before else None).cast("bigint")
-        with computed_once(batch) as rows:
+        is_behind = received <= reached - in_micros(horizon)
+        # A delivered row that cannot be a straggler is only counted, so no more than its instant is kept.
+        details = {own: F.when(F.col("_is_new") | is_behind, F.col(own)) for own in events.columns if own != instant}
+        with computed_once(batch.withColumns(details)) as rows:
             new, delivered = (rows.where(F.col("_is_new") == flag).drop("_is_new") for flag in (True, False))
-            behind = delivered.where(received <= reached - in_micros(horizon)).join(new, key, "left_anti")
+            behind = delivered.where(is_behind).join(new, key, "left_anti")
             clock = new.agg(F.greatest(F.max(received), reached).alias("received"))
             in_parallel(
-                lambda: take(new, log.write(behind.distinct(), label), delivered, batch_id),
+                lambda: take(new, log.write(behind.distinct(), label), delivered.select(instant), batch_id),
                 lambda: clocks.store(clock, label, counters=latest),
             )
 

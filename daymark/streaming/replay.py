@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.operators.tallies import union_all
-from daymark.session import scratch_folder
+from daymark.session import default_settings, scratch_folder
 from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable
 from daymark.sources.tables import input_path, read_table, revisions_of
@@ -19,6 +19,18 @@ BATCHES = 3
 
 _QUANTILE_ERROR = 0.01
 
+_DELIVERY_OPTIONS = {
+    # A delivery may lie in a few large files, which tasks can share only row group by row group.
+    "parquet.block.size": str(4 * 2**20),
+    # The copy is short-lived, and building dictionaries would take a third of the time to write it.
+    "parquet.enable.dictionary": "false",
+}
+_DELIVERY_SETTINGS = {
+    # With a file open for each delivery, a task need not sort all that it reads before writing it.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 DefineJob = Callable[[DataFrame, str], StreamingJob]
 
 
@@ -77,7 +89,7 @@ class Recording:
 
     def _waiting_deliveries(self, batches: int, folder: str) -> list[str]:
         """Cut the rows, once, into folders of consecutive arrival, and return those not yet delivered."""
-        deliveries = OutputTable(self.rows.sparkSession, folder)
+        deliveries = OutputTable(self.rows.sparkSession, folder, options=_DELIVERY_OPTIONS)
         if not deliveries.writes():
             order, shares = self.arrival.cast("double"), [number / batches for number in range(1, batches)]
             arrivals = self.rows.select(order.alias("arrival"))
@@ -87,7 +99,8 @@ class Recording:
             if self.closing is not None:
                 numbered = union_all(numbered, self.closing.withColumn("delivery", F.lit(batches)))
             padded = F.lpad(F.col("delivery").cast("string"), len(str(batches)), "0")
-            deliveries.store(numbered.withColumn("delivery", padded), "all", partition_by=["delivery"])
+            with default_settings(self.rows.sparkSession, _DELIVERY_SETTINGS):
+                deliveries.store(numbered.withColumn("delivery", padded), "all", partition_by=["delivery"])
         return filesystem.find(self.rows.sparkSession, f"{deliveries.writes()[-1].folder}/delivery=*")
 
     def _stream(self, waiting: list[str], inbox: str, define_job: DefineJob, output: str, is_logged: bool) -> None:

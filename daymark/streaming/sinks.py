@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators.keyed import last_per_key, upsert
 from daymark.operators.tallies import union_all
+from daymark.session import default_settings
 from daymark.sources import filesystem
 from daymark.sources.outputs import OutputTable, Schema, Write
 
@@ -17,6 +18,9 @@ Restriction = Callable[[DataFrame], DataFrame]
 
 _BATCH = "batch-"
 
+# A batch is kept only briefly, and compressing it takes about as long as writing it to its tables.
+_UNCOMPRESSED = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a micro-batch writes."""
@@ -67,7 +71,8 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     Stateful operators only commit when their batch is computed, and that must happen even if a
     replay finds all writes done already.
     """
-    batch.persist().write.format("noop").mode("append").save()
+    with default_settings(batch.sparkSession, _UNCOMPRESSED):
+        batch.persist().write.format("noop").mode("append").save()
     try:
         yield batch
     finally:
